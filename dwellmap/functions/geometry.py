@@ -7,7 +7,11 @@ rings
 edge
     ``(x1, y1, x2, y2, hole)``, directed so that the polygon's interior is on its left.
 patch
-    What is needed of a polygon to answer questions inside one window: see ``clip``.
+    What is needed of a polygon to answer questions inside one rectangular window. A point is inside
+    a polygon if a path from it to far away crosses the border an odd number of times. A patch uses
+    the path that runs to the window's side at ``east`` and then north. It lists the ``edges`` that
+    touch the window. Any other edge is crossed by all such paths or by none, so the single bit
+    ``odd`` stands in for the rest.
 
 Predicates decide by comparing input coordinates and by signs of cross products of their
 differences. Nothing is snapped and there is no tolerance, so shared borders are recognised exactly.
@@ -79,10 +83,15 @@ def area(rings: str) -> str:
 
 def oriented(rings: str) -> str:
     """The rings with the shell running counterclockwise and the holes clockwise."""
-    is_right = f"({signed_area('ring')} > 0) = (n = 0)"
+    is_right = f"({signed_area('ring')} > 0D) = (n = 0)"
     return f"transform({rings}, (ring, n) -> IF({is_right}, ring, reverse(ring)))"
 
 
+def edge(start: str, end: str, hole: str = "false") -> str:
+    """The edge between two vertices."""
+    return record(x1=f"{start}.x", y1=f"{start}.y", x2=f"{end}.x", y2=f"{end}.y", hole=hole)
+
+
 def edges(rings: str) -> str:
     """All edges of a polygon, without those of no length."""
     every = f"flatten(transform({oriented(rings)}, (path, n) -> {_segments('path', 'n > 0')}))"
@@ -90,63 +99,40 @@ def edges(rings: str) -> str:
 
 
 def _segments(path: str, hole: str = "false") -> str:
-    segment = record(x1=f"{path}[k].x", y1=f"{path}[k].y", x2="w.x", y2="w.y", hole=hole)
-    return f"transform(slice({path}, 2, size({path})), (w, k) -> {segment})"
+    return f"transform(slice({path}, 2, size({path})), (w, k) -> {edge(f'{path}[k]', 'w', hole)})"
 
 
-def side(edge: str, x: str, y: str) -> str:
-    """Positive if the point is left of the edge's line, negative if right, and zero on it."""
-    e = edge
+def side(e: str, x: str, y: str) -> str:
+    """Positive if the point is left of the line through edge ``e``, negative if right, else zero."""
     return f"(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"
 
 
-def on_edge(edge: str, x: str, y: str) -> str:
+def on_edge(e: str, x: str, y: str) -> str:
     """Whether the point lies on the edge, ends included."""
-    return f"({Box.around(edge).holds(Box(x, y, x, y))} AND {side(edge, x, y)} = 0D)"
-
+    between = f"({e}.x1 - {x}) * ({e}.x2 - {x}) <= 0D AND ({e}.y1 - {y}) * ({e}.y2 - {y}) <= 0D"
+    return f"({between} AND {side(e, x, y)} = 0D)"
 
-def _on_any(some_edges: str, x: str, y: str) -> str:
-    return f"exists({some_edges}, rim -> {on_edge('rim', x, y)})"
 
+def touches(e: str, box: Box) -> str:
+    """Whether the edge meets the box. Erring towards yes is harmless, so the box gets a margin."""
+    centre = side(e, f"({box.min_x} + {box.max_x}) / 2D", f"({box.min_y} + {box.max_y}) / 2D")
+    reach = f"""abs({e}.x2 - {e}.x1) * ({box.max_y} - {box.min_y} + 0.001D)
+        + abs({e}.y2 - {e}.y1) * ({box.max_x} - {box.min_x} + 0.001D)"""
+    return f"({Box.around(e).meets(box)} AND 2D * abs({centre}) <= {reach})"
 
-def edges_near(some_edges: str, box: Box) -> str:
-    """The edges whose own box meets ``box``."""
-    return f"filter({some_edges}, close -> {Box.around('close').meets(box)})"
 
+def passes_over(e: str, x: str, y: str) -> str:
+    """Whether the edge crosses the ray that runs north from a point which is not on it."""
+    return f"(({e}.x1 > {x}) != ({e}.x2 > {x}) AND ({side(e, x, y)} < 0D) = ({e}.x2 > {e}.x1))"
 
-def _is_odd(some_edges: str, counts: str) -> str:
-    return f"(size(filter({some_edges}, c -> {counts})) % 2 = 1)"
 
-
-def whole_patch(all_edges: str) -> str:
+def whole_patch(rings: str) -> str:
     """The patch of a polygon for the entire plane."""
-    return record(edges=all_edges, east="double('inf')", odd="false")
-
+    return record(edges=edges(rings), east="double('inf')", odd="false")
 
-def clip(patch: str, window: Box) -> str:
-    """Narrow a patch to a window inside its own.
-
-    A point is inside a polygon if a path from it to far away crosses the border an odd number of
-    times. A patch uses the path that runs east to the window's side, ``east``, and then north. It
-    keeps the ``edges`` near the window. Each other edge is crossed by all such paths or by none,
-    so the single bit ``odd`` stands in for them.
-    """
-    east, north = window.max_x, window.max_y
-    between_paths = [
-        f"(c.y{end} > {north} AND c.x{end} > {east} AND c.x{end} <= {patch}.east)" for end in (1, 2)
-    ]
-    passes_over = f"(c.y1 > {north} AND c.y2 > {north} AND (c.x1 > {east}) != (c.x2 > {east}))"
-    flips = f"({between_paths[0]} != {between_paths[1]}) != {passes_over}"
-    return record(
-        edges=edges_near(f"{patch}.edges", window),
-        east=east,
-        odd=f"{patch}.odd != {_is_odd(f'{patch}.edges', flips)}",
-    )
 
-
-def is_blank(patch: str) -> str:
-    """Whether the patch's window lies wholly outside the polygon."""
-    return f"(NOT {patch}.odd AND size({patch}.edges) = 0)"
+def _on_border(patch: str, x: str, y: str) -> str:
+    return f"exists({patch}.edges, rim -> {on_edge('rim', x, y)})"
 
 
 def _encloses(patch: str, x: str, y: str) -> str:
@@ -154,13 +140,13 @@ def _encloses(patch: str, x: str, y: str) -> str:
     eastwards = f"((c.y1 > {y}) != (c.y2 > {y}) AND ({side('c', x, y)} > 0D) = (c.y2 > c.y1))"
     past_turn = [f"(c.x{end} > {patch}.east AND c.y{end} > {y})" for end in (1, 2)]
     crossed = f"{eastwards} != ({past_turn[0]} != {past_turn[1]})"
-    return f"({patch}.odd != {_is_odd(f'{patch}.edges', crossed)})"
+    return f"({patch}.odd != (size(filter({patch}.edges, c -> {crossed})) % 2 = 1))"
 
 
 def contains_point(patch: str, x: str, y: str) -> str:
     """Whether a point in the patch's window is strictly inside: not on an edge, not in a hole."""
     return f"""IF(size({patch}.edges) = 0, {patch}.odd,
-        {_encloses(patch, x, y)} AND NOT {_on_any(f"{patch}.edges", x, y)})"""
+        {_encloses(patch, x, y)} AND NOT {_on_border(patch, x, y)})"""
 
 
 def _cross(a: str, b: str) -> str:
@@ -171,10 +157,10 @@ def _cross(a: str, b: str) -> str:
     )
 
 
-def _pieces(edge: str, others: str) -> str:
+def _pieces(e: str, others: str) -> str:
     """The edge cut at every vertex of ``others`` that lies on it."""
-    ends = ", ".join(record(x=f"{edge}.x{end}", y=f"{edge}.y{end}") for end in (1, 2))
-    touching = f"filter({others}, t -> {on_edge(edge, 't.x1', 't.y1')})"
+    ends = ", ".join(record(x=f"{e}.x{end}", y=f"{e}.y{end}") for end in (1, 2))
+    touching = f"filter({others}, t -> {on_edge(e, 't.x1', 't.y1')})"
     touches = f"transform({touching}, t -> {record(x='t.x1', y='t.y1')})"
     return let("stops", f"sort_array(array_union(array({ends}), {touches}))", _segments("stops"))
 
@@ -189,12 +175,13 @@ def _encloses_middle(patch: str, piece: str) -> str:
     return let("middle", middle, _encloses(patch, "middle.x", "middle.y"))
 
 
-def covers_polygon(patch: str, rings: str, box: Box) -> str:
-    """Whether no point of ``rings`` is outside the patch's polygon. ``box`` bounds ``rings``.
+def covers_polygon(patch: str, rings: str) -> str:
+    """Whether no point of ``rings``, which lie in the patch's window, is outside the patch's polygon.
 
-    Away from the container's border, one vertex decides. Near it, no two edges may cross. Then each
-    edge falls into pieces between touching points, and a piece must either be inside or run along
-    the border with both interiors on the same side. Last, the shape must not surround a hole.
+    No two edges may cross. Then each edge falls into pieces between the points where it touches the
+    border, and a piece must either be inside or run along the border with both interiors on the same
+    side. An edge clear of the border is inside if its neighbours are, so there the first vertex of
+    each ring decides. Last, the shape must not surround a hole.
     """
     same_way = "(b.x2 - b.x1) * (e.x2 - e.x1) + (b.y2 - b.y1) * (e.y2 - e.y1) > 0D"
     piece_is_covered = f"""coalesce(
@@ -202,9 +189,8 @@ def covers_polygon(patch: str, rings: str, box: Box) -> str:
         {_encloses_middle(patch, "piece")})"""
     edge_is_covered = let(
         "met",
-        edges_near("border", Box.around("e")),
-        f"""size(met) = 0 OR array_contains(met, e)
-        OR NOT exists(met, m -> {_cross("e", "m")})
+        f"filter({patch}.edges, m -> {Box.around('m').meets(Box.around('e'))})",
+        f"""size(met) = 0 OR NOT exists(met, m -> {_cross("e", "m")})
             AND forall({_pieces("e", "met")}, piece -> {piece_is_covered})""",
     )
     runs_through_shape = f"""exists({_pieces("h", "shape.edges")}, piece ->
@@ -212,18 +198,13 @@ def covers_polygon(patch: str, rings: str, box: Box) -> str:
         AND {_encloses_middle("shape", "piece")})"""
     outline_is_covered = let(
         "shape",
-        whole_patch(edges(rings)),
-        f"""forall(shape.edges, e -> {edge_is_covered})
-        AND NOT exists(border, h -> h.hole AND {runs_through_shape})""",
-    )
-    rings_start_inside = f"""forall({rings}, r ->
-        {_encloses(patch, "r[0].x", "r[0].y")} OR {_on_any("border", "r[0].x", "r[0].y")})"""
-    near_border = let(
-        "border",
-        edges_near(f"{patch}.edges", box),
-        f"{rings_start_inside} AND (size(border) = 0 OR {outline_is_covered})",
+        whole_patch(rings),
+        f"""forall(shape.edges, e -> array_contains({patch}.edges, e) OR {edge_is_covered})
+        AND NOT exists({patch}.edges, h -> h.hole AND {runs_through_shape})""",
     )
-    return f"IF(size({patch}.edges) = 0, {patch}.odd, {near_border})"
+    start = ("r[0].x", "r[0].y")
+    starts_inside = f"{_encloses(patch, *start)} OR {_on_border(patch, *start)}"
+    return f"(forall({rings}, r -> {starts_inside}) AND {outline_is_covered})"
 
 
 def shared_area(edges_a: str, edges_b: str) -> str:

@@ -112,7 +112,7 @@ def estimate_ratios(
 
 def _land_measures(zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules) -> DataFrame:
     small = small_zones(zones)
-    features = landuse.land_features(zones, polygons, landuse.is_rated_land(rules.tags))
+    (areas,) = landuse.class_areas(small, polygons, points, rules.tags)
     ground = zone_shapes(small, polygons).groupBy("zone_osm_id")
     ratios = {
         "paired_ratio": landuse.weighted_ratio("outdoor_area", "commercial_area", "house_area", rules),
@@ -121,8 +121,7 @@ def _land_measures(zones: DataFrame, polygons: DataFrame, points: DataFrame, rul
     return (
         small.selectExpr("zone_id", "osm_id AS zone_osm_id", "ratio AS stored_ratio", _HELD_OUT)
         .join(ground.agg(F.expr(f"sum(abs({geometry.area('rings')})) AS ground")), "zone_osm_id")
-        .join(landuse.indoor_totals(features, points, rules.tags), "zone_osm_id", "left")
-        .join(landuse.outdoor_totals(features, rules.tags).drop("features"), "zone_osm_id", "left")
+        .join(areas.drop("features"), "zone_osm_id", "left")
         .fillna(0, ["houses", "commercials", "house_total", "commercial_total", "outdoor_area"])
         .withColumns(ratios)
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.scratch import materialize
 
 HOURS = range(24)
@@ -37,10 +40,12 @@ def cluster_rhythms(profiles: DataFrame, clusters: int = 4, starts: int = 3) ->
     The best of several ``starts`` is kept, since a single one can settle in a poor optimum.
     """
     zones = materialize(profiles).withColumn("features", array_to_vector(F.col("profile")))
-    if clusters < 2 or zones.isEmpty():
+    k = zones.select("profile").distinct().limit(clusters).count()
+    if k < 2:
         labelled = zones.withColumn("cluster", F.lit(0))
     else:
-        fits = (KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(zones) for seed in range(starts))
+        attempts = [KMeans(k=k, seed=seed, predictionCol="cluster") for seed in range(starts)]
+        fits = concurrently(zones.sparkSession, *(partial(each.fit, zones) for each in attempts))
         labelled = min(fits, key=lambda model: model.summary.trainingCost).transform(zones)
     mean_profile = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
     centres = labelled.groupBy("cluster").agg(F.expr(f"array({mean_profile}) AS centre"))

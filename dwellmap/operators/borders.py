@@ -45,14 +45,10 @@ def zone_adjacency(zones: DataFrame, polygons: DataFrame) -> DataFrame:
 
 def _border_edges(shapes: DataFrame) -> DataFrame:
     """Each map id's distinct edges, written from their lower end to their higher one."""
-    ends = [record(x=f"x{end}", y=f"y{end}") for end in (1, 2)]
-    edge = record(x1="low.x", y1="low.y", x2="high.x", y2="high.y")
-    return (
-        shapes.selectExpr("osm_id", f"inline({geometry.edges('rings')})")
-        .selectExpr("osm_id", f"least({', '.join(ends)}) AS low", f"greatest({', '.join(ends)}) AS high")
-        .selectExpr("osm_id", f"{edge} AS edge")
-        .distinct()
-    )
+    ends = ", ".join(record(x=f"edge.x{end}", y=f"edge.y{end}") for end in (1, 2))
+    upward = geometry.edge(f"least({ends})", f"greatest({ends})")
+    edges = spatial.edge_rows(shapes.select("osm_id", "rings"))
+    return edges.selectExpr("osm_id", f"{upward} AS edge").distinct()
 
 
 def _pieces(edges: DataFrame) -> DataFrame:
@@ -64,7 +60,7 @@ def _pieces(edges: DataFrame) -> DataFrame:
     )
     spanned = edges.withColumn("span", F.expr(Box.around("edge").as_struct()))
     return (
-        spatial.boxes_meeting_larger(vertices, "spot", spanned, "span")
+        spatial.boxes_meeting_taller(vertices, "spot", spanned, "span")
         .where(f"{geometry.side('edge', 'x', 'y')} = 0")
         .selectExpr("edge", "struct(x, y) AS start")
         .withColumn("finish", F.lead("start").over(Window.partitionBy("edge").orderBy("start")))

@@ -1,22 +1,27 @@
 """Land use: how much of a zone is open ground, homes or businesses, and the ratio that follows.
 
-All zones are rated in one plan. ``land_features`` runs the containment join once; the functions
-after it work on its result and are keyed by ``zone_osm_id``, so copies of a zone cost nothing.
+Three independent spatial joins do all the geometry: features in zones, points of interest in
+buildings, and open ground in other open ground. They run side by side for all zones at once, and the
+rules are then plain joins and aggregates over their small results. Those are keyed by
+``zone_osm_id``, so copies of a zone cost nothing.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions import tags as tagging
 from dwellmap.operators.zones import per_zone, small_zones, zone_contents
 from dwellmap.primitives import spatial
-from dwellmap.primitives.relational import stack
-from dwellmap.primitives.scratch import materialize
+from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.rules import RatioRules, TagLists
 
 AREA_COLUMNS = ["outdoor_area", "house_area", "commercial_area"]
+_PIECE = ["osm_id", "part_no"]
 _FEATURE = ["zone_osm_id", "osm_id"]
 _SHAPE = ["zone_osm_id", "shape"]
 
@@ -30,114 +35,109 @@ def polygon_classes(polygons: DataFrame, tags: TagLists = TagLists()) -> DataFra
         "is_division": tagging.is_division(tags),
     }
     flags = (test.eqNullSafe(True).alias(name) for name, test in classes.items())
-    return polygons.select("osm_id", "part_no", *flags)
+    return polygons.select(*_PIECE, *flags)
 
 
 def poi_spots(points: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The positions of the points of interest, each with the number of ``points`` there."""
-    interesting = points.where(tagging.is_point_of_interest(tags))
-    return interesting.groupBy("x", "y").agg(F.expr("count(*) AS points"))
+    """The position of each point of interest, with 1 as its number of ``points``."""
+    return points.where(tagging.is_point_of_interest(tags)).selectExpr("x", "y", "1L AS points")
 
 
-def poi_counts(buildings: DataFrame, spots: DataFrame) -> DataFrame:
-    """``poi_count`` for the buildings that hold a spot, keyed by their columns other than ``rings``."""
-    key = [name for name in buildings.columns if name != "rings"]
+def poi_counts(polygons: DataFrame, spots: DataFrame) -> DataFrame:
+    """The summed points, as ``poi_count``, of the buildings that have a spot strictly inside."""
+    buildings = polygons.where(tagging.is_building()).select(*_PIECE, "rings")
     inside = spatial.points_within(spots, buildings)
-    return inside.groupBy(*key).agg(F.expr("sum(points) AS poi_count"))
+    return inside.groupBy(*_PIECE).agg(F.expr("sum(points) AS poi_count"))
 
 
 def building_poi_counts(
     polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
 ) -> DataFrame:
-    """Every building with the number of points of interest strictly inside it."""
-    buildings = polygons.where(tagging.is_building())
-    counts = poi_counts(buildings.select("osm_id", "part_no", "rings"), poi_spots(points, tags))
-    return buildings.join(counts, ["osm_id", "part_no"], "left").fillna(0, ["poi_count"])
+    """Every building with its ``poi_count``, which may be 0."""
+    counts = poi_counts(polygons, poi_spots(points, tags))
+    counted = polygons.where(tagging.is_building()).join(counts, _PIECE, "left")
+    return counted.fillna(0, ["poi_count"])
 
 
 def land_features(zones: DataFrame, polygons: DataFrame, wanted: Column) -> DataFrame:
-    """The ``wanted`` polygons inside each small zone, materialized for the steps that share them."""
-    features = polygons.where(wanted).drop("name")
-    return materialize(zone_contents(small_zones(zones), polygons, features))
+    """The ``wanted`` polygons inside each zone, with their tags and a key for their ``shape``."""
+    features = polygons.where(wanted).drop("name").withColumn("shape", spatial.shape_key("way_area"))
+    return zone_contents(zones, polygons, features)
+
+
+def nested_shapes(polygons: DataFrame) -> DataFrame:
+    """Pairs of a ``shape`` and an ``outer_shape`` around it that has another stored area.
+
+    Copies of a shape enter the join once, so a park that was imported a thousand times is one row.
+    """
+    keyed = polygons.select("way_area", "rings", spatial.shape_key("way_area").alias("shape"))
+    outer = keyed.toDF("outer_area", "rings", "outer_shape")
+    pairs = spatial.polygons_within(keyed, outer, "way_area != outer_area")
+    return pairs.select("shape", "outer_shape").distinct()
 
 
-def building_kinds(features: DataFrame, points: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The buildings among ``features`` with their ``kind``.
+def building_kinds(
+    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
+) -> DataFrame:
+    """The buildings in the small zones, per ``zone_osm_id``, with their ``kind``.
 
     A building is a house unless it lacks a residential tag and holds a point of interest. Then it
     is commercial, or skipped if another piece of the same feature is a house in that zone.
     """
-    buildings = _with_is_house(features, points, tags)
+    buildings = _zone_buildings(zones, polygons, points, tags)
     housed = buildings.where("is_house").selectExpr(*_FEATURE, "true AS has_house").distinct()
     kind = "CASE WHEN is_house THEN 'house' WHEN has_house THEN 'skipped' ELSE 'commercial' END"
-    classified = buildings.join(housed, _FEATURE, "left").withColumn("kind", F.expr(kind))
-    return classified.drop("is_house", "has_house")
+    return buildings.join(housed, _FEATURE, "left").selectExpr(
+        *_FEATURE, "part_no", "way_area", f"{kind} AS kind"
+    )
 
 
-def indoor_totals(features: DataFrame, points: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The number and area of each zone's houses and commercial buildings.
+def indoor_areas(
+    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
+) -> DataFrame:
+    """The number and area of each small zone's houses and commercial buildings.
 
     ``house_total`` and ``commercial_total`` are plain sums. ``house_area`` and ``commercial_area``
     are sums over all pairs of a house and a commercial building, worked out as total times count.
     """
-    per_feature = (
-        _with_is_house(features, points, tags)
-        .groupBy(*_FEATURE)
-        .agg(
-            F.expr("count_if(is_house) AS house_pieces"),
-            F.expr("sum(way_area) FILTER (WHERE is_house) AS house_sum"),
-            F.expr("count(*) AS pieces"),
-            F.expr("sum(way_area) AS whole_sum"),
-        )
-    )
-    per_shape = per_feature.groupBy("zone_osm_id").agg(
-        F.expr("sum(house_pieces) AS houses"),
-        F.expr("sum(IF(house_pieces = 0, pieces, 0)) AS commercials"),
-        F.expr("sum(house_sum) AS house_total"),
-        F.expr("sum(whole_sum) FILTER (WHERE house_pieces = 0) AS commercial_total"),
-    )
-    return per_shape.selectExpr(
-        "*",
-        "house_total * nullif(commercials, 0) AS house_area",
-        "commercial_total * nullif(houses, 0) AS commercial_area",
-    )
+    totals = _indoor_totals(_zone_buildings(zones, polygons, points, tags))
+    plain = ["houses", "commercials", "house_total", "commercial_total"]
+    return per_zone(small_zones(zones), totals, "left").fillna(0, plain)
 
 
-def outdoor_totals(features: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The number of each zone's outermost outdoor ``features``, and their ``outdoor_area``."""
-    outdoor = _outdoor_features(features, tags)
-    return (
-        _outermost(outdoor, _nested_shapes(outdoor))
-        .groupBy("zone_osm_id")
-        .agg(F.expr("count(*) AS features"), F.expr("sum(way_area) AS outdoor_area"))
-    )
+def outdoor_areas(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+    """The number of each small zone's outermost outdoor ``features``, and their ``outdoor_area``."""
+    totals = _outdoor_totals(*_zone_outdoors(zones, polygons, tags))
+    return per_zone(small_zones(zones), totals, "left").fillna(0, ["features"])
 
 
-def outdoor_nesting(features: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """Each zone's outdoor features with their numbers of ``containers`` and of ``nested`` features."""
-    outdoor = _outdoor_features(features, tags)
-    nested = materialize(_nested_shapes(outdoor))
-    owners = outdoor.groupBy(*_SHAPE, "osm_id").agg(F.expr("count(*) AS copies"))
-    as_outer = {"shape": "outer_shape", "copies": "outer_copies"}
-    # A piece inside another piece of the same feature is not nested, so these pairs are taken off.
-    within_feature = (
-        nested.select(*_SHAPE, "outer_shape")
-        .join(owners, _SHAPE)
-        .join(owners.withColumnsRenamed(as_outer), [*_FEATURE, "outer_shape"])
-    )
+def outermost_features(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+    """The outdoor features that count in each small zone, with the area of their largest piece."""
+    return per_zone(small_zones(zones), _outermost(*_zone_outdoors(zones, polygons, tags)))
+
+
+def outdoor_nesting(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+    """Each small zone's outdoor features, with their numbers of ``containers`` and ``nested`` ones."""
+    outdoor, nested = _zone_outdoors(zones, polygons, tags)
 
-    def tallies(pairs: DataFrame, key: list[str], prefix: str) -> DataFrame:
+    def relatives(key: list[str], prefix: str) -> DataFrame:
+        """For each shape, the features with the same key that are around it and inside it."""
+        copies = outdoor.groupBy(*key, "shape").agg(F.expr("count(*) AS copies"))
+        outer = copies.toDF(*key, "outer_shape", "outer_copies")
         both_ends = "stack(2, shape, outer_copies, 0L, outer_shape, 0L, copies) AS (shape, up, down)"
         return (
-            pairs.selectExpr(*key, both_ends)
+            copies.join(nested, "shape")
+            .join(outer, [*key, "outer_shape"])
+            .selectExpr(*key, both_ends)
             .groupBy(*key, "shape")
             .agg(F.expr(f"sum(up) AS {prefix}_up"), F.expr(f"sum(down) AS {prefix}_down"))
         )
 
     outermost = _outermost(outdoor, nested).selectExpr(*_FEATURE, "true AS is_outermost")
-    return (
-        outdoor.join(tallies(nested, ["zone_osm_id"], "all"), _SHAPE, "left")
-        .join(tallies(within_feature, _FEATURE, "own"), [*_FEATURE, "shape"], "left")
+    # A piece inside another piece of its own feature is not nested, so those pairs are taken off.
+    counted = (
+        outdoor.join(relatives(["zone_osm_id"], "all"), _SHAPE, "left")
+        .join(relatives(_FEATURE, "own"), [*_FEATURE, "shape"], "left")
         .join(outermost, _FEATURE, "left")
         .selectExpr(
             *_FEATURE,
@@ -147,91 +147,126 @@ def outdoor_nesting(features: DataFrame, tags: TagLists = TagLists()) -> DataFra
             "is_outermost IS TRUE AS is_outermost",
         )
     )
+    return per_zone(small_zones(zones), counted)
 
 
 def weighted_ratio(outdoor: str, commercial: str, house: str, rules: RatioRules) -> Column:
     """The class weights averaged by the amounts in three columns; null if those add up to 0."""
-    weighted = (
-        F.col(outdoor) * float(rules.outdoor_weight)
-        + F.col(commercial) * float(rules.commercial_weight)
-        + F.col(house) * float(rules.house_weight)
+    return F.expr(
+        f"""try_divide(
+            {float(rules.outdoor_weight)}D * {outdoor}
+            + {float(rules.commercial_weight)}D * {commercial}
+            + {float(rules.house_weight)}D * {house},
+            double({outdoor}) + {commercial} + {house})"""
     )
-    return F.try_divide(weighted, F.expr(f"double({outdoor}) + {commercial} + {house}"))
 
 
-def ratios_from_features(
-    zones: DataFrame, features: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
-) -> DataFrame:
-    """``zone_ratios`` from ``land_features`` that hold at least the buildings and open ground."""
-    indoor = indoor_totals(features, points, rules.tags)
-    if rules.plain_areas:
-        indoor = indoor.selectExpr(
-            "zone_osm_id", "house_total AS house_area", "commercial_total AS commercial_area"
-        )
-    totals = (
-        stack([indoor, outdoor_totals(features, rules.tags)])
-        .groupBy("zone_osm_id")
-        .agg(*(F.expr(f"floor(max({name})) AS {name}") for name in AREA_COLUMNS))
+def class_areas(
+    shapes: DataFrame, polygons: DataFrame, points: DataFrame, *variants: TagLists
+) -> list[DataFrame]:
+    """The indoor and outdoor totals per ``zone_osm_id``, for every ``osm_id`` of ``shapes``.
+
+    There is one result per variant of the tag lists; the variants share the geometry.
+    """
+    any_outdoor = reduce(or_, map(tagging.is_outdoor, variants))
+    spots = {tags.poi_columns: poi_spots(points, tags) for tags in variants}
+    features, nested, *counts = materialize_all(
+        polygons.sparkSession,
+        partial(land_features, shapes, polygons, tagging.is_building() | any_outdoor),
+        partial(nested_shapes, polygons.where(any_outdoor)),
+        *(partial(poi_counts, polygons, some_spots) for some_spots in spots.values()),
     )
-    areas = per_zone(small_zones(zones), totals, "left")
-    if rules.plain_areas:
-        areas = areas.fillna(0, AREA_COLUMNS)
-    ratio = weighted_ratio("outdoor_area", "commercial_area", "house_area", rules)
-    return areas.withColumn("ratio", ratio)
+    counts_for = dict(zip(spots, counts, strict=True))
 
+    def totals(tags: TagLists) -> DataFrame:
+        indoor = _indoor_totals(_with_is_house(features, counts_for[tags.poi_columns], tags))
+        return indoor.join(_outdoor_totals(_outdoors(features, tags), nested), "zone_osm_id", "full")
 
-def is_rated_land(tags: TagLists = TagLists()) -> Column:
-    """Whether a polygon has a part in a ratio."""
-    return tagging.is_building() | tagging.is_outdoor(tags)
+    return [totals(tags) for tags in variants]
+
+
+def ratios_from_areas(zones: DataFrame, areas: DataFrame, rules: RatioRules = RatioRules()) -> DataFrame:
+    """``zone_ratios``, given the ``class_areas`` of at least the small zones."""
+    indoor = "total" if rules.plain_areas else "area"
+    whole_metres = areas.selectExpr(
+        "zone_osm_id",
+        "floor(outdoor_area) AS outdoor_area",
+        f"floor(house_{indoor}) AS house_area",
+        f"floor(commercial_{indoor}) AS commercial_area",
+    )
+    rated = per_zone(small_zones(zones), whole_metres, "left")
+    if rules.plain_areas:
+        rated = rated.fillna(0, AREA_COLUMNS)
+    ratio = weighted_ratio("outdoor_area", "commercial_area", "house_area", rules)
+    return rated.withColumn("ratio", ratio)
 
 
 def zone_ratios(
     zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:
     """Every small zone's outdoor, house and commercial area in whole square metres, and its ratio."""
-    features = land_features(zones, polygons, is_rated_land(rules.tags))
-    return ratios_from_features(zones, features, points, rules)
+    (areas,) = class_areas(small_zones(zones), polygons, points, rules.tags)
+    return ratios_from_areas(zones, areas, rules)
 
 
-def _with_is_house(features: DataFrame, points: DataFrame, tags: TagLists) -> DataFrame:
-    key = [*_FEATURE, "part_no"]
-    buildings = features.where(tagging.is_building())
-    undecided = buildings.where(~tagging.is_residential(tags)).select(*key, "rings")
-    businesses = poi_counts(undecided, poi_spots(points, tags))
-    marked = buildings.join(businesses, key, "left")
-    return marked.withColumn("is_house", F.expr("poi_count IS NULL")).drop("poi_count")
-
+def _zone_buildings(zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists) -> DataFrame:
+    features, counts = materialize_all(
+        polygons.sparkSession,
+        partial(land_features, small_zones(zones), polygons, tagging.is_building()),
+        partial(poi_counts, polygons.where(~tagging.is_residential(tags)), poi_spots(points, tags)),
+    )
+    return _with_is_house(features, counts, tags)
 
-def _outdoor_features(features: DataFrame, tags: TagLists) -> DataFrame:
-    outdoor = features.where(tagging.is_outdoor(tags)).where("is_strict")
-    shape = spatial.shape_key("way_area").alias("shape")
-    return outdoor.select(*_FEATURE, "part_no", "way_area", "rings", shape)
 
+def _with_is_house(features: DataFrame, counts: DataFrame, tags: TagLists) -> DataFrame:
+    is_house = tagging.is_residential(tags) | F.expr("poi_count IS NULL")
+    counted = features.where(tagging.is_building()).join(counts, _PIECE, "left")
+    return counted.withColumn("is_house", is_house)
 
-def _nested_shapes(outdoor: DataFrame) -> DataFrame:
-    """Pairs of a shape and one with another stored area around it, in the same zone.
 
-    Copies of a shape enter the join once, so a park that was imported a thousand times is one row.
-    """
-    shapes = outdoor.groupBy(*_SHAPE).agg(
-        F.expr("first(rings) AS rings"),
-        F.expr("first(way_area) AS way_area"),
-        F.expr("count(*) AS copies"),
-        F.expr("min(osm_id) AS lowest_id"),
-        F.expr("max(osm_id) AS highest_id"),
+def _indoor_totals(buildings: DataFrame) -> DataFrame:
+    per_feature = buildings.groupBy(*_FEATURE).agg(
+        F.expr("count_if(is_house) AS house_pieces"),
+        F.expr("sum(way_area) FILTER (WHERE is_house) AS house_sum"),
+        F.expr("count(*) AS pieces"),
+        F.expr("sum(way_area) AS whole_sum"),
     )
-    outer = shapes.withColumnsRenamed(
-        {"shape": "outer_shape", "way_area": "outer_area", "copies": "outer_copies"}
+    totals = per_feature.groupBy("zone_osm_id").agg(
+        F.expr("sum(house_pieces) AS houses"),
+        F.expr("sum(IF(house_pieces = 0, pieces, 0)) AS commercials"),
+        F.expr("sum(house_sum) AS house_total"),
+        F.expr("sum(whole_sum) FILTER (WHERE house_pieces = 0) AS commercial_total"),
+    )
+    return totals.selectExpr(
+        "*",
+        "house_total * nullif(commercials, 0) AS house_area",
+        "commercial_total * nullif(houses, 0) AS commercial_area",
     )
-    inner = shapes.drop("lowest_id", "highest_id")
-    pairs = spatial.polygons_within(inner, outer, ["zone_osm_id"], "way_area != outer_area")
-    return pairs.drop("rings", "way_area", "outer_area")
+
+
+def _zone_outdoors(zones: DataFrame, polygons: DataFrame, tags: TagLists) -> tuple[DataFrame, DataFrame]:
+    features, nested = materialize_all(
+        polygons.sparkSession,
+        partial(land_features, small_zones(zones), polygons, tagging.is_outdoor(tags)),
+        partial(nested_shapes, polygons.where(tagging.is_outdoor(tags))),
+    )
+    return _outdoors(features, tags), nested
+
+
+def _outdoors(features: DataFrame, tags: TagLists) -> DataFrame:
+    return features.where(tagging.is_outdoor(tags)).where("is_strict")
 
 
 def _outermost(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
-    """The features with no piece inside another feature, each with the area of its largest piece."""
-    around = nested.groupBy(*_SHAPE).agg(
-        F.expr("min(lowest_id) AS lowest_id"), F.expr("max(highest_id) AS highest_id")
+    """The features with no piece inside another feature of the same zone."""
+    id_range = [F.expr("min(lowest_id) AS lowest_id"), F.expr("max(highest_id) AS highest_id")]
+    around = (
+        outdoor.selectExpr("zone_osm_id", "shape AS outer_shape", "osm_id AS lowest_id", "osm_id AS highest_id")
+        .groupBy("zone_osm_id", "outer_shape")
+        .agg(*id_range)
+        .join(nested, "outer_shape")
+        .groupBy(*_SHAPE)
+        .agg(*id_range)
     )
     return (
         outdoor.join(around, _SHAPE, "left")
@@ -243,3 +278,8 @@ def _outermost(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
         .where("is_nested IS NOT TRUE")
         .drop("is_nested")
     )
+
+
+def _outdoor_totals(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
+    counted = _outermost(outdoor, nested).groupBy("zone_osm_id")
+    return counted.agg(F.expr("count(*) AS features"), F.expr("sum(way_area) AS outdoor_area"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from dwellmap.functions import geojson, geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.strict_json import parse_object
-from dwellmap.functions.tags import is_point_of_interest
-from dwellmap.operators.landuse import is_rated_land
+from dwellmap.functions.tags import is_building, is_outdoor, is_point_of_interest
 from dwellmap.operators.zones import small_zones, zone_shapes
 from dwellmap.primitives import spatial
 from dwellmap.rules import TagLists
@@ -97,11 +96,22 @@ def affected_zones(
     spots = points.join(edited_ids(edits, "point"), "osm_id", "left_semi")
     spots = spots.unionByName(new_points(edits)).where(is_point_of_interest(tags)).dropna(subset=["x", "y"])
     footprints = (
-        spatial.with_bounds(land.where(is_rated_land(tags)), "box")
+        spatial.with_bounds(land.where(is_building() | is_outdoor(tags)), "box")
         .select("box")
         .union(spots.selectExpr(Box("x", "y", "x", "y").as_struct()))
     )
     small = small_zones(zones)
-    frames = spatial.with_bounds(zone_shapes(small, polygons), "frame").select("zone_osm_id", "frame")
-    near = spatial.boxes_meeting(footprints, "box", frames, "frame").select("zone_osm_id").distinct()
-    return small.join(redrawn.union(near), "osm_id", "left_semi")
+    near = spatial.boxes_meeting(footprints, "box", _frames(small, polygons), "frame")
+    return small.join(redrawn.union(near.select("zone_osm_id")).distinct(), "osm_id", "left_semi")
+
+
+def polygons_near(zones: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The part of the map that rating some zones needs: the polygons within their bounds."""
+    boxes = spatial.with_bounds(polygons, "box").select("osm_id", "part_no", "box")
+    near = spatial.boxes_meeting_taller(boxes, "box", _frames(zones, polygons), "frame")
+    inside = near.where(Box.of("frame").holds(Box.of("box")))
+    return polygons.join(inside, ["osm_id", "part_no"], "left_semi")
+
+
+def _frames(zones: DataFrame, polygons: DataFrame) -> DataFrame:
+    return spatial.with_bounds(zone_shapes(zones, polygons), "frame").select("zone_osm_id", "frame")

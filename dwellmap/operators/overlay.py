@@ -27,29 +27,28 @@ def overlapping_outdoor_pairs(
     polygons: DataFrame, min_area: float = 1.0, tags: TagLists = TagLists()
 ) -> DataFrame:
     """Pairs of outdoor features that share more than ``min_area`` while neither holds the other."""
-    outdoor = polygons.where(is_outdoor(tags)).where("rings IS NOT NULL")
-    outdoor = outdoor.select("osm_id", "part_no", "rings", spatial.shape_key().alias("shape"))
-    shapes = spatial.with_bounds(outdoor.select("shape", "rings").dropDuplicates(["shape"]), "box")
-    left, right = (shapes.toDF(*(f"{side}_{name}" for name in shapes.columns)) for side in "ab")
+    outdoor = spatial.with_bounds(polygons.where(is_outdoor(tags)), "box")
+    outdoor = outdoor.withColumn("shape", spatial.shape_key())
+    shapes = outdoor.select("shape", "box", "rings").dropDuplicates(["shape"])
+    boxes = outdoor.select("shape", "box").distinct()
+    a_height, b_height = (f"struct({s}_box.max_y - {s}_box.min_y, {s}_shape AS shape)" for s in "ab")
+    pairs = spatial.boxes_meeting_taller(
+        boxes.toDF("a_shape", "a_box"), "a_box", boxes.toDF("b_shape", "b_box"), "b_box"
+    ).where(f"{a_height} < {b_height}")
+    for side in "ab":
+        patches = shapes.selectExpr("shape", "rings", geometry.whole_patch("rings"))
+        pairs = pairs.join(
+            patches.toDF(f"{side}_shape", f"{side}_rings", f"{side}_patch").hint("merge"), f"{side}_shape"
+        )
 
     def holds(outer: str, inner: str) -> str:
-        box = Box.of(f"{inner}_box")
-        covers = geometry.covers_polygon(f"{outer}_patch", f"{inner}_rings", box)
-        return f"IF({Box.of(f'{outer}_box').holds(box)}, {covers}, false)"
+        covers = geometry.covers_polygon(f"{outer}_patch", f"{inner}_rings")
+        return f"IF({Box.of(f'{outer}_box').holds(Box.of(f'{inner}_box'))}, {covers}, false)"
 
     shared = geometry.shared_area("a_patch.edges", "b_patch.edges")
     partial = f"IF({holds('a', 'b')} OR {holds('b', 'a')}, array(), array({shared}))"
-    a_side, b_side = Box.of("a_box").longer_side(), Box.of("b_box").longer_side()
-    overlaps = (
-        spatial.boxes_meeting_larger(left, "a_box", right, "b_box")
-        .where(f"{a_side} < {b_side} OR {a_side} = {b_side} AND a_shape < b_shape")
-        .selectExpr(
-            "*",
-            *(f"{geometry.whole_patch(geometry.edges(f'{s}_rings'))} AS {s}_patch" for s in "ab"),
-        )
-        .selectExpr("a_shape", "b_shape", f"explode({partial}) AS shared_area")
-        .where(F.col("shared_area") > min_area + _AREA_NOISE)
-    )
+    overlaps = pairs.selectExpr("a_shape", "b_shape", f"explode({partial}) AS shared_area")
+    overlaps = overlaps.where(F.col("shared_area") > min_area + _AREA_NOISE)
     for side in "ab":
         owners = outdoor.selectExpr(f"shape AS {side}_shape", f"struct(osm_id, part_no) AS {side}")
         overlaps = overlaps.join(owners, f"{side}_shape")
@@ -70,9 +69,15 @@ def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLis
     Length times height is exact too, except in the few slabs in which two outlines cross.
     """
     ground = materialize(spatial.with_bounds(zone_shapes(small_zones(zones), polygons), "zone_box"))
-    outdoor = spatial.with_bounds(polygons.where(is_outdoor(tags)).select("osm_id", "rings"), "box")
-    nearby = spatial.boxes_meeting(outdoor, "box", ground.select("zone_osm_id", "zone_box"), "zone_box")
-    cover = spatial.distinct_shapes(nearby.where("osm_id != zone_osm_id").select("zone_osm_id", "rings"))
+    outdoor = spatial.with_bounds(polygons.where(is_outdoor(tags)), "box")
+    outdoor = outdoor.select("osm_id", "box", "rings", spatial.shape_key().alias("shape"))
+    cover = (
+        spatial.boxes_meeting(outdoor.drop("rings"), "box", ground.drop("rings"), "zone_box")
+        .where("osm_id != zone_osm_id")
+        .select("zone_osm_id", "shape")
+        .distinct()
+        .join(outdoor.dropDuplicates(["shape"]), "shape")
+    )
     outlines = ground.selectExpr("zone_osm_id", "rings", "true AS is_ground").union(
         cover.selectExpr("zone_osm_id", "rings", "false AS is_ground")
     )
@@ -118,8 +123,8 @@ def _banded_edges(outlines: DataFrame, frames: DataFrame) -> DataFrame:
         "high": F.expr(f"least(high, (band + 1) * {_STEPS_PER_BAND})"),
     }
     return (
-        outlines.join(frames, "zone_osm_id")
-        .selectExpr("* EXCEPT (rings)", f"inline({geometry.edges('rings')})")
+        spatial.edge_rows(outlines.join(frames, "zone_osm_id"), oriented=True)
+        .selectExpr("* EXCEPT (edge)", "edge.*")
         .selectExpr(
             "*",
             f"floor(({bottom} - frame.min_y) / step + 0.5D) AS low",

@@ -10,8 +10,8 @@ from dwellmap.functions.projection import has_usable_position, on_map
 from dwellmap.operators import landuse
 from dwellmap.operators.zones import per_zone, small_zones, zone_shapes
 from dwellmap.primitives import spatial
+from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.relational import stack
-from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import RatioRules, TagLists
 
 # Where a report is inside several things, the first of these counts.
@@ -53,11 +53,18 @@ def surroundings(
     reports: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:
     """Count each zone's reports by what they were sent from, and weigh that into an observed ratio."""
-    positions = materialize(on_map(reports).select("id", "zone_id", "x", "y"))
+    positions, shops = materialize_all(
+        reports.sparkSession,
+        lambda: on_map(reports).select("id", "zone_id", "x", "y"),
+        lambda: landuse.poi_counts(
+            polygons.where(~tagging.is_residential(rules.tags)), landuse.poi_spots(points, rules.tags)
+        ),
+    )
     commercial, house, outdoor, elsewhere = range(len(SURROUNDINGS))
-    is_business = ~tagging.is_residential(rules.tags) & (F.col("poi_count") > 0)
-    buildings = landuse.building_poi_counts(polygons, points, rules.tags).select(
-        "rings", F.when(is_business, commercial).otherwise(house).alias("kind")
+    buildings = (
+        polygons.where(tagging.is_building())
+        .join(shops, ["osm_id", "part_no"], "left")
+        .selectExpr("rings", f"IF(poi_count > 0, {commercial}, {house}) AS kind")
     )
     ground = polygons.where(tagging.is_outdoor(rules.tags)).selectExpr("rings", f"{outdoor} AS kind")
     inside = spatial.points_within(positions, buildings.union(ground)).drop("x", "y")
@@ -81,8 +88,8 @@ def busiest_buildings(
     tags: TagLists = TagLists(),
 ) -> DataFrame:
     """The ``top`` commercial buildings of each small zone by distinct visitors, then by reports."""
-    buildings = landuse.land_features(zones, polygons, tagging.is_building())
-    businesses = landuse.building_kinds(buildings, points, tags).where("kind = 'commercial'")
+    kinds = landuse.building_kinds(zones, polygons, points, tags)
+    businesses = kinds.where("kind = 'commercial'").join(polygons, ["osm_id", "part_no"])
     positions = on_map(reports.where("user_id IS NOT NULL")).select("id", "user_id", "x", "y")
     busiest_first = Window.partitionBy("zone_osm_id").orderBy(
         F.desc("visitors"), F.desc("reports"), "osm_id"

@@ -44,24 +44,26 @@ def weight_tally(counts: DataFrame, rules: ScoreRules, by: Sequence[str] = ()) -
     return counts.groupBy("zone_id", *by, weight).agg(F.expr("count(*) AS users"))
 
 
-def scores_from_tally(
-    tally: DataFrame, zones: DataFrame, rules: ScoreRules, by: Sequence[str] = ()
-) -> DataFrame:
-    """``users``, ``ratio`` and ``score`` per stored zone and ``by`` columns of a tally."""
-    totals = tally.groupBy("zone_id", *by).agg(
-        F.expr("sum(users) AS users"),
-        F.expr(f"sum({'hundredths * users' if rules.per_user else 'hundredths'}) AS hundredths"),
+def tally_reports(reports: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
+    """The ``weight_tally`` of all stays; with ``rules.daily``, per ``score_date``."""
+    by = ["score_date"] if rules.daily else []
+    if rules.daily:
+        reports = reports.where("ts IS NOT NULL").withColumn("score_date", times.date_of("ts"))
+    return weight_tally(stays.stay_counts(reports, rules.min_reports, by), rules, by)
+
+
+def scores_from_tally(tally: DataFrame, zones: DataFrame, rules: ScoreRules) -> DataFrame:
+    """``users``, ``ratio`` and ``score`` per stored zone, and whatever else the tally is kept by."""
+    key = [name for name in tally.columns if name not in ("hundredths", "users")]
+    totals = tally.groupBy(*key).agg(
+        F.expr("sum(users) AS users"), F.expr(f"sum({_counted_weight(rules)}) AS hundredths")
     )
-    return _rated(totals, zones, rules.cap).select("zone_id", *by, "users", "ratio", "score")
+    return _rated(totals, zones, rules.cap).select(*key, "users", "ratio", "score")
 
 
 def zone_scores(reports: DataFrame, zones: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
     """Score every stored zone that has a stay; with ``rules.daily``, per ``score_date``."""
-    by = ["score_date"] if rules.daily else []
-    if rules.daily:
-        reports = reports.where("ts IS NOT NULL").withColumn("score_date", times.date_of("ts"))
-    counts = stays.stay_counts(reports, rules.min_reports, by)
-    return scores_from_tally(weight_tally(counts, rules, by), zones, rules, by)
+    return scores_from_tally(tally_reports(reports, rules), zones, rules)
 
 
 def today() -> date:
@@ -127,11 +129,10 @@ def scores_without_home(
     at_home = homes.selectExpr("user_id", "home_zone_id AS zone_id", "true AS at_home")
     counts = stays.stay_counts(reports, rules.min_reports)
     tally = weight_tally(counts.join(at_home, ["user_id", "zone_id"], "left"), rules, ["at_home"])
-    weights = "hundredths * users" if rules.per_user else "hundredths"
     totals = tally.groupBy("zone_id").agg(
         F.expr("sum(IF(at_home, users, 0)) AS residents"),
         F.expr("sum(IF(at_home, 0, users)) AS visitors"),
-        F.expr(f"sum(IF(at_home, 0, {weights})) AS hundredths"),
+        F.expr(f"sum(IF(at_home, 0, {_counted_weight(rules)})) AS hundredths"),
     )
     return _rated(totals, zones, rules.cap).select("zone_id", "residents", "visitors", "score")
 
@@ -175,6 +176,10 @@ def rolled_up_scores(scores: DataFrame, zones: DataFrame, edges: DataFrame) -> D
     )
 
 
+def _counted_weight(rules: ScoreRules) -> str:
+    return "hundredths * users" if rules.per_user else "hundredths"
+
+
 def _rated(totals: DataFrame, zones: DataFrame, cap: float | None) -> DataFrame:
     """Turn summed ``hundredths`` into a score. Zones that aren't stored drop out."""
     score = capped(F.expr("round(hundredths * ratio) / 100"), cap)

@@ -102,7 +102,7 @@ def fuse_runs(
     def continues(window: WindowSpec) -> Column:
         same_zone = F.col("zone_id").eqNullSafe(F.lag("zone_id").over(window))
         if max_gap_minutes is None:
-            return same_zone & F.lag("first_id").over(window).isNotNull()
+            return same_zone
         silence = F.col("start_ts") - F.lag("end_ts").over(window)
         return same_zone & (silence <= times.minutes(max_gap_minutes))
 

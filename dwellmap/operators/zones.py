@@ -24,9 +24,7 @@ def shape_rows(zones: DataFrame, polygons: DataFrame) -> DataFrame:
 def zone_shapes(zones: DataFrame, polygons: DataFrame) -> DataFrame:
     """``shape_rows`` as the container side of a join: ``zone_osm_id``, ``zone_area``, ``rings``."""
     shapes = shape_rows(zones, polygons)
-    return spatial.distinct_shapes(
-        shapes.selectExpr("osm_id AS zone_osm_id", "way_area AS zone_area", "rings")
-    )
+    return shapes.selectExpr("osm_id AS zone_osm_id", "way_area AS zone_area", "rings")
 
 
 def per_zone(zones: DataFrame, per_shape: DataFrame, how: str = "inner") -> DataFrame:
@@ -38,14 +36,12 @@ def per_zone(zones: DataFrame, per_shape: DataFrame, how: str = "inner") -> Data
 def zone_contents(zones: DataFrame, polygons: DataFrame, features: DataFrame) -> DataFrame:
     """The ``features`` that lie wholly inside one piece of a zone, per ``zone_osm_id``.
 
-    Features keep their columns and get ``is_strict``.
+    Features keep their columns other than ``rings``, and get ``is_strict``.
     """
-    key = ["zone_osm_id", "osm_id", "part_no"]
-    others = [F.expr(f"first({name}) AS {name}") for name in features.columns if name not in key]
     return (
         spatial.polygons_within(features, zone_shapes(zones, polygons))
-        .groupBy(*key)
-        .agg(F.expr(f"bool_or(({STRICTLY_IN_ZONE}) IS TRUE) AS is_strict"), *others)
+        .groupBy("zone_osm_id", *(name for name in features.columns if name != "rings"))
+        .agg(F.expr(f"bool_or(({STRICTLY_IN_ZONE}) IS TRUE) AS is_strict"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from dwellmap.operators import audit, upkeep
@@ -26,10 +28,14 @@ def merge_duplicate_zones(source: Source, store: Store) -> None:
         store.add_missing(MERGED_ZONES, upkeep.duplicate_zones(zones))
         duplicates = store.read(MERGED_ZONES)
         removed = duplicates.selectExpr("removed_id AS zone_id")
-        store.overwrite(ZONES, zones.join(removed, "zone_id", "left_anti"))
-        store.overwrite(ZONE_EDGES, upkeep.repointed_links(source.read(ZONE_EDGES), duplicates))
-        for table, column in ((REPORTS, "zone_id"), (APP_USERS, "last_zone_id"), (SCORE_LOG, "zone_id")):
-            store.overwrite(table, upkeep.repointed(source.read(table), column, duplicates))
+        repaired = {
+            ZONES: zones.join(removed, "zone_id", "left_anti"),
+            ZONE_EDGES: upkeep.repointed_links(source.read(ZONE_EDGES), duplicates),
+            REPORTS: upkeep.repointed(source.read(REPORTS), "zone_id", duplicates),
+            APP_USERS: upkeep.repointed(source.read(APP_USERS), "last_zone_id", duplicates),
+            SCORE_LOG: upkeep.repointed(source.read(SCORE_LOG), "zone_id", duplicates),
+        }
+        store.together(*(partial(store.overwrite, table, rows) for table, rows in repaired.items()))
 
 
 def refresh_live_counts(source: Source, store: Store) -> None:

@@ -38,16 +38,19 @@ ZONE_RATIOS = Table("zone_ratios", "zone_id bigint, ratio double", by_id("zone_i
 
 def save_map(store: Store, polygons: DataFrame, points: DataFrame) -> None:
     """Save the map that later edits apply to."""
-    with store.transaction():
-        store.overwrite(POLYGONS, polygons)
-        store.overwrite(POINTS, points)
+    store.together(
+        lambda: store.overwrite(POLYGONS, polygons),
+        lambda: store.overwrite(POINTS, points),
+    )
 
 
 def import_changes(store: Store, changes: DataFrame) -> None:
     """Save the valid changes in typed form, and quarantine the others. The map stays as it is."""
-    with store.transaction():
-        edits = _valid_edits(store, changes)
-        store.merge(MAP_EDITS, edits, outdated=edits.select("change_id", "changed_at"))
+    edits, invalid = _sorted_out(changes)
+    store.together(
+        lambda: store.add_missing(REJECTED_CHANGES, invalid),
+        lambda: store.merge(MAP_EDITS, edits, outdated=edits.select("change_id", "changed_at")),
+    )
 
 
 def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
@@ -58,16 +61,20 @@ def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
     """
     feature = ["layer", "osm_id"]
     versions = store.read(FEATURE_VERSIONS).withColumnRenamed("change_id", "applied_id")
-    with store.transaction():
-        edits = materialize(
-            map_edits.latest_edits(_valid_edits(store, changes))
-            .join(versions, feature, "left")
-            .where("applied_id IS NULL OR applied_id < change_id")
-            .drop("applied_id")
-        )
-        store.merge(FEATURE_VERSIONS, edits, edits.select(*feature))
-        store.merge(POLYGONS, map_edits.new_polygons(edits), map_edits.edited_ids(edits, "polygon"))
-        store.merge(POINTS, map_edits.new_points(edits), map_edits.edited_ids(edits, "point"))
+    valid, invalid = _sorted_out(changes)
+    edits = materialize(
+        map_edits.latest_edits(valid)
+        .join(versions, feature, "left")
+        .where("applied_id IS NULL OR applied_id < change_id")
+        .drop("applied_id")
+    )
+    redrawn, moved = (map_edits.edited_ids(edits, layer) for layer in ("polygon", "point"))
+    store.together(
+        lambda: store.add_missing(REJECTED_CHANGES, invalid),
+        lambda: store.merge(FEATURE_VERSIONS, edits, outdated=edits.select(*feature)),
+        lambda: store.merge(POLYGONS, map_edits.new_polygons(edits), outdated=redrawn),
+        lambda: store.merge(POINTS, map_edits.new_points(edits), outdated=moved),
+    )
     return edits
 
 
@@ -85,11 +92,12 @@ def rerate_changed_zones(
     with store.transaction():
         edits = apply_changes(store, changes)
         affected = materialize(map_edits.affected_zones(zones, polygons, points, edits, rules.tags))
-        ratios = landuse.zone_ratios(affected, store.read(POLYGONS), store.read(POINTS), rules)
+        nearby = materialize(map_edits.polygons_near(affected, store.read(POLYGONS)))
+        ratios = landuse.zone_ratios(affected, nearby, store.read(POINTS), rules)
         store.merge(ZONE_RATIOS, ratios, outdated=affected.select("zone_id"))
 
 
-def _valid_edits(store: Store, changes: DataFrame) -> DataFrame:
+def _sorted_out(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid changes in typed form, and the invalid ones with their reasons."""
     checked = materialize(map_edits.check_changes(changes))
-    store.add_missing(REJECTED_CHANGES, checked.where("reason IS NOT NULL"))
-    return MAP_EDITS.conform(checked.where("reason IS NULL"))
+    return MAP_EDITS.conform(checked.where("reason IS NULL")), checked.where("reason IS NOT NULL")

@@ -40,7 +40,8 @@ def ingest_uploads(store: Store, raw_uploads: DataFrame) -> Ingested:
     checked = materialize(uploads.check_uploads(raw_uploads))
     written = materialize(REPORTS.conform(uploads.latest_versions(uploads.accepted(checked))))
     replaced = materialize(store.read(REPORTS).join(written, "id", "left_semi"))
-    with store.transaction():
-        store.add_missing(REJECTED_UPLOADS, uploads.rejected(checked))
-        store.merge(REPORTS, written, outdated=replaced.select("id", "ts"))
+    store.together(
+        lambda: store.add_missing(REJECTED_UPLOADS, uploads.rejected(checked)),
+        lambda: store.merge(REPORTS, written, outdated=replaced.select("id", "ts")),
+    )
     return Ingested(written, replaced)

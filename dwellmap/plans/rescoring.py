@@ -58,9 +58,10 @@ def update_scores(
         .agg(F.expr("sum(users) AS users"))
         .where("users > 0")
     )
-    with store.transaction():
-        store.merge(STAY_COUNTS, counts, outdated=users, touched=buckets)
-        _save_scores(store, tally, zones, rules)
+    store.together(
+        lambda: store.merge(STAY_COUNTS, counts, outdated=users, touched=buckets),
+        lambda: _save_scores(store, tally, zones, rules),
+    )
 
 
 def _save_scores(store: Store, tally: DataFrame, zones: DataFrame, rules: ScoreRules) -> None:

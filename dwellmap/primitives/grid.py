@@ -1,94 +1,60 @@
-"""A ladder of square grids that turns "lies near" into an equi-join, for shapes of any size.
+"""Grid cells that turn "lies near" into an equi-join, for shapes from a shed to a country.
 
-Each level has cells four times as wide as the level below. An *item* has one home: the cell of its
-south-west corner, on the first level whose cells are as large as it is. It then fits into the
-cell's *window*, which reaches one more cell to the east and north. An *entry* is listed in all
-cells that it concerns, on a level of its own choice. An item meets the entries of its home cell and
-of the cells above it, so no pair is found twice.
+Cells are upright strips on four levels, and a shape belongs on the level that suits its height.
+Even the tallest cells are narrow. A large shape is thus spread over many join keys instead of making
+one of them hot, and each cell holds only a few of its edges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dwellmap.functions.geometry import Box
 
-# A power of two, so that cell borders are exact. Cells of the top level are wider than the Earth.
-BASE_CELL_METRES = 128
-TOP_LEVEL = 10
-
-HOME = ["_home_level", "_home_x", "_home_y"]
-CELL = ["_level", "_cell_x", "_cell_y"]
+# Metres per level. Powers of two, so that cell borders are exact and the levels line up.
+WIDTHS = (128, 128, 512, 2048)
+HEIGHTS = (256, 4096, 65536, 1048576)
 
-# A cell up to level 3 has at most a few thousand cells below it. Higher ones are salted.
-_LANES = "shiftleft(1, 2 * least(greatest(_level - 3, 0), 4))"
+CELL = ["_level", "_column", "_row"]
+_TOP_LEVEL = len(HEIGHTS) - 1
 
 
-def cell_size(level: str) -> str:
-    """SQL for the width of a level's cells."""
-    return f"({BASE_CELL_METRES}D * shiftleft(1, 2 * {level}))"
+def level_of(box: Box) -> str:
+    """SQL for the lowest level on which a box is at most two cells high."""
+    height = f"{box.max_y} - {box.min_y}"
+    fits = " ".join(f"WHEN {height} <= {2 * HEIGHTS[n]}D THEN {n}" for n in range(_TOP_LEVEL))
+    return f"CASE {fits} ELSE {_TOP_LEVEL} END"
 
 
-def level_for(length: str) -> str:
-    """SQL for the first level whose cells are at least ``length`` wide."""
-    cells = f"greatest({length} * 1.000001D / {BASE_CELL_METRES}D, 1D)"
-    return f"CAST(least(ceil(log2({cells}) / 2D), {TOP_LEVEL}) AS INT)"
+def levels_from(lowest: str) -> str:
+    """SQL that gives a row for each level from ``lowest`` up."""
+    return f"explode(sequence({lowest}, {_TOP_LEVEL}))"
 
 
-def cell_range(low: str, high: str, size: str, margin: int = 0) -> str:
-    """SQL for the cell numbers from ``low`` to ``high``, starting ``margin`` cells early."""
-    return f"sequence(floor({low} / {size}) - {margin}, floor({high} / {size}))"
+def column_of(x: str) -> str:
+    """SQL for the column that ``x`` falls into on ``_level``."""
+    return f"floor({x} / {_on_level(WIDTHS)})"
 
 
-def window(cell_x: str, cell_y: str, size: str, span: int) -> Box:
-    """The square of ``span`` by ``span`` cells whose south-west cell is given."""
-    west, south = f"({cell_x} * {size})", f"({cell_y} * {size})"
-    return Box(west, south, f"(({cell_x} + {span}) * {size})", f"(({cell_y} + {span}) * {size})")
+def row_of(y: str) -> str:
+    """SQL for the row that ``y`` falls into on ``_level``."""
+    return f"floor({y} / {_on_level(HEIGHTS)})"
 
 
-def home_window(span: int) -> Box:
-    """The window of an item's home cell. Points need a ``span`` of 1, boxes one of 2."""
-    return window("_home_x", "_home_y", cell_size("_home_level"), span)
+def in_cells(rows: DataFrame, box: Box, level: str) -> DataFrame:
+    """A copy of each row for every cell that its box touches, with the ``CELL`` columns.
 
-
-def with_home(items: DataFrame, x: str, y: str, length: str | None = None) -> DataFrame:
-    """Add the home cell of items with this south-west corner and size; points have no size."""
-    size = cell_size("_home_level")
-    levelled = items.selectExpr("*", f"{level_for(length) if length else 0} AS _home_level")
-    return levelled.selectExpr(
-        "*", f"floor({x} / {size}) AS _home_x", f"floor({y} / {size}) AS _home_y"
+    The planner cannot see how much that grows a table, so it is told not to broadcast the result.
+    """
+    columns = f"sequence({column_of(box.min_x)}, {column_of(box.max_x)})"
+    lines = f"sequence({row_of(box.min_y)}, {row_of(box.max_y)})"
+    return (
+        rows.selectExpr("*", f"{level} AS _level")
+        .selectExpr("*", f"explode({columns}) AS _column")
+        .selectExpr("*", f"explode({lines}) AS _row")
+        .hint("merge")
     )
 
 
-def join_by_cell(
-    items: DataFrame,
-    entries: DataFrame,
-    narrow: Callable[[DataFrame], DataFrame],
-    on: Sequence[str] = (),
-) -> DataFrame:
-    """Pair items (with ``HOME`` columns) with the entries (with ``CELL`` columns) at or above them.
-
-    Only the distinct home cells climb the ladder, so the items themselves are shuffled once and
-    never copied. ``narrow`` gets each home cell with each entry found, to drop or trim the entry
-    before the items of that cell see it. ``on`` names further columns that must be equal.
-    """
-    climb = "2 * (_level - _home_level)"
-    probes = (
-        items.select(*on, *HOME)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(_home_level, {TOP_LEVEL})) AS _level")
-        .selectExpr(
-            "*",
-            f"shiftright(_home_x, {climb}) AS _cell_x",
-            f"shiftright(_home_y, {climb}) AS _cell_y",
-            f"pmod(hash(_home_x, _home_y), {_LANES}) AS _lane",
-        )
-    )
-    listed = entries.withColumn("_lane", F.expr(f"explode(sequence(0, {_LANES} - 1))"))
-    # The planner can't see how much exploding has grown either side, so it must not broadcast one.
-    found = probes.join(listed.hint("merge"), [*on, *CELL, "_lane"])
-    nearby = narrow(found).drop(*CELL, "_lane")
-    return items.join(nearby.hint("merge"), [*on, *HOME]).drop(*HOME)
+def _on_level(sizes: tuple[int, ...]) -> str:
+    return f"array({', '.join(f'{size}D' for size in sizes)})[_level]"

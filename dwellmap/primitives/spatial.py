@@ -1,16 +1,15 @@
 """Exact spatial joins, built from equi-joins on grid cells.
 
-A container is cut into tiles that hold only the edges near them. A province thus spreads over many
-join keys instead of being one hot key, most of its tiles have no edges at all, and the exact test
-costs the same in it as in a garden.
+Containers are taken apart into one row per edge. Joining those rows with the *windows* around the
+candidates and aggregating gives, per window and container, a *patch*: the few edges that touch the
+window, and one bit for all the others. Most patches have no edges and decide a pair outright, so a
+test against a province costs no more than one against a garden.
 
-Both sides keep their other columns, whose names must differ.
+In all joins both sides keep their other columns, whose names must differ.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,113 +18,125 @@ from dwellmap.functions.geometry import Box
 from dwellmap.functions.sql_text import record
 from dwellmap.primitives import grid
 
+_WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
+
 
 def points_within(points: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Pair each point (``x``, ``y``) with the polygons (``rings``) that it is strictly inside."""
-    items = grid.with_home(points.where("x IS NOT NULL AND y IS NOT NULL"), "x", "y")
-    pairs = grid.join_by_cell(items, _tiles(polygons, span=1), lambda met: _trim(met, span=1))
-    in_box = Box.of("_outer_box").holds(Box("x", "y", "x", "y"))
-    inside = f"IF({in_box}, {geometry.contains_point('_patch', 'x', 'y')}, false)"
-    return pairs.where(inside).drop("_outer_box", "_patch")
+    """Pair each point (``x``, ``y``) with the distinct polygons (``rings``) it is strictly inside.
 
+    The points of a small square share a window, so they are shuffled once and never copied.
+    """
+    square = {f"_square_{axis}": F.expr(f"floor({axis} / {grid.WIDTHS[0]}D)") for axis in "xy"}
+    placed = points.where("x IS NOT NULL AND y IS NOT NULL").withColumns(square)
+    extent = Box("min(x)", "min(y)", "max(x)", "max(y)").as_struct()
+    windows = placed.groupBy(*square).agg(F.expr(f"{extent} AS _window"))
+    patches = _patches(windows, polygons, _OUTER.meets(_WINDOW)).drop("_window", "_shape")
+    in_box = _OUTER.holds(Box("x", "y", "x", "y"))
+    return (
+        placed.join(patches, list(square))
+        .where(f"IF({in_box}, {geometry.contains_point('_patch', 'x', 'y')}, false)")
+        .drop(*square, "_outer_box", "_patch")
+    )
 
-def polygons_within(
-    inner: DataFrame, outer: DataFrame, on: Sequence[str] = (), condition: str = "true"
-) -> DataFrame:
-    """Pair each ``inner`` polygon with the ``outer`` ones that no point of it is outside of.
 
-    Both sides have ``rings``, and the inner ones are kept. Shared edges and equal shapes count.
-    Pairs must also agree in the ``on`` columns and pass the SQL ``condition``, which is checked
-    before the geometry.
+def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true") -> DataFrame:
+    """Pair each ``inner`` polygon with the distinct ``outer`` ones that no point of it is outside of.
+
+    Both sides have ``rings``, which the result drops. Shared edges and equal shapes count. Pairs
+    must also pass the SQL ``condition``, which is checked before the geometry.
     """
-    box = Box.of("_inner_box")
-    boxed = with_bounds(inner, "_inner_box")
-    items = grid.with_home(boxed, box.min_x, box.min_y, box.longer_side())
-    pairs = grid.join_by_cell(items, _tiles(outer, span=2), lambda met: _trim(met, span=2), on)
-    possible = f"({condition}) AND {Box.of('_outer_box').holds(box)}"
-    covered = f"IF({possible}, {geometry.covers_polygon('_patch', 'rings', box)}, false)"
-    return pairs.where(covered).drop("_inner_box", "_outer_box", "_patch")
+    boxed = with_bounds(inner, "_window")
+    windows = boxed.select("_window").distinct()
+    patches = _patches(windows, outer, _OUTER.holds(_WINDOW), oriented=True)
+    covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
+        WHEN size(_patch.edges) = 0 THEN _patch.odd
+        WHEN xxhash64(rings) = _shape THEN true
+        ELSE {geometry.covers_polygon("_patch", "rings")} END"""
+    pairs = boxed.join(patches, "_window").where(covered)
+    return pairs.drop("rings", "_window", "_outer_box", "_shape", "_patch")
 
 
 def boxes_meeting(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
-    """Pair the rows whose boxes, given as struct columns, share at least a point."""
-    left_is_smaller = boxes_meeting_larger(left, left_box, right, right_box)
-    right_is_smaller = boxes_meeting_larger(right, right_box, left, left_box, ties=False)
-    return left_is_smaller.unionByName(right_is_smaller)
+    """Pair the rows whose boxes, given as struct columns, share at least a point.
+
+    Rows are copied to several cells, so they should carry ids rather than shapes.
+    """
+    left_is_lower = boxes_meeting_taller(left, left_box, right, right_box)
+    right_is_lower = boxes_meeting_taller(right, right_box, left, left_box, ties=False)
+    return left_is_lower.unionByName(right_is_lower)
 
 
-def boxes_meeting_larger(
-    small: DataFrame, small_box: str, large: DataFrame, large_box: str, ties: bool = True
+def boxes_meeting_taller(
+    low: DataFrame, low_box: str, tall: DataFrame, tall_box: str, ties: bool = True
 ) -> DataFrame:
-    """The meeting boxes of which ``large`` is on a higher grid level, or the same with ``ties``.
+    """The meeting boxes of which ``tall`` is on a higher grid level, or the same with ``ties``.
 
-    That is every pair if ``small`` holds points, and every pair at least once in a self-join.
+    That is every pair if ``low`` holds points, and every pair at least once in a self-join.
     """
-    item, entry = Box.of(small_box), Box.of(large_box)
-    size = grid.cell_size("_level")
-    columns = grid.cell_range(entry.min_x, entry.max_x, size, margin=1)
-    rows = grid.cell_range(entry.min_y, entry.max_y, size, margin=1)
-    entries = (
-        large.selectExpr("*", f"{grid.level_for(entry.longer_side())} AS _level")
-        .selectExpr("*", f"explode({columns}) AS _cell_x")
-        .selectExpr("*", f"explode({rows}) AS _cell_y")
-    )
-    is_larger = f"_level {'>=' if ties else '>'} _home_level"
-    in_reach = f"{is_larger} AND {entry.meets(grid.home_window(span=2))}"
-    items = grid.with_home(small, item.min_x, item.min_y, item.longer_side())
-    return grid.join_by_cell(items, entries, lambda met: met.where(in_reach)).where(item.meets(entry))
+    a, b = Box.of(low_box), Box.of(tall_box)
+    probes = grid.in_cells(low, a, grid.levels_from(grid.level_of(a)))
+    if not ties:
+        probes = probes.where(f"_level > {grid.level_of(a)}")
+    # Of the cells that two boxes share, the one with the corner of their overlap reports the pair.
+    has_corner = f"""_column = {grid.column_of(f"greatest({a.min_x}, {b.min_x})")}
+        AND _row = {grid.row_of(f"greatest({a.min_y}, {b.min_y})")}"""
+    pairs = probes.join(grid.in_cells(tall, b, grid.level_of(b)), grid.CELL)
+    return pairs.where(f"IF({a.meets(b)}, {has_corner}, false)").drop(*grid.CELL)
 
 
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
     """The polygons that have a shape, with their bounding box as a struct column."""
-    return polygons.where("rings IS NOT NULL").withColumn(name, F.expr(geometry.bounds("rings")))
+    return polygons.where("rings IS NOT NULL").selectExpr("*", f"{geometry.bounds('rings')} AS {name}")
 
 
 def shape_key(*others: str) -> Column:
     """A 96-bit fingerprint of ``rings`` and other columns, by which copies can be handled once."""
-    return F.struct(F.xxhash64("rings", *others).alias("a"), F.hash("rings", *others).alias("b"))
-
-
-def distinct_shapes(polygons: DataFrame) -> DataFrame:
-    """Drop repeated rows, without making the rings themselves a grouping key."""
-    key = [name for name in polygons.columns if name != "rings"] + ["_shape"]
-    return polygons.withColumn("_shape", shape_key()).dropDuplicates(key).drop("_shape")
+    columns = ", ".join(["rings", *others])
+    return F.expr(record(a=f"xxhash64({columns})", b=f"hash({columns})"))
+
+
+def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
+    """One row per ``edge`` in place of the ``rings``; if ``oriented``, with the interior on its left."""
+    kept = [name for name in polygons.columns if name != "rings"]
+    rings = geometry.oriented("rings") if oriented else "rings"
+    return (
+        polygons.selectExpr(*kept, f"posexplode({rings}) AS (_n, _ring)")
+        .selectExpr("*", "explode(sequence(1, size(_ring) - 1)) AS _k")
+        .where("_ring[_k - 1] != _ring[_k]")
+        .selectExpr(*kept, f"{geometry.edge('_ring[_k - 1]', '_ring[_k]', '_n > 0')} AS edge")
+    )
 
 
-def _tiles(polygons: DataFrame, span: int) -> DataFrame:
-    """Cut polygons into patches, one per grid window that isn't wholly outside.
+def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: bool = False) -> DataFrame:
+    """The ``_patch`` of each polygon for each ``relevant`` window that isn't wholly outside it.
 
-    The finest level gives a polygon about as many tiles as it has vertices. Boxes too large for
-    those windows need the coarser levels too, up to the one on which the polygon itself is at home.
+    An edge matters to the windows that it touches and to those south of it. So it is listed in its
+    columns from the polygon's bottom row up, and a window looks only at the row that it starts in.
     """
-    kept = [name for name in polygons.columns if name != "rings"] + ["_outer_box", "_finest"]
-    box = Box.of("_outer_box")
-    finest = grid.level_for(f"{box.longer_side()} / sqrt(size(flatten(rings)))")
-    coarsest = grid.level_for(box.longer_side()) if span > 1 else "_finest"
-    levels = (
-        with_bounds(polygons, "_outer_box")
-        .selectExpr("*", f"{finest} AS _finest")
-        .selectExpr(*kept, f"{geometry.whole_patch(geometry.edges('rings'))} AS _whole")
-        .selectExpr("*", f"explode(sequence(_finest, {coarsest})) AS _level")
-        .selectExpr("*", f"{grid.cell_size('_level')} AS _size")
+    owner = [name for name in polygons.columns if name != "rings"] + ["_shape"]
+    distinct = polygons.selectExpr("*", "xxhash64(rings) AS _shape").dropDuplicates(owner)
+    span = Box.around("edge")
+    edges = grid.in_cells(
+        edge_rows(with_bounds(distinct, "_outer_box"), oriented),
+        span._replace(min_y=_OUTER.min_y),
+        grid.level_of(_OUTER),
     )
-    # Cutting into columns first means that a tile looks only at the edges of its own column.
-    strip = grid.window("cx", "0", "_size", span)._replace(min_y=box.min_y, max_y=box.max_y)
-    columns = f"""transform({grid.cell_range(box.min_x, box.max_x, "_size")},
-        cx -> {record(_cell_x="cx", _column=geometry.clip("_whole", strip))})"""
-    square = grid.window("_cell_x", "cy", "_size", span)
-    tiles = f"""transform({grid.cell_range(box.min_y, box.max_y, "_size")},
-        cy -> {record(_cell_y="cy", _tile=geometry.clip("_column", square))})"""
-    filled = f"filter({tiles}, tile -> NOT {geometry.is_blank('tile._tile')})"
-    return levels.selectExpr(*kept, "_level", "_size", f"inline({columns})").selectExpr(
-        *kept, "_level", "_cell_x", f"inline({filled})"
+    probes = grid.in_cells(windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from("0"))
+    # An edge and a window can share several columns; the last of them counts.
+    last_column = grid.column_of(f"least({span.max_x}, {_WINDOW.max_x})")
+    role = f"""CASE WHEN NOT ({relevant} AND _column = {last_column}) THEN NULL
+        WHEN {geometry.touches("edge", _WINDOW)} THEN array(true)
+        WHEN {geometry.passes_over("edge", _WINDOW.max_x, _WINDOW.max_y)} THEN array(false) END"""
+    patch = record(edges="_edges", east=_WINDOW.max_x, odd="_odd")
+    return (
+        probes.join(edges, grid.CELL)
+        .selectExpr("*", f"explode({role}) AS _touches")
+        .groupBy(*windows.columns, *owner, "_outer_box")
+        .agg(
+            F.expr("collect_list(IF(_touches, edge, NULL)) AS _edges"),
+            F.expr("count_if(NOT _touches) % 2 = 1 AS _odd"),
+        )
+        .where("_odd OR size(_edges) > 0")
+        .selectExpr("* EXCEPT (_edges, _odd)", f"{patch} AS _patch")
+        .hint("merge")
     )
-
-
-def _trim(met: DataFrame, span: int) -> DataFrame:
-    """Take each container's finest tile around a home cell, and clip it to that cell's window."""
-    patch = geometry.clip("_tile", grid.home_window(span))
-    patches = f"array(IF(_level = _home_level, _tile, {patch}))"
-    filled = f"explode(filter({patches}, patch -> NOT {geometry.is_blank('patch')}))"
-    finest = met.where("_level = greatest(_finest, _home_level)")
-    return finest.withColumn("_patch", F.expr(filled)).drop("_tile", "_finest")

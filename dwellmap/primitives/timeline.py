@@ -115,7 +115,8 @@ class Timeline:
         continues: Callable[[WindowSpec], Column],
         summary: Mapping[str, Column],
     ) -> DataFrame:
-        opens = ~F.coalesce(continues(self._window(parts)), F.lit(False))
+        window = self._window(parts)
+        opens = (F.row_number().over(window) == 1) | ~F.coalesce(continues(window), F.lit(False))
         opener = F.last(F.when(F.col("_opens"), F.struct(*self._order)), ignorenulls=True)
         return (
             rows.withColumn("_opens", opens)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import times
 from dwellmap.operators import map_edits, scores, upkeep
-from dwellmap.plans import maintenance, map_updates, report_history, rescoring, score_map
-from dwellmap.plans.analysis import MapRefresh, Run, analyze, map_step
+from dwellmap.plans import analysis, maintenance, map_updates, report_history, rescoring, score_map
+from dwellmap.plans.analysis import Run, analyze, map_step
 from dwellmap.plans.score_log import LogMode, write_scores
 from dwellmap.primitives.relational import highest, stack
 from dwellmap.primitives.scratch import materialize
@@ -69,20 +69,22 @@ def analyze_run_resumed(spark: SparkSession, folder: str, run_date: date = RUN_D
 def refresh_zones(spark: SparkSession, folder: str) -> DataFrame:
     """The zone table after the map step; ``stored_id`` is null for the zones that it found."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
-    store, refresh = Store.fresh(spark, "zones"), MapRefresh(zones, polygons)
-    store.overwrite(ZONES, refresh.rated_zones(points))
-    saved = _with_stored_ids(store.read(ZONES), refresh.last_stored_id)
+    refreshed, found = analysis.refresh_zones(zones, polygons, points)
+    store = Store.fresh(spark, "zones")
+    store.overwrite(ZONES, refreshed)
+    saved = _with_stored_ids(store.read(ZONES), found.last_stored_id)
     return saved.selectExpr("stored_id", "osm_id", "* EXCEPT (stored_id, osm_id)")
 
 
 def refresh_zone_links(spark: SparkSession, folder: str) -> DataFrame:
     """The links after the map step, with both ends named by stored id and map id."""
     zones, edges, polygons = load_all(spark, folder, ZONES, ZONE_EDGES, POLYGONS)
-    store, refresh = Store.fresh(spark, "links"), MapRefresh(zones, polygons)
-    with store.transaction():
-        store.overwrite(ZONES, refresh.zones)
-        store.overwrite(ZONE_EDGES, refresh.links(edges))
-    names = _with_stored_ids(store.read(ZONES), refresh.last_stored_id)
+    store, found = Store.fresh(spark, "links"), analysis.discover_zones(zones, polygons)
+    store.together(
+        lambda: store.overwrite(ZONES, found.zones),
+        lambda: store.overwrite(ZONE_EDGES, found.links(edges)),
+    )
+    names = _with_stored_ids(store.read(ZONES), found.last_stored_id)
     names = names.select("zone_id", "stored_id", "osm_id")
     links = store.read(ZONE_EDGES)
     for end in ("parent", "child"):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.functions.tags import is_building, is_outdoor
 from dwellmap.operators import audit, borders, hierarchy, landuse, outlines, overlay, placement, stays
 from dwellmap.operators import zones as zoning
 from dwellmap.operators.zones import per_zone, small_zones
@@ -40,30 +39,22 @@ def building_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
 def classify_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each building in a small zone is a house or commercial."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
-    kinds = landuse.building_kinds(landuse.land_features(zones, polygons, is_building()), points)
-    return per_zone(small_zones(zones), kinds).select("zone_id", "osm_id", "part_no", "way_area", "kind")
+    return per_zone(small_zones(zones), landuse.building_kinds(zones, polygons, points))
 
 
 def indoor_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The house and commercial area of each small zone, plainly and as the ratio uses it."""
-    zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
-    totals = landuse.indoor_totals(landuse.land_features(zones, polygons, is_building()), points)
-    plain = ["houses", "commercials", "house_total", "commercial_total"]
-    return per_zone(small_zones(zones), totals, "left").fillna(0, plain)
+    return landuse.indoor_areas(*load_all(spark, folder, ZONES, POLYGONS, POINTS))
 
 
 def nested_outdoor_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each small zone's outdoor features, and how they nest."""
-    zones, polygons = load_all(spark, folder, ZONES, POLYGONS)
-    nesting = landuse.outdoor_nesting(landuse.land_features(zones, polygons, is_outdoor()))
-    return per_zone(small_zones(zones), nesting)
+    return landuse.outdoor_nesting(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def outdoor_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Each small zone's outdoor area, without the nested features."""
-    zones, polygons = load_all(spark, folder, ZONES, POLYGONS)
-    totals = landuse.outdoor_totals(landuse.land_features(zones, polygons, is_outdoor()))
-    return per_zone(small_zones(zones), totals, "left").fillna(0, ["features"])
+    return landuse.outdoor_areas(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def zone_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,12 +69,10 @@ def zone_ratios_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_ratios_custom_tags(spark: SparkSession, folder: str, tags: TagLists = REPAIRED_TAGS) -> DataFrame:
-    """Each small zone's ratio under the default tag lists and under others, from one containment join."""
+    """Each small zone's ratio under the default tag lists and under others."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
-    either = landuse.is_rated_land() | landuse.is_rated_land(tags)
-    features = landuse.land_features(zones, polygons, either)
-    default = landuse.ratios_from_features(zones, features, points)
-    custom = landuse.ratios_from_features(zones, features, points, RatioRules(tags=tags))
+    areas = landuse.class_areas(small_zones(zones), polygons, points, TagLists(), tags)
+    default, custom = (landuse.ratios_from_areas(zones, variant) for variant in areas)
     return default.selectExpr("zone_id", "ratio AS default_ratio").join(
         custom.selectExpr("zone_id", "ratio AS custom_ratio"), "zone_id"
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dwellmap.primitives.concurrency import concurrently
 from dwellmap.sources.files import Files
 from dwellmap.sources.tables import Table
 
@@ -30,4 +33,4 @@ def load(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def load_all(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """Several tables of a folder, in the order asked for."""
-    return [load(spark, folder, table) for table in tables]
+    return concurrently(spark, *(partial(load, spark, folder, table) for table in tables))

@@ -16,13 +16,14 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.relational import without
 from dwellmap.primitives.scratch import new_folder
 from dwellmap.sources.files import Files
@@ -106,6 +107,11 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def together(self, *writes: Callable[[], Any]) -> list[Any]:
+        """Run steps that write different tables at the same time, in one transaction."""
+        with self.transaction():
+            return concurrently(self.spark, *writes)
+
     def set_mark(self, name: str, value: Any) -> None:
         """Record a JSON value, such as a finished step or the last batch applied."""
         with self.transaction():

@@ -10,6 +10,7 @@ from dwellmap.functions.tags import is_building
 from dwellmap.operators import factors, landuse, map_edits, uploads
 from dwellmap.plans import map_updates
 from dwellmap.plans.report_history import REJECTED_UPLOADS
+from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.relational import among, stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
@@ -40,13 +41,17 @@ BUILDING_COUNTS = Table(
 def keep_current_reports(store: Store, raw_uploads: DataFrame) -> DataStreamWriter:
     """Keep the latest valid version of each report in ``CURRENT_REPORTS``; quarantine the invalid."""
 
-    def update(checked: DataFrame) -> None:
-        store.add_missing(REJECTED_UPLOADS, uploads.rejected(checked))
-        versions = uploads.accepted(checked)
+    def upsert(versions: DataFrame) -> None:
         ids, buckets = versions.select("id"), partitions_of(CURRENT_REPORTS, versions)
         rivals = among(store.read(CURRENT_REPORTS, buckets), ids)
         store.merge(CURRENT_REPORTS, uploads.latest_versions(stack([versions, rivals])), ids, buckets)
 
+    def update(checked: DataFrame) -> None:
+        store.together(
+            lambda: store.add_missing(REJECTED_UPLOADS, uploads.rejected(checked)),
+            lambda: upsert(uploads.accepted(checked)),
+        )
+
     return into_store(uploads.check_uploads(raw_uploads), store, update)
 
 
@@ -60,15 +65,22 @@ def keep_report_factors(store: Store, reports: DataFrame, bulletins: DataFrame)
     def update(batch: DataFrame) -> None:
         new_reports = SEEN_REPORTS.conform(batch.where("id IS NOT NULL"))
         new_bulletins = ZONE_FACTORS.conform(batch.where("id IS NULL"))
-        if days := _days_covered(store.partitions(SEEN_REPORTS), new_bulletins):
-            late = materialize(factors.factors_by_cause(store.read(SEEN_REPORTS, days), new_bulletins))
-            keys, days = late.drop("factor"), partitions_of(REPORT_FACTORS, late)
-            rivals = among(store.read(REPORT_FACTORS, days), keys)
-            best = stack([late, rivals]).groupBy(*keys.columns).agg(F.expr("max(factor) AS factor"))
-            store.merge(REPORT_FACTORS, best, keys, days)
-        store.append(SEEN_REPORTS, new_reports)
-        store.append(ZONE_FACTORS, new_bulletins)
-        store.append(REPORT_FACTORS, factors.factors_by_cause(new_reports, store.read(ZONE_FACTORS)))
+        all_bulletins = store.read(ZONE_FACTORS).union(new_bulletins)
+        earlier = store.read(SEEN_REPORTS, _days_covered(store.partitions(SEEN_REPORTS), new_bulletins))
+        matches = factors.factors_by_cause(new_reports, all_bulletins).union(
+            factors.factors_by_cause(earlier, new_bulletins)
+        )
+        store.together(
+            lambda: store.append(SEEN_REPORTS, new_reports),
+            lambda: store.append(ZONE_FACTORS, new_bulletins),
+            lambda: keep_strongest(materialize(matches)),
+        )
+
+    def keep_strongest(matches: DataFrame) -> None:
+        keys, days = matches.drop("factor"), partitions_of(REPORT_FACTORS, matches)
+        rivals = among(store.read(REPORT_FACTORS, days), keys)
+        best = stack([matches, rivals]).groupBy(*keys.columns).agg(F.expr("max(factor) AS factor"))
+        store.merge(REPORT_FACTORS, best, keys, days)
 
     matchable = SEEN_REPORTS.conform(reports).where("zone_id IS NOT NULL AND ts IS NOT NULL")
     return into_store(stack([matchable, factors.effective(bulletins)]), store, update)
@@ -86,9 +98,10 @@ def keep_building_counts(
     Edited buildings are counted afresh. The others gain or lose just the points that moved.
     """
     if not store.has(BUILDING_COUNTS):
-        with store.transaction():
-            map_updates.save_map(store, polygons, points)
-            store.overwrite(BUILDING_COUNTS, landuse.building_poi_counts(polygons, points, tags))
+        store.together(
+            lambda: map_updates.save_map(store, polygons, points),
+            lambda: store.overwrite(BUILDING_COUNTS, landuse.building_poi_counts(polygons, points, tags)),
+        )
 
     def update(batch: DataFrame) -> None:
         earlier_points = store.read(POINTS)
@@ -96,10 +109,13 @@ def keep_building_counts(
         redrawn = map_edits.edited_ids(edits, "polygon")
         gone = landuse.poi_spots(among(earlier_points, map_edits.edited_ids(edits, "point")), tags)
         come = landuse.poi_spots(map_edits.new_points(edits), tags)
-        moved = materialize(come.union(gone.withColumn("points", -F.col("points"))))
-        standing = store.read(POLYGONS).where(is_building()).select("osm_id", "part_no", "rings")
-        gains = landuse.poi_counts(standing, moved).withColumnRenamed("poi_count", "gain")
-        gains = materialize(gains.where("gain != 0").join(redrawn, "osm_id", "left_anti"))
+        moved = come.union(gone.withColumn("points", -F.col("points")))
+        gains, recounted = materialize_all(
+            store.spark,
+            lambda: landuse.poi_counts(store.read(POLYGONS), moved).join(redrawn, "osm_id", "left_anti"),
+            lambda: landuse.building_poi_counts(map_edits.new_polygons(edits), store.read(POINTS), tags),
+        )
+        gains = gains.withColumnRenamed("poi_count", "gain").where("gain != 0")
         adjusted = (
             among(store.read(BUILDING_COUNTS), gains.select("osm_id"))
             .join(gains, ["osm_id", "part_no"], "left")

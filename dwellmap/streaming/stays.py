@@ -60,7 +60,7 @@ def keep_daily_scores(
         days = _update_runs(store, batch)
         runs = store.read(DAILY_RUNS, days).withColumnRenamed("day", "score_date")
         tally = scores.weight_tally(_stay_counts(runs, rules, "score_date"), rules, ["score_date"])
-        store.replace(DAY_SCORES, scores.scores_from_tally(tally, zones, rules, ["score_date"]), days)
+        store.replace(DAY_SCORES, scores.scores_from_tally(tally, zones, rules), days)
 
     return into_store(_essentials(reports).where("ts IS NOT NULL"), store, update)
 

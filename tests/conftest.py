@@ -1,25 +1,21 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from dwellmap.sources.store import Store
+from tests.odd_town import odd_town
+from tests.support import local_session, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from tests.support import local_session
-
     return local_session()
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    from dwellmap.sources.store import Store
-
     return Store(spark, tmp_path / "store")
 
 
-@pytest.fixture
-def tiny_slices(spark):
-    """Make timelines cut even small keys into slices, as they do with huge ones."""
-    spark.conf.set("spark.dwellmap.minSliceRows", "1")
-    yield
-    spark.conf.unset("spark.dwellmap.minSliceRows")
+@pytest.fixture(scope="session")
+def town(spark, tmp_path_factory):
+    """A folder with the tables of the odd town."""
+    return write_folder(tmp_path_factory.mktemp("town"), **odd_town(seed=2))

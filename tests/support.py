@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dwellmap.primitives.timeline import MIN_SLICE_ROWS_SETTING
 from dwellmap.session import build_session
 from dwellmap.sources import tables
 from dwellmap.sources.tables import Table
@@ -38,6 +40,16 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Make timelines cut even small keys into slices, as they do with huge ones."""
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+
+
 def data_folder(name: str) -> str:
     """One of the shared data sets."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
@@ -93,14 +105,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else ordered(expected)
     different = [(a, b) for a, b in zip(found, wanted) if not _is_same_row(a, b)]
-    assert (len(found), different[:3]) == (len(wanted), [])
-
-
-def assert_matches_sql(result: DataFrame, folder: str, query: str) -> None:
-    """A result has the columns and rows that DuckDB gives for the query."""
-    expected = run_sql(folder, query)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert not different, f"first rows that differ, as (found, wanted): {different[:3]}"
+    assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
 def _is_same_row(one: tuple, other: tuple) -> bool:

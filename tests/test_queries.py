@@ -1,5 +1,7 @@
 """Every query with a fixed result against its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dwellmap.queries import (
@@ -14,7 +16,8 @@ from dwellmap.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, data_folder
+from tests.odd_town import odd_town
+from tests.support import assert_same_rows, data_folder, run_sql, tiny_slices, write_folder
 
 EXPECTED = {
     scores.zone_scores: scores_sql.ZONE_SCORES_SQL,
@@ -94,14 +97,36 @@ CHOSEN_IDS = {
     jobs.replace_score_log_day: ["log_id"],
 }
 
-every_query = pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["shared", "odd", "empty"])
+def folder(request, spark, tmp_path_factory):
+    """The shared tables; the odd town, with its large users and zones sliced; and no rows at all."""
+    if request.param == "shared":
+        yield data_folder("sf0.01")
+    elif request.param == "odd":
+        with tiny_slices(spark):
+            yield write_folder(tmp_path_factory.mktemp("odd"), **odd_town(seed=1))
+    else:
+        yield write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries, running a few at a time because each alone leaves most cores idle."""
+
+    def run(query):
+        return query(spark, folder).drop(*CHOSEN_IDS.get(query, [])).toArrow()
 
-def check(query, spark, folder):
-    result = query(spark, folder).drop(*CHOSEN_IDS.get(query, []))
-    assert_matches_sql(result, folder, EXPECTED[query])
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in own_tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_the_shared_tables(spark, query):
-    check(query, spark, data_folder("sf0.01"))
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(results, folder, query):
+    result, expected = results[query].result(), run_sql(folder, EXPECTED[query])
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)
