@@ -70,9 +70,8 @@ def signed_area(ring: str) -> str:
 
     Measuring from the first vertex keeps the precision that large coordinates would cancel.
     """
-    strip = f"({ring}[i].x - {ring}[0].x + (v.x - {ring}[0].x)) * (v.y - {ring}[i].y)"
-    strips = f"transform(slice({ring}, 2, size({ring})), (v, i) -> {strip})"
-    return f"(aggregate({strips}, 0D, (total, strip) -> total + strip) / 2)"
+    strip = f"({ring}[i].x - {ring}[0].x) * ({ring}[i + 1].y - {ring}[i - 1].y)"
+    return f"(aggregate(sequence(1, size({ring}) - 2), 0D, (total, i) -> total + {strip}) / 2D)"
 
 
 def area(rings: str) -> str:
@@ -126,9 +125,13 @@ def passes_over(e: str, x: str, y: str) -> str:
     return f"(({e}.x1 > {x}) != ({e}.x2 > {x}) AND ({side(e, x, y)} < 0D) = ({e}.x2 > {e}.x1))"
 
 
-def whole_patch(rings: str) -> str:
-    """The patch of a polygon for the entire plane."""
-    return record(edges=edges(rings), east="double('inf')", odd="false")
+def _near(e: str, box: str) -> str:
+    """Whether the edge's box meets another, written so that most edges fail on the first look."""
+    return " AND ".join(
+        f"({e}.{axis}1 {sign} {box}.{limit}_{axis} OR {e}.{axis}2 {sign} {box}.{limit}_{axis})"
+        for axis in "xy"
+        for sign, limit in (("<=", "max"), (">=", "min"))
+    )
 
 
 def _on_border(patch: str, x: str, y: str) -> str:
@@ -145,8 +148,7 @@ def _encloses(patch: str, x: str, y: str) -> str:
 
 def contains_point(patch: str, x: str, y: str) -> str:
     """Whether a point in the patch's window is strictly inside: not on an edge, not in a hole."""
-    return f"""IF(size({patch}.edges) = 0, {patch}.odd,
-        {_encloses(patch, x, y)} AND NOT {_on_border(patch, x, y)})"""
+    return f"({_encloses(patch, x, y)} AND NOT {_on_border(patch, x, y)})"
 
 
 def _cross(a: str, b: str) -> str:
@@ -196,37 +198,27 @@ def covers_polygon(patch: str, rings: str) -> str:
     runs_through_shape = f"""exists({_pieces("h", "shape.edges")}, piece ->
         size({_edges_along("piece", "shape.edges")}) = 0
         AND {_encloses_middle("shape", "piece")})"""
-    outline_is_covered = let(
-        "shape",
-        whole_patch(rings),
-        f"""forall(shape.edges, e -> array_contains({patch}.edges, e) OR {edge_is_covered})
-        AND NOT exists({patch}.edges, h -> h.hole AND {runs_through_shape})""",
+    # Edges that both outlines have, as neighbours along a border mostly do, need no look at all.
+    is_clear = let("span", Box.around("e").as_struct(), f"NOT exists(rest, m -> {_near('m', 'span')})")
+    rest_is_covered = let(
+        "rest",
+        f"array_except({patch}.edges, shape.edges)",
+        f"""forall(shape.edges, e -> array_contains({patch}.edges, e) OR {is_clear} OR {edge_is_covered})
+        AND NOT exists(rest, h -> h.hole AND {runs_through_shape})""",
     )
+    outline_is_covered = let("shape", record(edges=edges(rings), east="double('inf')", odd="false"), rest_is_covered)
     start = ("r[0].x", "r[0].y")
     starts_inside = f"{_encloses(patch, *start)} OR {_on_border(patch, *start)}"
     return f"(forall({rings}, r -> {starts_inside}) AND {outline_is_covered})"
 
 
-def shared_area(edges_a: str, edges_b: str) -> str:
-    """The area common to two polygons, given as columns that hold their edges.
+def overlap_in_x(a: str, b: str) -> tuple[str, str]:
+    """The west and east end of the range of x that two edges have in common, if west is lower."""
+    one, other = Box.around(a), Box.around(b)
+    return f"greatest({one.min_x}, {other.min_x})", f"least({one.max_x}, {other.max_x})"
 
-    A polygon is a signed sum of the regions above its edges. Multiplying out two such sums leaves,
-    for each pair of edges over a common x range, half the signed area between them. That is
-    continuous in the coordinates, so shared edges and touching vertices need no special cases.
-    """
-    west = "greatest(least(a.x1, a.x2), least(b.x1, b.x2))"
-    east = "least(greatest(a.x1, a.x2), greatest(b.x1, b.x2))"
-
-    def gap(x: str) -> str:
-        rises = [f"({x} - {e}.x1) * ({e}.y2 - {e}.y1) / ({e}.x2 - {e}.x1)" for e in "ab"]
-        return f"a.y1 - b.y1 + {rises[0]} - {rises[1]}"
-
-    mean_gap = let(
-        "g",
-        record(west=gap(west), east=gap(east)),
-        """IF(g.west * g.east >= 0D, abs(g.west + g.east),
-            (g.west * g.west + g.east * g.east) / abs(g.west - g.east)) / 2D""",
-    )
-    term = f"IF((a.x2 > a.x1) = (b.x2 > b.x1), -0.5D, 0.5D) * ({east} - {west}) * {mean_gap}"
-    over_b = f"aggregate({edges_b}, 0D, (part, b) -> IF({west} < {east}, part + {term}, part))"
-    return f"aggregate({edges_a}, 0D, (total, a) -> total + {over_b})"
+
+def height_over(a: str, b: str, x: str) -> str:
+    """How far edge ``a`` is above edge ``b`` at an ``x`` that both of them span."""
+    rises = [f"({x} - {e}.x1) * ({e}.y2 - {e}.y1) / ({e}.x2 - {e}.x1)" for e in (a, b)]
+    return f"({a}.y1 - {b}.y1 + {rises[0]} - {rises[1]})"

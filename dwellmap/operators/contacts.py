@@ -14,7 +14,6 @@ from dwellmap.rules import ContactRules
 
 # Cells this many times the limits leave most reports far enough from a side to probe few of them.
 _CELL_TO_LIMIT = 4
-_CELL = ["zone_id", "cell_x", "cell_y", "cell_second"]
 
 
 def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> DataFrame:
@@ -35,21 +34,20 @@ def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> Data
         .groupBy("user_id", "zone_id", "ts", "x", "y")
         .agg(F.expr("count(*) AS copies"))
     ).withColumn("second", times.clock_second("ts"))
+    # Cells are known by a hash, which is quick to sort; the exact test would weed out a collision.
     residents = sightings.selectExpr(
-        "zone_id",
-        *(f"{cell(axis)} AS cell_{axis}" for axis in limits),
+        f"xxhash64(zone_id, {', '.join(map(cell, limits))}) AS cell",
         "user_id AS user_b",
-        *(f"{name} AS {name}_b" for name in ("ts", "x", "y", "copies")),
+        *(f"{name} AS {name}_b" for name in ("zone_id", "ts", "x", "y", "copies")),
     )
-    probes = sightings.withColumnRenamed("user_id", "user_a")
-    for axis in limits:
-        in_reach = f"explode(sequence({cell(axis, -1)}, {cell(axis, 1)}))"
-        probes = probes.withColumn(f"cell_{axis}", F.expr(in_reach))
-    present = residents.select(*_CELL, "user_b").distinct()
+    probes = sightings.selectExpr(
+        "*", *(f"explode(sequence({cell(axis, -1)}, {cell(axis, 1)})) AS near_{axis}" for axis in limits)
+    ).selectExpr("*", "xxhash64(zone_id, near_x, near_y, near_second) AS cell", "user_id AS user_a")
     return (
-        probes.join(present, _CELL)
+        probes.join(residents.select("cell", "user_b").distinct().hint("merge"), "cell")
         .where("user_a < user_b")
-        .join(residents, [*_CELL, "user_b"])
+        .join(residents.hint("merge"), ["cell", "user_b"])
+        .where("zone_id = zone_id_b")
         .where(F.abs(F.col("ts") - F.col("ts_b")) <= times.seconds(rules.max_seconds))
         .where(F.expr("(x - x_b) * (x - x_b) + (y - y_b) * (y - y_b)") <= rules.max_metres**2)
         .groupBy("user_a", "user_b", "zone_id")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from dwellmap.functions import times
 
 _HOUR = 3600
-_IN_FORCE = "valid_from <= ts AND ts < valid_to"
+_NEVER = 1 << 62
+_IN_FORCE = "(ts < valid_from OR ts >= valid_to) IS NOT TRUE"
 
 
 def effective(bulletins: DataFrame) -> DataFrame:
@@ -52,29 +53,34 @@ def _with_hour(reports: DataFrame) -> DataFrame:
 
 
 def _hourly_pieces(bulletins: DataFrame, timed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The bulletins cut to the hours of the days on which their zone has reports.
+    """The bulletins cut to the hours in which their zone has reports.
 
-    Going by those days bounds the bulletins without an end. All that fill an hour become one row.
+    Going by those hours bounds the bulletins without an end. All that fill an hour become one row,
+    because a limit is kept only where it falls inside the hour.
     """
-    days = timed.groupBy("zone_id", F.expr("_hour DIV 24")).agg(
-        F.expr("min(_hour) AS first_hour"), F.expr("max(_hour) AS last_hour")
+    days = (
+        timed.select("zone_id", "_hour")
+        .distinct()
+        .groupBy("zone_id", F.expr("_hour DIV 24 AS day"))
+        .agg(F.expr("collect_list(_hour) AS hours"))
+    )
+    spans = effective(bulletins).withColumns(
+        {
+            "first_hour": times.period_number("valid_from", _HOUR),
+            "last_hour": F.coalesce(times.period_number("valid_to", _HOUR), F.lit(_NEVER)),
+        }
     )
-    shared_hours = {
-        "first_hour": F.greatest("first_hour", times.period_number("valid_from", _HOUR)),
-        "last_hour": F.least("last_hour", times.period_number("valid_to", _HOUR)),
-    }
-    cut_to_hour = {
-        "valid_from": F.greatest("valid_from", times.period_start(F.col("_hour"), _HOUR)),
-        "valid_to": F.least("valid_to", times.period_start(F.col("_hour") + 1, _HOUR)),
-    }
     return (
-        effective(bulletins)
-        .join(days.where("first_hour IS NOT NULL"), "zone_id")
-        .withColumns(shared_hours)
-        .where("first_hour <= last_hour")
-        .withColumn("_hour", F.expr("explode(sequence(first_hour, last_hour))"))
-        .withColumns(cut_to_hour)
-        .where("valid_from < valid_to")
-        .groupBy("zone_id", "_hour", *by, "valid_from", "valid_to")
+        spans.join(days.hint("merge"), "zone_id")
+        .where("day BETWEEN first_hour DIV 24 AND last_hour DIV 24")
+        .withColumn("_hour", F.explode("hours"))
+        .where("_hour BETWEEN first_hour AND last_hour")
+        .groupBy(
+            "_hour",
+            "zone_id",
+            *by,
+            F.expr("IF(_hour = first_hour, valid_from, NULL) AS valid_from"),
+            F.expr("IF(_hour = last_hour, valid_to, NULL) AS valid_to"),
+        )
         .agg(F.expr("max(factor) AS factor"))
     )

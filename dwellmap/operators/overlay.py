@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions import geometry
@@ -10,8 +10,8 @@ from dwellmap.functions.geometry import Box
 from dwellmap.functions.tags import is_outdoor
 from dwellmap.operators.zones import per_zone, small_zones, zone_shapes
 from dwellmap.primitives import spatial
+from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.scratch import materialize
-from dwellmap.primitives.timeline import Running, Timeline
 from dwellmap.rules import TagLists
 
 # Far above the rounding error of an area, and far below anything that a map can show.
@@ -29,26 +29,14 @@ def overlapping_outdoor_pairs(
     """Pairs of outdoor features that share more than ``min_area`` while neither holds the other."""
     outdoor = spatial.with_bounds(polygons.where(is_outdoor(tags)), "box")
     outdoor = outdoor.withColumn("shape", spatial.shape_key())
-    shapes = outdoor.select("shape", "box", "rings").dropDuplicates(["shape"])
-    boxes = outdoor.select("shape", "box").distinct()
-    a_height, b_height = (f"struct({s}_box.max_y - {s}_box.min_y, {s}_shape AS shape)" for s in "ab")
-    pairs = spatial.boxes_meeting_taller(
-        boxes.toDF("a_shape", "a_box"), "a_box", boxes.toDF("b_shape", "b_box"), "b_box"
-    ).where(f"{a_height} < {b_height}")
-    for side in "ab":
-        patches = shapes.selectExpr("shape", "rings", geometry.whole_patch("rings"))
-        pairs = pairs.join(
-            patches.toDF(f"{side}_shape", f"{side}_rings", f"{side}_patch").hint("merge"), f"{side}_shape"
-        )
-
-    def holds(outer: str, inner: str) -> str:
-        covers = geometry.covers_polygon(f"{outer}_patch", f"{inner}_rings")
-        return f"IF({Box.of(f'{outer}_box').holds(Box.of(f'{inner}_box'))}, {covers}, false)"
-
-    shared = geometry.shared_area("a_patch.edges", "b_patch.edges")
-    partial = f"IF({holds('a', 'b')} OR {holds('b', 'a')}, array(), array({shared}))"
-    overlaps = pairs.selectExpr("a_shape", "b_shape", f"explode({partial}) AS shared_area")
-    overlaps = overlaps.where(F.col("shared_area") > min_area + _AREA_NOISE)
+    shapes = outdoor.select("shape", "rings")
+    areas, nested = materialize_all(
+        polygons.sparkSession,
+        lambda: _shared_areas(outdoor).where(F.col("shared_area") > min_area + _AREA_NOISE),
+        lambda: spatial.polygons_within(shapes, shapes.toDF("outer", "rings"), "shape != outer").distinct(),
+    )
+    either_way = nested.selectExpr("stack(2, shape, outer, outer, shape) AS (a_shape, b_shape)")
+    overlaps = areas.join(either_way, ["a_shape", "b_shape"], "left_anti")
     for side in "ab":
         owners = outdoor.selectExpr(f"shape AS {side}_shape", f"struct(osm_id, part_no) AS {side}")
         overlaps = overlaps.join(owners, f"{side}_shape")
@@ -76,18 +64,21 @@ def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLis
         .where("osm_id != zone_osm_id")
         .select("zone_osm_id", "shape")
         .distinct()
-        .join(outdoor.dropDuplicates(["shape"]), "shape")
+        .join(outdoor.dropDuplicates(["shape"]).hint("merge"), "shape")
     )
     outlines = ground.selectExpr("zone_osm_id", "rings", "true AS is_ground").union(
         cover.selectExpr("zone_osm_id", "rings", "false AS is_ground")
     )
-    crossings = materialize(_crossings(materialize(_banded_edges(outlines, _frames(ground)))))
-    swept = (
-        Timeline(crossings, ["zone_osm_id", "slab"], ["x"])
-        .with_neighbours(1, lambda window: {"next_x": F.lead("x").over(window)})
-        .with_running(grounds=Running("sum", "ground_step"), covers=Running("sum", "cover_step"))
+    # A slab is one line through one zone, so even a zone with most of the map has no large group.
+    line = Window.partitionBy("slab_hash", "zone_osm_id", "band", "slab").orderBy("x")
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = _crossings(materialize(_banded_edges(outlines, _frames(ground)))).select(
+        "*",
+        F.lead("x").over(line).alias("next_x"),
+        F.sum("ground_step").over(so_far).alias("grounds"),
+        F.sum("cover_step").over(so_far).alias("covers"),
     )
-    covered = swept.rows.where("grounds > 0 AND covers > 0")
+    covered = swept.where("grounds > 0 AND covers > 0")
     areas = (
         covered.selectExpr("zone_osm_id", "(next_x - x) * height AS area")
         .union(ground.selectExpr("zone_osm_id", "0D AS area"))
@@ -97,6 +88,45 @@ def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLis
     return per_zone(small_zones(zones), areas)
 
 
+def _shared_areas(shapes: DataFrame) -> DataFrame:
+    """The ``shared_area`` of each two distinct shapes whose boxes meet.
+
+    A polygon is a signed sum of the regions above its edges. Multiplying out two such sums leaves,
+    for each pair of edges over a common range of x, half the signed area between them. That is
+    continuous in the coordinates, so shared edges and touching vertices need no special cases.
+    """
+    boxes = shapes.select("shape", "box").distinct()
+    a_height, b_height = (f"struct({s}_box.max_y - {s}_box.min_y, {s}_shape AS shape)" for s in "ab")
+    pairs = spatial.boxes_meeting_taller(
+        boxes.toDF("a_shape", "a_box"), "a_box", boxes.toDF("b_shape", "b_box"), "b_box"
+    ).where(f"{a_height} < {b_height}")
+    outlines = shapes.dropDuplicates(["shape"]).selectExpr("shape", geometry.oriented("rings"))
+    for side in "ba":
+        pairs = pairs.join(outlines.toDF(f"{side}_shape", f"{side}_rings").hint("merge"), f"{side}_shape")
+    for side, other in ("ba", "ab"):
+        span = Box.around(side)
+        pairs = (
+            spatial.edge_rows(pairs.withColumnRenamed(f"{side}_rings", "rings"))
+            .withColumnRenamed("edge", side)
+            .where(f"{span.min_x} < {other}_box.max_x AND {span.max_x} > {other}_box.min_x")
+        )
+    west, east = geometry.overlap_in_x("a", "b")
+    mean_gap = """IF(at_west * at_east >= 0, abs(at_west + at_east),
+        (at_west * at_west + at_east * at_east) / abs(at_west - at_east)) / 2"""
+    return (
+        pairs.where(f"{west} < {east}")
+        .selectExpr(
+            "a_shape",
+            "b_shape",
+            f"IF((a.x2 > a.x1) = (b.x2 > b.x1), -0.5D, 0.5D) * ({east} - {west}) AS signed_width",
+            f"{geometry.height_over('a', 'b', west)} AS at_west",
+            f"{geometry.height_over('a', 'b', east)} AS at_east",
+        )
+        .groupBy("a_shape", "b_shape")
+        .agg(F.expr(f"sum(signed_width * {mean_gap}) AS shared_area"))
+    )
+
+
 def _frames(ground: DataFrame) -> DataFrame:
     """Each zone's bounds, its ``step`` upwards and its ``stride`` sideways.
 
@@ -153,20 +183,16 @@ def _crossings(edges: DataFrame) -> DataFrame:
     )
     own_slabs = "sequence(int(array_position(cuts, low)), int(array_position(cuts, high)) - 1)"
     return (
-        edges.join(cuts, ["zone_osm_id", "band"])
+        edges.join(cuts.hint("merge"), ["zone_osm_id", "band"])
         .withColumn("n", F.expr(f"explode({own_slabs})"))
         .selectExpr(
             "zone_osm_id",
+            "band",
             "cuts[n] AS slab",
+            "xxhash64(zone_osm_id, cuts[n]) AS slab_hash",
             "(cuts[n] - cuts[n - 1]) * step AS height",
             f"{x_at('(cuts[n] + cuts[n - 1]) / 2')} AS x",
-            "is_ground",
-            "IF(y2 < y1, 1, -1) AS enters",
-        )
-        .groupBy("zone_osm_id", "slab", "height", "x")
-        .agg(
-            F.expr("sum(IF(is_ground, enters, 0)) AS ground_step"),
-            F.expr("sum(IF(is_ground, 0, enters)) AS cover_step"),
+            "IF(is_ground, IF(y2 < y1, 1, -1), 0) AS ground_step",
+            "IF(is_ground, 0, IF(y2 < y1, 1, -1)) AS cover_step",
         )
-        .where("ground_step != 0 OR cover_step != 0")
     )

@@ -24,29 +24,22 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
     The verdict is ``no_position``, ``outside`` of all zones, ``filled`` where the app set none,
     ``confirmed`` if the app's zone is one of those around the report, and ``moved`` otherwise.
     """
-    first_copies = zones.groupBy(F.expr("osm_id AS zone_osm_id")).agg(F.expr("min(zone_id) AS around"))
+    first_copies = zones.groupBy(F.expr("osm_id AS zone_osm_id")).agg(F.expr("min(zone_id) AS zone_id"))
+    smallest_first = ["zone_area IS NULL AS is_unmeasured", "zone_area", "zone_id", "zone_osm_id"]
     shapes = zone_shapes(zones, polygons).join(first_copies, "zone_osm_id")
-    claims = zones.selectExpr("zone_id", "osm_id AS claimed_osm_id")
-    positions = on_map(reports).join(claims, "zone_id", "left").select("id", "claimed_osm_id", "x", "y")
-    located = (
-        spatial.points_within(positions, shapes)
-        .groupBy("id")
-        .agg(
-            F.expr("min(struct(zone_area IS NULL, zone_area, around)).around AS located_zone_id"),
-            F.expr("bool_or(zone_osm_id = claimed_osm_id) AS is_confirmed"),
-        )
-    )
     verdict = """CASE
-        WHEN NOT is_usable THEN 'no_position'
-        WHEN located_zone_id IS NULL THEN 'outside'
+        WHEN size(around) = 0 THEN 'outside'
         WHEN zone_id IS NULL THEN 'filled'
-        WHEN is_confirmed THEN 'confirmed'
+        WHEN array_contains(around.zone_osm_id, osm_id) THEN 'confirmed'
         ELSE 'moved' END"""
-    return (
-        reports.select("id", "zone_id", has_usable_position().alias("is_usable"))
-        .join(located, "id", "left")
-        .selectExpr("id", "located_zone_id", f"{verdict} AS verdict")
+    positions = on_map(reports).select("id", "zone_id", "x", "y")
+    located = (
+        spatial.with_containers(positions, shapes.selectExpr(*smallest_first, "rings"), "around")
+        .join(zones.select("zone_id", "osm_id"), "zone_id", "left")
+        .selectExpr("id", "get(around, 0).zone_id AS located_zone_id", f"{verdict} AS verdict")
     )
+    lost = reports.where(~has_usable_position()).selectExpr("id", "'no_position' AS verdict")
+    return stack([located, lost])
 
 
 def surroundings(
@@ -55,7 +48,7 @@ def surroundings(
     """Count each zone's reports by what they were sent from, and weigh that into an observed ratio."""
     positions, shops = materialize_all(
         reports.sparkSession,
-        lambda: on_map(reports).select("id", "zone_id", "x", "y"),
+        lambda: on_map(reports).select("zone_id", "x", "y"),
         lambda: landuse.poi_counts(
             polygons.where(~tagging.is_residential(rules.tags)), landuse.poi_spots(points, rules.tags)
         ),
@@ -67,11 +60,9 @@ def surroundings(
         .selectExpr("rings", f"IF(poi_count > 0, {commercial}, {house}) AS kind")
     )
     ground = polygons.where(tagging.is_outdoor(rules.tags)).selectExpr("rings", f"{outdoor} AS kind")
-    inside = spatial.points_within(positions, buildings.union(ground)).drop("x", "y")
     counts = (
-        stack([inside, positions.selectExpr("id", "zone_id", f"{elsewhere} AS kind")])
-        .groupBy("id", "zone_id")
-        .agg(F.expr("min(kind) AS kind"))
+        spatial.with_containers(positions, buildings.union(ground), "around")
+        .selectExpr("zone_id", f"coalesce(get(around, 0).kind, {elsewhere}) AS kind")
         .groupBy("zone_id")
         .agg(*(F.expr(f"count_if(kind = {n}) AS {name}") for n, name in enumerate(SURROUNDINGS)))
     )

@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import times
 from dwellmap.functions.projection import on_map
+from dwellmap.functions.sql_text import record
 from dwellmap.operators.stays import traceable
 from dwellmap.primitives import graph
 from dwellmap.primitives.scratch import materialize
 
 # A cell's side as a share of the radius: a little under one over the square root of two.
 _SIDE_TO_RADIUS = 0.7
-_CELL = ["user_id", "cell_x", "cell_y"]
-_OFFSETS = [offset for offset in product(range(-2, 3), repeat=2) if offset != (0, 0)]
+# The hash adds nothing to the key, but as its first column it makes sorting quick.
+_CELL = ["cell_hash", "user_id", "cell_x", "cell_y"]
+_CELL_HASH = "xxhash64(user_id, cell_x, cell_y) AS cell_hash"
+# Half of the cells within reach of a cell, so that each two cells are paired once.
+_OFFSETS = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
 
 
 def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int = 4) -> DataFrame:
@@ -31,15 +35,14 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
     itself included. A place is named after its lowest report id.
     """
     core = materialize(_core_spots(_spots(reports, radius), radius, min_reports))
+    extremes = [record(x=f"{end}(x)", y=f"{end}_by(y, x)") for end in ("min", "max")]
+    extremes += [record(x=f"{end}_by(x, y)", y=f"{end}(y)") for end in ("min", "max")]
     cells = materialize(
         core.groupBy(*_CELL).agg(
             F.expr("min(first_id) AS node"),
             *(F.expr(f"sum({name}) AS {name}") for name in ("reports", "night_reports")),
             *(F.expr(f"sum({axis} * reports) AS sum_{axis}") for axis in "xy"),
-            F.expr(
-                """array(min(struct(x, y)), max(struct(x, y)),
-                    min_by(struct(x, y), y), max_by(struct(x, y), y)) AS extremes"""
-            ),
+            F.expr(f"array({', '.join(extremes)}) AS extremes"),
         )
     )
     components = graph.connected_components(_cell_links(cells, core, radius))
@@ -60,7 +63,7 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
 def _spots(reports: DataFrame, radius: float) -> DataFrame:
     """Each user's distinct positions, with their cell and the reports sent from there."""
     side = radius * _SIDE_TO_RADIUS
-    return materialize(
+    spots = materialize(
         on_map(traceable(reports))
         .groupBy("user_id", "x", "y")
         .agg(
@@ -68,20 +71,32 @@ def _spots(reports: DataFrame, radius: float) -> DataFrame:
             F.expr("count(*) AS reports"),
             F.count_if(times.is_night("ts")).alias("night_reports"),
         )
-    ).selectExpr("*", f"floor(x / {side}D) AS cell_x", f"floor(y / {side}D) AS cell_y")
+    )
+    in_cells = spots.selectExpr("*", *(f"floor({axis} / {side}D) AS cell_{axis}" for axis in "xy"))
+    return in_cells.selectExpr("*", _CELL_HASH)
 
 
 def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
     """The spots of full cells, and those of thin cells that have enough company next door."""
     sizes = spots.groupBy(*_CELL).agg(F.expr("sum(reports) AS in_cell"))
-    fringe = spots.join(sizes.where(f"in_cell < {min_reports}"), _CELL)
-    others = spots.selectExpr(*_CELL, "struct(x, y) AS other", "reports AS others")
+    fringe = spots.join(sizes.where(f"in_cell < {min_reports}"), _CELL, "left_semi")
+
+    def block(axis: str, shift: float = 0) -> str:
+        return f"floor(({axis} + {float(shift)}D) / {2.0 * radius}D)"
+
+    in_reach = (f"explode(sequence({block(v, -radius)}, {block(v, radius)})) AS block_{v}" for v in "xy")
+    probes = fringe.selectExpr("*", *in_reach).selectExpr(
+        "xxhash64(user_id, block_x, block_y) AS block", "user_id", "first_id", "struct(x, y) AS own"
+    )
+    others = spots.selectExpr(
+        f"xxhash64(user_id, {block('x')}, {block('y')}) AS block", "user_id", "struct(x, y) AS other", "reports"
+    )
     lonely = (
-        _next_door(fringe.selectExpr(*_CELL, "first_id", "in_cell", "struct(x, y) AS own"), _OFFSETS)
-        .join(others, _CELL, "left")
-        .groupBy("first_id", "in_cell")
-        .agg(F.expr(f"sum(IF({_near('own', 'other', radius)}, others, 0)) AS next_door"))
-        .where(f"in_cell + next_door < {min_reports}")
+        others.join(probes.hint("merge"), ["block", "user_id"])
+        .where(_near("own", "other", radius))
+        .groupBy("first_id")
+        .agg(F.expr("sum(reports) AS company"))
+        .where(f"company < {min_reports}")
     )
     return spots.join(lonely, "first_id", "left_anti")
 
@@ -92,36 +107,27 @@ def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     The extreme spots of two cells nearly always settle it. Where they don't, the spots that are
     within reach of the other cell's bounding box are compared.
     """
-    forward = [offset for offset in _OFFSETS if offset > (0, 0)]
+    steps = ", ".join(record(cell_x=f"cell_x + {dx}", cell_y=f"cell_y + {dy}") for dx, dy in _OFFSETS)
     sources = cells.selectExpr(
-        *_CELL, "cell_x AS source_x", "cell_y AS source_y", "node AS source", "extremes AS ours"
+        "user_id", f"struct({', '.join(_CELL)}) AS home", "node AS source", "extremes AS ours", f"inline(array({steps}))"
     )
-    touching = f"exists(ours, a -> exists(theirs, b -> {_near('a', 'b', radius)}))"
+    touching = " OR ".join(_near(f"ours[{i}]", f"theirs[{j}]", radius) for i, j in product(range(4), repeat=2))
     pairs = materialize(
-        _next_door(sources, forward)
-        .join(cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs"), _CELL)
+        sources.selectExpr("*", _CELL_HASH)
+        .join(cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs").hint("shuffle_hash"), _CELL)
         .where(_boxes_near("ours", "theirs", radius))
         .withColumn("is_linked", F.expr(touching))
     )
-    own_spots = core.selectExpr(
-        "user_id", "cell_x AS source_x", "cell_y AS source_y", "struct(x, y) AS own"
-    )
     confirmed = (
         pairs.where("NOT is_linked")
-        .join(own_spots, ["user_id", "source_x", "source_y"])
+        .join(core.selectExpr(f"struct({', '.join(_CELL)}) AS home", "struct(x, y) AS own"), "home")
         .where(_boxes_near("array(own)", "theirs", radius))
         .join(core.selectExpr(*_CELL, "struct(x, y) AS other"), _CELL)
         .where(_near("own", "other", radius))
     )
-    linked = pairs.where("is_linked").select("source", "target")
-    return linked.union(confirmed.select("source", "target").distinct())
-
-
-def _next_door(rows: DataFrame, offsets: list[tuple[int, int]]) -> DataFrame:
-    """A copy of each row in each of the cells at the given offsets from its own."""
-    steps = ", ".join(f"named_struct('dx', {dx}, 'dy', {dy})" for dx, dy in offsets)
-    moved = {"cell_x": F.expr("cell_x + dx"), "cell_y": F.expr("cell_y + dy")}
-    return rows.selectExpr("*", f"inline(array({steps}))").withColumns(moved).drop("dx", "dy")
+    linked = pairs.where("is_linked").select("user_id", "source", "target")
+    links = linked.union(confirmed.select(*linked.columns).distinct())
+    return links.hint("rebalance", "user_id").sortWithinPartitions("user_id")
 
 
 def _near(a: str, b: str, radius: float) -> str:
@@ -139,4 +145,4 @@ def _boxes_near(a: str, b: str, radius: float) -> str:
 
 
 def _is_short(dx: str, dy: str, radius: float) -> str:
-    return f"{dx} * {dx} + {dy} * {dy} <= {float(radius) ** 2}D"
+    return f"pow({dx}, 2) + pow({dy}, 2) <= {float(radius) ** 2}D"

@@ -17,7 +17,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     offset = """IF(substr(sent.ts, 20) = 'Z', 0,
         int(substr(sent.ts, 20, 3)) * 60 + int(substr(sent.ts, 20, 1) || substr(sent.ts, 24)))"""
     ts = f"""IF(sent.ts RLIKE r'{_TIME_PATTERN}',
-        try_cast(left(sent.ts, 19) AS TIMESTAMP_NTZ) - make_dt_interval(0, 0, {offset}), NULL)"""
+        try_cast(left(sent.ts, 19) AS TIMESTAMP_NTZ) - INTERVAL '1' MINUTE * {offset}, NULL)"""
     reason = f"""CASE
         WHEN sent IS NULL THEN 'body is not a JSON object'
         WHEN ts IS NULL THEN 'ts is not a real time with an offset'

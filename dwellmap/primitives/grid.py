@@ -15,7 +15,6 @@ from dwellmap.functions.geometry import Box
 WIDTHS = (128, 128, 512, 2048)
 HEIGHTS = (256, 4096, 65536, 1048576)
 
-CELL = ["_level", "_column", "_row"]
 _TOP_LEVEL = len(HEIGHTS) - 1
 
 
@@ -31,30 +30,43 @@ def levels_from(lowest: str) -> str:
     return f"explode(sequence({lowest}, {_TOP_LEVEL}))"
 
 
-def column_of(x: str) -> str:
-    """SQL for the column that ``x`` falls into on ``_level``."""
-    return f"floor({x} / {_on_level(WIDTHS)})"
+def cell_number(column: str, row: str, level: str = "_level") -> str:
+    """SQL for a cell as one number, which Spark sorts several times faster than three."""
+    return f"(shiftleft({column}, 32) + shiftleft({row}, 2) + {level})"
 
 
-def row_of(y: str) -> str:
-    """SQL for the row that ``y`` falls into on ``_level``."""
-    return f"floor({y} / {_on_level(HEIGHTS)})"
+def cell_at(x: str, y: str) -> str:
+    """SQL for the number of the cell on ``_level`` that a position falls into."""
+    return cell_number(_column_of(x), _row_of(y))
 
 
 def in_cells(rows: DataFrame, box: Box, level: str) -> DataFrame:
-    """A copy of each row for every cell that its box touches, with the ``CELL`` columns.
-
-    The planner cannot see how much that grows a table, so it is told not to broadcast the result.
-    """
-    columns = f"sequence({column_of(box.min_x)}, {column_of(box.max_x)})"
-    lines = f"sequence({row_of(box.min_y)}, {row_of(box.max_y)})"
+    """A copy of each row for every ``_cell`` of its ``_level`` that its box touches."""
+    columns = f"sequence({_column_of(box.min_x)}, {_column_of(box.max_x)})"
+    lines = f"sequence({_row_of(box.min_y)}, {_row_of(box.max_y)})"
     return (
         rows.selectExpr("*", f"{level} AS _level")
-        .selectExpr("*", f"explode({columns}) AS _column")
-        .selectExpr("*", f"explode({lines}) AS _row")
-        .hint("merge")
+        .selectExpr("*", f"explode({columns}) AS _column", f"explode({lines}) AS _row")
+        .selectExpr("* EXCEPT (_column, _row)", f"{cell_number('_column', '_row')} AS _cell")
     )
 
 
+def join_cells(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair the rows of two results of ``in_cells`` that share a cell.
+
+    The planner cannot see how much exploding has grown the two, so it must not broadcast either.
+    """
+    pairs = probes.drop("_level").join(entries.drop("_level").hint("merge"), "_cell")
+    return pairs.selectExpr("*", "int(_cell & 3) AS _level")
+
+
+def _column_of(x: str) -> str:
+    return f"floor({x} / {_on_level(WIDTHS)})"
+
+
+def _row_of(y: str) -> str:
+    return f"floor({y} / {_on_level(HEIGHTS)})"
+
+
 def _on_level(sizes: tuple[int, ...]) -> str:
     return f"array({', '.join(f'{size}D' for size in sizes)})[_level]"

@@ -17,6 +17,7 @@ from dwellmap.functions import geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.sql_text import record
 from dwellmap.primitives import grid
+from dwellmap.primitives.scratch import materialize
 
 _WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
 
@@ -26,17 +27,25 @@ def points_within(points: DataFrame, polygons: DataFrame) -> DataFrame:
 
     The points of a small square share a window, so they are shuffled once and never copied.
     """
-    square = {f"_square_{axis}": F.expr(f"floor({axis} / {grid.WIDTHS[0]}D)") for axis in "xy"}
-    placed = points.where("x IS NOT NULL AND y IS NOT NULL").withColumns(square)
-    extent = Box("min(x)", "min(y)", "max(x)", "max(y)").as_struct()
-    windows = placed.groupBy(*square).agg(F.expr(f"{extent} AS _window"))
-    patches = _patches(windows, polygons, _OUTER.meets(_WINDOW)).drop("_window", "_shape")
-    in_box = _OUTER.holds(Box("x", "y", "x", "y"))
-    return (
-        placed.join(patches, list(square))
-        .where(f"IF({in_box}, {geometry.contains_point('_patch', 'x', 'y')}, false)")
-        .drop(*square, "_outer_box", "_patch")
+    placed, patches = _point_patches(points, polygons)
+    pairs = placed.join(patches.hint("merge"), "_key").where(_has_point("_outer_box", "_patch"))
+    return pairs.drop("_key", "_outer_box", "_patch")
+
+
+def with_containers(points: DataFrame, polygons: DataFrame, name: str) -> DataFrame:
+    """Like ``points_within``, but with one row per point that has a position.
+
+    The column ``name`` lists the polygons around the point in ascending order, which saves shuffling
+    the points again where a caller would group the pairs by point.
+    """
+    placed, patches = _point_patches(points, polygons)
+    owner = ", ".join(column for column in polygons.columns if column != "rings")
+    nearby = patches.groupBy("_key").agg(
+        F.expr(f"sort_array(collect_list(struct(struct({owner}) AS owner, _outer_box, _patch))) AS _near")
     )
+    around = f"filter(_near, near -> {_has_point('near._outer_box', 'near._patch')}).owner"
+    matched = placed.join(materialize(nearby).hint("merge"), "_key", "left")
+    return matched.selectExpr(*points.columns, f"coalesce({around}, array()) AS {name}")
 
 
 def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true") -> DataFrame:
@@ -45,15 +54,15 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
     Both sides have ``rings``, which the result drops. Shared edges and equal shapes count. Pairs
     must also pass the SQL ``condition``, which is checked before the geometry.
     """
-    boxed = with_bounds(inner, "_window")
-    windows = boxed.select("_window").distinct()
+    boxed = with_bounds(inner, "_window").selectExpr("*", "xxhash64(_window) AS _key")
+    windows = boxed.select("_key", "_window").distinct()
     patches = _patches(windows, outer, _OUTER.holds(_WINDOW), oriented=True)
     covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd
         WHEN xxhash64(rings) = _shape THEN true
         ELSE {geometry.covers_polygon("_patch", "rings")} END"""
-    pairs = boxed.join(patches, "_window").where(covered)
-    return pairs.drop("rings", "_window", "_outer_box", "_shape", "_patch")
+    pairs = boxed.join(patches.hint("merge"), ["_key", "_window"]).where(covered)
+    return pairs.drop("rings", "_key", "_window", "_outer_box", "_shape", "_patch")
 
 
 def boxes_meeting(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
@@ -78,10 +87,9 @@ def boxes_meeting_taller(
     if not ties:
         probes = probes.where(f"_level > {grid.level_of(a)}")
     # Of the cells that two boxes share, the one with the corner of their overlap reports the pair.
-    has_corner = f"""_column = {grid.column_of(f"greatest({a.min_x}, {b.min_x})")}
-        AND _row = {grid.row_of(f"greatest({a.min_y}, {b.min_y})")}"""
-    pairs = probes.join(grid.in_cells(tall, b, grid.level_of(b)), grid.CELL)
-    return pairs.where(f"IF({a.meets(b)}, {has_corner}, false)").drop(*grid.CELL)
+    corner = grid.cell_at(f"greatest({a.min_x}, {b.min_x})", f"greatest({a.min_y}, {b.min_y})")
+    pairs = grid.join_cells(probes, grid.in_cells(tall, b, grid.level_of(b)))
+    return pairs.where(f"IF({a.meets(b)}, _cell = {corner}, false)").drop("_cell", "_level")
 
 
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
@@ -107,6 +115,22 @@ def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
     )
 
 
+def _point_patches(points: DataFrame, polygons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The points with the ``_key`` of their square, and the patches for the points of each square."""
+    column, row = (f"floor({axis} / {grid.WIDTHS[0]}D)" for axis in "xy")
+    square = grid.cell_number(column, row, level="0")
+    placed = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr("*", f"{square} AS _key")
+    extent = Box("min(x)", "min(y)", "max(x)", "max(y)").as_struct()
+    windows = placed.groupBy("_key").agg(F.expr(f"{extent} AS _window"))
+    return placed, _patches(windows, polygons, _OUTER.meets(_WINDOW)).drop("_window", "_shape")
+
+
+def _has_point(box: str, patch: str) -> str:
+    in_box = Box.of(box).holds(Box("x", "y", "x", "y"))
+    return f"""CASE WHEN size({patch}.edges) = 0 THEN {patch}.odd
+        WHEN {in_box} THEN {geometry.contains_point(patch, "x", "y")} ELSE false END"""
+
+
 def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: bool = False) -> DataFrame:
     """The ``_patch`` of each polygon for each ``relevant`` window that isn't wholly outside it.
 
@@ -123,13 +147,13 @@ def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: b
     )
     probes = grid.in_cells(windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from("0"))
     # An edge and a window can share several columns; the last of them counts.
-    last_column = grid.column_of(f"least({span.max_x}, {_WINDOW.max_x})")
-    role = f"""CASE WHEN NOT ({relevant} AND _column = {last_column}) THEN NULL
+    last_cell = grid.cell_at(f"least({span.max_x}, {_WINDOW.max_x})", _WINDOW.min_y)
+    role = f"""CASE WHEN NOT ({relevant} AND _cell = {last_cell}) THEN NULL
         WHEN {geometry.touches("edge", _WINDOW)} THEN array(true)
         WHEN {geometry.passes_over("edge", _WINDOW.max_x, _WINDOW.max_y)} THEN array(false) END"""
     patch = record(edges="_edges", east=_WINDOW.max_x, odd="_odd")
     return (
-        probes.join(edges, grid.CELL)
+        grid.join_cells(probes, edges)
         .selectExpr("*", f"explode({role}) AS _touches")
         .groupBy(*windows.columns, *owner, "_outer_box")
         .agg(
@@ -138,5 +162,4 @@ def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: b
         )
         .where("_odd OR size(_edges) > 0")
         .selectExpr("* EXCEPT (_edges, _odd)", f"{patch} AS _patch")
-        .hint("merge")
     )

@@ -24,7 +24,7 @@ MIN_SLICE_ROWS_SETTING = "spark.dwellmap.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 16
-_SLICE = "_slice"
+_SLICE, _IS_CUT = "_slice", "_is_cut"
 
 _AGGREGATES = {"sum": F.sum, "max": F.max, "min": F.min}
 _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest, "min": F.least}
@@ -54,7 +54,7 @@ class Timeline:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _IS_CUT)
 
     def with_neighbours(
         self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -93,20 +93,20 @@ class Timeline:
         Runs that meet at a cut are fused by the same rules, so each aggregate must be named after
         the column it reads and must give the same result when applied in stages.
         """
-        pieces = self._fuse(self._rows, self._parts, continues, summary)
         if not self.is_sliced:
-            return pieces
+            return self._fuse(self._rows, self._keys, continues, summary)
+        pieces = materialize(self._fuse(self._rows.where(_IS_CUT), self._parts, continues, summary))
         window = self._window(self._parts)
         in_middle = F.lag(_SLICE).over(window).isNotNull() & F.lead(_SLICE).over(window).isNotNull()
         pieces = pieces.withColumn("_in_middle", in_middle)
-        at_cut = F.col(_SLICE).isNotNull() & ~F.col("_in_middle")
         fused = self._fuse(
-            pieces.where(at_cut),
+            pieces.where("NOT _in_middle"),
             self._keys,
             lambda across: continues(across) & (F.lag(_SLICE).over(across) != F.col(_SLICE)),
             summary,
         )
-        return pieces.where(~at_cut).select(*fused.columns).unionByName(fused)
+        uncut = self._fuse(self._rows.where(f"NOT {_IS_CUT}"), self._keys, continues, summary)
+        return uncut.union(fused).union(pieces.where("_in_middle").select(*fused.columns))
 
     def _fuse(
         self,
@@ -127,7 +127,7 @@ class Timeline:
 
     def _lent_rows(self, reach: int) -> DataFrame:
         """Copies of the rows near each cut, addressed to the other slices that can see them."""
-        sliced = self._rows.where(F.col(_SLICE).isNotNull())
+        sliced = self._rows.where(_IS_CUT)
         first, last = (
             sliced.withColumn("_place", F.row_number().over(self._window(self._parts, backward)))
             .where(F.col("_place") <= reach)
@@ -151,7 +151,7 @@ class Timeline:
             before = slices.rowsBetween(Window.unboundedPreceding, -1)
             own.append(_AGGREGATES[kind](value).alias(name))
             carried.append(_AGGREGATES[kind](name).over(before).alias(name))
-        per_slice = self._rows.where(F.col(_SLICE).isNotNull()).groupBy(*self._parts).agg(*own)
+        per_slice = self._rows.where(_IS_CUT).groupBy(*self._parts).agg(*own)
         return per_slice.select(*self._parts, F.struct(*carried).alias("_carried"))
 
     def _window(self, parts: list[str], backward: bool = False) -> WindowSpec:
@@ -168,7 +168,7 @@ class Timeline:
 
 
 def _slice_large_keys(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame | None:
-    """Add each row's slice number, null for keys that stay whole; None if all keys do."""
+    """Add whether each row's key is cut, and its slice number; None if no key needs cutting."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     samples = min(_SAMPLES_PER_SLICE, min_rows)
@@ -193,8 +193,9 @@ def _slice_large_keys(rows: DataFrame, keys: list[str], order: list[str]) -> Dat
     )
     # A row's slice is the number of cuts at or before it, found by an unrolled binary search.
     placed = join_null_safe(rows, F.broadcast(cuts), keys, "left")
-    placed = placed.withColumn(_SLICE, F.expr("IF(_cuts IS NULL, NULL, 0)"))
-    for bit in reversed(range(max_slices.bit_length())):
-        passed = f"get(_cuts, {_SLICE} + {2**bit - 1}) <= struct({', '.join(order)})"
-        placed = placed.withColumn(_SLICE, F.expr(f"{_SLICE} + IF({passed}, {2**bit}, 0)"))
-    return placed.drop("_cuts")
+    placed = placed.selectExpr("*", f"_cuts IS NOT NULL AS {_IS_CUT}", "0 AS _passed")
+    for step in (2**bit for bit in reversed(range((2 * max_slices).bit_length()))):
+        is_passed = f"get(_cuts, _passed + {step - 1}) <= struct({', '.join(order)})"
+        placed = placed.withColumn("_passed", F.expr(f"_passed + IF({is_passed}, {step}, 0)"))
+    # A generator stops Spark from inlining the steps into each other, which doubles with each step.
+    return placed.withColumn(_SLICE, F.expr("explode(array(_passed))")).drop("_cuts", "_passed")
