@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.primitives import graph
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 
 
@@ -29,11 +30,9 @@ def mobility_regions(flow_links: DataFrame, min_containment: float = 0.7) -> Dat
         ties = materialize(_summed(_renamed(_renamed(ties, "source", merged), "target", merged)))
     members = materialize(members)
     sizes = members.groupBy("region_id").agg(F.expr("count(*) AS region_zones"))
-    return (
-        members.join(sizes, "region_id")
-        .join(_regions(ties).withColumnRenamed("source", "region_id"), "region_id")
-        .select("zone_id", "region_id", "region_zones", "containment")
-    )
+    figures = sizes.join(_regions(ties).withColumnRenamed("source", "region_id"), "region_id")
+    described = join_totals(members, figures, "region_id")
+    return described.select("zone_id", "region_id", "region_zones", "containment")
 
 
 def _summed(ties: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def hourly_profiles(reports: DataFrame, min_reports: int = 96) -> DataFrame:
     )
 
 
-def cluster_rhythms(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
+def cluster_rhythms(profiles: DataFrame, clusters: int = 4, starts: int = 5) -> DataFrame:
     """Add each zone's k-means ``cluster``, and its ``distance`` from that cluster's mean profile.
 
     The best of several ``starts`` is kept, since a single one can settle in a poor optimum.

@@ -9,6 +9,7 @@ from dwellmap.functions import times
 from dwellmap.functions.projection import on_map
 from dwellmap.operators.habits import placed
 from dwellmap.primitives import graph
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ContactRules
 
@@ -82,7 +83,7 @@ def contact_groups(contacts: DataFrame) -> DataFrame:
     ends = links.selectExpr("explode(array(source, target)) AS user_id")
     direct = ends.groupBy("user_id").agg(F.expr("count(*) AS contacts"))
     return (
-        members.join(sizes, "group_id")
+        join_totals(members, sizes, "group_id")
         .join(direct, "user_id")
         .select("user_id", "group_id", "group_size", "contacts")
     )

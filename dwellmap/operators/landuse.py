@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions import tags as tagging
-from dwellmap.operators.zones import per_zone, small_zones, zone_contents
+from dwellmap.operators.zones import per_zone, shape_rows, small_zones, zone_contents
 from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import materialize_all
+from dwellmap.primitives.relational import join_totals
 from dwellmap.rules import RatioRules, TagLists
 
 AREA_COLUMNS = ["outdoor_area", "house_area", "commercial_area"]
@@ -50,6 +51,13 @@ def poi_counts(polygons: DataFrame, spots: DataFrame) -> DataFrame:
     return inside.groupBy(*_PIECE).agg(F.expr("sum(points) AS poi_count"))
 
 
+def building_points(polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+    """Each building with each distinct point of interest inside it, as ``point_id``, ``x``, ``y``."""
+    buildings = polygons.where(tagging.is_building()).select(*_PIECE, "rings")
+    spots = points.where(tagging.is_point_of_interest(tags)).selectExpr("osm_id AS point_id", "x", "y")
+    return spatial.points_within(spots.distinct(), buildings).select(*_PIECE, *spots.columns)
+
+
 def building_poi_counts(
     polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
 ) -> DataFrame:
@@ -61,8 +69,7 @@ def building_poi_counts(
 
 def land_features(zones: DataFrame, polygons: DataFrame, wanted: Column) -> DataFrame:
     """The ``wanted`` polygons inside each zone, with their tags and a key for their ``shape``."""
-    features = polygons.where(wanted).drop("name").withColumn("shape", spatial.shape_key("way_area"))
-    return zone_contents(zones, polygons, features)
+    return zone_contents(zones, polygons, polygons.where(wanted).drop("name"))
 
 
 def nested_shapes(polygons: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def nested_shapes(polygons: DataFrame) -> DataFrame:
     keyed = polygons.select("way_area", "rings", spatial.shape_key("way_area").alias("shape"))
     outer = keyed.toDF("outer_area", "rings", "outer_shape")
     pairs = spatial.polygons_within(keyed, outer, "way_area != outer_area")
-    return pairs.select("shape", "outer_shape").distinct()
+    return pairs.select("shape", "outer_shape")
 
 
 def building_kinds(
@@ -87,7 +94,7 @@ def building_kinds(
     buildings = _zone_buildings(zones, polygons, points, tags)
     housed = buildings.where("is_house").selectExpr(*_FEATURE, "true AS has_house").distinct()
     kind = "CASE WHEN is_house THEN 'house' WHEN has_house THEN 'skipped' ELSE 'commercial' END"
-    return buildings.join(housed, _FEATURE, "left").selectExpr(
+    return join_totals(buildings, housed, _FEATURE, "left").selectExpr(
         *_FEATURE, "part_no", "way_area", f"{kind} AS kind"
     )
 
@@ -116,6 +123,17 @@ def outermost_features(zones: DataFrame, polygons: DataFrame, tags: TagLists = T
     return per_zone(small_zones(zones), _outermost(*_zone_outdoors(zones, polygons, tags)))
 
 
+def nested_pairs(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+    """Each small zone's outdoor features with each one inside them; the child is null if none is."""
+    outdoor, nested = _zone_outdoors(zones, polygons, tags)
+    parent = ["zone_osm_id", "parent_osm_id", "parent_part_no"]
+    parents = outdoor.select(*_FEATURE, "part_no", "way_area", "shape").toDF(*parent, "parent_area", "outer_shape")
+    children = outdoor.selectExpr(*_SHAPE, "osm_id AS child_osm_id", "part_no AS child_part_no")
+    pairs = parents.join(nested, "outer_shape").join(children, _SHAPE).where("parent_osm_id != child_osm_id")
+    listed = parents.drop("outer_shape").join(pairs.select(*parent, "child_osm_id", "child_part_no"), parent, "left")
+    return per_zone(small_zones(zones), listed)
+
+
 def outdoor_nesting(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
     """Each small zone's outdoor features, with their numbers of ``containers`` and ``nested`` ones."""
     outdoor, nested = _zone_outdoors(zones, polygons, tags)
@@ -136,7 +154,7 @@ def outdoor_nesting(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagL
     outermost = _outermost(outdoor, nested).selectExpr(*_FEATURE, "true AS is_outermost")
     # A piece inside another piece of its own feature is not nested, so those pairs are taken off.
     counted = (
-        outdoor.join(relatives(["zone_osm_id"], "all"), _SHAPE, "left")
+        join_totals(outdoor, relatives(["zone_osm_id"], "all"), _SHAPE, "left")
         .join(relatives(_FEATURE, "own"), [*_FEATURE, "shape"], "left")
         .join(outermost, _FEATURE, "left")
         .selectExpr(
@@ -209,6 +227,27 @@ def zone_ratios(
     return ratios_from_areas(zones, areas, rules)
 
 
+def unrated_zones(
+    zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
+) -> DataFrame:
+    """The small zones that get no ratio, with the first ``reason`` and the stored ratio they keep."""
+    small = small_zones(zones)
+    (areas,) = class_areas(small, polygons, points, rules.tags)
+    drawn = shape_rows(small, polygons).selectExpr("osm_id", "true AS is_drawn").distinct()
+    reason = """CASE
+        WHEN is_drawn IS NULL THEN 'no_shape'
+        WHEN coalesce(houses, 0) = 0 THEN 'no_houses'
+        WHEN commercials = 0 THEN 'no_businesses'
+        WHEN features IS NULL THEN 'no_open_ground'
+        ELSE 'no_areas' END"""
+    return (
+        small.join(ratios_from_areas(zones, areas, rules).where("ratio IS NULL"), "zone_id", "left_semi")
+        .join(drawn, "osm_id", "left")
+        .join(areas.withColumnRenamed("zone_osm_id", "osm_id"), "osm_id", "left")
+        .selectExpr("zone_id", f"{reason} AS reason", "ratio AS stored_ratio")
+    )
+
+
 def _zone_buildings(zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists) -> DataFrame:
     features, counts = materialize_all(
         polygons.sparkSession,
@@ -269,7 +308,7 @@ def _outermost(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
         .agg(*id_range)
     )
     return (
-        outdoor.join(around, _SHAPE, "left")
+        join_totals(outdoor, around, _SHAPE, "left")
         .groupBy(*_FEATURE)
         .agg(
             F.expr("max(way_area) AS way_area"),

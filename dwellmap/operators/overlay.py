@@ -33,7 +33,7 @@ def overlapping_outdoor_pairs(
     areas, nested = materialize_all(
         polygons.sparkSession,
         lambda: _shared_areas(outdoor).where(F.col("shared_area") > min_area + _AREA_NOISE),
-        lambda: spatial.polygons_within(shapes, shapes.toDF("outer", "rings"), "shape != outer").distinct(),
+        lambda: spatial.polygons_within(shapes, shapes.toDF("outer", "rings"), "shape != outer"),
     )
     either_way = nested.selectExpr("stack(2, shape, outer, outer, shape) AS (a_shape, b_shape)")
     overlaps = areas.join(either_way, ["a_shape", "b_shape"], "left_anti")

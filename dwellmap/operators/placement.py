@@ -19,7 +19,7 @@ SURROUNDINGS = ["commercial", "house", "outdoor", "elsewhere"]
 
 
 def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) -> DataFrame:
-    """The smallest zone around each report, and a ``verdict`` on the zone that the app set.
+    """Add the smallest zone around each report, and a ``verdict`` on the zone that the app set.
 
     The verdict is ``no_position``, ``outside`` of all zones, ``filled`` where the app set none,
     ``confirmed`` if the app's zone is one of those around the report, and ``moved`` otherwise.
@@ -32,16 +32,22 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
         WHEN zone_id IS NULL THEN 'filled'
         WHEN array_contains(around.zone_osm_id, osm_id) THEN 'confirmed'
         ELSE 'moved' END"""
-    positions = on_map(reports).select("id", "zone_id", "x", "y")
+    kept = ["id", "user_id", "zone_id", "ts"]
     located = (
-        spatial.with_containers(positions, shapes.selectExpr(*smallest_first, "rings"), "around")
+        spatial.with_containers(on_map(reports), shapes.selectExpr(*smallest_first, "rings"), "around")
         .join(zones.select("zone_id", "osm_id"), "zone_id", "left")
-        .selectExpr("id", "get(around, 0).zone_id AS located_zone_id", f"{verdict} AS verdict")
+        .selectExpr(*kept, "get(around, 0).zone_id AS located_zone_id", f"{verdict} AS verdict")
     )
-    lost = reports.where(~has_usable_position()).selectExpr("id", "'no_position' AS verdict")
+    lost = reports.where(~has_usable_position()).selectExpr(*kept, "'no_position' AS verdict")
     return stack([located, lost])
 
 
+def with_located_zones(reports: DataFrame, zones: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The reports with a missing or wrong ``zone_id`` replaced by the zone that they lie in."""
+    zone_id = "IF(verdict IN ('filled', 'moved'), located_zone_id, zone_id) AS zone_id"
+    return locate_reports(reports, zones, polygons).selectExpr("id", "user_id", zone_id, "ts")
+
+
 def surroundings(
     reports: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:

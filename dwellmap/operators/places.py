@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions import times
@@ -17,6 +17,7 @@ from dwellmap.functions.projection import on_map
 from dwellmap.functions.sql_text import record
 from dwellmap.operators.stays import traceable
 from dwellmap.primitives import graph
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 
 # A cell's side as a share of the radius: a little under one over the square root of two.
@@ -45,9 +46,9 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
             F.expr(f"array({', '.join(extremes)}) AS extremes"),
         )
     )
-    components = graph.connected_components(_cell_links(cells, core, radius))
+    components = graph.connected_components(_cell_links(cells, core, radius), ["user_id"])
     places = (
-        cells.join(components, "node", "left")
+        cells.join(components, ["user_id", "node"], "left")
         .groupBy(F.expr("coalesce(component, node) AS place_id"), "user_id")
         .agg(
             F.expr("sum(reports) AS reports"),
@@ -57,7 +58,8 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
     )
     house = "min_by(place_id, struct(-night_reports, place_id)) FILTER (WHERE night_reports > 0)"
     houses = places.groupBy("user_id").agg(F.expr(f"{house} AS house_id"))
-    return places.join(houses, "user_id").selectExpr(*places.columns, "place_id <=> house_id AS is_house")
+    housed = join_totals(places, houses, "user_id")
+    return housed.selectExpr(*places.columns, "place_id <=> house_id AS is_house")
 
 
 def _spots(reports: DataFrame, radius: float) -> DataFrame:
@@ -78,8 +80,14 @@ def _spots(reports: DataFrame, radius: float) -> DataFrame:
 
 def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
     """The spots of full cells, and those of thin cells that have enough company next door."""
-    sizes = spots.groupBy(*_CELL).agg(F.expr("sum(reports) AS in_cell"))
-    fringe = spots.join(sizes.where(f"in_cell < {min_reports}"), _CELL, "left_semi")
+    # A cell's first few spots show whether it is thin, and Spark picks those before the shuffle.
+    cell = Window.partitionBy(*_CELL)
+    fringe = (
+        spots.withColumn("place", F.row_number().over(cell.orderBy("first_id")))
+        .where(F.col("place") <= min_reports)
+        .withColumn("in_cell", F.sum("reports").over(cell))
+        .where(F.col("in_cell") < min_reports)
+    )
 
     def block(axis: str, shift: float = 0) -> str:
         return f"floor(({axis} + {float(shift)}D) / {2.0 * radius}D)"
@@ -114,7 +122,7 @@ def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     touching = " OR ".join(_near(f"ours[{i}]", f"theirs[{j}]", radius) for i, j in product(range(4), repeat=2))
     pairs = materialize(
         sources.selectExpr("*", _CELL_HASH)
-        .join(cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs").hint("shuffle_hash"), _CELL)
+        .join(cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs").hint("merge"), _CELL)
         .where(_boxes_near("ours", "theirs", radius))
         .withColumn("is_linked", F.expr(touching))
     )
@@ -126,8 +134,7 @@ def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
         .where(_near("own", "other", radius))
     )
     linked = pairs.where("is_linked").select("user_id", "source", "target")
-    links = linked.union(confirmed.select(*linked.columns).distinct())
-    return links.hint("rebalance", "user_id").sortWithinPartitions("user_id")
+    return linked.union(confirmed.select(*linked.columns).distinct())
 
 
 def _near(a: str, b: str, radius: float) -> str:

@@ -12,7 +12,7 @@ from dwellmap.functions import times
 from dwellmap.operators.scores import capped
 from dwellmap.operators.zones import small_zones, valid_links
 from dwellmap.primitives import graph
-from dwellmap.primitives.relational import stack
+from dwellmap.primitives.relational import join_totals, stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import HIGH_SCORE
 
@@ -138,6 +138,6 @@ def hot_spot_clusters(
     clusters = members.groupBy("score_date", "cluster_id").agg(
         F.expr("count(*) AS cluster_size"), F.expr("max(score) AS peak_score")
     )
-    return members.join(clusters, ["score_date", "cluster_id"]).select(
+    return join_totals(members, clusters, ["score_date", "cluster_id"]).select(
         "score_date", "zone_id", "cluster_id", "cluster_size", "peak_score"
     )

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.operators.habits import last_sightings
+from dwellmap.primitives.relational import join_totals
 
 
 def duplicate_zones(zones: DataFrame) -> DataFrame:
     """``removed_id`` and ``survivor_id`` for each zone that shares its map id with a lower one."""
     survivors = zones.groupBy("osm_id").agg(F.expr("min(zone_id) AS survivor_id"))
-    copies = zones.join(survivors, "osm_id").where("zone_id != survivor_id")
+    copies = join_totals(zones, survivors, "osm_id").where("zone_id != survivor_id")
     return copies.selectExpr("zone_id AS removed_id", "survivor_id")
 
 

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from dwellmap.primitives import graph, spatial
 
-# Lying *strictly* within a shape also takes another map id and another stored area.
-STRICTLY_IN_ZONE = "osm_id != zone_osm_id AND way_area != zone_area"
-
 
 def small_zones(zones: DataFrame) -> DataFrame:
     """The zones that get a land-use ratio: ``is_big`` is false, not merely unknown."""
@@ -36,12 +33,20 @@ def per_zone(zones: DataFrame, per_shape: DataFrame, how: str = "inner") -> Data
 def zone_contents(zones: DataFrame, polygons: DataFrame, features: DataFrame) -> DataFrame:
     """The ``features`` that lie wholly inside one piece of a zone, per ``zone_osm_id``.
 
-    Features keep their columns other than ``rings``, and get ``is_strict``.
+    Features trade their ``rings`` for a ``shape`` key and get ``is_strict``: whether that piece has
+    another map id and another stored area. Copies of a shape are tested once.
     """
-    return (
-        spatial.polygons_within(features, zone_shapes(zones, polygons))
-        .groupBy("zone_osm_id", *(name for name in features.columns if name != "rings"))
-        .agg(F.expr(f"bool_or(({STRICTLY_IN_ZONE}) IS TRUE) AS is_strict"))
+    keyed = features.withColumn("shape", spatial.shape_key("way_area"))
+    # A zone's pieces may overlap. The range of their areas tells whether any differs from another.
+    containers = (
+        spatial.polygons_within(keyed.select("shape", "rings"), zone_shapes(zones, polygons))
+        .groupBy("shape", "zone_osm_id")
+        .agg(F.expr("min(zone_area) AS least_area"), F.expr("max(zone_area) AS most_area"))
+    )
+    is_strict = "osm_id != zone_osm_id AND (way_area != least_area OR way_area != most_area)"
+    described = keyed.drop("rings")
+    return described.join(containers, "shape").selectExpr(
+        "zone_osm_id", *described.columns, f"({is_strict}) IS TRUE AS is_strict"
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -18,11 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# With Spark's default of 10,000 rows per Arrow batch, a task contracts a million links at a time.
+_BATCHES_AT_ONCE = 100
+
 
 def reachable(links: DataFrame, starts: DataFrame) -> DataFrame:
     """The nodes, as ``source``, that are among ``starts`` or can be reached from them."""
@@ -66,7 +71,8 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     downward = links.where("source != target").selectExpr(
         *scope, "greatest(source, target) AS source", "least(source, target) AS target"
     )
-    stars = materialize(downward.mapInArrow(_contract_batches, downward.schema).distinct())
+    gathered = downward.hint("rebalance", *(scope or ["target"]))
+    stars = materialize(gathered.mapInArrow(_contract_batches, downward.schema).distinct())
     while not _is_forest_of_stars(stars, scope):
         stars = materialize(_small_star(_large_star(stars, scope), scope))
     centres = stars.selectExpr(*scope, "target AS node", "target AS component").distinct()
@@ -74,9 +80,10 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by links from its nodes to the lowest node that they reach."""
-    for batch in batches:
-        links = batch.to_pandas()
+    """Replace a bounded number of links at a time by links to the lowest node that they reach."""
+    for some_batches in batched(batches, _BATCHES_AT_ONCE):
+        table = pa.Table.from_batches(some_batches)
+        links = table.to_pandas()
         scope = list(links.columns[:-2])
         ends = pd.concat([links[scope].assign(source=links[end]) for end in ("source", "target")])
         nodes = ends.drop_duplicates().sort_values([*scope, "source"])
@@ -84,7 +91,7 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         roots = _lowest_connected(*np.split(numbers, 2), len(nodes))
         nodes["target"] = nodes["source"].to_numpy()[roots]
         leaves = nodes[nodes["source"] != nodes["target"]]
-        yield pa.RecordBatch.from_pandas(leaves, batch.schema, preserve_index=False)
+        yield pa.RecordBatch.from_pandas(leaves, table.schema, preserve_index=False)
 
 
 def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -100,7 +107,7 @@ def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nda
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move each link from its lower end to that end's lowest neighbour."""
     lowest = links.groupBy(*scope, F.expr("source AS via")).agg(F.expr("min(target) AS lowest"))
-    moved = links.withColumnRenamed("target", "via").join(lowest, [*scope, "via"], "left")
+    moved = join_totals(links.withColumnRenamed("target", "via"), lowest, [*scope, "via"], "left")
     return moved.selectExpr(*scope, "source", "coalesce(lowest, via) AS target")
 
 
@@ -108,7 +115,7 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = links.groupBy(*scope, "source").agg(F.expr("min(target) AS lowest"))
     return (
-        links.join(lowest, [*scope, "source"])
+        join_totals(links, lowest, [*scope, "source"])
         .selectExpr(*scope, "IF(target = lowest, source, target) AS source", "lowest AS target")
         .distinct()
     )
@@ -135,7 +142,7 @@ def page_rank(
     """
     leaving = links.groupBy("source").agg(F.expr("sum(weight) AS leaving"))
     steps = materialize(
-        links.join(leaving, "source").selectExpr(
+        join_totals(links, leaving, "source").selectExpr(
             "source", "target", f"{float(damping)}D * weight / leaving AS share"
         )
     )

@@ -21,6 +21,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*renamed.values())
 
 
+def join_totals(
+    rows: DataFrame, totals: DataFrame, keys: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with an aggregate over the same keys, where one key may hold many of the rows.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
+    already partitioned by its keys, so it is given a shuffle of its own, which is small.
+    """
+    return rows.join(totals.hint("rebalance"), keys, how)
+
+
 def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal a row of ``wanted`` in all of its columns, nulls included."""
     return join_null_safe(rows, wanted, wanted.columns, "left_semi")

@@ -14,7 +14,7 @@ from dwellmap.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[Files] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,20 +42,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     table lasts until the application ends, or the enclosing ``scratch_scope`` does.
     """
     spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    made = Files(spark, folder)
+    folder = _ScratchFolder(rows)
     if (scope := _scope.get()) is None:
-        made.remove_at_exit()
+        folder.remove_at_exit()
     else:
-        scope.append(made)
-    return spark.read.schema(rows.schema).parquet(folder)
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that the block materializes at its end, as a job that never ends must."""
-    made: list[Files] = []
+    made: list[_ScratchFolder] = []
     token = _scope.set(made)
     try:
         yield
@@ -63,3 +61,18 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+class _ScratchFolder(Files):
+    """A new folder that this object fills itself. Nothing else is ever removed by the library."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.path = new_folder(rows.sparkSession, "scratch")
+        rows.write.parquet(self.path)
+        super().__init__(rows.sparkSession, self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._folder, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._folder)

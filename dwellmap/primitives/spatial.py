@@ -49,20 +49,21 @@ def with_containers(points: DataFrame, polygons: DataFrame, name: str) -> DataFr
 
 
 def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true") -> DataFrame:
-    """Pair each ``inner`` polygon with the distinct ``outer`` ones that no point of it is outside of.
+    """The distinct pairs of an ``inner`` polygon and an ``outer`` one that covers all of it.
 
     Both sides have ``rings``, which the result drops. Shared edges and equal shapes count. Pairs
     must also pass the SQL ``condition``, which is checked before the geometry.
     """
-    boxed = with_bounds(inner, "_window").selectExpr("*", "xxhash64(_window) AS _key")
-    windows = boxed.select("_key", "_window").distinct()
+    boxed = with_bounds(_distinct(inner, "_inner_shape"), "_window")
+    boxed = boxed.selectExpr("*", "xxhash64(_window) AS _key")
+    windows = with_bounds(inner, "_window").selectExpr("xxhash64(_window) AS _key", "_window").distinct()
     patches = _patches(windows, outer, _OUTER.holds(_WINDOW), oriented=True)
     covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd
-        WHEN xxhash64(rings) = _shape THEN true
+        WHEN _inner_shape = _shape THEN true
         ELSE {geometry.covers_polygon("_patch", "rings")} END"""
     pairs = boxed.join(patches.hint("merge"), ["_key", "_window"]).where(covered)
-    return pairs.drop("rings", "_key", "_window", "_outer_box", "_shape", "_patch")
+    return pairs.drop("rings", "_key", "_window", "_inner_shape", "_outer_box", "_shape", "_patch")
 
 
 def boxes_meeting(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
@@ -115,6 +116,13 @@ def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
     )
 
 
+def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
+    """Drop repeated rows, telling their rings apart by a hash that stays as a column."""
+    key = [fingerprint, *(name for name in polygons.columns if name != "rings")]
+    shaped = polygons.where("rings IS NOT NULL")
+    return shaped.selectExpr("*", f"xxhash64(rings) AS {fingerprint}").dropDuplicates(key)
+
+
 def _point_patches(points: DataFrame, polygons: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The points with the ``_key`` of their square, and the patches for the points of each square."""
     column, row = (f"floor({axis} / {grid.WIDTHS[0]}D)" for axis in "xy")
@@ -138,10 +146,9 @@ def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: b
     columns from the polygon's bottom row up, and a window looks only at the row that it starts in.
     """
     owner = [name for name in polygons.columns if name != "rings"] + ["_shape"]
-    distinct = polygons.selectExpr("*", "xxhash64(rings) AS _shape").dropDuplicates(owner)
     span = Box.around("edge")
     edges = grid.in_cells(
-        edge_rows(with_bounds(distinct, "_outer_box"), oriented),
+        edge_rows(with_bounds(_distinct(polygons, "_shape"), "_outer_box"), oriented),
         span._replace(min_y=_OUTER.min_y),
         grid.level_of(_OUTER),
     )

@@ -30,6 +30,11 @@ def polygons_within_zones(spark: SparkSession, folder: str) -> DataFrame:
     return inside.select("zone_id", "osm_id", "part_no", "is_strict")
 
 
+def building_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Which points of interest lie inside which buildings."""
+    return landuse.building_points(*load_all(spark, folder, POLYGONS, POINTS))
+
+
 def building_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of points of interest inside every building."""
     counted = landuse.building_poi_counts(*load_all(spark, folder, POLYGONS, POINTS))
@@ -52,6 +57,16 @@ def nested_outdoor_features(spark: SparkSession, folder: str) -> DataFrame:
     return landuse.outdoor_nesting(*load_all(spark, folder, ZONES, POLYGONS))
 
 
+def nested_outdoor_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of each small zone's outdoor features hides which other one."""
+    return landuse.nested_pairs(*load_all(spark, folder, ZONES, POLYGONS))
+
+
+def outermost_outdoor_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The outdoor features that make up each small zone's outdoor area."""
+    return landuse.outermost_features(*load_all(spark, folder, ZONES, POLYGONS))
+
+
 def outdoor_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Each small zone's outdoor area, without the nested features."""
     return landuse.outdoor_areas(*load_all(spark, folder, ZONES, POLYGONS))
@@ -78,6 +93,11 @@ def zone_ratios_custom_tags(spark: SparkSession, folder: str, tags: TagLists = R
     )
 
 
+def unrated_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The small zones that the map step cannot rate, and what each of them lacks."""
+    return landuse.unrated_zones(*load_all(spark, folder, ZONES, POLYGONS, POINTS))
+
+
 def zone_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """The administrative divisions inside the stored zones, and inside those in turn."""
     return hierarchy.zone_hierarchy(*load_all(spark, folder, ZONES, POLYGONS))
@@ -115,7 +135,8 @@ def outdoor_cover(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The zone of every report by its coordinates, against the zone that the app set."""
-    return placement.locate_reports(*load_all(spark, folder, REPORTS, ZONES, POLYGONS))
+    located = placement.locate_reports(*load_all(spark, folder, REPORTS, ZONES, POLYGONS))
+    return located.select("id", "located_zone_id", "verdict")
 
 
 def stay_surroundings(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ _SMALL_SHAPES = "FROM polygons WHERE osm_id IN (SELECT osm_id FROM zones WHERE N
 _BUILDINGS = "FROM polygons WHERE building IS NOT NULL"
 _OUTDOOR = "FROM features WHERE is_outdoor"
 _SPOTS = """
-    SELECT row_number() OVER () AS id, x, y FROM points
+    SELECT row_number() OVER () AS id, osm_id AS point_id, x, y FROM points
     WHERE coalesce(amenity, shop, leisure, office, tourism, sport, religion, historic) IS NOT NULL"""
 
 POLYGON_CLASSES_SQL = _tagged(
@@ -157,6 +157,12 @@ FROM zones z JOIN ({_within("FROM polygons", _ZONE_SHAPES)}) w ON z.osm_id = w.o
 GROUP BY ALL
 """
 
+BUILDING_POINTS_SQL = f"""
+WITH spots AS MATERIALIZED ({_SPOTS})
+SELECT DISTINCT osm_id, part_no, point_id, x, y
+FROM ({_inside("FROM spots", _BUILDINGS)}) JOIN spots USING (id)
+"""
+
 BUILDING_POI_COUNTS_SQL = f"""
 SELECT osm_id, part_no, count(id) AS poi_count
 FROM ({_BUILDINGS}) LEFT JOIN ({_inside(_SPOTS, _BUILDINGS)}) USING (osm_id, part_no)
@@ -189,8 +195,8 @@ LEFT JOIN (
 """
 INDOOR_AREAS_SQL = _tagged(_INDOOR)
 
-_NESTING = f"""
-WITH members AS MATERIALIZED (
+_NESTS = f"""
+members AS MATERIALIZED (
     SELECT DISTINCT zone_id, osm_id, part_no
     FROM {_SMALL} JOIN ({_within(_OUTDOOR, _SMALL_SHAPES)}) USING (outer_id) WHERE is_strict),
 nests AS MATERIALIZED (
@@ -198,6 +204,18 @@ nests AS MATERIALIZED (
     JOIN members m USING (osm_id, part_no)
     JOIN members o ON o.zone_id = m.zone_id AND o.osm_id = outer_id AND o.part_no = outer_part
     WHERE is_strict)
+"""
+
+NESTED_OUTDOOR_PAIRS_SQL = _tagged(f"""
+WITH {_NESTS}
+SELECT m.zone_id, m.osm_id AS parent_osm_id, m.part_no AS parent_part_no, way_area AS parent_area,
+    n.osm_id AS child_osm_id, n.part_no AS child_part_no
+FROM members m JOIN polygons USING (osm_id, part_no)
+LEFT JOIN nests n ON n.zone_id = m.zone_id AND outer_id = m.osm_id AND outer_part = m.part_no
+""")
+
+_NESTING = f"""
+WITH {_NESTS}
 SELECT *, max(containers) OVER (PARTITION BY zone_id, osm_id) = 0 AS is_outermost
 FROM (
     SELECT *,
@@ -209,12 +227,16 @@ FROM (
 """
 NESTED_OUTDOOR_FEATURES_SQL = _tagged(_NESTING)
 
+_OUTERMOST = f"""
+SELECT zone_id, osm_id, max(way_area) AS way_area
+FROM ({_NESTING}) JOIN polygons USING (osm_id, part_no)
+WHERE is_outermost GROUP BY ALL
+"""
+OUTERMOST_OUTDOOR_FEATURES_SQL = _tagged(_OUTERMOST)
+
 _OUTDOOR_AREAS = f"""
-SELECT zone_id, count(osm_id) AS features, fsum(largest) AS outdoor_area
-FROM {_SMALL} LEFT JOIN (
-    SELECT zone_id, osm_id, max(way_area) AS largest
-    FROM ({_NESTING}) JOIN polygons USING (osm_id, part_no)
-    WHERE is_outermost GROUP BY ALL) USING (zone_id)
+SELECT zone_id, count(osm_id) AS features, fsum(way_area) AS outdoor_area
+FROM {_SMALL} LEFT JOIN ({_OUTERMOST}) USING (zone_id)
 GROUP BY zone_id
 """
 OUTDOOR_AREAS_SQL = _tagged(_OUTDOOR_AREAS)
@@ -239,6 +261,16 @@ SELECT zone_id, a.ratio AS default_ratio, b.ratio AS custom_ratio
 FROM ({ZONE_RATIOS_SQL}) a JOIN ({_tagged(_PAIRED_RATIOS, REPAIRED_TAGS)}) b USING (zone_id)
 """
 
+UNRATED_ZONES_SQL = f"""
+SELECT zone_id, CASE WHEN pieces = 0 THEN 'no_shape' WHEN houses = 0 THEN 'no_houses'
+    WHEN commercials = 0 THEN 'no_businesses' WHEN features = 0 THEN 'no_open_ground'
+    ELSE 'no_areas' END AS reason, zones.ratio AS stored_ratio
+FROM zones JOIN ({ZONE_RATIOS_SQL}) fresh USING (zone_id)
+JOIN ({ZONE_GEOMETRIES_SQL}) USING (zone_id)
+JOIN ({INDOOR_AREAS_SQL}) USING (zone_id) JOIN ({OUTDOOR_AREAS_SQL}) USING (zone_id)
+WHERE fresh.ratio IS NULL
+"""
+
 _POSSIBLE_PARENTS = """FROM polygons WHERE osm_id IN (
     SELECT osm_id FROM zones UNION SELECT osm_id FROM features WHERE is_division)"""
 ZONE_HIERARCHY_SQL = _tagged(f"""

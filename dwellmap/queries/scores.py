@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.operators import borders, estimates, habits, score_history, scores, stays
-from dwellmap.rules import DAILY_SCORES
+from dwellmap.operators import borders, estimates, habits, placement, score_history, scores, stays
+from dwellmap.primitives.scratch import materialize
+from dwellmap.rules import DAILY_SCORES, WORST_SCORE, ScoreRules
 from dwellmap.sources.parquet import load, load_all
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import POLYGONS, REPORTS, SCORE_LOG, ZONE_EDGES, ZONE_FACTORS, ZONES, Table
@@ -18,6 +19,12 @@ def zone_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.zone_scores(*load_all(spark, folder, REPORTS, ZONES)).select("zone_id", "score")
 
 
+def zone_scores_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's score from 0 to 10 over all stays, in which every user counts."""
+    rules = ScoreRules(per_user=True, cap=WORST_SCORE)
+    return scores.zone_scores(*load_all(spark, folder, REPORTS, ZONES), rules).drop("ratio")
+
+
 def daily_zone_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A score from 0 to 10 per zone and day, in which every user counts."""
     return scores.zone_scores(*load_all(spark, folder, REPORTS, ZONES), DAILY_SCORES).drop("ratio")
@@ -28,6 +35,12 @@ def stay_weights(spark: SparkSession, folder: str) -> DataFrame:
     return scores.stay_weights(stays.stay_counts(load(spark, folder, REPORTS)))
 
 
+def zone_weight_tally(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct weights that each zone's score sums, and how many users share each."""
+    tally = scores.tally_reports(load(spark, folder, REPORTS))
+    return tally.selectExpr("zone_id", "hundredths / 100 AS weight", "users")
+
+
 def score_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """All zones' scores under sixteen settings of the constants."""
     return scores.parameter_sweep(*load_all(spark, folder, REPORTS, ZONES))
@@ -44,6 +57,13 @@ def scores_with_factors(spark: SparkSession, folder: str) -> DataFrame:
     return scores.scores_with_factors(*load_all(spark, folder, REPORTS, ZONES, ZONE_FACTORS))
 
 
+def scores_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's score once the reports with a missing or wrong zone are placed by coordinates."""
+    reports, zones, polygons = load_all(spark, folder, REPORTS, ZONES, POLYGONS)
+    located = materialize(placement.with_located_zones(reports, zones, polygons))
+    return scores.zone_scores(located, zones).drop("ratio")
+
+
 def rolled_up_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Scores for towns and provinces, from the zones linked below them."""
     reports, zones, edges = load_all(spark, folder, REPORTS, ZONES, ZONE_EDGES)

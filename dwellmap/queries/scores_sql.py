@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from dwellmap.queries.maps_sql import VALID_LINKS_SQL, ZONE_ADJACENCY_SQL, over
+from dwellmap.queries.maps_sql import LOCATE_REPORTS_SQL, VALID_LINKS_SQL, ZONE_ADJACENCY_SQL, over
 from dwellmap.queries.reports_sql import (
     RUN_LENGTHS_SQL,
     STAY_REPORTS_SQL,
@@ -32,6 +32,19 @@ STAY_WEIGHTS_SQL = f"SELECT * EXCLUDE (hundredths), hundredths / 100 AS weight F
 ZONE_SCORES_WITH_USERS_SQL = _scores()
 ZONE_SCORES_SQL = f"SELECT zone_id, score FROM ({ZONE_SCORES_WITH_USERS_SQL})"
 
+ZONE_SCORES_PER_USER_SQL = f"SELECT * REPLACE ({_CAPPED} AS score) FROM ({_scores(per_user=True)})"
+
+ZONE_WEIGHT_TALLY_SQL = f"""
+SELECT zone_id, weight, count(*) AS users FROM ({STAY_WEIGHTS_SQL}) GROUP BY ALL
+"""
+
+_LOCATED_REPORTS = f"""
+SELECT id, user_id, ts,
+    CASE WHEN verdict IN ('filled', 'moved') THEN located_zone_id ELSE zone_id END AS zone_id
+FROM reports JOIN ({LOCATE_REPORTS_SQL}) USING (id)
+"""
+SCORES_BY_POSITION_SQL = over(ZONE_SCORES_WITH_USERS_SQL, reports=_LOCATED_REPORTS)
+
 # Scoring by day is scoring users who each exist for one day only.
 _ONE_DAY_USERS = """
     SELECT * REPLACE ({'id': user_id, 'day': ts::DATE} AS user_id) FROM reports WHERE ts IS NOT NULL"""

@@ -37,11 +37,3 @@ class Files:
             stream.write(text.encode())
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer created {target.toString()}")
-
-    def remove(self) -> None:
-        """Remove the folder. Only for scratch folders that this application made itself."""
-        self._system.delete(self._folder, True)
-
-    def remove_at_exit(self) -> None:
-        """Like ``remove``, but when the application ends."""
-        self._system.deleteOnExit(self._folder)

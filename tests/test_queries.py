@@ -21,11 +21,14 @@ from tests.support import assert_same_rows, data_folder, run_sql, tiny_slices, w
 
 EXPECTED = {
     scores.zone_scores: scores_sql.ZONE_SCORES_SQL,
+    scores.zone_scores_per_user: scores_sql.ZONE_SCORES_PER_USER_SQL,
     scores.daily_zone_scores: scores_sql.DAILY_ZONE_SCORES_SQL,
     scores.stay_weights: scores_sql.STAY_WEIGHTS_SQL,
+    scores.zone_weight_tally: scores_sql.ZONE_WEIGHT_TALLY_SQL,
     scores.score_parameter_sweep: scores_sql.SCORE_PARAMETER_SWEEP_SQL,
     scores.scores_without_home: scores_sql.SCORES_WITHOUT_HOME_SQL,
     scores.scores_with_factors: scores_sql.SCORES_WITH_FACTORS_SQL,
+    scores.scores_by_position: scores_sql.SCORES_BY_POSITION_SQL,
     scores.rolled_up_scores: scores_sql.ROLLED_UP_SCORES_SQL,
     scores.score_trends: scores_sql.SCORE_TRENDS_SQL,
     scores.high_score_spells: scores_sql.HIGH_SCORE_SPELLS_SQL,
@@ -47,14 +50,18 @@ EXPECTED = {
     maps.polygon_classes: maps_sql.POLYGON_CLASSES_SQL,
     maps.zone_geometries: maps_sql.ZONE_GEOMETRIES_SQL,
     maps.polygons_within_zones: maps_sql.POLYGONS_WITHIN_ZONES_SQL,
+    maps.building_points: maps_sql.BUILDING_POINTS_SQL,
     maps.building_poi_counts: maps_sql.BUILDING_POI_COUNTS_SQL,
     maps.classify_buildings: maps_sql.CLASSIFY_BUILDINGS_SQL,
     maps.indoor_areas: maps_sql.INDOOR_AREAS_SQL,
     maps.nested_outdoor_features: maps_sql.NESTED_OUTDOOR_FEATURES_SQL,
+    maps.nested_outdoor_pairs: maps_sql.NESTED_OUTDOOR_PAIRS_SQL,
+    maps.outermost_outdoor_features: maps_sql.OUTERMOST_OUTDOOR_FEATURES_SQL,
     maps.outdoor_areas: maps_sql.OUTDOOR_AREAS_SQL,
     maps.zone_ratios: maps_sql.ZONE_RATIOS_SQL,
     maps.zone_ratios_plain: maps_sql.ZONE_RATIOS_PLAIN_SQL,
     maps.zone_ratios_custom_tags: maps_sql.ZONE_RATIOS_CUSTOM_TAGS_SQL,
+    maps.unrated_zones: maps_sql.UNRATED_ZONES_SQL,
     maps.zone_hierarchy: maps_sql.ZONE_HIERARCHY_SQL,
     maps.zone_link_closure: maps_sql.ZONE_LINK_CLOSURE_SQL,
     maps.zone_adjacency: maps_sql.ZONE_ADJACENCY_SQL,
