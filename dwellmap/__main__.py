@@ -54,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--plain-areas", action="store_true", help="rate zones by true area totals")
     job.add_argument("--repaired-tags", action="store_true", help="use the corrected tag lists")
     for kind in ("outdoor", "commercial", "house"):
-        job.add_argument(f"--{kind}-weight", type=float, default=getattr(RatioRules, f"{kind}_weight"))
+        job.add_argument(
+            f"--{kind}-weight", type=float, default=getattr(RatioRules, f"{kind}_weight")
+        )
 
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_query)
@@ -76,11 +78,17 @@ def _analyze(arguments: argparse.Namespace) -> None:
             REPAIRED_TAGS if arguments.repaired_tags else TagLists(),
         ),
         score_rules=ScoreRules(
-            arguments.min_reports, arguments.exponent, arguments.per_user, arguments.daily, arguments.cap
+            arguments.min_reports,
+            arguments.exponent,
+            arguments.per_user,
+            arguments.daily,
+            arguments.cap,
         ),
         log_mode=arguments.log_mode,
     )
-    run = replace(run, run_id=arguments.run_id or run.run_id, run_date=arguments.run_date or run.run_date)
+    run = replace(
+        run, run_id=arguments.run_id or run.run_id, run_date=arguments.run_date or run.run_date
+    )
     print(f"run {run.run_id} for {run.run_date}", flush=True)
     spark = build_session()
     logged = analyze(ParquetFolder(spark, arguments.tables), Store(spark, arguments.store), run)

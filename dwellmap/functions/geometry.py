@@ -43,17 +43,27 @@ class Box(NamedTuple):
         xs, ys = f"({edge}.x1, {edge}.x2)", f"({edge}.y1, {edge}.y2)"
         return cls(f"least{xs}", f"least{ys}", f"greatest{xs}", f"greatest{ys}")
 
+    @classmethod
+    def at(cls, x: str, y: str) -> Box:
+        """The box of a single point."""
+        return cls(x, y, x, y)
+
     def as_struct(self) -> str:
+        """The box as one value, which ``of`` takes apart again."""
         return record(**self._asdict())
 
-    def longer_side(self) -> str:
-        return f"greatest({self.max_x} - {self.min_x}, {self.max_y} - {self.min_y})"
+    def over_rows(self) -> Box:
+        """The aggregate that bounds this box of every row in a group."""
+        west, south, east, north = self
+        return Box(f"min({west})", f"min({south})", f"max({east})", f"max({north})")
 
     def meets(self, other: Box) -> str:
+        """Whether the two boxes share a point."""
         return f"""({self.min_x} <= {other.max_x} AND {other.min_x} <= {self.max_x}
             AND {self.min_y} <= {other.max_y} AND {other.min_y} <= {self.max_y})"""
 
     def holds(self, other: Box) -> str:
+        """Whether no point of the other box is outside this one."""
         return f"""({self.min_x} <= {other.min_x} AND {other.max_x} <= {self.max_x}
             AND {self.min_y} <= {other.min_y} AND {other.max_y} <= {self.max_y})"""
 
@@ -80,6 +90,12 @@ def area(rings: str) -> str:
     return f"aggregate({parts}, 0D, (total, part) -> total + part)"
 
 
+def length(ring: str) -> str:
+    """The distance around a ring."""
+    step = f"hypot({ring}[i].x - {ring}[i - 1].x, {ring}[i].y - {ring}[i - 1].y)"
+    return f"aggregate(sequence(1, size({ring}) - 1), 0D, (total, i) -> total + {step})"
+
+
 def oriented(rings: str) -> str:
     """The rings with the shell running counterclockwise and the holes clockwise."""
     is_right = f"({signed_area('ring')} > 0D) = (n = 0)"
@@ -102,7 +118,7 @@ def _segments(path: str, hole: str = "false") -> str:
 
 
 def side(e: str, x: str, y: str) -> str:
-    """Positive if the point is left of the line through edge ``e``, negative if right, else zero."""
+    """Positive if the point is left of the edge's line, negative if right, and zero on it."""
     return f"(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"
 
 
@@ -178,12 +194,12 @@ def _encloses_middle(patch: str, piece: str) -> str:
 
 
 def covers_polygon(patch: str, rings: str) -> str:
-    """Whether no point of ``rings``, which lie in the patch's window, is outside the patch's polygon.
+    """Whether no point of ``rings``, which lie in the patch's window, is outside its polygon.
 
     No two edges may cross. Then each edge falls into pieces between the points where it touches the
-    border, and a piece must either be inside or run along the border with both interiors on the same
-    side. An edge clear of the border is inside if its neighbours are, so there the first vertex of
-    each ring decides. Last, the shape must not surround a hole.
+    border, and a piece must either be inside or run along the border with both interiors on the
+    same side. An edge clear of the border is inside if its neighbours are, so there the first
+    vertex of each ring decides. Last, the shape must not surround a hole.
     """
     same_way = "(b.x2 - b.x1) * (e.x2 - e.x1) + (b.y2 - b.y1) * (e.y2 - e.y1) > 0D"
     piece_is_covered = f"""coalesce(
@@ -199,14 +215,19 @@ def covers_polygon(patch: str, rings: str) -> str:
         size({_edges_along("piece", "shape.edges")}) = 0
         AND {_encloses_middle("shape", "piece")})"""
     # Edges that both outlines have, as neighbours along a border mostly do, need no look at all.
-    is_clear = let("span", Box.around("e").as_struct(), f"NOT exists(rest, m -> {_near('m', 'span')})")
+    is_clear = let(
+        "span", Box.around("e").as_struct(), f"NOT exists(rest, m -> {_near('m', 'span')})"
+    )
     rest_is_covered = let(
         "rest",
         f"array_except({patch}.edges, shape.edges)",
-        f"""forall(shape.edges, e -> array_contains({patch}.edges, e) OR {is_clear} OR {edge_is_covered})
+        f"""forall(shape.edges, e ->
+            array_contains({patch}.edges, e) OR {is_clear} OR {edge_is_covered})
         AND NOT exists(rest, h -> h.hole AND {runs_through_shape})""",
     )
-    outline_is_covered = let("shape", record(edges=edges(rings), east="double('inf')", odd="false"), rest_is_covered)
+    outline_is_covered = let(
+        "shape", record(edges=edges(rings), east="double('inf')", odd="false"), rest_is_covered
+    )
     start = ("r[0].x", "r[0].y")
     starts_inside = f"{_encloses(patch, *start)} OR {_on_border(patch, *start)}"
     return f"(forall({rings}, r -> {starts_inside}) AND {outline_is_covered})"

@@ -1,4 +1,4 @@
-"""What map tags mean. The predicates are plain comparisons, so they reach Parquet and JDBC scans."""
+"""What map tags mean, as plain comparisons that Spark can push down to a scan."""
 
 from __future__ import annotations
 

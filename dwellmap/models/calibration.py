@@ -11,23 +11,18 @@ from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.operators.contacts import encounters
 from dwellmap.operators.scores import swept_weights
 from dwellmap.primitives.scratch import materialize
-from dwellmap.rules import ContactRules
 
 CLASSES = ("outdoor", "commercial", "house")
 _SETTING = ["min_reports", "exponent", "per_user"]
-
-
-def contact_risk(reports: DataFrame, zones: DataFrame, rules: ContactRules = ContactRules()) -> DataFrame:
-    """A stand-in ``risk`` where no case counts exist: the users who had an encounter in each zone."""
-    involved = encounters(reports, rules).selectExpr("zone_id", "explode(array(user_a, user_b)) AS user_id")
-    counts = involved.groupBy("zone_id").agg(F.expr("double(count(DISTINCT user_id)) AS risk"))
-    return zones.select("zone_id").join(counts, "zone_id", "left").fillna(0, ["risk"])
+_FIT = pa.schema(
+    zip([*_SETTING, "weights"], [pa.int32(), pa.float64(), pa.bool_(), pa.list_(pa.float64())])
+)
 
 
 def calibrate(
@@ -39,8 +34,8 @@ def calibrate(
 ) -> DataFrame:
     """Per setting, the best non-negative class weights and the errors that they leave.
 
-    ``areas`` is the result of ``zone_ratios``, and ``risk`` has a ``zone_id`` and a ``risk``. The row
-    with the lowest ``held_out_error`` is the recommendation. Errors are root mean squares.
+    ``areas`` is the result of ``zone_ratios``, and ``risk`` has a ``zone_id`` and a ``risk``. The
+    row with the lowest ``held_out_error`` is the recommendation. Errors are root mean squares.
     """
     total = " + ".join(f"double({name}_area)" for name in CLASSES)
     terms = ", ".join(f"hundredths / 100 * {name}_area / ({total})" for name in CLASSES)
@@ -48,7 +43,9 @@ def calibrate(
         swept_weights(reports, thresholds, exponents)
         .join(areas.where(f"{total} > 0"), "zone_id")
         .join(risk.where("risk IS NOT NULL"), "zone_id")
-        .selectExpr(*_SETTING, f"array({terms}) AS terms", "risk", "pmod(hash(zone_id), 5) = 0 AS held_out")
+        .selectExpr(
+            *_SETTING, f"array({terms}) AS terms", "risk", "pmod(hash(zone_id), 5) = 0 AS held_out"
+        )
     )
     size = range(len(CLASSES))
     products = ", ".join(f"sum(terms[{i}] * terms[{j}])" for i, j in product(size, size))
@@ -58,10 +55,12 @@ def calibrate(
         .groupBy(*_SETTING)
         .agg(F.expr(f"array({products}) AS products"), F.expr(f"array({targets}) AS targets"))
     )
-    weights = reports.sparkSession.createDataFrame(
-        [(*row[:3], _non_negative_fit(row.products, row.targets)) for row in moments.collect()],
-        "min_reports int, exponent double, per_user boolean, weights array<double>",
-    )
+    # One row per setting.
+    fits = [
+        {**row.asDict(), "weights": _non_negative_fit(row.products, row.targets)}
+        for row in moments.collect()
+    ]
+    weights = reports.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _FIT))
     squared_error = f"pow({' + '.join(f'terms[{i}] * weights[{i}]' for i in size)} - risk, 2)"
     return (
         cases.join(F.broadcast(weights), _SETTING)
@@ -76,7 +75,7 @@ def calibrate(
 
 
 def _non_negative_fit(products: list[float], targets: list[float]) -> list[float]:
-    """Least squares without negative weights, by trying each set of weights that may be positive."""
+    """Least squares without negative weights, by trying each set that may be positive."""
     wanted = np.array(targets)
     gram = np.array(products).reshape(len(wanted), -1)
     feasible = []

@@ -36,12 +36,16 @@ def detect_false_reporters(
         "jump": f"speed > {_MARGIN * top_speed}D",
         "frozen": "gap > 0 AND speed = 0",
     }
-    shares = (f"count_if({shown[name]}) / greatest(count(gap), 1) AS {name}_share" for name in SYMPTOMS)
+    shares = (
+        f"count_if({shown[name]}) / greatest(count(gap), 1) AS {name}_share" for name in SYMPTOMS
+    )
     profiles = materialize(
         steps.groupBy("user_id").agg(F.expr("count(*) AS reports"), *map(F.expr, shares))
     )
     usual_rates = profiles.selectExpr(*(f"avg({name}_share)" for name in SYMPTOMS)).first()
-    findings = [_finding(name, rate, min_share) for name, rate in zip(SYMPTOMS, usual_rates, strict=True)]
+    findings = [
+        _finding(name, rate, min_share) for name, rate in zip(SYMPTOMS, usual_rates, strict=True)
+    ]
     is_flagged = F.col("worst.suspicion") >= min_suspicion
     return (
         profiles.withColumn("worst", F.greatest(*findings))
@@ -57,7 +61,7 @@ def detect_false_reporters(
 
 
 def _steps(reports: DataFrame) -> DataFrame:
-    """Each report's ``gap`` in seconds since the one before, and the ``speed`` if both have a fix."""
+    """Each report's ``gap`` in seconds since the last, and the ``speed`` if both have a fix."""
 
     def step(window: WindowSpec) -> dict[str, Column]:
         gap = times.seconds_between(F.lag("ts").over(window), F.col("ts"))
@@ -76,7 +80,8 @@ def _norms(steps: DataFrame) -> tuple[float, float]:
         F.expr("percentile_approx(gap, 0.5, 100) AS gap"),
         F.expr("percentile_approx(speed, 0.99, 1000) AS speed"),
     )
-    gap, speed = per_user.selectExpr("percentile_approx(gap, 0.5)", "percentile_approx(speed, 0.9)").first()
+    typical = per_user.selectExpr("percentile_approx(gap, 0.5)", "percentile_approx(speed, 0.9)")
+    gap, speed = typical.first()
     return float(gap or 0), float(speed or 0)
 
 

@@ -1,7 +1,7 @@
 """Forecasting each zone's score: a recent level times a weekday pattern.
 
-Every zone has its own level and pattern, fitted by grouped aggregates. How fast the level forgets is
-learned once for all zones, by forecasting the last known week with several half-lives.
+Every zone has its own level and pattern, fitted by grouped aggregates. How fast the level forgets
+is learned once for all zones, by forecasting the last known week with several half-lives.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ _PRIOR_WEEKS = 3
 
 
 def forecast_scores(history: DataFrame, first_day: date, days: int = 7) -> DataFrame:
-    """A ``forecast`` for ``days`` from ``first_day`` on, for each zone with an earlier day score."""
+    """A ``forecast`` for ``days`` from ``first_day`` on, for each zone scored before then."""
     known = history.where(F.col("score_date") < str(first_day))
     trial = _project(known, first_day - timedelta(days), days, HALF_LIVES)
     errors = (
@@ -46,7 +46,9 @@ def backtest(score_log: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def _project(history: DataFrame, first_day: date, days: int, half_lives: Sequence[float]) -> DataFrame:
+def _project(
+    history: DataFrame, first_day: date, days: int, half_lives: Sequence[float]
+) -> DataFrame:
     past = history.where(F.col("score_date") < str(first_day)).selectExpr(
         "zone_id",
         "score",
@@ -56,7 +58,8 @@ def _project(history: DataFrame, first_day: date, days: int, half_lives: Sequenc
     )
     pooled = dict(past.groupBy("weekday").avg("relative").collect())
     factors = ", ".join(
-        f"""(sum(IF(weekday = {day}, coalesce(relative, 1), 0)) + {_PRIOR_WEEKS * (pooled.get(day) or 1)}D)
+        f"""(sum(IF(weekday = {day}, coalesce(relative, 1), 0))
+            + {_PRIOR_WEEKS * (pooled.get(day) or 1)}D)
         / (count_if(weekday = {day}) + {_PRIOR_WEEKS})"""
         for day in range(7)
     )

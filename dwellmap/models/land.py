@@ -16,6 +16,7 @@ from dwellmap.functions import geometry
 from dwellmap.functions.tags import is_residential
 from dwellmap.operators import landuse
 from dwellmap.operators.zones import small_zones, zone_shapes
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import RatioRules, TagLists
 
@@ -35,7 +36,6 @@ def predict_building_use(
     ``label`` is 0 for a residential tag, 1 for a clearly commercial one, and otherwise null. The
     forest sees a building's shape, the points inside it and the block around it, but no tag or id.
     """
-    perimeter = f"aggregate({geometry.edges('rings')}, 0D, (sum, e) -> sum + hypot(e.x2 - e.x1, e.y2 - e.y1))"
     label = F.when(is_residential(tags), 0).when(F.col("building").isin(*COMMERCIAL_BUILDINGS), 1)
     buildings = materialize(
         landuse.building_poi_counts(polygons.where("rings IS NOT NULL"), points, tags)
@@ -47,7 +47,7 @@ def predict_building_use(
             _HELD_OUT,
             "poi_count",
             f"abs({geometry.area('rings')}) AS area",
-            f"{perimeter} AS perimeter",
+            f"{geometry.length('rings[0]')} AS perimeter",
             "size(flatten(rings)) AS vertices",
             *(f"floor(rings[0][0].{axis} / {_BLOCK_METRES}) AS block_{axis}" for axis in "xy"),
         )
@@ -66,7 +66,8 @@ def predict_building_use(
         "block_size",
         "block_shops",
     )
-    described = materialize(buildings.join(blocks, ["block_x", "block_y"])).withColumn("features", features)
+    described = materialize(join_totals(buildings, blocks, ["block_x", "block_y"]))
+    described = described.withColumn("features", features)
     training = described.where("label IS NOT NULL AND NOT held_out")
     examples, businesses = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < businesses < examples:
@@ -83,7 +84,8 @@ def estimate_ratios(
 ) -> DataFrame:
     """An ``estimate`` of the ratio of every small zone with a shape, by ridge regression.
 
-    It learns the ``stored_ratio`` from what the map shows in a zone, and needs no class to be present.
+    It learns the ``stored_ratio`` from what the map shows in a zone, and needs no class to be
+    present.
     """
     described = materialize(_land_measures(zones, polygons, points, rules))
     weights = (rules.outdoor_weight, rules.commercial_weight, rules.house_weight)
@@ -110,13 +112,19 @@ def estimate_ratios(
     return predicted.select("zone_id", "stored_ratio", "held_out", estimate.alias("estimate"))
 
 
-def _land_measures(zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules) -> DataFrame:
+def _land_measures(
+    zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules
+) -> DataFrame:
     small = small_zones(zones)
     (areas,) = landuse.class_areas(small, polygons, points, rules.tags)
     ground = zone_shapes(small, polygons).groupBy("zone_osm_id")
     ratios = {
-        "paired_ratio": landuse.weighted_ratio("outdoor_area", "commercial_area", "house_area", rules),
-        "plain_ratio": landuse.weighted_ratio("outdoor_area", "commercial_total", "house_total", rules),
+        "paired_ratio": landuse.weighted_ratio(
+            "outdoor_area", "commercial_area", "house_area", rules
+        ),
+        "plain_ratio": landuse.weighted_ratio(
+            "outdoor_area", "commercial_total", "house_total", rules
+        ),
     }
     return (
         small.selectExpr("zone_id", "osm_id AS zone_osm_id", "ratio AS stored_ratio", _HELD_OUT)

@@ -21,19 +21,23 @@ CROWD_VOTES = 1.0
 
 def with_origins(moves: DataFrame) -> DataFrame:
     """Add ``came_from``, the zone in which the user's previous move began."""
-    timeline = user_timeline(materialize(moves.select("id", "user_id", "ts", "from_zone", "to_zone")))
+    timeline = user_timeline(
+        materialize(moves.select("id", "user_id", "ts", "from_zone", "to_zone"))
+    )
     return timeline.with_neighbours(1, lambda w: {"came_from": F.lag("from_zone").over(w)}).rows
 
 
 def predict_next_zone(training: DataFrame, departures: DataFrame) -> DataFrame:
     """Add the ``predicted_zone`` to the departures from zones that some training move leaves too.
 
-    Departures need an ``id``, ``user_id``, ``from_zone`` and ``came_from``. Only the favourite of the
-    user, that of the crowd and the way back can win, so a departure meets three rows at most.
+    Departures need an ``id``, ``user_id``, ``from_zone`` and ``came_from``. Only the favourite of
+    the user, that of the crowd and the way back can win, so a departure meets three rows at most.
     """
     route = ["from_zone", "choice"]
     own = materialize(
-        training.groupBy("user_id", "from_zone", F.expr("to_zone AS choice")).agg(F.expr("count(*) AS moves"))
+        training.groupBy("user_id", "from_zone", F.expr("to_zone AS choice")).agg(
+            F.expr("count(*) AS moves")
+        )
     )
     crowd = own.groupBy(*route).agg(F.expr("sum(moves) AS moves"))
     crowd = crowd.selectExpr(

@@ -47,7 +47,7 @@ def _regions(ties: DataFrame) -> DataFrame:
 
 
 def _mergers(ties: DataFrame, min_containment: float) -> DataFrame:
-    """The partner of each leaky region. Dividing by its size keeps a hub from swallowing them all."""
+    """Each leaky region's partner. Dividing by its size keeps a hub from swallowing them all."""
     regions = _regions(ties)
     leaky = regions.where(F.col("containment") < min_containment)
     return (

@@ -45,7 +45,7 @@ LINKED_TABLES = [REPORTS, APP_USERS, ZONES, ZONE_EDGES, SCORE_LOG, POLYGONS]
 
 
 def orphan_rows(tables: dict[Table, DataFrame]) -> DataFrame:
-    """The ``row_key`` of each row that points at nothing, with the broken ``reference`` and ``value``."""
+    """The ``row_key``, ``reference`` and ``value`` of each row that points at nothing."""
 
     def orphans(key: ForeignKey) -> DataFrame:
         pointers = tables[key.table].selectExpr(
@@ -72,7 +72,7 @@ def orphan_summary(tables: dict[Table, DataFrame], orphans: DataFrame) -> DataFr
 
 
 def polygon_area_problems(polygons: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """Polygons without a shape or a stored area, or whose two areas differ by over ``tolerance``."""
+    """Polygons that lack a shape or a stored area, or whose two areas disagree."""
     problem = f"""CASE
         WHEN rings IS NULL THEN 'no_shape'
         WHEN way_area IS NULL THEN 'no_area'

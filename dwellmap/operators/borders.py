@@ -19,7 +19,7 @@ from dwellmap.primitives.scratch import materialize
 
 
 def shared_borders(zones: DataFrame, polygons: DataFrame) -> DataFrame:
-    """The ``shared_length`` per pair of the small zones' map ids, with ``osm_a`` below ``osm_b``."""
+    """The ``shared_length`` per pair of the small zones' map ids, ``osm_a`` below ``osm_b``."""
     owned = materialize(_border_edges(shape_rows(small_zones(zones), polygons)))
     pieces = owned.join(_pieces(owned.select("edge").distinct()), "edge")
     sides = pieces.select("start", "finish", "osm_id").distinct()
@@ -39,7 +39,9 @@ def zone_adjacency(zones: DataFrame, polygons: DataFrame) -> DataFrame:
         shared_borders(zones, polygons)
         .join(small.selectExpr("osm_id AS osm_a", "zone_id AS one"), "osm_a")
         .join(small.selectExpr("osm_id AS osm_b", "zone_id AS other"), "osm_b")
-        .selectExpr("least(one, other) AS zone_a", "greatest(one, other) AS zone_b", "shared_length")
+        .selectExpr(
+            "least(one, other) AS zone_a", "greatest(one, other) AS zone_b", "shared_length"
+        )
     )
 
 
@@ -56,7 +58,7 @@ def _pieces(edges: DataFrame) -> DataFrame:
     vertices = (
         edges.selectExpr("stack(2, edge.x1, edge.y1, edge.x2, edge.y2) AS (x, y)")
         .distinct()
-        .withColumn("spot", F.expr(Box("x", "y", "x", "y").as_struct()))
+        .withColumn("spot", F.expr(Box.at("x", "y").as_struct()))
     )
     spanned = edges.withColumn("span", F.expr(Box.around("edge").as_struct()))
     return (

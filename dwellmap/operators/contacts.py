@@ -24,7 +24,11 @@ def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> Data
     cells around it and only then fetches their reports, so a phone that floods one spot is never
     compared with itself.
     """
-    limits = {"x": float(rules.max_metres), "y": float(rules.max_metres), "second": rules.max_seconds}
+    limits = {
+        "x": float(rules.max_metres),
+        "y": float(rules.max_metres),
+        "second": rules.max_seconds,
+    }
 
     def cell(axis: str, shift: int = 0) -> str:
         width = _CELL_TO_LIMIT * max(limits[axis], 1)
@@ -41,9 +45,9 @@ def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> Data
         "user_id AS user_b",
         *(f"{name} AS {name}_b" for name in ("zone_id", "ts", "x", "y", "copies")),
     )
-    probes = sightings.selectExpr(
-        "*", *(f"explode(sequence({cell(axis, -1)}, {cell(axis, 1)})) AS near_{axis}" for axis in limits)
-    ).selectExpr("*", "xxhash64(zone_id, near_x, near_y, near_second) AS cell", "user_id AS user_a")
+    in_reach = (f"explode(sequence({cell(v, -1)}, {cell(v, 1)})) AS near_{v}" for v in limits)
+    probes = sightings.selectExpr("*", "user_id AS user_a", *in_reach)
+    probes = probes.withColumn("cell", F.xxhash64("zone_id", "near_x", "near_y", "near_second"))
     return (
         probes.join(residents.select("cell", "user_b").distinct().hint("merge"), "cell")
         .where("user_a < user_b")

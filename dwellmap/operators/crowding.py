@@ -16,12 +16,14 @@ from dwellmap.primitives.timeline import Running, Timeline
 
 
 def peak_crowding(timed_stays: DataFrame) -> DataFrame:
-    """Each zone's ``stays``, the ``peak`` number in progress at once, and when it was first reached.
+    """Each zone's ``stays``, the ``peak`` number in progress at once, and when that first was.
 
     A stay includes both of its ends, so stays that only touch are simultaneous.
     """
     instants = materialize(
-        timed_stays.selectExpr("zone_id", "stack(2, start_ts, true, end_ts, false) AS (ts, arrives)")
+        timed_stays.selectExpr(
+            "zone_id", "stack(2, start_ts, true, end_ts, false) AS (ts, arrives)"
+        )
         .groupBy("zone_id", "ts")
         .agg(F.expr("count_if(arrives) AS arrivals"), F.expr("count_if(NOT arrives) AS departures"))
     )
@@ -124,6 +126,6 @@ def _caught(visits: DataFrame, exposed: DataFrame) -> DataFrame:
         risky_until=Running("max", F.expr("IF(is_visitor, NULL, end_ts)")),
         risky_from=Running("min", F.expr("IF(is_visitor, NULL, start_ts)"), backward=True),
     )
-    return swept.rows.where(
-        "is_visitor AND (risky_until >= start_ts OR risky_from <= end_ts)"
-    ).selectExpr("user_id", "IF(risky_until >= start_ts, start_ts, risky_from) AS exposed_ts")
+    met = swept.rows.where("is_visitor AND (risky_until >= start_ts OR risky_from <= end_ts)")
+    first_instant = "IF(risky_until >= start_ts, start_ts, risky_from)"
+    return met.selectExpr("user_id", f"{first_instant} AS exposed_ts")

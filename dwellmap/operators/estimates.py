@@ -1,4 +1,4 @@
-"""Quick answers from sketches and samples, where bounded memory matters more than the last digit."""
+"""Quick answers from sketches and samples, in bounded memory."""
 
 from __future__ import annotations
 
@@ -24,12 +24,15 @@ def visitor_sketches(reports: DataFrame) -> DataFrame:
     return (
         placed(reports)
         .groupBy("zone_id", times.date_of("ts").alias("report_date"))
-        .agg(F.expr("count(*) AS reports"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("visitors"))
+        .agg(
+            F.expr("count(*) AS reports"),
+            F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("visitors"),
+        )
     )
 
 
 def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Merge ``visitor_sketches`` into the distinct users of the ``days`` up to each zone's dates."""
+    """Merge ``visitor_sketches`` into the distinct users of the ``days`` up to each date."""
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("zone_id", F.expr("date_add(report_date, age) AS report_date"))
@@ -42,7 +45,7 @@ def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:
 
 
 def stay_quantiles(timed_stays: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of stay lengths per zone, and under a null zone for all."""
+    """Three percentiles of the stay lengths per zone, and under a null zone of all stays."""
     quantiles = F.percentile_approx("seconds", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         timed_stays.rollup("zone_id")
@@ -59,7 +62,9 @@ def busy_spots(reports: DataFrame, side: float = 250.0, min_share: float = 0.001
     ``min_share`` of the reports. Cutting at nine tenths thus misses no square that qualifies.
     """
     cell_x, cell_y = (f"floor({axis} / {float(side)}D)" for axis in "xy")
-    squares = on_map(reports).selectExpr(f"shiftleft({cell_x}, 32) + {cell_y} + {1 << 31} AS square")
+    squares = on_map(reports).selectExpr(
+        f"shiftleft({cell_x}, 32) + {cell_y} + {1 << 31} AS square"
+    )
     most, tracked = math.ceil(1.25 / min_share), math.ceil(35 / min_share)
     shards = squares.groupBy(F.expr(f"pmod(hash(square), {_SPOT_SHARDS})")).agg(
         F.expr("count(*) AS reports"), F.expr(f"approx_top_k(square, {most}, {tracked}) AS top")

@@ -18,7 +18,7 @@ def placed(reports: DataFrame) -> DataFrame:
 
 
 def home_zones(reports: DataFrame) -> DataFrame:
-    """Each user's zone with the most night reports, and its ``share`` of all their night reports."""
+    """Each user's zone with the most night reports, and its ``share`` of all of them."""
     per_zone = (
         placed(reports)
         .where(times.is_night("ts"))
@@ -62,7 +62,7 @@ def week_profile(reports: DataFrame) -> DataFrame:
 
 
 def reporting_quality(reports: DataFrame, short_gap: int = 450, long_gap: int = 3600) -> DataFrame:
-    """Per user, how many gaps between reports are nil, short or long, and how many reports are late.
+    """Per user, the number of nil, short and long gaps between reports, and of late reports.
 
     A report is late if one that was stored before it has a later time. The exact median is cheap:
     Spark keeps a count per distinct gap, and a user's gaps cannot add up to more than the history.
@@ -85,6 +85,8 @@ def reporting_quality(reports: DataFrame, short_gap: int = 450, long_gap: int =
 
 
 def last_sightings(reports: DataFrame) -> DataFrame:
-    """Each user's latest placed report: its ``ts``, ``id`` and ``zone_id``. Works on streams too."""
-    latest = placed(reports).groupBy("user_id").agg(F.expr("max(struct(ts, id, zone_id)) AS latest"))
+    """The ``ts``, ``id`` and ``zone_id`` of each user's latest placed report, on streams too."""
+    latest = placed(reports).groupBy("user_id").agg(
+        F.expr("max(struct(ts, id, zone_id)) AS latest")
+    )
     return latest.select("user_id", "latest.*")

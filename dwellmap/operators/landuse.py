@@ -1,8 +1,8 @@
 """Land use: how much of a zone is open ground, homes or businesses, and the ratio that follows.
 
 Three independent spatial joins do all the geometry: features in zones, points of interest in
-buildings, and open ground in other open ground. They run side by side for all zones at once, and the
-rules are then plain joins and aggregates over their small results. Those are keyed by
+buildings, and open ground in other open ground. They run side by side for all zones at once, and
+the rules are then plain joins and aggregates over their small results. Those are keyed by
 ``zone_osm_id``, so copies of a zone cost nothing.
 """
 
@@ -51,10 +51,14 @@ def poi_counts(polygons: DataFrame, spots: DataFrame) -> DataFrame:
     return inside.groupBy(*_PIECE).agg(F.expr("sum(points) AS poi_count"))
 
 
-def building_points(polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """Each building with each distinct point of interest inside it, as ``point_id``, ``x``, ``y``."""
+def building_points(
+    polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
+) -> DataFrame:
+    """Each building with each distinct point of interest inside it."""
     buildings = polygons.where(tagging.is_building()).select(*_PIECE, "rings")
-    spots = points.where(tagging.is_point_of_interest(tags)).selectExpr("osm_id AS point_id", "x", "y")
+    spots = points.where(tagging.is_point_of_interest(tags)).selectExpr(
+        "osm_id AS point_id", "x", "y"
+    )
     return spatial.points_within(spots.distinct(), buildings).select(*_PIECE, *spots.columns)
 
 
@@ -113,40 +117,50 @@ def indoor_areas(
 
 
 def outdoor_areas(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The number of each small zone's outermost outdoor ``features``, and their ``outdoor_area``."""
+    """The number of each small zone's outermost ``features``, and their ``outdoor_area``."""
     totals = _outdoor_totals(*_zone_outdoors(zones, polygons, tags))
     return per_zone(small_zones(zones), totals, "left").fillna(0, ["features"])
 
 
-def outermost_features(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+def outermost_features(
+    zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()
+) -> DataFrame:
     """The outdoor features that count in each small zone, with the area of their largest piece."""
     return per_zone(small_zones(zones), _outermost(*_zone_outdoors(zones, polygons, tags)))
 
 
 def nested_pairs(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """Each small zone's outdoor features with each one inside them; the child is null if none is."""
+    """Each small zone's outdoor features with each one inside them, or with a null child."""
     outdoor, nested = _zone_outdoors(zones, polygons, tags)
     parent = ["zone_osm_id", "parent_osm_id", "parent_part_no"]
-    parents = outdoor.select(*_FEATURE, "part_no", "way_area", "shape").toDF(*parent, "parent_area", "outer_shape")
+    parents = outdoor.select(*_FEATURE, "part_no", "way_area", "shape").toDF(
+        *parent, "parent_area", "outer_shape"
+    )
     children = outdoor.selectExpr(*_SHAPE, "osm_id AS child_osm_id", "part_no AS child_part_no")
-    pairs = parents.join(nested, "outer_shape").join(children, _SHAPE).where("parent_osm_id != child_osm_id")
-    listed = parents.drop("outer_shape").join(pairs.select(*parent, "child_osm_id", "child_part_no"), parent, "left")
+    pairs = parents.join(nested, "outer_shape").join(children, _SHAPE).where(
+        "parent_osm_id != child_osm_id"
+    )
+    listed = parents.drop("outer_shape").join(
+        pairs.select(*parent, "child_osm_id", "child_part_no"), parent, "left"
+    )
     return per_zone(small_zones(zones), listed)
 
 
-def outdoor_nesting(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """Each small zone's outdoor features, with their numbers of ``containers`` and ``nested`` ones."""
+def outdoor_nesting(
+    zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()
+) -> DataFrame:
+    """Each small zone's outdoor features, counting their ``containers`` and ``nested`` ones."""
     outdoor, nested = _zone_outdoors(zones, polygons, tags)
 
     def relatives(key: list[str], prefix: str) -> DataFrame:
         """For each shape, the features with the same key that are around it and inside it."""
         copies = outdoor.groupBy(*key, "shape").agg(F.expr("count(*) AS copies"))
         outer = copies.toDF(*key, "outer_shape", "outer_copies")
-        both_ends = "stack(2, shape, outer_copies, 0L, outer_shape, 0L, copies) AS (shape, up, down)"
+        ends = "stack(2, shape, outer_copies, 0L, outer_shape, 0L, copies) AS (shape, up, down)"
         return (
             copies.join(nested, "shape")
             .join(outer, [*key, "outer_shape"])
-            .selectExpr(*key, both_ends)
+            .selectExpr(*key, ends)
             .groupBy(*key, "shape")
             .agg(F.expr(f"sum(up) AS {prefix}_up"), F.expr(f"sum(down) AS {prefix}_down"))
         )
@@ -198,12 +212,16 @@ def class_areas(
 
     def totals(tags: TagLists) -> DataFrame:
         indoor = _indoor_totals(_with_is_house(features, counts_for[tags.poi_columns], tags))
-        return indoor.join(_outdoor_totals(_outdoors(features, tags), nested), "zone_osm_id", "full")
+        return indoor.join(
+            _outdoor_totals(_outdoors(features, tags), nested), "zone_osm_id", "full"
+        )
 
     return [totals(tags) for tags in variants]
 
 
-def ratios_from_areas(zones: DataFrame, areas: DataFrame, rules: RatioRules = RatioRules()) -> DataFrame:
+def ratios_from_areas(
+    zones: DataFrame, areas: DataFrame, rules: RatioRules = RatioRules()
+) -> DataFrame:
     """``zone_ratios``, given the ``class_areas`` of at least the small zones."""
     indoor = "total" if rules.plain_areas else "area"
     whole_metres = areas.selectExpr(
@@ -222,7 +240,7 @@ def ratios_from_areas(zones: DataFrame, areas: DataFrame, rules: RatioRules = Ra
 def zone_ratios(
     zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:
-    """Every small zone's outdoor, house and commercial area in whole square metres, and its ratio."""
+    """Every small zone's three class areas in whole square metres, and its ``ratio``."""
     (areas,) = class_areas(small_zones(zones), polygons, points, rules.tags)
     return ratios_from_areas(zones, areas, rules)
 
@@ -230,7 +248,7 @@ def zone_ratios(
 def unrated_zones(
     zones: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:
-    """The small zones that get no ratio, with the first ``reason`` and the stored ratio they keep."""
+    """The small zones that get no fresh ratio, with the first ``reason`` and the stored one."""
     small = small_zones(zones)
     (areas,) = class_areas(small, polygons, points, rules.tags)
     drawn = shape_rows(small, polygons).selectExpr("osm_id", "true AS is_drawn").distinct()
@@ -241,14 +259,18 @@ def unrated_zones(
         WHEN features IS NULL THEN 'no_open_ground'
         ELSE 'no_areas' END"""
     return (
-        small.join(ratios_from_areas(zones, areas, rules).where("ratio IS NULL"), "zone_id", "left_semi")
+        small.join(
+            ratios_from_areas(zones, areas, rules).where("ratio IS NULL"), "zone_id", "left_semi"
+        )
         .join(drawn, "osm_id", "left")
         .join(areas.withColumnRenamed("zone_osm_id", "osm_id"), "osm_id", "left")
         .selectExpr("zone_id", f"{reason} AS reason", "ratio AS stored_ratio")
     )
 
 
-def _zone_buildings(zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists) -> DataFrame:
+def _zone_buildings(
+    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists
+) -> DataFrame:
     features, counts = materialize_all(
         polygons.sparkSession,
         partial(land_features, small_zones(zones), polygons, tagging.is_building()),
@@ -283,7 +305,9 @@ def _indoor_totals(buildings: DataFrame) -> DataFrame:
     )
 
 
-def _zone_outdoors(zones: DataFrame, polygons: DataFrame, tags: TagLists) -> tuple[DataFrame, DataFrame]:
+def _zone_outdoors(
+    zones: DataFrame, polygons: DataFrame, tags: TagLists
+) -> tuple[DataFrame, DataFrame]:
     features, nested = materialize_all(
         polygons.sparkSession,
         partial(land_features, small_zones(zones), polygons, tagging.is_outdoor(tags)),
@@ -300,7 +324,9 @@ def _outermost(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
     """The features with no piece inside another feature of the same zone."""
     id_range = [F.expr("min(lowest_id) AS lowest_id"), F.expr("max(highest_id) AS highest_id")]
     around = (
-        outdoor.selectExpr("zone_osm_id", "shape AS outer_shape", "osm_id AS lowest_id", "osm_id AS highest_id")
+        outdoor.selectExpr(
+            "zone_osm_id", "shape AS outer_shape", "osm_id AS lowest_id", "osm_id AS highest_id"
+        )
         .groupBy("zone_osm_id", "outer_shape")
         .agg(*id_range)
         .join(nested, "outer_shape")

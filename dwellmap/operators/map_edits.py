@@ -18,7 +18,8 @@ from dwellmap.sources.tables import POINT_TAGS, POLYGON_TAGS, TAG_KEYS
 def check_changes(changes: DataFrame) -> DataFrame:
     """One row per change, with the ``reason`` if it is invalid.
 
-    An upsert also gets one column per known tag, and ``pieces`` (an array of rings) or ``x``, ``y``.
+    An upsert also gets one column per known tag, and ``pieces`` (an array of rings) or ``x``,
+    ``y``.
     """
     tag_fields = ", ".join(f"`{key}` string" for key in TAG_KEYS.values())
     reason = """CASE
@@ -39,7 +40,9 @@ def check_changes(changes: DataFrame) -> DataFrame:
         }
     )
     tag_columns = (f"tagged.`{key}` AS {column}" for column, key in TAG_KEYS.items())
-    return parsed.selectExpr(*changes.columns, "pieces", "spot.*", *tag_columns, f"{reason} AS reason")
+    return parsed.selectExpr(
+        *changes.columns, "pieces", "spot.*", *tag_columns, f"{reason} AS reason"
+    )
 
 
 def measured(edits: DataFrame) -> DataFrame:
@@ -50,7 +53,11 @@ def measured(edits: DataFrame) -> DataFrame:
         "change_id",
         "IF(x IS NULL, array_size(pieces), 1) AS pieces",
         "array_size(positions) AS positions",
-        *(f"array_{end}(positions.{axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"),
+        *(
+            f"array_{end}(positions.{axis}) AS {end}_{axis}"
+            for end in ("min", "max")
+            for axis in "xy"
+        ),
         f"IF(x IS NULL, {area}, 0D) AS area",
     )
 
@@ -94,11 +101,13 @@ def affected_zones(
     redrawn = edited_ids(edits, "polygon")
     land = polygons.join(redrawn, "osm_id", "left_semi").unionByName(new_polygons(edits))
     spots = points.join(edited_ids(edits, "point"), "osm_id", "left_semi")
-    spots = spots.unionByName(new_points(edits)).where(is_point_of_interest(tags)).dropna(subset=["x", "y"])
+    spots = spots.unionByName(new_points(edits)).where(is_point_of_interest(tags)).dropna(
+        subset=["x", "y"]
+    )
     footprints = (
         spatial.with_bounds(land.where(is_building() | is_outdoor(tags)), "box")
         .select("box")
-        .union(spots.selectExpr(Box("x", "y", "x", "y").as_struct()))
+        .union(spots.selectExpr(Box.at("x", "y").as_struct()))
     )
     small = small_zones(zones)
     near = spatial.boxes_meeting(footprints, "box", _frames(small, polygons), "frame")

@@ -44,5 +44,5 @@ def flow_links(all_moves: DataFrame) -> DataFrame:
 
 
 def flow_rank(all_moves: DataFrame, damping: float = 0.85) -> DataFrame:
-    """The share of time that someone who follows the observed moves at random spends in each zone."""
+    """The share of time spent in each zone by someone who follows the moves at random."""
     return graph.page_rank(flow_links(all_moves), damping).toDF("zone_id", "flow_rank")

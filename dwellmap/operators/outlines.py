@@ -19,7 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MIN_POSITIONS = 4
 
 
-def simplified_outlines(zones: DataFrame, polygons: DataFrame, tolerance: float = 25.0) -> DataFrame:
+def simplified_outlines(
+    zones: DataFrame, polygons: DataFrame, tolerance: float = 25.0
+) -> DataFrame:
     """The zones' shapes without the vertices that lie within ``tolerance`` metres of the rest.
 
     ``vertices`` and ``kept`` count the positions before and after. No ring is dropped.

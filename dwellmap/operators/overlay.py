@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions import geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.tags import is_outdoor
-from dwellmap.operators.zones import per_zone, small_zones, zone_shapes
 from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import materialize_all
-from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
 
 # Far above the rounding error of an area, and far below anything that a map can show.
 _AREA_NOISE = 1e-7
 
-# Slabs start at multiples of a zone's `step`, and are at most a band high. A zone of regular shape
-# is _BANDS_PER_ZONE bands high, and an edge gets a new slab for each such share of its width.
-_BANDS_PER_ZONE = 32
-_STEPS_PER_BAND = 128
-
 
 def overlapping_outdoor_pairs(
     polygons: DataFrame, min_area: float = 1.0, tags: TagLists = TagLists()
@@ -49,45 +42,6 @@ def overlapping_outdoor_pairs(
     )
 
 
-def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The area of each small zone under any outdoor feature: overlaps once, cut at the border.
-
-    Each zone is sliced into thin horizontal slabs at the heights of all vertices. Along the middle
-    line of a slab, a running count of the edges entered and left gives the exact covered length.
-    Length times height is exact too, except in the few slabs in which two outlines cross.
-    """
-    ground = materialize(spatial.with_bounds(zone_shapes(small_zones(zones), polygons), "zone_box"))
-    outdoor = spatial.with_bounds(polygons.where(is_outdoor(tags)), "box")
-    outdoor = outdoor.select("osm_id", "box", "rings", spatial.shape_key().alias("shape"))
-    cover = (
-        spatial.boxes_meeting(outdoor.drop("rings"), "box", ground.drop("rings"), "zone_box")
-        .where("osm_id != zone_osm_id")
-        .select("zone_osm_id", "shape")
-        .distinct()
-        .join(outdoor.dropDuplicates(["shape"]).hint("merge"), "shape")
-    )
-    outlines = ground.selectExpr("zone_osm_id", "rings", "true AS is_ground").union(
-        cover.selectExpr("zone_osm_id", "rings", "false AS is_ground")
-    )
-    # A slab is one line through one zone, so even a zone with most of the map has no large group.
-    line = Window.partitionBy("slab_hash", "zone_osm_id", "band", "slab").orderBy("x")
-    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = _crossings(materialize(_banded_edges(outlines, _frames(ground)))).select(
-        "*",
-        F.lead("x").over(line).alias("next_x"),
-        F.sum("ground_step").over(so_far).alias("grounds"),
-        F.sum("cover_step").over(so_far).alias("covers"),
-    )
-    covered = swept.where("grounds > 0 AND covers > 0")
-    areas = (
-        covered.selectExpr("zone_osm_id", "(next_x - x) * height AS area")
-        .union(ground.selectExpr("zone_osm_id", "0D AS area"))
-        .groupBy("zone_osm_id")
-        .agg(F.expr("sum(area) AS covered_area"))
-    )
-    return per_zone(small_zones(zones), areas)
-
-
 def _shared_areas(shapes: DataFrame) -> DataFrame:
     """The ``shared_area`` of each two distinct shapes whose boxes meet.
 
@@ -95,15 +49,8 @@ def _shared_areas(shapes: DataFrame) -> DataFrame:
     for each pair of edges over a common range of x, half the signed area between them. That is
     continuous in the coordinates, so shared edges and touching vertices need no special cases.
     """
-    boxes = shapes.select("shape", "box").distinct()
-    a_height, b_height = (f"struct({s}_box.max_y - {s}_box.min_y, {s}_shape AS shape)" for s in "ab")
-    pairs = spatial.boxes_meeting_taller(
-        boxes.toDF("a_shape", "a_box"), "a_box", boxes.toDF("b_shape", "b_box"), "b_box"
-    ).where(f"{a_height} < {b_height}")
-    outlines = shapes.dropDuplicates(["shape"]).selectExpr("shape", geometry.oriented("rings"))
-    for side in "ba":
-        pairs = pairs.join(outlines.toDF(f"{side}_shape", f"{side}_rings").hint("merge"), f"{side}_shape")
-    for side, other in ("ba", "ab"):
+    pairs = _neighbours(shapes)
+    for side, other in (("b", "a"), ("a", "b")):
         span = Box.around(side)
         pairs = (
             spatial.edge_rows(pairs.withColumnRenamed(f"{side}_rings", "rings"))
@@ -127,72 +74,16 @@ def _shared_areas(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _frames(ground: DataFrame) -> DataFrame:
-    """Each zone's bounds, its ``step`` upwards and its ``stride`` sideways.
-
-    Both come from the area of the largest piece rather than from its bounds, so that a thin or
-    winding zone is resolved as finely as a compact one.
-    """
-    width, height = (f"(zone_box.max_{axis} - zone_box.min_{axis})" for axis in "xy")
-    measured = ground.selectExpr("*", f"{geometry.area('rings')} AS area").where("area > 0")
-    fill = f"greatest(area / {width} / {height}, 0.01D)"
-    frame = Box(*(f"{side[:3]}(zone_box.{side})" for side in Box._fields))
-    return measured.groupBy("zone_osm_id").agg(
-        F.expr(f"{frame.as_struct()} AS frame"),
-        F.expr(f"max_by({height} * {fill}, area) / {_BANDS_PER_ZONE * _STEPS_PER_BAND} AS step"),
-        F.expr(f"max_by({width} * {fill}, area) / {_BANDS_PER_ZONE} AS stride"),
-    )
-
-
-def _banded_edges(outlines: DataFrame, frames: DataFrame) -> DataFrame:
-    """The edges beside each zone, once per band. ``low`` and ``high`` are heights in whole steps."""
-    bottom, top = "greatest(least(y1, y2), frame.min_y)", "least(greatest(y1, y2), frame.max_y)"
-    bands = f"explode(sequence(low DIV {_STEPS_PER_BAND}, (high - 1) DIV {_STEPS_PER_BAND}))"
-    in_band = {
-        "low": F.expr(f"greatest(low, band * {_STEPS_PER_BAND})"),
-        "high": F.expr(f"least(high, (band + 1) * {_STEPS_PER_BAND})"),
-    }
-    return (
-        spatial.edge_rows(outlines.join(frames, "zone_osm_id"), oriented=True)
-        .selectExpr("* EXCEPT (edge)", "edge.*")
-        .selectExpr(
-            "*",
-            f"floor(({bottom} - frame.min_y) / step + 0.5D) AS low",
-            f"floor(({top} - frame.min_y) / step + 0.5D) AS high",
-        )
-        .where("low < high")
-        .withColumn("band", F.expr(bands))
-        .withColumns(in_band)
-    )
-
-
-def _crossings(edges: DataFrame) -> DataFrame:
-    """Where the middle line of each slab enters (+1) or leaves (-1) the ground and the cover."""
-
-    def x_at(steps: str) -> str:
-        x = f"x1 + (frame.min_y + ({steps}) * step - y1) * (x2 - x1) / (y2 - y1)"
-        return f"least(greatest({x}, frame.min_x), frame.max_x)"
-
-    strides = f"greatest(abs({x_at('high')} - {x_at('low')}) / stride, 1D)"
-    own_cuts = f"array_append(sequence(low, high, ceil((high - low) / {strides})), high)"
-    # A band has at most one cut per step, however many edges it holds.
-    cuts = (
-        edges.selectExpr("zone_osm_id", "band", f"explode({own_cuts}) AS cut")
-        .groupBy("zone_osm_id", "band")
-        .agg(F.expr("sort_array(collect_set(cut)) AS cuts"))
-    )
-    own_slabs = "sequence(int(array_position(cuts, low)), int(array_position(cuts, high)) - 1)"
+def _neighbours(shapes: DataFrame) -> DataFrame:
+    """Each two distinct shapes whose boxes meet, with oriented rings; ``b`` is the taller one."""
+    boxes = shapes.select("shape", "box").distinct()
+    boxes = boxes.selectExpr("*", "struct(box.max_y - box.min_y AS height, shape) AS rank")
+    outlines = shapes.dropDuplicates(["shape"]).selectExpr("shape", geometry.oriented("rings"))
+    lower = boxes.toDF("a_shape", "a_box", "a_rank")
+    taller = boxes.toDF("b_shape", "b_box", "b_rank")
     return (
-        edges.join(cuts.hint("merge"), ["zone_osm_id", "band"])
-        .withColumn("n", F.expr(f"explode({own_slabs})"))
-        .selectExpr(
-            "zone_osm_id",
-            "band",
-            "cuts[n] AS slab",
-            "xxhash64(zone_osm_id, cuts[n]) AS slab_hash",
-            "(cuts[n] - cuts[n - 1]) * step AS height",
-            f"{x_at('(cuts[n] + cuts[n - 1]) / 2')} AS x",
-            "IF(is_ground, IF(y2 < y1, 1, -1), 0) AS ground_step",
-            "IF(is_ground, 0, IF(y2 < y1, 1, -1)) AS cover_step",
-        )
+        spatial.boxes_meeting_taller(lower, "a_box", taller, "b_box")
+        .where("a_rank < b_rank")
+        .join(outlines.toDF("b_shape", "b_rings").hint("merge"), "b_shape")
+        .join(outlines.toDF("a_shape", "a_rings").hint("merge"), "a_shape")
     )

@@ -24,7 +24,9 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
     The verdict is ``no_position``, ``outside`` of all zones, ``filled`` where the app set none,
     ``confirmed`` if the app's zone is one of those around the report, and ``moved`` otherwise.
     """
-    first_copies = zones.groupBy(F.expr("osm_id AS zone_osm_id")).agg(F.expr("min(zone_id) AS zone_id"))
+    first_copies = zones.groupBy(F.expr("osm_id AS zone_osm_id")).agg(
+        F.expr("min(zone_id) AS zone_id")
+    )
     smallest_first = ["zone_area IS NULL AS is_unmeasured", "zone_area", "zone_id", "zone_osm_id"]
     shapes = zone_shapes(zones, polygons).join(first_copies, "zone_osm_id")
     verdict = """CASE
@@ -34,7 +36,9 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
         ELSE 'moved' END"""
     kept = ["id", "user_id", "zone_id", "ts"]
     located = (
-        spatial.with_containers(on_map(reports), shapes.selectExpr(*smallest_first, "rings"), "around")
+        spatial.with_containers(
+            on_map(reports), shapes.selectExpr(*smallest_first, "rings"), "around"
+        )
         .join(zones.select("zone_id", "osm_id"), "zone_id", "left")
         .selectExpr(*kept, "get(around, 0).zone_id AS located_zone_id", f"{verdict} AS verdict")
     )
@@ -51,12 +55,13 @@ def with_located_zones(reports: DataFrame, zones: DataFrame, polygons: DataFrame
 def surroundings(
     reports: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:
-    """Count each zone's reports by what they were sent from, and weigh that into an observed ratio."""
+    """Count each zone's reports by what they were sent from, and weigh that into a ratio."""
     positions, shops = materialize_all(
         reports.sparkSession,
         lambda: on_map(reports).select("zone_id", "x", "y"),
         lambda: landuse.poi_counts(
-            polygons.where(~tagging.is_residential(rules.tags)), landuse.poi_spots(points, rules.tags)
+            polygons.where(~tagging.is_residential(rules.tags)),
+            landuse.poi_spots(points, rules.tags),
         ),
     )
     commercial, house, outdoor, elsewhere = range(len(SURROUNDINGS))
@@ -65,7 +70,9 @@ def surroundings(
         .join(shops, ["osm_id", "part_no"], "left")
         .selectExpr("rings", f"IF(poi_count > 0, {commercial}, {house}) AS kind")
     )
-    ground = polygons.where(tagging.is_outdoor(rules.tags)).selectExpr("rings", f"{outdoor} AS kind")
+    ground = polygons.where(tagging.is_outdoor(rules.tags)).selectExpr(
+        "rings", f"{outdoor} AS kind"
+    )
     counts = (
         spatial.with_containers(positions, buildings.union(ground), "around")
         .selectExpr("zone_id", f"coalesce(get(around, 0).kind, {elsewhere}) AS kind")

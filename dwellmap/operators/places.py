@@ -92,12 +92,17 @@ def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
     def block(axis: str, shift: float = 0) -> str:
         return f"floor(({axis} + {float(shift)}D) / {2.0 * radius}D)"
 
-    in_reach = (f"explode(sequence({block(v, -radius)}, {block(v, radius)})) AS block_{v}" for v in "xy")
+    in_reach = (
+        f"explode(sequence({block(v, -radius)}, {block(v, radius)})) AS block_{v}" for v in "xy"
+    )
     probes = fringe.selectExpr("*", *in_reach).selectExpr(
         "xxhash64(user_id, block_x, block_y) AS block", "user_id", "first_id", "struct(x, y) AS own"
     )
     others = spots.selectExpr(
-        f"xxhash64(user_id, {block('x')}, {block('y')}) AS block", "user_id", "struct(x, y) AS other", "reports"
+        f"xxhash64(user_id, {block('x')}, {block('y')}) AS block",
+        "user_id",
+        "struct(x, y) AS other",
+        "reports",
     )
     lonely = (
         others.join(probes.hint("merge"), ["block", "user_id"])
@@ -115,11 +120,19 @@ def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     The extreme spots of two cells nearly always settle it. Where they don't, the spots that are
     within reach of the other cell's bounding box are compared.
     """
-    steps = ", ".join(record(cell_x=f"cell_x + {dx}", cell_y=f"cell_y + {dy}") for dx, dy in _OFFSETS)
+    steps = ", ".join(
+        record(cell_x=f"cell_x + {dx}", cell_y=f"cell_y + {dy}") for dx, dy in _OFFSETS
+    )
     sources = cells.selectExpr(
-        "user_id", f"struct({', '.join(_CELL)}) AS home", "node AS source", "extremes AS ours", f"inline(array({steps}))"
+        "user_id",
+        f"struct({', '.join(_CELL)}) AS home",
+        "node AS source",
+        "extremes AS ours",
+        f"inline(array({steps}))",
+    )
+    touching = " OR ".join(
+        _near(f"ours[{i}]", f"theirs[{j}]", radius) for i, j in product(range(4), repeat=2)
     )
-    touching = " OR ".join(_near(f"ours[{i}]", f"theirs[{j}]", radius) for i, j in product(range(4), repeat=2))
     pairs = materialize(
         sources.selectExpr("*", _CELL_HASH)
         .join(cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs").hint("merge"), _CELL)

@@ -33,7 +33,7 @@ def latest_scores(score_log: DataFrame) -> DataFrame:
 
 
 def score_trends(score_log: DataFrame, days: int = 7) -> DataFrame:
-    """Each day score beside the mean of the last ``days`` calendar days and of those before them."""
+    """Each day score beside the mean of the last ``days`` days and of the ``days`` before."""
     calendar = Window.partitionBy("zone_id").orderBy("day_no")
     week, prior = calendar.rangeBetween(1 - days, 0), calendar.rangeBetween(1 - 2 * days, -days)
     return (
@@ -51,7 +51,9 @@ def score_trends(score_log: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def high_score_spells(score_log: DataFrame, high: float = HIGH_SCORE, min_days: int = 3) -> DataFrame:
+def high_score_spells(
+    score_log: DataFrame, high: float = HIGH_SCORE, min_days: int = 3
+) -> DataFrame:
     """The unbroken periods of at least ``min_days`` in which a zone scored ``high`` or more."""
     # Along consecutive days, the day number minus the row number stays the same.
     row_no = F.row_number().over(Window.partitionBy("zone_id").orderBy("score_date"))

@@ -53,7 +53,7 @@ def tally_reports(reports: DataFrame, rules: ScoreRules = ScoreRules()) -> DataF
 
 
 def scores_from_tally(tally: DataFrame, zones: DataFrame, rules: ScoreRules) -> DataFrame:
-    """``users``, ``ratio`` and ``score`` per stored zone, and whatever else the tally is kept by."""
+    """``users``, ``ratio`` and ``score`` per stored zone and other key of the tally."""
     key = [name for name in tally.columns if name not in ("hundredths", "users")]
     totals = tally.groupBy(*key).agg(
         F.expr("sum(users) AS users"), F.expr(f"sum({_counted_weight(rules)}) AS hundredths")
@@ -61,7 +61,9 @@ def scores_from_tally(tally: DataFrame, zones: DataFrame, rules: ScoreRules) ->
     return _rated(totals, zones, rules.cap).select(*key, "users", "ratio", "score")
 
 
-def zone_scores(reports: DataFrame, zones: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
+def zone_scores(
+    reports: DataFrame, zones: DataFrame, rules: ScoreRules = ScoreRules()
+) -> DataFrame:
     """Score every stored zone that has a stay; with ``rules.daily``, per ``score_date``."""
     return scores_from_tally(tally_reports(reports, rules), zones, rules)
 
@@ -84,7 +86,7 @@ def parameter_sweep(
     thresholds: Sequence[int] = (2, 3, 4, 6),
     exponents: Sequence[float] = (0.25, 0.5),
 ) -> DataFrame:
-    """Scores under every threshold, exponent and way of counting, from one pass over the reports."""
+    """Scores under every threshold, exponent and way of counting, from one sort of the reports."""
     totals = swept_weights(reports, thresholds, exponents)
     return _rated(totals, zones, cap=None).select(
         "min_reports", "exponent", "per_user", "zone_id", "users", "score"
@@ -99,7 +101,9 @@ def swept_weights(
     pooled = (
         stays.stays_among(stays.zone_runs(reports), thresholds[0])
         .groupBy("user_id", "zone_id")
-        .agg(*(F.expr(f"sum(reports) FILTER (WHERE reports >= {n}) AS from_{n}") for n in thresholds))
+        .agg(
+            *(F.expr(f"sum(reports) FILTER (WHERE reports >= {n}) AS from_{n}") for n in thresholds)
+        )
     )
     settings = ", ".join(
         f"named_struct('min_reports', {n}, 'exponent', {float(power)}D, 'stay_reports', from_{n})"

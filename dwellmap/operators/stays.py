@@ -31,7 +31,7 @@ def user_timeline(reports: DataFrame, within: Sequence[str] = ()) -> Timeline:
 
 
 def report_neighbours(reports: DataFrame) -> DataFrame:
-    """Each report with the zones of the two reports on either side, and the times of the nearest."""
+    """Each report with the zones of the two on either side, and the times of the nearest."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -80,7 +80,8 @@ def zone_runs(
 ) -> DataFrame:
     """The history in run-length form: one row per run of any length, null zones included.
 
-    Columns: ``user_id``, ``within``, ``start_ts``, ``first_id``, ``zone_id``, ``end_ts``, ``reports``.
+    Columns: ``user_id``, ``within``, ``start_ts``, ``first_id``, ``zone_id``, ``end_ts``,
+    ``reports``.
     """
     singles = reports.selectExpr(
         "user_id",

@@ -31,7 +31,7 @@ def repointed_links(edges: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 
 def with_last_zones(users: DataFrame, reports: DataFrame, zones: DataFrame) -> DataFrame:
-    """Set each user's ``last_zone_id`` from their latest report in a stored zone, if there is one."""
+    """Set each user's ``last_zone_id`` from their latest report in a stored zone, if any."""
     seen = last_sightings(reports.join(zones.select("zone_id"), "zone_id", "left_semi"))
     matched = users.join(seen, "user_id", "left")
     moved = matched.withColumn("last_zone_id", F.coalesce("zone_id", "last_zone_id"))

@@ -13,7 +13,7 @@ _TIME_PATTERN = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}:[0-5][0-9
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
-    """Add ``ts`` in UTC, ``longitude`` and ``latitude``, and the ``reason`` if an upload is invalid."""
+    """Add ``ts`` in UTC, ``longitude``, ``latitude`` and, for an invalid upload, a ``reason``."""
     offset = """IF(substr(sent.ts, 20) = 'Z', 0,
         int(substr(sent.ts, 20, 3)) * 60 + int(substr(sent.ts, 20, 1) || substr(sent.ts, 24)))"""
     ts = f"""IF(sent.ts RLIKE r'{_TIME_PATTERN}',
@@ -24,7 +24,9 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         WHEN NOT {_is_coordinate("sent.lon", 180)} THEN 'lon is not a longitude'
         WHEN NOT {_is_coordinate("sent.lat", 90)} THEN 'lat is not a latitude' END"""
     return (
-        uploads.selectExpr("*", f"{parse_object('body', 'ts string, lon variant, lat variant')} AS sent")
+        uploads.selectExpr(
+            "*", f"{parse_object('body', 'ts string, lon variant, lat variant')} AS sent"
+        )
         .selectExpr("*", f"{ts} AS ts")
         .selectExpr(
             *uploads.columns,
@@ -49,7 +51,8 @@ def accepted(checked: DataFrame) -> DataFrame:
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The version of each report that was received last.
 
-    Ties go to the greatest body, zone and user, so the winner doesn't depend on the order of arrival.
+    Ties go to the greatest body, zone and user, so the winner doesn't depend on the order of
+    arrival.
     """
     version = "struct(received_at, body, zone_id, user_id, ts, longitude, latitude)"
     return versions.groupBy("id").agg(F.expr(f"max({version}) AS latest")).select("id", "latest.*")

@@ -83,7 +83,7 @@ def valid_links(edges: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def link_closure(edges: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every ancestor and descendant, the fewest links between them, and whether they form a cycle."""
+    """Every ancestor and descendant, the fewest links between them, and if they form a cycle."""
     paths = graph.shortest_paths(valid_links(edges, zones).toDF("source", "target"))
     way_back = paths.selectExpr("target AS source", "source AS target", "true AS in_cycle")
     return paths.join(way_back, ["source", "target"], "left").selectExpr(

@@ -12,7 +12,9 @@ from dwellmap.sources.store import Store
 from dwellmap.sources.tables import REPORT_UPLOADS, REPORTS, Table, by_date
 
 REJECTED_UPLOADS = Table(
-    "rejected_uploads", f"{REPORT_UPLOADS.ddl}, reason string", by_date("received_on", "received_at")
+    "rejected_uploads",
+    f"{REPORT_UPLOADS.ddl}, reason string",
+    by_date("received_on", "received_at"),
 )
 
 
@@ -24,7 +26,7 @@ class Ingested(NamedTuple):
 
 
 def archive_reports(store: Store, reports: DataFrame) -> None:
-    """Save the history with a folder per day. It is published only if no row was lost or doubled."""
+    """Save the history with a folder per day, provided that as many rows arrive as were read."""
     with store.transaction():
         store.overwrite(REPORTS, reports)
         read, written = reports.count(), store.read(REPORTS).count()

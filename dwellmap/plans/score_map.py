@@ -20,7 +20,7 @@ FEATURE_DDL = """type string,
 
 
 def score_features(zones: DataFrame, polygons: DataFrame, score_log: DataFrame) -> DataFrame:
-    """One ``feature`` of JSON text per zone with a shape: a MultiPolygon in degrees, and its score."""
+    """A ``feature`` of JSON text per zone with a shape: its outline in degrees, and its score."""
     # The format puts all pieces of a zone on one line, so they have to be gathered into one row.
     outlines = (
         shape_rows(zones, polygons)

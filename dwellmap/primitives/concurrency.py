@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at the same time, so that one fills the slots another leaves."""
+"""Submitting independent Spark jobs together, so that one fills the slots that another leaves."""
 
 from __future__ import annotations
 

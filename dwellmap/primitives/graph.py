@@ -71,7 +71,9 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     downward = links.where("source != target").selectExpr(
         *scope, "greatest(source, target) AS source", "least(source, target) AS target"
     )
+    # Sorting keeps related links together, and makes a retried task contract the same batches.
     gathered = downward.hint("rebalance", *(scope or ["target"]))
+    gathered = gathered.sortWithinPartitions(*scope, "target", "source")
     stars = materialize(gathered.mapInArrow(_contract_batches, downward.schema).distinct())
     while not _is_forest_of_stars(stars, scope):
         stars = materialize(_small_star(_large_star(stars, scope), scope))
@@ -182,7 +184,7 @@ def page_rank(
 
 
 def _circulate(block: pd.DataFrame, steps: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Pass a block's ``flow`` along its inner steps; ``flow`` becomes all that went through a node."""
+    """Pass a block's ``flow`` along its inner steps, adding up what goes through each node."""
     position = pd.Index(block["node"])
     source, target = position.get_indexer(steps["source"]), position.get_indexer(steps["target"])
     share = steps["share"].to_numpy()

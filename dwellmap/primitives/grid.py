@@ -1,8 +1,8 @@
 """Grid cells that turn "lies near" into an equi-join, for shapes from a shed to a country.
 
 Cells are upright strips on four levels, and a shape belongs on the level that suits its height.
-Even the tallest cells are narrow. A large shape is thus spread over many join keys instead of making
-one of them hot, and each cell holds only a few of its edges.
+Even the tallest cells are narrow. A large shape is thus spread over many join keys instead of
+making one of them hot, and each cell holds only a few of its edges.
 """
 
 from __future__ import annotations

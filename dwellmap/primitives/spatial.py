@@ -35,14 +35,13 @@ def points_within(points: DataFrame, polygons: DataFrame) -> DataFrame:
 def with_containers(points: DataFrame, polygons: DataFrame, name: str) -> DataFrame:
     """Like ``points_within``, but with one row per point that has a position.
 
-    The column ``name`` lists the polygons around the point in ascending order, which saves shuffling
-    the points again where a caller would group the pairs by point.
+    The column ``name`` lists the polygons around the point in ascending order, which saves
+    shuffling the points again where a caller would group the pairs by point.
     """
     placed, patches = _point_patches(points, polygons)
     owner = ", ".join(column for column in polygons.columns if column != "rings")
-    nearby = patches.groupBy("_key").agg(
-        F.expr(f"sort_array(collect_list(struct(struct({owner}) AS owner, _outer_box, _patch))) AS _near")
-    )
+    entry = f"struct(struct({owner}) AS owner, _outer_box, _patch)"
+    nearby = patches.groupBy("_key").agg(F.expr(f"sort_array(collect_list({entry})) AS _near"))
     around = f"filter(_near, near -> {_has_point('near._outer_box', 'near._patch')}).owner"
     matched = placed.join(materialize(nearby).hint("merge"), "_key", "left")
     return matched.selectExpr(*points.columns, f"coalesce({around}, array()) AS {name}")
@@ -54,9 +53,8 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
     Both sides have ``rings``, which the result drops. Shared edges and equal shapes count. Pairs
     must also pass the SQL ``condition``, which is checked before the geometry.
     """
-    boxed = with_bounds(_distinct(inner, "_inner_shape"), "_window")
-    boxed = boxed.selectExpr("*", "xxhash64(_window) AS _key")
-    windows = with_bounds(inner, "_window").selectExpr("xxhash64(_window) AS _key", "_window").distinct()
+    boxed = _with_window(_distinct(inner, "_inner_shape"))
+    windows = _with_window(inner).select("_key", "_window").distinct()
     patches = _patches(windows, outer, _OUTER.holds(_WINDOW), oriented=True)
     covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd
@@ -95,7 +93,9 @@ def boxes_meeting_taller(
 
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
     """The polygons that have a shape, with their bounding box as a struct column."""
-    return polygons.where("rings IS NOT NULL").selectExpr("*", f"{geometry.bounds('rings')} AS {name}")
+    return polygons.where("rings IS NOT NULL").selectExpr(
+        "*", f"{geometry.bounds('rings')} AS {name}"
+    )
 
 
 def shape_key(*others: str) -> Column:
@@ -105,7 +105,7 @@ def shape_key(*others: str) -> Column:
 
 
 def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
-    """One row per ``edge`` in place of the ``rings``; if ``oriented``, with the interior on its left."""
+    """A row per ``edge`` instead of the ``rings``; if ``oriented``, the interior is on its left."""
     kept = [name for name in polygons.columns if name != "rings"]
     rings = geometry.oriented("rings") if oriented else "rings"
     return (
@@ -123,23 +123,30 @@ def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
     return shaped.selectExpr("*", f"xxhash64(rings) AS {fingerprint}").dropDuplicates(key)
 
 
+def _with_window(polygons: DataFrame) -> DataFrame:
+    """A polygon's window is its bounding box, with a hash as the ``_key`` that is sorted first."""
+    return with_bounds(polygons, "_window").selectExpr("*", "xxhash64(_window) AS _key")
+
+
 def _point_patches(points: DataFrame, polygons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The points with the ``_key`` of their square, and the patches for the points of each square."""
+    """The points with the ``_key`` of their square, and the patches for each square."""
     column, row = (f"floor({axis} / {grid.WIDTHS[0]}D)" for axis in "xy")
     square = grid.cell_number(column, row, level="0")
     placed = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr("*", f"{square} AS _key")
-    extent = Box("min(x)", "min(y)", "max(x)", "max(y)").as_struct()
+    extent = Box.at("x", "y").over_rows().as_struct()
     windows = placed.groupBy("_key").agg(F.expr(f"{extent} AS _window"))
     return placed, _patches(windows, polygons, _OUTER.meets(_WINDOW)).drop("_window", "_shape")
 
 
 def _has_point(box: str, patch: str) -> str:
-    in_box = Box.of(box).holds(Box("x", "y", "x", "y"))
+    in_box = Box.of(box).holds(Box.at("x", "y"))
     return f"""CASE WHEN size({patch}.edges) = 0 THEN {patch}.odd
         WHEN {in_box} THEN {geometry.contains_point(patch, "x", "y")} ELSE false END"""
 
 
-def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: bool = False) -> DataFrame:
+def _patches(
+    windows: DataFrame, polygons: DataFrame, relevant: str, oriented: bool = False
+) -> DataFrame:
     """The ``_patch`` of each polygon for each ``relevant`` window that isn't wholly outside it.
 
     An edge matters to the windows that it touches and to those south of it. So it is listed in its
@@ -155,6 +162,7 @@ def _patches(windows: DataFrame, polygons: DataFrame, relevant: str, oriented: b
     probes = grid.in_cells(windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from("0"))
     # An edge and a window can share several columns; the last of them counts.
     last_cell = grid.cell_at(f"least({span.max_x}, {_WINDOW.max_x})", _WINDOW.min_y)
+    # Exploding this drops the edges without a role, and tests each of the others only once.
     role = f"""CASE WHEN NOT ({relevant} AND _cell = {last_cell}) THEN NULL
         WHEN {geometry.touches("edge", _WINDOW)} THEN array(true)
         WHEN {geometry.passes_over("edge", _WINDOW.max_x, _WINDOW.max_y)} THEN array(false) END"""

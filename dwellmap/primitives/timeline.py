@@ -31,7 +31,7 @@ _COMBINERS = {"sum": lambda a, b: F.coalesce(a + b, a, b), "max": F.greatest, "m
 
 
 class Running(NamedTuple):
-    """An aggregate over a row and all earlier rows of its key, or all later ones if ``backward``."""
+    """An aggregate over a row and the earlier rows of its key, or the later if ``backward``."""
 
     kind: Literal["sum", "max", "min"]
     value: Column | str
@@ -177,10 +177,11 @@ def _slice_large_keys(rows: DataFrame, keys: list[str], order: list[str]) -> Dat
     total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
     if total is None:
         return None
-    max_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
-    slice_rows = max(min_rows, total / rate / max_slices)
-    if largest / rate <= 2 * slice_rows:
+    tasks = shuffle_partitions(spark)
+    if largest <= max(2 * samples, total / tasks):
         return None
+    max_slices = _SLICES_PER_TASK * tasks
+    slice_rows = max(min_rows, total / rate / max_slices)
 
     # This sample holds about `samples * max_slices` rows in all, whatever the size of the table.
     cuts = materialize(

@@ -37,29 +37,42 @@ RUN_DATE = date(2022, 4, 3)
 
 def analyze_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The whole job: refresh the zones, score all stays, and append the dated scores to the log."""
-    return analyze(ParquetFolder(spark, folder), Store.fresh(spark, "run"), Run(run_date)).drop("log_id")
+    logged = analyze(ParquetFolder(spark, folder), Store.fresh(spark, "run"), Run(run_date))
+    return logged.drop("log_id")
 
 
 def analyze_run_documented(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job with plain land-use totals and a score from 0 to 10 per zone and day."""
     store = Store.fresh(spark, "daily-run")
-    run = Run(ratio_rules=RatioRules(plain_areas=True), score_rules=DAILY_SCORES, log_mode=LogMode.UPSERT)
+    run = Run(
+        ratio_rules=RatioRules(plain_areas=True), score_rules=DAILY_SCORES, log_mode=LogMode.UPSERT
+    )
     logged = analyze(ParquetFolder(spark, folder), store, run)
-    return logged.join(store.read(ZONES), "zone_id").select("zone_id", "score_date", "ratio", "score")
+    return logged.join(store.read(ZONES), "zone_id").select(
+        "zone_id", "score_date", "ratio", "score"
+    )
 
 
 def analyze_run_resumed(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each zone's links and new scores after a run that stopped halfway and was restarted twice."""
-    source, store, run = ParquetFolder(spark, folder), Store.fresh(spark, "resumed-run"), Run(run_date)
+    source, store, run = ParquetFolder(spark, folder), Store.fresh(
+        spark, "resumed-run"
+    ), Run(run_date)
     last_stored_id = map_step(source, store, run)
     for _ in range(2):
         store = Store(spark, store.root)
         analyze(source, store, run)
     added = store.read(SCORE_LOG).join(source.read(SCORE_LOG), "log_id", "left_anti")
-    logged = added.groupBy("zone_id").agg(F.expr("count(*) AS new_scores"), F.expr("max(score) AS score"))
+    logged = added.groupBy("zone_id").agg(
+        F.expr("count(*) AS new_scores"), F.expr("max(score) AS score")
+    )
     return (
         _with_stored_ids(store.read(ZONES), last_stored_id)
-        .join(upkeep.count_by_zone(store.read(ZONE_EDGES), "parent_id", "child_links"), "zone_id", "left")
+        .join(
+            upkeep.count_by_zone(store.read(ZONE_EDGES), "parent_id", "child_links"),
+            "zone_id",
+            "left",
+        )
         .join(logged, "zone_id", "left")
         .fillna(0, ["child_links", "new_scores"])
         .select("stored_id", "osm_id", "ratio", "child_links", "new_scores", "score")
@@ -88,7 +101,9 @@ def refresh_zone_links(spark: SparkSession, folder: str) -> DataFrame:
     names = names.select("zone_id", "stored_id", "osm_id")
     links = store.read(ZONE_EDGES)
     for end in ("parent", "child"):
-        links = links.join(names.toDF(f"{end}_id", f"{end}_stored_id", f"{end}_osm_id"), f"{end}_id")
+        links = links.join(
+            names.toDF(f"{end}_id", f"{end}_stored_id", f"{end}_osm_id"), f"{end}_id"
+        )
     is_new = F.col("edge_id") > highest(edges, "edge_id")
     return links.withColumn("is_new", is_new).drop(*ZONE_EDGES.columns)
 
@@ -105,7 +120,9 @@ def replace_score_log_day(spark: SparkSession, folder: str, run_date: date = RUN
 
 def archive_reports(spark: SparkSession, folder: str) -> DataFrame:
     """What each day's folder holds after archiving the report history."""
-    by_day = _archived(spark, folder).read(REPORTS).groupBy(times.date_of("ts").alias("report_date"))
+    by_day = _archived(spark, folder).read(REPORTS).groupBy(
+        times.date_of("ts").alias("report_date")
+    )
     return by_day.agg(
         F.expr("count(*) AS reports"),
         F.expr("count(DISTINCT user_id) AS users"),
@@ -169,13 +186,17 @@ def merge_map_changes(spark: SparkSession, folder: str) -> DataFrame:
         "rings[0][0].y AS y",
         listed(POLYGON_TAGS),
     )
-    points = store.read(POINTS).selectExpr("'point' AS layer", "osm_id", "x", "y", listed(POINT_TAGS))
+    points = store.read(POINTS).selectExpr(
+        "'point' AS layer", "osm_id", "x", "y", listed(POINT_TAGS)
+    )
     changed = edits.selectExpr("layer", "osm_id", "true AS changed")
-    return stack([polygons, points]).join(changed, ["layer", "osm_id"], "left").fillna(False, ["changed"])
+    return stack([polygons, points]).join(changed, ["layer", "osm_id"], "left").fillna(
+        False, ["changed"]
+    )
 
 
 def rerate_changed_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Each small zone's ratio before and after the map changes, the second from an incremental update."""
+    """Each small zone's ratio before the map changes, and after an incremental update."""
     zones, changes = load_all(spark, folder, ZONES, MAP_CHANGES)
     store = _saved_map(spark, folder)
     map_updates.rate_zones(store, zones)
@@ -202,7 +223,9 @@ def merge_duplicate_zones(spark: SparkSession, folder: str) -> DataFrame:
     }
     summary = store.read(ZONES).select("zone_id", "osm_id")
     for name, (table, column) in referring.items():
-        summary = summary.join(upkeep.count_by_zone(store.read(table), column, name), "zone_id", "left")
+        summary = summary.join(
+            upkeep.count_by_zone(store.read(table), column, name), "zone_id", "left"
+        )
     return summary.fillna(0, list(referring))
 
 
@@ -210,7 +233,9 @@ def refresh_live_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The users now in each zone, and how many of them have just arrived."""
     source, store = ParquetFolder(spark, folder), Store.fresh(spark, "live-counts")
     maintenance.refresh_live_counts(source, store)
-    movers = store.read(APP_USERS).join(source.read(APP_USERS), ["user_id", "last_zone_id"], "left_anti")
+    movers = store.read(APP_USERS).join(
+        source.read(APP_USERS), ["user_id", "last_zone_id"], "left_anti"
+    )
     arrivals = upkeep.count_by_zone(movers, "last_zone_id", "arrived")
     counted = store.read(ZONES).select("zone_id", "live_count").join(arrivals, "zone_id", "left")
     return counted.fillna(0, ["arrived"])
@@ -228,7 +253,10 @@ def export_score_map(spark: SparkSession, folder: str) -> DataFrame:
         "properties.*",
         "size(coordinates) AS pieces",
         "size(positions) AS positions",
-        *(f"array_{end}(transform(positions, p -> p[{n}])) AS {name}" for name, (end, n) in sides.items()),
+        *(
+            f"array_{end}(transform(positions, p -> p[{n}])) AS {name}"
+            for name, (end, n) in sides.items()
+        ),
     )
 
 
@@ -236,11 +264,15 @@ def _with_stored_ids(zones: DataFrame, last_stored_id: int) -> DataFrame:
     return zones.selectExpr("*", f"IF(zone_id <= {last_stored_id}, zone_id, NULL) AS stored_id")
 
 
-def _log_after(spark: SparkSession, folder: str, run_date: date, writes: list[LogMode]) -> DataFrame:
+def _log_after(
+    spark: SparkSession, folder: str, run_date: date, writes: list[LogMode]
+) -> DataFrame:
     reports, zones, score_log = load_all(spark, folder, REPORTS, ZONES, SCORE_LOG)
     store = Store.fresh(spark, "score-log")
-    store.append(SCORE_LOG, score_log)
-    dated = materialize(scores.dated_scores(scores.zone_scores(reports, zones), run_date))
+    _, dated = store.together(
+        lambda: store.append(SCORE_LOG, score_log),
+        lambda: materialize(scores.dated_scores(scores.zone_scores(reports, zones), run_date)),
+    )
     last_stored_id = min(write_scores(store, dated, mode, {str(run_date)}) for mode in writes)
     stored_id = f"IF(log_id <= {last_stored_id}, log_id, NULL) AS stored_log_id"
     return store.read(SCORE_LOG).selectExpr(stored_id, "zone_id", "log_id", "score", "score_date")

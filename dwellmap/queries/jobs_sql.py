@@ -1,4 +1,4 @@
-"""What the batch jobs leave behind, in DuckDB SQL. Ids that a job may choose freely are left out."""
+"""What the batch jobs leave behind, in DuckDB SQL, without the ids that a job may choose."""
 
 from dwellmap.queries.maps_sql import (
     AREA_OF_RINGS,
@@ -7,7 +7,11 @@ from dwellmap.queries.maps_sql import (
     ZONE_RATIOS_SQL,
     over,
 )
-from dwellmap.queries.scores_sql import CAPPED_DAY_SCORES_SQL, DAILY_ZONE_SCORES_SQL, ZONE_SCORES_SQL
+from dwellmap.queries.scores_sql import (
+    CAPPED_DAY_SCORES_SQL,
+    DAILY_ZONE_SCORES_SQL,
+    ZONE_SCORES_SQL,
+)
 from dwellmap.sources.tables import POINT_TAGS, POLYGON_TAGS, TAG_KEYS
 
 _RUN_DATE = "DATE '2022-04-03'"
@@ -57,7 +61,8 @@ SELECT *, {_RUN_DATE} AS score_date FROM ({over(ZONE_SCORES_SQL, zones=_rerated(
 """
 
 DAILY_RUN_SCORES_SQL = over(
-    f"SELECT zone_id, score_date, ratio, score FROM ({DAILY_ZONE_SCORES_SQL}) JOIN zones USING (zone_id)",
+    f"""SELECT zone_id, score_date, ratio, score
+    FROM ({DAILY_ZONE_SCORES_SQL}) JOIN zones USING (zone_id)""",
     zones=_rerated(ZONE_RATIOS_PLAIN_SQL),
 )
 
@@ -114,7 +119,8 @@ QUALIFY row_number() OVER (PARTITION BY report_id
 """
 
 INGESTED_REPORTS_SQL = f"""
-SELECT * EXCLUDE (received_at), id IN (SELECT id FROM reports) AS replaced FROM ({WINNING_UPLOADS_SQL})
+SELECT * EXCLUDE (received_at), id IN (SELECT id FROM reports) AS replaced
+FROM ({WINNING_UPLOADS_SQL})
 """
 
 _MERGED_REPORTS = f"""
@@ -239,7 +245,8 @@ SELECT zone_id, osm_id,
     (SELECT count(*) FROM reports JOIN fate USING (zone_id) WHERE survivor = z.zone_id) AS reports,
     (SELECT count(*) FROM app_users JOIN fate ON zone_id = last_zone_id
         WHERE survivor = z.zone_id) AS users,
-    (SELECT count(*) FROM score_log JOIN fate USING (zone_id) WHERE survivor = z.zone_id) AS log_rows,
+    (SELECT count(*) FROM score_log JOIN fate USING (zone_id)
+        WHERE survivor = z.zone_id) AS log_rows,
     (SELECT count(*) FROM links WHERE survivor = z.zone_id AND child != survivor) AS child_links
 FROM fate z WHERE zone_id = survivor
 """
@@ -258,7 +265,8 @@ FROM zones LEFT JOIN users USING (zone_id) GROUP BY zone_id
 
 SCORE_MAP_SQL = f"""
 WITH latest AS (
-    FROM ({CAPPED_DAY_SCORES_SQL}) QUALIFY score_date = max(score_date) OVER (PARTITION BY zone_id)),
+    FROM ({CAPPED_DAY_SCORES_SQL})
+    QUALIFY score_date = max(score_date) OVER (PARTITION BY zone_id)),
 corners AS (
     SELECT osm_id, part_no, degrees(v.x / 6378137) AS lon, degrees(atan(sinh(v.y / 6378137))) AS lat
     FROM (SELECT osm_id, part_no, unnest(flatten(rings)) AS v FROM polygons))

@@ -1,10 +1,20 @@
-"""Queries on the map: containment, land use, the hierarchy, borders, and where reports come from."""
+"""Queries on the map: containment, land use, hierarchy, borders, and where reports come from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.operators import audit, borders, hierarchy, landuse, outlines, overlay, placement, stays
+from dwellmap.operators import (
+    audit,
+    borders,
+    cover,
+    hierarchy,
+    landuse,
+    outlines,
+    overlay,
+    placement,
+    stays,
+)
 from dwellmap.operators import zones as zoning
 from dwellmap.operators.zones import per_zone, small_zones
 from dwellmap.rules import REPAIRED_TAGS, RatioRules, TagLists
@@ -83,7 +93,9 @@ def zone_ratios_plain(spark: SparkSession, folder: str) -> DataFrame:
     return landuse.zone_ratios(*tables, RatioRules(plain_areas=True))
 
 
-def zone_ratios_custom_tags(spark: SparkSession, folder: str, tags: TagLists = REPAIRED_TAGS) -> DataFrame:
+def zone_ratios_custom_tags(
+    spark: SparkSession, folder: str, tags: TagLists = REPAIRED_TAGS
+) -> DataFrame:
     """Each small zone's ratio under the default tag lists and under others."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
     areas = landuse.class_areas(small_zones(zones), polygons, points, TagLists(), tags)
@@ -130,7 +142,7 @@ def overlapping_outdoor_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def outdoor_cover(spark: SparkSession, folder: str) -> DataFrame:
     """The ground that is really outdoor in each small zone."""
-    return overlay.outdoor_cover(*load_all(spark, folder, ZONES, POLYGONS))
+    return cover.outdoor_cover(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def locate_reports(spark: SparkSession, folder: str) -> DataFrame:

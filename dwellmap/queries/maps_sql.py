@@ -31,13 +31,14 @@ def _boxed(shapes: str) -> str:
 
 
 def _overlay(members: str) -> str:
-    """Per ``job``, the area ``shared`` by its shapes of both sides, and whether each side sticks out.
+    """Per ``job``, the area ``shared`` by its two sides, and whether each side sticks out.
 
     Members have a ``job``, ``is_a``, ``rings``, and the ``low`` and ``high`` y of interest.
     """
     return f"""
     WITH shapes AS MATERIALIZED (
-        SELECT *, row_number() OVER () AS shape, min(rings[1][1].x) OVER (PARTITION BY job) AS origin
+        SELECT *, row_number() OVER () AS shape,
+            min(rings[1][1].x) OVER (PARTITION BY job) AS origin
         FROM ({members})),
     sides AS MATERIALIZED (
         SELECT job, is_a, shape, low, high, p.x - origin AS x, p.y AS y, q.y AS y2,
@@ -57,7 +58,8 @@ def _overlay(members: str) -> str:
     slabs AS (
         SELECT job, lead(y) OVER (PARTITION BY job ORDER BY y) - y AS height, y FROM cuts),
     hits AS (
-        SELECT s.job, s.y + height / 2 AS line, height, is_a, shape, x + (line - e.y) * dx / dy AS hit
+        SELECT s.job, s.y + height / 2 AS line, height, is_a, shape,
+            x + (line - e.y) * dx / dy AS hit
         FROM slabs s JOIN sides e ON s.job = e.job AND height > 1e-9
             AND (e.y > s.y + height / 2) != (e.y2 > s.y + height / 2)),
     steps AS (
@@ -84,7 +86,8 @@ def _within(inner: str, outer: str) -> str:
     WITH pairs AS MATERIALIZED (
         SELECT row_number() OVER () AS job, a.osm_id, a.part_no, b.osm_id AS outer_id,
             b.part_no AS outer_part, a.rings AS a_rings, b.rings AS b_rings, a.min_y AS low,
-            a.max_y AS high, (a.osm_id != b.osm_id AND a.way_area != b.way_area) IS TRUE AS is_strict
+            a.max_y AS high,
+            (a.osm_id != b.osm_id AND a.way_area != b.way_area) IS TRUE AS is_strict
         FROM ({_boxed(inner)}) a JOIN ({_boxed(outer)}) b ON a.min_x >= b.min_x
             AND a.max_x <= b.max_x AND a.min_y >= b.min_y AND a.max_y <= b.max_y)
     SELECT osm_id, part_no, outer_id, outer_part, is_strict
@@ -136,7 +139,8 @@ _BUILDINGS = "FROM polygons WHERE building IS NOT NULL"
 _OUTDOOR = "FROM features WHERE is_outdoor"
 _SPOTS = """
     SELECT row_number() OVER () AS id, osm_id AS point_id, x, y FROM points
-    WHERE coalesce(amenity, shop, leisure, office, tourism, sport, religion, historic) IS NOT NULL"""
+    WHERE coalesce(amenity, shop, leisure, office, tourism, sport, religion, historic) IS NOT NULL
+"""
 
 POLYGON_CLASSES_SQL = _tagged(
     "SELECT osm_id, part_no, is_building, is_residential, is_outdoor, is_division FROM features"
@@ -305,7 +309,8 @@ paths AS (
     SELECT path[1] AS ancestor_id, path[-1] AS descendant_id, min(len(path) - 1)::INT AS hops
     FROM walks GROUP BY ALL)
 SELECT *, EXISTS (
-    FROM paths b WHERE b.ancestor_id = a.descendant_id AND b.descendant_id = a.ancestor_id) AS in_cycle
+    FROM paths b WHERE b.ancestor_id = a.descendant_id AND b.descendant_id = a.ancestor_id
+) AS in_cycle
 FROM paths a
 """
 
@@ -314,7 +319,8 @@ WITH sides AS MATERIALIZED (
     SELECT DISTINCT osm_id, least(p, q) AS a, greatest(p, q) AS b
     FROM ({_edges(f"({_SMALL_SHAPES})")})),
 stretches AS MATERIALIZED (
-    SELECT DISTINCT e.osm_id AS one, f.osm_id AS other, greatest(e.a, f.a) AS s, least(e.b, f.b) AS t
+    SELECT DISTINCT e.osm_id AS one, f.osm_id AS other,
+        greatest(e.a, f.a) AS s, least(e.b, f.b) AS t
     FROM sides e JOIN sides f ON e.a.x <= f.b.x AND f.a.x <= e.b.x AND e.osm_id != f.osm_id
     WHERE (e.b.x - e.a.x) * (f.a.y - e.a.y) = (e.b.y - e.a.y) * (f.a.x - e.a.x)
         AND (e.b.x - e.a.x) * (f.b.y - e.a.y) = (e.b.y - e.a.y) * (f.b.x - e.a.x) AND s < t),
@@ -388,7 +394,8 @@ sorted AS (
     SELECT id, zone_id, CASE WHEN bool_or(NOT is_residential AND poi_count > 0) THEN 'commercial'
         WHEN bool_or(is_building) THEN 'house' WHEN bool_or(is_outdoor) THEN 'outdoor' END AS kind
     FROM staying
-    LEFT JOIN ({_inside("FROM staying", "FROM features WHERE is_building OR is_outdoor")}) USING (id)
+    LEFT JOIN ({_inside("FROM staying", "FROM features WHERE is_building OR is_outdoor")})
+        USING (id)
     LEFT JOIN features USING (osm_id, part_no)
     LEFT JOIN ({BUILDING_POI_COUNTS_SQL}) USING (osm_id, part_no)
     GROUP BY ALL)

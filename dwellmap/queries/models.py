@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.models import calibration, false_reporters, forecast, land, next_zone, regions, rhythms
-from dwellmap.operators import landuse, movement
-from dwellmap.rules import RatioRules
+from dwellmap.models import false_reporters, forecast, land, next_zone, regions, rhythms
+from dwellmap.operators import movement
 from dwellmap.sources.parquet import load, load_all
 from dwellmap.sources.tables import APP_USERS, POINTS, POLYGONS, REPORTS, SCORE_LOG, ZONES
 
@@ -39,16 +38,11 @@ def cluster_zone_rhythms(spark: SparkSession, folder: str) -> DataFrame:
 
 def mobility_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Zones grouped into regions within which most movement stays."""
-    return regions.mobility_regions(movement.flow_links(movement.moves(load(spark, folder, REPORTS))))
+    return regions.mobility_regions(
+        movement.flow_links(movement.moves(load(spark, folder, REPORTS)))
+    )
 
 
 def detect_false_reporters(spark: SparkSession, folder: str) -> DataFrame:
     """Every reporting user, flagged if they flood the app or make up positions."""
     return false_reporters.detect_false_reporters(*load_all(spark, folder, REPORTS, APP_USERS))
-
-
-def calibrate_score_constants(spark: SparkSession, folder: str) -> DataFrame:
-    """The score's constants fitted to close contacts, which stand in for real case counts."""
-    reports, zones, polygons, points = load_all(spark, folder, REPORTS, ZONES, POLYGONS, POINTS)
-    areas = landuse.zone_ratios(zones, polygons, points, RatioRules(plain_areas=True))
-    return calibration.calibrate(reports, areas, calibration.contact_risk(reports, zones))

@@ -97,14 +97,16 @@ SELECT zone_id, count(*) AS stays, max(present) AS peak,
     first(start_ts ORDER BY present DESC, start_ts) AS peak_ts
 FROM (
     SELECT a.zone_id, a.first_id, a.start_ts, count(*) AS present
-    FROM stays a JOIN stays b ON a.zone_id = b.zone_id AND a.start_ts BETWEEN b.start_ts AND b.end_ts
+    FROM stays a JOIN stays b ON a.zone_id = b.zone_id
+        AND a.start_ts BETWEEN b.start_ts AND b.end_ts
     GROUP BY ALL)
 GROUP BY zone_id
 """
 
 STAY_OVERLAPS_SQL = f"""
 WITH stays AS (
-    SELECT *, floor(epoch(start_ts)) AS since, floor(epoch(end_ts)) AS until FROM ({TIMED_STAYS_SQL}))
+    SELECT *, floor(epoch(start_ts)) AS since, floor(epoch(end_ts)) AS until
+    FROM ({TIMED_STAYS_SQL}))
 SELECT a.first_id, a.user_id, a.zone_id, count(b.first_id) AS overlapping_stays,
     coalesce(sum(least(a.until, b.until) - greatest(a.since, b.since))
         FILTER (b.first_id IS NOT NULL), 0)::BIGINT AS shared_seconds

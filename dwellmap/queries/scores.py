@@ -9,7 +9,15 @@ from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import DAILY_SCORES, WORST_SCORE, ScoreRules
 from dwellmap.sources.parquet import load, load_all
 from dwellmap.sources.store import Store
-from dwellmap.sources.tables import POLYGONS, REPORTS, SCORE_LOG, ZONE_EDGES, ZONE_FACTORS, ZONES, Table
+from dwellmap.sources.tables import (
+    POLYGONS,
+    REPORTS,
+    SCORE_LOG,
+    ZONE_EDGES,
+    ZONE_FACTORS,
+    ZONES,
+    Table,
+)
 
 SAMPLED_USERS = Table("sampled_users", "user_id bigint")
 
@@ -70,8 +78,10 @@ def rolled_up_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.rolled_up_scores(scores.zone_scores(reports, zones), zones, edges)
 
 
-def sampled_scores(spark: SparkSession, folder: str, share: float = 0.1, seed: int = 1) -> DataFrame:
-    """A preview of the scores from the whole histories of a share of the users, whose ids are saved."""
+def sampled_scores(
+    spark: SparkSession, folder: str, share: float = 0.1, seed: int = 1
+) -> DataFrame:
+    """A preview of the scores from a share of the users, whose ids are saved."""
     reports, zones = load_all(spark, folder, REPORTS, ZONES)
     sample = reports.where(estimates.is_sampled_user(share, seed))
     Store.fresh(spark, "sample").overwrite(SAMPLED_USERS, sample.select("user_id").distinct())
@@ -90,7 +100,9 @@ def high_score_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_zones_per_parent(spark: SparkSession, folder: str) -> DataFrame:
     """The three worst zones of each town or province on every logged day."""
-    return score_history.top_zones_per_parent(*load_all(spark, folder, SCORE_LOG, ZONES, ZONE_EDGES))
+    return score_history.top_zones_per_parent(
+        *load_all(spark, folder, SCORE_LOG, ZONES, ZONE_EDGES)
+    )
 
 
 def user_daily_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,4 +114,6 @@ def user_daily_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def hot_spot_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's contiguous groups of high-scoring zones."""
     score_log, zones, polygons = load_all(spark, folder, SCORE_LOG, ZONES, POLYGONS)
-    return score_history.hot_spot_clusters(score_log, zones, borders.shared_borders(zones, polygons))
+    return score_history.hot_spot_clusters(
+        score_log, zones, borders.shared_borders(zones, polygons)
+    )

@@ -47,7 +47,8 @@ SCORES_BY_POSITION_SQL = over(ZONE_SCORES_WITH_USERS_SQL, reports=_LOCATED_REPOR
 
 # Scoring by day is scoring users who each exist for one day only.
 _ONE_DAY_USERS = """
-    SELECT * REPLACE ({'id': user_id, 'day': ts::DATE} AS user_id) FROM reports WHERE ts IS NOT NULL"""
+    SELECT * REPLACE ({'id': user_id, 'day': ts::DATE} AS user_id) FROM reports WHERE ts IS NOT NULL
+"""
 DAILY_ZONE_SCORES_SQL = f"""
 SELECT * REPLACE ({_CAPPED} AS score)
 FROM (
@@ -117,7 +118,8 @@ HIGH_SCORE_SPELLS_SQL = f"""
 SELECT zone_id, min(score_date) AS start_date, max(score_date) AS end_date, count(*)::INT AS days,
     max(score) AS peak_score, first(score_date ORDER BY score DESC, score_date) AS peak_date
 FROM (
-    SELECT *, score_date - row_number() OVER (PARTITION BY zone_id ORDER BY score_date)::INT AS spell
+    SELECT *,
+        score_date - row_number() OVER (PARTITION BY zone_id ORDER BY score_date)::INT AS spell
     FROM ({DAY_SCORES_SQL}) WHERE score >= 5)
 GROUP BY zone_id, spell
 HAVING count(*) >= 3
@@ -125,7 +127,8 @@ HAVING count(*) >= 3
 
 TOP_ZONES_PER_PARENT_SQL = f"""
 SELECT parent_id, score_date,
-    row_number() OVER (PARTITION BY parent_id, score_date ORDER BY score DESC, zone_id)::INT AS rank_no,
+    row_number() OVER (PARTITION BY parent_id, score_date ORDER BY score DESC, zone_id)::INT
+        AS rank_no,
     zone_id, name, score
 FROM ({VALID_LINKS_SQL}) JOIN ({DAY_SCORES_SQL}) ON zone_id = child_id JOIN zones USING (zone_id)
 QUALIFY rank_no <= 3
@@ -141,7 +144,8 @@ GROUP BY ALL
 
 HOT_SPOT_CLUSTERS_SQL = f"""
 WITH RECURSIVE hot AS MATERIALIZED (
-    SELECT d.* FROM ({DAY_SCORES_SQL}) d JOIN zones USING (zone_id) WHERE NOT is_big AND score >= 5),
+    SELECT d.* FROM ({DAY_SCORES_SQL}) d JOIN zones USING (zone_id)
+    WHERE NOT is_big AND score >= 5),
 beside AS MATERIALIZED (
     SELECT unnest([zone_a, zone_b]) AS one, unnest([zone_b, zone_a]) AS other
     FROM ({ZONE_ADJACENCY_SQL})),

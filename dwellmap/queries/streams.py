@@ -51,7 +51,8 @@ def stream_daily_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_timed_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, extended, joined and split as reports arrive."""
-    return replay(spark, stays.keep_timed_stays, _feed(spark, folder, REPORTS)).read(stays.TIMED_STAYS)
+    store = replay(spark, stays.keep_timed_stays, _feed(spark, folder, REPORTS))
+    return store.read(stays.TIMED_STAYS)
 
 
 def stream_live_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,9 +117,17 @@ class Store:
         with self.transaction():
             self._manifest["marks"][name] = value
 
-    def append(self, table: Table, rows: DataFrame) -> set[str]:
-        """Add rows without touching the saved ones. Returns the partitions that they went into."""
-        return self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without touching the saved ones."""
+        self.replace(table, rows, partitions=())
+
+    def compact(self, table: Table, max_folders: int = 32) -> None:
+        """Rewrite the partitions that many appends have scattered, if there are any."""
+        scattered = {
+            p for p in self.partitions(table) if len(self.folders(table, [p])) > max_folders
+        }
+        if scattered:
+            self.replace(table, self.read(table, scattered), scattered)
 
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Add, once each, the rows that the table doesn't hold yet."""
@@ -146,8 +154,8 @@ class Store:
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Iterable[str], file_format: str = "parquet"
-    ) -> set[str]:
-        """Drop the given partitions and add ``rows``. Returns the partitions that they went into."""
+    ) -> None:
+        """Drop the given partitions and add ``rows``."""
         written = self._write(table, table.conform(rows), file_format)
         with self.transaction():
             saved = self._manifest["tables"].setdefault(table.name, {})
@@ -155,7 +163,6 @@ class Store:
                 saved.pop(value, None)
             for value, folder in written.items():
                 saved.setdefault(value, []).append(folder)
-        return set(written)
 
     def _write(self, table: Table, rows: DataFrame, file_format: str) -> dict[str, str]:
         folder = f"{table.name}/write=w{uuid.uuid4().hex}"

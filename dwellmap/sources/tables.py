@@ -46,7 +46,7 @@ class Table:
         return self.schema.fieldNames()
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``; raises ``SchemaError`` if any is missing or mistyped."""
+        """The declared columns of ``rows``, or a ``SchemaError`` if one is missing or mistyped."""
         found = dict(rows.dtypes)
         faults = [
             f"{field.name} should be {field.dataType.simpleString()} "

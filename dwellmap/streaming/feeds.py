@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellmap.functions.tags import is_building
 from dwellmap.operators import factors, landuse, map_edits, uploads
 from dwellmap.plans import map_updates
 from dwellmap.plans.report_history import REJECTED_UPLOADS
@@ -34,17 +33,21 @@ REPORT_FACTORS = Table(
     by_date("day", "ts"),
 )
 BUILDING_COUNTS = Table(
-    "building_counts", "osm_id bigint, part_no int, building string, poi_count bigint", by_id("osm_id")
+    "building_counts",
+    "osm_id bigint, part_no int, building string, poi_count bigint",
+    by_id("osm_id"),
 )
 
 
 def keep_current_reports(store: Store, raw_uploads: DataFrame) -> DataStreamWriter:
-    """Keep the latest valid version of each report in ``CURRENT_REPORTS``; quarantine the invalid."""
+    """Keep each report's latest valid version in ``CURRENT_REPORTS``; quarantine the invalid."""
 
     def upsert(versions: DataFrame) -> None:
         ids, buckets = versions.select("id"), partitions_of(CURRENT_REPORTS, versions)
         rivals = among(store.read(CURRENT_REPORTS, buckets), ids)
-        store.merge(CURRENT_REPORTS, uploads.latest_versions(stack([versions, rivals])), ids, buckets)
+        store.merge(
+            CURRENT_REPORTS, uploads.latest_versions(stack([versions, rivals])), ids, buckets
+        )
 
     def update(checked: DataFrame) -> None:
         store.together(
@@ -66,7 +69,9 @@ def keep_report_factors(store: Store, reports: DataFrame, bulletins: DataFrame)
         new_reports = SEEN_REPORTS.conform(batch.where("id IS NOT NULL"))
         new_bulletins = ZONE_FACTORS.conform(batch.where("id IS NULL"))
         all_bulletins = store.read(ZONE_FACTORS).union(new_bulletins)
-        earlier = store.read(SEEN_REPORTS, _days_covered(store.partitions(SEEN_REPORTS), new_bulletins))
+        earlier = store.read(
+            SEEN_REPORTS, _days_covered(store.partitions(SEEN_REPORTS), new_bulletins)
+        )
         matches = factors.factors_by_cause(new_reports, all_bulletins).union(
             factors.factors_by_cause(earlier, new_bulletins)
         )
@@ -75,6 +80,8 @@ def keep_report_factors(store: Store, reports: DataFrame, bulletins: DataFrame)
             lambda: store.append(ZONE_FACTORS, new_bulletins),
             lambda: keep_strongest(materialize(matches)),
         )
+        store.compact(SEEN_REPORTS)
+        store.compact(ZONE_FACTORS)
 
     def keep_strongest(matches: DataFrame) -> None:
         keys, days = matches.drop("factor"), partitions_of(REPORT_FACTORS, matches)
@@ -100,7 +107,9 @@ def keep_building_counts(
     if not store.has(BUILDING_COUNTS):
         store.together(
             lambda: map_updates.save_map(store, polygons, points),
-            lambda: store.overwrite(BUILDING_COUNTS, landuse.building_poi_counts(polygons, points, tags)),
+            lambda: store.overwrite(
+                BUILDING_COUNTS, landuse.building_poi_counts(polygons, points, tags)
+            ),
         )
 
     def update(batch: DataFrame) -> None:
@@ -112,8 +121,12 @@ def keep_building_counts(
         moved = come.union(gone.withColumn("points", -F.col("points")))
         gains, recounted = materialize_all(
             store.spark,
-            lambda: landuse.poi_counts(store.read(POLYGONS), moved).join(redrawn, "osm_id", "left_anti"),
-            lambda: landuse.building_poi_counts(map_edits.new_polygons(edits), store.read(POINTS), tags),
+            lambda: landuse.poi_counts(store.read(POLYGONS), moved).join(
+                redrawn, "osm_id", "left_anti"
+            ),
+            lambda: landuse.building_poi_counts(
+                map_edits.new_polygons(edits), store.read(POINTS), tags
+            ),
         )
         gains = gains.withColumnRenamed("poi_count", "gain").where("gain != 0")
         adjusted = (
@@ -121,8 +134,12 @@ def keep_building_counts(
             .join(gains, ["osm_id", "part_no"], "left")
             .withColumn("poi_count", F.expr("poi_count + coalesce(gain, 0)"))
         )
-        recounted = landuse.building_poi_counts(map_edits.new_polygons(edits), store.read(POINTS), tags)
-        store.merge(BUILDING_COUNTS, stack([adjusted, recounted]), redrawn.union(gains.select("osm_id")))
+        recounted = landuse.building_poi_counts(
+            map_edits.new_polygons(edits), store.read(POINTS), tags
+        )
+        store.merge(
+            BUILDING_COUNTS, stack([adjusted, recounted]), redrawn.union(gains.select("osm_id"))
+        )
 
     return into_store(changes, store, update)
 
@@ -131,7 +148,6 @@ def _days_covered(days: set[str], bulletins: DataFrame) -> set[str]:
     """Those of some ISO dates that lie within the overall span of the bulletins."""
     if not days:
         return days
-    first, last = bulletins.selectExpr(
-        "string(date(min(valid_from)))", "string(max(coalesce(date(valid_to), DATE '9999-12-31')))"
-    ).first()
+    starts, ends = "date(valid_from)", "coalesce(date(valid_to), DATE '9999-12-31')"
+    first, last = bulletins.selectExpr(f"string(min({starts}))", f"string(max({ends}))").first()
     return {day for day in days if first is not None and first <= day <= last}

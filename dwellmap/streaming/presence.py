@@ -39,7 +39,9 @@ ALERT_OUTBOX = Table(
 )
 
 
-def keep_live_counts(store: Store, reports: DataFrame, recent_minutes: int = 60) -> DataStreamWriter:
+def keep_live_counts(
+    store: Store, reports: DataFrame, recent_minutes: int = 60
+) -> DataStreamWriter:
     """Keep ``LAST_SIGHTINGS`` and ``LIVE_COUNTS`` current.
 
     Spark's state holds one row per user. "Recent" is measured back from the latest report of all.
@@ -66,7 +68,7 @@ def keep_live_counts(store: Store, reports: DataFrame, recent_minutes: int = 60)
 def keep_zone_occupancy(
     store: Store, reports: DataFrame, slot_minutes: int = 15, slots_per_window: int = 4
 ) -> DataStreamWriter:
-    """Keep ``OCCUPANCY`` current: exact reports and users per zone in a window that slides by slots.
+    """Keep ``OCCUPANCY`` current: each zone's reports and users in a window that slides by slots.
 
     Reports are saved as counts per zone, slot and user, and the windows over a batch's slots are
     counted again from those.
@@ -76,9 +78,14 @@ def keep_zone_occupancy(
     shifts = [times.minutes(n * slot_minutes) for n in range(slots_per_window)]
 
     def update(batch: DataFrame) -> None:
-        store.append(PRESENCES, batch.groupBy(*batch.columns).agg(F.expr("count(*) AS reports")))
+        presences = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS reports"))
         starts = F.explode(F.array(*(F.col("slot") - shift for shift in shifts)))
-        windows = materialize(batch.select("zone_id", starts.alias("window_start")).distinct())
+        touched = batch.select("zone_id", "slot").distinct()
+        _, windows = store.together(
+            lambda: store.append(PRESENCES, presences),
+            lambda: materialize(touched.select("zone_id", starts.alias("window_start")).distinct()),
+        )
+        store.compact(PRESENCES)
         slots = F.explode(F.array(*(F.col("window_start") + shift for shift in shifts)))
         needed = windows.withColumn("slot", slots)
         counts = (

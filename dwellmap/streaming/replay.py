@@ -36,13 +36,15 @@ def replay(
     for parts in zip(*(_split(feed, deliveries) for feed in feeds), strict=True):
         for part, inbox in zip(parts, inboxes, strict=True):
             part.write.mode("append").parquet(inbox)
-        streams = [read_inbox(spark, inbox, f.table) for inbox, f in zip(inboxes, feeds, strict=True)]
+        streams = [
+            read_inbox(spark, inbox, f.table) for inbox, f in zip(inboxes, feeds, strict=True)
+        ]
         job(Store(spark, root), *streams).trigger(availableNow=True).start().awaitTermination()
     return Store(spark, root)
 
 
 def _split(feed: Feed, parts: int) -> list[DataFrame]:
-    """The feed in parts of about equal size, earliest first. Rows of unknown age go in the first."""
+    """The feed in parts of about equal size, earliest first. Rows of unknown age come first."""
     timed = feed.rows.withColumn("_arrival", F.expr(f"double({feed.arrival})"))
     cuts = timed.approxQuantile("_arrival", [n / parts for n in range(1, parts)], 0.01)
     part_no = sum((F.when(F.col("_arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))

@@ -1,9 +1,9 @@
 """What the streaming jobs share: reading an inbox folder, and applying each batch exactly once.
 
 Reports come days late and must still count, so no watermark could ever release their state. The
-jobs therefore keep history in saved tables, partitioned by date or id, rather than on the executors.
-Each job returns a ``DataStreamWriter``; choose a trigger and ``start()`` it. A job needs a store of
-its own, which also holds its checkpoint.
+jobs therefore keep history in saved tables, partitioned by date or id, rather than on the
+executors. Each job returns a ``DataStreamWriter``; choose a trigger and ``start()`` it. A job needs
+a store of its own, which also holds its checkpoint.
 """
 
 from __future__ import annotations

@@ -14,10 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from dwellmap.functions import times
 from dwellmap.operators import scores, stays
 from dwellmap.plans.rescoring import update_scores
-from dwellmap.primitives.relational import among
+from dwellmap.primitives.concurrency import concurrently
+from dwellmap.primitives.relational import among, join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import DAILY_SCORES, ScoreRules, VisitRules
-from dwellmap.sources.store import Store
+from dwellmap.sources.store import Store, partitions_of
 from dwellmap.sources.tables import Table, by_date
 from dwellmap.streaming.runner import into_store
 
@@ -74,18 +75,21 @@ def keep_timed_stays(
     def update(batch: DataFrame) -> None:
         _update_runs(store, batch, rules.max_gap_minutes)
         # A stay that ended over one gap before a user's earliest new report cannot change.
-        reach = batch.groupBy("user_id").agg((F.min("ts") - gap).alias("since"))
+        reach = materialize(batch.groupBy("user_id").agg((F.min("ts") - gap).alias("since")))
         outdated = materialize(
             store.read(TIMED_STAYS).join(reach, "user_id").where("end_ts >= since").drop("since")
         )
         # A run under way by then is either one of those stays, or has too few reports to be long.
         earliest = outdated.groupBy("user_id").agg(F.expr("min(start_ts) AS earliest"))
         horizon = F.least("earliest", F.col("since") - gap * rules.min_reports)
-        recent = store.read(DAILY_RUNS).join(reach.join(earliest, "user_id", "left"), "user_id")
+        limits = reach.join(earliest, "user_id", "left")
+        recent = join_totals(store.read(DAILY_RUNS), limits, "user_id")
         recent = TIMED_STAYS.conform(recent.where(F.col("end_ts") >= horizon))
         runs = stays.fuse_runs(materialize(recent), rules.max_gap_minutes)
         fresh = stays.stays_among(runs, rules.min_reports).join(reach, "user_id")
-        store.merge(TIMED_STAYS, fresh.where("end_ts >= since"), outdated.select("first_id", "start_ts"))
+        store.merge(
+            TIMED_STAYS, fresh.where("end_ts >= since"), outdated.select("first_id", "start_ts")
+        )
 
     return into_store(stays.traceable(_essentials(reports)), store, update)
 
@@ -96,10 +100,18 @@ def _essentials(reports: DataFrame) -> DataFrame:
 
 def _update_runs(store: Store, batch: DataFrame, max_gap_minutes: int | None = None) -> set[str]:
     """Save a batch, redo the runs of its users on its days, and return those days."""
-    days = store.append(REPORT_TRAIL, batch)
-    touched = materialize(batch.select("user_id", "day").distinct())
-    runs = stays.zone_runs(among(store.read(REPORT_TRAIL, days), touched), max_gap_minutes, ["day"])
-    store.merge(DAILY_RUNS, runs, outdated=touched, touched=days)
+    days, touched = concurrently(
+        store.spark,
+        lambda: partitions_of(REPORT_TRAIL, batch),
+        lambda: materialize(batch.select("user_id", "day").distinct()),
+    )
+    history = among(store.read(REPORT_TRAIL, days), touched).unionByName(batch)
+
+    def redo_runs() -> None:
+        store.merge(DAILY_RUNS, stays.zone_runs(history, max_gap_minutes, ["day"]), touched, days)
+
+    store.together(lambda: store.append(REPORT_TRAIL, batch), redo_runs)
+    store.compact(REPORT_TRAIL)
     return days
 
 

@@ -1,7 +1,7 @@
 """Random valid polygons whose geometry is known exactly.
 
-Every unit square is cut into four triangles, and a mosaic is a connected set of them. Containment is
-then set inclusion and area is a count, while the outlines are concave, holed and full of shared
+Every unit square is cut into four triangles, and a mosaic is a connected set of them. Containment
+is then set inclusion and area is a count, while the outlines are concave, holed and full of shared
 edges. Corners are in half units, so that the centre of a square is whole too.
 """
 
@@ -41,7 +41,9 @@ def family(rng: random.Random, side: int, count: int) -> list[Mosaic]:
     mosaics = [board]
     while len(mosaics) < count:
         room = max(rng.choices(mosaics, k=2), key=len) | grow(rng, board, rng.choice([1, 1, 6]))
-        mosaics.append(grow(rng, room, rng.choice([1, 3, 8, len(room) // 2, len(room) - 2, len(room)])))
+        mosaics.append(
+            grow(rng, room, rng.choice([1, 3, 8, len(room) // 2, len(room) - 2, len(room)]))
+        )
     return mosaics
 
 
@@ -61,7 +63,10 @@ def outline(rng: random.Random, mosaic: Mosaic, place: Callable[..., tuple[float
 def is_strictly_inside(x: float, y: float, mosaic: Mosaic) -> bool:
     """Whether all triangles that touch a point belong to the mosaic."""
     nearby = [
-        (int(x // 2) + dx, int(y // 2) + dy, n) for dx in (-1, 0) for dy in (-1, 0) for n in range(4)
+        (int(x // 2) + dx, int(y // 2) + dy, n)
+        for dx in (-1, 0)
+        for dy in (-1, 0)
+        for n in range(4)
     ]
 
     def touches(triangle: Triangle) -> bool:

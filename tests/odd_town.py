@@ -1,7 +1,8 @@
 """A small town, made up for the tests, in which odd rows are the rule rather than the exception.
 
-It has nulls everywhere, ties, fractions of seconds, a flooding user, a night on which clocks change,
-copies of zones and shapes, features in several pieces, cycles, and deliberately broken JSON.
+It has nulls everywhere, ties, fractions of seconds, a flooding user, a night on which clocks
+change, copies of zones and shapes, features in several pieces, cycles, and deliberately broken
+JSON.
 """
 
 from __future__ import annotations
@@ -61,9 +62,15 @@ def _place(x: float, y: float) -> tuple[float, float]:
 def _tags(rng: random.Random, is_large: bool) -> dict[str, str]:
     divisions = [{"place": "neighbourhood"}, {"boundary": "postal_code"}, {"place": "county"}]
     outdoor = [{"leisure": "park"}, {"natural_tag": ""}, {"landuse": "orchard"}, {"area": "yes"}]
-    buildings = [{"building": value} for value in ("yes", "", "house", "House", "apartments", "retail")]
+    buildings = [
+        {"building": value} for value in ("yes", "", "house", "House", "apartments", "retail")
+    ]
     kinds = divisions * 3 + outdoor if is_large else buildings + outdoor + divisions[:1]
-    return {**rng.choice(kinds), **rng.choice([{}] * 30 + kinds), "name": rng.choice(["", 'Ø "1"\n'])}
+    return {
+        **rng.choice(kinds),
+        **rng.choice([{}] * 30 + kinds),
+        "name": rng.choice(["", 'Ø "1"\n']),
+    }
 
 
 def _polygons(rng: random.Random, shapes: list[mosaics.Mosaic]) -> list[dict]:
@@ -72,7 +79,9 @@ def _polygons(rng: random.Random, shapes: list[mosaics.Mosaic]) -> list[dict]:
         rings = mosaics.outline(rng, shape, _place)
         for _ in range(1 + (rng.random() < 0.1)):
             is_piece = rows and rng.random() < 0.2
-            osm_id = rng.choice(rows[-25:])["osm_id"] if is_piece else len(rows) * rng.choice([1, -1])
+            osm_id = rng.choice(rows[-25:])["osm_id"] if is_piece else len(rows) * rng.choice(
+                [1, -1]
+            )
             area = rng.choice([float(len(shape) * HALF_UNIT**2)] * 9 + [0.0, 1000.5])
             rows.append(
                 {
@@ -106,7 +115,9 @@ def _zone(rng: random.Random, zone_id: int, map_ids: list[int]) -> dict:
 def _reports(rng: random.Random) -> list[dict]:
     haunts = [_place(rng.uniform(-1, 15), rng.uniform(-1, 15)) for _ in range(29)]
     rows = []
-    for user_id, count in [(None, 500), (1, 700), *((n, rng.randrange(1, 70)) for n in range(2, 26))]:
+    for user_id, count in [
+        (None, 500), (1, 700), *((n, rng.randrange(1, 70)) for n in range(2, 26))
+    ]:
         ts, zone_id = FIRST_DAY + timedelta(minutes=15 * rng.randrange(200)), _zone_id(rng)
         for _ in range(count):
             gaps = [900] * 12 + [0, 0, 0.4, 60, 449, 450, 3600, 3600.5, rng.choice([3601, 40000])]
@@ -144,7 +155,9 @@ def _bulletin(rng: random.Random) -> dict:
     return {
         "zone_id": _zone_id(rng),
         "valid_from": _or_null(rng, rng.choice([start] * 20 + [datetime(1999, 1, 1)])),
-        "valid_to": _or_null(rng, start + timedelta(minutes=rng.choice([-60, 0, 15, 50, 600, 4000]))),
+        "valid_to": _or_null(
+            rng, start + timedelta(minutes=rng.choice([-60, 0, 15, 50, 600, 4000]))
+        ),
         "cause": rng.choice([None, "night", "Night", "weather"]),
         "factor": _or_null(rng, rng.choice([0.5, 0.8, 1.3, 2.0])),
     }
@@ -176,7 +189,9 @@ def _change(rng: random.Random, change_id: int, polygons: list[dict], shapes: li
     areas = [("Polygon", pieces[0]), ("MultiPolygon", pieces)] * 4
     broken = [("Polygon", []), ("Polygon", pieces), ("Polygon", [pieces[0][0][:3]]), ("Point", [1])]
     if rng.random() < 0.6:
-        layer, osm_id, tags = "polygon", rng.choice(polygons[::5])["osm_id"], _tags(rng, is_large=False)
+        layer, osm_id, tags = "polygon", rng.choice(polygons[::5])["osm_id"], _tags(
+            rng, is_large=False
+        )
         kind, coordinates = rng.choice(areas + broken)
     else:
         layer, osm_id, tags = "point", rng.randrange(140, 160), rng.choice([{}, {"shop": "x"}])

@@ -100,7 +100,9 @@ def ordered(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable
+) -> None:
     """Both hold the same rows in any order, with floats equal to nine digits."""
     found = rows_of(actual)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else ordered(expected)
@@ -137,4 +139,10 @@ def block(osm_id: int, sides: Sequence[float], **columns: object) -> dict:
     """A rectangular polygon row with its true area."""
     west, south, east, north = sides
     area = float((east - west) * (north - south))
-    return {"osm_id": osm_id, "part_no": 0, "rings": [rectangle(*sides)], "way_area": area, **columns}
+    return {
+        "osm_id": osm_id,
+        "part_no": 0,
+        "rings": [rectangle(*sides)],
+        "way_area": area,
+        **columns,
+    }

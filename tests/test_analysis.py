@@ -46,7 +46,10 @@ PROVINCE = {
         {"zone_id": 1, "osm_id": -1, "is_big": True, "live_count": 5},
         {"zone_id": 2, "osm_id": 4, "is_big": False, "ratio": 0.1},
     ],
-    "zone_edges": [{"edge_id": 1, "parent_id": 2, "child_id": 1}, {"edge_id": 2, "parent_id": 1, "child_id": 3}],
+    "zone_edges": [
+        {"edge_id": 1, "parent_id": 2, "child_id": 1},
+        {"edge_id": 2, "parent_id": 1, "child_id": 3},
+    ],
     # Zone 3 is unknown when these reports are scored, although the run then gives that id out.
     "reports": [{"id": n, "user_id": n // 4, "zone_id": 2 + n // 4, "ts": at(n)} for n in range(8)],
     "score_log": [{"log_id": 40, "zone_id": 1, "score": 1.0, "score_date": RUN_DATE}],
@@ -74,7 +77,8 @@ def assert_refreshed(saved):
     assert_same_rows(zones.select("osm_id", "ratio", "has_children"), REFRESHED_ZONES)
     map_ids = dict(rows_of(zones.select("zone_id", "osm_id")))
     assert sorted(map_ids) == [1, 2, 3, 4] and (map_ids[1], map_ids[2]) == (-1, 4)
-    assert sorted((map_ids[parent], map_ids[child]) for _, parent, child in links) == sorted(REFRESHED_LINKS)
+    linked = [(map_ids[parent], map_ids[child]) for _, parent, child in links]
+    assert sorted(linked) == sorted(REFRESHED_LINKS)
     assert len({edge_id for edge_id, *_ in links}) == len(links)
 
 
@@ -128,7 +132,9 @@ def test_the_job_runs_against_a_database(spark, source, database_url):
     app = AppDatabase(spark, database_url, connections=2)
     for table in (REPORTS, ZONES, ZONE_EDGES, SCORE_LOG):
         app.create_table(table, source.read(table))
-    assert_same_rows(analyze_databases(app, source, Run(RUN_DATE, log_mode=LogMode.REPLACE_DATES)), LOGGED)
+    assert_same_rows(
+        analyze_databases(app, source, Run(RUN_DATE, log_mode=LogMode.REPLACE_DATES)), LOGGED
+    )
     assert_refreshed(app)
     assert_same_rows(app.read(SCORE_LOG), LOGGED)
 
@@ -146,7 +152,11 @@ def test_database_changes_are_rolled_back_together(spark, source, database_url):
 def test_map_features_are_read_from_geojson_columns(spark, database_url):
     square, corner = ([[[v["x"], v["y"]] for v in rectangle(n, n, 2 * n, 2 * n)]] for n in (1, 3))
     features = {
-        POLYGONS: [(1, "Polygon", square), (2, "MultiPolygon", [square, corner]), (2, "Polygon", [])],
+        POLYGONS: [
+            (1, "Polygon", square),
+            (2, "MultiPolygon", [square, corner]),
+            (2, "Polygon", []),
+        ],
         POINTS: [(1, "Point", [1, 2])],
     }
     street_map = MapDatabase(spark, database_url)
@@ -156,14 +166,13 @@ def test_map_features_are_read_from_geojson_columns(spark, database_url):
             {"osm_id": n, "way_area": 7.0, "way": json.dumps({"type": kind, "coordinates": shape})}
             for n, kind, shape in rows
         ]
-        street_map.create(
-            MAP_LAYOUT[table],
-            frame(spark, f"{table.ddl}, way string", stored).drop("rings").withColumnsRenamed(TAG_KEYS),
-        )
+        imported = frame(spark, f"{table.ddl}, way string", stored).drop("rings")
+        street_map.create(MAP_LAYOUT[table], imported.withColumnsRenamed(TAG_KEYS))
     polygons = street_map.read(POLYGONS)
     assert_same_rows(polygons.select("osm_id", "part_no"), [(1, 0), (2, 0), (2, 1), (2, 2)])
     assert_same_rows(
-        polygons.selectExpr("way_area", "rings[0][0].x"), [(7.0, 1.0), (1.0, 1.0), (9.0, 3.0), (7.0, None)]
+        polygons.selectExpr("way_area", "rings[0][0].x"),
+        [(7.0, 1.0), (1.0, 1.0), (9.0, 3.0), (7.0, None)],
     )
     assert_same_rows(street_map.read(POINTS).select("x", "y"), [(1.0, 2.0)])
 

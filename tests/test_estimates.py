@@ -1,6 +1,5 @@
 """Sketches, samples and density clusters against exact counts and brute force."""
 
-import math
 from collections import defaultdict
 
 import numpy as np
@@ -34,7 +33,9 @@ def test_stay_quantiles(spark, folder):
         FROM ({reports_sql.TIMED_STAYS_SQL}) GROUP BY ROLLUP (zone_id)"""
     lengths = dict(rows_of(run_sql(folder, exact)))
     estimates = rows_of(reports.approx_stay_quantiles(spark, folder))
-    assert {row[0]: row[1] for row in estimates} == {zone: len(own) for zone, own in lengths.items()}
+    assert {row[0]: row[1] for row in estimates} == {
+        zone: len(own) for zone, own in lengths.items()
+    }
     for zone_id, count, *found in estimates:
         for share, value in zip((0.5, 0.9, 0.99), found):
             ranks = [n + 1 for n, length in enumerate(lengths[zone_id]) if length == value]
@@ -57,13 +58,16 @@ def test_sampled_scores_are_repeatable_and_near_the_truth(spark):
     exact = f"""
         SELECT zone_id, count(user_id), ratio * coalesce(sum(weight), 0),
             ratio * sqrt(coalesce(sum(weight * weight), 0))
-        FROM zones LEFT JOIN (FROM ({scores_sql.STAY_WEIGHTS_SQL}) WHERE user_id IS NOT NULL) USING (zone_id)
+        FROM zones
+        LEFT JOIN (FROM ({scores_sql.STAY_WEIGHTS_SQL}) WHERE user_id IS NOT NULL) USING (zone_id)
         WHERE ratio IS NOT NULL GROUP BY zone_id, ratio"""
     truths = {row[0]: row[1:] for row in rows_of(run_sql(folder, exact))}
     sample = rows_of(scores.sampled_scores(spark, folder))
     assert_same_rows(scores.sampled_scores(spark, folder), sample)
     assert 0.02 <= sum(row[1] for row in sample) / sum(row[0] for row in truths.values()) <= 0.25
-    assert all(abs(estimate - truths[zone][1]) <= 15 * truths[zone][2] for zone, _, estimate in sample)
+    assert all(
+        abs(estimate - truths[zone][1]) <= 15 * truths[zone][2] for zone, _, estimate in sample
+    )
     everyone = scores.sampled_scores(spark, folder, share=1.0)
     assert_same_rows(everyone, [(zone, *truth[:2]) for zone, truth in truths.items()])
 
@@ -78,9 +82,14 @@ def brute_force_places(user_id, sightings):
         while ((grown := near[members].any(axis=0) & core) != members).any():
             members = grown
         core &= ~members
-        figures = ids[members].min(), members.sum(), xs[members].mean(), ys[members].mean(), nights[members].sum()
+        centre = xs[members].mean(), ys[members].mean()
+        figures = ids[members].min(), members.sum(), *centre, nights[members].sum()
         found.append([figure.item() for figure in figures])
-    house = min((place for place in found if place[4]), key=lambda place: (-place[4], place[0]), default=None)
+    house = min(
+        (place for place in found if place[4]),
+        key=lambda place: (-place[4], place[0]),
+        default=None,
+    )
     return [(place[0], user_id, *place[1:], place is house) for place in found]
 
 
@@ -101,7 +110,11 @@ def test_frequent_places_at_the_density_where_clusters_barely_connect(spark):
     spots += rng.normal(0, 2, spots.shape)
     degrees = np.degrees([spots[:, 0] / 6378137, np.arctan(np.sinh(spots[:, 1] / 6378137))]).T
     rows = [(n, 1, at(0), *position) for n, position in enumerate(degrees.tolist())]
-    table = frame(spark, "id bigint, user_id bigint, ts timestamp_ntz, longitude double, latitude double", rows)
+    table = frame(
+        spark,
+        "id bigint, user_id bigint, ts timestamp_ntz, longitude double, latitude double",
+        rows,
+    )
     expected = brute_force_places(1, [(n, x, y, False) for n, (x, y) in enumerate(spots)])
     found = places.frequent_places(table).select("place_id", "user_id", "reports")
     assert_same_rows(found, [place[:3] for place in expected])

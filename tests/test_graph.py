@@ -39,7 +39,9 @@ def test_components_of_chains_and_stars_that_span_partitions(spark):
     }
     rows = [(name, *link) for name, links in graphs.items() for link in links]
     assert_same_rows(
-        graph.connected_components(frame(spark, f"name string, {LINKS}", rows).repartition(6), ["name"]),
+        graph.connected_components(
+            frame(spark, f"name string, {LINKS}", rows).repartition(6), ["name"]
+        ),
         [
             (name, node, min(hops_from(node, links + [link[::-1] for link in links])))
             for name, links in graphs.items()

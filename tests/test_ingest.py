@@ -1,4 +1,4 @@
-"""Uploads and map edits. All bodies here, the corrupted ones included, are made up for the tests."""
+"""Uploads and map edits. All bodies here, corrupted ones included, are made up for the tests."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -16,25 +16,53 @@ SQUARE = "[[0,0],[4,0],[4,4],[0,4],[0,0]]"
 def test_valid_bodies_are_parsed(spark):
     bodies = {
         f"{{{NOON}}}": (datetime(2022, 4, 4, 12), None, None),
-        f'{{{NOON},"lon":null,"lat":-90,"x":1,"x":2}}': (datetime(2022, 4, 4, 12), None, Decimal(-90)),
+        f'{{{NOON},"lon":null,"lat":-90,"x":1,"x":2}}': (
+            datetime(2022, 4, 4, 12),
+            None,
+            Decimal(-90),
+        ),
         ' {"lat" : 1e1,\n"lon":1.23456785, "ts":"2020-02-29T23:45:00-00:30"} ': (
             datetime(2020, 3, 1, 0, 15),
             Decimal("1.2345679"),
             Decimal(10),
         ),
-        '{"debug":{"ts":0},"ts":"2022-03-13T08:00:00+05:30"}': (datetime(2022, 3, 13, 2, 30), None, None),
+        '{"debug":{"ts":0},"ts":"2022-03-13T08:00:00+05:30"}': (
+            datetime(2022, 3, 13, 2, 30),
+            None,
+            None,
+        ),
     }
     checked = uploads.check_uploads(frame(spark, "body string", [(body,) for body in bodies]))
     assert_same_rows(checked, [(body, *parsed, None) for body, parsed in bodies.items()])
 
 
 def test_invalid_bodies_get_a_reason(spark):
-    times = ["2022-02-29T12:00:00Z", "2022-04-04T24:00:00Z", "2022-04-04T12:00:60Z", "2022-04-04T12:00:00"]
+    times = [
+        "2022-02-29T12:00:00Z",
+        "2022-04-04T24:00:00Z",
+        "2022-04-04T12:00:60Z",
+        "2022-04-04T12:00:00",
+    ]
     times += ["2022-04-04T12:00:00.5Z", "2022-04-04T12:00:00+0530", r"2022-04-04T12:00:00Z\n", ""]
     faults = {
-        "body": [None, "", "null", f"[{{{NOON}}}]", f"{{{NOON}", f"{{{NOON}}} x", f"{{{NOON}}},{{}}"],
-        "ts": ["{}", '{"ts":1649202080}', '{"TS":"2022-04-04T12:00:00Z"}', *(f'{{"ts":"{t}"}}' for t in times)],
-        "lon": [f'{{{NOON},"lon":{value}}}' for value in ('"1"', "180.00000001", "true", "[1]", "1e999")],
+        "body": [
+            None,
+            "",
+            "null",
+            f"[{{{NOON}}}]",
+            f"{{{NOON}",
+            f"{{{NOON}}} x",
+            f"{{{NOON}}},{{}}",
+        ],
+        "ts": [
+            "{}",
+            '{"ts":1649202080}',
+            '{"TS":"2022-04-04T12:00:00Z"}',
+            *(f'{{"ts":"{t}"}}' for t in times),
+        ],
+        "lon": [
+            f'{{{NOON},"lon":{value}}}' for value in ('"1"', "180.00000001", "true", "[1]", "1e999")
+        ],
         "lat": [f'{{{NOON},"lat":-90.5}}'],
     }
     faults["body"] += [f'{{{NOON},"lon":NaN}}', f"{{{NOON}}}".replace('"', "'")]
@@ -62,7 +90,12 @@ def test_only_well_formed_geojson_is_valid(spark):
         ("point", "Point", '"[1,2]"'): False,
     }
     changes = [
-        {"change_id": n, "layer": layer, "verb": "upsert", "geojson": f'{{"type":"{kind}","coordinates":{text}}}'}
+        {
+            "change_id": n,
+            "layer": layer,
+            "verb": "upsert",
+            "geojson": f'{{"type":"{kind}","coordinates":{text}}}',
+        }
         for n, (layer, kind, text) in enumerate(shapes)
     ]
     checked = map_edits.check_changes(frame(spark, MAP_CHANGES, changes))
@@ -74,7 +107,9 @@ def test_merging_the_same_uploads_again_changes_nothing(spark, town, store):
     versions = []
     for _ in range(2):
         report_history.ingest_uploads(store, load(spark, town, REPORT_UPLOADS))
-        versions.append([rows_of(store.read(table)) for table in (REPORTS, report_history.REJECTED_UPLOADS)])
+        versions.append(
+            [rows_of(store.read(table)) for table in (REPORTS, report_history.REJECTED_UPLOADS)]
+        )
     assert versions[0] == versions[1] and all(versions[0])
 
 

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from dwellmap.operators import borders, landuse, overlay
+from dwellmap.operators import borders, cover, landuse
 from dwellmap.queries import maps, maps_sql
 from dwellmap.rules import RatioRules, TagLists
 from dwellmap.sources.tables import POINTS, POLYGONS, ZONES
@@ -48,16 +48,29 @@ def zone(spark):
         ((), RatioRules(plain_areas=True), (2200, 350, 450, 1317.5 / 3000)),
         ((4, 5), RatioRules(), (2200, None, None, None)),
         ((4, 5), RatioRules(plain_areas=True), (2200, 350, 0, 1205 / 2550)),
-        ((), RatioRules(1, 0, 0, True, TagLists(poi_columns=("office",))), (2200, 650, 150, 2200 / 3000)),
+        (
+            (),
+            RatioRules(1, 0, 0, True, TagLists(poi_columns=("office",))),
+            (2200, 650, 150, 2200 / 3000),
+        ),
     ],
 )
 def test_zone_ratio(spark, zone, left_out, rules, expected):
-    polygons = frame(spark, POLYGONS, [row for row in NEIGHBOURHOOD if row["osm_id"] not in left_out])
-    assert_same_rows(landuse.zone_ratios(zone, polygons, frame(spark, POINTS, SPOTS), rules), [(1, *expected)])
+    polygons = frame(
+        spark, POLYGONS, [row for row in NEIGHBOURHOOD if row["osm_id"] not in left_out]
+    )
+    assert_same_rows(
+        landuse.zone_ratios(zone, polygons, frame(spark, POINTS, SPOTS), rules), [(1, *expected)]
+    )
 
 
 def test_tags_match_exactly(spark):
-    outdoor = [{"landuse": "orcahrd"}, {"landuse": "greenfield;x"}, {"natural_tag": ""}, {"place": "farm"}]
+    outdoor = [
+        {"landuse": "orcahrd"},
+        {"landuse": "greenfield;x"},
+        {"natural_tag": ""},
+        {"place": "farm"},
+    ]
     other = [
         {"landuse": "orchard"},
         {"landuse": "allotments"},
@@ -67,7 +80,9 @@ def test_tags_match_exactly(spark):
     ]
     rows = [{"osm_id": n, **tags} for n, tags in enumerate(outdoor + other)]
     classes = landuse.polygon_classes(frame(spark, POLYGONS, rows))
-    assert_same_rows(classes.where("is_outdoor").select("osm_id"), [(n,) for n in range(len(outdoor))])
+    assert_same_rows(
+        classes.where("is_outdoor").select("osm_id"), [(n,) for n in range(len(outdoor))]
+    )
 
 
 def test_borders_run_together_without_sharing_vertices(spark):
@@ -88,7 +103,7 @@ def test_cover_sees_thin_strips_and_shallow_crossings(spark, zone):
         {"osm_id": 20, "area": "yes", "rings": [ring((0, 500), (1000, 500), (1000, 530))]},
         {"osm_id": 21, "area": "yes", "rings": [ring((0, 500), (1000, 500), (0, 530))]},
     ]
-    covered = overlay.outdoor_cover(zone, frame(spark, POLYGONS, shapes)).first().covered_area
+    covered = cover.outdoor_cover(zone, frame(spark, POLYGONS, shapes)).first().covered_area
     assert covered == pytest.approx(10 * 1000 + 0.75 * 30 * 1000, rel=0.01)
 
 
@@ -114,7 +129,9 @@ def needed_by_douglas_peucker(path):
     split = distances.index(max(distances))
     if distances[split] <= 25:
         return 0
-    return 1 + needed_by_douglas_peucker(path[: split + 1]) + needed_by_douglas_peucker(path[split:])
+    return 1 + needed_by_douglas_peucker(path[: split + 1]) + needed_by_douglas_peucker(
+        path[split:]
+    )
 
 
 @pytest.mark.parametrize("data", ["shared", "odd"])
@@ -134,6 +151,9 @@ def test_simplified_outlines_stay_close_and_keep_little(spark, town, data):
             for vertex in thinned[1:-1]:
                 places.append(whole.index(vertex, places[-1] + 1))
             for first, last in zip(places, [*places[1:], len(whole) - 1]):
-                assert all(distance_to_segment(v, whole[first], whole[last]) <= 25 for v in whole[first:last])
+                assert all(
+                    distance_to_segment(v, whole[first], whole[last]) <= 25
+                    for v in whole[first:last]
+                )
             budget += max(4, 2 + needed_by_douglas_peucker(whole))
     assert sum(row[3] for row in simplified) <= math.ceil(1.02 * budget)

@@ -1,4 +1,4 @@
-"""The learned queries: accuracy on rows they were not trained on, and sense on odd and empty tables."""
+"""The learned queries: accuracy on held-out rows, and sense on odd and empty tables."""
 
 import random
 from collections import Counter, defaultdict
@@ -28,7 +28,6 @@ OPEN_QUERIES = {
     models.cluster_zone_rhythms: "distance",
     models.mobility_regions: "region_id",
     models.detect_false_reporters: "is_flagged",
-    models.calibrate_score_constants: "training_error",
     maps.outdoor_cover: "covered_area",
     maps.simplify_zone_outlines: "rings",
     reports.zone_flow_rank: "flow_rank",
@@ -40,6 +39,10 @@ OPEN_QUERIES = {
 }
 
 
+def mean_error(predicted, actual):
+    return (predicted - actual).abs().mean()
+
+
 @pytest.fixture
 def shared():
     return data_folder("sf0.1")
@@ -58,20 +61,23 @@ def test_open_queries_cope(spark, town, tmp_path, is_empty):
 
 def test_the_forecast_beats_each_zones_mean(spark, shared):
     result = models.forecast_zone_scores(spark, shared).toPandas().dropna()
-    earlier = f"SELECT zone_id, avg(score) FROM score_log WHERE score_date < '{result.score_date.min()}' GROUP BY 1"
+    earlier = f"""SELECT zone_id, avg(score) FROM score_log
+        WHERE score_date < '{result.score_date.min()}' GROUP BY 1"""
     means = result.zone_id.map(dict(rows_of(run_sql(shared, earlier))))
-    assert (result.forecast - result.actual).abs().mean() < 0.8 * (means - result.actual).abs().mean()
+    assert mean_error(result.forecast, result.actual) < 0.8 * mean_error(means, result.actual)
 
 
 def test_the_forecast_never_sees_the_week_it_forecasts(spark):
     days = [date(2022, 1, 3) + timedelta(n) for n in range(35)]
     log = frame(spark, SCORE_LOG, [(n, 1, 1.0 + day.weekday(), day) for n, day in enumerate(days)])
     altered = log.withColumn("score", F.expr("IF(log_id >= 28, 99D, score)"))
-    assert_same_rows(forecast.backtest(altered).drop("actual"), forecast.backtest(log).drop("actual"))
+    assert_same_rows(
+        forecast.backtest(altered).drop("actual"), forecast.backtest(log).drop("actual")
+    )
 
 
 def test_building_use_ranks_held_out_businesses_above_homes(spark, shared):
-    result = models.predict_building_use(spark, shared).where("held_out AND label IS NOT NULL").toPandas()
+    result = models.predict_building_use(spark, shared).where("held_out").toPandas()
     businesses, homes = (result.p_commercial[result.label == label].to_numpy() for label in (1, 0))
     assert (businesses[:, None] > homes).mean() > 0.88
 
@@ -80,15 +86,19 @@ def test_estimated_ratios_beat_the_mean_on_held_out_zones(spark, shared):
     result = models.estimate_missing_ratios(spark, shared).toPandas()
     assert result.estimate.between(0.25, 0.5).all()
     tested, mean = result[result.held_out].dropna(), result.stored_ratio[~result.held_out].mean()
-    assert (tested.estimate - tested.stored_ratio).abs().mean() < 0.8 * (mean - tested.stored_ratio).abs().mean()
+    truth = tested.stored_ratio
+    assert mean_error(tested.estimate, truth) < 0.8 * mean_error(mean, truth)
 
 
 def test_the_next_zone_beats_the_most_frequent_destination(spark, shared):
     result = models.predict_next_zone(spark, shared).toPandas()
-    usual = f"SELECT from_zone, mode(to_zone) FROM ({reports_sql.MOVES_SQL}) WHERE ts < '2022-03-28' GROUP BY 1"
+    usual = f"""SELECT from_zone, mode(to_zone) FROM ({reports_sql.MOVES_SQL})
+        WHERE ts < '2022-03-28' GROUP BY 1"""
     naive = result.from_zone.map(dict(rows_of(run_sql(shared, usual))))
-    assert result.id.is_unique and naive.notna().all() and (result.predicted_zone != result.from_zone).all()
-    assert (result.predicted_zone == result.to_zone).mean() > (naive == result.to_zone).mean() + 0.05
+    assert result.id.is_unique and naive.notna().all()
+    assert (result.predicted_zone != result.from_zone).all()
+    hits, naive_hits = result.predicted_zone == result.to_zone, naive == result.to_zone
+    assert hits.mean() > naive_hits.mean() + 0.05
 
 
 def test_the_next_zone_does_not_depend_on_later_reports(spark):
@@ -113,7 +123,9 @@ def test_rhythm_clusters_are_as_tight_as_restarted_k_means(spark, shared):
             centres = profiles.groupby(squares.argmin(axis=1)).mean().to_numpy()
         return squares.min(axis=1).sum()
 
-    result = models.cluster_zone_rhythms(spark, shared).toPandas().set_index("zone_id").loc[profiles.index]
+    result = models.cluster_zone_rhythms(spark, shared).toPandas().set_index("zone_id").loc[
+        profiles.index
+    ]
     offsets = profiles - profiles.groupby(result.cluster.to_numpy()).transform("mean")
     assert result.distance.to_numpy() == pytest.approx(np.linalg.norm(offsets, axis=1))
     assert (result.peak_hour.to_numpy() == counts.idxmax(axis=1).to_numpy()).all()
@@ -122,10 +134,21 @@ def test_rhythm_clusters_are_as_tight_as_restarted_k_means(spark, shared):
 
 def test_regions_follow_planted_towns_despite_a_hub(spark):
     rng = random.Random(1)
-    links = [(town + a, town + rng.randrange(8), 9) for town in (10, 20, 30) for a in range(8) for _ in range(6)]
-    links = [link for link in links if link[0] != link[1]] + [(n, 10, 1) for n in (*range(20, 28), *range(30, 38))]
-    found = regions.mobility_regions(frame(spark, "source bigint, target bigint, weight bigint", links))
-    assert_same_rows(found.drop("containment"), [(town + n, town, 8) for town in (10, 20, 30) for n in range(8)])
+    links = [
+        (town + a, town + rng.randrange(8), 9)
+        for town in (10, 20, 30)
+        for a in range(8)
+        for _ in range(6)
+    ]
+    links = [link for link in links if link[0] != link[1]] + [
+        (n, 10, 1) for n in (*range(20, 28), *range(30, 38))
+    ]
+    found = regions.mobility_regions(
+        frame(spark, "source bigint, target bigint, weight bigint", links)
+    )
+    assert_same_rows(
+        found.drop("containment"), [(town + n, town, 8) for town in (10, 20, 30) for n in range(8)]
+    )
 
 
 def test_most_real_moves_stay_within_their_region(spark):
@@ -143,7 +166,8 @@ def test_most_real_moves_stay_within_their_region(spark):
 
 
 def test_planted_false_reporters_are_flagged(spark):
-    # Made-up phones: forty honest ones, then one that floods, one that jumps and one that is frozen.
+    # Made-up phones: forty honest ones, then one that floods, one that jumps and one that is
+    # frozen.
     rng = random.Random(2)
     phones = [(15, 1e-4)] * 40 + [(0.5, 1e-4), (15, 1.0), (15, 0.0)]
     rows = [
@@ -151,7 +175,11 @@ def test_planted_false_reporters_are_flagged(spark):
         for user_id, (minutes, jitter) in enumerate(phones)
         for n in range(60)
     ]
-    sent = frame(spark, "id bigint, user_id bigint, ts timestamp_ntz, longitude double, latitude double", rows)
+    sent = frame(
+        spark,
+        "id bigint, user_id bigint, ts timestamp_ntz, longitude double, latitude double",
+        rows,
+    )
     verdicts = false_reporters.detect_false_reporters(sent, frame(spark, APP_USERS, [(40,)]))
     assert_same_rows(
         verdicts.where("is_flagged").select("user_id", "reason", "has_account"),
@@ -166,8 +194,11 @@ def test_calibration_recovers_planted_constants(spark):
         "zone_id bigint, outdoor_area bigint, commercial_area bigint, house_area bigint",
         [(n, *rng.sample(range(1000), 3)) for n in range(300)],
     )
-    ratio = "(0.1D * outdoor_area + 0.9D * commercial_area) / (outdoor_area + commercial_area + house_area)"
+    ratio = """(0.1D * outdoor_area + 0.9D * commercial_area)
+        / (outdoor_area + commercial_area + house_area)"""
     planted = ScoreRules(min_reports=4, exponent=0.5, per_user=True)
     risk = scores.zone_scores(sent, areas.withColumn("ratio", F.expr(ratio)), planted)
     fits = calibration.calibrate(sent, areas, risk.selectExpr("zone_id", "score AS risk"))
-    assert fits.orderBy("held_out_error").first()[:6] == pytest.approx((4, 0.5, True, 0.1, 0.9, 0), abs=1e-3)
+    assert fits.orderBy("held_out_error").first()[:6] == pytest.approx(
+        (4, 0.5, True, 0.1, 0.9, 0), abs=1e-3
+    )

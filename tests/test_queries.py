@@ -107,7 +107,7 @@ CHOSEN_IDS = {
 
 @pytest.fixture(scope="module", params=["shared", "odd", "empty"])
 def folder(request, spark, tmp_path_factory):
-    """The shared tables; the odd town, with its large users and zones sliced; and no rows at all."""
+    """The shared tables; the odd town, with its large keys sliced; and no rows at all."""
     if request.param == "shared":
         yield data_folder("sf0.01")
     elif request.param == "odd":

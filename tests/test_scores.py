@@ -19,7 +19,14 @@ def reports_of(spark, *journeys):
     for user_id, journey in enumerate(journeys):
         letters, minutes = (journey, 15) if isinstance(journey, str) else journey
         for n, letter in enumerate(letters):
-            rows.append({"id": len(rows), "user_id": user_id, "zone_id": ZONE_IDS[letter], "ts": at(n * minutes)})
+            rows.append(
+                {
+                    "id": len(rows),
+                    "user_id": user_id,
+                    "zone_id": ZONE_IDS[letter],
+                    "ts": at(n * minutes),
+                }
+            )
     return frame(spark, REPORTS, reversed(rows))
 
 
@@ -38,9 +45,21 @@ def zones(spark):
     ],
 )
 def test_zone_scores(spark, zones, rules, expected):
-    short_visits = ["AAA", "AAA", "AAAABA", "AAABAAA", "BB-BB", ("BBBBB", 1440), "CCC", "DD---", "XXX"]
+    short_visits = [
+        "AAA",
+        "AAA",
+        "AAAABA",
+        "AAABAAA",
+        "BB-BB",
+        ("BBBBB", 1440),
+        "CCC",
+        "DD---",
+        "XXX",
+    ]
     reports = reports_of(spark, *short_visits, *("E" * n for n in (4, 19, 84, 259, 628, 1299)))
-    assert_same_rows(scores.zone_scores(reports, zones, rules).select("zone_id", "score"), expected.items())
+    assert_same_rows(
+        scores.zone_scores(reports, zones, rules).select("zone_id", "score"), expected.items()
+    )
 
 
 def test_different_counts_with_one_rounded_weight_count_once(spark, zones):

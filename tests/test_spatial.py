@@ -27,7 +27,9 @@ def shapes(spark, name, rings_by_id):
 
 
 def drawn(spark, name, family, rng, place):
-    return shapes(spark, name, {str(n): mosaics.outline(rng, m, place) for n, m in enumerate(family)})
+    return shapes(
+        spark, name, {str(n): mosaics.outline(rng, m, place) for n, m in enumerate(family)}
+    )
 
 
 def test_notches_and_holes_are_outside(spark):
@@ -54,10 +56,20 @@ def test_notches_and_holes_are_outside(spark):
 
 
 def test_points_on_a_border_are_not_inside(spark):
-    spots = [(5.0, 10.0), (5.0, 10.0), (15.0, 25.0), (0.0, 5.0), (15.0, 15.0), (10.0, 15.0), (None, 5.0)]
+    spots = [
+        (5.0, 10.0),
+        (5.0, 10.0),
+        (15.0, 25.0),
+        (0.0, 5.0),
+        (15.0, 15.0),
+        (10.0, 15.0),
+        (None, 5.0),
+    ]
     containers = shapes(spark, "outer", {"u": U_SHAPE, "donut": DONUT})
     assert_same_rows(
-        spatial.points_within(frame(spark, "x double, y double", spots), containers.union(containers)),
+        spatial.points_within(
+            frame(spark, "x double, y double", spots), containers.union(containers)
+        ),
         [(5.0, 10.0, "u"), (5.0, 10.0, "donut")] * 2 + [(15.0, 25.0, "donut")],
     )
 
@@ -67,7 +79,9 @@ def test_containment_equals_set_inclusion(spark, place):
     rng = random.Random(str(place(1, 1)))
     family = mosaics.family(rng, side=4, count=120)
     assert_same_rows(
-        spatial.polygons_within(*(drawn(spark, side, family, rng, place) for side in ("inner", "outer"))),
+        spatial.polygons_within(
+            *(drawn(spark, side, family, rng, place) for side in ("inner", "outer"))
+        ),
         [(str(i), str(j)) for (i, a), (j, b) in product(enumerate(family), repeat=2) if a <= b],
     )
 
@@ -126,4 +140,6 @@ def test_boxes_of_all_sizes_meet_exactly_once(spark):
     pairs = spatial.boxes_meeting(
         frame(spark, f"i int, a {kind}", left), "a", frame(spark, f"j int, b {kind}", right), "b"
     )
-    assert_same_rows(pairs.select("i", "j"), [(i, j) for i, a in left for j, b in right if meet(a, b)])
+    assert_same_rows(
+        pairs.select("i", "j"), [(i, j) for i, a in left for j, b in right if meet(a, b)]
+    )

@@ -39,6 +39,14 @@ def test_a_merge_rewrites_only_the_partitions_that_lose_rows(spark, store, log):
     assert store.folders(SCORE_LOG, [str(MONDAY)]) == monday
 
 
+def test_compacting_gathers_only_the_scattered_partitions(store, log):
+    monday = store.folders(SCORE_LOG, [str(MONDAY)])
+    store.append(SCORE_LOG, log.where("log_id > 1"))
+    store.compact(SCORE_LOG, max_folders=1)
+    assert len(store.folders(SCORE_LOG)) == 3 and store.folders(SCORE_LOG, [str(MONDAY)]) == monday
+    assert_same_rows(store.read(SCORE_LOG), LOG + LOG[1:])
+
+
 def test_a_failed_transaction_publishes_nothing(store, log):
     failing = log.select("log_id", "zone_id", F.raise_error(F.lit("disk full")).cast("bigint"))
     with pytest.raises(Exception, match="disk full"):
@@ -57,7 +65,9 @@ def test_readers_of_an_older_version_are_not_disturbed(store, log):
     store.overwrite(SCORE_LOG, log.limit(0))
     assert store.read(SCORE_LOG).isEmpty()
     assert_same_rows(before, LOG)
-    assert all(any(f in name for f in store.unused_folders(SCORE_LOG)) for name in before.inputFiles())
+    assert all(
+        any(f in name for f in store.unused_folders(SCORE_LOG)) for name in before.inputFiles()
+    )
 
 
 def test_the_second_of_two_writers_is_refused(store):
@@ -68,7 +78,9 @@ def test_the_second_of_two_writers_is_refused(store):
 
 
 def test_rows_of_another_schema_are_refused(store, log):
-    with pytest.raises(SchemaError, match="score should be double but is string; score_date .* missing"):
+    with pytest.raises(
+        SchemaError, match="score should be double but is string; score_date .* missing"
+    ):
         store.append(SCORE_LOG, log.withColumn("score", F.lit("high")).drop("score_date"))
 
 

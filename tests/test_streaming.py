@@ -1,4 +1,4 @@
-"""The streams must end up with the batch result, in whatever order rows come and despite crashes."""
+"""The streams must reach the batch result in whatever order rows come, and despite crashes."""
 
 from functools import partial
 
@@ -19,14 +19,39 @@ from tests.support import assert_same_rows, frame, run_sql
 REPORTS = [tables.REPORTS]
 # Each job with its streamed tables, its fixed tables, the table it keeps and what that must hold.
 JOBS = {
-    stays.keep_zone_scores: (REPORTS, [tables.ZONES], ZONE_SCORES, scores_sql.ZONE_SCORES_WITH_USERS_SQL),
-    stays.keep_daily_scores: (REPORTS, [tables.ZONES], stays.DAY_SCORES, scores_sql.DAILY_ZONE_SCORES_SQL),
+    stays.keep_zone_scores: (
+        REPORTS,
+        [tables.ZONES],
+        ZONE_SCORES,
+        scores_sql.ZONE_SCORES_WITH_USERS_SQL,
+    ),
+    stays.keep_daily_scores: (
+        REPORTS,
+        [tables.ZONES],
+        stays.DAY_SCORES,
+        scores_sql.DAILY_ZONE_SCORES_SQL,
+    ),
     stays.keep_timed_stays: (REPORTS, [], stays.TIMED_STAYS, streams_sql.VISITS_SQL),
     presence.keep_live_counts: (REPORTS, [], presence.LIVE_COUNTS, streams_sql.USERS_PER_ZONE_SQL),
     presence.keep_zone_occupancy: (REPORTS, [], presence.OCCUPANCY, streams_sql.ZONE_OCCUPANCY_SQL),
-    presence.send_entry_alerts: (REPORTS, [tables.SCORE_LOG], presence.ALERT_OUTBOX, streams_sql.ENTRY_ALERTS_SQL),
-    feeds.keep_current_reports: ([tables.REPORT_UPLOADS], [], feeds.CURRENT_REPORTS, jobs_sql.WINNING_UPLOADS_SQL),
-    feeds.keep_report_factors: ([*REPORTS, tables.ZONE_FACTORS], [], feeds.REPORT_FACTORS, streams_sql.REPORT_FACTORS_SQL),
+    presence.send_entry_alerts: (
+        REPORTS,
+        [tables.SCORE_LOG],
+        presence.ALERT_OUTBOX,
+        streams_sql.ENTRY_ALERTS_SQL,
+    ),
+    feeds.keep_current_reports: (
+        [tables.REPORT_UPLOADS],
+        [],
+        feeds.CURRENT_REPORTS,
+        jobs_sql.WINNING_UPLOADS_SQL,
+    ),
+    feeds.keep_report_factors: (
+        [*REPORTS, tables.ZONE_FACTORS],
+        [],
+        feeds.REPORT_FACTORS,
+        streams_sql.REPORT_FACTORS_SQL,
+    ),
     feeds.keep_building_counts: (
         [tables.MAP_CHANGES],
         [tables.POLYGONS, tables.POINTS],
@@ -41,7 +66,9 @@ def shuffled_runs(spark, town):
     def run(job):
         streamed, fixed, *_ = JOBS[job]
         bound = partial(job, **{table.name: load(spark, town, table) for table in fixed})
-        shuffled = [Feed(t, load(spark, town, t), f"hash({', '.join(t.columns)})") for t in streamed]
+        shuffled = [
+            Feed(t, load(spark, town, t), f"hash({', '.join(t.columns)})") for t in streamed
+        ]
         return replay(spark, bound, *shuffled, deliveries=4)
 
     return dict(zip(JOBS, concurrently(spark, *(partial(run, job) for job in JOBS))))

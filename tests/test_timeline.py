@@ -19,7 +19,12 @@ def events(request):
     """Two oversized keys, one of them null, whose times tie and are often missing."""
     rng = random.Random(request.param)
     return [
-        (rng.choice([None, None, 7, 7, n]), rng.choice([None, 5, 5, n]), n, rng.choice([1, 1, 1, 2, None]))
+        (
+            rng.choice([None, None, 7, 7, n]),
+            rng.choice([None, 5, 5, n]),
+            n,
+            rng.choice([1, 1, 1, 2, None]),
+        )
         for n in range(request.param)
     ]
 
@@ -41,30 +46,44 @@ def test_neighbours_reach_across_cuts(timeline, rows, whole_key):
     def neighbours(window):
         return {f"at_{n + 3}": F.lag("id", n).over(window) for n in range(-3, 4)}
 
-    assert_same_rows(timeline.with_neighbours(3, neighbours).rows, rows.withColumns(neighbours(whole_key)))
+    assert_same_rows(
+        timeline.with_neighbours(3, neighbours).rows, rows.withColumns(neighbours(whole_key))
+    )
 
 
 def test_running_totals_carry_over_cuts(timeline, rows, whole_key):
     swept = timeline.with_running(
-        total=Running("sum", "value"), top=Running("max", "id"), low=Running("min", "id", backward=True)
+        total=Running("sum", "value"),
+        top=Running("max", "id"),
+        low=Running("min", "id", backward=True),
     )
     onwards = whole_key.rowsBetween(0, Window.unboundedFollowing)
     assert_same_rows(
         swept.rows,
-        rows.select("*", F.sum("value").over(whole_key), F.max("id").over(whole_key), F.min("id").over(onwards)),
+        rows.select(
+            "*",
+            F.sum("value").over(whole_key),
+            F.max("id").over(whole_key),
+            F.min("id").over(onwards),
+        ),
     )
 
 
 def test_runs_are_fused_across_cuts(timeline, events):
     runs = timeline.runs(
-        lambda window: F.col("value").eqNullSafe(F.lag("value").over(window)), {"value": F.max("value")}
+        lambda window: F.col("value").eqNullSafe(F.lag("value").over(window)),
+        {"value": F.max("value")},
     )
     in_order = sorted(events, key=lambda row: [-1 if value is None else value for value in row[:3]])
-    assert_same_rows(runs, [next(run) for _, run in groupby(in_order, lambda row: (row[0], row[3]))])
+    assert_same_rows(
+        runs, [next(run) for _, run in groupby(in_order, lambda row: (row[0], row[3]))]
+    )
 
 
 def test_a_hot_key_is_spread_even_if_all_its_times_are_equal(spark):
-    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, NULL, id % 1000) AS key", "0 AS time", "id")
+    rows = spark.range(300_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 1000) AS key", "0 AS time", "id"
+    )
     timeline = Timeline(rows, ["key"], ["time", "id"])
     places = timeline.with_neighbours(1, lambda window: {"place": F.row_number().over(window)}).rows
     assert places.agg(F.max("place")).first()[0] < 40_000
