@@ -9,6 +9,7 @@ from dwellmap.functions import geojson, geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.strict_json import parse_object
 from dwellmap.functions.tags import is_building, is_outdoor, is_point_of_interest
+from dwellmap.operators.landuse import poi_spots
 from dwellmap.operators.zones import small_zones, zone_shapes
 from dwellmap.primitives import spatial
 from dwellmap.rules import TagLists
@@ -114,7 +115,7 @@ def affected_zones(
     return small.join(redrawn.union(near.select("zone_osm_id")).distinct(), "osm_id", "left_semi")
 
 
-def polygons_near(zones: DataFrame, polygons: DataFrame) -> DataFrame:
+def polygons_for_rating(zones: DataFrame, polygons: DataFrame) -> DataFrame:
     """The part of the map that rating some zones needs: the polygons within their bounds."""
     boxes = spatial.with_bounds(polygons, "box").select("osm_id", "part_no", "box")
     near = spatial.boxes_meeting_taller(boxes, "box", _frames(zones, polygons), "frame")
@@ -122,5 +123,39 @@ def polygons_near(zones: DataFrame, polygons: DataFrame) -> DataFrame:
     return polygons.join(inside, ["osm_id", "part_no"], "left_semi")
 
 
+def poi_count_changes(
+    polygons: DataFrame,
+    points_before: DataFrame,
+    points_after: DataFrame,
+    edits: DataFrame,
+    tags: TagLists = TagLists(),
+) -> DataFrame:
+    """The ``gain`` in points of interest of each building whose count the edits change.
+
+    A building that stays gains or loses just the points that moved. One that is drawn anew starts
+    from nothing and gains all points inside it. Only the map near the edits enters the exact join.
+    """
+    edited = points_before.join(edited_ids(edits, "point"), "osm_id", "left_semi")
+    gone = poi_spots(edited, tags).withColumn("points", -F.col("points"))
+    moved = gone.union(poi_spots(new_points(edits), tags))
+    drawn = new_polygons(edits).where(is_building())
+    staying = polygons.where(is_building()).join(
+        edited_ids(edits, "polygon"), "osm_id", "left_anti"
+    )
+
+    def flagged(old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
+        return old.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
+
+    spots = flagged(moved, spatial.points_near(poi_spots(points_after, tags), drawn), "is_for_new")
+    buildings = flagged(spatial.polygons_near(staying, moved), drawn, "is_new")
+    return (
+        spatial.points_within(spots, buildings.select("osm_id", "part_no", "is_new", "rings"))
+        .where("is_new = is_for_new")
+        .groupBy("osm_id", "part_no")
+        .agg(F.expr("sum(points) AS gain"))
+        .where("gain != 0")
+    )
+
+
 def _frames(zones: DataFrame, polygons: DataFrame) -> DataFrame:
     return spatial.with_bounds(zone_shapes(zones, polygons), "frame").select("zone_osm_id", "frame")

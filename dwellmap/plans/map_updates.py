@@ -92,7 +92,7 @@ def rerate_changed_zones(
     with store.transaction():
         edits = apply_changes(store, changes)
         affected = materialize(map_edits.affected_zones(zones, polygons, points, edits, rules.tags))
-        nearby = materialize(map_edits.polygons_near(affected, store.read(POLYGONS)))
+        nearby = materialize(map_edits.polygons_for_rating(affected, store.read(POLYGONS)))
         ratios = landuse.zone_ratios(affected, nearby, store.read(POINTS), rules)
         store.merge(ZONE_RATIOS, ratios, outdated=affected.select("zone_id"))
 

@@ -91,6 +91,20 @@ def boxes_meeting_taller(
     return pairs.where(f"IF({a.meets(b)}, _cell = {corner}, false)").drop("_cell", "_level")
 
 
+def points_near(points: DataFrame, few_polygons: DataFrame) -> DataFrame:
+    """The points that share a small cell with the bounds of one of a few polygons.
+
+    When those are few enough for Spark to broadcast, this thins out the points without a shuffle.
+    """
+    return _sharing_cells(_point_cells(points), _polygon_cells(few_polygons)).select(points.columns)
+
+
+def polygons_near(polygons: DataFrame, few_points: DataFrame) -> DataFrame:
+    """The converse of ``points_near``. A polygon is repeated if it shares several cells."""
+    near = _sharing_cells(_polygon_cells(polygons), _point_cells(few_points))
+    return near.select(polygons.columns)
+
+
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
     """The polygons that have a shape, with their bounding box as a struct column."""
     return polygons.where("rings IS NOT NULL").selectExpr(
@@ -116,6 +130,18 @@ def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
     )
 
 
+def _point_cells(points: DataFrame) -> DataFrame:
+    return grid.in_cells(points, Box.at("x", "y"), level="0")
+
+
+def _polygon_cells(polygons: DataFrame) -> DataFrame:
+    return grid.in_cells(with_bounds(polygons, "_window"), _WINDOW, level="0")
+
+
+def _sharing_cells(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.join(others.select("_cell"), "_cell", "left_semi")
+
+
 def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
     """Drop repeated rows, telling their rings apart by a hash that stays as a column."""
     key = [fingerprint, *(name for name in polygons.columns if name != "rings")]

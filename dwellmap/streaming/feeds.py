@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dwellmap.functions.tags import is_building
 from dwellmap.operators import factors, landuse, map_edits, uploads
 from dwellmap.plans import map_updates
 from dwellmap.plans.report_history import REJECTED_UPLOADS
-from dwellmap.primitives.concurrency import materialize_all
-from dwellmap.primitives.relational import among, stack
+from dwellmap.primitives.relational import among, stack, without
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
 from dwellmap.sources.store import Store, partitions_of
@@ -100,10 +100,7 @@ def keep_building_counts(
     points: DataFrame,
     tags: TagLists = TagLists(),
 ) -> DataStreamWriter:
-    """Keep the saved map and ``BUILDING_COUNTS`` current; a new store starts from the given map.
-
-    Edited buildings are counted afresh. The others gain or lose just the points that moved.
-    """
+    """Keep the saved map and ``BUILDING_COUNTS`` current; a new store starts from the given map."""
     if not store.has(BUILDING_COUNTS):
         store.together(
             lambda: map_updates.save_map(store, polygons, points),
@@ -115,31 +112,16 @@ def keep_building_counts(
     def update(batch: DataFrame) -> None:
         earlier_points = store.read(POINTS)
         edits = map_updates.apply_changes(store, batch)
-        redrawn = map_edits.edited_ids(edits, "polygon")
-        gone = landuse.poi_spots(among(earlier_points, map_edits.edited_ids(edits, "point")), tags)
-        come = landuse.poi_spots(map_edits.new_points(edits), tags)
-        moved = come.union(gone.withColumn("points", -F.col("points")))
-        gains, recounted = materialize_all(
-            store.spark,
-            lambda: landuse.poi_counts(store.read(POLYGONS), moved).join(
-                redrawn, "osm_id", "left_anti"
-            ),
-            lambda: landuse.building_poi_counts(
-                map_edits.new_polygons(edits), store.read(POINTS), tags
-            ),
-        )
-        gains = gains.withColumnRenamed("poi_count", "gain").where("gain != 0")
-        adjusted = (
-            among(store.read(BUILDING_COUNTS), gains.select("osm_id"))
+        street_map = store.read(POLYGONS), earlier_points, store.read(POINTS)
+        gains = materialize(map_edits.poi_count_changes(*street_map, edits, tags))
+        redrawn, gaining = map_edits.edited_ids(edits, "polygon"), gains.select("osm_id")
+        staying = without(among(store.read(BUILDING_COUNTS), gaining), redrawn)
+        counts = (
+            stack([staying, map_edits.new_polygons(edits).where(is_building())])
             .join(gains, ["osm_id", "part_no"], "left")
-            .withColumn("poi_count", F.expr("poi_count + coalesce(gain, 0)"))
-        )
-        recounted = landuse.building_poi_counts(
-            map_edits.new_polygons(edits), store.read(POINTS), tags
-        )
-        store.merge(
-            BUILDING_COUNTS, stack([adjusted, recounted]), redrawn.union(gains.select("osm_id"))
+            .withColumn("poi_count", F.expr("coalesce(poi_count, 0) + coalesce(gain, 0)"))
         )
+        store.merge(BUILDING_COUNTS, counts, outdated=redrawn.union(gaining))
 
     return into_store(changes, store, update)
 

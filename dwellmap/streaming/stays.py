@@ -44,8 +44,10 @@ def keep_zone_scores(
     """Keep ``rescoring.ZONE_SCORES`` equal to the scores over all reports so far."""
 
     def update(batch: DataFrame) -> None:
-        _update_runs(store, batch)
-        users = batch.select("user_id").distinct()
+        _, users = store.together(
+            lambda: _update_runs(store, batch),
+            lambda: materialize(batch.select("user_id").distinct()),
+        )
         runs = stays.fuse_runs(among(store.read(DAILY_RUNS).drop("day"), users))
         update_scores(store, users, _stay_counts(runs, rules), zones, rules)
 
@@ -72,14 +74,18 @@ def keep_timed_stays(
     """Keep ``TIMED_STAYS`` current as reports extend, join or split the visits."""
     gap = times.minutes(rules.max_gap_minutes)
 
-    def update(batch: DataFrame) -> None:
-        _update_runs(store, batch, rules.max_gap_minutes)
-        # A stay that ended over one gap before a user's earliest new report cannot change.
+    def open_to_change(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A stay that ended over one gap before its user's earliest new report cannot change."""
         reach = materialize(batch.groupBy("user_id").agg((F.min("ts") - gap).alias("since")))
-        outdated = materialize(
-            store.read(TIMED_STAYS).join(reach, "user_id").where("end_ts >= since").drop("since")
+        saved = store.read(TIMED_STAYS).join(reach, "user_id")
+        return reach, materialize(saved.where("end_ts >= since").drop("since"))
+
+    def update(batch: DataFrame) -> None:
+        _, (reach, outdated) = store.together(
+            lambda: _update_runs(store, batch, rules.max_gap_minutes),
+            lambda: open_to_change(batch),
         )
-        # A run under way by then is either one of those stays, or has too few reports to be long.
+        # A run under way at `since` is an outdated stay, or has too few reports to be long.
         earliest = outdated.groupBy("user_id").agg(F.expr("min(start_ts) AS earliest"))
         horizon = F.least("earliest", F.col("since") - gap * rules.min_reports)
         limits = reach.join(earliest, "user_id", "left")
