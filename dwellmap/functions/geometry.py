@@ -5,23 +5,14 @@ Every function takes and returns SQL text. The values involved are:
 rings
     A valid polygon: closed arrays of ``(x, y)``, the shell first and then the holes.
 edge
-    ``(x1, y1, x2, y2, hole)``, directed so that the polygon's interior is on its left.
-patch
-    What is needed of a polygon to answer questions inside one rectangular window. A point is inside
-    a polygon if a path from it to far away crosses the border an odd number of times. A patch uses
-    the path that runs to the window's side at ``east`` and then north. It lists the ``edges`` that
-    touch the window. Any other edge is crossed by all such paths or by none, so the single bit
-    ``odd`` stands in for the rest.
-
-Predicates decide by comparing input coordinates and by signs of cross products of their
-differences. Nothing is snapped and there is no tolerance, so shared borders are recognised exactly.
+    ``(x1, y1, x2, y2, hole)``. On ``oriented`` rings, the polygon's interior is on its left.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from dwellmap.functions.sql_text import let, record
+from dwellmap.functions.sql_text import record
 
 
 class Box(NamedTuple):
@@ -109,11 +100,12 @@ def edge(start: str, end: str, hole: str = "false") -> str:
 
 def edges(rings: str) -> str:
     """All edges of a polygon, without those of no length."""
-    every = f"flatten(transform({oriented(rings)}, (path, n) -> {_segments('path', 'n > 0')}))"
+    every = f"flatten(transform({oriented(rings)}, (path, n) -> {segments('path', 'n > 0')}))"
     return f"filter({every}, step -> step.x1 != step.x2 OR step.y1 != step.y2)"
 
 
-def _segments(path: str, hole: str = "false") -> str:
+def segments(path: str, hole: str = "false") -> str:
+    """The edges between the consecutive vertices of an array."""
     return f"transform(slice({path}, 2, size({path})), (w, k) -> {edge(f'{path}[k]', 'w', hole)})"
 
 
@@ -141,98 +133,6 @@ def passes_over(e: str, x: str, y: str) -> str:
     return f"(({e}.x1 > {x}) != ({e}.x2 > {x}) AND ({side(e, x, y)} < 0D) = ({e}.x2 > {e}.x1))"
 
 
-def _near(e: str, box: str) -> str:
-    """Whether the edge's box meets another, written so that most edges fail on the first look."""
-    return " AND ".join(
-        f"({e}.{axis}1 {sign} {box}.{limit}_{axis} OR {e}.{axis}2 {sign} {box}.{limit}_{axis})"
-        for axis in "xy"
-        for sign, limit in (("<=", "max"), (">=", "min"))
-    )
-
-
-def _on_border(patch: str, x: str, y: str) -> str:
-    return f"exists({patch}.edges, rim -> {on_edge('rim', x, y)})"
-
-
-def _encloses(patch: str, x: str, y: str) -> str:
-    """The crossing test for a point in the patch's window; undefined on the border."""
-    eastwards = f"((c.y1 > {y}) != (c.y2 > {y}) AND ({side('c', x, y)} > 0D) = (c.y2 > c.y1))"
-    past_turn = [f"(c.x{end} > {patch}.east AND c.y{end} > {y})" for end in (1, 2)]
-    crossed = f"{eastwards} != ({past_turn[0]} != {past_turn[1]})"
-    return f"({patch}.odd != (size(filter({patch}.edges, c -> {crossed})) % 2 = 1))"
-
-
-def contains_point(patch: str, x: str, y: str) -> str:
-    """Whether a point in the patch's window is strictly inside: not on an edge, not in a hole."""
-    return f"({_encloses(patch, x, y)} AND NOT {_on_border(patch, x, y)})"
-
-
-def _cross(a: str, b: str) -> str:
-    """Whether two edges cross at a point that is an end of neither."""
-    return " AND ".join(
-        f"{side(line, f'{ends}.x1', f'{ends}.y1')} * {side(line, f'{ends}.x2', f'{ends}.y2')} < 0D"
-        for line, ends in ((a, b), (b, a))
-    )
-
-
-def _pieces(e: str, others: str) -> str:
-    """The edge cut at every vertex of ``others`` that lies on it."""
-    ends = ", ".join(record(x=f"{e}.x{end}", y=f"{e}.y{end}") for end in (1, 2))
-    touching = f"filter({others}, t -> {on_edge(e, 't.x1', 't.y1')})"
-    touches = f"transform({touching}, t -> {record(x='t.x1', y='t.y1')})"
-    return let("stops", f"sort_array(array_union(array({ends}), {touches}))", _segments("stops"))
-
-
-def _edges_along(piece: str, others: str) -> str:
-    both_ends = " AND ".join(on_edge("a", f"{piece}.x{end}", f"{piece}.y{end}") for end in (1, 2))
-    return f"filter({others}, a -> {both_ends})"
-
-
-def _encloses_middle(patch: str, piece: str) -> str:
-    middle = record(x=f"({piece}.x1 + {piece}.x2) / 2D", y=f"({piece}.y1 + {piece}.y2) / 2D")
-    return let("middle", middle, _encloses(patch, "middle.x", "middle.y"))
-
-
-def covers_polygon(patch: str, rings: str) -> str:
-    """Whether no point of ``rings``, which lie in the patch's window, is outside its polygon.
-
-    No two edges may cross. Then each edge falls into pieces between the points where it touches the
-    border, and a piece must either be inside or run along the border with both interiors on the
-    same side. An edge clear of the border is inside if its neighbours are, so there the first
-    vertex of each ring decides. Last, the shape must not surround a hole.
-    """
-    same_way = "(b.x2 - b.x1) * (e.x2 - e.x1) + (b.y2 - b.y1) * (e.y2 - e.y1) > 0D"
-    piece_is_covered = f"""coalesce(
-        get(transform({_edges_along("piece", "met")}, b -> {same_way}), 0),
-        {_encloses_middle(patch, "piece")})"""
-    edge_is_covered = let(
-        "met",
-        f"filter({patch}.edges, m -> {Box.around('m').meets(Box.around('e'))})",
-        f"""size(met) = 0 OR NOT exists(met, m -> {_cross("e", "m")})
-            AND forall({_pieces("e", "met")}, piece -> {piece_is_covered})""",
-    )
-    runs_through_shape = f"""exists({_pieces("h", "shape.edges")}, piece ->
-        size({_edges_along("piece", "shape.edges")}) = 0
-        AND {_encloses_middle("shape", "piece")})"""
-    # Edges that both outlines have, as neighbours along a border mostly do, need no look at all.
-    is_clear = let(
-        "span", Box.around("e").as_struct(), f"NOT exists(rest, m -> {_near('m', 'span')})"
-    )
-    rest_is_covered = let(
-        "rest",
-        f"array_except({patch}.edges, shape.edges)",
-        f"""forall(shape.edges, e ->
-            array_contains({patch}.edges, e) OR {is_clear} OR {edge_is_covered})
-        AND NOT exists(rest, h -> h.hole AND {runs_through_shape})""",
-    )
-    outline_is_covered = let(
-        "shape", record(edges=edges(rings), east="double('inf')", odd="false"), rest_is_covered
-    )
-    start = ("r[0].x", "r[0].y")
-    starts_inside = f"{_encloses(patch, *start)} OR {_on_border(patch, *start)}"
-    return f"(forall({rings}, r -> {starts_inside}) AND {outline_is_covered})"
-
-
 def overlap_in_x(a: str, b: str) -> tuple[str, str]:
     """The west and east end of the range of x that two edges have in common, if west is lower."""
     one, other = Box.around(a), Box.around(b)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import geometry
 from dwellmap.functions.tags import is_residential
-from dwellmap.operators import landuse
+from dwellmap.operators import buildings, landuse
 from dwellmap.operators.zones import small_zones, zone_shapes
 from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
@@ -37,8 +37,8 @@ def predict_building_use(
     forest sees a building's shape, the points inside it and the block around it, but no tag or id.
     """
     label = F.when(is_residential(tags), 0).when(F.col("building").isin(*COMMERCIAL_BUILDINGS), 1)
-    buildings = materialize(
-        landuse.building_poi_counts(polygons.where("rings IS NOT NULL"), points, tags)
+    measured = materialize(
+        buildings.building_poi_counts(polygons.where("rings IS NOT NULL"), points, tags)
         .withColumn("label", label)
         .selectExpr(
             "osm_id",
@@ -52,7 +52,7 @@ def predict_building_use(
             *(f"floor(rings[0][0].{axis} / {_BLOCK_METRES}) AS block_{axis}" for axis in "xy"),
         )
     )
-    blocks = buildings.groupBy("block_x", "block_y").agg(
+    blocks = measured.groupBy("block_x", "block_y").agg(
         F.expr("count(*) AS block_buildings"),
         F.expr("avg(log1p(area)) AS block_size"),
         F.expr("avg(int(poi_count > 0)) AS block_shops"),
@@ -66,7 +66,7 @@ def predict_building_use(
         "block_size",
         "block_shops",
     )
-    described = materialize(join_totals(buildings, blocks, ["block_x", "block_y"]))
+    described = materialize(join_totals(measured, blocks, ["block_x", "block_y"]))
     described = described.withColumn("features", features)
     training = described.where("label IS NOT NULL AND NOT held_out")
     examples, businesses = training.selectExpr("count(*)", "count_if(label = 1)").first()

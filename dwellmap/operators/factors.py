@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions import times
+from dwellmap.primitives.relational import join_totals
 
 _HOUR = 3600
+_SLOT = ["_hour", "zone_id"]
 _NEVER = 1 << 62
 _IN_FORCE = "(ts < valid_from OR ts >= valid_to) IS NOT TRUE"
 
@@ -31,7 +33,7 @@ def strongest_factors(reports: DataFrame, bulletins: DataFrame) -> DataFrame:
     """Every report with the largest ``factor`` that covers it, null if none does."""
     timed = _with_hour(reports)
     return (
-        timed.join(_hourly_pieces(bulletins, timed, by=[]), ["zone_id", "_hour"], "left")
+        join_totals(timed, _hourly_pieces(bulletins, timed, by=[]), _SLOT, "left")
         .groupBy(*reports.columns)
         .agg(F.expr(f"max(IF({_IN_FORCE}, factor, NULL)) AS factor"))
     )
@@ -41,7 +43,7 @@ def factors_by_cause(reports: DataFrame, bulletins: DataFrame) -> DataFrame:
     """The largest ``factor`` per report and ``cause``; reports that nothing covers give no row."""
     timed = _with_hour(reports)
     return (
-        timed.join(_hourly_pieces(bulletins, timed, by=["cause"]), ["zone_id", "_hour"])
+        join_totals(timed, _hourly_pieces(bulletins, timed, by=["cause"]), _SLOT)
         .where(_IN_FORCE)
         .groupBy("id", "cause", "zone_id", "ts")
         .agg(F.expr("max(factor) AS factor"))
@@ -56,10 +58,11 @@ def _hourly_pieces(bulletins: DataFrame, timed: DataFrame, by: Sequence[str]) ->
     """The bulletins cut to the hours in which their zone has reports.
 
     Going by those hours bounds the bulletins without an end. All that fill an hour become one row,
-    because a limit is kept only where it falls inside the hour.
+    because a limit is kept only where it falls inside the hour. Of the others, only those
+    stronger than that row remain.
     """
     days = (
-        timed.select("zone_id", "_hour")
+        timed.select(*_SLOT)
         .distinct()
         .groupBy("zone_id", F.expr("_hour DIV 24 AS day"))
         .agg(F.expr("collect_list(_hour) AS hours"))
@@ -70,17 +73,21 @@ def _hourly_pieces(bulletins: DataFrame, timed: DataFrame, by: Sequence[str]) ->
             "last_hour": F.coalesce(times.period_number("valid_to", _HOUR), F.lit(_NEVER)),
         }
     )
+    fills_hour = F.expr("valid_from IS NULL AND valid_to IS NULL")
+    same_hour = Window.partitionBy(*_SLOT, *by)
     return (
         spans.join(days.hint("merge"), "zone_id")
         .where("day BETWEEN first_hour DIV 24 AND last_hour DIV 24")
         .withColumn("_hour", F.explode("hours"))
         .where("_hour BETWEEN first_hour AND last_hour")
         .groupBy(
-            "_hour",
-            "zone_id",
+            *_SLOT,
             *by,
             F.expr("IF(_hour = first_hour, valid_from, NULL) AS valid_from"),
             F.expr("IF(_hour = last_hour, valid_to, NULL) AS valid_to"),
         )
         .agg(F.expr("max(factor) AS factor"))
+        .withColumn("floor", F.max(F.when(fills_hour, F.col("factor"))).over(same_hour))
+        .where(fills_hour | F.expr("(factor <= floor) IS NOT TRUE"))
+        .drop("floor")
     )

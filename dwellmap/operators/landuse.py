@@ -15,17 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions import tags as tagging
+from dwellmap.operators import buildings, open_ground
 from dwellmap.operators.zones import per_zone, shape_rows, small_zones, zone_contents
-from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import materialize_all
-from dwellmap.primitives.relational import join_totals
 from dwellmap.rules import RatioRules, TagLists
 
-AREA_COLUMNS = ["outdoor_area", "house_area", "commercial_area"]
-_PIECE = ["osm_id", "part_no"]
-_FEATURE = ["zone_osm_id", "osm_id"]
-_SHAPE = ["zone_osm_id", "shape"]
-
 
 def polygon_classes(polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
     """Flag every polygon as building, home, open ground or division; it can be several."""
@@ -36,150 +30,7 @@ def polygon_classes(polygons: DataFrame, tags: TagLists = TagLists()) -> DataFra
         "is_division": tagging.is_division(tags),
     }
     flags = (test.eqNullSafe(True).alias(name) for name, test in classes.items())
-    return polygons.select(*_PIECE, *flags)
-
-
-def poi_spots(points: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The position of each point of interest, with 1 as its number of ``points``."""
-    return points.where(tagging.is_point_of_interest(tags)).selectExpr("x", "y", "1L AS points")
-
-
-def poi_counts(polygons: DataFrame, spots: DataFrame) -> DataFrame:
-    """The summed points, as ``poi_count``, of the buildings that have a spot strictly inside."""
-    buildings = polygons.where(tagging.is_building()).select(*_PIECE, "rings")
-    inside = spatial.points_within(spots, buildings)
-    return inside.groupBy(*_PIECE).agg(F.expr("sum(points) AS poi_count"))
-
-
-def building_points(
-    polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
-) -> DataFrame:
-    """Each building with each distinct point of interest inside it."""
-    buildings = polygons.where(tagging.is_building()).select(*_PIECE, "rings")
-    spots = points.where(tagging.is_point_of_interest(tags)).selectExpr(
-        "osm_id AS point_id", "x", "y"
-    )
-    return spatial.points_within(spots.distinct(), buildings).select(*_PIECE, *spots.columns)
-
-
-def building_poi_counts(
-    polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
-) -> DataFrame:
-    """Every building with its ``poi_count``, which may be 0."""
-    counts = poi_counts(polygons, poi_spots(points, tags))
-    counted = polygons.where(tagging.is_building()).join(counts, _PIECE, "left")
-    return counted.fillna(0, ["poi_count"])
-
-
-def land_features(zones: DataFrame, polygons: DataFrame, wanted: Column) -> DataFrame:
-    """The ``wanted`` polygons inside each zone, with their tags and a key for their ``shape``."""
-    return zone_contents(zones, polygons, polygons.where(wanted).drop("name"))
-
-
-def nested_shapes(polygons: DataFrame) -> DataFrame:
-    """Pairs of a ``shape`` and an ``outer_shape`` around it that has another stored area.
-
-    Copies of a shape enter the join once, so a park that was imported a thousand times is one row.
-    """
-    keyed = polygons.select("way_area", "rings", spatial.shape_key("way_area").alias("shape"))
-    outer = keyed.toDF("outer_area", "rings", "outer_shape")
-    pairs = spatial.polygons_within(keyed, outer, "way_area != outer_area")
-    return pairs.select("shape", "outer_shape")
-
-
-def building_kinds(
-    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
-) -> DataFrame:
-    """The buildings in the small zones, per ``zone_osm_id``, with their ``kind``.
-
-    A building is a house unless it lacks a residential tag and holds a point of interest. Then it
-    is commercial, or skipped if another piece of the same feature is a house in that zone.
-    """
-    buildings = _zone_buildings(zones, polygons, points, tags)
-    housed = buildings.where("is_house").selectExpr(*_FEATURE, "true AS has_house").distinct()
-    kind = "CASE WHEN is_house THEN 'house' WHEN has_house THEN 'skipped' ELSE 'commercial' END"
-    return join_totals(buildings, housed, _FEATURE, "left").selectExpr(
-        *_FEATURE, "part_no", "way_area", f"{kind} AS kind"
-    )
-
-
-def indoor_areas(
-    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
-) -> DataFrame:
-    """The number and area of each small zone's houses and commercial buildings.
-
-    ``house_total`` and ``commercial_total`` are plain sums. ``house_area`` and ``commercial_area``
-    are sums over all pairs of a house and a commercial building, worked out as total times count.
-    """
-    totals = _indoor_totals(_zone_buildings(zones, polygons, points, tags))
-    plain = ["houses", "commercials", "house_total", "commercial_total"]
-    return per_zone(small_zones(zones), totals, "left").fillna(0, plain)
-
-
-def outdoor_areas(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The number of each small zone's outermost ``features``, and their ``outdoor_area``."""
-    totals = _outdoor_totals(*_zone_outdoors(zones, polygons, tags))
-    return per_zone(small_zones(zones), totals, "left").fillna(0, ["features"])
-
-
-def outermost_features(
-    zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()
-) -> DataFrame:
-    """The outdoor features that count in each small zone, with the area of their largest piece."""
-    return per_zone(small_zones(zones), _outermost(*_zone_outdoors(zones, polygons, tags)))
-
-
-def nested_pairs(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """Each small zone's outdoor features with each one inside them, or with a null child."""
-    outdoor, nested = _zone_outdoors(zones, polygons, tags)
-    parent = ["zone_osm_id", "parent_osm_id", "parent_part_no"]
-    parents = outdoor.select(*_FEATURE, "part_no", "way_area", "shape").toDF(
-        *parent, "parent_area", "outer_shape"
-    )
-    children = outdoor.selectExpr(*_SHAPE, "osm_id AS child_osm_id", "part_no AS child_part_no")
-    pairs = parents.join(nested, "outer_shape").join(children, _SHAPE).where(
-        "parent_osm_id != child_osm_id"
-    )
-    listed = parents.drop("outer_shape").join(
-        pairs.select(*parent, "child_osm_id", "child_part_no"), parent, "left"
-    )
-    return per_zone(small_zones(zones), listed)
-
-
-def outdoor_nesting(
-    zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()
-) -> DataFrame:
-    """Each small zone's outdoor features, counting their ``containers`` and ``nested`` ones."""
-    outdoor, nested = _zone_outdoors(zones, polygons, tags)
-
-    def relatives(key: list[str], prefix: str) -> DataFrame:
-        """For each shape, the features with the same key that are around it and inside it."""
-        copies = outdoor.groupBy(*key, "shape").agg(F.expr("count(*) AS copies"))
-        outer = copies.toDF(*key, "outer_shape", "outer_copies")
-        ends = "stack(2, shape, outer_copies, 0L, outer_shape, 0L, copies) AS (shape, up, down)"
-        return (
-            copies.join(nested, "shape")
-            .join(outer, [*key, "outer_shape"])
-            .selectExpr(*key, ends)
-            .groupBy(*key, "shape")
-            .agg(F.expr(f"sum(up) AS {prefix}_up"), F.expr(f"sum(down) AS {prefix}_down"))
-        )
-
-    outermost = _outermost(outdoor, nested).selectExpr(*_FEATURE, "true AS is_outermost")
-    # A piece inside another piece of its own feature is not nested, so those pairs are taken off.
-    counted = (
-        join_totals(outdoor, relatives(["zone_osm_id"], "all"), _SHAPE, "left")
-        .join(relatives(_FEATURE, "own"), [*_FEATURE, "shape"], "left")
-        .join(outermost, _FEATURE, "left")
-        .selectExpr(
-            *_FEATURE,
-            "part_no",
-            "coalesce(all_up, 0) - coalesce(own_up, 0) AS containers",
-            "coalesce(all_down, 0) - coalesce(own_down, 0) AS nested",
-            "is_outermost IS TRUE AS is_outermost",
-        )
-    )
-    return per_zone(small_zones(zones), counted)
+    return polygons.select("osm_id", "part_no", *flags)
 
 
 def weighted_ratio(outdoor: str, commercial: str, house: str, rules: RatioRules) -> Column:
@@ -201,20 +52,21 @@ def class_areas(
     There is one result per variant of the tag lists; the variants share the geometry.
     """
     any_outdoor = reduce(or_, map(tagging.is_outdoor, variants))
-    spots = {tags.poi_columns: poi_spots(points, tags) for tags in variants}
-    features, nested, *counts = materialize_all(
+    land = polygons.where(tagging.is_building() | any_outdoor)
+    # Variants that agree on what a point of interest is also share their counts.
+    counted = {tags.poi_columns: tags for tags in variants}
+    contents, nested, *counts = materialize_all(
         polygons.sparkSession,
-        partial(land_features, shapes, polygons, tagging.is_building() | any_outdoor),
-        partial(nested_shapes, polygons.where(any_outdoor)),
-        *(partial(poi_counts, polygons, some_spots) for some_spots in spots.values()),
+        lambda: zone_contents(shapes, polygons, land),
+        lambda: open_ground.nested_shapes(polygons.where(any_outdoor)),
+        *(partial(buildings.poi_counts, polygons, points, tags) for tags in counted.values()),
     )
-    counts_for = dict(zip(spots, counts, strict=True))
+    counts_for = dict(zip(counted, counts, strict=True))
 
     def totals(tags: TagLists) -> DataFrame:
-        indoor = _indoor_totals(_with_is_house(features, counts_for[tags.poi_columns], tags))
-        return indoor.join(
-            _outdoor_totals(_outdoors(features, tags), nested), "zone_osm_id", "full"
-        )
+        indoors = buildings.buildings_among(contents, counts_for[tags.poi_columns], tags)
+        outdoors = open_ground.outdoor_totals(open_ground.outdoors_among(contents, tags), nested)
+        return buildings.indoor_totals(indoors).join(outdoors, "zone_osm_id", "full")
 
     return [totals(tags) for tags in variants]
 
@@ -232,7 +84,7 @@ def ratios_from_areas(
     )
     rated = per_zone(small_zones(zones), whole_metres, "left")
     if rules.plain_areas:
-        rated = rated.fillna(0, AREA_COLUMNS)
+        rated = rated.fillna(0)
     ratio = weighted_ratio("outdoor_area", "commercial_area", "house_area", rules)
     return rated.withColumn("ratio", ratio)
 
@@ -251,6 +103,7 @@ def unrated_zones(
     """The small zones that get no fresh ratio, with the first ``reason`` and the stored one."""
     small = small_zones(zones)
     (areas,) = class_areas(small, polygons, points, rules.tags)
+    unrated = ratios_from_areas(zones, areas, rules).where("ratio IS NULL")
     drawn = shape_rows(small, polygons).selectExpr("osm_id", "true AS is_drawn").distinct()
     reason = """CASE
         WHEN is_drawn IS NULL THEN 'no_shape'
@@ -259,92 +112,8 @@ def unrated_zones(
         WHEN features IS NULL THEN 'no_open_ground'
         ELSE 'no_areas' END"""
     return (
-        small.join(
-            ratios_from_areas(zones, areas, rules).where("ratio IS NULL"), "zone_id", "left_semi"
-        )
+        small.join(unrated, "zone_id", "left_semi")
         .join(drawn, "osm_id", "left")
         .join(areas.withColumnRenamed("zone_osm_id", "osm_id"), "osm_id", "left")
         .selectExpr("zone_id", f"{reason} AS reason", "ratio AS stored_ratio")
     )
-
-
-def _zone_buildings(
-    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists
-) -> DataFrame:
-    features, counts = materialize_all(
-        polygons.sparkSession,
-        partial(land_features, small_zones(zones), polygons, tagging.is_building()),
-        partial(poi_counts, polygons.where(~tagging.is_residential(tags)), poi_spots(points, tags)),
-    )
-    return _with_is_house(features, counts, tags)
-
-
-def _with_is_house(features: DataFrame, counts: DataFrame, tags: TagLists) -> DataFrame:
-    is_house = tagging.is_residential(tags) | F.expr("poi_count IS NULL")
-    counted = features.where(tagging.is_building()).join(counts, _PIECE, "left")
-    return counted.withColumn("is_house", is_house)
-
-
-def _indoor_totals(buildings: DataFrame) -> DataFrame:
-    per_feature = buildings.groupBy(*_FEATURE).agg(
-        F.expr("count_if(is_house) AS house_pieces"),
-        F.expr("sum(way_area) FILTER (WHERE is_house) AS house_sum"),
-        F.expr("count(*) AS pieces"),
-        F.expr("sum(way_area) AS whole_sum"),
-    )
-    totals = per_feature.groupBy("zone_osm_id").agg(
-        F.expr("sum(house_pieces) AS houses"),
-        F.expr("sum(IF(house_pieces = 0, pieces, 0)) AS commercials"),
-        F.expr("sum(house_sum) AS house_total"),
-        F.expr("sum(whole_sum) FILTER (WHERE house_pieces = 0) AS commercial_total"),
-    )
-    return totals.selectExpr(
-        "*",
-        "house_total * nullif(commercials, 0) AS house_area",
-        "commercial_total * nullif(houses, 0) AS commercial_area",
-    )
-
-
-def _zone_outdoors(
-    zones: DataFrame, polygons: DataFrame, tags: TagLists
-) -> tuple[DataFrame, DataFrame]:
-    features, nested = materialize_all(
-        polygons.sparkSession,
-        partial(land_features, small_zones(zones), polygons, tagging.is_outdoor(tags)),
-        partial(nested_shapes, polygons.where(tagging.is_outdoor(tags))),
-    )
-    return _outdoors(features, tags), nested
-
-
-def _outdoors(features: DataFrame, tags: TagLists) -> DataFrame:
-    return features.where(tagging.is_outdoor(tags)).where("is_strict")
-
-
-def _outermost(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
-    """The features with no piece inside another feature of the same zone."""
-    id_range = [F.expr("min(lowest_id) AS lowest_id"), F.expr("max(highest_id) AS highest_id")]
-    around = (
-        outdoor.selectExpr(
-            "zone_osm_id", "shape AS outer_shape", "osm_id AS lowest_id", "osm_id AS highest_id"
-        )
-        .groupBy("zone_osm_id", "outer_shape")
-        .agg(*id_range)
-        .join(nested, "outer_shape")
-        .groupBy(*_SHAPE)
-        .agg(*id_range)
-    )
-    return (
-        join_totals(outdoor, around, _SHAPE, "left")
-        .groupBy(*_FEATURE)
-        .agg(
-            F.expr("max(way_area) AS way_area"),
-            F.expr("bool_or(lowest_id != osm_id OR highest_id != osm_id) AS is_nested"),
-        )
-        .where("is_nested IS NOT TRUE")
-        .drop("is_nested")
-    )
-
-
-def _outdoor_totals(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
-    counted = _outermost(outdoor, nested).groupBy("zone_osm_id")
-    return counted.agg(F.expr("count(*) AS features"), F.expr("sum(way_area) AS outdoor_area"))

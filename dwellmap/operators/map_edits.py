@@ -9,7 +9,7 @@ from dwellmap.functions import geojson, geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.strict_json import parse_object
 from dwellmap.functions.tags import is_building, is_outdoor, is_point_of_interest
-from dwellmap.operators.landuse import poi_spots
+from dwellmap.operators.buildings import poi_points
 from dwellmap.operators.zones import small_zones, zone_shapes
 from dwellmap.primitives import spatial
 from dwellmap.rules import TagLists
@@ -136,8 +136,11 @@ def poi_count_changes(
     from nothing and gains all points inside it. Only the map near the edits enters the exact join.
     """
     edited = points_before.join(edited_ids(edits, "point"), "osm_id", "left_semi")
-    gone = poi_spots(edited, tags).withColumn("points", -F.col("points"))
-    moved = gone.union(poi_spots(new_points(edits), tags))
+    gone, come, present = (
+        poi_points(points, tags).withColumn("points", F.lit(sign))
+        for points, sign in ((edited, -1), (new_points(edits), 1), (points_after, 1))
+    )
+    moved = gone.union(come)
     drawn = new_polygons(edits).where(is_building())
     staying = polygons.where(is_building()).join(
         edited_ids(edits, "polygon"), "osm_id", "left_anti"
@@ -146,7 +149,7 @@ def poi_count_changes(
     def flagged(old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
         return old.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
 
-    spots = flagged(moved, spatial.points_near(poi_spots(points_after, tags), drawn), "is_for_new")
+    spots = flagged(moved, spatial.points_near(present, drawn), "is_for_new")
     buildings = flagged(spatial.polygons_near(staying, moved), drawn, "is_new")
     return (
         spatial.points_within(spots, buildings.select("osm_id", "part_no", "is_new", "rings"))

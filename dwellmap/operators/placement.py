@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmap.functions import tags as tagging
 from dwellmap.functions.projection import has_usable_position, on_map
-from dwellmap.operators import landuse
-from dwellmap.operators.zones import per_zone, small_zones, zone_shapes
+from dwellmap.functions.tags import is_building, is_outdoor, is_residential
+from dwellmap.operators import buildings, landuse
+from dwellmap.operators.zones import per_zone, small_zones, with_shape_key, zone_shapes
 from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.relational import stack
@@ -56,25 +56,21 @@ def surroundings(
     reports: DataFrame, polygons: DataFrame, points: DataFrame, rules: RatioRules = RatioRules()
 ) -> DataFrame:
     """Count each zone's reports by what they were sent from, and weigh that into a ratio."""
+    tags = rules.tags
     positions, shops = materialize_all(
         reports.sparkSession,
         lambda: on_map(reports).select("zone_id", "x", "y"),
-        lambda: landuse.poi_counts(
-            polygons.where(~tagging.is_residential(rules.tags)),
-            landuse.poi_spots(points, rules.tags),
-        ),
+        lambda: buildings.poi_counts(polygons.where(~is_residential(tags)), points, tags),
     )
     commercial, house, outdoor, elsewhere = range(len(SURROUNDINGS))
-    buildings = (
-        polygons.where(tagging.is_building())
-        .join(shops, ["osm_id", "part_no"], "left")
+    indoors = (
+        with_shape_key(polygons.where(is_building()))
+        .join(shops, "shape", "left")
         .selectExpr("rings", f"IF(poi_count > 0, {commercial}, {house}) AS kind")
     )
-    ground = polygons.where(tagging.is_outdoor(rules.tags)).selectExpr(
-        "rings", f"{outdoor} AS kind"
-    )
+    ground = polygons.where(is_outdoor(tags)).selectExpr("rings", f"{outdoor} AS kind")
     counts = (
-        spatial.with_containers(positions, buildings.union(ground), "around")
+        spatial.with_containers(positions, indoors.union(ground), "around")
         .selectExpr("zone_id", f"coalesce(get(around, 0).kind, {elsewhere}) AS kind")
         .groupBy("zone_id")
         .agg(*(F.expr(f"count_if(kind = {n}) AS {name}") for n, name in enumerate(SURROUNDINGS)))
@@ -92,7 +88,7 @@ def busiest_buildings(
     tags: TagLists = TagLists(),
 ) -> DataFrame:
     """The ``top`` commercial buildings of each small zone by distinct visitors, then by reports."""
-    kinds = landuse.building_kinds(zones, polygons, points, tags)
+    kinds = buildings.building_kinds(zones, polygons, points, tags)
     businesses = kinds.where("kind = 'commercial'").join(polygons, ["osm_id", "part_no"])
     positions = on_map(reports.where("user_id IS NOT NULL")).select("id", "user_id", "x", "y")
     busiest_first = Window.partitionBy("zone_osm_id").orderBy(

@@ -30,13 +30,18 @@ def per_zone(zones: DataFrame, per_shape: DataFrame, how: str = "inner") -> Data
     return ids.join(per_shape, "zone_osm_id", how).drop("zone_osm_id")
 
 
+def with_shape_key(polygons: DataFrame) -> DataFrame:
+    """Add a ``shape`` key, which polygons with the same rings and stored area have in common."""
+    return polygons.withColumn("shape", spatial.shape_key("way_area"))
+
+
 def zone_contents(zones: DataFrame, polygons: DataFrame, features: DataFrame) -> DataFrame:
     """The ``features`` that lie wholly inside one piece of a zone, per ``zone_osm_id``.
 
-    Features trade their ``rings`` for a ``shape`` key and get ``is_strict``: whether that piece has
-    another map id and another stored area. Copies of a shape are tested once.
+    Features trade their ``rings`` and ``name`` for a ``shape`` key and get ``is_strict``: whether
+    that piece has another map id and another stored area. Copies of a shape are tested once.
     """
-    keyed = features.withColumn("shape", spatial.shape_key("way_area"))
+    keyed = with_shape_key(features)
     # A zone's pieces may overlap. The range of their areas tells whether any differs from another.
     containers = (
         spatial.polygons_within(keyed.select("shape", "rings"), zone_shapes(zones, polygons))
@@ -44,7 +49,7 @@ def zone_contents(zones: DataFrame, polygons: DataFrame, features: DataFrame) ->
         .agg(F.expr("min(zone_area) AS least_area"), F.expr("max(zone_area) AS most_area"))
     )
     is_strict = "osm_id != zone_osm_id AND (way_area != least_area OR way_area != most_area)"
-    described = keyed.drop("rings")
+    described = keyed.drop("rings", "name")
     return described.join(containers, "shape").selectExpr(
         "zone_osm_id", *described.columns, f"({is_strict}) IS TRUE AS is_strict"
     )

@@ -31,7 +31,7 @@ def levels_from(lowest: str) -> str:
 
 
 def cell_number(column: str, row: str, level: str = "_level") -> str:
-    """SQL for a cell as one number, which Spark sorts several times faster than three."""
+    """SQL for a cell as one number, on which Spark can use its radix sort."""
     return f"(shiftleft({column}, 32) + shiftleft({row}, 2) + {level})"
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.functions import geometry
+from dwellmap.functions import containment, geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.sql_text import record
 from dwellmap.primitives import grid
@@ -59,7 +59,7 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
     covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd
         WHEN _inner_shape = _shape THEN true
-        ELSE {geometry.covers_polygon("_patch", "rings")} END"""
+        ELSE {containment.covers_polygon("_patch", "rings")} END"""
     pairs = boxed.join(patches.hint("merge"), ["_key", "_window"]).where(covered)
     return pairs.drop("rings", "_key", "_window", "_inner_shape", "_outer_box", "_shape", "_patch")
 
@@ -167,7 +167,7 @@ def _point_patches(points: DataFrame, polygons: DataFrame) -> tuple[DataFrame, D
 def _has_point(box: str, patch: str) -> str:
     in_box = Box.of(box).holds(Box.at("x", "y"))
     return f"""CASE WHEN size({patch}.edges) = 0 THEN {patch}.odd
-        WHEN {in_box} THEN {geometry.contains_point(patch, "x", "y")} ELSE false END"""
+        WHEN {in_box} THEN {containment.contains_point(patch, "x", "y")} ELSE false END"""
 
 
 def _patches(

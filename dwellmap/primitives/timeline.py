@@ -69,7 +69,7 @@ class Timeline:
     def with_running(self, **totals: Running) -> Timeline:
         """Add running aggregates. Each slice starts from the total of the slices before it."""
         local = {
-            name: _AGGREGATES[kind](value).over(self._up_to(self._parts, 0, backward))
+            name: _AGGREGATES[kind](value).over(self._so_far(self._parts, backward))
             for name, (kind, value, backward) in totals.items()
         }
         rows = self._rows.withColumns(local)
@@ -120,7 +120,7 @@ class Timeline:
         opener = F.last(F.when(F.col("_opens"), F.struct(*self._order)), ignorenulls=True)
         return (
             rows.withColumn("_opens", opens)
-            .withColumn("_opener", opener.over(self._up_to(parts, 0)))
+            .withColumn("_opener", opener.over(self._so_far(parts)))
             .groupBy(*parts, *(F.col("_opener")[name].alias(name) for name in self._order))
             .agg(*(aggregate.alias(name) for name, aggregate in summary.items()))
         )
@@ -158,8 +158,8 @@ class Timeline:
         order = [F.desc(name) for name in self._order] if backward else self._order
         return Window.partitionBy(*parts).orderBy(*order)
 
-    def _up_to(self, parts: list[str], offset: int, backward: bool = False) -> WindowSpec:
-        return self._window(parts, backward).rowsBetween(Window.unboundedPreceding, offset)
+    def _so_far(self, parts: list[str], backward: bool = False) -> WindowSpec:
+        return self._window(parts, backward).rowsBetween(Window.unboundedPreceding, 0)
 
     def _with_rows(self, rows: DataFrame) -> Timeline:
         changed = copy.copy(self)
@@ -184,6 +184,7 @@ def _slice_large_keys(rows: DataFrame, keys: list[str], order: list[str]) -> Dat
     slice_rows = max(min_rows, total / rate / max_slices)
 
     # This sample holds about `samples * max_slices` rows in all, whatever the size of the table.
+    # That bounds both the lists collected here and the cuts that are broadcast.
     cuts = materialize(
         rows.select(*keys, F.struct(*order).alias("_place"))
         .sample(samples / slice_rows, seed=2)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.operators import (
     audit,
     borders,
+    buildings,
     cover,
     hierarchy,
     landuse,
+    open_ground,
     outlines,
     overlay,
     placement,
@@ -42,44 +44,44 @@ def polygons_within_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 def building_points(spark: SparkSession, folder: str) -> DataFrame:
     """Which points of interest lie inside which buildings."""
-    return landuse.building_points(*load_all(spark, folder, POLYGONS, POINTS))
+    return buildings.building_points(*load_all(spark, folder, POLYGONS, POINTS))
 
 
 def building_poi_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of points of interest inside every building."""
-    counted = landuse.building_poi_counts(*load_all(spark, folder, POLYGONS, POINTS))
+    counted = buildings.building_poi_counts(*load_all(spark, folder, POLYGONS, POINTS))
     return counted.select("osm_id", "part_no", "poi_count")
 
 
 def classify_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each building in a small zone is a house or commercial."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
-    return per_zone(small_zones(zones), landuse.building_kinds(zones, polygons, points))
+    return per_zone(small_zones(zones), buildings.building_kinds(zones, polygons, points))
 
 
 def indoor_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The house and commercial area of each small zone, plainly and as the ratio uses it."""
-    return landuse.indoor_areas(*load_all(spark, folder, ZONES, POLYGONS, POINTS))
+    return buildings.indoor_areas(*load_all(spark, folder, ZONES, POLYGONS, POINTS))
 
 
 def nested_outdoor_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each small zone's outdoor features, and how they nest."""
-    return landuse.outdoor_nesting(*load_all(spark, folder, ZONES, POLYGONS))
+    return open_ground.outdoor_nesting(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def nested_outdoor_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Which of each small zone's outdoor features hides which other one."""
-    return landuse.nested_pairs(*load_all(spark, folder, ZONES, POLYGONS))
+    return open_ground.nested_pairs(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def outermost_outdoor_features(spark: SparkSession, folder: str) -> DataFrame:
     """The outdoor features that make up each small zone's outdoor area."""
-    return landuse.outermost_features(*load_all(spark, folder, ZONES, POLYGONS))
+    return open_ground.outermost_features(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def outdoor_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Each small zone's outdoor area, without the nested features."""
-    return landuse.outdoor_areas(*load_all(spark, folder, ZONES, POLYGONS))
+    return open_ground.outdoor_areas(*load_all(spark, folder, ZONES, POLYGONS))
 
 
 def zone_ratios(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dwellmap.functions.tags import is_building
-from dwellmap.operators import factors, landuse, map_edits, uploads
+from dwellmap.operators import buildings, factors, map_edits, uploads
 from dwellmap.plans import map_updates
 from dwellmap.plans.report_history import REJECTED_UPLOADS
 from dwellmap.primitives.relational import among, stack, without
@@ -105,7 +105,7 @@ def keep_building_counts(
         store.together(
             lambda: map_updates.save_map(store, polygons, points),
             lambda: store.overwrite(
-                BUILDING_COUNTS, landuse.building_poi_counts(polygons, points, tags)
+                BUILDING_COUNTS, buildings.building_poi_counts(polygons, points, tags)
             ),
         )
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from dwellmap.functions.projection import on_map
-from dwellmap.operators import contacts, factors, landuse, zones
+from dwellmap.operators import buildings, contacts, factors, open_ground, zones
 from dwellmap.primitives import spatial
 from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
@@ -50,8 +50,8 @@ def test_range_and_spatial_joins_are_equi_joins_inside_the_jvm(tables):
     reports, stored, polygons, points, bulletins = tables
     for result in (
         zones.zone_contents(stored, polygons, polygons),
-        landuse.building_poi_counts(polygons, points),
-        landuse.nested_shapes(polygons),
+        buildings.building_poi_counts(polygons, points),
+        open_ground.nested_shapes(polygons),
         spatial.points_within(on_map(reports), polygons),
         contacts.close_contacts(reports),
         factors.factors_by_cause(reports, bulletins),
@@ -66,7 +66,7 @@ def test_scoring_reads_four_columns_and_shuffles_the_reports_once(spark, town):
 
 
 def test_tag_filters_reach_the_scan(tables):
-    assert "PushedFilters: [Or(" in plan_of(landuse.poi_spots(tables[3]))
+    assert "PushedFilters: [Or(" in plan_of(buildings.poi_points(tables[3]))
 
 
 def test_a_crowded_square_or_key_is_split_over_several_tasks(spark):
