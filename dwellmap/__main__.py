@@ -89,7 +89,7 @@ def _analyze(arguments: argparse.Namespace) -> None:
     run = replace(
         run, run_id=arguments.run_id or run.run_id, run_date=arguments.run_date or run.run_date
     )
-    print(f"run {run.run_id} for {run.run_date}", flush=True)
+    print(f"run id: {run.run_id}", flush=True)
     spark = build_session()
     logged = analyze(ParquetFolder(spark, arguments.tables), Store(spark, arguments.store), run)
     print(f"logged {logged.count()} scores")

@@ -6,7 +6,7 @@ Features whose map id is divisible by ``HOLD_OUT_EVERY`` are never trained on. T
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -29,12 +29,12 @@ _BLOCK_METRES = 250
 
 
 def predict_building_use(
-    polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists(), seed: int = 1
+    polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
 ) -> DataFrame:
-    """The probability ``p_commercial`` of every building, from a random forest.
+    """The probability ``p_commercial`` of every building, by logistic regression.
 
     ``label`` is 0 for a residential tag, 1 for a clearly commercial one, and otherwise null. The
-    forest sees a building's shape, the points inside it and the block around it, but no tag or id.
+    model sees a building's shape, the points inside it and the block around it, but no tag or id.
     """
     label = F.when(is_residential(tags), 0).when(F.col("building").isin(*COMMERCIAL_BUILDINGS), 1)
     measured = materialize(
@@ -58,11 +58,12 @@ def predict_building_use(
         F.expr("avg(int(poi_count > 0)) AS block_shops"),
     )
     features = _vector(
-        "area",
+        "log1p(area)",
         "area / (1 + perimeter * perimeter)",
-        "vertices",
-        "poi_count",
-        "block_buildings",
+        "log(vertices)",
+        "int(poi_count > 0)",
+        "log1p(poi_count)",
+        "log(block_buildings)",
         "block_size",
         "block_shops",
     )
@@ -71,8 +72,7 @@ def predict_building_use(
     training = described.where("label IS NOT NULL AND NOT held_out")
     examples, businesses = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < businesses < examples:
-        forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=5, seed=seed)
-        described = forest.fit(training).transform(described)
+        described = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(described)
         chance = vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((businesses + 1) / (examples + 2))

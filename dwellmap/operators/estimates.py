@@ -33,14 +33,17 @@ def visitor_sketches(reports: DataFrame) -> DataFrame:
 
 def trailing_visitors(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Merge ``visitor_sketches`` into the distinct users of the ``days`` up to each date."""
+    # Once merged, even with itself, a sketch no longer lets the order of its input sway it.
+    estimate = "hll_sketch_estimate(hll_union(visitors, visitors))"
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy("zone_id", F.expr("date_add(report_date, age) AS report_date"))
         .agg(
             F.expr("sum(reports) FILTER (WHERE age = 0) AS reports"),
-            F.expr("hll_sketch_estimate(hll_union_agg(visitors)) AS week_visitors"),
+            F.expr("hll_union_agg(visitors) AS visitors"),
         )
         .where("reports IS NOT NULL")
+        .selectExpr("zone_id", "report_date", "reports", f"{estimate} AS week_visitors")
     )
 
 

@@ -104,7 +104,7 @@ def test_a_stopped_run_resumes_where_it_was(spark, source, store, monkeypatch):
     assert store.read(SCORE_LOG).count() == 1
     for _ in range(2):
         restarted = Store(spark, store.root)
-        assert_same_rows(analyze(source, restarted, run), LOGGED)
+        assert_same_rows(analyze(source, restarted, Run(run_id=run.run_id)), LOGGED)
         assert restarted.folders(ZONES) == store.folders(ZONES)
         assert restarted.read(SCORE_LOG).count() == 2
 

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from dwellmap.operators import places
+from dwellmap.operators import estimates, places
 from dwellmap.queries import reports, reports_sql, scores, scores_sql
 from tests.support import assert_same_rows, at, data_folder, frame, rows_of, run_sql
 
@@ -23,21 +23,44 @@ def test_weekly_visitors(spark, folder):
         SELECT a.zone_id, a.day, a.reports, count(DISTINCT user_id)
         FROM (SELECT zone_id, day, sum(reports)::BIGINT AS reports FROM seen GROUP BY ALL) a
         JOIN seen b ON a.zone_id = b.zone_id AND a.day - b.day BETWEEN 0 AND 6 GROUP BY ALL"""
-    estimates = {row[:3]: row[3] for row in rows_of(reports.approx_zone_visitors(spark, folder))}
+    found = {row[:3]: row[3] for row in rows_of(reports.approx_zone_visitors(spark, folder))}
     truths = {row[:3]: row[3] for row in rows_of(run_sql(folder, exact))}
-    assert estimates == pytest.approx(truths, rel=0.03)
+    assert found == pytest.approx(truths, rel=0.03)
+
+
+def test_a_large_visitor_count_ignores_order_and_repeats(spark):
+    def estimate(users):
+        sent = users.selectExpr(
+            "id AS user_id", "1L AS zone_id", "TIMESTAMP_NTZ '2022-03-07' AS ts"
+        )
+        return estimates.trailing_visitors(estimates.visitor_sketches(sent)).first().week_visitors
+
+    users = spark.range(0, 50_000, numPartitions=1)
+    orders = [users, spark.range(49_999, -1, -1, numPartitions=1), users.union(users)]
+    (agreed,) = {estimate(order) for order in orders}
+    assert agreed == pytest.approx(50_000, rel=0.03)
+
+
+def test_busy_spots_among_more_squares_than_the_sketches_hold(spark):
+    square = "IF(id % 500 < 100, id % 500, id)"
+    sent = spark.range(3_000_000).selectExpr(
+        f"degrees(({square} % 2000 - 49.5) * 250 / 6378137) AS longitude",
+        f"degrees(({square} DIV 2000 - 0.5) * 250 / 6378137) AS latitude",
+    )
+    found = {row[:2]: row[2] for row in rows_of(estimates.busy_spots(sent))}
+    assert found == pytest.approx({(x, -1): 6000 for x in range(-50, 50)}, abs=300)
 
 
 def test_stay_quantiles(spark, folder):
     exact = f"""SELECT zone_id, list(seconds ORDER BY seconds)
         FROM ({reports_sql.TIMED_STAYS_SQL}) GROUP BY ROLLUP (zone_id)"""
     lengths = dict(rows_of(run_sql(folder, exact)))
-    estimates = rows_of(reports.approx_stay_quantiles(spark, folder))
-    assert {row[0]: row[1] for row in estimates} == {
+    found = rows_of(reports.approx_stay_quantiles(spark, folder))
+    assert {row[0]: row[1] for row in found} == {
         zone: len(own) for zone, own in lengths.items()
     }
-    for zone_id, count, *found in estimates:
-        for share, value in zip((0.5, 0.9, 0.99), found):
+    for zone_id, count, *values in found:
+        for share, value in zip((0.5, 0.9, 0.99), values):
             ranks = [n + 1 for n, length in enumerate(lengths[zone_id]) if length == value]
             assert any(abs(rank - share * count) <= 0.01 * count + 1 for rank in ranks)
 
