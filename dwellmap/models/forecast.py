@@ -16,7 +16,9 @@ from dwellmap.operators.score_history import day_scores
 from dwellmap.operators.scores import today
 from dwellmap.primitives.scratch import materialize
 
-HALF_LIVES = (2.0, 1.0, 4.0, 8.0, 32.0)
+# In days. The default serves where the log is too short to compare them.
+HALF_LIVES = (1.0, 2.0, 4.0, 8.0, 32.0)
+DEFAULT_HALF_LIFE = 2.0
 # A zone's weekday pattern starts from that of all zones, as if it had been seen this many times.
 _PRIOR_WEEKS = 3
 
@@ -31,7 +33,7 @@ def forecast_scores(history: DataFrame, first_day: date, days: int = 7) -> DataF
         .agg(F.expr("avg(abs(forecast - score)) AS error"))
     )
     best = errors.orderBy("error", "half_life").first()
-    half_life = HALF_LIVES[0] if best is None else best.half_life
+    half_life = DEFAULT_HALF_LIFE if best is None else best.half_life
     return _project(known, first_day, days, [half_life]).drop("half_life")
 
 
@@ -49,6 +51,7 @@ def backtest(score_log: DataFrame, days: int = 7) -> DataFrame:
 def _project(
     history: DataFrame, first_day: date, days: int, half_lives: Sequence[float]
 ) -> DataFrame:
+    """A forecast per zone, day and ``half_life``, from the history before ``first_day``."""
     past = history.where(F.col("score_date") < str(first_day)).selectExpr(
         "zone_id",
         "score",

@@ -86,7 +86,5 @@ def reporting_quality(reports: DataFrame, short_gap: int = 450, long_gap: int =
 
 def last_sightings(reports: DataFrame) -> DataFrame:
     """The ``ts``, ``id`` and ``zone_id`` of each user's latest placed report, on streams too."""
-    latest = placed(reports).groupBy("user_id").agg(
-        F.expr("max(struct(ts, id, zone_id)) AS latest")
-    )
-    return latest.select("user_id", "latest.*")
+    latest = F.expr("max(struct(ts, id, zone_id)) AS latest")
+    return placed(reports).groupBy("user_id").agg(latest).select("user_id", "latest.*")

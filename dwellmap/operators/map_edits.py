@@ -102,9 +102,8 @@ def affected_zones(
     redrawn = edited_ids(edits, "polygon")
     land = polygons.join(redrawn, "osm_id", "left_semi").unionByName(new_polygons(edits))
     spots = points.join(edited_ids(edits, "point"), "osm_id", "left_semi")
-    spots = spots.unionByName(new_points(edits)).where(is_point_of_interest(tags)).dropna(
-        subset=["x", "y"]
-    )
+    spots = spots.unionByName(new_points(edits)).where(is_point_of_interest(tags))
+    spots = spots.dropna(subset=["x", "y"])
     footprints = (
         spatial.with_bounds(land.where(is_building() | is_outdoor(tags)), "box")
         .select("box")

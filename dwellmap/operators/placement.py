@@ -29,6 +29,7 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
     )
     smallest_first = ["zone_area IS NULL AS is_unmeasured", "zone_area", "zone_id", "zone_osm_id"]
     shapes = zone_shapes(zones, polygons).join(first_copies, "zone_osm_id")
+    shapes = shapes.selectExpr(*smallest_first, "rings")
     verdict = """CASE
         WHEN size(around) = 0 THEN 'outside'
         WHEN zone_id IS NULL THEN 'filled'
@@ -36,9 +37,7 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
         ELSE 'moved' END"""
     kept = ["id", "user_id", "zone_id", "ts"]
     located = (
-        spatial.with_containers(
-            on_map(reports), shapes.selectExpr(*smallest_first, "rings"), "around"
-        )
+        spatial.with_containers(on_map(reports), shapes, "around")
         .join(zones.select("zone_id", "osm_id"), "zone_id", "left")
         .selectExpr(*kept, "get(around, 0).zone_id AS located_zone_id", f"{verdict} AS verdict")
     )
@@ -103,6 +102,5 @@ def busiest_buildings(
         .withColumn("rank_no", F.row_number().over(busiest_first))
         .where(F.col("rank_no") <= top)
     )
-    return per_zone(small_zones(zones), ranked).select(
-        "zone_id", "rank_no", "osm_id", "visitors", "reports"
-    )
+    listed = per_zone(small_zones(zones), ranked)
+    return listed.select("zone_id", "rank_no", "osm_id", "visitors", "reports")

@@ -48,31 +48,26 @@ def analyze_run_documented(spark: SparkSession, folder: str) -> DataFrame:
         ratio_rules=RatioRules(plain_areas=True), score_rules=DAILY_SCORES, log_mode=LogMode.UPSERT
     )
     logged = analyze(ParquetFolder(spark, folder), store, run)
-    return logged.join(store.read(ZONES), "zone_id").select(
-        "zone_id", "score_date", "ratio", "score"
-    )
+    rated = logged.join(store.read(ZONES), "zone_id")
+    return rated.select("zone_id", "score_date", "ratio", "score")
 
 
 def analyze_run_resumed(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each zone's links and new scores after a run that stopped halfway and was restarted twice."""
-    source, store, run = ParquetFolder(spark, folder), Store.fresh(
-        spark, "resumed-run"
-    ), Run(run_date)
+    source, store = ParquetFolder(spark, folder), Store.fresh(spark, "resumed-run")
+    run = Run(run_date)
     last_stored_id = map_step(source, store, run)
     for _ in range(2):
         store = Store(spark, store.root)
         analyze(source, store, run)
+    links = upkeep.count_by_zone(store.read(ZONE_EDGES), "parent_id", "child_links")
     added = store.read(SCORE_LOG).join(source.read(SCORE_LOG), "log_id", "left_anti")
     logged = added.groupBy("zone_id").agg(
         F.expr("count(*) AS new_scores"), F.expr("max(score) AS score")
     )
     return (
         _with_stored_ids(store.read(ZONES), last_stored_id)
-        .join(
-            upkeep.count_by_zone(store.read(ZONE_EDGES), "parent_id", "child_links"),
-            "zone_id",
-            "left",
-        )
+        .join(links, "zone_id", "left")
         .join(logged, "zone_id", "left")
         .fillna(0, ["child_links", "new_scores"])
         .select("stored_id", "osm_id", "ratio", "child_links", "new_scores", "score")
@@ -101,9 +96,8 @@ def refresh_zone_links(spark: SparkSession, folder: str) -> DataFrame:
     names = names.select("zone_id", "stored_id", "osm_id")
     links = store.read(ZONE_EDGES)
     for end in ("parent", "child"):
-        links = links.join(
-            names.toDF(f"{end}_id", f"{end}_stored_id", f"{end}_osm_id"), f"{end}_id"
-        )
+        named = names.toDF(f"{end}_id", f"{end}_stored_id", f"{end}_osm_id")
+        links = links.join(named, f"{end}_id")
     is_new = F.col("edge_id") > highest(edges, "edge_id")
     return links.withColumn("is_new", is_new).drop(*ZONE_EDGES.columns)
 
@@ -120,10 +114,8 @@ def replace_score_log_day(spark: SparkSession, folder: str, run_date: date = RUN
 
 def archive_reports(spark: SparkSession, folder: str) -> DataFrame:
     """What each day's folder holds after archiving the report history."""
-    by_day = _archived(spark, folder).read(REPORTS).groupBy(
-        times.date_of("ts").alias("report_date")
-    )
-    return by_day.agg(
+    archived = _archived(spark, folder).read(REPORTS)
+    return archived.groupBy(times.date_of("ts").alias("report_date")).agg(
         F.expr("count(*) AS reports"),
         F.expr("count(DISTINCT user_id) AS users"),
         F.expr("count(DISTINCT zone_id) AS zones"),
@@ -190,9 +182,8 @@ def merge_map_changes(spark: SparkSession, folder: str) -> DataFrame:
         "'point' AS layer", "osm_id", "x", "y", listed(POINT_TAGS)
     )
     changed = edits.selectExpr("layer", "osm_id", "true AS changed")
-    return stack([polygons, points]).join(changed, ["layer", "osm_id"], "left").fillna(
-        False, ["changed"]
-    )
+    marked = stack([polygons, points]).join(changed, ["layer", "osm_id"], "left")
+    return marked.fillna(False, ["changed"])
 
 
 def rerate_changed_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,9 +214,8 @@ def merge_duplicate_zones(spark: SparkSession, folder: str) -> DataFrame:
     }
     summary = store.read(ZONES).select("zone_id", "osm_id")
     for name, (table, column) in referring.items():
-        summary = summary.join(
-            upkeep.count_by_zone(store.read(table), column, name), "zone_id", "left"
-        )
+        counts = upkeep.count_by_zone(store.read(table), column, name)
+        summary = summary.join(counts, "zone_id", "left")
     return summary.fillna(0, list(referring))
 
 
@@ -233,9 +223,8 @@ def refresh_live_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The users now in each zone, and how many of them have just arrived."""
     source, store = ParquetFolder(spark, folder), Store.fresh(spark, "live-counts")
     maintenance.refresh_live_counts(source, store)
-    movers = store.read(APP_USERS).join(
-        source.read(APP_USERS), ["user_id", "last_zone_id"], "left_anti"
-    )
+    before, after = source.read(APP_USERS), store.read(APP_USERS)
+    movers = after.join(before, ["user_id", "last_zone_id"], "left_anti")
     arrivals = upkeep.count_by_zone(movers, "last_zone_id", "arrived")
     counted = store.read(ZONES).select("zone_id", "live_count").join(arrivals, "zone_id", "left")
     return counted.fillna(0, ["arrived"])
