@@ -1,11 +1,11 @@
 """The ground that is really outdoor in each zone: overlaps count once, and the border cuts.
 
-Each zone is sliced into thin horizontal *slabs* at the heights of all vertices. Along the middle
-line of a slab, a running count of the outlines entered and left gives the exact covered length.
-Length times height is exact too, except in the few slabs in which two outlines cross.
+Each zone is sliced into horizontal *slabs* at the heights of all vertices and of all points where
+two edges cross. Along the middle line of a slab, a running count of the outlines entered and left
+gives the covered length. No edges cross inside a slab, so length times height is the exact area.
 
-Heights are rounded to a zone's *step*, and a fixed number of steps make a *band*. Bands are the
-unit of work, so a large zone spreads over many tasks and the number of its slabs stays bounded.
+*Bands* of equal height only spread the work: edges meet edges and slabs of their own band, and a
+zone with n vertices has about the square root of n bands.
 """
 
 from __future__ import annotations
@@ -18,22 +18,21 @@ from dwellmap.functions.geometry import Box
 from dwellmap.functions.tags import is_outdoor
 from dwellmap.operators.zones import per_zone, small_zones, zone_shapes
 from dwellmap.primitives import spatial
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
 
-# A rectangular zone is this many bands high, and as many strides wide.
-_BANDS_PER_ZONE = 32
-_STEPS_PER_BAND = 128
+_BAND = ["zone_osm_id", "band"]
 
 
 def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
-    """The ``covered_area`` of each small zone with a shape, to about a thousandth of the zone."""
+    """The ``covered_area`` of each small zone with a shape, to a square millimetre."""
     ground = materialize(spatial.with_bounds(zone_shapes(small_zones(zones), polygons), "zone_box"))
     cover = _shapes_near(ground, polygons.where(is_outdoor(tags)))
     outlines = ground.selectExpr("zone_osm_id", "rings", "true AS is_ground").union(
         cover.selectExpr("zone_osm_id", "rings", "false AS is_ground")
     )
-    crossings = _crossings(materialize(_banded_edges(outlines, _frames(ground))))
+    crossings = _crossings(materialize(_banded_edges(materialize(outlines))))
 
     line = Window.partitionBy("slab_hash", "zone_osm_id", "band", "slab").orderBy("x")
     so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,7 +47,7 @@ def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLis
         .select("zone_osm_id", "area")
         .union(ground.selectExpr("zone_osm_id", "0D AS area"))
         .groupBy("zone_osm_id")
-        .agg(F.expr("sum(area) AS covered_area"))
+        .agg(F.expr("round(sum(area), 6) AS covered_area"))
     )
     return per_zone(small_zones(zones), areas)
 
@@ -66,73 +65,73 @@ def _shapes_near(ground: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def _frames(ground: DataFrame) -> DataFrame:
-    """Each zone's bounds, its ``step`` upwards and its ``stride`` sideways.
+def _banded_edges(outlines: DataFrame) -> DataFrame:
+    """The part of each edge in each band of its zone, measured from the zone's corner.
 
-    Both come from the area of the largest piece rather than from its bounds, so that a thin or
-    winding zone is resolved as finely as a compact one.
+    A part rises from ``low`` to ``high``, on the line through ``x0``, ``y0`` with the given
+    ``lean``. Passing it eastwards enters (+1) or leaves (-1) the ground or the cover.
     """
-    width, height = (f"(zone_box.max_{axis} - zone_box.min_{axis})" for axis in "xy")
-    measured = ground.selectExpr("*", f"{geometry.area('rings')} AS area").where("area > 0")
-    fill = f"greatest(area / {width} / {height}, 0.01D)"
-    frame = Box.of("zone_box").over_rows()
-    return measured.groupBy("zone_osm_id").agg(
-        F.expr(f"{frame.as_struct()} AS frame"),
-        F.expr(f"max_by({height} * {fill}, area) / {_BANDS_PER_ZONE * _STEPS_PER_BAND} AS step"),
-        F.expr(f"max_by({width} * {fill}, area) / {_BANDS_PER_ZONE} AS stride"),
+    boxed = outlines.selectExpr("*", f"IF(is_ground, {geometry.bounds('rings')}, NULL) AS box")
+    frames = boxed.groupBy("zone_osm_id").agg(
+        F.expr(f"{Box.of('box').over_rows().as_struct()} AS frame"),
+        F.expr("ceil(sqrt(sum(size(flatten(rings))))) AS bands"),
     )
-
-
-def _banded_edges(outlines: DataFrame, frames: DataFrame) -> DataFrame:
-    """The edges beside each zone, once per band, from ``low`` to ``high`` in whole steps."""
-    bottom, top = "greatest(least(y1, y2), frame.min_y)", "least(greatest(y1, y2), frame.max_y)"
-    bands = f"explode(sequence(low DIV {_STEPS_PER_BAND}, (high - 1) DIV {_STEPS_PER_BAND}))"
-    in_band = {
-        "low": F.expr(f"greatest(low, band * {_STEPS_PER_BAND})"),
-        "high": F.expr(f"least(high, (band + 1) * {_STEPS_PER_BAND})"),
-    }
-    return (
-        spatial.edge_rows(outlines.join(frames, "zone_osm_id"), oriented=True)
+    step = "IF(y2 < y1, 1, -1)"
+    edges = (
+        spatial.edge_rows(join_totals(outlines, frames, "zone_osm_id"), oriented=True)
         .selectExpr("* EXCEPT (edge)", "edge.*")
+        .where("least(x1, x2) <= frame.max_x")
         .selectExpr(
-            "*",
-            f"floor(({bottom} - frame.min_y) / step + 0.5D) AS low",
-            f"floor(({top} - frame.min_y) / step + 0.5D) AS high",
+            "zone_osm_id",
+            "(frame.max_y - frame.min_y) / bands AS band_height",
+            "greatest(least(y1, y2), frame.min_y) - frame.min_y AS low",
+            "least(greatest(y1, y2), frame.max_y) - frame.min_y AS high",
+            "IF(y1 < y2, x1, x2) - frame.min_x AS x0",
+            "least(y1, y2) - frame.min_y AS y0",
+            "try_divide(x2 - x1, y2 - y1) AS lean",
+            f"IF(is_ground, {step}, 0) AS ground_step",
+            f"IF(is_ground, 0, {step}) AS cover_step",
         )
-        .where("low < high")
-        .withColumn("band", F.expr(bands))
-        .withColumns(in_band)
     )
+    # One band more at each end, so that no rounding can keep an edge out of a band it reaches into.
+    bands = "sequence(floor(low / band_height) - 1, floor(high / band_height) + 1)"
+    in_band = {
+        "low": F.expr("greatest(low, band * band_height)"),
+        "high": F.expr("least(high, (band + 1) * band_height)"),
+    }
+    banded = edges.withColumn("band", F.expr(f"explode(IF(low < high, {bands}, NULL))"))
+    return banded.withColumns(in_band).where("low < high").drop("band_height")
+
+
+def _slabs(edges: DataFrame) -> DataFrame:
+    """Each band's slabs, from ``slab`` up to ``top``."""
+    low, high = "greatest(a.low, b.low)", "least(a.high, b.high)"
+    gap_low, gap_high = (f"({_x_at(y, 'a.')} - {_x_at(y, 'b.')})" for y in (low, high))
+    lines = edges.select(*_BAND, "low", "high", "x0", "y0", "lean").distinct()
+    one, other = (lines.selectExpr(*_BAND, f"struct(*) AS {name}") for name in "ab")
+    meetings = (
+        one.join(other.hint("merge"), _BAND)
+        .where(f"{low} < {high} AND {gap_low} < 0 AND {gap_high} > 0")
+        .selectExpr(*_BAND, f"{low} + ({high} - {low}) * {gap_low} / ({gap_low} - {gap_high})")
+    )
+    cuts = edges.selectExpr(*_BAND, "explode(array(low, high)) AS slab").union(meetings)
+    upwards = Window.partitionBy(*_BAND).orderBy("slab")
+    return cuts.withColumn("top", F.lead("slab").over(upwards)).where("slab < top")
 
 
 def _crossings(edges: DataFrame) -> DataFrame:
-    """Where the middle line of each slab enters (+1) or leaves (-1) the ground and the cover."""
-
-    def x_at(steps: str) -> str:
-        x = f"x1 + (frame.min_y + ({steps}) * step - y1) * (x2 - x1) / (y2 - y1)"
-        return f"least(greatest({x}, frame.min_x), frame.max_x)"
-
-    # A flat edge gets a cut per stride, which keeps the error small where another one crosses it.
-    strides = f"greatest(abs({x_at('high')} - {x_at('low')}) / stride, 1D)"
-    own_cuts = f"array_append(sequence(low, high, ceil((high - low) / {strides})), high)"
-    # A band has at most one cut per step, however many edges it holds.
-    cuts = (
-        edges.selectExpr("zone_osm_id", "band", f"explode({own_cuts}) AS cut")
-        .groupBy("zone_osm_id", "band")
-        .agg(F.expr("sort_array(collect_set(cut)) AS cuts"))
-    )
-    own_slabs = "sequence(int(array_position(cuts, low)), int(array_position(cuts, high)) - 1)"
-    return (
-        edges.join(cuts.hint("merge"), ["zone_osm_id", "band"])
-        .withColumn("n", F.expr(f"explode({own_slabs})"))
-        .selectExpr(
-            "zone_osm_id",
-            "band",
-            "cuts[n] AS slab",
-            "xxhash64(zone_osm_id, cuts[n]) AS slab_hash",
-            "(cuts[n] - cuts[n - 1]) * step AS height",
-            f"{x_at('(cuts[n] + cuts[n - 1]) / 2')} AS x",
-            "IF(is_ground, IF(y2 < y1, 1, -1), 0) AS ground_step",
-            "IF(is_ground, 0, IF(y2 < y1, 1, -1)) AS cover_step",
-        )
+    """Where the middle line of each slab passes an edge."""
+    spanning = edges.join(_slabs(edges).hint("merge"), _BAND).where("low <= slab AND top <= high")
+    return spanning.selectExpr(
+        *_BAND,
+        "slab",
+        "xxhash64(zone_osm_id, slab) AS slab_hash",
+        "top - slab AS height",
+        f"{_x_at('(slab + top) / 2')} AS x",
+        "ground_step",
+        "cover_step",
     )
+
+
+def _x_at(y: str, edge: str = "") -> str:
+    return f"({edge}x0 + ({y} - {edge}y0) * {edge}lean)"

@@ -104,7 +104,21 @@ def test_cover_sees_thin_strips_and_shallow_crossings(spark, zone):
         {"osm_id": 21, "area": "yes", "rings": [ring((0, 500), (1000, 500), (0, 530))]},
     ]
     covered = cover.outdoor_cover(zone, frame(spark, POLYGONS, shapes)).first().covered_area
-    assert covered == pytest.approx(10 * 1000 + 0.75 * 30 * 1000, rel=0.01)
+    assert covered == pytest.approx(10 * 1000 + 0.75 * 30 * 1000)
+
+
+def test_cover_loses_no_strip_however_thin_in_any_direction(spark):
+    shapes = [block(1, (0, 0, 4096, 4096)), block(2, (5000, 0, 9096, 4096))]
+    for n in range(100):
+        offset = 10 + 30 * n
+        shapes.append(block(100 + n, (0, offset, 4096, offset + 0.4), landuse="grass"))
+        shapes.append(block(200 + n, (5000 + offset, 0, 5000.4 + offset, 4096), landuse="grass"))
+    rising = ring((20_000, 0), (20_001, 0), (30_001, 10_000), (30_000, 10_000))
+    falling = ring((27_000, 0), (27_002, 0), (20_002, 7_000), (20_000, 7_000))
+    shapes += [{"osm_id": 3, "rings": [rising]}, {"osm_id": 4, "area": "yes", "rings": [falling]}]
+    zones = frame(spark, ZONES, [{"zone_id": n, "osm_id": n, "is_big": False} for n in (1, 2, 3)])
+    covered = cover.outdoor_cover(zones, frame(spark, POLYGONS, shapes))
+    assert_same_rows(covered, [(1, 163_840.0), (2, 163_840.0), (3, 1.0)])
 
 
 @pytest.mark.parametrize("data", ["shared", "odd"])
@@ -114,7 +128,7 @@ def test_cover_is_close_to_the_exact_overlay(spark, town, data):
     exact = rows_of(run_sql(folder, maps_sql.EXACT_OUTDOOR_COVER_SQL))
     assert len(estimates) == len(exact)
     for zone_id, covered, ground in exact:
-        assert estimates[zone_id] == pytest.approx(covered, abs=0.001 * ground if covered else 0)
+        assert estimates[zone_id] == pytest.approx(covered, abs=1e-6 * ground if covered else 0)
 
 
 def distance_to_segment(point, start, end):
