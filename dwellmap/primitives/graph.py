@@ -7,7 +7,6 @@ aggregates and joins, never a window or a collected list.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator, Sequence
 from itertools import batched
@@ -132,65 +131,55 @@ def _is_forest_of_stars(links: DataFrame, scope: Sequence[str]) -> bool:
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_links: int = 500_000
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 8
 ) -> DataFrame:
     """The ``rank`` of each ``node`` under a walk that follows links in proportion to ``weight``.
 
     Every node starts with one unit of flow and passes ``damping`` of all that reaches it along its
-    links; the ranks are the normalised totals. Nodes are split into blocks of about ``block_links``
-    links. In a pass, one task per block lets the flow circulate inside the block until it has died
-    down, and a join hands what left the block to the next pass. The passes end when the flow still
-    under way is less than ``tolerance`` of the whole.
+    links; the ranks are the normalised totals. A pass moves the flow that is still under way
+    several steps on, each a join and a sum, and then settles the mix of those steps that leaves the
+    least of it. The passes end when that rest can change the totals by less than ``tolerance``.
     """
     leaving = links.groupBy("source").agg(F.expr("sum(weight) AS leaving"))
-    steps = materialize(
-        join_totals(links, leaving, "source").selectExpr(
-            "source", "target", f"{float(damping)}D * weight / leaving AS share"
-        )
-    )
-    blocks = max(1, math.ceil(steps.count() / block_links))
-    steps = steps.selectExpr(
-        "*",
-        f"pmod(xxhash64(source), {blocks}) AS block",
-        f"pmod(xxhash64(source), {blocks}) = pmod(xxhash64(target), {blocks}) AS is_inner",
+    shares = join_totals(links, leaving, "source").selectExpr(
+        "source", "target", f"{float(damping)}D * weight / leaving AS share", "0D AS stays"
     )
-    nodes = steps.selectExpr("explode(array(source, target)) AS node").distinct()
-    state = nodes.selectExpr("node", "0D AS total", "1D AS flow")
-
-    def circulate(block: pd.DataFrame, inner_steps: pd.DataFrame) -> pd.DataFrame:
-        return _circulate(block, inner_steps, tolerance)
-
+    nodes = links.selectExpr("explode(array(source, target)) AS node").distinct()
+    # A link from each node to itself carries its earlier values through the join.
+    moves = materialize(shares.union(nodes.selectExpr("node", "node", "0D", "1D")))
+    state = moves.where("stays = 1").selectExpr("source AS node", "0D AS total", "1D AS flow_0")
     while True:
-        settled = materialize(
-            state.withColumn("block", F.expr(f"pmod(xxhash64(node), {blocks})"))
-            .groupBy("block")
-            .cogroup(steps.where("is_inner").groupBy("block"))
-            .applyInPandas(circulate, "node bigint, total double, flow double")
-        )
-        passed_on = (
-            steps.where("NOT is_inner")
-            .join(settled.withColumnRenamed("node", "source"), "source")
-            .selectExpr("target AS node", "0D AS total", "flow * share AS flow")
-        )
-        state = (
-            settled.withColumn("flow", F.lit(0.0))
-            .union(passed_on)
-            .groupBy("node")
-            .agg(F.expr("sum(total) AS total"), F.expr("sum(flow) AS flow"))
+        for step in range(steps_per_pass):
+            carried = (F.expr(f"sum(stays * {name}) AS {name}") for name in state.columns[1:])
+            state = (
+                moves.join(state.withColumnRenamed("node", "source").hint("merge"), "source")
+                .groupBy(F.expr("target AS node"))
+                .agg(*carried, F.expr(f"sum(share * flow_{step}) AS flow_{step + 1}"))
+            )
+        state, total, under_way = _settle_flows(materialize(state), steps_per_pass)
+        if under_way <= tolerance * (1 - damping) * total:
+            return state.select("node", (F.col("total") / (total or 1.0)).alias("rank"))
+
+
+def _settle_flows(state: DataFrame, steps: int) -> tuple[DataFrame, float, float]:
+    """Add a mix of the flows to the totals; returns the state, its total, and what is under way.
+
+    Settling an amount of one flow replaces it by as much of the next. Settling each in full is the
+    power method, which always converges. The least-squares mix is restarted GMRES (Saad and
+    Schultz, 1986), which mostly converges three times as fast. The better of the two is taken.
+    """
+    drops = [f"(flow_{step} - flow_{step + 1})" for step in range(steps)]
+    products = (f"coalesce(sum({a} * {b}), 0D)" for a in drops for b in [*drops, "flow_0"])
+    equations = np.reshape(state.selectExpr(*products).first(), (steps, -1))
+    fitted = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-13)[0]
+
+    mixes = [
+        (
+            "total" + "".join(f" + {amount!r}D * flow_{n}" for n, amount in enumerate(amounts)),
+            "flow_0" + "".join(f" - ({amount!r}D) * {drop}" for amount, drop in zip(amounts, drops)),
         )
-        total, under_way = state.selectExpr("sum(total)", "sum(flow)").first()
-        if not under_way or under_way <= tolerance * total:
-            return settled.select("node", (F.col("total") / (total or 1.0)).alias("rank"))
-
-
-def _circulate(block: pd.DataFrame, steps: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Pass a block's ``flow`` along its inner steps, adding up what goes through each node."""
-    position = pd.Index(block["node"])
-    source, target = position.get_indexer(steps["source"]), position.get_indexer(steps["target"])
-    share = steps["share"].to_numpy()
-    moving = through = block["flow"].to_numpy()
-    negligible = moving.sum() * tolerance / 100
-    while moving.sum() > negligible:
-        moving = np.bincount(target, weights=moving[source] * share, minlength=len(block))
-        through = through + moving
-    return pd.DataFrame({"node": block["node"], "total": block["total"] + through, "flow": through})
+        for amounts in ([1.0] * steps, fitted.tolist())
+    ]
+    sums = (f"array(nvl(sum(abs({flow})), 0D), nvl(sum({total}), 0D))" for total, flow in mixes)
+    (under_way, whole), (total, flow) = min(zip(state.selectExpr(*sums).first(), mixes))
+    return state.selectExpr("node", f"{total} AS total", f"{flow} AS flow_0"), whole, under_way

@@ -61,11 +61,11 @@ def test_paths_and_reach_with_a_cycle_and_a_shortcut(spark):
     assert_same_rows(reached, [(node,) for node in hops_from(9, links)])
 
 
-def test_page_rank_converges_across_blocks(spark):
+def test_page_rank_converges_with_cycles_and_dead_ends(spark):
     rng = random.Random(2)
     links = [(n, rng.randrange(n + 1, 31), rng.randint(1, 9)) for n in range(30) for _ in range(2)]
     links += [(30, 28, 1), (30, 31, 99)]
-    ranks = graph.page_rank(frame(spark, f"{LINKS}, weight bigint", links), block_links=25)
+    ranks = graph.page_rank(frame(spark, f"{LINKS}, weight bigint", links))
     assert_same_rows(ranks, exact_ranks(links).items())
 
 
