@@ -22,22 +22,36 @@ def contains_point(patch: str, x: str, y: str) -> str:
     return f"({_encloses(patch, x, y)} AND NOT {_on_border(patch, x, y)})"
 
 
-def covers_polygon(patch: str, rings: str) -> str:
-    """Whether no point of ``rings``, which lie in the patch's window, is outside its polygon.
+def covers_arc(patch: str, arc: str) -> str:
+    """Whether a piece of an oriented outline, in the patch's window, is nowhere outside its polygon.
 
-    Each ring must start inside or on the border, and may not leave where it meets the border. Edges
+    The arc must start inside or on the border, and may not leave where it meets the border. Edges
     that both outlines have, as neighbours mostly do, are set aside first; the ``rest`` of the
-    border is what a ring could leave through. Last, the shape must not surround a hole.
+    border is what the arc could leave through.
     """
-    start = ("r[0].x", "r[0].y")
+    start = (f"{arc}[0].x", f"{arc}[0].y")
     starts_inside = f"{_encloses(patch, *start)} OR {_on_border(patch, *start)}"
-    never_leaves = f"""forall(shape.edges, e -> array_contains({patch}.edges, e)
-        OR size({_edges_near("e", "rest")}) = 0 OR {_covers_edge(patch, "e")})"""
-    surrounds_hole = f"exists(rest, h -> h.hole AND {_runs_through('h', 'shape')})"
-    rest = f"array_except({patch}.edges, shape.edges)"
+    never_leaves = f"""forall(own, e -> size({_edges_near("e", "rest")}) = 0
+        OR array_contains({patch}.edges, e) OR {_covers_edge(patch, "e")})"""
+    is_near = Box.around("g").meets(Box.of("reach"))
+    rest = let(
+        "reach",
+        geometry.bounds(f"array({arc})"),
+        f"filter({patch}.edges, g -> {is_near} AND NOT array_contains(own, g))",
+    )
+    stays = let("own", geometry.edges(f"array({arc})"), let("rest", rest, never_leaves))
+    return f"(({starts_inside}) AND {stays})"
+
+
+def surrounds_hole(patch: str, rings: str) -> str:
+    """Whether a shape whose whole outline the patch's polygon covers has one of its holes inside.
+
+    Such an outline enters no hole, so one edge of a hole tells where all of it lies.
+    """
     shape = record(edges=geometry.edges(rings), east="double('inf')", odd="false")
-    fits = let("shape", shape, let("rest", rest, f"{never_leaves} AND NOT {surrounds_hole}"))
-    return f"(forall({rings}, r -> {starts_inside}) AND {fits})"
+    has_inside = let("shape", shape, f"exists(holes, h -> {_runs_through('h', 'shape')})")
+    holes = f"filter({patch}.edges, h -> h.opens_hole)"
+    return let("holes", holes, f"size(holes) > 0 AND {has_inside}")
 
 
 def _covers_edge(patch: str, e: str) -> str:

@@ -5,7 +5,8 @@ Every function takes and returns SQL text. The values involved are:
 rings
     A valid polygon: closed arrays of ``(x, y)``, the shell first and then the holes.
 edge
-    ``(x1, y1, x2, y2, hole)``. On ``oriented`` rings, the polygon's interior is on its left.
+    ``(x1, y1, x2, y2, opens_hole)``. On ``oriented`` rings, the polygon's interior is on its left.
+    The flag marks one edge of each hole.
 """
 
 from __future__ import annotations
@@ -93,20 +94,29 @@ def oriented(rings: str) -> str:
     return f"transform({rings}, (ring, n) -> IF({is_right}, ring, reverse(ring)))"
 
 
-def edge(start: str, end: str, hole: str = "false") -> str:
+def edge(start: str, end: str, opens_hole: str = "false") -> str:
     """The edge between two vertices."""
-    return record(x1=f"{start}.x", y1=f"{start}.y", x2=f"{end}.x", y2=f"{end}.y", hole=hole)
+    ends = {"x1": f"{start}.x", "y1": f"{start}.y", "x2": f"{end}.x", "y2": f"{end}.y"}
+    return record(**ends, opens_hole=opens_hole)
 
 
-def edges(rings: str) -> str:
-    """All edges of a polygon, without those of no length."""
-    every = f"flatten(transform({oriented(rings)}, (path, n) -> {segments('path', 'n > 0')}))"
+def edges(paths: str) -> str:
+    """All edges of an array of paths, without those of no length."""
+    every = f"flatten(transform({paths}, path -> {segments('path')}))"
     return f"filter({every}, step -> step.x1 != step.x2 OR step.y1 != step.y2)"
 
 
-def segments(path: str, hole: str = "false") -> str:
+def segments(path: str) -> str:
     """The edges between the consecutive vertices of an array."""
-    return f"transform(slice({path}, 2, size({path})), (w, k) -> {edge(f'{path}[k]', 'w', hole)})"
+    return f"transform(slice({path}, 2, size({path})), (w, k) -> {edge(f'{path}[k]', 'w')})"
+
+
+def arcs(rings: str, most_edges: int) -> str:
+    """The rings cut into paths of at most so many edges."""
+    starts = f"sequence(0, size(loop) - 2, {most_edges})"
+    places = f"sequence(start, least(start + {most_edges}, size(loop) - 1))"
+    arc = f"transform({places}, place -> loop[place])"
+    return f"flatten(transform({rings}, loop -> transform({starts}, start -> {arc})))"
 
 
 def side(e: str, x: str, y: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,49 +15,24 @@ from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ContactRules
 
-# Cells this many times the limits leave most reports far enough from a side to probe few of them.
-_CELL_TO_LIMIT = 4
+# A cell and half of its neighbours: of two touching cells, exactly one looks into the other.
+_LOOKED_INTO = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
+# Cells are a hair wider than the limits, so that rounding can't put close reports two cells apart.
+_CELL_TO_LIMIT = 1.001
 
 
 def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> DataFrame:
-    """Per pair of users and zone, their ``encounters``: pairs of reports close in time and space.
-
-    Reports meet in cells of space and time. A report first looks up which other users are in the
-    cells around it and only then fetches their reports, so a phone that floods one spot is never
-    compared with itself.
-    """
-    limits = {
-        "x": float(rules.max_metres),
-        "y": float(rules.max_metres),
-        "second": rules.max_seconds,
-    }
-
-    def cell(axis: str, shift: int = 0) -> str:
-        width = _CELL_TO_LIMIT * max(limits[axis], 1)
-        return f"floor(({axis} + {shift * limits[axis]}D) / {width}D)"
-
-    sightings = materialize(
-        on_map(placed(reports))
-        .groupBy("user_id", "zone_id", "ts", "x", "y")
-        .agg(F.expr("count(*) AS copies"))
-    ).withColumn("second", times.clock_second("ts"))
-    # Cells are known by a hash, which is quick to sort; the exact test would weed out a collision.
-    residents = sightings.selectExpr(
-        f"xxhash64(zone_id, {', '.join(map(cell, limits))}) AS cell",
-        "user_id AS user_b",
-        *(f"{name} AS {name}_b" for name in ("zone_id", "ts", "x", "y", "copies")),
-    )
-    in_reach = (f"explode(sequence({cell(v, -1)}, {cell(v, 1)})) AS near_{v}" for v in limits)
-    probes = sightings.selectExpr("*", "user_id AS user_a", *in_reach)
-    probes = probes.withColumn("cell", F.xxhash64("zone_id", "near_x", "near_y", "near_second"))
+    """Per pair of users and zone, their ``encounters``: pairs of reports close in time and space."""
     return (
-        probes.join(residents.select("cell", "user_b").distinct().hint("merge"), "cell")
-        .where("user_a < user_b")
-        .join(residents.hint("merge"), ["cell", "user_b"])
+        _candidates(reports, rules)
         .where("zone_id = zone_id_b")
         .where(F.abs(F.col("ts") - F.col("ts_b")) <= times.seconds(rules.max_seconds))
         .where(F.expr("(x - x_b) * (x - x_b) + (y - y_b) * (y - y_b)") <= rules.max_metres**2)
-        .groupBy("user_a", "user_b", "zone_id")
+        .groupBy(
+            F.expr("least(user_id, user_id_b) AS user_a"),
+            F.expr("greatest(user_id, user_id_b) AS user_b"),
+            "zone_id",
+        )
         .agg(
             F.expr("sum(copies * copies_b) AS encounters"),
             F.expr("min(least(ts, ts_b)) AS first_ts"),
@@ -91,3 +68,34 @@ def contact_groups(contacts: DataFrame) -> DataFrame:
         .join(direct, "user_id")
         .select("user_id", "group_id", "group_size", "contacts")
     )
+
+
+def _candidates(reports: DataFrame, rules: ContactRules) -> DataFrame:
+    """Each two sightings of different users in the same or touching cells of space and time, once.
+
+    Cells have the size of the limits, so a crowd yields about four candidates per encounter. A
+    report first looks up which other users are in a cell and only then fetches their reports, so a
+    phone that floods one spot is never compared with itself.
+    """
+    limits = {"x": rules.max_metres, "y": rules.max_metres, "second": rules.max_seconds}
+    own = [f"floor({axis} / {_CELL_TO_LIMIT * max(limit, 1)}D)" for axis, limit in limits.items()]
+    sightings = materialize(
+        on_map(placed(reports))
+        .groupBy("user_id", "zone_id", "ts", "x", "y")
+        .agg(F.expr("count(*) AS copies"))
+    )
+    timed = sightings.withColumn("second", times.clock_second("ts"))
+    # Cells are known by a hash, which is quick to sort; the exact test would weed out a collision.
+    residents = timed.selectExpr(
+        f"xxhash64(zone_id, {', '.join(own)}) AS cell",
+        *(f"{name} AS {name}_b" for name in sightings.columns),
+    )
+    steps = ", ".join(f"array{step}" for step in _LOOKED_INTO)
+    shifted = ", ".join(f"{index} + step[{axis}]" for axis, index in enumerate(own))
+    return (
+        timed.selectExpr("*", f"posexplode(array({steps})) AS (neighbour, step)")
+        .selectExpr(*sightings.columns, "neighbour", f"xxhash64(zone_id, {shifted}) AS cell")
+        .join(residents.select("cell", "user_id_b").distinct().hint("merge"), "cell")
+        .where("IF(neighbour = 0, user_id < user_id_b, user_id != user_id_b)")
+        .join(residents.hint("merge"), ["cell", "user_id_b"])
+    )

@@ -61,23 +61,10 @@ def _hourly_pieces(bulletins: DataFrame, timed: DataFrame, by: Sequence[str]) ->
     because a limit is kept only where it falls inside the hour. Of the others, only those
     stronger than that row remain.
     """
-    days = (
-        timed.select(*_SLOT)
-        .distinct()
-        .groupBy("zone_id", F.expr("_hour DIV 24 AS day"))
-        .agg(F.expr("collect_list(_hour) AS hours"))
-    )
-    spans = effective(bulletins).withColumns(
-        {
-            "first_hour": times.period_number("valid_from", _HOUR),
-            "last_hour": F.coalesce(times.period_number("valid_to", _HOUR), F.lit(_NEVER)),
-        }
-    )
     fills_hour = F.expr("valid_from IS NULL AND valid_to IS NULL")
     same_hour = Window.partitionBy(*_SLOT, *by)
     return (
-        spans.join(days.hint("merge"), "zone_id")
-        .where("day BETWEEN first_hour DIV 24 AND last_hour DIV 24")
+        _daily_pieces(bulletins, timed)
         .withColumn("_hour", F.explode("hours"))
         .where("_hour BETWEEN first_hour AND last_hour")
         .groupBy(
@@ -91,3 +78,25 @@ def _hourly_pieces(bulletins: DataFrame, timed: DataFrame, by: Sequence[str]) ->
         .where(fills_hour | F.expr("(factor <= floor) IS NOT TRUE"))
         .drop("floor")
     )
+
+
+def _daily_pieces(bulletins: DataFrame, timed: DataFrame) -> DataFrame:
+    """Each bulletin once per ``day`` of its own that has reports, with the ``hours`` that do."""
+    days = (
+        timed.select(*_SLOT)
+        .dropna()
+        .distinct()
+        .groupBy("zone_id", F.expr("_hour DIV 24 AS day"))
+        .agg(F.expr("collect_list(_hour) AS hours"))
+    )
+    history = days.groupBy("zone_id").agg(F.expr("min(day) AS since"), F.expr("max(day) AS until"))
+    spans = effective(bulletins).withColumns(
+        {
+            "first_hour": times.period_number("valid_from", _HOUR),
+            "last_hour": F.coalesce(times.period_number("valid_to", _HOUR), F.lit(_NEVER)),
+        }
+    )
+    first, last = "greatest(first_hour DIV 24, since)", "least(last_hour DIV 24, until)"
+    own_days = F.expr(f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))")
+    dated = join_totals(spans, history, "zone_id").withColumn("day", own_days)
+    return dated.join(days.hint("merge"), ["zone_id", "day"])

@@ -9,7 +9,7 @@ the rules are then plain joins and aggregates over their small results. Those ar
 from __future__ import annotations
 
 from functools import partial, reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +55,12 @@ def class_areas(
     land = polygons.where(tagging.is_building() | any_outdoor)
     # Variants that agree on what a point of interest is also share their counts.
     counted = {tags.poi_columns: tags for tags in variants}
+    undecided = polygons.where(~reduce(and_, map(tagging.is_residential, variants)))
     contents, nested, *counts = materialize_all(
         polygons.sparkSession,
         lambda: zone_contents(shapes, polygons, land),
         lambda: open_ground.nested_shapes(polygons.where(any_outdoor)),
-        *(partial(buildings.poi_counts, polygons, points, tags) for tags in counted.values()),
+        *(partial(buildings.poi_counts, undecided, points, tags) for tags in counted.values()),
     )
     counts_for = dict(zip(counted, counts, strict=True))
 

@@ -10,10 +10,12 @@ from dwellmap.functions.geometry import Box
 from dwellmap.functions.tags import is_outdoor
 from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import materialize_all
+from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
 
 # Far above the rounding error of an area, and far below anything that a map can show.
 _AREA_NOISE = 1e-7
+_VERTICES_PER_STRIP = 16
 
 
 def overlapping_outdoor_pairs(
@@ -49,19 +51,13 @@ def _shared_areas(shapes: DataFrame) -> DataFrame:
     for each pair of edges over a common range of x, half the signed area between them. That is
     continuous in the coordinates, so shared edges and touching vertices need no special cases.
     """
-    pairs = _neighbours(shapes)
-    for side, other in (("b", "a"), ("a", "b")):
-        span = Box.around(side)
-        pairs = (
-            spatial.edge_rows(pairs.withColumnRenamed(f"{side}_rings", "rings"))
-            .withColumnRenamed("edge", side)
-            .where(f"{span.min_x} < {other}_box.max_x AND {span.max_x} > {other}_box.min_x")
-        )
     west, east = geometry.overlap_in_x("a", "b")
     mean_gap = """IF(at_west * at_east >= 0, abs(at_west + at_east),
         (at_west * at_west + at_east * at_east) / abs(at_west - at_east)) / 2"""
     return (
-        pairs.where(f"{west} < {east}")
+        _edges_sharing_strips(materialize(_neighbours(shapes)))
+        # Of the strips that two edges share, the one in which their common range starts counts.
+        .where(f"{west} < {east} AND strip = {_strip_at(west)}")
         .selectExpr(
             "a_shape",
             "b_shape",
@@ -74,6 +70,39 @@ def _shared_areas(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _edges_sharing_strips(pairs: DataFrame) -> DataFrame:
+    """The edges ``a`` and ``b`` of each pair of shapes that reach into the same upright ``strip``.
+
+    The range of x that the shapes share has a strip for every few of their vertices.
+    """
+    west, east = "greatest(a_box.min_x, b_box.min_x)", "least(a_box.max_x, b_box.max_x)"
+    strips = f"ceil(size(flatten(concat(a_rings, b_rings))) / {_VERTICES_PER_STRIP})"
+    keys = ["a_shape", "b_shape", "strip"]
+
+    def edges(side: str) -> DataFrame:
+        span = Box.around("edge")
+        first, last = f"greatest({span.min_x}, origin)", f"least({span.max_x}, far_side)"
+        outlines = pairs.where(f"{west} < {east}").selectExpr(
+            *keys[:2],
+            f"{west} AS origin",
+            f"{east} AS far_side",
+            f"({east} - {west}) / {strips} AS strip_width",
+            f"{side}_rings AS rings",
+        )
+        return (
+            spatial.edge_rows(outlines)
+            .where(f"{first} < {last}")
+            .selectExpr("*", f"explode(sequence({_strip_at(first)}, {_strip_at(last)})) AS strip")
+            .withColumnRenamed("edge", side)
+        )
+
+    return edges("a").join(edges("b").select(*keys, "b").hint("merge"), keys)
+
+
+def _strip_at(x: str) -> str:
+    return f"floor(({x} - origin) / strip_width)"
+
+
 def _neighbours(shapes: DataFrame) -> DataFrame:
     """Each two distinct shapes whose boxes meet, with oriented rings; ``b`` is the taller one."""
     boxes = shapes.select("shape", "box").distinct()

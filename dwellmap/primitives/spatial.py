@@ -20,6 +20,8 @@ from dwellmap.primitives import grid
 from dwellmap.primitives.scratch import materialize
 
 _WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
+_ARC_EDGES = 32
+_REGION_METRES = 2048
 
 
 def points_within(points: DataFrame, polygons: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def with_containers(points: DataFrame, polygons: DataFrame, name: str) -> DataFr
     entry = f"struct(struct({owner}) AS owner, _outer_box, _patch)"
     nearby = patches.groupBy("_key").agg(F.expr(f"sort_array(collect_list({entry})) AS _near"))
     around = f"filter(_near, near -> {_has_point('near._outer_box', 'near._patch')}).owner"
-    matched = placed.join(materialize(nearby).hint("merge"), "_key", "left")
+    matched = placed.join(materialize(nearby), "_key", "left")
     return matched.selectExpr(*points.columns, f"coalesce({around}, array()) AS {name}")
 
 
@@ -52,16 +54,29 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
 
     Both sides have ``rings``, which the result drops. Shared edges and equal shapes count. Pairs
     must also pass the SQL ``condition``, which is checked before the geometry.
+
+    An inner outline is cut into short arcs, each of which meets only the outer edges in its own
+    window. So the work is about linear in the edges, and a large pair spreads over many tasks.
     """
-    boxed = _with_window(_distinct(inner, "_inner_shape"))
-    windows = _with_window(inner).select("_key", "_window").distinct()
-    patches = _patches(windows, outer, _OUTER.holds(_WINDOW), oriented=True)
+    window = ["_key", "_window", "_inner_box"]
+    windows = _arcs(inner.select("rings")).select(*window).distinct()
+    patches = _patches(windows, outer, _OUTER.holds(Box.of("_inner_box")), oriented=True)
     covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd
         WHEN _inner_shape = _shape THEN true
-        ELSE {containment.covers_polygon("_patch", "rings")} END"""
-    pairs = boxed.join(patches.hint("merge"), ["_key", "_window"]).where(covered)
-    return pairs.drop("rings", "_key", "_window", "_inner_shape", "_outer_box", "_shape", "_patch")
+        WHEN NOT {containment.covers_arc("_patch", "_arc")} THEN false
+        WHEN rings IS NULL THEN true
+        ELSE NOT {containment.surrounds_hole("_patch", "rings")} END"""
+    kept = [name for name in inner.columns + outer.columns if name != "rings"]
+    return (
+        _arcs(_distinct(inner, "_inner_shape"))
+        .join(patches.hint("merge"), window)
+        .where(covered)
+        .groupBy(*kept, "_inner_shape", "_shape", "_arcs")
+        .agg(F.expr("count(*) AS _covered_arcs"))
+        .where("_covered_arcs = _arcs")
+        .select(*kept)
+    )
 
 
 def boxes_meeting(left: DataFrame, left_box: str, right: DataFrame, right_box: str) -> DataFrame:
@@ -105,6 +120,24 @@ def polygons_near(polygons: DataFrame, few_points: DataFrame) -> DataFrame:
     return near.select(polygons.columns)
 
 
+def in_regions_of(rows: DataFrame, x: str, y: str, boxes: DataFrame, box: str) -> DataFrame:
+    """The rows whose position, as SQL, lies in a square of two kilometres that a box touches.
+
+    When those squares are few enough for Spark to broadcast, the rows aren't shuffled.
+    """
+
+    def index(value: str) -> str:
+        return f"floor({value} / {_REGION_METRES}D)"
+
+    west, south, east, north = map(index, Box.of(box))
+    squares = boxes.selectExpr(
+        f"explode(sequence({west}, {east})) AS _column",
+        f"explode(sequence({south}, {north})) AS _row",
+    )
+    is_inside = F.expr(f"{index(x)} = _column AND {index(y)} = _row")
+    return rows.join(materialize(squares.distinct()), is_inside, "left_semi")
+
+
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
     """The polygons that have a shape, with their bounding box as a struct column."""
     return polygons.where("rings IS NOT NULL").selectExpr(
@@ -122,11 +155,12 @@ def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
     """A row per ``edge`` instead of the ``rings``; if ``oriented``, the interior is on its left."""
     kept = [name for name in polygons.columns if name != "rings"]
     rings = geometry.oriented("rings") if oriented else "rings"
+    edge = geometry.edge("_ring[_k - 1]", "_ring[_k]", "_n > 0 AND _ring[_k - 1] = _ring[0]")
     return (
         polygons.selectExpr(*kept, f"posexplode({rings}) AS (_n, _ring)")
         .selectExpr("*", "explode(sequence(1, size(_ring) - 1)) AS _k")
         .where("_ring[_k - 1] != _ring[_k]")
-        .selectExpr(*kept, f"{geometry.edge('_ring[_k - 1]', '_ring[_k]', '_n > 0')} AS edge")
+        .selectExpr(*kept, f"{edge} AS edge")
     )
 
 
@@ -149,9 +183,23 @@ def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
     return shaped.selectExpr("*", f"xxhash64(rings) AS {fingerprint}").dropDuplicates(key)
 
 
-def _with_window(polygons: DataFrame) -> DataFrame:
-    """A polygon's window is its bounding box, with a hash as the ``_key`` that is sorted first."""
-    return with_bounds(polygons, "_window").selectExpr("*", "xxhash64(_window) AS _key")
+def _arcs(polygons: DataFrame) -> DataFrame:
+    """A row per ``_arc`` of the oriented outlines, with a hash of its ``_window`` as ``_key``.
+
+    An arc's window is its bounding box. The first arc also has to see the holes that the polygon
+    might surround, so it takes the polygon's box, and it alone keeps the ``rings``.
+    """
+    own_box = geometry.bounds("array(path)")
+    arc = record(
+        _arc="path", rings="IF(n = 0, rings, NULL)", _window=f"IF(n = 0, _inner_box, {own_box})"
+    )
+    paths = geometry.arcs(geometry.oriented("rings"), _ARC_EDGES)
+    return (
+        with_bounds(polygons, "_inner_box")
+        .selectExpr("* EXCEPT (rings)", f"transform({paths}, (path, n) -> {arc}) AS _all")
+        .selectExpr("* EXCEPT (_all)", "size(_all) AS _arcs", "inline_outer(_all)")
+        .selectExpr("*", "xxhash64(_window) AS _key")
+    )
 
 
 def _point_patches(points: DataFrame, polygons: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -52,7 +52,9 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
 
 def data_folder(name: str) -> str:
     """One of the shared data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(root, name))
 
 
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
@@ -135,6 +137,12 @@ def rectangle(west: float, south: float, east: float, north: float) -> list[dict
     return ring((west, south), (east, south), (east, north), (west, north))
 
 
+def circle(vertices: int, radius: float, x: float = 0, y: float = 0) -> list[dict]:
+    """The ring of a regular polygon."""
+    angles = (2 * math.pi * n / vertices for n in range(vertices))
+    return ring(*((x + radius * math.cos(a), y + radius * math.sin(a)) for a in angles))
+
+
 def block(osm_id: int, sides: Sequence[float], **columns: object) -> dict:
     """A rectangular polygon row with its true area."""
     west, south, east, north = sides
