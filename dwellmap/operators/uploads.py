@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.functions.strict_json import parse_object
+from dwellmap.functions.strict_json import parse_object, raw_fields
 
 # A date and time to the second, followed by Z or by an offset in hours and minutes.
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
@@ -19,13 +19,15 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     ts = f"""IF(sent.ts RLIKE r'{_TIME_PATTERN}',
         try_cast(left(sent.ts, 19) AS TIMESTAMP_NTZ) - INTERVAL '1' MINUTE * {offset}, NULL)"""
     reason = f"""CASE
-        WHEN sent IS NULL THEN 'body is not a JSON object'
+        WHEN sent IS NULL OR raw.fault IS NOT NULL THEN 'body is not a JSON object'
         WHEN ts IS NULL THEN 'ts is not a real time with an offset'
-        WHEN NOT {_is_coordinate("sent.lon", 180)} THEN 'lon is not a longitude'
-        WHEN NOT {_is_coordinate("sent.lat", 90)} THEN 'lat is not a latitude' END"""
+        WHEN NOT {_is_coordinate("lon", 180)} THEN 'lon is not a longitude'
+        WHEN NOT {_is_coordinate("lat", 90)} THEN 'lat is not a latitude' END"""
     return (
         uploads.selectExpr(
-            "*", f"{parse_object('body', 'ts string, lon variant, lat variant')} AS sent"
+            "*",
+            f"{parse_object('body', 'ts string, lon variant, lat variant')} AS sent",
+            f"{raw_fields('body', 'lon', 'lat')} AS raw",
         )
         .selectExpr("*", f"{ts} AS ts")
         .selectExpr(
@@ -58,8 +60,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("id").agg(F.expr(f"max({version}) AS latest")).select("id", "latest.*")
 
 
-def _is_coordinate(value: str, limit: int) -> str:
-    """A phone without a fix may leave a coordinate out or send null, but not text."""
-    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    in_range = f"abs(try_cast({value} AS DOUBLE)) <= {limit}"
-    return f"({value} IS NULL OR is_variant_null({value}) OR {is_number} AND {in_range})"
+def _is_coordinate(field: str, limit: int) -> str:
+    """A phone without a fix may leave a coordinate out or send null, but nothing else."""
+    is_number = f"schema_of_variant(sent.{field}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    in_range = f"abs(try_cast(sent.{field} AS DOUBLE)) <= {limit}"
+    return f"(raw.{field} IS NULL OR ({is_number} AND {in_range}) IS TRUE)"

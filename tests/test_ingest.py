@@ -7,7 +7,7 @@ from dwellmap.operators import map_edits, uploads
 from dwellmap.plans import map_updates, report_history
 from dwellmap.sources.parquet import load, load_all
 from dwellmap.sources.tables import MAP_CHANGES, POINTS, POLYGONS, REPORT_UPLOADS, REPORTS, ZONES
-from tests.support import assert_same_rows, block, frame, rows_of
+from tests.support import assert_same_rows, at, block, frame, rows_of
 
 NOON = '"ts":"2022-04-04T12:00:00Z"'
 SQUARE = "[[0,0],[4,0],[4,4],[0,4],[0,0]]"
@@ -71,6 +71,14 @@ def test_invalid_bodies_get_a_reason(spark):
     assert_same_rows(checked.selectExpr("body", "split(reason, ' ')[0]"), expected)
 
 
+def test_a_coordinate_that_fails_to_parse_displaces_no_report(spark, store):
+    values = ["1", "[NaN]", '{"a":1,"a":2}', "[oops]"]
+    sent = [(7, 1, 1, at(n), f'{{{NOON},"lon":{value}}}') for n, value in enumerate(values)]
+    report_history.ingest_uploads(store, frame(spark, REPORT_UPLOADS, sent))
+    assert_same_rows(store.read(REPORTS).select("id", "longitude"), [(7, Decimal(1))])
+    assert store.read(report_history.REJECTED_UPLOADS).where("reason != ''").count() == 3
+
+
 def test_only_well_formed_geojson_is_valid(spark):
     shapes = {
         ("polygon", "Polygon", f"[{SQUARE}]"): True,
