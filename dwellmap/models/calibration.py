@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.operators.scores import swept_weights
 from dwellmap.primitives.scratch import materialize
+from dwellmap.rules import WORST_SCORE, RatioRules, ScoreRules
 
 CLASSES = ("outdoor", "commercial", "house")
 _SETTING = ["min_reports", "exponent", "per_user"]
@@ -34,9 +35,16 @@ def calibrate(
 ) -> DataFrame:
     """Per setting, the best non-negative class weights and the errors that they leave.
 
-    ``areas`` is the result of ``zone_ratios``, and ``risk`` has a ``zone_id`` and a ``risk``. The
-    row with the lowest ``held_out_error`` is the recommendation. Errors are root mean squares.
+    ``areas`` is the result of ``zone_ratios``, and ``risk`` has a ``zone_id`` and a ``risk`` in any
+    unit. The risk is scaled so that the worst zone has the worst score, which keeps the fitted
+    scores comparable with the cap and the alert threshold. Errors are root mean squares on that
+    scale. ``is_best`` marks the recommendation, the row with the lowest ``held_out_error``, and
+    ``default_error`` is what the default constants leave on the same zones.
     """
+    worst = risk.agg(F.max("risk")).first()[0]
+    risk = risk.withColumn("risk", F.col("risk") * (WORST_SCORE / (worst or WORST_SCORE)))
+    defaults = ScoreRules()
+    thresholds, exponents = [*thresholds, defaults.min_reports], [*exponents, defaults.exponent]
     total = " + ".join(f"double({name}_area)" for name in CLASSES)
     terms = ", ".join(f"hundredths / 100 * {name}_area / ({total})" for name in CLASSES)
     cases = materialize(
@@ -61,8 +69,8 @@ def calibrate(
         for row in moments.collect()
     ]
     weights = reports.sparkSession.createDataFrame(pa.Table.from_pylist(fits, _FIT))
-    squared_error = f"pow({' + '.join(f'terms[{i}] * weights[{i}]' for i in size)} - risk, 2)"
-    return (
+    squared_error = _squared_error([f"weights[{i}]" for i in size])
+    errors = materialize(
         cases.join(F.broadcast(weights), _SETTING)
         .groupBy(*_SETTING, *(F.expr(f"weights[{i}] AS {CLASSES[i]}_weight") for i in size))
         .agg(
@@ -72,6 +80,22 @@ def calibrate(
             F.expr("stddev_pop(risk) FILTER (WHERE held_out) AS held_out_spread"),
         )
     )
+    ranked = errors.orderBy(F.asc_nulls_last("held_out_error"), "training_error", *_SETTING)
+    is_best = F.struct(*_SETTING) == ranked.limit(1).select(F.struct(*_SETTING)).scalar()
+    return errors.withColumns({"default_error": _default_error(cases).scalar(), "is_best": is_best})
+
+
+def _default_error(cases: DataFrame) -> DataFrame:
+    """The one error that the default constants leave on the held-out zones."""
+    is_default = (f"{name} = {getattr(ScoreRules(), name)}" for name in _SETTING)
+    weights = [f"{getattr(RatioRules(), f'{name}_weight')}D" for name in CLASSES]
+    tested = cases.where(" AND ".join(["held_out", *is_default]))
+    return tested.selectExpr(f"sqrt(avg({_squared_error(weights)}))")
+
+
+def _squared_error(weights: Sequence[str]) -> str:
+    score = " + ".join(f"terms[{n}] * {weight}" for n, weight in enumerate(weights))
+    return f"pow({score} - risk, 2)"
 
 
 def _non_negative_fit(products: list[float], targets: list[float]) -> list[float]:

@@ -199,6 +199,6 @@ def test_calibration_recovers_planted_constants(spark):
     planted = ScoreRules(min_reports=4, exponent=0.5, per_user=True)
     risk = scores.zone_scores(sent, areas.withColumn("ratio", F.expr(ratio)), planted)
     fits = calibration.calibrate(sent, areas, risk.selectExpr("zone_id", "score AS risk"))
-    assert fits.orderBy("held_out_error").first()[:6] == pytest.approx(
-        (4, 0.5, True, 0.1, 0.9, 0), abs=1e-3
-    )
+    (best,), scale = fits.where("is_best").collect(), 10 / risk.agg(F.max("score")).first()[0]
+    assert best[:6] == pytest.approx((4, 0.5, True, 0.1 * scale, 0.9 * scale, 0), abs=1e-3 * scale)
+    assert best.held_out_error < 0.01 < best.default_error
