@@ -7,12 +7,13 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from dwellmap.plans.analysis import Run, analyze
 from dwellmap.plans.score_log import LogMode
-from dwellmap.queries import jobs, maps, models, reports, scores, streams
+from dwellmap.queries import jobs, maps, models, privacy, reports, scores, streams
 from dwellmap.rules import REPAIRED_TAGS, RatioRules, ScoreRules, TagLists
 from dwellmap.session import build_session
 from dwellmap.sources.parquet import ParquetFolder
@@ -23,7 +24,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
     return {
         name: query
-        for module in (scores, reports, maps, jobs, streams, models)
+        for module in (scores, reports, maps, jobs, privacy, streams, models)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -63,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("tables", help="folder of input tables")
     query.add_argument("--output", help="a new folder for the result; default: show its first rows")
+    query.add_argument("--store", help="a new folder for the tables that the query saves")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
@@ -96,7 +98,12 @@ def _analyze(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = ready_made_queries()[arguments.name](build_session(), arguments.tables)
+    query = ready_made_queries()[arguments.name]
+    if arguments.store:
+        if "store_path" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{arguments.name} saves no tables, so it takes no --store")
+        query = partial(query, store_path=arguments.store)
+    result = query(build_session(), arguments.tables)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from dwellmap.functions import geojson, geometry
 from dwellmap.functions.geometry import Box
 from dwellmap.functions.strict_json import parse_object
-from dwellmap.functions.tags import is_building, is_outdoor, is_point_of_interest
+from dwellmap.functions.tags import is_building, is_division, is_outdoor, is_point_of_interest
 from dwellmap.operators.buildings import poi_points
-from dwellmap.operators.zones import small_zones, zone_shapes
+from dwellmap.operators.hierarchy import possible_parents, strictly_inside
+from dwellmap.operators.zones import shape_rows, small_zones, zone_shapes
 from dwellmap.primitives import spatial
+from dwellmap.primitives.concurrency import materialize_all
+from dwellmap.primitives.relational import stack
+from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
 from dwellmap.sources.tables import POINT_TAGS, POLYGON_TAGS, TAG_KEYS
 
@@ -114,12 +118,50 @@ def affected_zones(
     return small.join(redrawn.union(near.select("zone_osm_id")).distinct(), "osm_id", "left_semi")
 
 
-def polygons_for_rating(zones: DataFrame, polygons: DataFrame) -> DataFrame:
-    """The part of the map that rating some zones needs: the polygons within their bounds."""
-    boxes = spatial.with_bounds(polygons, "box").select("osm_id", "part_no", "box")
-    near = spatial.boxes_meeting_taller(boxes, "box", _frames(zones, polygons), "frame")
-    inside = near.where(Box.of("frame").holds(Box.of("box")))
-    return polygons.join(inside, ["osm_id", "part_no"], "left_semi")
+def map_around(
+    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
+) -> list[DataFrame]:
+    """The polygons and points of interest that could lie inside some zones, materialized."""
+    frames = materialize(_frames(zones, polygons))
+    spots = points.where(is_point_of_interest(tags))
+    return materialize_all(
+        zones.sparkSession,
+        lambda: _starting_near(polygons, frames),
+        lambda: spatial.in_regions_of(spots, "x", "y", frames, "frame"),
+    )
+
+
+def edited_division_pairs(
+    pairs: DataFrame,
+    zones: DataFrame,
+    polygons: DataFrame,
+    edits: DataFrame,
+    tags: TagLists = TagLists(),
+) -> DataFrame:
+    """Bring ``hierarchy.division_pairs`` up to date, given the map as it is after the edits.
+
+    A pair can only change if one of its ends is edited. So geometry is tested only for the edited
+    parents with the divisions near them, and for the edited divisions with the parents around them.
+    """
+    redrawn, drawn = edited_ids(edits, "polygon"), new_polygons(edits)
+    shapes = materialize(shape_rows(possible_parents(zones, polygons, tags), polygons))
+    new_parents = shapes.join(redrawn, "osm_id", "left_semi")
+    new_divisions = drawn.where(is_division(tags))
+
+    def below_new_parents() -> DataFrame:
+        near = _starting_near(shapes.where(is_division(tags)), _frames(redrawn, shapes))
+        return strictly_inside(redrawn, new_parents, near)
+
+    def above_new_divisions() -> DataFrame:
+        boxes = spatial.with_bounds(new_divisions, "box").select("box")
+        met = spatial.boxes_meeting_taller(boxes, "box", _frames(shapes, shapes), "frame")
+        around = met.where(Box.of("frame").holds(Box.of("box"))).selectExpr("zone_osm_id AS osm_id")
+        return strictly_inside(materialize(around.distinct()), shapes, new_divisions)
+
+    for end in ("source", "target"):
+        pairs = pairs.join(redrawn.toDF(end), end, "left_anti")
+    found = materialize_all(zones.sparkSession, below_new_parents, above_new_divisions)
+    return stack([pairs, *found]).distinct()
 
 
 def poi_count_changes(
@@ -161,3 +203,7 @@ def poi_count_changes(
 
 def _frames(zones: DataFrame, polygons: DataFrame) -> DataFrame:
     return spatial.with_bounds(zone_shapes(zones, polygons), "frame").select("zone_osm_id", "frame")
+
+
+def _starting_near(polygons: DataFrame, frames: DataFrame) -> DataFrame:
+    return spatial.in_regions_of(polygons, "rings[0][0].x", "rings[0][0].y", frames, "frame")

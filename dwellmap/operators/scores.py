@@ -141,6 +141,42 @@ def scores_without_home(
     return _rated(totals, zones, rules.cap).select("zone_id", "residents", "visitors", "score")
 
 
+def flagged_users(reviews: DataFrame) -> DataFrame:
+    """The users whose last decided review says that they send false reports."""
+    decided = reviews.where("user_id IS NOT NULL AND verdict IN ('flagged', 'cleared')")
+    last_verdict = F.expr("max_by(verdict = 'flagged', review_id) AS is_flagged")
+    return decided.groupBy("user_id").agg(last_verdict).where("is_flagged").select("user_id")
+
+
+def scores_without_users(
+    reports: DataFrame, zones: DataFrame, flagged: DataFrame, rules: ScoreRules = ScoreRules()
+) -> DataFrame:
+    """Each zone's ``score``, its ``clean_score`` without the ``flagged`` users, and the ``fall``.
+
+    One user's stays don't depend on another's reports, so stays are looked for only once.
+    """
+    marks = flagged.selectExpr("user_id", "true AS is_flagged").distinct()
+    counts = stays.stay_counts(reports, rules.min_reports).join(marks, "user_id", "left")
+    tally = weight_tally(counts, rules, ["is_flagged"])
+    per_weight = tally.groupBy("zone_id", "hundredths").agg(
+        F.expr("sum(users) AS everyone"), F.expr("sum(IF(is_flagged, 0, users)) AS honest")
+    )
+
+    def total_weight(users: str) -> Column:
+        return F.expr(f"sum(hundredths * {users if rules.per_user else f'least({users}, 1)'})")
+
+    totals = per_weight.groupBy("zone_id").agg(
+        F.expr("sum(everyone) AS users"),
+        F.expr("sum(everyone - honest) AS flagged_users"),
+        total_weight("everyone").alias("hundredths"),
+        total_weight("honest").alias("clean_hundredths"),
+    )
+    rated = _rated(totals, zones, rules.cap)
+    rated = rated.withColumn("clean_score", _score("clean_hundredths", rules.cap))
+    fall = "round(score - clean_score, 2) AS fall"
+    return rated.selectExpr("zone_id", "users", "flagged_users", "score", "clean_score", fall)
+
+
 def scores_with_factors(
     reports: DataFrame, zones: DataFrame, bulletins: DataFrame, rules: ScoreRules = ScoreRules()
 ) -> DataFrame:
@@ -186,5 +222,9 @@ def _counted_weight(rules: ScoreRules) -> str:
 
 def _rated(totals: DataFrame, zones: DataFrame, cap: float | None) -> DataFrame:
     """Turn summed ``hundredths`` into a score. Zones that aren't stored drop out."""
-    score = capped(F.expr("round(hundredths * ratio) / 100"), cap)
-    return totals.join(zones.select("zone_id", "ratio"), "zone_id").withColumn("score", score)
+    rated = totals.join(zones.select("zone_id", "ratio"), "zone_id")
+    return rated.withColumn("score", _score("hundredths", cap))
+
+
+def _score(hundredths: str, cap: float | None) -> Column:
+    return capped(F.expr(f"round({hundredths} * ratio) / 100"), cap)

@@ -83,7 +83,12 @@ def zone_runs(
     Columns: ``user_id``, ``within``, ``start_ts``, ``first_id``, ``zone_id``, ``end_ts``,
     ``reports``.
     """
-    singles = reports.selectExpr(
+    return fuse_runs(single_runs(reports, within), max_gap_minutes, within)
+
+
+def single_runs(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each report as a run of its own."""
+    return reports.selectExpr(
         "user_id",
         *within,
         "ts AS start_ts",
@@ -92,7 +97,6 @@ def zone_runs(
         "ts AS end_ts",
         "1L AS reports",
     )
-    return fuse_runs(singles, max_gap_minutes, within)
 
 
 def fuse_runs(

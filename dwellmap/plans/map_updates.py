@@ -31,9 +31,14 @@ REJECTED_CHANGES = Table(
 )
 # The last change applied to each feature. It outlives a delete, so a late edit can't undo that.
 FEATURE_VERSIONS = Table(
-    "feature_versions", "layer string, osm_id bigint, change_id bigint", by_id("osm_id")
+    "feature_versions",
+    "layer string, osm_id bigint, change_id bigint",
+    by_id("osm_id"),
+    key=("layer", "osm_id"),
+)
+ZONE_RATIOS = Table(
+    "zone_ratios", "zone_id bigint, ratio double", by_id("zone_id"), key=("zone_id",)
 )
-ZONE_RATIOS = Table("zone_ratios", "zone_id bigint, ratio double", by_id("zone_id"))
 
 
 def save_map(store: Store, polygons: DataFrame, points: DataFrame) -> None:
@@ -60,11 +65,11 @@ def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
     come in any order and any number of times.
     """
     feature = ["layer", "osm_id"]
-    versions = store.read(FEATURE_VERSIONS).withColumnRenamed("change_id", "applied_id")
     valid, invalid = _sorted_out(changes)
+    versions = store.lookup(FEATURE_VERSIONS, valid.select(*feature))
     edits = materialize(
         map_edits.latest_edits(valid)
-        .join(versions, feature, "left")
+        .join(versions.withColumnRenamed("change_id", "applied_id"), feature, "left")
         .where("applied_id IS NULL OR applied_id < change_id")
         .drop("applied_id")
     )
@@ -92,11 +97,16 @@ def rerate_changed_zones(
     with store.transaction():
         edits = apply_changes(store, changes)
         affected = materialize(map_edits.affected_zones(zones, polygons, points, edits, rules.tags))
-        nearby = materialize(map_edits.polygons_for_rating(affected, store.read(POLYGONS)))
-        ratios = landuse.zone_ratios(affected, nearby, store.read(POINTS), rules)
+        ratios = rate_few_zones(store, affected, rules)
         store.merge(ZONE_RATIOS, ratios, outdated=affected.select("zone_id"))
 
 
+def rate_few_zones(store: Store, zones: DataFrame, rules: RatioRules = RatioRules()) -> DataFrame:
+    """The ``zone_ratios`` of some zones. The saved map is scanned, but only their part shuffled."""
+    nearby = map_edits.map_around(zones, store.read(POLYGONS), store.read(POINTS), rules.tags)
+    return landuse.zone_ratios(zones, *nearby, rules)
+
+
 def _sorted_out(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid changes in typed form, and the invalid ones with their reasons."""
     checked = materialize(map_edits.check_changes(changes))

@@ -1,6 +1,6 @@
 """Scores that can be brought up to date one user at a time.
 
-Beside the scores the store keeps each user's stay counts and each zone's tally of weights. When
+Beside the scores the store keeps each user's stay weights and each zone's tally of weights. When
 some users' counts change, their old weights leave the tally and the new ones enter it.
 """
 
@@ -11,24 +11,42 @@ from pyspark.sql import functions as F
 
 from dwellmap.operators import scores, stays
 from dwellmap.plans.report_history import ingest_uploads
+from dwellmap.plans.retention import EXPIRED_STAYS, all_time_stay_counts
 from dwellmap.primitives.relational import among, stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ScoreRules
-from dwellmap.sources.store import Store, partitions_of
+from dwellmap.sources.store import Store
 from dwellmap.sources.tables import REPORTS, Table, by_id
 
-STAY_COUNTS = Table(
-    "stay_counts", "user_id bigint, zone_id bigint, stay_reports bigint", by_id("user_id")
+STAY_WEIGHTS = Table(
+    "stay_weights",
+    "user_id bigint, zone_id bigint, stay_reports bigint, weight double",
+    by_id("user_id"),
+    key=("user_id", "zone_id"),
+)
+WEIGHT_TALLY = Table(
+    "weight_tally",
+    "zone_id bigint, hundredths bigint, users bigint",
+    by_id("zone_id"),
+    key=("zone_id",),
+)
+ZONE_SCORES = Table(
+    "zone_scores", "zone_id bigint, users bigint, score double", by_id("zone_id"), key=("zone_id",)
 )
-WEIGHT_TALLY = Table("weight_tally", "zone_id bigint, hundredths bigint, users bigint")
-ZONE_SCORES = Table("zone_scores", "zone_id bigint, users bigint, score double")
 
 
 def score_history(store: Store, zones: DataFrame, rules: ScoreRules = ScoreRules()) -> None:
     """Score the whole saved history, and save what later updates need."""
+    _require_all_time(rules)
     with store.transaction():
-        store.overwrite(STAY_COUNTS, stays.stay_counts(store.read(REPORTS), rules.min_reports))
-        _save_scores(store, scores.weight_tally(store.read(STAY_COUNTS), rules), zones, rules)
+        store.overwrite(STAY_WEIGHTS, scores.stay_weights(_stay_counts(store, rules), rules))
+        store.overwrite(WEIGHT_TALLY, scores.weight_tally(store.read(STAY_WEIGHTS), rules))
+        apply_ratios(store, zones, rules)
+
+
+def apply_ratios(store: Store, zones: DataFrame, rules: ScoreRules = ScoreRules()) -> None:
+    """Score all zones from the saved tally, as is due when their ratios have changed."""
+    store.overwrite(ZONE_SCORES, scores.scores_from_tally(store.read(WEIGHT_TALLY), zones, rules))
 
 
 def rescore_with_uploads(
@@ -40,32 +58,56 @@ def rescore_with_uploads(
     """
     with store.transaction():
         users = materialize(stack(ingest_uploads(store, raw_uploads)).select("user_id").distinct())
-        counts = stays.stay_counts(among(store.read(REPORTS), users), rules.min_reports)
-        update_scores(store, users, counts, zones, rules)
+        update_scores(store, users, _stay_counts(store, rules, users), zones, rules)
 
 
 def update_scores(
     store: Store, users: DataFrame, counts: DataFrame, zones: DataFrame, rules: ScoreRules
 ) -> None:
-    """Replace all stay counts of the given ``users`` with ``counts``, and adjust the scores."""
-    buckets = partitions_of(STAY_COUNTS, users)
-    counts = materialize(counts)
-    outdated = scores.weight_tally(among(store.read(STAY_COUNTS, buckets), users), rules)
-    changes = [scores.weight_tally(counts, rules), outdated.withColumn("users", -F.col("users"))]
-    tally = (
-        stack([store.read(WEIGHT_TALLY), *changes])
-        .groupBy("zone_id", "hundredths")
-        .agg(F.expr("sum(users) AS users"))
-        .where("users > 0")
-    )
-    store.together(
-        lambda: store.merge(STAY_COUNTS, counts, outdated=users, touched=buckets),
-        lambda: _save_scores(store, tally, zones, rules),
+    """Replace all stay counts of the given ``users`` with ``counts``, and adjust the scores.
+
+    Only the counts that differ are written, and only their zones are scored again.
+    """
+    _require_all_time(rules)
+    saved = store.lookup(STAY_WEIGHTS, users)
+    # A count that is both saved and given cancels out.
+    changed = materialize(
+        stack([counts.withColumn("sign", F.lit(1)), saved.withColumn("sign", F.lit(-1))])
+        .groupBy("user_id", "zone_id", "stay_reports")
+        .agg(F.expr("sum(sign) AS users"))
+        .where("users != 0")
     )
 
+    def adjust_scores() -> None:
+        touched = changed.select("zone_id").distinct()
+        weight = scores.weight_hundredths(rules.min_reports, rules.exponent).alias("hundredths")
+        tally = materialize(
+            stack([store.lookup(WEIGHT_TALLY, touched), changed.select("zone_id", weight, "users")])
+            .groupBy("zone_id", "hundredths")
+            .agg(F.expr("sum(users) AS users"))
+            .where("users > 0")
+        )
+        rescored = scores.scores_from_tally(tally, zones, rules)
+        store.together(
+            lambda: store.merge(WEIGHT_TALLY, tally, outdated=touched),
+            lambda: store.merge(ZONE_SCORES, rescored, outdated=touched),
+        )
+
+    weights = scores.stay_weights(changed.where("users > 0"), rules)
+    outdated = changed.where("users < 0").select(*STAY_WEIGHTS.key)
+    store.together(lambda: store.merge(STAY_WEIGHTS, weights, outdated), adjust_scores)
+
 
-def _save_scores(store: Store, tally: DataFrame, zones: DataFrame, rules: ScoreRules) -> None:
+def _stay_counts(store: Store, rules: ScoreRules, users: DataFrame | None = None) -> DataFrame:
+    """The stay reports of all or some users in the saved history, the expired part included."""
+    reports, summary = store.read(REPORTS), store.read(EXPIRED_STAYS)
+    if users is not None:
+        reports, summary = among(reports, users), among(summary, users)
+    if store.has(EXPIRED_STAYS):
+        return all_time_stay_counts(summary, reports, rules)
+    return stays.stay_counts(reports, rules.min_reports)
+
+
+def _require_all_time(rules: ScoreRules) -> None:
     if rules.daily:
         raise ValueError("these scores cover the whole history; daily scores are kept by date")
-    store.overwrite(WEIGHT_TALLY, tally)
-    store.overwrite(ZONE_SCORES, scores.scores_from_tally(store.read(WEIGHT_TALLY), zones, rules))

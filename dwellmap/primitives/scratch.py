@@ -10,11 +10,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellmap.sources.files import Files
+from dwellmap.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +42,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     table lasts until the application ends, or the enclosing ``scratch_scope`` does.
     """
     spark = spark or rows.sparkSession
-    folder = _ScratchFolder(rows)
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "dwellmap-scratch-")
+    rows.write.parquet(folder.path)
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
@@ -53,7 +54,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables that the block materializes at its end, as a job that never ends must."""
-    made: list[_ScratchFolder] = []
+    made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
         yield
@@ -61,18 +62,3 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
-
-
-class _ScratchFolder(Files):
-    """A new folder that this object fills itself. Nothing else is ever removed by the library."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.path = new_folder(rows.sparkSession, "scratch")
-        rows.write.parquet(self.path)
-        super().__init__(rows.sparkSession, self.path)
-
-    def remove(self) -> None:
-        self._system.delete(self._folder, True)
-
-    def remove_at_exit(self) -> None:
-        self._system.deleteOnExit(self._folder)

@@ -1,4 +1,7 @@
-"""The batch jobs, each run into a new store and summed up from what it saved."""
+"""The batch jobs, each run into a new store and summed up from what it saved.
+
+``store_path`` says where that store is made. Without it, it is a nameless one in the shared folder.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,15 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import times
 from dwellmap.operators import map_edits, scores, upkeep
-from dwellmap.plans import analysis, maintenance, map_updates, report_history, rescoring, score_map
+from dwellmap.plans import (
+    analysis,
+    maintenance,
+    map_updates,
+    nightly,
+    report_history,
+    rescoring,
+    score_map,
+)
 from dwellmap.plans.analysis import Run, analyze, map_step
 from dwellmap.plans.score_log import LogMode, write_scores
 from dwellmap.primitives.relational import highest, stack
@@ -31,19 +42,23 @@ from dwellmap.sources.tables import (
     ZONES,
 )
 
-# A fixed date keeps these queries repeatable. The jobs themselves default to today in UTC.
-RUN_DATE = date(2022, 4, 3)
+# Fixed dates keep these queries repeatable. The jobs themselves default to today in UTC.
+RUN_DATE, UPDATE_DATE = date(2022, 4, 3), date(2022, 4, 5)
 
 
-def analyze_run(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def analyze_run(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, store_path: str | None = None
+) -> DataFrame:
     """The whole job: refresh the zones, score all stays, and append the dated scores to the log."""
-    logged = analyze(ParquetFolder(spark, folder), Store.fresh(spark, "run"), Run(run_date))
+    logged = analyze(ParquetFolder(spark, folder), Store.fresh(spark, "run", store_path), Run(run_date))
     return logged.drop("log_id")
 
 
-def analyze_run_documented(spark: SparkSession, folder: str) -> DataFrame:
+def analyze_run_documented(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """The whole job with plain land-use totals and a score from 0 to 10 per zone and day."""
-    store = Store.fresh(spark, "daily-run")
+    store = Store.fresh(spark, "daily-run", store_path)
     run = Run(
         ratio_rules=RatioRules(plain_areas=True), score_rules=DAILY_SCORES, log_mode=LogMode.UPSERT
     )
@@ -52,9 +67,11 @@ def analyze_run_documented(spark: SparkSession, folder: str) -> DataFrame:
     return rated.select("zone_id", "score_date", "ratio", "score")
 
 
-def analyze_run_resumed(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def analyze_run_resumed(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, store_path: str | None = None
+) -> DataFrame:
     """Each zone's links and new scores after a run that stopped halfway and was restarted twice."""
-    source, store = ParquetFolder(spark, folder), Store.fresh(spark, "resumed-run")
+    source, store = ParquetFolder(spark, folder), Store.fresh(spark, "resumed-run", store_path)
     run = Run(run_date)
     last_stored_id = map_step(source, store, run)
     for _ in range(2):
@@ -74,20 +91,46 @@ def analyze_run_resumed(spark: SparkSession, folder: str, run_date: date = RUN_D
     )
 
 
-def refresh_zones(spark: SparkSession, folder: str) -> DataFrame:
+def nightly_update(
+    spark: SparkSession, folder: str, run_date: date = UPDATE_DATE, store_path: str | None = None
+) -> DataFrame:
+    """Each zone after a whole run, and after a night's uploads and map edits have been taken in."""
+    store = Store.fresh(spark, "nightly", store_path)
+    old_scores = nightly.set_up(ParquetFolder(spark, folder), store, Run(RUN_DATE))
+    old_ratios = store.read(ZONES).selectExpr("zone_id", "ratio AS old_ratio")
+    waiting = load_all(spark, folder, REPORT_UPLOADS, MAP_CHANGES)
+    new_scores = nightly.nightly_update(store, *waiting, run_date)
+    links = upkeep.count_by_zone(store.read(ZONE_EDGES), "parent_id", "child_links")
+    return (
+        _with_stored_ids(store.read(ZONES), store.mark(nightly.LAST_APP_ZONE))
+        .join(links, "zone_id", "left")
+        .join(old_ratios, "zone_id", "left")
+        .join(old_scores.selectExpr("zone_id", "score AS old_score"), "zone_id", "left")
+        .join(new_scores, "zone_id", "left")
+        .fillna(0, ["child_links"])
+        .select(
+            *("stored_id", "osm_id", "has_children", "child_links"),
+            *("old_ratio", "ratio", "old_score", "score"),
+        )
+    )
+
+
+def refresh_zones(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """The zone table after the map step; ``stored_id`` is null for the zones that it found."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
     refreshed, found = analysis.refresh_zones(zones, polygons, points)
-    store = Store.fresh(spark, "zones")
+    store = Store.fresh(spark, "zones", store_path)
     store.overwrite(ZONES, refreshed)
     saved = _with_stored_ids(store.read(ZONES), found.last_stored_id)
     return saved.selectExpr("stored_id", "osm_id", "* EXCEPT (stored_id, osm_id)")
 
 
-def refresh_zone_links(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_zone_links(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """The links after the map step, with both ends named by stored id and map id."""
     zones, edges, polygons = load_all(spark, folder, ZONES, ZONE_EDGES, POLYGONS)
-    store, found = Store.fresh(spark, "links"), analysis.discover_zones(zones, polygons)
+    store, found = Store.fresh(spark, "links", store_path), analysis.discover_zones(zones, polygons)
     store.together(
         lambda: store.overwrite(ZONES, found.zones),
         lambda: store.overwrite(ZONE_EDGES, found.links(edges)),
@@ -102,19 +145,23 @@ def refresh_zone_links(spark: SparkSession, folder: str) -> DataFrame:
     return links.withColumn("is_new", is_new).drop(*ZONE_EDGES.columns)
 
 
-def append_score_log(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def append_score_log(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, store_path: str | None = None
+) -> DataFrame:
     """The score log after appending one run's scores."""
-    return _log_after(spark, folder, run_date, [LogMode.APPEND])
+    return _log_after(spark, folder, run_date, [LogMode.APPEND], store_path)
 
 
-def replace_score_log_day(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def replace_score_log_day(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, store_path: str | None = None
+) -> DataFrame:
     """The score log after replacing one date's scores, twice over."""
-    return _log_after(spark, folder, run_date, [LogMode.REPLACE_DATES] * 2)
+    return _log_after(spark, folder, run_date, [LogMode.REPLACE_DATES] * 2, store_path)
 
 
-def archive_reports(spark: SparkSession, folder: str) -> DataFrame:
+def archive_reports(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """What each day's folder holds after archiving the report history."""
-    archived = _archived(spark, folder).read(REPORTS)
+    archived = _archived(spark, folder, store_path).read(REPORTS)
     return archived.groupBy(times.date_of("ts").alias("report_date")).agg(
         F.expr("count(*) AS reports"),
         F.expr("count(DISTINCT user_id) AS users"),
@@ -125,9 +172,11 @@ def archive_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_report_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_report_uploads(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """The reports that the uploads add to the history or correct in it."""
-    store = _archived(spark, folder)
+    store = _archived(spark, folder, store_path)
     written, replaced = report_history.ingest_uploads(store, load(spark, folder, REPORT_UPLOADS))
     return (
         store.read(REPORTS)
@@ -138,10 +187,12 @@ def ingest_report_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def rescore_with_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def rescore_with_uploads(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Each zone's score before and after the uploads, the second from an incremental update."""
     uploads, zones = load_all(spark, folder, REPORT_UPLOADS, ZONES)
-    store = _archived(spark, folder)
+    store = _archived(spark, folder, store_path)
     rescoring.score_history(store, zones)
     before = store.read(rescoring.ZONE_SCORES).toDF("zone_id", "old_users", "old_score")
     rescoring.rescore_with_uploads(store, uploads, zones)
@@ -152,18 +203,20 @@ def rescore_with_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return both.selectExpr("zone_id", "old_score", "new_score", f"{status} AS status")
 
 
-def import_map_changes(spark: SparkSession, folder: str) -> DataFrame:
+def import_map_changes(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Whether each map change is valid, and the size and bounds of the shape that it brings."""
-    store = Store.fresh(spark, "map-edits")
+    store = Store.fresh(spark, "map-edits", store_path)
     map_updates.import_changes(store, load(spark, folder, MAP_CHANGES))
     invalid = store.read(map_updates.REJECTED_CHANGES).selectExpr("change_id", "false AS valid")
     valid = map_edits.measured(store.read(map_updates.MAP_EDITS)).withColumn("valid", F.lit(True))
     return stack([invalid, valid])
 
 
-def merge_map_changes(spark: SparkSession, folder: str) -> DataFrame:
+def merge_map_changes(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Every row of both map layers after applying the changes."""
-    store = _saved_map(spark, folder)
+    store = _saved_map(spark, folder, store_path)
     edits = map_updates.apply_changes(store, load(spark, folder, MAP_CHANGES))
 
     def listed(tags: list[str]) -> str:
@@ -186,24 +239,28 @@ def merge_map_changes(spark: SparkSession, folder: str) -> DataFrame:
     return marked.fillna(False, ["changed"])
 
 
-def rerate_changed_zones(spark: SparkSession, folder: str) -> DataFrame:
+def rerate_changed_zones(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Each small zone's ratio before the map changes, and after an incremental update."""
     zones, changes = load_all(spark, folder, ZONES, MAP_CHANGES)
-    store = _saved_map(spark, folder)
+    store = _saved_map(spark, folder, store_path)
     map_updates.rate_zones(store, zones)
     before = store.read(map_updates.ZONE_RATIOS).toDF("zone_id", "old_ratio")
     map_updates.rerate_changed_zones(store, zones, changes)
     return before.join(store.read(map_updates.ZONE_RATIOS).toDF("zone_id", "new_ratio"), "zone_id")
 
 
-def audit_references(spark: SparkSession, folder: str) -> DataFrame:
+def audit_references(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """How many rows break each foreign key; the rows themselves are saved."""
-    return maintenance.audit_references(ParquetFolder(spark, folder), Store.fresh(spark, "audit"))
+    return maintenance.audit_references(ParquetFolder(spark, folder), Store.fresh(spark, "audit", store_path))
 
 
-def merge_duplicate_zones(spark: SparkSession, folder: str) -> DataFrame:
+def merge_duplicate_zones(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """What refers to each zone after its copies have been folded into it."""
-    store = Store.fresh(spark, "merged-zones")
+    store = Store.fresh(spark, "merged-zones", store_path)
     maintenance.merge_duplicate_zones(ParquetFolder(spark, folder), store)
     referring = {
         "removed": (maintenance.MERGED_ZONES, "survivor_id"),
@@ -219,9 +276,11 @@ def merge_duplicate_zones(spark: SparkSession, folder: str) -> DataFrame:
     return summary.fillna(0, list(referring))
 
 
-def refresh_live_counts(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_live_counts(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """The users now in each zone, and how many of them have just arrived."""
-    source, store = ParquetFolder(spark, folder), Store.fresh(spark, "live-counts")
+    source, store = ParquetFolder(spark, folder), Store.fresh(spark, "live-counts", store_path)
     maintenance.refresh_live_counts(source, store)
     before, after = source.read(APP_USERS), store.read(APP_USERS)
     movers = after.join(before, ["user_id", "last_zone_id"], "left_anti")
@@ -230,9 +289,9 @@ def refresh_live_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.fillna(0, ["arrived"])
 
 
-def export_score_map(spark: SparkSession, folder: str) -> DataFrame:
+def export_score_map(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """The properties, size and bounds of each feature of the published GeoJSON map."""
-    store = Store.fresh(spark, "score-map")
+    store = Store.fresh(spark, "score-map", store_path)
     score_map.export_score_map(store, *load_all(spark, folder, ZONES, POLYGONS, SCORE_LOG))
     features = score_map.read_score_map(store).selectExpr(
         "properties", "geometry.coordinates", "flatten(flatten(geometry.coordinates)) AS positions"
@@ -254,26 +313,26 @@ def _with_stored_ids(zones: DataFrame, last_stored_id: int) -> DataFrame:
 
 
 def _log_after(
-    spark: SparkSession, folder: str, run_date: date, writes: list[LogMode]
+    spark: SparkSession, folder: str, run_date: date, writes: list[LogMode], store_path: str | None
 ) -> DataFrame:
     reports, zones, score_log = load_all(spark, folder, REPORTS, ZONES, SCORE_LOG)
-    store = Store.fresh(spark, "score-log")
+    store = Store.fresh(spark, "score-log", store_path)
     _, dated = store.together(
         lambda: store.append(SCORE_LOG, score_log),
         lambda: materialize(scores.dated_scores(scores.zone_scores(reports, zones), run_date)),
     )
-    last_stored_id = min(write_scores(store, dated, mode, {str(run_date)}) for mode in writes)
-    stored_id = f"IF(log_id <= {last_stored_id}, log_id, NULL) AS stored_log_id"
+    first_new_id, _ = min(write_scores(store, dated, mode, {str(run_date)}) for mode in writes)
+    stored_id = f"IF(log_id < {first_new_id}, log_id, NULL) AS stored_log_id"
     return store.read(SCORE_LOG).selectExpr(stored_id, "zone_id", "log_id", "score", "score_date")
 
 
-def _archived(spark: SparkSession, folder: str) -> Store:
-    store = Store.fresh(spark, "reports")
+def _archived(spark: SparkSession, folder: str, store_path: str | None) -> Store:
+    store = Store.fresh(spark, "reports", store_path)
     report_history.archive_reports(store, load(spark, folder, REPORTS))
     return store
 
 
-def _saved_map(spark: SparkSession, folder: str) -> Store:
-    store = Store.fresh(spark, "map")
+def _saved_map(spark: SparkSession, folder: str, store_path: str | None) -> Store:
+    store = Store.fresh(spark, "map", store_path)
     map_updates.save_map(store, *load_all(spark, folder, POLYGONS, POINTS))
     return store

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmap.operators import contacts, crowding, estimates, habits, movement, places, stays
+from dwellmap.operators.tracks import resampled_tracks
 from dwellmap.sources.parquet import load
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import REPORTS, Table, by_date
@@ -26,6 +27,13 @@ def stay_reports(spark: SparkSession, folder: str) -> DataFrame:
     return stays.stay_reports(load(spark, folder, REPORTS).select("id", "user_id", "zone_id", "ts"))
 
 
+def resample_report_tracks(
+    spark: SparkSession, folder: str, max_gap_minutes: int = 60
+) -> DataFrame:
+    """Each user's zone and position per quarter of an hour, with short gaps filled."""
+    return resampled_tracks(load(spark, folder, REPORTS), max_gap_minutes=max_gap_minutes)
+
+
 def timed_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Single visits with a start and an end."""
     return stays.timed_stays(load(spark, folder, REPORTS))
@@ -86,9 +94,11 @@ def contact_groups(spark: SparkSession, folder: str) -> DataFrame:
     return contacts.contact_groups(close_contacts(spark, folder))
 
 
-def approx_zone_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def approx_zone_visitors(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Each zone's distinct visitors over the trailing week, from saved daily sketches."""
-    store = Store.fresh(spark, "sketches")
+    store = Store.fresh(spark, "sketches", store_path)
     store.overwrite(VISITOR_SKETCHES, estimates.visitor_sketches(load(spark, folder, REPORTS)))
     return estimates.trailing_visitors(store.read(VISITOR_SKETCHES))
 

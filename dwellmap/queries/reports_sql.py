@@ -156,3 +156,31 @@ SELECT user_id, min(other) AS group_id, count(*) AS group_size,
 FROM reached r
 GROUP BY user_id
 """
+
+
+def _between_slots(name: str) -> str:
+    """Whole ten-millionths of a degree, rounded with halves away from zero."""
+    total = f"({name} * (steps - step) + next_{name} * step)"
+    rounded = f"sign({total}) * ((2 * abs({total}) + steps) // (2 * steps))"
+    return f"(IF(step = 0, {name}, {rounded}) * 0.0000001)::DECIMAL(10, 7)"
+
+
+RESAMPLED_TRACKS_SQL = f"""
+WITH observed AS (
+    SELECT user_id, time_bucket(INTERVAL 15 MINUTE, ts) AS slot, count(*) AS reports,
+        last(zone_id ORDER BY ts, id) AS zone_id,
+        last([longitude::DECIMAL(20, 7) * 10000000, latitude::DECIMAL(20, 7) * 10000000]::BIGINT[]
+            ORDER BY ts, id) FILTER (abs(longitude) <= 180 AND abs(latitude) <= 85
+            AND (longitude != 0 OR latitude != 0)) AS spot
+    FROM reports WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+paired AS (
+    SELECT *, spot[1] AS lon, spot[2] AS lat, lead(spot[1]) OVER w AS next_lon,
+        lead(spot[2]) OVER w AS next_lat, lead(zone_id) OVER w AS next_zone,
+        date_diff('minute', slot, lead(slot) OVER w) // 15 AS steps
+    FROM observed WINDOW w AS (PARTITION BY user_id ORDER BY slot))
+SELECT user_id, slot + to_minutes(15 * step) AS slot_ts,
+    IF(step = 0 OR zone_id = next_zone, zone_id, NULL) AS zone_id,
+    {_between_slots("lon")} AS longitude, {_between_slots("lat")} AS latitude,
+    IF(step = 0, reports, 0) AS reports
+FROM (SELECT *, unnest(range(IF(steps <= 4, steps, 1))) AS step FROM paired)
+"""

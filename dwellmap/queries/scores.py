@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmap.operators import borders, estimates, habits, placement, score_history, scores, stays
+from dwellmap.plans.report_history import SAMPLED_USERS
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import DAILY_SCORES, WORST_SCORE, ScoreRules
 from dwellmap.sources.parquet import load, load_all
@@ -13,14 +14,12 @@ from dwellmap.sources.tables import (
     POLYGONS,
     REPORTS,
     SCORE_LOG,
+    USER_REVIEWS,
     ZONE_EDGES,
     ZONE_FACTORS,
     ZONES,
-    Table,
 )
 
-SAMPLED_USERS = Table("sampled_users", "user_id bigint")
-
 
 def zone_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's exposure score, from all stays and its stored ratio."""
@@ -60,6 +59,15 @@ def scores_without_home(spark: SparkSession, folder: str) -> DataFrame:
     return scores.scores_without_home(reports, zones, habits.home_zones(reports))
 
 
+def scores_without_false_reporters(
+    spark: SparkSession, folder: str, flagged: DataFrame | None = None
+) -> DataFrame:
+    """How far each zone's score falls without the users flagged by moderators, or those given."""
+    if flagged is None:
+        flagged = scores.flagged_users(load(spark, folder, USER_REVIEWS))
+    return scores.scores_without_users(*load_all(spark, folder, REPORTS, ZONES), flagged)
+
+
 def scores_with_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Scores before and after adjusting for rush hour, weather and other outside factors."""
     return scores.scores_with_factors(*load_all(spark, folder, REPORTS, ZONES, ZONE_FACTORS))
@@ -79,12 +87,17 @@ def rolled_up_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_scores(
-    spark: SparkSession, folder: str, share: float = 0.1, seed: int = 1
+    spark: SparkSession,
+    folder: str,
+    share: float = 0.1,
+    seed: int = 1,
+    store_path: str | None = None,
 ) -> DataFrame:
     """A preview of the scores from a share of the users, whose ids are saved."""
     reports, zones = load_all(spark, folder, REPORTS, ZONES)
     sample = reports.where(estimates.is_sampled_user(share, seed))
-    Store.fresh(spark, "sample").overwrite(SAMPLED_USERS, sample.select("user_id").distinct())
+    store = Store.fresh(spark, "sample", store_path)
+    store.overwrite(SAMPLED_USERS, sample.select("user_id").distinct())
     return estimates.scores_from_sample(sample, zones, share)
 
 

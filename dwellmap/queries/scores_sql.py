@@ -159,3 +159,16 @@ SELECT score_date, zone_id, min(member) AS cluster_id, count(*) AS cluster_size,
     max(score) AS peak_score
 FROM reached GROUP BY ALL
 """
+
+_UNFLAGGED_REPORTS = """
+FROM reports ANTI JOIN (
+    FROM user_reviews WHERE verdict IN ('flagged', 'cleared')
+    QUALIFY review_id = max(review_id) OVER (PARTITION BY user_id) AND verdict = 'flagged'
+) USING (user_id)
+"""
+SCORES_WITHOUT_FALSE_REPORTERS_SQL = f"""
+SELECT zone_id, a.users, a.users - coalesce(b.users, 0) AS flagged_users, a.score,
+    coalesce(b.score, 0 * a.score) AS clean_score, round(a.score - clean_score, 2) AS fall
+FROM ({ZONE_SCORES_WITH_USERS_SQL}) a
+LEFT JOIN ({over(ZONE_SCORES_WITH_USERS_SQL, reports=_UNFLAGGED_REPORTS)}) b USING (zone_id)
+"""

@@ -1,13 +1,18 @@
-"""The streaming jobs, each backfilled from the given tables in several restarted batches."""
+"""The streaming jobs, each backfilled from the given tables in several restarted batches.
+
+``store_path`` says where a job's new store is made. Without it, it is a nameless one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmap.plans.rescoring import ZONE_SCORES
 from dwellmap.sources.parquet import load, load_all
+from dwellmap.sources.store import Store
 from dwellmap.sources.tables import (
     MAP_CHANGES,
     POINTS,
@@ -31,60 +36,81 @@ _ARRIVAL = {
 }
 
 
-def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_upload_ingest(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """The current version of each report, kept as uploads arrive."""
-    store = replay(spark, feeds.keep_current_reports, _feed(spark, folder, REPORT_UPLOADS))
+    store = _backfill(spark, folder, store_path, feeds.keep_current_reports, REPORT_UPLOADS)
     return store.read(feeds.CURRENT_REPORTS).drop("body")
 
 
-def stream_zone_scores(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_scores(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Every zone's all-time score, kept as reports arrive."""
     job = partial(stays.keep_zone_scores, zones=load(spark, folder, ZONES))
-    return replay(spark, job, _feed(spark, folder, REPORTS)).read(ZONE_SCORES)
+    return _backfill(spark, folder, store_path, job, REPORTS).read(ZONE_SCORES)
 
 
-def stream_daily_scores(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_scores(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Each day's score from 0 to 10, corrected when late reports come."""
     job = partial(stays.keep_daily_scores, zones=load(spark, folder, ZONES))
-    return replay(spark, job, _feed(spark, folder, REPORTS)).read(stays.DAY_SCORES)
+    return _backfill(spark, folder, store_path, job, REPORTS).read(stays.DAY_SCORES)
 
 
-def stream_timed_stays(spark: SparkSession, folder: str) -> DataFrame:
+def stream_timed_stays(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Visits, extended, joined and split as reports arrive."""
-    store = replay(spark, stays.keep_timed_stays, _feed(spark, folder, REPORTS))
+    store = _backfill(spark, folder, store_path, stays.keep_timed_stays, REPORTS)
     return store.read(stays.TIMED_STAYS)
 
 
-def stream_live_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_counts(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """The number of users in each zone, kept as reports arrive."""
-    store = replay(spark, presence.keep_live_counts, _feed(spark, folder, REPORTS))
-    return store.read(presence.LIVE_COUNTS)
+    store = _backfill(spark, folder, store_path, presence.keep_live_counts, REPORTS)
+    return store.read(presence.LIVE_COUNTS).drop("oldest_recent_ts")
 
 
-def stream_zone_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+def stream_zone_occupancy(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Each zone's reports and users over the last hour, every quarter of an hour."""
-    store = replay(spark, presence.keep_zone_occupancy, _feed(spark, folder, REPORTS))
+    store = _backfill(spark, folder, store_path, presence.keep_zone_occupancy, REPORTS)
     return store.read(presence.OCCUPANCY)
 
 
-def stream_entry_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_entry_alerts(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """One alert per user, day and zone that scored high the day before."""
     job = partial(presence.send_entry_alerts, score_log=load(spark, folder, SCORE_LOG))
-    return replay(spark, job, _feed(spark, folder, REPORTS)).read(presence.ALERT_OUTBOX)
+    return _backfill(spark, folder, store_path, job, REPORTS).read(presence.ALERT_OUTBOX)
 
 
-def stream_report_factors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_report_factors(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Reports matched with the bulletins in force, both arriving as streams."""
-    both = (_feed(spark, folder, table) for table in (REPORTS, ZONE_FACTORS))
-    return replay(spark, feeds.keep_report_factors, *both).read(feeds.REPORT_FACTORS)
+    store = _backfill(spark, folder, store_path, feeds.keep_report_factors, REPORTS, ZONE_FACTORS)
+    return store.read(feeds.REPORT_FACTORS)
 
 
-def stream_building_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_building_counts(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
     """Every building's number of points of interest, kept as map edits arrive."""
     polygons, points = load_all(spark, folder, POLYGONS, POINTS)
     job = partial(feeds.keep_building_counts, polygons=polygons, points=points)
-    return replay(spark, job, _feed(spark, folder, MAP_CHANGES)).read(feeds.BUILDING_COUNTS)
+    return _backfill(spark, folder, store_path, job, MAP_CHANGES).read(feeds.BUILDING_COUNTS)
 
 
-def _feed(spark: SparkSession, folder: str, table: Table) -> Feed:
-    return Feed(table, load(spark, folder, table), _ARRIVAL[table])
+def _backfill(
+    spark: SparkSession, folder: str, store_path: str | None, job: Callable, *tables: Table
+) -> Store:
+    arriving = (Feed(table, load(spark, folder, table), _ARRIVAL[table]) for table in tables)
+    return replay(spark, job, *arriving, root=store_path)

@@ -37,3 +37,21 @@ class Files:
             stream.write(text.encode())
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"another writer created {target.toString()}")
+
+
+class OwnFolder(Files):
+    """A folder with a new random name, which the run that holds this object fills.
+
+    Only such folders can be removed, so the library can't delete anything that it merely found.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        super().__init__(spark, self.path)
+
+    def remove(self, subfolder: str = ".") -> None:
+        self._system.delete(self._path(self._folder, subfolder), True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._folder)

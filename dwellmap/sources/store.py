@@ -6,32 +6,36 @@ file then says which folders make up each table::
     <root>/score_log/write=w1f3a/score_date=2022-04-03/part-....parquet
     <root>/manifests/000000000007.json
 
-Folders of a write that was never published are never read. Nothing is overwritten or removed, so
-a reader of an older version is not disturbed; ``unused_folders`` tells what retention may clear.
-A store takes one writer at a time.
+Folders of a write that was never published are never read. Nothing is overwritten, so a reader of
+an older version is not disturbed; ``unused_folders`` tells what retention may clear. A store takes
+one writer at a time.
+
+Changes to a table with a key are appended to a short *journal* beside it, which reading applies and
+which is folded into the table now and then. A change thus writes only its own rows.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.primitives.concurrency import concurrently
-from dwellmap.primitives.relational import without
+from dwellmap.primitives.relational import among, stack, without
 from dwellmap.primitives.scratch import new_folder
-from dwellmap.sources.files import Files
+from dwellmap.sources.files import Files, OwnFolder
 from dwellmap.sources.tables import Table
 
 # Spark's folder name for a null partition value, and our key for a table without partitions.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_MOST_FOLDERS = 32
 
 
 class Store:
@@ -41,6 +45,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
+        self._own_writes: list[tuple[Table, OwnFolder]] = []
         self._in_transaction = False
         self._version = 0
         self._manifest: dict[str, dict] = {"tables": {}, "marks": {}}
@@ -49,9 +54,12 @@ class Store:
             self._manifest = json.loads(self._files.read_text(f"manifests/{published[-1]}"))
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> Store:
-        """An empty store in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
+    def fresh(cls, spark: SparkSession, purpose: str, root: str | None = None) -> Store:
+        """An empty store at ``root``, or else in the cluster's shared folder."""
+        store = cls(spark, root or new_folder(spark, purpose))
+        if store._version:
+            raise FileExistsError(f"{store.root} already holds a store")
+        return store
 
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
@@ -72,18 +80,55 @@ class Store:
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, with this transaction's writes; empty if never written."""
-        folders = self.folders(table, partitions)
-        if not folders:
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        reader = self.spark.read.schema(table.schema)
-        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        return rows.selectExpr(*table.columns)
+        partitions = None if partitions is None else list(partitions)
+        rows = self._scan(table, self.folders(table, partitions))
+        if not self.has(_journal(table)):
+            return rows
+        entries = self.read(_journal(table))
+        latest = entries.groupBy(*table.key).agg(F.expr("max(entry) AS entry"))
+        current = among(entries.where("is_row"), latest).select(*table.columns)
+        if partitions is not None:
+            current = current.where(F.expr(_partition_name(table)).isin(partitions))
+        return without(rows, entries.select(*table.key)).union(current)
+
+    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The saved rows that equal a row of ``wanted`` in its columns, from their partitions."""
+        partitions = partitions_of(table, wanted) if self.has(table) else ()
+        return among(self.read(table, partitions), wanted)
+
+    def read_since(self, table: Table, first_day: str | None) -> DataFrame:
+        """A table with a folder per date, from an ISO date on and with its undated rows."""
+        days = self.partitions(table)
+        if self.has(_journal(table)):
+            days |= partitions_of(table, self.read(_journal(table)))
+        return self.read(table, {day for day in days if first_day and day >= first_day})
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The table's writes of which the current version uses nothing."""
-        used = self.folders(table)
-        writes = [f"{self.root}/{table.name}/{name}" for name in self._files.names(table.name)]
-        return [write for write in writes if not any(path.startswith(write) for path in used)]
+        """The folders of the table and its journal that the current version doesn't use."""
+        unused = []
+        for part in (table, _journal(table)):
+            writes = [f"{part.name}/{name}" for name in self._files.names(part.name)]
+            if part.partitioning:
+                writes = [f"{w}/{name}" for w in writes for name in self._files.names(w)]
+            unused += sorted({f"{self.root}/{name}" for name in writes} - set(self.folders(part)))
+        return unused
+
+    def purge(self) -> None:
+        """Remove the folders that this very object wrote and that are no longer used.
+
+        Unlike anything else, this does disturb readers of older versions. Folders that an earlier
+        run wrote are never removed; ``unused_folders`` goes on listing them.
+        """
+        if self._in_transaction:
+            raise RuntimeError("nothing can be purged before the transaction is published")
+        for table, write in self._own_writes:
+            used = set(self.folders(table))
+            if not any(folder.startswith(write.path) for folder in used):
+                write.remove()
+            elif table.partitioning:
+                for name in write.names("."):
+                    if f"{write.path}/{name}" not in used:
+                        write.remove(name)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -121,7 +166,7 @@ class Store:
         """Add rows without touching the saved ones."""
         self.replace(table, rows, partitions=())
 
-    def compact(self, table: Table, max_folders: int = 32) -> None:
+    def compact(self, table: Table, max_folders: int = _MOST_FOLDERS) -> None:
         """Rewrite the partitions that many appends have scattered, if there are any."""
         scattered = {
             p for p in self.partitions(table) if len(self.folders(table, [p])) > max_folders
@@ -133,25 +178,42 @@ class Store:
         """Add, once each, the rows that the table doesn't hold yet."""
         if self.partitions(table):
             rows = without(rows, self.read(table, partitions_of(table, rows)))
-        self.append(table, table.conform(rows).distinct())
+        with self.transaction():
+            self.append(table, table.conform(rows).distinct())
+            self.compact(table)
 
     def overwrite(self, table: Table, rows: DataFrame, file_format: str = "parquet") -> None:
         """Make ``rows`` the whole table."""
-        self.replace(table, rows, self.partitions(table), file_format)
+        with self.transaction():
+            self.replace(table, rows, self.partitions(table), file_format)
+            self._manifest["tables"].pop(_journal(table).name, None)
 
     def merge(
         self, table: Table, rows: DataFrame, outdated: DataFrame, touched: set[str] | None = None
     ) -> None:
         """Add ``rows``, and drop the saved rows that equal a row of ``outdated`` in its columns.
 
-        Only the partitions that ``outdated`` falls into are rewritten; pass them if they are known.
+        For a table with a key, ``outdated`` lists keys, and the rows of each key that either side
+        names are replaced through the journal. Otherwise the partitions that ``outdated`` falls
+        into are rewritten; pass them if they are known.
         """
+        if table.key and self.has(table):
+            self._add_to_journal(table, rows, outdated)
+            return
         if touched is None:
             touched = partitions_of(table, outdated) if self.partitions(table) else set()
         if touched := touched & self.partitions(table):
             rows = without(self.read(table, touched), outdated).unionByName(table.conform(rows))
         self.replace(table, rows, touched)
 
+    def fold(self, table: Table) -> None:
+        """Rewrite the partitions that the table's journal changes, and drop the journal."""
+        if self.has(_journal(table)):
+            touched = partitions_of(table, self.read(_journal(table)))
+            with self.transaction():
+                self.replace(table, self.read(table, touched), touched)
+                del self._manifest["tables"][_journal(table).name]
+
     def replace(
         self, table: Table, rows: DataFrame, partitions: Iterable[str], file_format: str = "parquet"
     ) -> None:
@@ -164,23 +226,51 @@ class Store:
             for value, folder in written.items():
                 saved.setdefault(value, []).append(folder)
 
+    def _add_to_journal(self, table: Table, rows: DataFrame, outdated: DataFrame) -> None:
+        entry = len(self.folders(_journal(table)))
+        new = table.conform(rows).withColumn("is_row", F.lit(True))
+        gone = outdated.select(*table.key).withColumn("is_row", F.lit(False))
+        changes = stack([new, gone]).withColumn("entry", F.lit(entry))
+        with self.transaction():
+            self.append(_journal(table), changes.hint("rebalance"))
+            if entry >= _MOST_FOLDERS:
+                self.fold(table)
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        reader = self.spark.read.schema(table.schema)
+        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
+        return rows.selectExpr(*table.columns)
+
     def _write(self, table: Table, rows: DataFrame, file_format: str) -> dict[str, str]:
-        folder = f"{table.name}/write=w{uuid.uuid4().hex}"
+        write = OwnFolder(self.spark, f"{self.root}/{table.name}", "write=w")
+        self._own_writes.append((table, write))
+        folder = f"{table.name}/{write.name}"
         if table.partitioning is None:
-            rows.write.save(f"{self.root}/{folder}", file_format)
+            rows.write.save(write.path, file_format)
             return {_WHOLE_TABLE: folder}
         column = table.partitioning.column
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = rows.withColumn(column, F.expr(table.partitioning.expression))
-        writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.save(f"{self.root}/{folder}", file_format)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.names(folder)}
+        rows.hint("rebalance", column).write.partitionBy(column).save(write.path, file_format)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in write.names(".")}
 
 
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The partitions of ``table`` that ``rows`` fall into: one short value per folder."""
     if table.partitioning is None:
         return {_WHOLE_TABLE}
-    values = rows.selectExpr(f"{table.partitioning.expression} AS value").distinct()
-    names = values.selectExpr(f"coalesce(CAST(value AS STRING), '{NULL_PARTITION}')")
-    return {row[0] for row in names.collect()}
+    return {row[0] for row in rows.selectExpr(_partition_name(table)).distinct().collect()}
+
+
+def _partition_name(table: Table) -> str:
+    if table.partitioning is None:
+        return f"'{_WHOLE_TABLE}'"
+    return f"coalesce(CAST({table.partitioning.expression} AS STRING), '{NULL_PARTITION}')"
+
+
+@cache
+def _journal(table: Table) -> Table:
+    """Per numbered change, the new rows and, as rows of nothing but a key, the keys replaced."""
+    return Table(f"{table.name}_journal", f"{table.ddl}, entry int, is_row boolean")

@@ -24,18 +24,23 @@ def by_date(column: str, source: str) -> Partitioning:
     return Partitioning(column, f"CAST({source} AS DATE)")
 
 
-def by_id(source: str, block: int = 1 << 22, buckets: int = 256) -> Partitioning:
-    """A bounded number of folders in which ids given out at about the same time lie together."""
-    return Partitioning("bucket", f"pmod({source} DIV {block}, {buckets})")
+def by_id(source: str, buckets: int = 16) -> Partitioning:
+    """Evenly filled folders, so that looking up a few ids reads a few of them."""
+    return Partitioning("bucket", f"pmod(hash({source}), {buckets})")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as DDL, and its partitioning if it has one."""
+    """A table's name, its columns as DDL, and its partitioning if it has one.
+
+    A table that changes in small steps also has a ``key``: the columns by which its rows, one or
+    several at a time, are replaced. The key must determine the partition.
+    """
 
     name: str
     ddl: str
     partitioning: Partitioning | None = None
+    key: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -109,9 +114,13 @@ POLYGONS = Table(
     "polygons",
     f"osm_id bigint, part_no int, rings {RINGS_TYPE}, way_area double, {text_ddl(POLYGON_TAGS)}",
     by_id("osm_id"),
+    key=("osm_id",),
 )
 POINTS = Table(
-    "points", f"osm_id bigint, x double, y double, {text_ddl(POINT_TAGS)}", by_id("osm_id")
+    "points",
+    f"osm_id bigint, x double, y double, {text_ddl(POINT_TAGS)}",
+    by_id("osm_id"),
+    key=("osm_id",),
 )
 REPORT_UPLOADS = Table(
     "report_uploads",
@@ -126,3 +135,9 @@ ZONE_FACTORS = Table(
     "zone_factors",
     "zone_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, cause string, factor double",
 )
+USER_REVIEWS = Table(
+    "user_reviews", "review_id bigint, user_id bigint, verdict string, reviewed_at timestamp_ntz"
+)
+ERASURE_REQUESTS = Table(
+    "erasure_requests", "request_id bigint, user_id bigint, requested_at timestamp_ntz"
+)

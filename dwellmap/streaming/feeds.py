@@ -10,12 +10,12 @@ from dwellmap.functions.tags import is_building
 from dwellmap.operators import buildings, factors, map_edits, uploads
 from dwellmap.plans import map_updates
 from dwellmap.plans.report_history import REJECTED_UPLOADS
-from dwellmap.primitives.relational import among, stack, without
+from dwellmap.primitives.relational import stack, without
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
-from dwellmap.sources.store import Store, partitions_of
+from dwellmap.sources.store import Store
 from dwellmap.sources.tables import POINTS, POLYGONS, ZONE_FACTORS, Table, by_date, by_id
-from dwellmap.streaming.runner import into_store
+from dwellmap.streaming.runner import earliest_day, into_store
 
 # The body stays with each report because it breaks ties with versions that are still to come.
 CURRENT_REPORTS = Table(
@@ -23,19 +23,23 @@ CURRENT_REPORTS = Table(
     """id bigint, user_id bigint, zone_id bigint, ts timestamp_ntz, longitude decimal(10,7),
     latitude decimal(10,7), received_at timestamp_ntz, body string""",
     by_id("id"),
+    key=("id",),
 )
 SEEN_REPORTS = Table(
     "seen_reports", "id bigint, zone_id bigint, ts timestamp_ntz", by_date("day", "ts")
 )
+SEEN_BULLETINS = Table("seen_bulletins", ZONE_FACTORS.ddl, by_date("last_day", "valid_to"))
 REPORT_FACTORS = Table(
     "report_factors",
     "id bigint, cause string, zone_id bigint, ts timestamp_ntz, factor double",
     by_date("day", "ts"),
+    key=("id", "cause", "ts"),
 )
 BUILDING_COUNTS = Table(
     "building_counts",
     "osm_id bigint, part_no int, building string, poi_count bigint",
     by_id("osm_id"),
+    key=("osm_id",),
 )
 
 
@@ -43,11 +47,9 @@ def keep_current_reports(store: Store, raw_uploads: DataFrame) -> DataStreamWrit
     """Keep each report's latest valid version in ``CURRENT_REPORTS``; quarantine the invalid."""
 
     def upsert(versions: DataFrame) -> None:
-        ids, buckets = versions.select("id"), partitions_of(CURRENT_REPORTS, versions)
-        rivals = among(store.read(CURRENT_REPORTS, buckets), ids)
-        store.merge(
-            CURRENT_REPORTS, uploads.latest_versions(stack([versions, rivals])), ids, buckets
-        )
+        ids = versions.select("id")
+        rivals = store.lookup(CURRENT_REPORTS, ids)
+        store.merge(CURRENT_REPORTS, uploads.latest_versions(stack([versions, rivals])), ids)
 
     def update(checked: DataFrame) -> None:
         store.together(
@@ -62,32 +64,32 @@ def keep_report_factors(store: Store, reports: DataFrame, bulletins: DataFrame)
     """Keep ``REPORT_FACTORS`` current, whichever of a report and its bulletin comes first.
 
     Each batch matches its new bulletins with the earlier reports of the days that they cover, and
-    its new reports with all bulletins.
+    its new reports with the bulletins that hadn't ended before their first day.
     """
 
     def update(batch: DataFrame) -> None:
         new_reports = SEEN_REPORTS.conform(batch.where("id IS NOT NULL"))
         new_bulletins = ZONE_FACTORS.conform(batch.where("id IS NULL"))
-        all_bulletins = store.read(ZONE_FACTORS).union(new_bulletins)
+        running = store.read_since(SEEN_BULLETINS, earliest_day(new_reports, "ts"))
         earlier = store.read(
             SEEN_REPORTS, _days_covered(store.partitions(SEEN_REPORTS), new_bulletins)
         )
-        matches = factors.factors_by_cause(new_reports, all_bulletins).union(
+        matches = factors.factors_by_cause(new_reports, running.union(new_bulletins)).union(
             factors.factors_by_cause(earlier, new_bulletins)
         )
         store.together(
             lambda: store.append(SEEN_REPORTS, new_reports),
-            lambda: store.append(ZONE_FACTORS, new_bulletins),
+            lambda: store.append(SEEN_BULLETINS, new_bulletins),
             lambda: keep_strongest(materialize(matches)),
         )
         store.compact(SEEN_REPORTS)
-        store.compact(ZONE_FACTORS)
+        store.compact(SEEN_BULLETINS)
 
     def keep_strongest(matches: DataFrame) -> None:
-        keys, days = matches.drop("factor"), partitions_of(REPORT_FACTORS, matches)
-        rivals = among(store.read(REPORT_FACTORS, days), keys)
+        keys = matches.drop("factor")
+        rivals = store.lookup(REPORT_FACTORS, keys)
         best = stack([matches, rivals]).groupBy(*keys.columns).agg(F.expr("max(factor) AS factor"))
-        store.merge(REPORT_FACTORS, best, keys, days)
+        store.merge(REPORT_FACTORS, best, keys)
 
     matchable = SEEN_REPORTS.conform(reports).where("zone_id IS NOT NULL AND ts IS NOT NULL")
     return into_store(stack([matchable, factors.effective(bulletins)]), store, update)
@@ -110,12 +112,12 @@ def keep_building_counts(
         )
 
     def update(batch: DataFrame) -> None:
-        earlier_points = store.read(POINTS)
+        earlier_points = store.lookup(POINTS, map_edits.edited_ids(batch, "point"))
         edits = map_updates.apply_changes(store, batch)
         street_map = store.read(POLYGONS), earlier_points, store.read(POINTS)
         gains = materialize(map_edits.poi_count_changes(*street_map, edits, tags))
         redrawn, gaining = map_edits.edited_ids(edits, "polygon"), gains.select("osm_id")
-        staying = without(among(store.read(BUILDING_COUNTS), gaining), redrawn)
+        staying = without(store.lookup(BUILDING_COUNTS, gaining), redrawn)
         counts = (
             stack([staying, map_edits.new_polygons(edits).where(is_building())])
             .join(gains, ["osm_id", "part_no"], "left")

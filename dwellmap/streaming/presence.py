@@ -16,11 +16,16 @@ from dwellmap.sources.store import Store, partitions_of
 from dwellmap.sources.tables import Table, by_date, by_id
 from dwellmap.streaming.runner import into_store
 
-LAST_SIGHTINGS = Table(
-    "last_sightings", "user_id bigint, zone_id bigint, ts timestamp_ntz", by_id("user_id")
-)
+_SIGHTING_DDL = "user_id bigint, zone_id bigint, ts timestamp_ntz"
+LAST_SIGHTINGS = Table("last_sightings", _SIGHTING_DDL, by_id("user_id"), key=("user_id",))
+# The same rows once more, to be looked up by zone.
+ZONE_VISITORS = Table("zone_visitors", _SIGHTING_DDL, by_id("zone_id"), key=("zone_id", "user_id"))
 LIVE_COUNTS = Table(
-    "live_counts", "zone_id bigint, live_count bigint, recent_count bigint, last_ts timestamp_ntz"
+    "live_counts",
+    """zone_id bigint, live_count bigint, recent_count bigint, last_ts timestamp_ntz,
+    oldest_recent_ts timestamp_ntz""",
+    by_id("zone_id"),
+    key=("zone_id",),
 )
 PRESENCES = Table(
     "presences",
@@ -31,12 +36,14 @@ OCCUPANCY = Table(
     "occupancy",
     "zone_id bigint, window_start timestamp_ntz, reports bigint, users bigint",
     by_date("day", "window_start"),
+    key=("zone_id", "window_start"),
 )
 ALERT_OUTBOX = Table(
     "alert_outbox",
     "user_id bigint, zone_id bigint, alert_date date, score double",
     by_date("alert_date", "alert_date"),
 )
+_LATEST_REPORT = "live-counts/latest-report"
 
 
 def keep_live_counts(
@@ -45,22 +52,35 @@ def keep_live_counts(
     """Keep ``LAST_SIGHTINGS`` and ``LIVE_COUNTS`` current.
 
     Spark's state holds one row per user. "Recent" is measured back from the latest report of all.
+    A batch counts again the zones that its users left or entered, and those in which a user has
+    ceased to be recent.
     """
 
     def update(moved: DataFrame) -> None:
-        store.merge(LAST_SIGHTINGS, moved, outdated=moved.select("user_id"))
-        sightings = store.read(LAST_SIGHTINGS)
-        recent_from = sightings.select(F.max("ts") - times.minutes(recent_minutes)).scalar()
+        left = store.lookup(LAST_SIGHTINGS, moved.select("user_id")).select(*ZONE_VISITORS.key)
+        before = store.mark(_LATEST_REPORT)
+        *_, (latest,) = store.together(
+            lambda: store.merge(LAST_SIGHTINGS, moved, outdated=moved.select("user_id")),
+            lambda: store.merge(ZONE_VISITORS, moved, outdated=left),
+            lambda: moved.select(F.greatest(F.max("ts").cast("string"), F.lit(before))).first(),
+        )
+        store.set_mark(_LATEST_REPORT, latest)
+
+        recent_from = F.lit(latest).cast("timestamp_ntz") - times.minutes(recent_minutes)
+        aged = store.read(LIVE_COUNTS).where(F.col("oldest_recent_ts") < recent_from)
+        changed = materialize(stack([moved, left, aged]).select("zone_id").distinct())
+        recent_ts = F.when(F.col("ts") >= recent_from, F.col("ts"))
         counts = (
-            sightings.withColumn("is_recent", F.col("ts") >= recent_from)
+            store.lookup(ZONE_VISITORS, changed)
             .groupBy("zone_id")
             .agg(
                 F.expr("count(*) AS live_count"),
-                F.expr("count_if(is_recent) AS recent_count"),
+                F.count(recent_ts).alias("recent_count"),
                 F.expr("max(ts) AS last_ts"),
+                F.min(recent_ts).alias("oldest_recent_ts"),
             )
         )
-        store.overwrite(LIVE_COUNTS, counts)
+        store.merge(LIVE_COUNTS, counts, outdated=changed)
 
     return into_store(last_sightings(reports), store, update, mode="update")
 
@@ -107,6 +127,12 @@ def send_entry_alerts(
 
     The outbox is its own record of what was sent, so each user, zone and day is alerted once.
     """
+    alerts = entry_alerts(reports, score_log, high)
+    return into_store(alerts, store, lambda batch: store.add_missing(ALERT_OUTBOX, batch))
+
+
+def entry_alerts(reports: DataFrame, score_log: DataFrame, high: float = HIGH_SCORE) -> DataFrame:
+    """An alert per report, streamed or not, from a zone that scored high the day before."""
     risky = materialize(
         day_scores(score_log)
         .where(F.col("score") >= high)
@@ -117,5 +143,4 @@ def send_entry_alerts(
         )
     )
     entries = placed(reports).select("user_id", "zone_id", times.date_of("ts").alias("alert_date"))
-    alerts = entries.join(risky, ["zone_id", "alert_date"])
-    return into_store(alerts, store, lambda batch: store.add_missing(ALERT_OUTBOX, batch))
+    return entries.join(risky, ["zone_id", "alert_date"])

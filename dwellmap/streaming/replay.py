@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellmap.primitives.scratch import new_folder
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import Table
 from dwellmap.streaming.runner import read_inbox
@@ -24,14 +23,18 @@ class Feed(NamedTuple):
 
 
 def replay(
-    spark: SparkSession, job: Callable[..., DataStreamWriter], *feeds: Feed, deliveries: int = 3
+    spark: SparkSession,
+    job: Callable[..., DataStreamWriter],
+    *feeds: Feed,
+    deliveries: int = 3,
+    root: str | None = None,
 ) -> Store:
-    """Run ``job(store, *streams)`` over the feeds in a new store, and return that store.
+    """Run ``job(store, *streams)`` over the feeds in a new store at ``root``, and return it.
 
     The rows are dropped into inbox folders in ``deliveries`` parts. After each, the job starts from
     its checkpoint, works off what has arrived and stops, just as a scheduled job would.
     """
-    root = new_folder(spark, "replay")
+    root = Store.fresh(spark, "replay", root).root
     inboxes = [f"{root}/inbox/{feed.table.name}" for feed in feeds]
     for parts in zip(*(_split(feed, deliveries) for feed in feeds), strict=True):
         for part, inbox in zip(parts, inboxes, strict=True):

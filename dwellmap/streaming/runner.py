@@ -53,3 +53,8 @@ def into_store(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
     return writer.option("checkpointLocation", f"{store.root}/checkpoint")
+
+
+def earliest_day(rows: DataFrame, column: str) -> str | None:
+    """The ISO date of the earliest time in a column, or None without one."""
+    return rows.selectExpr(f"string(date(min({column})))").first()[0]

@@ -2,25 +2,25 @@
 
 All three jobs save the reports by day, and beside them each user's day in run-length form. A batch
 redoes the runs of just the user-days that it touches. Whatever spans midnight is then worked out
-from the runs, which are far fewer than the reports.
+from the runs of the days around, which are far fewer than the reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dwellmap.functions import times
 from dwellmap.operators import scores, stays
-from dwellmap.plans.rescoring import update_scores
+from dwellmap.plans.rescoring import STAY_WEIGHTS, update_scores
 from dwellmap.primitives.concurrency import concurrently
-from dwellmap.primitives.relational import among, join_totals
+from dwellmap.primitives.relational import among, join_totals, stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import DAILY_SCORES, ScoreRules, VisitRules
 from dwellmap.sources.store import Store, partitions_of
-from dwellmap.sources.tables import Table, by_date
-from dwellmap.streaming.runner import into_store
+from dwellmap.sources.tables import Table, by_date, by_id
+from dwellmap.streaming.runner import earliest_day, into_store
 
 REPORT_TRAIL = Table(
     "report_trail",
@@ -29,8 +29,10 @@ REPORT_TRAIL = Table(
 )
 _RUN_DDL = """first_id bigint, user_id bigint, zone_id bigint, start_ts timestamp_ntz,
     end_ts timestamp_ntz, reports bigint"""
-DAILY_RUNS = Table("daily_runs", f"{_RUN_DDL}, day date", by_date("day", "day"))
-TIMED_STAYS = Table("timed_stays", _RUN_DDL, by_date("day", "start_ts"))
+_USER_DAY = ("user_id", "day")
+DAILY_RUNS = Table("daily_runs", f"{_RUN_DDL}, day date", by_date("day", "day"), _USER_DAY)
+ACTIVE_DAYS = Table("active_days", "user_id bigint, day date", by_id("user_id"), _USER_DAY)
+TIMED_STAYS = Table("timed_stays", _RUN_DDL, by_date("day", "end_ts"), key=("first_id", "end_ts"))
 DAY_SCORES = Table(
     "day_scores",
     "zone_id bigint, score_date date, users bigint, score double",
@@ -41,15 +43,33 @@ DAY_SCORES = Table(
 def keep_zone_scores(
     store: Store, reports: DataFrame, zones: DataFrame, rules: ScoreRules = ScoreRules()
 ) -> DataStreamWriter:
-    """Keep ``rescoring.ZONE_SCORES`` equal to the scores over all reports so far."""
+    """Keep ``rescoring.ZONE_SCORES`` equal to the scores over all reports so far.
+
+    Stay reports are counted on the user-days around a batch, before and after it, and the saved
+    counts change by the difference. A run that the edge of those days cuts off is either the same
+    both times or a stay both times, so the difference is exact.
+    """
 
     def update(batch: DataFrame) -> None:
-        _, users = store.together(
-            lambda: _update_runs(store, batch),
-            lambda: materialize(batch.select("user_id").distinct()),
+        around = materialize(_days_around(store, batch, rules.min_reports))
+        days, users = partitions_of(DAILY_RUNS, around), around.select("user_id").distinct()
+        new_days = around.where("is_new").select(*_USER_DAY)
+
+        def saved_runs(sign: int) -> DataFrame:
+            runs = among(store.read(DAILY_RUNS, days), around.select(*_USER_DAY))
+            return runs.drop("day").withColumn("sign", F.lit(sign))
+
+        before = saved_runs(-1)
+        store.together(
+            lambda: _update_runs(store, batch), lambda: store.merge(ACTIVE_DAYS, new_days, new_days)
+        )
+        both = stays.fuse_runs(materialize(before.union(saved_runs(1))), within=["sign"])
+        counts = (
+            stack([store.lookup(STAY_WEIGHTS, users), _stay_counts(both, rules, "sign")])
+            .groupBy("user_id", "zone_id")
+            .agg(F.expr("sum(coalesce(sign, 1) * stay_reports) AS stay_reports"))
         )
-        runs = stays.fuse_runs(among(store.read(DAILY_RUNS).drop("day"), users))
-        update_scores(store, users, _stay_counts(runs, rules), zones, rules)
+        update_scores(store, users, counts.where("stay_reports > 0"), zones, rules)
 
     return into_store(_essentials(reports), store, update)
 
@@ -77,7 +97,7 @@ def keep_timed_stays(
     def open_to_change(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A stay that ended over one gap before its user's earliest new report cannot change."""
         reach = materialize(batch.groupBy("user_id").agg((F.min("ts") - gap).alias("since")))
-        saved = store.read(TIMED_STAYS).join(reach, "user_id")
+        saved = store.read_since(TIMED_STAYS, earliest_day(reach, "since")).join(reach, "user_id")
         return reach, materialize(saved.where("end_ts >= since").drop("since"))
 
     def update(batch: DataFrame) -> None:
@@ -88,14 +108,12 @@ def keep_timed_stays(
         # A run under way at `since` is an outdated stay, or has too few reports to be long.
         earliest = outdated.groupBy("user_id").agg(F.expr("min(start_ts) AS earliest"))
         horizon = F.least("earliest", F.col("since") - gap * rules.min_reports)
-        limits = reach.join(earliest, "user_id", "left")
-        recent = join_totals(store.read(DAILY_RUNS), limits, "user_id")
-        recent = TIMED_STAYS.conform(recent.where(F.col("end_ts") >= horizon))
-        runs = stays.fuse_runs(materialize(recent), rules.max_gap_minutes)
+        limits = reach.join(earliest, "user_id", "left").withColumn("horizon", horizon)
+        recent = store.read_since(DAILY_RUNS, earliest_day(limits, "horizon"))
+        recent = join_totals(recent, limits, "user_id").where("end_ts >= horizon")
+        runs = stays.fuse_runs(materialize(TIMED_STAYS.conform(recent)), rules.max_gap_minutes)
         fresh = stays.stays_among(runs, rules.min_reports).join(reach, "user_id")
-        store.merge(
-            TIMED_STAYS, fresh.where("end_ts >= since"), outdated.select("first_id", "start_ts")
-        )
+        store.merge(TIMED_STAYS, fresh.where("end_ts >= since"), outdated.select(*TIMED_STAYS.key))
 
     return into_store(stays.traceable(_essentials(reports)), store, update)
 
@@ -104,6 +122,19 @@ def _essentials(reports: DataFrame) -> DataFrame:
     return reports.select("id", "user_id", "zone_id", "ts", times.date_of("ts").alias("day"))
 
 
+def _days_around(store: Store, batch: DataFrame, reach: int) -> DataFrame:
+    """The batch's user-days, each with so many of the user's active days before and after it."""
+    touched = batch.select(*_USER_DAY).withColumn("is_touched", F.lit(True))
+    known = store.lookup(ACTIVE_DAYS, batch.select("user_id").distinct())
+    days = (
+        touched.union(known.withColumn("is_touched", F.lit(False)))
+        .groupBy(*_USER_DAY)
+        .agg(F.expr("bool_or(is_touched) AS is_touched"), F.expr("bool_and(is_touched) AS is_new"))
+    )
+    nearby = Window.partitionBy("user_id").orderBy("day").rowsBetween(-reach, reach)
+    return days.withColumn("is_near", F.bool_or("is_touched").over(nearby)).where("is_near")
+
+
 def _update_runs(store: Store, batch: DataFrame, max_gap_minutes: int | None = None) -> set[str]:
     """Save a batch, redo the runs of its users on its days, and return those days."""
     days, touched = concurrently(
@@ -114,7 +145,7 @@ def _update_runs(store: Store, batch: DataFrame, max_gap_minutes: int | None = N
     history = among(store.read(REPORT_TRAIL, days), touched).unionByName(batch)
 
     def redo_runs() -> None:
-        store.merge(DAILY_RUNS, stays.zone_runs(history, max_gap_minutes, ["day"]), touched, days)
+        store.merge(DAILY_RUNS, stays.zone_runs(history, max_gap_minutes, ["day"]), touched)
 
     store.together(lambda: store.append(REPORT_TRAIL, batch), redo_runs)
     store.compact(REPORT_TRAIL)

@@ -40,6 +40,10 @@ def odd_town(seed: int) -> dict[str, list[dict]]:
         "zone_factors": _repeated(rng, [_bulletin(rng) for _ in range(90)]),
         "report_uploads": _repeated(rng, [_upload(rng, len(reports)) for _ in range(300)]),
         "map_changes": _repeated(rng, [_change(rng, n, polygons, shapes) for n in range(90)]),
+        "user_reviews": [_review(rng, n) for n in range(50)],
+        "erasure_requests": [
+            {"request_id": n, "user_id": user} for n, user in enumerate([2, 2, 4, 7, 99, None])
+        ],
     }
 
 
@@ -150,6 +154,15 @@ def _logged(rng: random.Random, log_id: int) -> dict:
     }
 
 
+def _review(rng: random.Random, review_id: int) -> dict:
+    return {
+        "review_id": review_id,
+        "user_id": _or_null(rng, rng.randrange(16)),
+        "verdict": rng.choice(["flagged", "flagged", "cleared", "pending", "Flagged", None]),
+        "reviewed_at": FIRST_DAY - timedelta(review_id),
+    }
+
+
 def _bulletin(rng: random.Random) -> dict:
     start = FIRST_DAY + timedelta(minutes=rng.choice([15, 37]) * rng.randrange(-20, 300))
     return {

@@ -8,17 +8,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from dwellmap.__main__ import main
-from dwellmap.plans import analysis, maintenance, score_map
+from dwellmap.operators.estimates import scores_from_sample
+from dwellmap.plans import analysis, maintenance, nightly, score_map
 from dwellmap.plans.analysis import Run, analyze
-from dwellmap.plans.databases import analyze_databases
+from dwellmap.plans.databases import LAST_LOG_ID, analyze_databases, extract_inputs
+from dwellmap.plans.map_updates import REJECTED_CHANGES
+from dwellmap.plans.report_history import SAMPLED_USERS
 from dwellmap.plans.score_log import LogMode
+from dwellmap.primitives.relational import among
+from dwellmap.primitives.scratch import materialize
+from dwellmap.queries.scores import sampled_scores
 from dwellmap.sources.jdbc import MAP_LAYOUT, AppDatabase, MapDatabase
 from dwellmap.sources.parquet import ParquetFolder, load_all
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import (
     APP_USERS,
+    MAP_CHANGES,
     POINTS,
     POLYGONS,
+    REPORT_UPLOADS,
     REPORTS,
     SCORE_LOG,
     TAG_KEYS,
@@ -50,7 +58,7 @@ PROVINCE = {
         {"edge_id": 1, "parent_id": 2, "child_id": 1},
         {"edge_id": 2, "parent_id": 1, "child_id": 3},
     ],
-    # Zone 3 is unknown when these reports are scored, although the run then gives that id out.
+    # Zone 3 is unknown, so no run may give that id out.
     "reports": [{"id": n, "user_id": n // 4, "zone_id": 2 + n // 4, "ts": at(n)} for n in range(8)],
     "score_log": [{"log_id": 40, "zone_id": 1, "score": 1.0, "score_date": RUN_DATE}],
 }
@@ -76,7 +84,7 @@ def assert_refreshed(saved):
     zones, links = saved.read(ZONES), rows_of(saved.read(ZONE_EDGES))
     assert_same_rows(zones.select("osm_id", "ratio", "has_children"), REFRESHED_ZONES)
     map_ids = dict(rows_of(zones.select("zone_id", "osm_id")))
-    assert sorted(map_ids) == [1, 2, 3, 4] and (map_ids[1], map_ids[2]) == (-1, 4)
+    assert sorted(map_ids) == [1, 2, 4, 5] and (map_ids[1], map_ids[2]) == (-1, 4)
     linked = [(map_ids[parent], map_ids[child]) for _, parent, child in links]
     assert sorted(linked) == sorted(REFRESHED_LINKS)
     assert len({edge_id for edge_id, *_ in links}) == len(links)
@@ -89,7 +97,7 @@ def test_a_second_run_changes_no_zone_or_link(source, store):
     analyze(source, store, Run(RUN_DATE, log_mode=LogMode.UPSERT))
     for table, rows in first.items():
         assert_same_rows(store.read(table), rows)
-    assert_same_rows(store.read(SCORE_LOG).where("zone_id < 3").select("score"), [(1.0,), (0.78,)])
+    assert_same_rows(store.read(SCORE_LOG).select("score"), [(1.0,), (0.78,)])
 
 
 def test_a_stopped_run_resumes_where_it_was(spark, source, store, monkeypatch):
@@ -128,6 +136,82 @@ def test_the_command_line_creates_missing_output_tables(spark, source, tmp_path,
     assert all(text in printed for text in ("logged 1 scores", "0.2|", "stream_zone_scores"))
 
 
+def test_the_command_line_saves_a_querys_tables_where_it_is_told(spark, source, tmp_path):
+    command = ["query", "export_score_map", source.folder, "--store", str(tmp_path / "map")]
+    main(command)
+    assert score_map.read_score_map(Store(spark, tmp_path / "map")).count() == 2
+    with pytest.raises(FileExistsError):
+        main(command)
+    with pytest.raises(SystemExit, match="saves no tables"):
+        main(["query", "zone_scores", *command[2:]])
+
+
+def test_the_audit_saves_the_key_of_each_orphan(source, store):
+    maintenance.audit_references(source, store)
+    orphans = store.read(maintenance.ORPHANS).where("reference != 'reports.user_id'")
+    stale_reports = [("reports.zone_id", n, 3) for n in range(4, 8)]
+    assert_same_rows(orphans, [*stale_reports, ("zone_edges.child_id", 2, 3)])
+
+
+def test_the_sample_saves_the_users_whose_scores_it_shows(spark, town, store):
+    preview = sampled_scores(spark, town, share=0.5, store_path=store.root)
+    chosen = Store(spark, store.root).read(SAMPLED_USERS)
+    reports, zones = load_all(spark, town, REPORTS, ZONES)
+    assert 0 < chosen.count() < reports.select("user_id").distinct().count()
+    assert_same_rows(preview, scores_from_sample(among(reports, chosen), zones, 0.5))
+
+
+def test_a_nightly_update_is_all_or_nothing_and_happens_once(spark, source, store, monkeypatch):
+    def update():
+        return nightly.nightly_update(store, uploads, changes, date(2022, 3, 8))
+
+    uploads = frame(spark, REPORT_UPLOADS, [(9, 0, 2, at(9), '{"ts":"2022-03-07T08:04:00Z"}')])
+    changes = frame(spark, MAP_CHANGES, [(1, -3, "polygon", "delete"), (2, 1, "line", "delete")])
+    assert_same_rows(nightly.set_up(source, store, Run(RUN_DATE)), LOGGED)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(nightly, "write_scores", None)
+        update()
+    assert store.read(REPORTS).count() == 8 and store.read(ZONE_EDGES).count() == 6
+    for _ in range(2):
+        assert_same_rows(update(), [(42, 2, 0.85, date(2022, 3, 8))])
+        assert store.read(SCORE_LOG).count() == 3 and store.read(ZONE_EDGES).count() == 5
+    assert store.read(REJECTED_CHANGES).count() == 1
+    assert (2, 0.85) in rows_of(
+        score_map.read_score_map(store).select("properties.zone_id", "properties.score")
+    )
+
+
+def test_the_databases_do_the_filtering_for_an_extract(spark, source, store, database_url):
+    app, street_map = AppDatabase(spark, database_url), MapDatabase(spark, database_url)
+    street_map.geojson_sql, street_map.text_sql = '"way"', "CAST({} AS VARCHAR(99))"
+    for table in (REPORTS, ZONES, SCORE_LOG):
+        app.create_table(table, source.read(table))
+    extra = {POLYGONS: [{"osm_id": 20, "landuse": "greenfields"}, {"osm_id": -2}], POINTS: [(2,)]}
+    for table, rows in extra.items():
+        stored = source.read(table).union(frame(spark, table, rows)).drop("rings")
+        stored = stored.withColumnsRenamed(TAG_KEYS).selectExpr("*", "'' AS way")
+        street_map.create(MAP_LAYOUT[table], stored)
+
+    fetched = {}
+    for database in (app, street_map):
+        database.scan = lambda name, *others, scan=database.scan: fetched.setdefault(
+            name, materialize(scan(name, *others))
+        )
+    extract_inputs(app, street_map, store)
+    assert fetched["Reports"].columns == ["Id", "UserId", "NeighbourhoodId", "Timestamp"]
+    assert "ScoreLogs" not in fetched and rows_of(store.read(LAST_LOG_ID)) == [(40,)]
+    for table, ids in {POLYGONS: [-5, -3, -2, -2, -1, 4, 7, 8, 9, 20], POINTS: [1]}.items():
+        for rows in (fetched[MAP_LAYOUT[table]], store.read(table)):
+            assert_same_rows(rows.select("osm_id"), zip(ids))
+
+
+def test_a_mistyped_database_column_stops_the_read(spark, database_url):
+    app = AppDatabase(spark, database_url)
+    app.create("ChildParents", frame(spark, "Id bigint, ParentsId string, ChildsId bigint", []))
+    with pytest.raises(SchemaError, match="ParentsId should be a number"):
+        app.read(ZONE_EDGES)
+
+
 def test_the_job_runs_against_a_database(spark, source, database_url):
     app = AppDatabase(spark, database_url, connections=2)
     for table in (REPORTS, ZONES, ZONE_EDGES, SCORE_LOG):

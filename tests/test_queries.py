@@ -9,6 +9,8 @@ from dwellmap.queries import (
     jobs_sql,
     maps,
     maps_sql,
+    privacy,
+    privacy_sql,
     reports,
     reports_sql,
     scores,
@@ -27,6 +29,7 @@ EXPECTED = {
     scores.zone_weight_tally: scores_sql.ZONE_WEIGHT_TALLY_SQL,
     scores.score_parameter_sweep: scores_sql.SCORE_PARAMETER_SWEEP_SQL,
     scores.scores_without_home: scores_sql.SCORES_WITHOUT_HOME_SQL,
+    scores.scores_without_false_reporters: scores_sql.SCORES_WITHOUT_FALSE_REPORTERS_SQL,
     scores.scores_with_factors: scores_sql.SCORES_WITH_FACTORS_SQL,
     scores.scores_by_position: scores_sql.SCORES_BY_POSITION_SQL,
     scores.rolled_up_scores: scores_sql.ROLLED_UP_SCORES_SQL,
@@ -37,6 +40,7 @@ EXPECTED = {
     scores.hot_spot_clusters: scores_sql.HOT_SPOT_CLUSTERS_SQL,
     reports.report_neighbours: reports_sql.REPORT_NEIGHBOURS_SQL,
     reports.stay_reports: reports_sql.STAY_REPORTS_SQL,
+    reports.resample_report_tracks: reports_sql.RESAMPLED_TRACKS_SQL,
     reports.timed_stays: reports_sql.TIMED_STAYS_SQL,
     reports.user_home_zones: reports_sql.USER_HOME_ZONES_SQL,
     reports.zone_week_profile: reports_sql.ZONE_WEEK_PROFILE_SQL,
@@ -73,6 +77,7 @@ EXPECTED = {
     jobs.analyze_run: jobs_sql.RUN_SCORES_SQL,
     jobs.analyze_run_documented: jobs_sql.DAILY_RUN_SCORES_SQL,
     jobs.analyze_run_resumed: jobs_sql.ZONES_AFTER_RUN_SQL,
+    jobs.nightly_update: jobs_sql.ZONES_AROUND_UPDATE_SQL,
     jobs.refresh_zones: jobs_sql.REFRESHED_ZONES_SQL,
     jobs.refresh_zone_links: jobs_sql.REFRESHED_LINKS_SQL,
     jobs.append_score_log: jobs_sql.APPENDED_LOG_SQL,
@@ -87,6 +92,8 @@ EXPECTED = {
     jobs.merge_duplicate_zones: jobs_sql.SURVIVING_ZONES_SQL,
     jobs.refresh_live_counts: jobs_sql.LIVE_COUNTS_SQL,
     jobs.export_score_map: jobs_sql.SCORE_MAP_SQL,
+    privacy.erase_users: privacy_sql.ROWS_AROUND_ERASURE_SQL,
+    privacy.expire_old_reports: privacy_sql.ZONES_AFTER_EXPIRY_SQL,
     streams.stream_upload_ingest: jobs_sql.WINNING_UPLOADS_SQL,
     streams.stream_zone_scores: scores_sql.ZONE_SCORES_WITH_USERS_SQL,
     streams.stream_daily_scores: scores_sql.DAILY_ZONE_SCORES_SQL,

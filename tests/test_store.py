@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.scratch import materialize, scratch_scope, shared_folder
 from dwellmap.sources.store import Store
-from dwellmap.sources.tables import SCORE_LOG, ZONE_EDGES, SchemaError
+from dwellmap.sources.tables import SCORE_LOG, ZONE_EDGES, SchemaError, Table, by_id
 from tests.support import assert_same_rows, frame
 
 MONDAY, TUESDAY = date(2022, 3, 7), date(2022, 3, 8)
@@ -47,6 +47,34 @@ def test_compacting_gathers_only_the_scattered_partitions(store, log):
     assert_same_rows(store.read(SCORE_LOG), LOG + LOG[1:])
 
 
+def test_changes_by_key_read_the_same_before_and_after_their_journal_is_folded(spark, store):
+    table = Table("notes", "key bigint, note string", by_id("key"), key=("key",))
+
+    def change(rows, *outdated):
+        store.merge(table, frame(spark, table, rows), frame(spark, "key bigint", zip(outdated)))
+
+    change([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")])
+    first_folders = store.folders(table)
+    change([(1, "f"), (1, "f"), (4, "g"), (None, "h")], 1, 2, None)
+    change([(2, "i"), (5, "j")], 4)
+    expected = [(1, "f"), (1, "f"), (2, "i"), (3, "d"), (5, "j"), (None, "h")]
+    assert store.folders(table) == first_folders
+    for _ in range(2):
+        assert_same_rows(reopened(store).read(table), expected)
+        wanted = frame(spark, "key bigint", [(4,), (5,), (None,)])
+        assert_same_rows(store.lookup(table, wanted), expected[-2:])
+        store.fold(table)
+
+
+def test_a_purge_removes_only_what_the_same_object_wrote(store, log):
+    earlier, later = store.folders(SCORE_LOG), reopened(store)
+    later.overwrite(SCORE_LOG, log)
+    later.replace(SCORE_LOG, log.limit(0), [str(MONDAY)])
+    later.purge()
+    assert later.unused_folders(SCORE_LOG) == sorted(earlier)
+    assert_same_rows(later.read(SCORE_LOG), LOG[1:])
+
+
 def test_a_failed_transaction_publishes_nothing(store, log):
     failing = log.select("log_id", "zone_id", F.raise_error(F.lit("disk full")).cast("bigint"))
     with pytest.raises(Exception, match="disk full"):

@@ -77,7 +77,8 @@ def shuffled_runs(spark, town):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_the_order_of_arrival_does_not_matter(shuffled_runs, town, job):
     *_, table, query = JOBS[job]
-    assert_same_rows(shuffled_runs[job].read(table).drop("body"), run_sql(town, query))
+    kept = shuffled_runs[job].read(table).drop("body", "oldest_recent_ts")
+    assert_same_rows(kept, run_sql(town, query))
 
 
 @pytest.mark.parametrize("moment", ["before_publishing", "after_publishing"])
