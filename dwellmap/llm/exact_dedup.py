@@ -96,7 +96,7 @@ class Batch:
         positives = settle(snapshot.screen(self.groups.where("is_new")))
         held = snapshot.entries.selectExpr("digest", "keep_id AS held_id", "text AS held_text")
         confirmed = (
-            self._contents.join(positives, "digest", "left_semi")
+            self._contents.join(positives.hint("merge"), "digest")
             .join(held, "digest")
             # As an equality, the texts would become join keys and be shuffled once more.
             .where("text BETWEEN held_text AND held_text")
