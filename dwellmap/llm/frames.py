@@ -34,8 +34,11 @@ def unicode_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_rows(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join two results on the row that they describe."""
-    return join_null_safe(rows, findings, ROW_KEY, how)
+    """Join two results on the row that they describe.
+
+    Both grow with the corpus, so neither is broadcast, and the plan is the same at every size.
+    """
+    return join_null_safe(rows, findings.hint("merge"), ROW_KEY, how)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
@@ -50,7 +53,7 @@ def keep_documents(docs: DataFrame, kept: DataFrame, once: bool = False) -> Data
     if once:
         packed = packed.dropDuplicates(keys)
     wanted = kept.selectExpr("coalesce(doc_id, 0) AS id_or_zero", "row_key")
-    return packed.join(wanted, keys, "left_semi").select("document.*")
+    return packed.join(wanted.hint("merge"), keys, "left_semi").select("document.*")
 
 
 def settle(rows: DataFrame) -> DataFrame:
