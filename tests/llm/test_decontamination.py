@@ -50,7 +50,7 @@ def test_reordered_and_partial_items_are_found_among_odd_rows(spark, rows):
         (None, " ".join(item[10:])),
     ]
     clean = [*rows, (903, " ".join(item[:19] * 3)), (904, " ".join(reversed(item)))]
-    items = [(2, " ".join(item)), (2, " ".join(item)), (3, ", ".join(item)), (4, None), (None, "One")]
+    items = [(2, " ".join(item))] * 2 + [(3, ", ".join(item)), (4, None), (None, "One")]
     found = find_contamination(documents(spark, clean + planted), frame(spark, BENCHMARK, items))
 
     expected = Counter((doc_id, False, 0, None, 0.0) for doc_id, _ in clean)

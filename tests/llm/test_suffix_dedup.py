@@ -14,6 +14,7 @@ from dwellmap.llm.suffix_dedup import MergeLayout, remove_repeated_bytes
 from tests.llm.support import documents, tally
 
 STRINGS = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=30).map(bytes)
+SHARDS = st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4)
 COLUMNS = "doc_id", "n_bytes", "n_removed", "removed", "kept"
 
 
@@ -35,7 +36,7 @@ def brute_force(rows, length: int) -> Counter:
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 35))
+@given(SHARDS, st.integers(1, 35))
 def test_a_merge_has_the_order_and_common_prefixes_of_sorting_all_suffixes(shards, depth):
     merged = bwt.Merge([bwt.transform(Texts.of(pa.array(shard))) for shard in shards], depth)
     strings = [string for shard in shards for string in shard]
@@ -57,8 +58,9 @@ def test_crowded_anchors_and_many_small_merges_change_nothing(spark):
         return "".join(rng.choices("abé", k=size))
 
     passage = noise(40)
-    texts = [noise(rng.randint(0, 40)) + passage[rng.randint(0, 25) :] + noise(9) for _ in range(90)]
-    texts += ["c" * 24, "d" * 25, "efg" * 9, "h" * 3000, "ijklmnopqrst" * 2, "ijklmnopqrst", passage]
+    texts = [noise(rng.randrange(41)) + passage[rng.randrange(26) :] + noise(9) for _ in range(90)]
+    texts += ["c" * 24, "d" * 25, "efg" * 9, "h" * 3000]
+    texts += ["ijklmnopqrst" * 2, "ijklmnopqrst", passage]
     rows = list(enumerate(texts + texts[:20]))
     layout = MergeLayout(merge_bytes=2000, shards=3, crowd=3)
     found = remove_repeated_bytes(documents(spark, rows), 24, layout)
