@@ -23,7 +23,7 @@ def contains_point(patch: str, x: str, y: str) -> str:
 
 
 def covers_arc(patch: str, arc: str) -> str:
-    """Whether a piece of an oriented outline, in the patch's window, is nowhere outside its polygon.
+    """Whether an arc of an oriented outline, in the patch's window, stays within its polygon.
 
     The arc must start inside or on the border, and may not leave where it meets the border. Edges
     that both outlines have, as neighbours mostly do, are set aside first; the ``rest`` of the

@@ -22,7 +22,7 @@ _CELL_TO_LIMIT = 1.001
 
 
 def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> DataFrame:
-    """Per pair of users and zone, their ``encounters``: pairs of reports close in time and space."""
+    """Per pair of users and zone, their ``encounters``: report pairs close in time and space."""
     return (
         _candidates(reports, rules)
         .where("zone_id = zone_id_b")

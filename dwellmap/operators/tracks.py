@@ -16,8 +16,8 @@ def resampled_tracks(
     """One row per user and slot of the clock that has reports, or lies in a short gap between two.
 
     A slot takes the zone of its last report and its last usable position, which thins out floods
-    and resends. A gap is filled if the slots around it start at most ``max_gap_minutes`` apart: with
-    their zone if they agree, and with positions on the straight line between theirs.
+    and resends. A gap is filled if the slots around it start at most ``max_gap_minutes`` apart:
+    with their zone if they agree, and with positions on the straight line between theirs.
 
     Reports are reduced to slots before they are shuffled, so even a user who floods has no more
     rows in the ordered pass than the history has slots.

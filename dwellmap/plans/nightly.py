@@ -62,7 +62,7 @@ def nightly_update(
 
     Reports, map, zones, links and log change together or not at all, and invalid uploads and edits
     are quarantined. The map of scores is published afterwards. A date is done only once, so a job
-    that stopped can simply be started again. The rules must be those that the store was set up with.
+    that stopped can simply be started again. The rules must be those of the set-up.
     """
     last_app_zone = store.mark(LAST_APP_ZONE)
     if last_app_zone is None:

@@ -166,20 +166,19 @@ def _settle_flows(state: DataFrame, steps: int) -> tuple[DataFrame, float, float
 
     Settling an amount of one flow replaces it by as much of the next. Settling each in full is the
     power method, which always converges. The least-squares mix is restarted GMRES (Saad and
-    Schultz, 1986), which mostly converges three times as fast. The better of the two is taken.
+    Schultz, 1986), which mostly converges faster. The better of the two is taken.
     """
     drops = [f"(flow_{step} - flow_{step + 1})" for step in range(steps)]
     products = (f"coalesce(sum({a} * {b}), 0D)" for a in drops for b in [*drops, "flow_0"])
     equations = np.reshape(state.selectExpr(*products).first(), (steps, -1))
     fitted = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-13)[0]
 
-    mixes = [
-        (
-            "total" + "".join(f" + {amount!r}D * flow_{n}" for n, amount in enumerate(amounts)),
-            "flow_0" + "".join(f" - ({amount!r}D) * {drop}" for amount, drop in zip(amounts, drops)),
-        )
-        for amounts in ([1.0] * steps, fitted.tolist())
-    ]
+    def mixed(amounts: list[float]) -> tuple[str, str]:
+        settled = " + ".join(f"{amount}D * flow_{step}" for step, amount in enumerate(amounts))
+        dropped = " + ".join(f"{amount}D * {drop}" for amount, drop in zip(amounts, drops))
+        return f"total + ({settled})", f"flow_0 - ({dropped})"
+
+    mixes = [mixed([1.0] * steps), mixed(fitted.tolist())]
     sums = (f"array(nvl(sum(abs({flow})), 0D), nvl(sum({total}), 0D))" for total, flow in mixes)
     (under_way, whole), (total, flow) = min(zip(state.selectExpr(*sums).first(), mixes))
     return state.selectExpr("node", f"{total} AS total", f"{flow} AS flow_0"), whole, under_way

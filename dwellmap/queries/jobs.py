@@ -50,8 +50,8 @@ def analyze_run(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, store_path: str | None = None
 ) -> DataFrame:
     """The whole job: refresh the zones, score all stays, and append the dated scores to the log."""
-    logged = analyze(ParquetFolder(spark, folder), Store.fresh(spark, "run", store_path), Run(run_date))
-    return logged.drop("log_id")
+    store = Store.fresh(spark, "run", store_path)
+    return analyze(ParquetFolder(spark, folder), store, Run(run_date)).drop("log_id")
 
 
 def analyze_run_documented(
@@ -253,7 +253,8 @@ def rerate_changed_zones(
 
 def audit_references(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """How many rows break each foreign key; the rows themselves are saved."""
-    return maintenance.audit_references(ParquetFolder(spark, folder), Store.fresh(spark, "audit", store_path))
+    store = Store.fresh(spark, "audit", store_path)
+    return maintenance.audit_references(ParquetFolder(spark, folder), store)
 
 
 def merge_duplicate_zones(

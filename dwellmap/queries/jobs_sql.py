@@ -280,7 +280,8 @@ GROUP BY ALL
 # An update must equal a second whole run on the first one's zones and links, and the merged tables.
 _SECOND_RUN = over(
     f"""SELECT run.*, has_children FROM ({ZONES_AFTER_RUN_SQL}) run JOIN ({REFRESHED_ZONES_SQL}) z
-    ON run.stored_id IS NOT DISTINCT FROM z.stored_id AND run.osm_id IS NOT DISTINCT FROM z.osm_id""",
+    ON run.stored_id IS NOT DISTINCT FROM z.stored_id
+        AND run.osm_id IS NOT DISTINCT FROM z.osm_id""",
     zones="SELECT * EXCLUDE (stored_id) FROM first_zones",
     zone_edges="FROM first_links",
     reports=f"FROM ({_MERGED_REPORTS})",
@@ -289,7 +290,8 @@ _SECOND_RUN = over(
 )
 ZONES_AROUND_UPDATE_SQL = f"""
 WITH first_zones AS MATERIALIZED (
-    SELECT *, coalesce(stored_id, (SELECT max(zone_id) FROM zones) + row_number() OVER ()) AS zone_id
+    SELECT *,
+        coalesce(stored_id, (SELECT max(zone_id) FROM zones) + row_number() OVER ()) AS zone_id
     FROM ({REFRESHED_ZONES_SQL})),
 first_links AS MATERIALIZED (
     SELECT p.zone_id AS parent_id, c.zone_id AS child_id
@@ -299,7 +301,8 @@ first_links AS MATERIALIZED (
     JOIN first_zones c ON c.stored_id IS NOT DISTINCT FROM child_stored_id
         AND c.osm_id IS NOT DISTINCT FROM child_osm_id)
 SELECT earlier.stored_id, later.osm_id, later.has_children, child_links, earlier.ratio AS old_ratio,
-    later.ratio, logged.score AS old_score, IF(earlier.stored_id IS NULL, NULL, later.score) AS score
+    later.ratio, logged.score AS old_score,
+    IF(earlier.stored_id IS NULL, NULL, later.score) AS score
 FROM ({_SECOND_RUN}) later
 LEFT JOIN first_zones earlier ON earlier.zone_id = later.stored_id
 LEFT JOIN ({RUN_SCORES_SQL}) logged ON logged.zone_id = earlier.stored_id

@@ -45,7 +45,7 @@ _ZONE_OF_ROW = {
 
 
 def erase_users(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
-    """The saved rows per table and zone, and the scores, before and after the requested erasures."""
+    """The saved rows per table and zone, and the scores, before and after the erasures."""
     store = Store.fresh(spark, "erasure", store_path)
     reports, zones, log, requests = load_all(
         spark, folder, REPORTS, ZONES, SCORE_LOG, ERASURE_REQUESTS

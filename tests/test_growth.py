@@ -3,6 +3,7 @@
 import math
 import random
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
@@ -57,7 +58,7 @@ def test_an_edge_of_a_large_overlap_meets_few_others(spark):
 def test_a_year_of_bulletins_meets_each_day_once(spark):
     days = [at(1440 * day) for day in range(366)]
     sent = frame(spark, REPORTS, [{"id": n, "zone_id": 1, "ts": ts} for n, ts in enumerate(days)])
-    bulletins = frame(spark, ZONE_FACTORS, [(1, *span, "rain", 2.0) for span in zip(days, days[1:])])
+    bulletins = frame(spark, ZONE_FACTORS, [(1, *span, "rain", 2.0) for span in pairwise(days)])
     assert factors.factors_by_cause(sent, bulletins).count() == 365
     pieces = factors._daily_pieces(bulletins, factors._with_hour(sent))
     plan = pieces._jdf.queryExecution().executedPlan().toString()

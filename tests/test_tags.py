@@ -1,4 +1,4 @@
-"""Every tag value that decides a class, written out so that losing one from the rules is noticed."""
+"""Every tag value that decides a class, written out so that losing one is noticed."""
 
 from dwellmap.operators.buildings import poi_points
 from dwellmap.operators.landuse import polygon_classes
