@@ -107,9 +107,7 @@ def _repeated_windows(
         fewer_choices = math.ceil(choices / _NARROWING)
         found = found.union(_repeated_windows(crowded, length, fewer_choices, layout))
 
-    gathered = found.groupBy(*(F.col(key).alias(name) for name, key in names.items())).agg(
-        F.expr("collect_list(struct(start, end)) AS found")
-    )
+    gathered = _longest_ranges(found).toDF(*names, "found")
     answers = settle(gathered.join(distinct.select(*names, "size"), list(names)))
     places = stretches.select(*ROW_KEY, *names, F.col("start").alias("origin"))
     return (
@@ -119,6 +117,18 @@ def _repeated_windows(
     )
 
 
+def _longest_ranges(ranges: DataFrame) -> DataFrame:
+    """Each string's disjoint ranges as one list, in which those that touch are joined."""
+    edges = ranges.groupBy(*ROW_KEY).agg(
+        F.expr("sort_array(collect_list(start)) AS starts"),
+        F.expr("sort_array(collect_list(end)) AS ends"),
+    )
+    outer = edges.selectExpr(
+        *ROW_KEY, "array_except(starts, ends) AS start", "array_except(ends, starts) AS end"
+    )
+    return outer.selectExpr(*ROW_KEY, "arrays_zip(start, end)")
+
+
 def _stretches(strings: DataFrame, length: int, choices: int, layout: MergeLayout) -> DataFrame:
     """The pieces of text whose windows may repeat, each with the home of all their anchors."""
 
@@ -219,7 +229,7 @@ def _merge_shards(strings: DataFrame, length: int, merges: int, shards: int) ->
         "text",
     )
     transforms = dealt.groupBy("merge", "shard").applyInArrow(_transform_shard, _SHARDS_DDL)
-    return transforms.groupBy("merge").applyInArrow(merge, _WINDOWS_DDL)
+    return settle(transforms.groupBy("merge").applyInArrow(merge, _WINDOWS_DDL))
 
 
 def _transform_shard(shard: pa.Table) -> pa.Table:
