@@ -23,11 +23,12 @@ LAST_SIGHTINGS = Table("last_sightings", _SIGHTING_DDL, by_id("user_id"), key=("
 ZONE_VISITORS = Table("zone_visitors", _SIGHTING_DDL, by_id("zone_id"), key=("zone_id", "user_id"))
 LIVE_COUNTS = Table(
     "live_counts",
-    """zone_id bigint, live_count bigint, recent_count bigint, last_ts timestamp_ntz,
-    oldest_recent_ts timestamp_ntz""",
+    "zone_id bigint, live_count bigint, recent_count bigint, last_ts timestamp_ntz",
     by_id("zone_id"),
     key=("zone_id",),
 )
+# Only the zones that have recent users, which alone can change as time moves on.
+RECENT_ZONES = Table("recent_zones", "zone_id bigint, oldest_ts timestamp_ntz", key=("zone_id",))
 PRESENCES = Table(
     "presences",
     "zone_id bigint, slot timestamp_ntz, user_id bigint, reports bigint",
@@ -68,20 +69,23 @@ def keep_live_counts(
         store.set_mark(_LATEST_REPORT, latest)
 
         recent_from = F.lit(latest).cast("timestamp_ntz") - times.minutes(recent_minutes)
-        aged = store.read(LIVE_COUNTS).where(F.col("oldest_recent_ts") < recent_from)
+        aged = store.read(RECENT_ZONES).where(F.col("oldest_ts") < recent_from)
         changed = materialize(stack([moved, left, aged]).select("zone_id").distinct())
         recent_ts = F.when(F.col("ts") >= recent_from, F.col("ts"))
-        counts = (
+        counts = materialize(
             store.lookup(ZONE_VISITORS, changed)
             .groupBy("zone_id")
             .agg(
                 F.expr("count(*) AS live_count"),
                 F.count(recent_ts).alias("recent_count"),
                 F.expr("max(ts) AS last_ts"),
-                F.min(recent_ts).alias("oldest_recent_ts"),
+                F.min(recent_ts).alias("oldest_ts"),
             )
         )
-        store.merge(LIVE_COUNTS, counts, outdated=changed)
+        store.together(
+            lambda: store.merge(LIVE_COUNTS, counts, outdated=changed),
+            lambda: store.merge(RECENT_ZONES, counts.where("recent_count > 0"), outdated=changed),
+        )
 
     return into_store(last_sightings(reports), store, update, mode="update")
 

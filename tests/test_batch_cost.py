@@ -111,8 +111,8 @@ def last_batches(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_stream_batch_costs_what_it_holds(last_batches, job):
     assert 0 < last_batches[job].rows_written() < 80
-    # Finding what lies near an edit scans the map, and finding aged users scans the zones' counts.
-    most_read = {feeds.keep_building_counts: 0.75, presence.keep_live_counts: 0.45}
+    # Finding what lies near an edit scans the map, and a later clock ages several zones.
+    most_read = {feeds.keep_building_counts: 0.75, presence.keep_live_counts: 0.25}
     assert last_batches[job].share_read() < most_read.get(job, 0.1)
 
 
