@@ -32,7 +32,7 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 
 _UNSUPPORTED_SETTINGS = """dropout continuing_subword_prefix ignore_merges add_prefix_space
     single_word lstrip rstrip normalized strip_left strip_right prepend""".split()
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,14 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, with_decoded: bool = Fals
     is encoded by itself, so ids may be null or tie and rows may repeat. Other columns are ignored,
     and no rows give no rows.
     """
+    # Each Python worker keeps its own copy of a broadcast value from task to task. Here that holds
+    # its encoder, so the words that it remembers outlast a partition. No result depends on them.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+        if not per_worker.value:
+            per_worker.value.extend([_Encoder(vocabulary), _Decoder(vocabulary)])
+        encoder, decoder = per_worker.value
         for chunk, texts in text_chunks(batches, 1 << 21):
             ids = encoder.encode(texts)
             decoded = {"decoded": decoder.decode(ids)} if with_decoded else {}
@@ -116,7 +121,7 @@ def _reject_unsupported(settings: dict) -> dict:
 
 
 class _Encoder:
-    """Encodes a task's texts, and remembers a bounded number of words."""
+    """Encodes texts, and remembers a bounded number of words."""
 
     def __init__(self, vocabulary: BpeVocabulary) -> None:
         rules = Tokenizer.from_str(vocabulary.rules)
