@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,19 @@ def test_changes_by_key_read_the_same_before_and_after_their_journal_is_folded(s
         store.fold(table)
 
 
+def test_journals_and_outboxes_never_pile_up(spark, store, log, monkeypatch):
+    monkeypatch.setattr("dwellmap.sources.store._MOST_FOLDERS", 2)
+    monkeypatch.setattr(store, "compact", partial(store.compact, max_folders=2))
+    table = Table("counter", "key bigint, n bigint", by_id("key"), key=("key",))
+    for n in range(4):
+        row = frame(spark, table, [(1, n)])
+        store.merge(table, row, row.select("key"))
+        store.add_missing(SCORE_LOG, frame(spark, SCORE_LOG, [(10 + n, 7, 1.0, MONDAY)]))
+    assert_same_rows(spark.read.parquet(*store.folders(table)), [(1, 3)])
+    assert len(store.folders(SCORE_LOG, [str(MONDAY)])) <= 2
+    assert store.read(SCORE_LOG).count() == len(LOG) + 4
+
+
 def test_a_purge_removes_only_what_the_same_object_wrote(store, log):
     earlier, later = store.folders(SCORE_LOG), reopened(store)
     later.overwrite(SCORE_LOG, log)
