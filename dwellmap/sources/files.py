@@ -18,11 +18,23 @@ class Files:
 
     def names(self, subfolder: str) -> list[str]:
         """The visible entries of a subfolder, sorted; none if it doesn't exist."""
-        path = self._path(self._folder, subfolder)
-        if not self._system.exists(path):
+        if not self.exists(subfolder):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        entries = self._system.listStatus(self._path(self._folder, subfolder))
+        return sorted(filter(_is_visible, (entry.getPath().getName() for entry in entries)))
+
+    def any_name(self, subfolder: str) -> str | None:
+        """One of the ``names``, without listing the others."""
+        if not self.exists(subfolder):
+            return None
+        entries = self._system.listStatusIterator(self._path(self._folder, subfolder))
+        while entries.hasNext():
+            if _is_visible(name := entries.next().getPath().getName()):
+                return name
+        return None
+
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(self._folder, name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -55,3 +67,7 @@ class OwnFolder(Files):
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._folder)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith(("_", "."))

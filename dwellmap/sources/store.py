@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import copy
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ _WHOLE_TABLE = ""
 _MOST_FOLDERS = 32
 
 
+class _Write(NamedTuple):
+    """A folder that was written for a table, and the first version that could use it."""
+
+    table: Table
+    folder: OwnFolder
+    version: int
+
+
 class Store:
     """A folder of saved tables, and of marks that record how far the jobs on them have got."""
 
@@ -45,13 +54,10 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = Files(spark, self.root)
-        self._own_writes: list[tuple[Table, OwnFolder]] = []
+        self._own_writes: list[_Write] = []
         self._in_transaction = False
-        self._version = 0
-        self._manifest: dict[str, dict] = {"tables": {}, "marks": {}}
-        if published := self._files.names("manifests"):
-            self._version = int(published[-1].removesuffix(".json"))
-            self._manifest = json.loads(self._files.read_text(f"manifests/{published[-1]}"))
+        self._version = _latest_version(self._files)
+        self._manifest = _read_manifest(self._files, self._version)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str, root: str | None = None) -> Store:
@@ -113,22 +119,23 @@ class Store:
             unused += sorted({f"{self.root}/{name}" for name in writes} - set(self.folders(part)))
         return unused
 
-    def purge(self) -> None:
+    def purge(self, spared_versions: int = 0) -> None:
         """Remove the folders that this very object wrote and that are no longer used.
 
-        Unlike anything else, this does disturb readers of older versions. Folders that an earlier
-        run wrote are never removed; ``unused_folders`` goes on listing them.
+        Unlike anything else, this disturbs readers, if they are over ``spared_versions`` behind.
+        Folders that an earlier run wrote are never removed; ``unused_folders`` still lists them.
         """
         if self._in_transaction:
             raise RuntimeError("nothing can be purged before the transaction is published")
-        for table, write in self._own_writes:
-            used = set(self.folders(table))
-            if not any(folder.startswith(write.path) for folder in used):
-                write.remove()
-            elif table.partitioning:
-                for name in write.names("."):
-                    if f"{write.path}/{name}" not in used:
-                        write.remove(name)
+        oldest = self._version - spared_versions
+        if not (due := [write for write in self._own_writes if write.version <= oldest]):
+            return
+        # A folder never returns once it is dropped, so the oldest spared version decides.
+        tables = _read_manifest(self._files, oldest)["tables"].values()
+        used = {folder for saved in tables for folders in saved.values() for folder in folders}
+        for write in due:
+            if not _trim(write, used):
+                self._own_writes.remove(write)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -143,8 +150,7 @@ class Store:
         self._in_transaction = True
         try:
             yield
-            name = f"manifests/{self._version + 1:012d}.json"
-            self._files.create_text(name, json.dumps(self._manifest))
+            self._files.create_text(_manifest_name(self._version + 1), json.dumps(self._manifest))
             self._version += 1
         except BaseException:
             self._manifest = before
@@ -245,7 +251,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, file_format: str) -> dict[str, str]:
         write = OwnFolder(self.spark, f"{self.root}/{table.name}", "write=w")
-        self._own_writes.append((table, write))
+        self._own_writes.append(_Write(table, write, self._version + 1))
         folder = f"{table.name}/{write.name}"
         if table.partitioning is None:
             rows.write.save(write.path, file_format)
@@ -264,6 +270,43 @@ def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     return {row[0] for row in rows.selectExpr(_partition_name(table)).distinct().collect()}
 
 
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:012d}.json"
+
+
+def _read_manifest(files: Files, version: int) -> dict[str, dict]:
+    if not version:
+        return {"tables": {}, "marks": {}}
+    return json.loads(files.read_text(_manifest_name(version)))
+
+
+def _latest_version(files: Files) -> int:
+    """The highest version, or 0. They are consecutive, so a few probes find it from any other."""
+
+    def is_missing(version: int) -> bool:
+        return not files.exists(_manifest_name(version))
+
+    if (name := files.any_name("manifests")) is None:
+        return 0
+    known, step = int(name.removesuffix(".json")), 1
+    while not is_missing(known + step):
+        known, step = known + step, 2 * step
+    return known + bisect_left(range(known + 1, known + step), True, key=is_missing)
+
+
+def _trim(write: _Write, used: set[str]) -> bool:
+    """Remove the parts of a write that aren't ``used``, and tell whether any is left."""
+    path = f"{write.table.name}/{write.folder.name}"
+    parts = write.folder.names(".") if write.table.partitioning else []
+    unused = [name for name in parts if f"{path}/{name}" not in used]
+    if path not in used and unused == parts:
+        write.folder.remove()
+        return False
+    for name in unused:
+        write.folder.remove(name)
+    return True
+
+
 def _partition_name(table: Table) -> str:
     if table.partitioning is None:
         return f"'{_WHOLE_TABLE}'"

@@ -18,6 +18,8 @@ from dwellmap.sources.store import Store
 from dwellmap.sources.tables import Table
 
 LAST_BATCH = "stream/last-batch"
+SPARED_BATCHES_SETTING = "spark.dwellmap.stream.sparedBatches"
+_SPARED_BATCHES = "100"
 
 
 def read_inbox(
@@ -37,7 +39,11 @@ def into_store(
 
     The batch number is published with the tables. A batch that Spark delivers again after a restart
     is thus either applied for the first time or recognised and skipped.
+
+    Folders that this run of the stream wrote are removed a hundred batches after they were
+    superseded, or as many as ``SPARED_BATCHES_SETTING`` says. Readers have that long to finish.
     """
+    spared = int(store.spark.conf.get(SPARED_BATCHES_SETTING, _SPARED_BATCHES))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         with scratch_scope():
@@ -50,6 +56,7 @@ def into_store(
                 with store.transaction():
                     update(rows)
                     store.set_mark(LAST_BATCH, batch_no)
+                store.purge(spared)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
     return writer.option("checkpointLocation", f"{store.root}/checkpoint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.scratch import materialize, scratch_scope, shared_folder
+from dwellmap.sources.files import Files
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import SCORE_LOG, ZONE_EDGES, SchemaError, Table, by_id
 from tests.support import assert_same_rows, frame
@@ -89,6 +90,31 @@ def test_a_purge_removes_only_what_the_same_object_wrote(store, log):
     assert_same_rows(later.read(SCORE_LOG), LOG[1:])
 
 
+def test_a_purge_spares_the_readers_of_recent_versions(store, log):
+    store.overwrite(SCORE_LOG, log.where("log_id > 1"))
+    recent, recent_folders = store.read(SCORE_LOG), store.folders(SCORE_LOG)
+    store.overwrite(SCORE_LOG, log.where("log_id > 2"))
+    store.purge(spared_versions=1)
+    assert store.unused_folders(SCORE_LOG) == sorted(recent_folders)
+    assert_same_rows(recent, LOG[1:])
+    assert_same_rows(store.read(SCORE_LOG), LOG[2:])
+
+
+def test_the_latest_of_many_versions_is_found_by_a_few_probes(store, monkeypatch):
+    probes, exists = [], Files.exists
+
+    def probing(files, name):
+        probes.append(name)
+        return exists(files, name)
+
+    monkeypatch.setattr(Files, "exists", probing)
+    monkeypatch.delattr(Files, "names")
+    for version in range(1, 70):
+        store.set_mark("version", version)
+        probes.clear()
+        assert reopened(store).mark("version") == version and len(probes) <= 14
+
+
 def test_a_failed_transaction_publishes_nothing(store, log):
     failing = log.select("log_id", "zone_id", F.raise_error(F.lit("disk full")).cast("bigint"))
     with pytest.raises(Exception, match="disk full"):

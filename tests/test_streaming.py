@@ -13,7 +13,7 @@ from dwellmap.sources.parquet import load
 from dwellmap.sources.store import Store
 from dwellmap.streaming import feeds, presence, stays
 from dwellmap.streaming.replay import Feed, replay
-from dwellmap.streaming.runner import into_store, read_inbox
+from dwellmap.streaming.runner import SPARED_BATCHES_SETTING, into_store, read_inbox
 from tests.support import assert_same_rows, frame, run_sql
 
 REPORTS = [tables.REPORTS]
@@ -103,3 +103,21 @@ def test_a_batch_that_crashes_is_applied_exactly_once(spark, tmp_path, monkeypat
     restarted = Store(spark, doomed.root)
     run(restarted)
     assert_same_rows(restarted.read(tables.ZONE_EDGES), links)
+
+
+def test_a_long_run_leaves_only_the_folders_of_its_last_batches(spark, store, tmp_path):
+    table, inbox = tables.ZONE_EDGES, str(tmp_path / "inbox")
+    links = [(n, n, n + 1) for n in range(6)]
+    frame(spark, table, links).write.option("maxRecordsPerFile", 1).parquet(inbox)
+
+    def rewrite(rows):
+        store.overwrite(table, store.read(table).union(rows))
+
+    spark.conf.set(SPARED_BATCHES_SETTING, "2")
+    try:
+        writer = into_store(read_inbox(spark, inbox, table, max_files=1), store, rewrite)
+    finally:
+        spark.conf.unset(SPARED_BATCHES_SETTING)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(store.unused_folders(table)) == 2
+    assert_same_rows(store.read(table), links)
