@@ -11,12 +11,13 @@ from dwellmap.functions import times
 from dwellmap.functions.projection import on_map
 from dwellmap.operators import scores, stays
 from dwellmap.operators.habits import placed
+from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ScoreRules
+from dwellmap.session import shuffle_partitions
 
 # 2 ** 14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1000
-_SPOT_SHARDS = 16
 
 
 def visitor_sketches(reports: DataFrame) -> DataFrame:
@@ -63,23 +64,30 @@ def busy_spots(reports: DataFrame, side: float = 250.0, min_share: float = 0.001
 
     One pass feeds frequent-item sketches of fixed size, whose counts are off by at most a tenth of
     ``min_share`` of the reports. Cutting at nine tenths thus misses no square that qualifies.
+
+    Each task fills a single sketch. These are merged into one per shuffle partition, and their
+    counts are then summed by square, so no task has to merge them all.
     """
     cell_x, cell_y = (f"floor({axis} / {float(side)}D)" for axis in "xy")
     squares = on_map(reports).selectExpr(
         f"shiftleft({cell_x}, 32) + {cell_y} + {1 << 31} AS square"
     )
-    most, tracked = math.ceil(1.25 / min_share), math.ceil(35 / min_share)
-    shards = squares.groupBy(F.expr(f"pmod(hash(square), {_SPOT_SHARDS})")).agg(
-        F.expr("count(*) AS reports"), F.expr(f"approx_top_k(square, {most}, {tracked}) AS top")
+    tracked = math.ceil(40 / min_share)
+    lane = F.spark_partition_id() % shuffle_partitions(reports.sparkSession)
+    top = F.expr(f"approx_top_k(square, {tracked}, {tracked}) AS top")
+    sketches = materialize(
+        squares.withColumn("lane", lane).groupBy("lane").agg(F.expr("count(*) AS reports"), top)
     )
+    total = sketches.agg(F.sum("reports")).first()[0] or 0
     return (
-        shards.selectExpr("sum(reports) AS total", "flatten(collect_list(top)) AS top")
-        .selectExpr("total", "inline(top)")
-        .where(F.col("count") >= F.col("total") * (0.9 * min_share))
+        sketches.select(F.inline("top"))
+        .groupBy("item")
+        .agg(F.expr("sum(count) AS reports"))
+        .where(F.col("reports") >= 0.9 * min_share * total)
         .selectExpr(
             "shiftright(item, 32) AS cell_x",
             f"pmod(item, {1 << 32}) - {1 << 31} AS cell_y",
-            "count AS reports",
+            "reports",
         )
     )
 

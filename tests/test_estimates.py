@@ -51,6 +51,17 @@ def test_busy_spots_among_more_squares_than_the_sketches_hold(spark):
     assert found == pytest.approx({(x, -1): 6000 for x in range(-50, 50)}, abs=300)
 
 
+def test_a_spot_is_judged_by_its_reports_in_all_tasks_together(spark):
+    # Square 0 is too quiet in every task but the first; square 1 is busy in the first alone.
+    square = "CASE WHEN id < 500 OR id % 150 = 0 THEN 0 WHEN id < 1200 THEN 1 ELSE id END"
+    sent = spark.range(0, 100_000, numPartitions=10).selectExpr(
+        f"degrees(({square} % 2000 + 0.5) * 250 / 6378137) AS longitude",
+        f"degrees(({square} DIV 2000 + 0.5) * 250 / 6378137) AS latitude",
+    )
+    found = rows_of(estimates.busy_spots(sent, min_share=0.01))
+    assert found == [(0, 0, pytest.approx(1163, abs=100))]
+
+
 def test_stay_quantiles(spark, folder):
     exact = f"""SELECT zone_id, list(seconds ORDER BY seconds)
         FROM ({reports_sql.TIMED_STAYS_SQL}) GROUP BY ROLLUP (zone_id)"""
