@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import tags as tagging
 from dwellmap.operators import buildings, open_ground
-from dwellmap.operators.zones import per_zone, shape_rows, small_zones, zone_contents
+from dwellmap.operators.zones import near_zones, per_zone, shape_rows, small_zones, zone_contents
 from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.rules import RatioRules, TagLists
 
@@ -52,14 +52,14 @@ def class_areas(
     There is one result per variant of the tag lists; the variants share the geometry.
     """
     any_outdoor = reduce(or_, map(tagging.is_outdoor, variants))
-    land = polygons.where(tagging.is_building() | any_outdoor)
+    outdoor, land = polygons.where(any_outdoor), polygons.where(tagging.is_building() | any_outdoor)
     # Variants that agree on what a point of interest is also share their counts.
     counted = {tags.poi_columns: tags for tags in variants}
     undecided = polygons.where(~reduce(and_, map(tagging.is_residential, variants)))
     contents, nested, *counts = materialize_all(
         polygons.sparkSession,
         lambda: zone_contents(shapes, polygons, land),
-        lambda: open_ground.nested_shapes(polygons.where(any_outdoor)),
+        lambda: open_ground.nested_shapes(near_zones(shapes, polygons, outdoor)),
         *(partial(buildings.poi_counts, undecided, points, tags) for tags in counted.values()),
     )
     counts_for = dict(zip(counted, counts, strict=True))

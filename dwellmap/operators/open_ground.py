@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions.tags import is_outdoor
-from dwellmap.operators.zones import per_zone, small_zones, with_shape_key, zone_contents
+from dwellmap.operators.zones import (
+    near_zones,
+    per_zone,
+    small_zones,
+    with_shape_key,
+    zone_contents,
+)
 from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.relational import join_totals
@@ -98,11 +104,11 @@ def outdoor_totals(outdoor: DataFrame, nested: DataFrame) -> DataFrame:
 def _zone_outdoors(
     zones: DataFrame, polygons: DataFrame, tags: TagLists
 ) -> tuple[DataFrame, DataFrame]:
-    outdoor = polygons.where(is_outdoor(tags))
+    small, outdoor = small_zones(zones), polygons.where(is_outdoor(tags))
     contents, nested = materialize_all(
         polygons.sparkSession,
-        lambda: zone_contents(small_zones(zones), polygons, outdoor),
-        lambda: nested_shapes(outdoor),
+        lambda: zone_contents(small, polygons, outdoor),
+        lambda: nested_shapes(near_zones(small, polygons, outdoor)),
     )
     return outdoors_among(contents, tags), nested
 

@@ -24,6 +24,12 @@ def zone_shapes(zones: DataFrame, polygons: DataFrame) -> DataFrame:
     return shapes.selectExpr("osm_id AS zone_osm_id", "way_area AS zone_area", "rings")
 
 
+def near_zones(zones: DataFrame, polygons: DataFrame, features: DataFrame) -> DataFrame:
+    """The ``features`` in the regions of the zones: a cheap superset of ``zone_contents``."""
+    frames = spatial.with_bounds(shape_rows(zones, polygons), "frame")
+    return spatial.in_regions_of(features, "rings[0][0].x", "rings[0][0].y", frames, "frame")
+
+
 def per_zone(zones: DataFrame, per_shape: DataFrame, how: str = "inner") -> DataFrame:
     """Hand results that were worked out once per ``zone_osm_id`` to every zone with that map id."""
     ids = zones.selectExpr("zone_id", "osm_id AS zone_osm_id")

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from dwellmap.operators import borders, cover, landuse
+from dwellmap.operators import borders, cover, landuse, open_ground
 from dwellmap.queries import maps, maps_sql
 from dwellmap.rules import RatioRules, TagLists
 from dwellmap.sources.tables import POINTS, POLYGONS, ZONES
@@ -41,6 +41,19 @@ def zone(spark):
     return frame(spark, ZONES, [{"zone_id": 1, "osm_id": -100, "is_big": False}])
 
 
+def test_open_ground_far_from_every_small_zone_is_not_nested(spark, zone):
+    far_away = [
+        block(21, (50_000, 0, 50_100, 100), leisure="park"),
+        block(22, (50_010, 10, 50_020, 20), leisure="playground"),
+    ]
+    near, whole = (
+        open_ground._zone_outdoors(zone, frame(spark, POLYGONS, rows), TagLists())[1]
+        for rows in (NEIGHBOURHOOD, NEIGHBOURHOOD + far_away)
+    )
+    assert near.count() == 2
+    assert_same_rows(whole, near)
+
+
 @pytest.mark.parametrize(
     ("left_out", "rules", "expected"),
     [
