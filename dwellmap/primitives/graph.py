@@ -63,21 +63,30 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """The ``component`` of each linked ``node``, named after its lowest node.
 
     Links have no direction, and each value of the non-null ``scope`` columns is a graph of its own.
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
+    """
+    stars = component_stars(links, scope)
+    centres = stars.selectExpr(*scope, "target AS node", "target AS component").distinct()
+    return stars.selectExpr(*scope, "source AS node", "target AS component").union(centres)
+
+
+def component_stars(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """A link to the lowest node of each of the ``connected_components`` from all its other nodes.
+
+    This alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every node points straight at its component. Before that,
     each task contracts the links it holds, which settles most components of local data at once.
     """
     downward = links.where("source != target").selectExpr(
         *scope, "greatest(source, target) AS source", "least(source, target) AS target"
     )
-    # Sorting keeps related links together, and makes a retried task contract the same batches.
-    gathered = downward.hint("rebalance", *(scope or ["target"]))
-    gathered = gathered.sortWithinPartitions(*scope, "target", "source")
-    stars = materialize(gathered.mapInArrow(_contract_batches, downward.schema).distinct())
+    if scope:
+        downward = downward.hint("rebalance", *scope)
+    gathered = downward.sortWithinPartitions(*scope, "target")
+    # A retried task may cut its batches elsewhere, so its links are written whole, not shuffled.
+    stars = materialize(gathered.mapInArrow(_contract_batches, downward.schema))
     while not _is_forest_of_stars(stars, scope):
-        stars = materialize(_small_star(_large_star(stars, scope), scope))
-    centres = stars.selectExpr(*scope, "target AS node", "target AS component").distinct()
-    return stars.selectExpr(*scope, "source AS node", "target AS component").union(centres)
+        stars = materialize(_large_star(_small_star(stars, scope), scope).distinct())
+    return stars
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,10 +124,8 @@ def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     lowest = links.groupBy(*scope, "source").agg(F.expr("min(target) AS lowest"))
-    return (
-        join_totals(links, lowest, [*scope, "source"])
-        .selectExpr(*scope, "IF(target = lowest, source, target) AS source", "lowest AS target")
-        .distinct()
+    return join_totals(links, lowest, [*scope, "source"]).selectExpr(
+        *scope, "IF(target = lowest, source, target) AS source", "lowest AS target"
     )
 
 

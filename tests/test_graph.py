@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -30,6 +31,18 @@ def exact_ranks(weighted_links):
     return dict(zip(nodes, np.linalg.matrix_power(walk, 1024)[0].tolist()))
 
 
+def test_repeated_links_in_many_tasks_give_one_star_per_component(spark):
+    rng = random.Random(3)
+    chain = rng.sample(range(300, 400), 40)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [*pairwise(chain)]
+    both_ways = links + [link[::-1] for link in links]
+    lowest = {node: min(hops_from(node, both_ways)) for node, _ in both_ways}
+    assert_same_rows(
+        graph.component_stars(frame(spark, LINKS, both_ways).repartition(7)),
+        [(node, centre) for node, centre in lowest.items() if node != centre],
+    )
+
+
 def test_components_of_chains_and_stars_that_span_partitions(spark):
     rng = random.Random(1)
     chain = rng.sample(range(-100, 100), 150)
