@@ -27,7 +27,7 @@ from dwellmap.llm.minhash import (
     shingle_set,
     sketches,
 )
-from dwellmap.primitives.graph import connected_components
+from dwellmap.primitives.graph import component_stars
 
 _SHINGLES_DDL = "node bigint, component bigint, n bigint, shingle bigint"
 _POSTINGS_PER_LANE = 1_000
@@ -67,7 +67,7 @@ def near_duplicates(docs: DataFrame, rules: MinHashRules = MinHashRules()) -> Da
 
 
 def _components(texts: DataFrame, nodes: DataFrame, rules: MinHashRules) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
+    """The ``component`` of each ``node`` that isn't the lowest of its own."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     buckets = settle(bands.groupBy("band").agg(_size()).where("size > 1"))
     members = settle(join_groups(bands, buckets, ["band"]))
@@ -82,14 +82,13 @@ def _components(texts: DataFrame, nodes: DataFrame, rules: MinHashRules) -> Data
         F.expr("max(struct(company, node)).node AS target"), F.expr("max(size) AS size")
     )
     spokes = join_groups(members.selectExpr("node AS source", "band"), settle(hubs), ["band"])
-    first = settle(connected_components(_confirmed(spokes, profiles, rules)))
+    first = component_stars(_confirmed(spokes, profiles, rules)).toDF("node", "component")
 
     unsettled = profiles.join(_in_mixed_buckets(members, first), "node")
     bridges = _confirmed(_prefix_candidates(unsettled, rules), profiles, rules)
     if bridges.isEmpty():
         return first
-    known = first.selectExpr("node AS source", "component AS target")
-    return connected_components(known.union(bridges))
+    return component_stars(bridges.union(first)).toDF("node", "component")
 
 
 def _confirmed(candidates: DataFrame, profiles: DataFrame, rules: MinHashRules) -> DataFrame:
