@@ -29,19 +29,29 @@ from dwellmap.llm.frames import ROW_KEY_DDL, known_labels, labelled_sample, sett
 
 _WEIGHTS_DDL = f"{ROW_KEY_DDL}, n_tokens bigint, log_weight double, draw double, rank_key bigint"
 _DIGIT_BITS = 16
+# Log weights in steps of about one percent, so that any corpus has a few thousand grades at most.
+_GRADE = "int(round(100 * asinh(log_weight)))"
 
 
 @dataclass(frozen=True)
 class ResamplingRules:
     """The models have ``buckets`` hashed features, and ``seed`` fixes the noise.
 
-    The target model is smoothed with as much of the raw model as ``prior_per_bucket`` counts per
-    bucket, so a small target only moves the features that it has good evidence for.
+    The target model departs from the raw one only in features whose count is ``min_evidence``
+    standard errors off. Otherwise a small target would hold every word that it happens to lack
+    against the other good documents. It is then smoothed with as much of the raw model as
+    ``prior_per_bucket`` counts for each such bucket, and as many for the rest together.
+
+    Where labels size the sample, it aims to leave out ``junk_recall`` of the bad documents, but no
+    more than ``good_loss`` of the good ones.
     """
 
     buckets: int = 1 << 16
     prior_per_bucket: float = 10.0
     seed: int = 0
+    min_evidence: float = 5.0
+    junk_recall: float = 0.95
+    good_loss: float = 0.002
 
 
 def resample(
@@ -58,12 +68,36 @@ def resample(
     hash of id and text, so ids may be null or tie, and a retried task draws the same. Repeated rows
     tie, and are kept or dropped together. Other columns are ignored, and no rows give no rows.
     """
+    weights = _weights(docs, target, rules)
+    return _top_draws(weights, math.ceil(min(share, 1) * weights.count()))
+
+
+def resample_by_labels(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_target_documents: int = 100_000,
+    rules: ResamplingRules = ResamplingRules(),
+) -> DataFrame:
+    """``resample`` towards the documents whose ``quality`` is 1 in ``labels``.
+
+    The target is a sample of at most ``max_target_documents`` of them. As many rows are drawn as
+    reach the weight that parts the labelled good documents from the bad, and never fewer than have
+    a log weight of 0 or more. Null labels don't count, and of conflicting ones 1 wins. Unless there
+    are documents with each of the two labels, every row is kept.
+    """
+    known = settle(known_labels(labels, "quality"))
+    target = labelled_sample(unicode_texts(docs), known.where("label"), max_target_documents)
+    weights = _weights(docs, target, rules)
+    return _top_draws(weights, _sample_size(weights, known, rules))
+
+
+def _weights(docs: DataFrame, target: DataFrame, rules: ResamplingRules) -> DataFrame:
+    """Each row's ``log_weight`` and ``draw``, and a ``rank_key`` that sorts as the draws do."""
     texts = unicode_texts(docs)
     raw = _feature_counts(texts, rules.buckets) + 1
     raw_model = raw / raw.sum()
     wanted = _feature_counts(unicode_texts(target), rules.buckets)
-    wanted = wanted + rules.prior_per_bucket * rules.buckets * raw_model
-    log_ratios = np.log(wanted / wanted.sum() / raw_model)
+    log_ratios = np.log(_target_model(wanted, raw_model, rules) / raw_model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, chunk_texts in text_chunks(batches):
@@ -78,29 +112,39 @@ def resample(
                 rank_key=_as_ordered_integers(draws),
             )
 
-    weights = settle(texts.mapInArrow(weigh, _WEIGHTS_DDL))
-    sample_size = math.ceil(min(share, 1) * weights.count())
-    kept = F.col("rank_key") >= _kth_highest(weights, sample_size) if sample_size else F.lit(False)
-    return weights.withColumn("kept", kept).drop("rank_key")
+    return settle(texts.mapInArrow(weigh, _WEIGHTS_DDL))
 
 
-def resample_by_labels(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_target_documents: int = 100_000,
-    rules: ResamplingRules = ResamplingRules(),
-) -> DataFrame:
-    """``resample`` towards the documents whose ``quality`` is 1 in ``labels``.
+def _target_model(counts: np.ndarray, raw_model: np.ndarray, rules: ResamplingRules) -> np.ndarray:
+    """Each bucket's probability. Those that chance explains share their counts as raw text does."""
+    expected = counts.sum() * raw_model
+    by_chance = np.abs(counts - expected) <= rules.min_evidence * np.sqrt(expected)
+    fitted = counts.astype(np.float64)
+    fitted[by_chance] = counts[by_chance].sum() * raw_model[by_chance] / raw_model[by_chance].sum()
+    fitted += rules.prior_per_bucket * (np.count_nonzero(~by_chance) + 1) * raw_model
+    return fitted / fitted.sum()
 
-    The target is a sample of at most ``max_target_documents`` of them. The share that is drawn is
-    their share of all labels plus three standard errors, so that a low estimate doesn't cost good
-    documents. Null labels don't count, and without any label every row is kept.
-    """
-    known = known_labels(labels, "quality")
-    labelled, good = known.selectExpr("count(*)", "avg(int(label))").first()
-    share = good + 3 * math.sqrt(good * (1 - good) / labelled) if labelled else 1.0
-    target = labelled_sample(unicode_texts(docs), known.where("label"), max_target_documents)
-    return resample(docs, target, share, rules)
+
+def _sample_size(weights: DataFrame, known: DataFrame, rules: ResamplingRules) -> int:
+    """How many rows weigh more than most bad documents, or as much as nearly all good ones."""
+    graded = weights.selectExpr("doc_id", f"{_GRADE} AS grade")
+    labelled = graded.distinct().join(known.hint("merge"), "doc_id")
+    histogram = labelled.groupBy("grade", "label").count().toArrow()
+    grades, is_good, counts = (column.to_numpy() for column in histogram)
+    if is_good.all() or not is_good.any():
+        return weights.count()
+
+    def quantile(chosen: np.ndarray, share: float) -> int:
+        return np.quantile(grades[chosen], share, weights=counts[chosen], method="inverted_cdf")
+
+    lowest = min(quantile(~is_good, rules.junk_recall) + 1, quantile(is_good, rules.good_loss), 0)
+    return graded.where(f"grade >= {lowest}").count()
+
+
+def _top_draws(weights: DataFrame, sample_size: int) -> DataFrame:
+    """The rows, with the ``sample_size`` highest draws marked as ``kept``."""
+    kept = F.col("rank_key") >= _kth_highest(weights, sample_size) if sample_size else F.lit(False)
+    return weights.withColumn("kept", kept).drop("rank_key")
 
 
 def _features(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:

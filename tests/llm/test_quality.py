@@ -39,8 +39,29 @@ def test_rows_are_drawn_in_proportion_to_their_weight(spark):
     assert high / low == pytest.approx(9, rel=0.01) and often == pytest.approx(900, abs=30)
 
 
-def test_without_labels_all_are_kept(spark, docs, rows):
-    drawn = resample_by_labels(docs, frame(spark, LABELS, [(5, None, 1), (None, 0, 0)]))
+def test_a_few_labels_part_unlabelled_prose_from_junk(spark):
+    rng = random.Random(14)
+    # Deliberately spoilt texts, made up for the test.
+    junk = [" | ".join(words(rng, rng.randint(40, 200))) for _ in range(60)]
+    good = [prose(rng, rng.randint(2, 12)) for _ in range(300)]
+    labels = [(n, int(n >= len(junk)), None) for n in range(0, len(junk + good), 4)]
+    # Long texts hold many words that so small a target has never seen.
+    rows = list(enumerate(junk + good + [prose(rng, 600) for _ in range(5)]))
+    drawn = resample_by_labels(documents(spark, rows), frame(spark, LABELS, labels))
+    dropped = {n for (n,) in tally(drawn.where("NOT kept"), "doc_id")}
+    assert dropped <= set(range(len(junk))) and len(dropped) >= 0.85 * len(junk)
+
+
+def test_labels_that_the_texts_do_not_explain_cost_no_document(spark):
+    rng = random.Random(15)
+    rows = [(n, prose(rng, 8)) for n in range(200)]
+    labels = frame(spark, LABELS, [(n, n % 2, None) for n, _ in rows])
+    assert tally(resample_by_labels(documents(spark, rows), labels), "kept") == {(True,): len(rows)}
+
+
+@pytest.mark.parametrize("labels", [[(5, None, 1), (None, 0, 0)], [(7, 0, 0)], [(7, 1, 0)]])
+def test_without_labels_of_both_kinds_all_are_kept(spark, docs, rows, labels):
+    drawn = resample_by_labels(docs, frame(spark, LABELS, labels))
     assert tally(drawn, "kept") == {(True,): len(rows)}
 
 
