@@ -7,9 +7,10 @@ decided by counting, and distances are only measured at the thin fringe of a pla
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions import times
@@ -27,6 +28,13 @@ _CELL = ["cell_hash", "user_id", "cell_x", "cell_y"]
 _CELL_HASH = "xxhash64(user_id, cell_x, cell_y) AS cell_hash"
 # Half of the cells within reach of a cell, so that each two cells are paired once.
 _OFFSETS = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
+_LINK = ["user_id", "source", "target"]
+# A cell is the coarsest part of a user's spots. A finer part adds two digits to its parent's name.
+_WHOLE_CELL = "concat_ws('/', user_id, cell_x, cell_y)"
+_SPLITS = 4
+# An upright box fits a slanting street badly, so parts are also bounded at these angles.
+_TURNS = [math.radians(degrees) for degrees in (22.5, 45, 67.5)]
+_TURNING_ERROR_METRES = 1e-6
 
 
 def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int = 4) -> DataFrame:
@@ -36,14 +44,12 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
     itself included. A place is named after its lowest report id.
     """
     core = materialize(_core_spots(_spots(reports, radius), radius, min_reports))
-    extremes = [record(x=f"{end}(x)", y=f"{end}_by(y, x)") for end in ("min", "max")]
-    extremes += [record(x=f"{end}_by(x, y)", y=f"{end}(y)") for end in ("min", "max")]
     cells = materialize(
         core.groupBy(*_CELL).agg(
             F.expr("min(first_id) AS node"),
             *(F.expr(f"sum({name}) AS {name}") for name in ("reports", "night_reports")),
             *(F.expr(f"sum({axis} * reports) AS sum_{axis}") for axis in "xy"),
-            F.expr(f"array({', '.join(extremes)}) AS extremes"),
+            _extremes(),
         )
     )
     components = graph.connected_components(_cell_links(cells, core, radius), ["user_id"])
@@ -117,37 +123,97 @@ def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
 def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
     """The pairs of cells that hold two core spots near each other.
 
-    The extreme spots of two cells nearly always settle it. Where they don't, the spots that are
-    within reach of the other cell's bounding box are compared.
+    The extreme spots of two cells nearly always settle it. Where they don't, both are split into
+    ever smaller parts, until the extremes of two parts are near or no bounding boxes are.
     """
+    pairs = _judged(_neighbouring_cells(cells), radius)
+    spots = core.selectExpr(f"{_WHOLE_CELL} AS part", "x", "y")
+    links, undecided = pairs.where("is_linked").select(*_LINK), pairs.where("NOT is_linked")
+    while not undecided.isEmpty():
+        spots = materialize(_split_parts(spots, undecided))
+        pairs = _judged(_finer_pairs(spots, undecided), radius)
+        found = pairs.where("is_linked").select(*_LINK).distinct()
+        links = links.union(found)
+        undecided = pairs.where(_turned_boxes_near(radius)).join(found, _LINK, "left_anti")
+    return links
+
+
+def _neighbouring_cells(cells: DataFrame) -> DataFrame:
+    """Each two cells within reach, as the parts ``one`` and ``other`` with their extremes."""
     steps = ", ".join(
         record(cell_x=f"cell_x + {dx}", cell_y=f"cell_y + {dy}") for dx, dy in _OFFSETS
     )
     sources = cells.selectExpr(
         "user_id",
-        f"struct({', '.join(_CELL)}) AS home",
         "node AS source",
+        f"{_WHOLE_CELL} AS one",
         "extremes AS ours",
         f"inline(array({steps}))",
     )
+    targets = cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs")
+    pairs = sources.selectExpr("*", _CELL_HASH).join(targets.hint("merge"), _CELL)
+    return pairs.selectExpr(*_LINK, "one", "ours", f"{_WHOLE_CELL} AS other", "theirs")
+
+
+def _judged(pairs: DataFrame, radius: float) -> DataFrame:
+    """The pairs of parts whose boxes are near; a pair ``is_linked`` if two extremes are."""
     touching = " OR ".join(
         _near(f"ours[{i}]", f"theirs[{j}]", radius) for i, j in product(range(4), repeat=2)
     )
-    pairs = materialize(
-        sources.selectExpr("*", _CELL_HASH)
-        .join(cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs").hint("merge"), _CELL)
-        .where(_boxes_near("ours", "theirs", radius))
-        .withColumn("is_linked", F.expr(touching))
+    near = pairs.where(_boxes_near("ours", "theirs", radius))
+    return materialize(near.withColumn("is_linked", F.expr(touching)))
+
+
+def _split_parts(spots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The spots of the paired parts, each in a finer ``part`` of that ``parent``.
+
+    The cuts follow a part's own bounding box, so they always separate some of its spots.
+    """
+
+    def step(axis: str) -> str:
+        low, high = (f"array_{end}(extremes.{axis})" for end in ("min", "max"))
+        share = f"coalesce(try_divide({axis} - {low}, {high} - {low}), 0D)"
+        return f"least(floor({_SPLITS} * {share}), {_SPLITS - 1})"
+
+    parts = pairs.selectExpr("stack(2, one, ours, other, theirs) AS (part, extremes)")
+    return join_totals(spots, parts.dropDuplicates(["part"]), "part").selectExpr(
+        "part AS parent", f"concat_ws('/', part, {step('x')}, {step('y')}) AS part", "x", "y"
     )
-    confirmed = (
-        pairs.where("NOT is_linked")
-        .join(core.selectExpr(f"struct({', '.join(_CELL)}) AS home", "struct(x, y) AS own"), "home")
-        .where(_boxes_near("array(own)", "theirs", radius))
-        .join(core.selectExpr(*_CELL, "struct(x, y) AS other"), _CELL)
-        .where(_near("own", "other", radius))
+
+
+def _finer_pairs(spots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each pair of parts replaced by the pairs of their finer parts, 256 at most."""
+    parts = spots.groupBy("parent", "part").agg(_extremes(), _turned_boxes())
+    finer = pairs.selectExpr(*_LINK, "one AS one_parent", "other AS other_parent")
+    for side, extremes in (("one", "ours"), ("other", "theirs")):
+        named = parts.toDF(f"{side}_parent", side, extremes, f"{side}_boxes")
+        finer = finer.join(named, f"{side}_parent")
+    return finer.drop("one_parent", "other_parent")
+
+
+def _extremes() -> Column:
+    """A group's westmost, eastmost, southmost and northmost spot."""
+    spots = [record(x=f"{end}(x)", y=f"{end}_by(y, x)") for end in ("min", "max")]
+    spots += [record(x=f"{end}_by(x, y)", y=f"{end}(y)") for end in ("min", "max")]
+    return F.expr(f"array({', '.join(spots)}) AS extremes")
+
+
+def _turned_boxes() -> Column:
+    """Two opposite corners of a group's bounding box, on the map as turned by each angle."""
+
+    def corners(angle: float) -> str:
+        cos, sin = f"{math.cos(angle)}D", f"{math.sin(angle)}D"
+        x, y = f"x * {cos} + y * {sin}", f"y * {cos} - x * {sin}"
+        return ", ".join(record(x=f"{end}({x})", y=f"{end}({y})") for end in ("min", "max"))
+
+    return F.array(*(F.expr(f"array({corners(angle)})") for angle in _TURNS))
+
+
+def _turned_boxes_near(radius: float) -> str:
+    return " AND ".join(
+        _boxes_near(f"one_boxes[{n}]", f"other_boxes[{n}]", radius + _TURNING_ERROR_METRES)
+        for n in range(len(_TURNS))
     )
-    linked = pairs.where("is_linked").select("user_id", "source", "target")
-    return linked.union(confirmed.select(*linked.columns).distinct())
 
 
 def _near(a: str, b: str, radius: float) -> str:

@@ -57,24 +57,28 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
 
     An inner outline is cut into short arcs, each of which meets only the outer edges in its own
     window. So the work is about linear in the edges, and a large pair spreads over many tasks.
+    The outline as a whole meets just one edge of each hole, to see whether it surrounds any.
     """
-    window = ["_key", "_window", "_inner_box"]
+    window = ["_key", "_window", "_inner_box", "_is_arc"]
     windows = _arcs(inner.select("rings")).select(*window).distinct()
-    patches = _patches(windows, outer, _OUTER.holds(Box.of("_inner_box")), oriented=True)
-    covered = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
+    relevant = f"{_OUTER.holds(Box.of('_inner_box'))} AND (_is_arc OR edge.opens_hole)"
+    patches = _patches(windows, outer, relevant, oriented=True)
+    has_hole = containment.surrounds_hole("_patch", "rings")
+    # The rows that tell: arcs that are covered, and whole outlines that surround a hole.
+    is_telling = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd
-        WHEN _inner_shape = _shape THEN true
-        WHEN NOT {containment.covers_arc("_patch", "_arc")} THEN false
+        WHEN _inner_shape = _shape THEN _is_arc
+        WHEN _is_arc AND NOT {containment.covers_arc("_patch", "_arc")} THEN false
         WHEN rings IS NULL THEN true
-        ELSE NOT {containment.surrounds_hole("_patch", "rings")} END"""
+        ELSE _is_arc != ({has_hole}) END"""
     kept = [name for name in inner.columns + outer.columns if name != "rings"]
     return (
         _arcs(_distinct(inner, "_inner_shape"))
         .join(patches.hint("merge"), window)
-        .where(covered)
+        .where(is_telling)
         .groupBy(*kept, "_inner_shape", "_shape", "_arcs")
-        .agg(F.expr("count(*) AS _covered_arcs"))
-        .where("_covered_arcs = _arcs")
+        .agg(F.expr("count(*) = _arcs AND bool_and(_is_arc) AS _is_covered"))
+        .where("_is_covered")
         .select(*kept)
     )
 
@@ -186,18 +190,25 @@ def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
 def _arcs(polygons: DataFrame) -> DataFrame:
     """A row per ``_arc`` of the oriented outlines, with a hash of its ``_window`` as ``_key``.
 
-    An arc's window is its bounding box. The first arc also has to see the holes that the polygon
-    might surround, so it takes the polygon's box, and it alone keeps the ``rings``.
+    An arc's window is its bounding box. The holes that a polygon might surround are sought by the
+    one row that keeps the ``rings``: its only arc, or else a further row, not ``_is_arc``, whose
+    window is the polygon's box.
     """
-    own_box = geometry.bounds("array(path)")
     arc = record(
-        _arc="path", rings="IF(n = 0, rings, NULL)", _window=f"IF(n = 0, _inner_box, {own_box})"
+        _is_arc="true",
+        _arc="path",
+        rings="IF(_arcs = 1, rings, NULL)",
+        _window=geometry.bounds("array(path)"),
     )
+    whole = record(_is_arc="false", _arc="NULL", rings="rings", _window="_inner_box")
+    rows = f"concat(transform(_paths, path -> {arc}), IF(_arcs > 1, array({whole}), array()))"
     paths = geometry.arcs(geometry.oriented("rings"), _ARC_EDGES)
     return (
         with_bounds(polygons, "_inner_box")
-        .selectExpr("* EXCEPT (rings)", f"transform({paths}, (path, n) -> {arc}) AS _all")
-        .selectExpr("* EXCEPT (_all)", "size(_all) AS _arcs", "inline_outer(_all)")
+        .selectExpr("*", f"{paths} AS _paths")
+        .selectExpr("*", "size(_paths) AS _arcs")
+        .selectExpr("* EXCEPT (rings, _paths)", f"{rows} AS _all")
+        .selectExpr("* EXCEPT (_all)", "inline_outer(_all)")
         .selectExpr("*", "xxhash64(_window) AS _key")
     )
 

@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from dwellmap.operators import contacts, factors, overlay
+from dwellmap.operators import contacts, factors, overlay, places
 from dwellmap.primitives import spatial
 from dwellmap.rules import ContactRules
 from dwellmap.sources.tables import POLYGONS, REPORTS, RINGS_TYPE, ZONE_FACTORS
@@ -39,8 +39,34 @@ def test_an_arc_of_a_large_outline_meets_few_edges(spark, monkeypatch):
     )
     in_both = [(name, other) for name in ("sharing", "around the lake") for other in outer]
     assert_same_rows(pairs, [("close", "plain"), *in_both])
-    edges_met = patches[0].selectExpr("sum(size(_patch.edges))").first()[0]
-    assert edges_met < 2.5 * 8000 * len(inner) * len(outer)
+    sizes = patches[0].selectExpr("size(_patch.edges) AS edges")
+    edges_met, most_in_one_row = sizes.selectExpr("sum(edges)", "max(edges)").first()
+    assert edges_met < 1.5 * 8000 * len(inner) * len(outer)
+    # Only the long chord that closes the sharing outline has a large window.
+    assert most_in_one_row < 4000 and sizes.where("edges > 100").count() == len(outer)
+
+
+@pytest.mark.parametrize("slant, bridges", [(45, 0), (33.75, 0), (45, 1)])
+def test_two_crowded_cells_are_not_compared_spot_by_spot(spark, monkeypatch, slant, bridges):
+    # Two slanting streets 25.05 m apart, whose bounding boxes are much closer than that.
+    streets = [(n / 150 - 10, across) for n in range(3000) for across in (0, 25.05)]
+    cos, sin = math.cos(math.radians(slant)), math.sin(math.radians(slant))
+    spots = [
+        (8.5 + along * cos + across * sin, 8.5 - along * sin + across * cos)
+        for along, across in streets + [(0.6, 0.07)] * bridges
+    ]
+    rows = [(n, 1, at(0), *(math.degrees(v / 6378137) for v in xy)) for n, xy in enumerate(spots)]
+    ddl = "id bigint, user_id bigint, ts timestamp_ntz, longitude double, latitude double"
+
+    compared, judge = [], places._judged
+
+    def counting(pairs, radius):
+        compared.append(pairs.count())
+        return judge(pairs, radius)
+
+    monkeypatch.setattr(places, "_judged", counting)
+    assert places.frequent_places(frame(spark, ddl, rows)).count() == 2 - bridges
+    assert len(compared) > 1 and sum(compared) < 10 * len(spots)
 
 
 def test_an_edge_of_a_large_overlap_meets_few_others(spark):
