@@ -61,7 +61,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts have no ids, and repeated rows are each encoded.
     """
     vocabulary = bpe.BpeVocabulary.from_file(tokenizer_path(BPE_FILE))
-    return bpe.encode(docs, vocabulary, with_decoded=True).selectExpr(
+    # The other stages use the same workers, so no remembered words are left in them.
+    return bpe.encode(docs, vocabulary, with_decoded=True, keep_words=False).selectExpr(
         "doc_id",
         "CAST(size(ids) AS BIGINT) AS n_tokens",
         "ids",

@@ -72,10 +72,14 @@ class BpeVocabulary:
         return cls(tokens, merge_rows, special_ids, word_end, decoder is not None, rules)
 
 
-def encode(docs: DataFrame, vocabulary: BpeVocabulary, with_decoded: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: BpeVocabulary, with_decoded: bool = False, keep_words: bool = True
+) -> DataFrame:
     """Each row's token ``ids``; ``with_decoded`` adds their ``decoded`` text in the same pass.
 
-    Special tokens are recognised where the text spells them, and none is added.
+    Special tokens are recognised where the text spells them, and none is added. With
+    ``keep_words``, workers remember encoded words from task to task, which is faster but takes
+    more memory; the results are the same.
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. Each row
     is encoded by itself, so ids may be null or tie and rows may repeat. Other columns are ignored,
@@ -86,9 +90,10 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, with_decoded: bool = Fals
     per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not per_worker.value:
-            per_worker.value.extend([_Encoder(vocabulary), _Decoder(vocabulary)])
-        encoder, decoder = per_worker.value
+        coders = per_worker.value if keep_words else []
+        if not coders:
+            coders.extend([_Encoder(vocabulary), _Decoder(vocabulary)])
+        encoder, decoder = coders
         for chunk, texts in text_chunks(batches, 1 << 21):
             ids = encoder.encode(texts)
             decoded = {"decoded": decoder.decode(ids)} if with_decoded else {}
