@@ -14,6 +14,7 @@ from dwellmap.llm.line_dedup import drop_template_lines
 from dwellmap.llm.minhash import MinHashRules
 from dwellmap.llm.near_dedup import near_duplicates
 from dwellmap.llm.quality import resample_by_labels
+from dwellmap.llm.search import SearchIndex
 from dwellmap.llm.span_dedup import remove_repeated_spans
 from dwellmap.llm.suffix_dedup import remove_repeated_bytes
 from dwellmap.llm.tables import BENCHMARK, DOCUMENTS, LABELS
@@ -113,3 +114,9 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         "CAST(size(removed) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    index = SearchIndex.build(load(spark, folder, DOCUMENTS))
+    return index.search(load(spark, folder, BENCHMARK), limit=20)

@@ -36,3 +36,32 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), uses AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM uses WHERE NOT is_item GROUP BY ALL
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM postings
+), normalisers AS (
+    SELECT doc_id, 75 + 25 * sum(tf) * docs // terms AS m
+    FROM postings, totals GROUP BY doc_id, docs, terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term, docs
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m))) AS score
+    FROM uses JOIN weights USING (term) JOIN postings USING (term) JOIN normalisers USING (doc_id)
+    WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

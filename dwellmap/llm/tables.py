@@ -7,3 +7,4 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")

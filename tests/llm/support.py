@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
@@ -16,7 +18,8 @@ Row = tuple[int | None, str | None]
 SYLLABLES = "ka lo mi ne ru sa ti vo bé ßu ño dra plen".split()
 # Names that the operators use for columns of their own.
 CLASHING = """row_key size start end digest kept score node component tokens ids lines number leaf
-    label document id_or_zero copies anchor seed item_id coverage ranges _lane a.b""".split()
+    label document id_or_zero copies anchor seed item_id coverage ranges _lane a.b term whole code
+    shard block rank position fault shape""".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:
@@ -92,3 +95,16 @@ def tally(result: DataFrame, *columns: str) -> Counter:
 def id_order(doc_id: int | None) -> tuple[bool, int]:
     """A sort key with null ids last."""
     return doc_id is None, doc_id or 0
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plan of every result that the block writes, intermediate ones included."""
+    plans, set_up = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        set_up(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield plans

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, data_folder
 EXPECTED = {
     queries.exact_copies: queries_sql.EXACT_COPIES_SQL,
     queries.near_copies: queries_sql.NEAR_COPIES_SQL,
+    queries.benchmark_search: queries_sql.BENCHMARK_SEARCH_SQL,
 }
 
 
@@ -17,7 +18,8 @@ EXPECTED = {
 def test_a_query_equals_its_sql(spark, query):
     folder = data_folder("sf0.01")
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         assert_same_rows(query(spark, folder), connection.sql(EXPECTED[query]).to_arrow_table())
 
 
