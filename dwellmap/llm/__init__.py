@@ -4,8 +4,8 @@ Every operator reads ``doc_id`` and ``text`` from a DataFrame of documents and i
 columns, whatever they are called. A null text counts as empty. The result has one row per input
 row, repeated rows included, and so none for an empty table. It starts with ``doc_id`` and
 ``row_key``, a hash of id and text that tells rows with a null or repeated id apart;
-``frames.keep_documents`` turns such a result back into documents. Only ``search``, which returns
-hits, and ``conversation_repair``, which reads turns, differ from this.
+``frames.keep_documents`` and ``frames.drop_documents`` turn such a result back into documents. Only
+``search``, which returns hits, and ``conversation_repair``, which reads turns, differ from this.
 """
 
 import sys

@@ -21,6 +21,7 @@ _HASH = f"xxhash64({_ID}, {_TEXT})"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_LANE = 256
 _MOST_SALTED_GROUPS = 10_000
+_SCREEN_WORD_BITS, _SCREEN_PROBES = 21, 4
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -41,30 +42,51 @@ def join_rows(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFr
     return join_null_safe(rows, findings.hint("merge"), ROW_KEY, how)
 
 
+def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, unshuffled, into those whose hash ``key`` may be among ``wanted`` and the rest.
+
+    ``key`` is SQL, and ``wanted`` has one column. What is broadcast is a Bloom filter of two million
+    words at most. Beyond some twenty million keys it lets ever more rows pass, but never too few.
+    """
+
+    def slot(value: str) -> list[str]:
+        probes = (f"shiftleft(1L, int({value} >> {6 * n} & 63))" for n in range(_SCREEN_PROBES))
+        return [f"{value} >> {64 - _SCREEN_WORD_BITS} AS word", f"{' | '.join(probes)} AS bits"]
+
+    slots = wanted.toDF("key").selectExpr(*slot("key"))
+    words = F.broadcast(slots.groupBy("word").agg(F.expr("bit_or(bits) AS set_bits")))
+    keyed = rows.selectExpr("struct(*) AS whole", f"{key} AS key").selectExpr("whole", *slot("key"))
+    probed, passes = keyed.join(words, "word", "left"), F.expr("(set_bits & bits) <=> bits")
+    return probed.where(passes).select("whole.*"), probed.where(~passes).select("whole.*")
+
+
+def screen_documents(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that the rows of the result ``found`` may describe, and the others."""
+    return screen(docs, _HASH, found.select("row_key"))
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the rows of the result ``kept`` describe.
 
     With ``once``, only one of several rows with the same id and text is returned.
     """
-    keys = ["id_or_zero", "row_key"]
-    packed = docs.selectExpr(
-        "struct(*) AS document", f"coalesce({_ID}, 0) AS id_or_zero", f"{_HASH} AS row_key"
-    )
-    if once:
-        packed = packed.dropDuplicates(keys)
-    wanted = kept.selectExpr("coalesce(doc_id, 0) AS id_or_zero", "row_key")
-    return packed.join(wanted.hint("merge"), keys, "left_semi").select("document.*")
+    return _match_documents(docs, kept, "left_semi", once)
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The converse of ``keep_documents``, which shuffles few documents besides the dropped ones."""
+    dropped = settle(dropped.select(*ROW_KEY))
+    doubtful, clear = screen_documents(docs, dropped)
+    return clear.union(_match_documents(doubtful, dropped, "left_anti"))
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` on shared storage, and have Spark release the shuffles behind them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES_SETTING)
-    settings.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES_SETTING, before)
+    """Materialize ``rows`` on shared storage.
+
+    From then on the session releases the shuffle files of each query as soon as it has ended.
+    """
+    rows.sparkSession.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    return materialize(rows)
 
 
 def join_groups(
@@ -104,3 +126,14 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFram
     # Thinning first keeps the labels from all meeting in the task that takes the lowest draws.
     likely = labels.where(draw < (2 * limit + 100) / max(labels.count(), 1))
     return texts.join(F.broadcast(likely.orderBy(draw, "doc_id").limit(limit)), "doc_id")
+
+
+def _match_documents(docs: DataFrame, found: DataFrame, how: str, once: bool = False) -> DataFrame:
+    keys = ["id_or_zero", "row_key"]
+    packed = docs.selectExpr(
+        "struct(*) AS document", f"coalesce({_ID}, 0) AS id_or_zero", f"{_HASH} AS row_key"
+    )
+    if once:
+        packed = packed.dropDuplicates(keys)
+    named = found.selectExpr("coalesce(doc_id, 0) AS id_or_zero", "row_key")
+    return packed.join(named.hint("merge"), keys, how).select("document.*")

@@ -20,6 +20,8 @@ SYLLABLES = "ka lo mi ne ru sa ti vo bé ßu ño dra plen".split()
 CLASHING = """row_key size start end digest kept score node component tokens ids lines number leaf
     label document id_or_zero copies anchor seed item_id coverage ranges _lane a.b term whole code
     shard block rank position fault shape""".split()
+# The Thue-Morse word and its complement, which every polynomial hash modulo 2 ** 64 confuses.
+HASH_TWINS = ["".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba")]
 
 
 def words(rng: random.Random, count: int) -> list[str]:
@@ -33,6 +35,12 @@ def prose(rng: random.Random, sentences: int) -> str:
     return "".join(text + rng.choice([". ", ". ", "? ", ".\n"]) for text in made).strip()
 
 
+def unspaced(rng: random.Random, sentences: int) -> str:
+    """Random sentences of Chinese characters."""
+    signs = [chr(code) for code in range(0x4E00, 0x5600)]
+    return "".join("".join(rng.choices(signs, k=12)) + "。" for _ in range(sentences))
+
+
 def edited(rng: random.Random, text: str, edits: int) -> str:
     """The text with some of its words replaced."""
     parts = text.split(" ")

@@ -2,7 +2,15 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from dwellmap.llm.frames import join_groups, known_labels, labelled_sample
+from dwellmap.llm.frames import (
+    drop_documents,
+    join_groups,
+    keep_documents,
+    keyed_texts,
+    known_labels,
+    labelled_sample,
+    screen,
+)
 from tests.llm.support import tally
 from tests.support import frame
 
@@ -20,6 +28,21 @@ def test_a_group_with_a_third_of_the_rows_is_joined_whole_and_in_several_tasks(s
     assert sum(shares) == 2000 and len(shares) >= 3 and min(shares) > 400
 
 
+def test_the_screen_passes_every_wanted_key_and_few_others_without_a_shuffle(spark):
+    wanted = spark.range(0, 300_000, 3).select(F.xxhash64("id"))
+    passed, others = screen(spark.range(300_000), "xxhash64(id)", wanted)
+    assert others.where("id % 3 = 0").isEmpty() and 199_990 < others.count() <= 200_000
+    assert passed.count() + others.count() == 300_000
+    plan = passed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_dropping_and_keeping_part_odd_rows_exactly(docs):
+    found = keyed_texts(docs).where("length(text) % 2 = 0")
+    kept, left = tally(keep_documents(docs, found), "*"), tally(drop_documents(docs, found), "*")
+    assert kept + left == tally(docs, "*") and kept.total() == found.count()
+
+
 def test_null_labels_are_unknown_and_one_wins_a_conflict(spark):
     given = [(1, 0), (1, 1), (2, None), (None, 1), (3, 0), (3, 0)]
     labels = known_labels(frame(spark, "doc_id bigint, toxic int", given), "toxic")
