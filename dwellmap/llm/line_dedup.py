@@ -27,7 +27,7 @@ class TemplateRules:
     its token count and its ``leading_tokens`` first tokens. A token's support is the number of the
     leaf's lines that have it in the same place. The best supported ``constant_share`` of a line's
     tokens are constant, and so is any token with over half the least support among those; the
-    others are variable. A template recurs if ``min_documents`` documents have it.
+    others are variable. A template recurs if ``min_documents`` different texts have it.
     """
 
     leading_tokens: int = 2
@@ -41,9 +41,9 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 
     Lines end at a line feed, and tokens at spaces, tabs and carriage returns. Blank lines stay.
 
-    A null or empty text is one blank line, and long texts and lines are read whole. Ids only tell
-    documents apart, so they may be null or tie. Rows with the same id and text are one document,
-    and get the same result. Other columns are ignored, and no rows give no rows.
+    A null or empty text is one blank line, and long texts and lines are read whole. Texts that
+    differ only in spacing count as one, so copies and repeated rows don't erase each other, and ids
+    may be null or tie. Other columns are ignored, and no rows give no rows.
     """
     numbers = F.expr("collect_set(number) AS numbers")
     dropped = settle(template_lines(docs, rules).groupBy(*ROW_KEY).agg(numbers))
@@ -64,16 +64,16 @@ def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     lines = settle(_masked_lines(_lines_in_shared_leaves(keyed_texts(docs), rules), rules))
     shapes = settle(lines.groupBy("leaf", "shape", "tokens").agg(F.expr("count(*) AS size")))
     templates = settle(_generalised(shapes, rules).withColumn("kind", F.xxhash64("template")))
-    uses = join_groups(lines.drop("tokens"), templates.drop("template"), ["leaf", "shape"])
-    documents = uses.select("leaf", "kind", *ROW_KEY).distinct().groupBy("leaf", "kind").count()
+    uses = join_groups(lines.select("leaf", "shape", "content"), templates, ["leaf", "shape"])
+    documents = uses.select("leaf", "kind", "content").distinct().groupBy("leaf", "kind").count()
     recurring = documents.where(f"count >= {rules.min_documents}")
     boilerplate = settle(templates.join(recurring.hint("rebalance"), ["leaf", "kind"], "left_semi"))
-    found = join_groups(lines.drop("tokens"), boilerplate, ["leaf", "shape"])
+    found = join_groups(lines.drop("tokens", "content"), boilerplate, ["leaf", "shape"])
     return found.select(*ROW_KEY, "number", "template")
 
 
 def _lines_in_shared_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines whose leaf is full enough for a template to recur.
+    """The lines whose leaf is full enough for a template to recur, with their text's ``content``.
 
     Most lines of prose are alone in their leaf. They only travel as a hash.
     """
@@ -90,7 +90,11 @@ def _lines_in_shared_leaves(texts: DataFrame, rules: TemplateRules) -> DataFrame
         _lines(),
         lambda lines: F.transform("wanted", lambda at: at.withField("line", lines[at["number"]])),
     )
-    return join_rows(texts, wanted, "inner").select(*ROW_KEY, F.inline(picked)).distinct()
+    solid = F.col("text")
+    for blank in " \t\r\n":
+        solid = F.replace(solid, F.lit(blank))
+    owners = join_rows(texts, wanted, "inner").withColumn("content", F.xxhash64(solid))
+    return owners.select(*ROW_KEY, "content", F.inline(picked)).distinct()
 
 
 def _masked_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -102,7 +106,8 @@ def _masked_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         lines.withColumn("plain", _tokens(F.col("line")))
         .withColumn("masked", _masked(plain, rules))
         .withColumn("tokens", F.when(has_constant, masked).otherwise(plain))
-        .select(*ROW_KEY, "number", "leaf", F.xxhash64("tokens").alias("shape"), "tokens")
+        .withColumn("shape", F.xxhash64("tokens"))
+        .select(*ROW_KEY, "content", "number", "leaf", "shape", "tokens")
     )
 
 
@@ -115,8 +120,10 @@ def _generalised(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     supports = fields.groupBy("field").agg(
         F.expr("sum(lines) AS support"), F.expr("count(*) AS size")
     )
+    # Most fields of prose belong to one shape, whose own lines are then all their support.
     per_shape = (
-        join_groups(fields.drop("lines"), settle(supports), ["field"])
+        join_groups(fields, settle(supports.where("size > 1")), ["field"], "left")
+        .withColumn("support", F.coalesce("support", "lines"))
         .groupBy("leaf", "shape")
         .agg(F.expr("sort_array(collect_list(struct(place, support))).support AS supports"))
     )

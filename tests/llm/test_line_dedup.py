@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from dwellmap.llm.line_dedup import WILDCARD, drop_template_lines, template_lines
-from tests.llm.support import documents, prose, tally, words
+from tests.llm.support import documents, prose, recorded_plans, tally, words
 
 
 def brute_force(rows) -> Counter:
@@ -20,12 +20,13 @@ def brute_force(rows) -> Counter:
                 lines[row, number] = [(leaf, place, token) for place, token in enumerate(tokens)]
                 support.update(lines[row, number])
 
+    contents = {text or "": re.sub("[ \t\r\n]", "", text or "") for _, text in rows}
     templates, users = {}, defaultdict(set)
     for (row, number), fields in lines.items():
         least = sorted(map(support.get, fields))[-math.ceil(7 * len(fields) / 10)]
         tokens = (field[2] if 2 * support[field] > least else WILDCARD for field in fields)
         templates[row, number] = fields[0][0], *tokens
-        users[templates[row, number]].add(row)
+        users[templates[row, number]].add(contents[row[1]])
 
     results = Counter()
     for doc_id, text in rows:
@@ -55,10 +56,17 @@ def test_odd_rows_lose_the_same_lines_as_by_brute_force(spark, rows, pages):
     assert tally(found, "doc_id", "n_lines", "n_dropped", "text") == brute_force(rows + pages)
 
 
-def test_variable_fields_are_generalised_without_any_python_in_the_plans(spark, pages, monkeypatch):
+def test_copies_of_a_text_do_not_erase_each_other(spark):
+    text = prose(random.Random(5), 12)
+    found = drop_template_lines(documents(spark, [(n, text + " " * n) for n in range(9)]))
+    assert tally(found, "n_dropped") == {(0,): 9}
+
+
+def test_variable_fields_are_generalised_without_any_python_in_the_plans(spark, pages):
     docs = documents(spark, pages)
-    for method in ("mapInArrow", "mapInPandas", "rdd"):
-        monkeypatch.setattr(type(docs), method, None)
+    with recorded_plans() as plans:
+        drop_template_lines(docs).write.format("noop").mode("append").save()
+    assert len(plans) > 5 and not any(re.search("Python|Arrow|Pandas", plan) for plan in plans)
     assert tally(template_lines(docs), "template") == {
         ("Posted by <*> in the news section",): 7,
         ("<*> people liked this",): 7,
