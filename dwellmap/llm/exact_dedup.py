@@ -2,7 +2,7 @@
 
 A batch groups its own copies by digest. Each earlier batch is an immutable snapshot, whose binary
 fuse filters screen the batch's distinct digests. Only the positives are joined with the snapshot's
-texts and compared byte by byte.
+buckets, and only their texts are fetched, shuffled and compared byte by byte.
 """
 
 from __future__ import annotations
@@ -17,28 +17,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.llm.frames import ROW_KEY, join_groups, keep_documents, keyed_texts, settle
+from dwellmap.llm.frames import (
+    ROW_KEY,
+    join_groups,
+    keep_documents,
+    keyed_texts,
+    screen,
+    screen_documents,
+    settle,
+)
 from dwellmap.llm.fuse_filter import FuseFilter
 from dwellmap.primitives.relational import stack
 from dwellmap.session import shuffle_partitions
 
 # Every run of ASCII white space other than a single space, which needs no replacing.
 _ODD_SPACING = r"[\x09-\x0D][\x20\x09-\x0D]*+|\x20[\x20\x09-\x0D]++"
+_ENTRIES_DDL = "digest string, keep_id bigint, text string, shard bigint"
 _FILTERS_DDL = "shard bigint, seed int, segment_length int, slots binary"
 _KEYS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The distinct texts that one batch added to a corpus, and a filter per shard of digests."""
+    """The distinct texts that one batch added to a corpus, and a filter per shard of digests.
+
+    Until it is saved, its ``entries`` have no texts, but name rows of the batch's ``documents``.
+    """
 
     entries: DataFrame
     filters: DataFrame
     shards: int
+    documents: DataFrame | None = None
 
     def save(self, folder: str) -> None:
-        """Write the snapshot to a new folder, for later batches to be checked against."""
-        self.entries.write.parquet(f"{folder}/entries")
+        """Write the snapshot to a new folder, a bucket per shard, for later batches to check."""
+        entries = self._with_texts(self.entries).withColumn("shard", _filter_keys(self.shards)[1])
+        in_buckets = entries.hint("rebalance", "shard").sortWithinPartitions("shard", "digest")
+        in_buckets.write.partitionBy("shard").parquet(f"{folder}/entries")
         self.filters.withColumn("shards", F.lit(self.shards)).write.parquet(f"{folder}/filters")
 
     @classmethod
@@ -46,7 +61,8 @@ class Snapshot:
         """A snapshot that ``save`` wrote."""
         filters = spark.read.parquet(f"{folder}/filters")
         shards = filters.agg(F.max("shards")).first()[0] or 1
-        return cls(spark.read.parquet(f"{folder}/entries"), filters.drop("shards"), shards)
+        entries = spark.read.schema(_ENTRIES_DDL).parquet(f"{folder}/entries")
+        return cls(entries, filters.drop("shards"), shards)
 
     def screen(self, digests: DataFrame) -> DataFrame:
         """Those of some distinct digests that the snapshot may hold.
@@ -62,18 +78,31 @@ class Snapshot:
         paired = probes.groupBy("shard", "lane").cogroup(filters.groupBy("shard", "lane"))
         return paired.applyInArrow(_positives, "digest string")
 
+    def holding(self, digests: DataFrame) -> DataFrame:
+        """The entries of some digests, with their texts. Few other entries are shuffled."""
+        entries, (key, shard) = self.entries, _filter_keys(self.shards)
+        if self.documents is None:
+            buckets = [row.shard for row in digests.select(shard).distinct().collect()]
+            entries = entries.where(F.col("shard").isin(buckets))
+        likely, _ = screen(entries, "xxhash64(digest)", digests.select(key))
+        return self._with_texts(likely.join(digests, "digest"))
+
+    def _with_texts(self, entries: DataFrame) -> DataFrame:
+        return entries if self.documents is None else _fetch_texts(entries, self.documents)
+
 
 class Batch:
     """New documents, checked against each other and against the snapshots of earlier batches."""
 
     def __init__(self, docs: DataFrame, snapshots: Sequence[Snapshot] = ()) -> None:
-        texts = keyed_texts(docs).withColumn("text", F.regexp_replace("text", _ODD_SPACING, " "))
-        texts = texts.withColumn("digest", F.sha2("text", 256))
-        self.members = settle(texts.drop("text"))
-        self._contents = texts.groupBy("digest").agg(F.expr("min(text) AS text"))
-
+        self._docs = docs
+        digested = _evenly_spaced(docs).withColumn("digest", F.sha2("text", 256))
+        self.members = settle(digested.drop("text"))
         groups = self.members.groupBy("digest").agg(
-            F.expr("min(doc_id) AS keep_id"), F.expr("count(*) AS size"), F.expr("true AS is_new")
+            F.expr("min(doc_id) AS keep_id"),
+            F.expr("min(row_key) AS example"),
+            F.expr("count(*) AS size"),
+            F.expr("true AS is_new"),
         )
         self.groups = settle(groups)
         for snapshot in snapshots:
@@ -85,19 +114,19 @@ class Batch:
 
     def seal(self) -> Snapshot:
         """The snapshot of the texts that no earlier one holds."""
-        added = self.groups.where("is_new").select("digest", "keep_id")
+        added = self.groups.where("is_new").select("digest", "keep_id", "example")
         spark = added.sparkSession
         shards = max(shuffle_partitions(spark), math.ceil(added.count() / _KEYS_PER_TASK))
         keys = added.select(*_filter_keys(shards))
         filters = settle(keys.groupBy("shard").applyInArrow(_build_filter, _FILTERS_DDL))
-        return Snapshot(self._contents.join(added, "digest"), filters, shards)
+        return Snapshot(added, filters, shards, self._docs)
 
     def _checked_against(self, snapshot: Snapshot) -> DataFrame:
         positives = settle(snapshot.screen(self.groups.where("is_new")))
-        held = snapshot.entries.selectExpr("digest", "keep_id AS held_id", "text AS held_text")
+        held = snapshot.holding(positives)
         confirmed = (
-            self._contents.join(positives.hint("merge"), "digest")
-            .join(held, "digest")
+            _fetch_texts(self.groups.join(positives, "digest"), self._docs)
+            .join(held.selectExpr("digest", "keep_id AS held_id", "text AS held_text"), "digest")
             # As an equality, the texts would become join keys and be shuffled once more.
             .where("text BETWEEN held_text AND held_text")
             .selectExpr("digest", "held_id", "true AS is_held")
@@ -105,6 +134,7 @@ class Batch:
         return self.groups.join(confirmed, "digest", "left").selectExpr(
             "digest",
             "IF(is_held, held_id, keep_id) AS keep_id",
+            "example",
             "size",
             "is_new AND is_held IS NULL AS is_new",
         )
@@ -134,9 +164,24 @@ def exact_duplicates(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 def drop_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """Exactly one whole row of ``docs`` for each text that ``exact_duplicates`` tells apart."""
-    kept = exact_duplicates(docs, batches).where("kept")
+    decided = settle(exact_duplicates(docs, batches))
+    kept = decided.where("kept")
     chosen = kept.groupBy("text_sha256", "doc_id").agg(F.expr("min(row_key) AS row_key"))
-    return keep_documents(docs, chosen, once=True)
+    doubtful, unique = screen_documents(docs, decided.where("group_size > 1"))
+    return unique.union(keep_documents(doubtful, chosen, once=True))
+
+
+def _evenly_spaced(docs: DataFrame) -> DataFrame:
+    return keyed_texts(docs).withColumn("text", F.regexp_replace("text", _ODD_SPACING, " "))
+
+
+def _fetch_texts(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each group's ``digest`` and ``keep_id``, with the ``text`` of the row that is its example."""
+    wanted = settle(groups.selectExpr("digest", "keep_id", "example AS row_key"))
+    texts = _evenly_spaced(screen_documents(docs, wanted)[0])
+    # Each task leaves one text per digest, so a row that is repeated a lot isn't shuffled a lot.
+    distinct = texts.groupBy(F.sha2("text", 256).alias("digest")).agg(F.expr("min(text) AS text"))
+    return wanted.drop("row_key").join(distinct.hint("merge"), "digest")
 
 
 def _in_order_of_ids(docs: DataFrame, batches: int) -> list[DataFrame]:
