@@ -22,17 +22,19 @@ def contains_point(patch: str, x: str, y: str) -> str:
     return f"({_encloses(patch, x, y)} AND NOT {_on_border(patch, x, y)})"
 
 
-def covers_arc(patch: str, arc: str) -> str:
-    """Whether an arc of an oriented outline, in the patch's window, stays within its polygon.
+def covers_arc(patch: str, arc: str, window: Box) -> str:
+    """Whether an arc of an oriented outline stays within the patch's polygon, inside its window.
 
-    The arc must start inside or on the border, and may not leave where it meets the border. Edges
-    that both outlines have, as neighbours mostly do, are set aside first; the ``rest`` of the
-    border is what the arc could leave through.
+    If the arc starts there, it must start inside or on the border. And it may not leave where it
+    meets the border. An arc is thus covered if that holds in each of some windows that together
+    hold it. Edges that both outlines have, as neighbours mostly do, are set aside first; the
+    ``rest`` of the border is what the arc could leave through.
     """
     start = (f"{arc}[0].x", f"{arc}[0].y")
-    starts_inside = f"{_encloses(patch, *start)} OR {_on_border(patch, *start)}"
+    starts_inside = f"""NOT {window.holds(Box.at(*start))}
+        OR {_encloses(patch, *start)} OR {_on_border(patch, *start)}"""
     never_leaves = f"""forall(own, e -> size({_edges_near("e", "rest")}) = 0
-        OR array_contains({patch}.edges, e) OR {_covers_edge(patch, "e")})"""
+        OR array_contains({patch}.edges, e) OR {_covers_edge(patch, "e", window)})"""
     is_near = Box.around("g").meets(Box.of("reach"))
     rest = let(
         "reach",
@@ -54,23 +56,42 @@ def surrounds_hole(patch: str, rings: str) -> str:
     return let("holes", holes, f"size(holes) > 0 AND {has_inside}")
 
 
-def _covers_edge(patch: str, e: str) -> str:
-    """Whether an edge stays within the patch's polygon.
+def _covers_edge(patch: str, e: str, window: Box) -> str:
+    """Whether an edge doesn't leave the patch's polygon inside the window.
 
-    It may cross no edge of the border. Between the points where it touches the border, each piece
-    must then be inside, or run along the border with both interiors on the same side.
+    It may cross no edge of the border, and must head inwards from each point where it touches one.
     """
-    same_way = f"(b.x2 - b.x1) * ({e}.x2 - {e}.x1) + (b.y2 - b.y1) * ({e}.y2 - {e}.y1) > 0D"
-    along_border = f"get(transform({_edges_along('piece', 'met')}, b -> {same_way}), 0)"
-    is_covered = f"coalesce({along_border}, {_encloses_middle(patch, 'piece')})"
+    vertices = f"transform(met, t -> {record(x='t.x1', y='t.y1')})"
+    is_passed = f"""{on_edge(e, "v.x", "v.y")} AND (v.x != {e}.x2 OR v.y != {e}.y2)
+        AND {window.holds(Box.at("v.x", "v.y"))}"""
+    stops = f"array_union({vertices}, array({record(x=f'{e}.x1', y=f'{e}.y1')}))"
     return let(
         "met",
         _edges_near(e, f"{patch}.edges"),
         f"""NOT exists(met, m -> {_cross(e, "m")})
-        AND forall({_pieces(e, "met")}, piece -> {is_covered})""",
+        AND forall({stops}, v -> NOT ({is_passed}) OR {_heads_inwards(e, "v", "met")})""",
     )
 
 
+def _heads_inwards(e: str, v: str, border: str) -> str:
+    """Whether an edge goes on from a point of it into the polygon, or forwards along its border.
+
+    Seen from a point on the border, the interior begins counterclockwise of each border edge that
+    leaves the point, and ends at one that arrives. So the first edge clockwise has to be a leaving
+    one. Whether an angle is zero, or to which side it opens, rests on signs alone.
+    """
+    is_in_line = " AND ".join(f"{side(e, f'b.x{end}', f'b.y{end}')} = 0D" for end in (1, 2))
+    across = f"IF({is_in_line}, 0D, {side('b', f'{e}.x2', f'{e}.y2')})"
+    along = f"(b.x2 - b.x1) * ({e}.x2 - {e}.x1) + (b.y2 - b.y1) * ({e}.y2 - {e}.y1)"
+    # An edge gives a ray forwards unless it ends in the point, and one back unless it starts there.
+    ways = f"""CASE WHEN b.x1 = {v}.x AND b.y1 = {v}.y THEN array(1D)
+        WHEN b.x2 = {v}.x AND b.y2 = {v}.y THEN array(-1D) ELSE array(1D, -1D) END"""
+    ray = let("turn", f"atan2(way * {across}, way * ({along}))", "(turn < 0D, turn, way > 0D)")
+    rays = f"""flatten(transform(filter({border}, b -> {on_edge("b", f"{v}.x", f"{v}.y")}),
+        b -> transform({ways}, way -> {ray})))"""
+    return f"(array_min({rays}).col3 IS NOT FALSE)"
+
+
 def _runs_through(e: str, patch: str) -> str:
     """Whether part of an edge that crosses no edge of the patch is strictly inside its polygon."""
     is_off_border = f"size({_edges_along('piece', f'{patch}.edges')}) = 0"

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from dwellmap.functions.sql_text import record
+from dwellmap.functions.sql_text import let, record
 
 
 class Box(NamedTuple):
@@ -49,6 +49,10 @@ class Box(NamedTuple):
         west, south, east, north = self
         return Box(f"min({west})", f"min({south})", f"max({east})", f"max({north})")
 
+    def longer_side(self) -> str:
+        """The box's width or height, whichever is greater."""
+        return f"greatest({self.max_x} - {self.min_x}, {self.max_y} - {self.min_y})"
+
     def meets(self, other: Box) -> str:
         """Whether the two boxes share a point."""
         return f"""({self.min_x} <= {other.max_x} AND {other.min_x} <= {self.max_x}
@@ -119,6 +123,44 @@ def arcs(rings: str, most_edges: int) -> str:
     return f"flatten(transform({rings}, loop -> transform({starts}, start -> {arc})))"
 
 
+def boxes_along(start: str, end: str, metres: str) -> str:
+    """Boxes of at most about that size which together hold the line between two vertices.
+
+    They overlap by a millimetre against rounding, but none reaches beyond the line's own bounds.
+    """
+    longer = f"greatest(abs({end}.x - {start}.x), abs({end}.y - {start}.y))"
+    lows, highs = [], []
+    for a, b in ((f"{start}.{axis}", f"{end}.{axis}") for axis in "xy"):
+        stops = ", ".join(f"{a} + ({b} - {a}) * {n} / steps" for n in ("(step - 1)", "step"))
+        lows.append(f"greatest(least({stops}) - 0.001D, least({a}, {b}))")
+        highs.append(f"least(greatest({stops}) + 0.001D, greatest({a}, {b}))")
+    boxes = f"transform(sequence(1, steps), step -> {Box(*lows, *highs).as_struct()})"
+    return let("steps", f"greatest(ceil({longer} / {metres}), 1)", boxes)
+
+
+def clipped(rings: str, axis: str, low: str, high: str) -> str:
+    """What is left of the rings between two values of ``x`` or ``y``.
+
+    Each ring keeps its inner vertices and gains those where it crosses a limit (Sutherland and
+    Hodgman, "Reentrant Polygon Clipping", 1974). Parts that fall apart stay joined along the limit.
+    """
+    other = "y" if axis == "x" else "x"
+
+    def crossing(limit: str) -> str:
+        start, end = f"loop[k].{axis}", f"w.{axis}"
+        shift = f"(w.{other} - loop[k].{other}) * try_divide({limit} - {start}, {end} - {start})"
+        vertex = {axis: limit, other: f"loop[k].{other} + {shift}"}
+        is_crossed = f"least({start}, {end}) < {limit} AND {limit} < greatest({start}, {end})"
+        return f"IF({is_crossed}, {record(x=vertex['x'], y=vertex['y'])}, NULL)"
+
+    rises, is_inside = f"loop[k].{axis} < w.{axis}", f"{low} <= w.{axis} AND w.{axis} <= {high}"
+    first, second = f"IF({rises}, {low}, {high})", f"IF({rises}, {high}, {low})"
+    stops = f"array({crossing(first)}, {crossing(second)}, IF({is_inside}, w, NULL))"
+    path = f"array_compact(flatten(transform(slice(loop, 2, size(loop)), (w, k) -> {stops})))"
+    paths = f"filter(transform({rings}, loop -> {path}), path -> size(path) > 2)"
+    return f"transform({paths}, path -> array_append(path, path[0]))"
+
+
 def side(e: str, x: str, y: str) -> str:
     """Positive if the point is left of the edge's line, negative if right, and zero on it."""
     return f"(({e}.x2 - {e}.x1) * ({y} - {e}.y1) - ({e}.y2 - {e}.y1) * ({x} - {e}.x1))"

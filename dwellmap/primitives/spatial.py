@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import containment, geometry
 from dwellmap.functions.geometry import Box
-from dwellmap.functions.sql_text import record
+from dwellmap.functions.sql_text import let, record
 from dwellmap.primitives import grid
 from dwellmap.primitives.scratch import materialize
 
 _WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
-_ARC_EDGES = 32
+_ARC_EDGES, _ARC_METRES = 32, 2048
+_STEP_METRES, _STEPS_ACROSS = 256, 32
 _REGION_METRES = 2048
 
 
@@ -56,8 +57,9 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
     must also pass the SQL ``condition``, which is checked before the geometry.
 
     An inner outline is cut into short arcs, each of which meets only the outer edges in its own
-    window. So the work is about linear in the edges, and a large pair spreads over many tasks.
-    The outline as a whole meets just one edge of each hole, to see whether it surrounds any.
+    window, and long edges are walked through many small windows. So the work is about linear in the
+    edges, and a large pair spreads over many tasks. The outline as a whole meets just one edge of
+    each hole, to see whether it surrounds any.
     """
     window = ["_key", "_window", "_inner_box", "_is_arc"]
     windows = _arcs(inner.select("rings")).select(*window).distinct()
@@ -66,9 +68,9 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
     has_hole = containment.surrounds_hole("_patch", "rings")
     # The rows that tell: arcs that are covered, and whole outlines that surround a hole.
     is_telling = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
-        WHEN size(_patch.edges) = 0 THEN _patch.odd
+        WHEN size(_patch.edges) = 0 THEN _patch.odd AND _is_arc
         WHEN _inner_shape = _shape THEN _is_arc
-        WHEN _is_arc AND NOT {containment.covers_arc("_patch", "_arc")} THEN false
+        WHEN _is_arc AND NOT {containment.covers_arc("_patch", "_arc", _WINDOW)} THEN false
         WHEN rings IS NULL THEN true
         ELSE _is_arc != ({has_hole}) END"""
     kept = [name for name in inner.columns + outer.columns if name != "rings"]
@@ -129,17 +131,23 @@ def in_regions_of(rows: DataFrame, x: str, y: str, boxes: DataFrame, box: str) -
 
     When those squares are few enough for Spark to broadcast, the rows aren't shuffled.
     """
+    is_inside = F.expr(f"{_region_index(x)} = _column AND {_region_index(y)} = _row")
+    return rows.join(materialize(_regions(boxes, box)), is_inside, "left_semi")
 
-    def index(value: str) -> str:
-        return f"floor({value} / {_REGION_METRES}D)"
 
-    west, south, east, north = map(index, Box.of(box))
-    squares = boxes.selectExpr(
-        f"explode(sequence({west}, {east})) AS _column",
-        f"explode(sequence({south}, {north})) AS _row",
-    )
-    is_inside = F.expr(f"{index(x)} = _column AND {index(y)} = _row")
-    return rows.join(materialize(squares.distinct()), is_inside, "left_semi")
+def with_region_test(rows: DataFrame, frames: DataFrame, box: str) -> DataFrame:
+    """Add ``is_in_regions``, which holds at least if a row's ``box`` lies in that of some frame.
+
+    It tells whether two opposite corners lie in squares of two kilometres that frames touch.
+    """
+    own, regions = Box.of(box), _regions(frames, box).hint("merge")
+    tested = rows.withColumn("is_in_regions", F.lit(True))
+    for x, y in ((own.min_x, own.min_y), (own.max_x, own.max_y)):
+        is_inside = F.expr(f"{_region_index(x)} = _column AND {_region_index(y)} = _row")
+        tested = tested.join(regions, is_inside, "left").selectExpr(
+            *rows.columns, "is_in_regions AND _row IS NOT NULL AS is_in_regions"
+        )
+    return tested
 
 
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
@@ -168,6 +176,18 @@ def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
     )
 
 
+def _region_index(value: str) -> str:
+    return f"floor({value} / {_REGION_METRES}D)"
+
+
+def _regions(boxes: DataFrame, box: str) -> DataFrame:
+    west, south, east, north = map(_region_index, Box.of(box))
+    return boxes.selectExpr(
+        f"explode(sequence({west}, {east})) AS _column",
+        f"explode(sequence({south}, {north})) AS _row",
+    ).distinct()
+
+
 def _point_cells(points: DataFrame) -> DataFrame:
     return grid.in_cells(points, Box.at("x", "y"), level="0")
 
@@ -190,24 +210,30 @@ def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
 def _arcs(polygons: DataFrame) -> DataFrame:
     """A row per ``_arc`` of the oriented outlines, with a hash of its ``_window`` as ``_key``.
 
-    An arc's window is its bounding box. The holes that a polygon might surround are sought by the
-    one row that keeps the ``rings``: its only arc, or else a further row, not ``_is_arc``, whose
-    window is the polygon's box.
+    An arc's window is its bounding box. If that is large, each of the arc's edges takes its place,
+    once for every step along it; a country takes longer steps than a town. The holes that a polygon
+    might surround are sought by the one row that keeps the ``rings``: its only arc, or else a
+    further row, not ``_is_arc``, whose window is the polygon's box.
     """
+    metres = f"greatest({Box.of('_inner_box').longer_side()} / {_STEPS_ACROSS}, {_STEP_METRES})"
+    step = record(path="slice(path, k, 2)", box="box")
+    walked = f"""flatten(transform(sequence(1, size(path) - 1), k -> transform(
+        {geometry.boxes_along("path[k - 1]", "path[k]", metres)}, box -> {step})))"""
+    is_short = f"{Box.of('span').longer_side()} <= {_ARC_METRES}"
+    in_windows = f"IF({is_short}, array({record(path='path', box='span')}), {walked})"
+    paths = geometry.arcs(geometry.oriented("rings"), _ARC_EDGES)
+    parts = f"transform({paths}, path -> {let('span', geometry.bounds('array(path)'), in_windows)})"
+
     arc = record(
-        _is_arc="true",
-        _arc="path",
-        rings="IF(_arcs = 1, rings, NULL)",
-        _window=geometry.bounds("array(path)"),
+        _is_arc="true", _arc="part.path", rings="IF(_arcs = 1, rings, NULL)", _window="part.box"
     )
     whole = record(_is_arc="false", _arc="NULL", rings="rings", _window="_inner_box")
-    rows = f"concat(transform(_paths, path -> {arc}), IF(_arcs > 1, array({whole}), array()))"
-    paths = geometry.arcs(geometry.oriented("rings"), _ARC_EDGES)
+    rows = f"concat(transform(_parts, part -> {arc}), IF(_arcs > 1, array({whole}), array()))"
     return (
         with_bounds(polygons, "_inner_box")
-        .selectExpr("*", f"{paths} AS _paths")
-        .selectExpr("*", "size(_paths) AS _arcs")
-        .selectExpr("* EXCEPT (rings, _paths)", f"{rows} AS _all")
+        .selectExpr("*", f"flatten({parts}) AS _parts")
+        .selectExpr("*", "size(_parts) AS _arcs")
+        .selectExpr("* EXCEPT (rings, _parts)", f"{rows} AS _all")
         .selectExpr("* EXCEPT (_all)", "inline_outer(_all)")
         .selectExpr("*", "xxhash64(_window) AS _key")
     )
