@@ -1,11 +1,10 @@
 """The ground that is really outdoor in each zone: overlaps count once, and the border cuts.
 
-Each zone is sliced into horizontal *slabs* at the heights of all vertices and of all points where
-two edges cross. Along the middle line of a slab, a running count of the outlines entered and left
-gives the covered length. No edges cross inside a slab, so length times height is the exact area.
-
-*Bands* of equal height only spread the work: edges meet edges and slabs of their own band, and a
-zone with n vertices has about the square root of n bands.
+Each zone is cut into tiles of a few edges, so the work grows with the edges and their crossings,
+and a large zone spreads over many tasks. A tile is sliced into horizontal *slabs* at the heights of
+all vertices and of all points where two edges cross. Along the middle line of a slab, a running
+count of the outlines entered and left gives the covered length. No edges cross inside a slab, so
+length times height is the exact area.
 """
 
 from __future__ import annotations
@@ -13,28 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellmap.functions import geometry
-from dwellmap.functions.geometry import Box
 from dwellmap.functions.tags import is_outdoor
 from dwellmap.operators.zones import per_zone, small_zones, zone_shapes
 from dwellmap.primitives import spatial
 from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
+from dwellmap.primitives.tiling import small_tiles
 from dwellmap.rules import TagLists
 
-_BAND = ["zone_osm_id", "band"]
+_TILE = ["zone_osm_id", "tile"]
 
 
 def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
     """The ``covered_area`` of each small zone with a shape, to a square millimetre."""
     ground = materialize(spatial.with_bounds(zone_shapes(small_zones(zones), polygons), "zone_box"))
     cover = _shapes_near(ground, polygons.where(is_outdoor(tags)))
-    outlines = ground.selectExpr("zone_osm_id", "rings", "true AS is_ground").union(
-        cover.selectExpr("zone_osm_id", "rings", "false AS is_ground")
-    )
-    crossings = _crossings(materialize(_banded_edges(materialize(outlines))))
+    tiles = small_tiles(_edges(ground, cover), "zone_osm_id", ["grounds", "covers"])
+    crossings = _crossings(_rising(tiles))
 
-    line = Window.partitionBy("slab_hash", "zone_osm_id", "band", "slab").orderBy("x")
+    line = Window.partitionBy(*_TILE, "slab").orderBy("x")
     so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = crossings.select(
         "zone_osm_id",
@@ -65,67 +61,57 @@ def _shapes_near(ground: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def _banded_edges(outlines: DataFrame) -> DataFrame:
-    """The part of each edge in each band of its zone, measured from the zone's corner.
+def _edges(ground: DataFrame, cover: DataFrame) -> DataFrame:
+    """The edges of each zone and of its cover, measured from its corner to keep their precision."""
+    outlines = ground.selectExpr("zone_osm_id", "rings", "1L AS grounds", "0L AS covers").union(
+        cover.selectExpr("zone_osm_id", "rings", "0L", "1L")
+    )
+    corners = ground.groupBy("zone_osm_id").agg(
+        *(F.expr(f"min(zone_box.min_{axis}) AS {axis}0") for axis in "xy")
+    )
+    edges = spatial.edge_rows(join_totals(outlines, corners, "zone_osm_id"), oriented=True)
+    ends = (f"edge.{axis}{end} - {axis}0 AS {axis}{end}" for end in (1, 2) for axis in "xy")
+    return edges.selectExpr("zone_osm_id", *ends, "grounds", "covers")
 
-    A part rises from ``low`` to ``high``, on the line through ``x0``, ``y0`` with the given
-    ``lean``. Passing it eastwards enters (+1) or leaves (-1) the ground or the cover.
+
+def _rising(tiles: DataFrame) -> DataFrame:
+    """The edges that aren't level, each from ``x0`` at ``low`` up to ``high`` with its ``lean``.
+
+    Passing one eastwards enters or leaves as many outlines as its steps say.
     """
-    boxed = outlines.selectExpr("*", f"IF(is_ground, {geometry.bounds('rings')}, NULL) AS box")
-    frames = boxed.groupBy("zone_osm_id").agg(
-        F.expr(f"{Box.of('box').over_rows().as_struct()} AS frame"),
-        F.expr("ceil(sqrt(sum(size(flatten(rings))))) AS bands"),
-    )
-    step = "IF(y2 < y1, 1, -1)"
-    edges = (
-        spatial.edge_rows(join_totals(outlines, frames, "zone_osm_id"), oriented=True)
-        .selectExpr("* EXCEPT (edge)", "edge.*")
-        .where("least(x1, x2) <= frame.max_x")
-        .selectExpr(
-            "zone_osm_id",
-            "(frame.max_y - frame.min_y) / bands AS band_height",
-            "greatest(least(y1, y2), frame.min_y) - frame.min_y AS low",
-            "least(greatest(y1, y2), frame.max_y) - frame.min_y AS high",
-            "IF(y1 < y2, x1, x2) - frame.min_x AS x0",
-            "least(y1, y2) - frame.min_y AS y0",
-            "try_divide(x2 - x1, y2 - y1) AS lean",
-            f"IF(is_ground, {step}, 0) AS ground_step",
-            f"IF(is_ground, 0, {step}) AS cover_step",
-        )
+    return tiles.where("y1 != y2").selectExpr(
+        *_TILE,
+        "least(y1, y2) AS low",
+        "greatest(y1, y2) AS high",
+        "IF(y1 < y2, x1, x2) AS x0",
+        "try_divide(x2 - x1, y2 - y1) AS lean",
+        "IF(y2 < y1, grounds, -grounds) AS ground_step",
+        "IF(y2 < y1, covers, -covers) AS cover_step",
     )
-    # One band more at each end, so that no rounding can keep an edge out of a band it reaches into.
-    bands = "sequence(floor(low / band_height) - 1, floor(high / band_height) + 1)"
-    in_band = {
-        "low": F.expr("greatest(low, band * band_height)"),
-        "high": F.expr("least(high, (band + 1) * band_height)"),
-    }
-    banded = edges.withColumn("band", F.expr(f"explode(IF(low < high, {bands}, NULL))"))
-    return banded.withColumns(in_band).where("low < high").drop("band_height")
 
 
 def _slabs(edges: DataFrame) -> DataFrame:
-    """Each band's slabs, from ``slab`` up to ``top``."""
+    """Each tile's slabs, from ``slab`` up to ``top``."""
     low, high = "greatest(a.low, b.low)", "least(a.high, b.high)"
     gap_low, gap_high = (f"({_x_at(y, 'a.')} - {_x_at(y, 'b.')})" for y in (low, high))
-    lines = edges.select(*_BAND, "low", "high", "x0", "y0", "lean").distinct()
-    one, other = (lines.selectExpr(*_BAND, f"struct(*) AS {name}") for name in "ab")
+    lines = edges.select(*_TILE, "low", "high", "x0", "lean").distinct()
+    one, other = (lines.selectExpr(*_TILE, f"struct(*) AS {name}") for name in "ab")
     meetings = (
-        one.join(other.hint("merge"), _BAND)
+        one.join(other.hint("merge"), _TILE)
         .where(f"{low} < {high} AND {gap_low} < 0 AND {gap_high} > 0")
-        .selectExpr(*_BAND, f"{low} + ({high} - {low}) * {gap_low} / ({gap_low} - {gap_high})")
+        .selectExpr(*_TILE, f"{low} + ({high} - {low}) * {gap_low} / ({gap_low} - {gap_high})")
     )
-    cuts = edges.selectExpr(*_BAND, "explode(array(low, high)) AS slab").union(meetings)
-    upwards = Window.partitionBy(*_BAND).orderBy("slab")
+    cuts = edges.selectExpr(*_TILE, "explode(array(low, high)) AS slab").union(meetings)
+    upwards = Window.partitionBy(*_TILE).orderBy("slab")
     return cuts.withColumn("top", F.lead("slab").over(upwards)).where("slab < top")
 
 
 def _crossings(edges: DataFrame) -> DataFrame:
     """Where the middle line of each slab passes an edge."""
-    spanning = edges.join(_slabs(edges).hint("merge"), _BAND).where("low <= slab AND top <= high")
+    spanning = edges.join(_slabs(edges).hint("merge"), _TILE).where("low <= slab AND top <= high")
     return spanning.selectExpr(
-        *_BAND,
+        *_TILE,
         "slab",
-        "xxhash64(zone_osm_id, slab) AS slab_hash",
         "top - slab AS height",
         f"{_x_at('(slab + top) / 2')} AS x",
         "ground_step",
@@ -134,4 +120,4 @@ def _crossings(edges: DataFrame) -> DataFrame:
 
 
 def _x_at(y: str, edge: str = "") -> str:
-    return f"({edge}x0 + ({y} - {edge}y0) * {edge}lean)"
+    return f"({edge}x0 + ({y} - {edge}low) * {edge}lean)"
