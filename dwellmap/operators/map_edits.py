@@ -103,19 +103,26 @@ def affected_zones(
     Those are the zones that are edited themselves, and those whose bounds meet the old or new
     bounds of an edited building, outdoor feature or point of interest.
     """
-    redrawn = edited_ids(edits, "polygon")
-    land = polygons.join(redrawn, "osm_id", "left_semi").unionByName(new_polygons(edits))
+    small, redrawn = small_zones(zones), edited_ids(edits, "polygon")
+    boxes = footprints(polygons, points, edits, tags)
+    near = spatial.boxes_meeting(boxes, "box", _frames(small, polygons), "frame")
+    return small.join(redrawn.union(near.select("zone_osm_id")).distinct(), "osm_id", "left_semi")
+
+
+def footprints(
+    polygons: DataFrame, points: DataFrame, edits: DataFrame, tags: TagLists = TagLists()
+) -> DataFrame:
+    """The old and new ``box`` of each edited building, outdoor feature and point of interest."""
+    redrawn = polygons.join(edited_ids(edits, "polygon"), "osm_id", "left_semi")
+    land = redrawn.unionByName(new_polygons(edits)).where(is_building() | is_outdoor(tags))
+    return spatial.with_bounds(land, "box").select("box").union(moved_spots(points, edits, tags))
+
+
+def moved_spots(points: DataFrame, edits: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
+    """The old and new position of each edited point of interest, as a ``box``."""
     spots = points.join(edited_ids(edits, "point"), "osm_id", "left_semi")
     spots = spots.unionByName(new_points(edits)).where(is_point_of_interest(tags))
-    spots = spots.dropna(subset=["x", "y"])
-    footprints = (
-        spatial.with_bounds(land.where(is_building() | is_outdoor(tags)), "box")
-        .select("box")
-        .union(spots.selectExpr(Box.at("x", "y").as_struct()))
-    )
-    small = small_zones(zones)
-    near = spatial.boxes_meeting(footprints, "box", _frames(small, polygons), "frame")
-    return small.join(redrawn.union(near.select("zone_osm_id")).distinct(), "osm_id", "left_semi")
+    return spots.dropna(subset=["x", "y"]).selectExpr(f"{Box.at('x', 'y').as_struct()} AS box")
 
 
 def map_around(

@@ -2,39 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from dwellmap.plans.databases import REPORTED_ZONES
-from dwellmap.plans.report_history import REJECTED_UPLOADS, SAMPLED_USERS
+from dwellmap.plans.deletion import bar_earlier_versions, delete_rows
+from dwellmap.plans.report_history import REJECTED_UPLOADS, REPORT_DAYS, SAMPLED_USERS
 from dwellmap.plans.rescoring import STAY_WEIGHTS, update_scores
 from dwellmap.plans.retention import EXPIRED_STAYS
-from dwellmap.primitives.relational import among, stack, without
+from dwellmap.primitives.relational import among, stack
 from dwellmap.primitives.scratch import materialize, scratch_scope
 from dwellmap.rules import ScoreRules
-from dwellmap.sources.store import Store, partitions_of
-from dwellmap.sources.tables import APP_USERS, REPORT_UPLOADS, REPORTS, USER_REVIEWS, Table
+from dwellmap.sources.store import Store
+from dwellmap.sources.tables import APP_USERS, REPORT_UPLOADS, REPORTS, USER_REVIEWS
+from dwellmap.streaming import presence, stays
 from dwellmap.streaming.feeds import CURRENT_REPORTS
-from dwellmap.streaming.presence import ALERT_OUTBOX, LAST_SIGHTINGS, PRESENCES, ZONE_VISITORS
-from dwellmap.streaming.stays import ACTIVE_DAYS, DAILY_RUNS, REPORT_TRAIL, TIMED_STAYS
 
 # Every table of the library that has rows about single users.
 PERSONAL_TABLES = (
-    *(REPORTS, REPORT_UPLOADS, APP_USERS, USER_REVIEWS, REJECTED_UPLOADS, REPORTED_ZONES),
-    *(STAY_WEIGHTS, EXPIRED_STAYS, SAMPLED_USERS, CURRENT_REPORTS),
-    *(REPORT_TRAIL, DAILY_RUNS, ACTIVE_DAYS, TIMED_STAYS),
-    *(LAST_SIGHTINGS, ZONE_VISITORS, PRESENCES, ALERT_OUTBOX),
+    *(REPORTS, REPORT_DAYS, REPORT_UPLOADS, APP_USERS, USER_REVIEWS, REJECTED_UPLOADS),
+    *(REPORTED_ZONES, STAY_WEIGHTS, EXPIRED_STAYS, SAMPLED_USERS, CURRENT_REPORTS),
+    *(stays.REPORT_TRAIL, stays.DAILY_RUNS, stays.ACTIVE_DAYS, stays.TIMED_STAYS),
+    *(presence.LAST_SIGHTINGS, presence.ZONE_VISITORS, presence.PRESENCES, presence.ALERT_OUTBOX),
 )
 
 
 def erase_users(
     store: Store, requests: DataFrame, zones: DataFrame, rules: ScoreRules = ScoreRules()
 ) -> list[str]:
-    """Delete all rows of each requested ``user_id``, and take their weights out of the scores.
+    """Delete all rows of each requested ``user_id``, and take them out of every total.
 
-    The tables change together, and only if a check finds none of the users left. The score log is
-    history and stays. Erasing again changes nothing.
+    Scores, day scores, live counts and occupancy become what they would be without these users. The
+    tables change together, and only if a check finds none of the users left. The score log is
+    history and stays. Erasing again changes nothing, and no earlier version can be restored.
 
     Superseded files still hold the rows. Those that this run wrote are removed. The library removes
     nothing else, so the folders of earlier runs are returned: the erasure is complete once the
@@ -47,15 +49,25 @@ def erase_users(
         users = materialize(requests.select("user_id").dropna().distinct())
         if store.has(STAY_WEIGHTS):
             update_scores(store, users, store.read(STAY_WEIGHTS).limit(0), zones, rules)
-        store.together(*(partial(_delete_users, store, table, users) for table in saved))
+        corrections = _corrections(store, users, zones)
+        store.together(*(partial(delete_rows, store, table, users) for table in saved))
+        store.together(partial(bar_earlier_versions, store), *corrections)
         if not among(stack(store.read(t).select("user_id") for t in saved), users).isEmpty():
             raise RuntimeError(f"erased users remain in {store.root}")
     store.purge()
     return [folder for table in saved for folder in store.unused_folders(table)]
 
 
-def _delete_users(store: Store, table: Table, users: DataFrame) -> None:
-    """Rewrite the partitions that hold the users; a journal would only hide their rows."""
-    store.fold(table)
-    if touched := partitions_of(table, among(store.read(table), users)):
-        store.replace(table, without(store.read(table, touched), users), touched)
+def _corrections(store: Store, users: DataFrame, zones: DataFrame) -> list[Callable[[], None]]:
+    """Note where the streams' totals count the users, and return steps that count there again."""
+    steps = []
+    if store.has(presence.LIVE_COUNTS):
+        sightings = store.lookup(presence.LAST_SIGHTINGS, users)
+        steps.append(partial(presence.recount_after_removal, store, sightings))
+    if store.has(presence.OCCUPANCY):
+        slots = store.lookup(presence.PRESENCES, users)
+        steps.append(partial(presence.recount_windows, store, slots))
+    if store.has(stays.DAY_SCORES):
+        days = store.partitions_of(stays.DAILY_RUNS, store.lookup(stays.DAILY_RUNS, users))
+        steps.append(partial(stays.rescore_days, store, days, zones))
+    return steps

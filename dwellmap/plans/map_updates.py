@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from dwellmap.operators import landuse, map_edits
+from dwellmap.primitives import spatial
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import RatioRules
+from dwellmap.sources.saved_map import SavedMap
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import (
     MAP_CHANGES,
@@ -16,7 +20,6 @@ from dwellmap.sources.tables import (
     TAG_KEYS,
     Table,
     by_date,
-    by_id,
     text_ddl,
 )
 
@@ -33,20 +36,25 @@ REJECTED_CHANGES = Table(
 FEATURE_VERSIONS = Table(
     "feature_versions",
     "layer string, osm_id bigint, change_id bigint",
-    by_id("osm_id"),
     key=("layer", "osm_id"),
+    sorted_by="osm_id",
 )
 ZONE_RATIOS = Table(
-    "zone_ratios", "zone_id bigint, ratio double", by_id("zone_id"), key=("zone_id",)
+    "zone_ratios", "zone_id bigint, ratio double", key=("zone_id",), sorted_by="zone_id"
 )
 
 
+class Applied(NamedTuple):
+    """The edits that took effect, and the rows of the map that they replaced or deleted."""
+
+    edits: DataFrame
+    old_polygons: DataFrame
+    old_points: DataFrame
+
+
 def save_map(store: Store, polygons: DataFrame, points: DataFrame) -> None:
     """Save the map that later edits apply to."""
-    store.together(
-        lambda: store.overwrite(POLYGONS, polygons),
-        lambda: store.overwrite(POINTS, points),
-    )
+    SavedMap(store).save(polygons, points)
 
 
 def import_changes(store: Store, changes: DataFrame) -> None:
@@ -58,8 +66,8 @@ def import_changes(store: Store, changes: DataFrame) -> None:
     )
 
 
-def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
-    """Apply each feature's latest valid change to the saved map, and return the edits applied.
+def apply_changes(store: Store, changes: DataFrame) -> Applied:
+    """Apply each feature's latest valid change to the saved map.
 
     A change counts only if it is newer than the last one applied to its feature, so changes can
     come in any order and any number of times.
@@ -74,13 +82,13 @@ def apply_changes(store: Store, changes: DataFrame) -> DataFrame:
         .drop("applied_id")
     )
     redrawn, moved = (map_edits.edited_ids(edits, layer) for layer in ("polygon", "point"))
-    store.together(
+    old_polygons, old_points, *_ = store.together(
+        lambda: SavedMap(store).replace(POLYGONS, redrawn, map_edits.new_polygons(edits)),
+        lambda: SavedMap(store).replace(POINTS, moved, map_edits.new_points(edits)),
         lambda: store.add_missing(REJECTED_CHANGES, invalid),
         lambda: store.merge(FEATURE_VERSIONS, edits, outdated=edits.select(*feature)),
-        lambda: store.merge(POLYGONS, map_edits.new_polygons(edits), outdated=redrawn),
-        lambda: store.merge(POINTS, map_edits.new_points(edits), outdated=moved),
     )
-    return edits
+    return Applied(edits, old_polygons, old_points)
 
 
 def rate_zones(store: Store, zones: DataFrame, rules: RatioRules = RatioRules()) -> None:
@@ -93,18 +101,28 @@ def rerate_changed_zones(
     store: Store, zones: DataFrame, changes: DataFrame, rules: RatioRules = RatioRules()
 ) -> None:
     """Apply changes to the saved map, and update the saved ratios of the zones near them."""
-    polygons, points = store.read(POLYGONS), store.read(POINTS)
     with store.transaction():
-        edits = apply_changes(store, changes)
-        affected = materialize(map_edits.affected_zones(zones, polygons, points, edits, rules.tags))
+        affected = materialize(affected_zones(store, zones, apply_changes(store, changes), rules))
         ratios = rate_few_zones(store, affected, rules)
         store.merge(ZONE_RATIOS, ratios, outdated=affected.select("zone_id"))
 
 
+def affected_zones(
+    store: Store, zones: DataFrame, applied: Applied, rules: RatioRules = RatioRules()
+) -> DataFrame:
+    """The small zones whose ratio some edits can have changed, from the map around those edits."""
+    edits, old_polygons, old_points = applied
+    boxes = map_edits.footprints(old_polygons, old_points, edits, rules.tags)
+    polygons = old_polygons.union(SavedMap(store).near(POLYGONS, boxes, "box"))
+    return map_edits.affected_zones(zones, materialize(polygons), old_points, edits, rules.tags)
+
+
 def rate_few_zones(store: Store, zones: DataFrame, rules: RatioRules = RatioRules()) -> DataFrame:
-    """The ``zone_ratios`` of some zones. The saved map is scanned, but only their part shuffled."""
-    nearby = map_edits.map_around(zones, store.read(POLYGONS), store.read(POINTS), rules.tags)
-    return landuse.zone_ratios(zones, *nearby, rules)
+    """The ``zone_ratios`` of some zones, for which only the saved map around them is read."""
+    saved = SavedMap(store)
+    frames = materialize(spatial.with_bounds(saved.features(POLYGONS, zones), "box").select("box"))
+    layers = (saved.near(layer, frames, "box") for layer in (POLYGONS, POINTS))
+    return landuse.zone_ratios(zones, *map_edits.map_around(zones, *layers, rules.tags), rules)
 
 
 def _sorted_out(changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,17 +5,22 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dwellmap.functions.tags import is_division
 from dwellmap.operators import hierarchy, map_edits
+from dwellmap.operators.zones import shape_rows
 from dwellmap.plans import map_updates, rescoring
-from dwellmap.plans.analysis import Run, analyze, highest_named_zone, logged_scores, run_scores
+from dwellmap.plans.analysis import HIGHEST_NAMED_ZONE, LAST_NAMED_ZONE, Run, analyze, run_scores
 from dwellmap.plans.report_history import archive_reports
 from dwellmap.plans.score_log import write_scores
 from dwellmap.plans.score_map import export_score_map
+from dwellmap.primitives import spatial
 from dwellmap.primitives.concurrency import concurrently, materialize_all
 from dwellmap.primitives.relational import highest
 from dwellmap.primitives.scratch import materialize, scratch_scope
-from dwellmap.rules import RatioRules, ScoreRules
+from dwellmap.rules import RatioRules, ScoreRules, TagLists
+from dwellmap.sources.saved_map import SavedMap
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import (
     POINTS,
@@ -29,8 +34,15 @@ from dwellmap.sources.tables import (
 )
 
 DIVISION_PAIRS = Table("division_pairs", "source bigint, target bigint")
+DIVISIONS = Table(
+    "divisions",
+    "osm_id bigint, part_no int, name string, place string, boundary string",
+    key=("osm_id",),
+    sorted_by="osm_id",
+)
 # The app hands out no zone above this id, so a report that names a higher one is stale.
 LAST_APP_ZONE = "nightly/last-app-zone"
+_LAST_DATE, _LAST_LOG_IDS = "nightly/last-date", "nightly/last-log-ids"
 
 
 def set_up(source: Source, store: Store, run: Run | None = None) -> DataFrame:
@@ -38,12 +50,14 @@ def set_up(source: Source, store: Store, run: Run | None = None) -> DataFrame:
     run = run or Run()
     zones, polygons = source.read(ZONES), source.read(POLYGONS)
     pairs = hierarchy.division_pairs(zones, polygons, run.ratio_rules.tags)
+    divisions = polygons.where(is_division(run.ratio_rules.tags))
     with store.transaction():
         logged, *_ = store.together(
             lambda: analyze(source, store, run),
             lambda: archive_reports(store, source.read(REPORTS)),
             lambda: map_updates.save_map(store, polygons, source.read(POINTS)),
             lambda: store.overwrite(DIVISION_PAIRS, pairs),
+            lambda: store.overwrite(DIVISIONS, divisions),
         )
         rescoring.score_history(store, store.read(ZONES), run.score_rules)
         store.set_mark(LAST_APP_ZONE, store.mark(run.mark("map")))
@@ -61,49 +75,89 @@ def nightly_update(
     """Bring a store that was ``set_up`` to where a whole run would; returns the scores logged.
 
     Reports, map, zones, links and log change together or not at all, and invalid uploads and edits
-    are quarantined. The map of scores is published afterwards. A date is done only once, so a job
-    that stopped can simply be started again. The rules must be those of the set-up.
+    are quarantined. The map of scores is published afterwards. The rules must be those of the
+    set-up.
+
+    The latest date can be done again. With the same input that changes no row, so a job that
+    stopped can simply be restarted. Further uploads and edits are taken in, and the scores that the
+    date had logged give way to the new ones. An earlier date is refused.
     """
-    last_app_zone = store.mark(LAST_APP_ZONE)
+    last_app_zone, last_date = store.mark(LAST_APP_ZONE), store.mark(_LAST_DATE) or ""
     if last_app_zone is None:
         raise ValueError(f"{store.root} hasn't been set up for nightly updates")
-    run = Run(run_date, ratio_rules, score_rules, run_id=f"nightly-{run_date}")
-    if store.mark(run.mark("scores")) is None:
-        zones = store.read(ZONES)
-        named = store.read(REPORTS).select("zone_id").union(uploads.select("zone_id"))
-        with scratch_scope(), store.transaction():
-            store.together(
-                lambda: rescoring.rescore_with_uploads(store, uploads, zones, score_rules),
-                lambda: _update_zones(store, changes, named, ratio_rules),
-            )
-            tally = store.read(rescoring.WEIGHT_TALLY)
-            dated = run_scores(tally, store.read(ZONES), last_app_zone, run)
-            logged_ids, _ = store.together(
-                lambda: write_scores(store, dated),
-                lambda: rescoring.apply_ratios(store, store.read(ZONES), score_rules),
-            )
-            store.set_mark(run.mark("scores"), logged_ids)
-    export_score_map(store, *map(store.read, (ZONES, POLYGONS, SCORE_LOG)))
-    return logged_scores(store, run)
-
-
-def _update_zones(store: Store, changes: DataFrame, reports: DataFrame, rules: RatioRules) -> None:
+    if str(run_date) < last_date:
+        raise ValueError(f"{store.root} has already been updated for {last_date}")
+    zones, run = store.read(ZONES), Run(run_date, ratio_rules, score_rules)
+    with scratch_scope(), store.transaction():
+        store.together(
+            lambda: rescoring.rescore_with_uploads(store, uploads, zones, score_rules),
+            lambda: _update_zones(store, changes, uploads, ratio_rules),
+        )
+        tally = store.read(rescoring.WEIGHT_TALLY)
+        dated = run_scores(tally, store.read(ZONES), last_app_zone, run)
+        store.together(
+            lambda: _log_scores(store, dated, run_date),
+            lambda: rescoring.apply_ratios(store, store.read(ZONES), score_rules),
+        )
+    publish_map(store)
+    return _last_logged(store)
+
+
+def publish_map(store: Store) -> str:
+    """Export the saved zones with their latest scores, and return the folder of the export."""
+    zones = store.read(ZONES)
+    with scratch_scope():
+        shapes = SavedMap(store).features(POLYGONS, zones)
+        return export_score_map(store, zones, shapes, store.read(SCORE_LOG))
+
+
+def _last_logged(store: Store) -> DataFrame:
+    on_the_date = store.read(SCORE_LOG, [store.mark(_LAST_DATE)])
+    return on_the_date.where(F.col("log_id").between(*store.mark(_LAST_LOG_IDS)))
+
+
+def _log_scores(store: Store, dated: DataFrame, run_date: date) -> None:
+    """Log a night's scores, in the place of other ones that the same night has logged before."""
+    if store.mark(_LAST_DATE) == str(run_date):
+        logged = _last_logged(store)
+        both = dated.union(logged.select(*dated.columns)).groupBy(*dated.columns).count()
+        if both.where("count = 1").isEmpty():
+            return
+        store.merge(SCORE_LOG, logged.limit(0), outdated=logged.select("log_id", "score_date"))
+    store.set_mark(_LAST_LOG_IDS, write_scores(store, dated))
+    store.set_mark(_LAST_DATE, str(run_date))
+
+
+def _update_pairs(store: Store, zones: DataFrame, edits: DataFrame, tags: TagLists) -> DataFrame:
+    """Bring the divisions and their pairs up to date with edits, and return the new hierarchy."""
+    redrawn, drawn = map_edits.edited_ids(edits, "polygon"), map_edits.new_polygons(edits)
+    store.merge(DIVISIONS, drawn.where(is_division(tags)), outdated=redrawn)
+    divisions = materialize(store.read(DIVISIONS))
+    parents = hierarchy.possible_parents(zones, divisions, tags)
+    boxes = spatial.with_bounds(shape_rows(parents, drawn), "box")
+    nearby = SavedMap(store).near(POLYGONS, boxes, "box")
+    old_pairs = store.read(DIVISION_PAIRS)
+    pairs = map_edits.edited_division_pairs(old_pairs, parents, nearby, edits, tags)
+    store.overwrite(DIVISION_PAIRS, pairs)
+    return hierarchy.follow_pairs(store.read(DIVISION_PAIRS), zones, divisions, tags)
+
+
+def _update_zones(store: Store, changes: DataFrame, uploads: DataFrame, rules: RatioRules) -> None:
     """Apply map changes, and look for divisions and rate zones again only where they can matter."""
-    zones, edges, old_pairs, *old_map = map(
-        store.read, (ZONES, ZONE_EDGES, DIVISION_PAIRS, POLYGONS, POINTS)
-    )
-    edits, last_id = concurrently(
+    zones, edges = store.read(ZONES), store.read(ZONE_EDGES)
+    applied, last_stored_id, (last_uploaded_id,) = concurrently(
         store.spark,
         lambda: map_updates.apply_changes(store, changes),
-        lambda: max(highest(zones, "zone_id"), highest_named_zone(reports)),
+        lambda: highest(zones, "zone_id"),
+        uploads.selectExpr(HIGHEST_NAMED_ZONE).first,
     )
-    polygons = store.read(POLYGONS)
-    pairs, affected = materialize_all(
+    store.set_mark(LAST_NAMED_ZONE, max(store.mark(LAST_NAMED_ZONE), last_uploaded_id))
+    last_id = max(last_stored_id, store.mark(LAST_NAMED_ZONE))
+    tree, affected = materialize_all(
         store.spark,
-        lambda: map_edits.edited_division_pairs(old_pairs, zones, polygons, edits, rules.tags),
-        lambda: map_edits.affected_zones(zones, *old_map, edits, rules.tags),
+        lambda: _update_pairs(store, zones, applied.edits, rules.tags),
+        lambda: map_updates.affected_zones(store, zones, applied, rules),
     )
-    tree = materialize(hierarchy.follow_pairs(pairs, zones, polygons, rules.tags))
     with_found = materialize(hierarchy.with_found_zones(zones, tree, last_id))
 
     def rate() -> None:
@@ -114,5 +168,4 @@ def _update_zones(store: Store, changes: DataFrame, reports: DataFrame, rules: R
     store.together(
         rate,
         lambda: store.overwrite(ZONE_EDGES, hierarchy.merged_links(edges, zones, with_found, tree)),
-        lambda: store.overwrite(DIVISION_PAIRS, pairs),
     )

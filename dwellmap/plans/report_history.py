@@ -1,4 +1,9 @@
-"""The saved report history: loading it by day, and merging phone uploads into it."""
+"""The saved report history: loading it by day, and merging phone uploads into it.
+
+Each day's files are sorted by user and have Bloom filters on that column, so one user's history is
+read without that of the others. Uploads name a report by its id alone, which tells neither its day
+nor its user. ``REPORT_DAYS``, sorted by id, tells both.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +11,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from dwellmap.functions import times
 from dwellmap.operators import uploads
+from dwellmap.primitives.observed import Observed
 from dwellmap.primitives.scratch import materialize
+from dwellmap.sources.layout import KeyRanges
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import REPORT_UPLOADS, REPORTS, Table, by_date
 
+REPORT_DAYS = Table(
+    "report_days", "id bigint, user_id bigint, day date", key=("id",), sorted_by="id"
+)
 REJECTED_UPLOADS = Table(
     "rejected_uploads",
     f"{REPORT_UPLOADS.ddl}, reason string",
@@ -28,23 +39,53 @@ class Ingested(NamedTuple):
 
 def archive_reports(store: Store, reports: DataFrame) -> None:
     """Save the history with a folder per day, provided that as many rows arrive as were read."""
+    counted = Observed(reports, reports="count(*)")
     with store.transaction():
-        store.overwrite(REPORTS, reports)
-        read, written = reports.count(), store.read(REPORTS).count()
-        if read != written:
+        store.overwrite(REPORTS, counted.rows)
+        _, written = store.together(lambda: _list_days(store), store.read(REPORTS).count)
+        # Only a repeated task or a real loss makes it necessary to scan the input again.
+        if counted.values().reports != written and (read := reports.count()) != written:
             raise RuntimeError(f"read {read} reports but wrote {written}")
 
 
+def reports_by_id(store: Store, ids: DataFrame) -> DataFrame:
+    """The saved reports with each given ``id``, read from just their days and users."""
+    if not store.has(REPORT_DAYS):
+        _list_days(store)
+    listed = materialize(store.lookup(REPORT_DAYS, ids.select("id")))
+    days = store.partitions_of(REPORTS, listed.selectExpr("day AS ts"))
+    users = KeyRanges.of(listed, "user_id")
+    return store.read(REPORTS, days, users).join(listed, "id", "left_semi")
+
+
 def ingest_uploads(store: Store, raw_uploads: DataFrame) -> Ingested:
     """Upsert the latest valid upload of each report, and quarantine the invalid ones.
 
-    Only the days that lose a replaced report are rewritten. Repeating the merge changes nothing.
+    New reports are appended to their days. Corrections go through the journal, so that no day is
+    rewritten for a few rows. Repeating the merge changes nothing.
     """
     checked = materialize(uploads.check_uploads(raw_uploads))
     written = materialize(REPORTS.conform(uploads.latest_versions(uploads.accepted(checked))))
-    replaced = materialize(store.read(REPORTS).join(written, "id", "left_semi"))
-    store.together(
-        lambda: store.add_missing(REJECTED_UPLOADS, uploads.rejected(checked)),
-        lambda: store.merge(REPORTS, written, outdated=replaced.select("id", "ts")),
-    )
+
+    def upsert() -> None:
+        store.append(REPORTS, written.join(replaced, "id", "left_anti"))
+        if not replaced.isEmpty():
+            store.merge(REPORTS, written.join(replaced, "id", "left_semi"), outdated=replaced)
+        store.compact(REPORTS)
+
+    with store.transaction():
+        replaced = materialize(reports_by_id(store, written))
+        store.together(
+            upsert,
+            lambda: store.merge(REPORT_DAYS, _with_day(written), outdated=replaced.select("id")),
+            lambda: store.add_missing(REJECTED_UPLOADS, uploads.rejected(checked)),
+        )
     return Ingested(written, replaced)
+
+
+def _list_days(store: Store) -> None:
+    store.overwrite(REPORT_DAYS, _with_day(store.read(REPORTS)))
+
+
+def _with_day(reports: DataFrame) -> DataFrame:
+    return reports.withColumn("day", times.date_of("ts"))

@@ -12,26 +12,29 @@ from pyspark.sql import functions as F
 from dwellmap.operators import scores, stays
 from dwellmap.plans.report_history import ingest_uploads
 from dwellmap.plans.retention import EXPIRED_STAYS, all_time_stay_counts
-from dwellmap.primitives.relational import among, stack
+from dwellmap.primitives.relational import stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ScoreRules
 from dwellmap.sources.store import Store
-from dwellmap.sources.tables import REPORTS, Table, by_id
+from dwellmap.sources.tables import REPORTS, Table
 
 STAY_WEIGHTS = Table(
     "stay_weights",
     "user_id bigint, zone_id bigint, stay_reports bigint, weight double",
-    by_id("user_id"),
     key=("user_id", "zone_id"),
+    sorted_by="user_id",
 )
 WEIGHT_TALLY = Table(
     "weight_tally",
     "zone_id bigint, hundredths bigint, users bigint",
-    by_id("zone_id"),
     key=("zone_id",),
+    sorted_by="zone_id",
 )
 ZONE_SCORES = Table(
-    "zone_scores", "zone_id bigint, users bigint, score double", by_id("zone_id"), key=("zone_id",)
+    "zone_scores",
+    "zone_id bigint, users bigint, score double",
+    key=("zone_id",),
+    sorted_by="zone_id",
 )
 
 
@@ -100,9 +103,11 @@ def update_scores(
 
 def _stay_counts(store: Store, rules: ScoreRules, users: DataFrame | None = None) -> DataFrame:
     """The stay reports of all or some users in the saved history, the expired part included."""
-    reports, summary = store.read(REPORTS), store.read(EXPIRED_STAYS)
-    if users is not None:
-        reports, summary = among(reports, users), among(summary, users)
+    if users is None:
+        reports, summary = store.read(REPORTS), store.read(EXPIRED_STAYS)
+    else:
+        reports = materialize(store.lookup(REPORTS, users).drop("longitude", "latitude"))
+        summary = store.lookup(EXPIRED_STAYS, users)
     if store.has(EXPIRED_STAYS):
         return all_time_stay_counts(summary, reports, rules)
     return stays.stay_counts(reports, rules.min_reports)

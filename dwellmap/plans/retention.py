@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.operators import stays
+from dwellmap.plans.deletion import bar_earlier_versions, delete_rows
+from dwellmap.plans.report_history import REPORT_DAYS
 from dwellmap.primitives.relational import stack
 from dwellmap.primitives.scratch import materialize, scratch_scope
 from dwellmap.rules import ScoreRules
 from dwellmap.sources.store import NULL_PARTITION, Store
-from dwellmap.sources.tables import REPORTS, Table, by_id
+from dwellmap.sources.tables import REPORTS, Table
 
 EXPIRED_STAYS = Table(
     "expired_stays",
     "user_id bigint, zone_id bigint, stay_reports bigint, open_reports bigint",
-    by_id("user_id"),
+    sorted_by="user_id",
 )
 _BEFORE_ANY_ID = -(1 << 63)
 
@@ -30,17 +32,18 @@ _BEFORE_ANY_ID = -(1 << 63)
 def expire_reports(store: Store, cutoff: datetime, rules: ScoreRules = ScoreRules()) -> list[str]:
     """Fold the reports without a time or from before ``cutoff`` into the summary, and delete them.
 
-    Only the days up to the cutoff are read, and both tables change together. Repeating an expiry
+    Only the days up to the cutoff are read, and all tables change together. Repeating an expiry
     changes nothing. A report that arrives after its time has expired counts as following the
     summary. Superseded files that this run wrote are removed; those of earlier runs are returned,
-    for the caller to clear.
+    for the caller to clear. No earlier version can be restored afterwards.
     """
     last_day = str(cutoff.date())
-    days = {day for day in store.partitions(REPORTS) if day <= last_day or day == NULL_PARTITION}
-    reports = store.read(REPORTS, days)
     is_kept = F.expr(f"(ts >= TIMESTAMP_NTZ '{cutoff.isoformat(' ')}') IS TRUE")
-    summary = store.read(EXPIRED_STAYS)
-    with scratch_scope():
+    with scratch_scope(), store.transaction():
+        store.fold(REPORTS)
+        days = {day for day in store.partitions(REPORTS) if day <= last_day} | {NULL_PARTITION}
+        reports, summary = store.read(REPORTS, days), store.read(EXPIRED_STAYS)
+        expired_ids = reports.where(~is_kept).select("id")
         runs = materialize(_runs_after(summary, reports.where(~is_kept)))
         last_run = F.expr("max(struct(start_ts, first_id, zone_id, reports)) AS run")
         still_open = runs.groupBy("user_id").agg(last_run).selectExpr(
@@ -57,9 +60,11 @@ def expire_reports(store: Store, cutoff: datetime, rules: ScoreRules = ScoreRule
         store.together(
             lambda: store.overwrite(EXPIRED_STAYS, folded),
             lambda: store.replace(REPORTS, reports.where(is_kept), days),
+            lambda: delete_rows(store, REPORT_DAYS, expired_ids),
         )
+        bar_earlier_versions(store)
     store.purge()
-    return store.unused_folders(REPORTS)
+    return store.unused_folders(REPORTS) + store.unused_folders(REPORT_DAYS)
 
 
 def all_time_stay_counts(

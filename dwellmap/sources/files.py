@@ -36,6 +36,12 @@ class Files:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(self._folder, name))
 
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files below a subfolder; 0 if it doesn't exist."""
+        if not self.exists(subfolder):
+            return 0
+        return self._system.getContentSummary(self._path(self._folder, subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(self._folder, name))) as stream:

@@ -11,7 +11,8 @@ an older version is not disturbed; ``unused_folders`` tells what retention may c
 one writer at a time.
 
 Changes to a table with a key are appended to a short *journal* beside it, which reading applies and
-which is folded into the table now and then. A change thus writes only its own rows.
+which is folded into the table now and then. A change thus writes only its own rows. How a lookup
+reads only its own is up to Parquet; see ``layout``.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from pyspark.sql import functions as F
 from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.relational import among, stack, without
 from dwellmap.primitives.scratch import new_folder
+from dwellmap.sources import layout
 from dwellmap.sources.files import Files, OwnFolder
-from dwellmap.sources.tables import Table
+from dwellmap.sources.layout import KeyRanges
+from dwellmap.sources.tables import Partitioning, Table
 
 # Spark's folder name for a null partition value, and our key for a table without partitions.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -67,6 +70,11 @@ class Store:
             raise FileExistsError(f"{store.root} already holds a store")
         return store
 
+    @property
+    def version(self) -> int:
+        """The number of the version last published, from 1; 0 for an empty store."""
+        return self._version
+
     def has(self, table: Table) -> bool:
         return table.name in self._manifest["tables"]
 
@@ -84,29 +92,51 @@ class Store:
         chosen = saved if partitions is None else saved.keys() & set(partitions)
         return [f"{self.root}/{folder}" for value in sorted(chosen) for folder in saved[value]]
 
-    def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, with this transaction's writes; empty if never written."""
-        partitions = None if partitions is None else list(partitions)
-        rows = self._scan(table, self.folders(table, partitions))
+    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions of ``table`` that ``rows`` fall into: one short value per folder."""
+        if not table.has_partitions:
+            return {_WHOLE_TABLE}
+        return {row[0] for row in rows.selectExpr(self._partition_name(table)).distinct().collect()}
+
+    def read(
+        self,
+        table: Table,
+        partitions: Iterable[str] | None = None,
+        keys: KeyRanges | None = None,
+        where: str = "true",
+    ) -> DataFrame:
+        """The table as it is now, with this transaction's writes; empty if never written.
+
+        It can be narrowed to some partitions, to ranges of its sorted column, and by SQL.
+        """
+        scanned = partitions = None if partitions is None else list(partitions)
+        if keys and partitions is None and table.has_key_ranges:
+            scanned = keys.folders(self.partitions(table))
+        on_keys = keys.condition() if keys else "true"
+        rows = self._scan(table, self.folders(table, scanned), f"{on_keys} AND ({where})")
         if not self.has(_journal(table)):
             return rows
-        entries = self.read(_journal(table))
+        entries = self._scan(_journal(table), self.folders(_journal(table)), on_keys)
         latest = entries.groupBy(*table.key).agg(F.expr("max(entry) AS entry"))
-        current = among(entries.where("is_row"), latest).select(*table.columns)
+        current = among(entries.where(f"is_row AND ({where})"), latest).select(*table.columns)
         if partitions is not None:
-            current = current.where(F.expr(_partition_name(table)).isin(partitions))
+            current = current.where(F.expr(self._partition_name(table)).isin(partitions))
         return without(rows, entries.select(*table.key)).union(current)
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The saved rows that equal a row of ``wanted`` in its columns, from their partitions."""
-        partitions = partitions_of(table, wanted) if self.has(table) else ()
-        return among(self.read(table, partitions), wanted)
+        """The saved rows that equal a row of ``wanted`` in its columns, reading few others."""
+        partitions = keys = None
+        if self.has(table) and table.partitioning and table.partitioning.source in wanted.columns:
+            partitions = self.partitions_of(table, wanted)
+        if self.has(table) and table.sorted_by in wanted.columns:
+            keys = KeyRanges.of(wanted, table.sorted_by)
+        return among(self.read(table, partitions, keys), wanted)
 
     def read_since(self, table: Table, first_day: str | None) -> DataFrame:
         """A table with a folder per date, from an ISO date on and with its undated rows."""
         days = self.partitions(table)
         if self.has(_journal(table)):
-            days |= partitions_of(table, self.read(_journal(table)))
+            days |= self.partitions_of(table, self.read(_journal(table)))
         return self.read(table, {day for day in days if first_day and day >= first_day})
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -114,7 +144,7 @@ class Store:
         unused = []
         for part in (table, _journal(table)):
             writes = [f"{part.name}/{name}" for name in self._files.names(part.name)]
-            if part.partitioning:
+            if part.has_partitions:
                 writes = [f"{w}/{name}" for w in writes for name in self._files.names(w)]
             unused += sorted({f"{self.root}/{name}" for name in writes} - set(self.folders(part)))
         return unused
@@ -130,9 +160,8 @@ class Store:
         oldest = self._version - spared_versions
         if not (due := [write for write in self._own_writes if write.version <= oldest]):
             return
-        # A folder never returns once it is dropped, so the oldest spared version decides.
-        tables = _read_manifest(self._files, oldest)["tables"].values()
-        used = {folder for saved in tables for folders in saved.values() for folder in folders}
+        # Only restoring brings a dropped folder back, so the versions in between need not be read.
+        used = _used_folders(_read_manifest(self._files, oldest)) | _used_folders(self._manifest)
         for write in due:
             if not _trim(write, used):
                 self._own_writes.remove(write)
@@ -150,6 +179,8 @@ class Store:
         self._in_transaction = True
         try:
             yield
+            sizes, used = self._manifest["bytes"], _used_folders(self._manifest)
+            self._manifest["bytes"] = {folder: sizes[folder] for folder in sizes if folder in used}
             self._files.create_text(_manifest_name(self._version + 1), json.dumps(self._manifest))
             self._version += 1
         except BaseException:
@@ -168,6 +199,17 @@ class Store:
         with self.transaction():
             self._manifest["marks"][name] = value
 
+    def return_to(self, version: int) -> None:
+        """Publish the tables and marks of an earlier version again, if all its files are there."""
+        if not 1 <= version <= self._version:
+            raise ValueError(f"{self.root} has no version {version}")
+        earlier = _read_manifest(self._files, version)
+        for folder in sorted(_used_folders(earlier)):
+            if self._files.size(folder) < earlier["bytes"].get(folder, 1):
+                raise FileNotFoundError(f"version {version} lacks files in {self.root}/{folder}")
+        with self.transaction():
+            self._manifest = earlier
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the saved ones."""
         self.replace(table, rows, partitions=())
@@ -183,7 +225,7 @@ class Store:
     def add_missing(self, table: Table, rows: DataFrame) -> None:
         """Add, once each, the rows that the table doesn't hold yet."""
         if self.partitions(table):
-            rows = without(rows, self.read(table, partitions_of(table, rows)))
+            rows = without(rows, self.read(table, self.partitions_of(table, rows)))
         with self.transaction():
             self.append(table, table.conform(rows).distinct())
             self.compact(table)
@@ -207,7 +249,7 @@ class Store:
             self._add_to_journal(table, rows, outdated)
             return
         if touched is None:
-            touched = partitions_of(table, outdated) if self.partitions(table) else set()
+            touched = self.partitions_of(table, outdated) if self.partitions(table) else set()
         if touched := touched & self.partitions(table):
             rows = without(self.read(table, touched), outdated).unionByName(table.conform(rows))
         self.replace(table, rows, touched)
@@ -215,7 +257,7 @@ class Store:
     def fold(self, table: Table) -> None:
         """Rewrite the partitions that the table's journal changes, and drop the journal."""
         if self.has(_journal(table)):
-            touched = partitions_of(table, self.read(_journal(table)))
+            touched = self.partitions_of(table, self.read(_journal(table)))
             with self.transaction():
                 self.replace(table, self.read(table, touched), touched)
                 del self._manifest["tables"][_journal(table).name]
@@ -224,13 +266,10 @@ class Store:
         self, table: Table, rows: DataFrame, partitions: Iterable[str], file_format: str = "parquet"
     ) -> None:
         """Drop the given partitions and add ``rows``."""
-        written = self._write(table, table.conform(rows), file_format)
         with self.transaction():
-            saved = self._manifest["tables"].setdefault(table.name, {})
-            for value in partitions:
-                saved.pop(value, None)
-            for value, folder in written.items():
-                saved.setdefault(value, []).append(folder)
+            written = self._write(table, table.conform(rows), partitions, file_format=file_format)
+            if table.has_key_ranges:
+                self._split_large(table, written)
 
     def _add_to_journal(self, table: Table, rows: DataFrame, outdated: DataFrame) -> None:
         entry = len(self.folders(_journal(table)))
@@ -242,32 +281,65 @@ class Store:
             if entry >= _MOST_FOLDERS:
                 self.fold(table)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _split_large(self, table: Table, partitions: Iterable[str]) -> None:
+        """Cut the key ranges that have outgrown their size, so that rewriting one stays cheap."""
+        saved, aim = self._manifest["tables"][table.name], layout.folder_bytes(self.spark)
+        parts = {p: sum(map(self._manifest["bytes"].get, saved[p])) // aim for p in partitions}
+        if large := {p for p in parts if parts[p] > 1}:
+            rows = self._scan(table, self.folders(table, large))
+            starts = layout.even_starts(rows, table.sorted_by, sum(parts[p] for p in large))
+            if starts - large:
+                self._write(table, rows, large, starts)
+
+    def _scan(self, table: Table, folders: list[str], where: str = "true") -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], table.schema).limit(0)
         reader = self.spark.read.schema(table.schema)
         rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders)
-        return rows.selectExpr(*table.columns)
-
-    def _write(self, table: Table, rows: DataFrame, file_format: str) -> dict[str, str]:
+        return rows.where(where).selectExpr(*table.columns)
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dropped: Iterable[str],
+        new_starts: Iterable[str] = (),
+        file_format: str = "parquet",
+    ) -> set[str]:
+        """Put new folders in the place of the ``dropped`` partitions; returns those written."""
         write = OwnFolder(self.spark, f"{self.root}/{table.name}", "write=w")
         self._own_writes.append(_Write(table, write, self._version + 1))
         folder = f"{table.name}/{write.name}"
-        if table.partitioning is None:
+        if partitioning := self._partitioning(table, new_starts):
+            column = partitioning.column
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = rows.withColumn(column, F.expr(partitioning.expression))
+            rows = placed.hint("rebalance", column)
+            if table.sorted_by:
+                rows = rows.sortWithinPartitions(column, table.sorted_by)
+            writer = rows.write.options(**layout.writer_options(self.spark, table))
+            writer.partitionBy(column).save(write.path, file_format)
+            written = {name.partition("=")[2]: f"{folder}/{name}" for name in write.names(".")}
+        else:
             rows.write.save(write.path, file_format)
-            return {_WHOLE_TABLE: folder}
-        column = table.partitioning.column
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows = rows.withColumn(column, F.expr(table.partitioning.expression))
-        rows.hint("rebalance", column).write.partitionBy(column).save(write.path, file_format)
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in write.names(".")}
-
-
-def partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of ``table`` that ``rows`` fall into: one short value per folder."""
-    if table.partitioning is None:
-        return {_WHOLE_TABLE}
-    return {row[0] for row in rows.selectExpr(_partition_name(table)).distinct().collect()}
+            written = {_WHOLE_TABLE: folder}
+        saved = self._manifest["tables"].setdefault(table.name, {})
+        for value in dropped:
+            saved.pop(value, None)
+        for value, folder in written.items():
+            saved.setdefault(value, []).append(folder)
+            self._manifest["bytes"][folder] = self._files.size(folder)
+        return set(written)
+
+    def _partitioning(self, table: Table, new_starts: Iterable[str] = ()) -> Partitioning | None:
+        if table.has_key_ranges:
+            return layout.by_range(table.sorted_by, self.partitions(table).union(new_starts))
+        return table.partitioning
+
+    def _partition_name(self, table: Table) -> str:
+        if partitioning := self._partitioning(table):
+            return f"coalesce(CAST({partitioning.expression} AS STRING), '{NULL_PARTITION}')"
+        return f"'{_WHOLE_TABLE}'"
 
 
 def _manifest_name(version: int) -> str:
@@ -275,9 +347,13 @@ def _manifest_name(version: int) -> str:
 
 
 def _read_manifest(files: Files, version: int) -> dict[str, dict]:
-    if not version:
-        return {"tables": {}, "marks": {}}
-    return json.loads(files.read_text(_manifest_name(version)))
+    saved = json.loads(files.read_text(_manifest_name(version))) if version else {}
+    return {"tables": {}, "marks": {}, "bytes": {}} | saved
+
+
+def _used_folders(manifest: dict[str, dict]) -> set[str]:
+    tables = manifest["tables"].values()
+    return {folder for saved in tables for folders in saved.values() for folder in folders}
 
 
 def _latest_version(files: Files) -> int:
@@ -297,7 +373,7 @@ def _latest_version(files: Files) -> int:
 def _trim(write: _Write, used: set[str]) -> bool:
     """Remove the parts of a write that aren't ``used``, and tell whether any is left."""
     path = f"{write.table.name}/{write.folder.name}"
-    parts = write.folder.names(".") if write.table.partitioning else []
+    parts = write.folder.names(".") if write.table.has_partitions else []
     unused = [name for name in parts if f"{path}/{name}" not in used]
     if path not in used and unused == parts:
         write.folder.remove()
@@ -307,12 +383,6 @@ def _trim(write: _Write, used: set[str]) -> bool:
     return True
 
 
-def _partition_name(table: Table) -> str:
-    if table.partitioning is None:
-        return f"'{_WHOLE_TABLE}'"
-    return f"coalesce(CAST({table.partitioning.expression} AS STRING), '{NULL_PARTITION}')"
-
-
 @cache
 def _journal(table: Table) -> Table:
     """Per numbered change, the new rows and, as rows of nothing but a key, the keys replaced."""

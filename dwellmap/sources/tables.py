@@ -13,20 +13,16 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder per value of ``expression``, a SQL expression over the table's columns."""
+    """A folder per value of ``expression``, a SQL expression over the column ``source``."""
 
     column: str
     expression: str
+    source: str
 
 
 def by_date(column: str, source: str) -> Partitioning:
     """A folder per date, so that a job reads and rewrites only the days it concerns."""
-    return Partitioning(column, f"CAST({source} AS DATE)")
-
-
-def by_id(source: str, buckets: int = 16) -> Partitioning:
-    """Evenly filled folders, so that looking up a few ids reads a few of them."""
-    return Partitioning("bucket", f"pmod(hash({source}), {buckets})")
+    return Partitioning(column, f"CAST({source} AS DATE)", source)
 
 
 @dataclass(frozen=True)
@@ -35,12 +31,25 @@ class Table:
 
     A table that changes in small steps also has a ``key``: the columns by which its rows, one or
     several at a time, are replaced. The key must determine the partition.
+
+    A table that is looked up is ``sorted_by`` an integer column, which a key must include. Without
+    another partitioning, it gets a folder per range of that column, and more of them as it grows.
     """
 
     name: str
     ddl: str
     partitioning: Partitioning | None = None
     key: tuple[str, ...] = ()
+    sorted_by: str | None = None
+    has_bloom_filter: bool = False
+
+    @property
+    def has_key_ranges(self) -> bool:
+        return self.partitioning is None and self.sorted_by is not None
+
+    @property
+    def has_partitions(self) -> bool:
+        return self.partitioning is not None or self.has_key_ranges
 
     @cached_property
     def schema(self) -> StructType:
@@ -93,6 +102,9 @@ REPORTS = Table(
     """id bigint, longitude decimal(10,7), latitude decimal(10,7), user_id bigint, zone_id bigint,
     ts timestamp_ntz""",
     by_date("report_date", "ts"),
+    key=("id", "user_id", "ts"),
+    sorted_by="user_id",
+    has_bloom_filter=True,
 )
 APP_USERS = Table(
     "app_users",
@@ -113,14 +125,10 @@ SCORE_LOG = Table(
 POLYGONS = Table(
     "polygons",
     f"osm_id bigint, part_no int, rings {RINGS_TYPE}, way_area double, {text_ddl(POLYGON_TAGS)}",
-    by_id("osm_id"),
     key=("osm_id",),
 )
 POINTS = Table(
-    "points",
-    f"osm_id bigint, x double, y double, {text_ddl(POINT_TAGS)}",
-    by_id("osm_id"),
-    key=("osm_id",),
+    "points", f"osm_id bigint, x double, y double, {text_ddl(POINT_TAGS)}", key=("osm_id",)
 )
 REPORT_UPLOADS = Table(
     "report_uploads",

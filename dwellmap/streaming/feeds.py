@@ -10,11 +10,14 @@ from dwellmap.functions.tags import is_building
 from dwellmap.operators import buildings, factors, map_edits, uploads
 from dwellmap.plans import map_updates
 from dwellmap.plans.report_history import REJECTED_UPLOADS
+from dwellmap.primitives import spatial
+from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.relational import stack, without
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import TagLists
+from dwellmap.sources.saved_map import SavedMap
 from dwellmap.sources.store import Store
-from dwellmap.sources.tables import POINTS, POLYGONS, ZONE_FACTORS, Table, by_date, by_id
+from dwellmap.sources.tables import POINTS, POLYGONS, ZONE_FACTORS, Table, by_date
 from dwellmap.streaming.runner import earliest_day, into_store
 
 # The body stays with each report because it breaks ties with versions that are still to come.
@@ -22,8 +25,8 @@ CURRENT_REPORTS = Table(
     "current_reports",
     """id bigint, user_id bigint, zone_id bigint, ts timestamp_ntz, longitude decimal(10,7),
     latitude decimal(10,7), received_at timestamp_ntz, body string""",
-    by_id("id"),
     key=("id",),
+    sorted_by="id",
 )
 SEEN_REPORTS = Table(
     "seen_reports", "id bigint, zone_id bigint, ts timestamp_ntz", by_date("day", "ts")
@@ -38,8 +41,8 @@ REPORT_FACTORS = Table(
 BUILDING_COUNTS = Table(
     "building_counts",
     "osm_id bigint, part_no int, building string, poi_count bigint",
-    by_id("osm_id"),
     key=("osm_id",),
+    sorted_by="osm_id",
 )
 
 
@@ -112,14 +115,19 @@ def keep_building_counts(
         )
 
     def update(batch: DataFrame) -> None:
-        earlier_points = store.lookup(POINTS, map_edits.edited_ids(batch, "point"))
-        edits = map_updates.apply_changes(store, batch)
-        street_map = store.read(POLYGONS), earlier_points, store.read(POINTS)
-        gains = materialize(map_edits.poi_count_changes(*street_map, edits, tags))
+        edits, _, old_points = map_updates.apply_changes(store, batch)
+        drawn = map_edits.new_polygons(edits).where(is_building())
+        saved, moved = SavedMap(store), map_edits.moved_spots(old_points, edits, tags)
+        around, inside = materialize_all(
+            store.spark,
+            lambda: saved.near(POLYGONS, moved, "box").where(is_building()),
+            lambda: saved.near(POINTS, spatial.with_bounds(drawn, "box"), "box"),
+        )
+        gains = materialize(map_edits.poi_count_changes(around, old_points, inside, edits, tags))
         redrawn, gaining = map_edits.edited_ids(edits, "polygon"), gains.select("osm_id")
         staying = without(store.lookup(BUILDING_COUNTS, gaining), redrawn)
         counts = (
-            stack([staying, map_edits.new_polygons(edits).where(is_building())])
+            stack([staying, drawn])
             .join(gains, ["osm_id", "part_no"], "left")
             .withColumn("poi_count", F.expr("coalesce(poi_count, 0) + coalesce(gain, 0)"))
         )

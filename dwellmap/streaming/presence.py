@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,19 +13,21 @@ from dwellmap.operators.scores import capped
 from dwellmap.primitives.relational import stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import HIGH_SCORE
-from dwellmap.sources.store import Store, partitions_of
-from dwellmap.sources.tables import Table, by_date, by_id
+from dwellmap.sources.store import Store
+from dwellmap.sources.tables import Table, by_date
 from dwellmap.streaming.runner import into_store
 
 _SIGHTING_DDL = "user_id bigint, zone_id bigint, ts timestamp_ntz"
-LAST_SIGHTINGS = Table("last_sightings", _SIGHTING_DDL, by_id("user_id"), key=("user_id",))
+LAST_SIGHTINGS = Table("last_sightings", _SIGHTING_DDL, key=("user_id",), sorted_by="user_id")
 # The same rows once more, to be looked up by zone.
-ZONE_VISITORS = Table("zone_visitors", _SIGHTING_DDL, by_id("zone_id"), key=("zone_id", "user_id"))
+ZONE_VISITORS = Table(
+    "zone_visitors", _SIGHTING_DDL, key=("zone_id", "user_id"), sorted_by="zone_id"
+)
 LIVE_COUNTS = Table(
     "live_counts",
     "zone_id bigint, live_count bigint, recent_count bigint, last_ts timestamp_ntz",
-    by_id("zone_id"),
     key=("zone_id",),
+    sorted_by="zone_id",
 )
 # Only the zones that have recent users, which alone can change as time moves on.
 RECENT_ZONES = Table("recent_zones", "zone_id bigint, oldest_ts timestamp_ntz", key=("zone_id",))
@@ -45,7 +47,8 @@ ALERT_OUTBOX = Table(
     "user_id bigint, zone_id bigint, alert_date date, score double",
     by_date("alert_date", "alert_date"),
 )
-_LATEST_REPORT = "live-counts/latest-report"
+_LATEST_REPORT, _RECENT_MINUTES = "live-counts/latest-report", "live-counts/recent-minutes"
+_SLOT_OFFSETS = "occupancy/slot-offsets"
 
 
 def keep_live_counts(
@@ -67,29 +70,21 @@ def keep_live_counts(
             lambda: moved.select(F.greatest(F.max("ts").cast("string"), F.lit(before))).first(),
         )
         store.set_mark(_LATEST_REPORT, latest)
-
-        recent_from = F.lit(latest).cast("timestamp_ntz") - times.minutes(recent_minutes)
-        aged = store.read(RECENT_ZONES).where(F.col("oldest_ts") < recent_from)
-        changed = materialize(stack([moved, left, aged]).select("zone_id").distinct())
-        recent_ts = F.when(F.col("ts") >= recent_from, F.col("ts"))
-        counts = materialize(
-            store.lookup(ZONE_VISITORS, changed)
-            .groupBy("zone_id")
-            .agg(
-                F.expr("count(*) AS live_count"),
-                F.count(recent_ts).alias("recent_count"),
-                F.expr("max(ts) AS last_ts"),
-                F.min(recent_ts).alias("oldest_ts"),
-            )
-        )
-        store.together(
-            lambda: store.merge(LIVE_COUNTS, counts, outdated=changed),
-            lambda: store.merge(RECENT_ZONES, counts.where("recent_count > 0"), outdated=changed),
-        )
+        store.set_mark(_RECENT_MINUTES, recent_minutes)
+        aged = store.read(RECENT_ZONES).where(F.col("oldest_ts") < _recent_from(store))
+        _count_visitors(store, stack([moved, left, aged]))
 
     return into_store(last_sightings(reports), store, update, mode="update")
 
 
+def recount_after_removal(store: Store, removed: DataFrame) -> None:
+    """Correct ``LIVE_COUNTS`` for deleted sightings, which can also set the clock back."""
+    latest = store.read(ZONE_VISITORS).selectExpr("string(max(ts))").first()[0]
+    store.set_mark(_LATEST_REPORT, latest)
+    recent = store.read(LIVE_COUNTS).where(F.col("last_ts") >= _recent_from(store))
+    _count_visitors(store, stack([removed, recent]))
+
+
 def keep_zone_occupancy(
     store: Store, reports: DataFrame, slot_minutes: int = 15, slots_per_window: int = 4
 ) -> DataStreamWriter:
@@ -100,31 +95,34 @@ def keep_zone_occupancy(
     """
     slot_seconds = 60 * slot_minutes
     slot = times.period_start(times.period_number("ts", slot_seconds), slot_seconds)
-    shifts = [times.minutes(n * slot_minutes) for n in range(slots_per_window)]
 
     def update(batch: DataFrame) -> None:
-        presences = batch.groupBy(*batch.columns).agg(F.expr("count(*) AS reports"))
-        starts = F.explode(F.array(*(F.col("slot") - shift for shift in shifts)))
-        touched = batch.select("zone_id", "slot").distinct()
-        _, windows = store.together(
-            lambda: store.append(PRESENCES, presences),
-            lambda: materialize(touched.select("zone_id", starts.alias("window_start")).distinct()),
-        )
+        store.set_mark(_SLOT_OFFSETS, [n * slot_minutes for n in range(slots_per_window)])
+        store.append(PRESENCES, batch.groupBy(*batch.columns).agg(F.expr("count(*) AS reports")))
         store.compact(PRESENCES)
-        slots = F.explode(F.array(*(F.col("window_start") + shift for shift in shifts)))
-        needed = windows.withColumn("slot", slots)
-        counts = (
-            store.read(PRESENCES, partitions_of(PRESENCES, needed))
-            .join(needed.hint("merge"), ["zone_id", "slot"])
-            .groupBy("zone_id", "window_start")
-            .agg(F.expr("sum(reports) AS reports"), F.expr("count(DISTINCT user_id) AS users"))
-        )
-        store.merge(OCCUPANCY, counts, outdated=windows)
+        recount_windows(store, batch)
 
     located = reports.where("zone_id IS NOT NULL AND ts IS NOT NULL")
     return into_store(located.select("zone_id", slot.alias("slot"), "user_id"), store, update)
 
 
+def recount_windows(store: Store, changed: DataFrame) -> None:
+    """Count ``OCCUPANCY`` again in every window over a changed ``zone_id`` and ``slot``."""
+    shifts = [times.minutes(offset) for offset in store.mark(_SLOT_OFFSETS)]
+    starts = F.explode(F.array(*(F.col("slot") - shift for shift in shifts)))
+    touched = changed.select("zone_id", "slot").distinct()
+    windows = materialize(touched.select("zone_id", starts.alias("window_start")).distinct())
+    slots = F.explode(F.array(*(F.col("window_start") + shift for shift in shifts)))
+    needed = windows.withColumn("slot", slots)
+    counts = (
+        store.read(PRESENCES, store.partitions_of(PRESENCES, needed))
+        .join(needed.hint("merge"), ["zone_id", "slot"])
+        .groupBy("zone_id", "window_start")
+        .agg(F.expr("sum(reports) AS reports"), F.expr("count(DISTINCT user_id) AS users"))
+    )
+    store.merge(OCCUPANCY, counts, outdated=windows)
+
+
 def send_entry_alerts(
     store: Store, reports: DataFrame, score_log: DataFrame, high: float = HIGH_SCORE
 ) -> DataStreamWriter:
@@ -149,3 +147,27 @@ def entry_alerts(reports: DataFrame, score_log: DataFrame, high: float = HIGH_SC
     )
     entries = placed(reports).select("user_id", "zone_id", times.date_of("ts").alias("alert_date"))
     return entries.join(risky, ["zone_id", "alert_date"])
+
+
+def _recent_from(store: Store) -> Column:
+    latest = F.lit(store.mark(_LATEST_REPORT)).cast("timestamp_ntz")
+    return latest - times.minutes(store.mark(_RECENT_MINUTES))
+
+
+def _count_visitors(store: Store, zones: DataFrame) -> None:
+    changed = materialize(zones.select("zone_id").distinct())
+    recent_ts = F.when(F.col("ts") >= _recent_from(store), F.col("ts"))
+    counts = materialize(
+        store.lookup(ZONE_VISITORS, changed)
+        .groupBy("zone_id")
+        .agg(
+            F.expr("count(*) AS live_count"),
+            F.count(recent_ts).alias("recent_count"),
+            F.expr("max(ts) AS last_ts"),
+            F.min(recent_ts).alias("oldest_ts"),
+        )
+    )
+    store.together(
+        lambda: store.merge(LIVE_COUNTS, counts, outdated=changed),
+        lambda: store.merge(RECENT_ZONES, counts.where("recent_count > 0"), outdated=changed),
+    )

@@ -49,6 +49,6 @@ def replay(
 def _split(feed: Feed, parts: int) -> list[DataFrame]:
     """The feed in parts of about equal size, earliest first. Rows of unknown age come first."""
     timed = feed.rows.withColumn("_arrival", F.expr(f"double({feed.arrival})"))
-    cuts = timed.approxQuantile("_arrival", [n / parts for n in range(1, parts)], 0.01)
+    cuts = timed.approxQuantile("_arrival", [n / parts for n in range(parts)], 0.01)[1:]
     part_no = sum((F.when(F.col("_arrival") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     return [timed.where(part_no == n).drop("_arrival") for n in range(parts)]

@@ -7,6 +7,8 @@ from the runs of the days around, which are far fewer than the reports.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,26 +20,31 @@ from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.relational import among, join_totals, stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import DAILY_SCORES, ScoreRules, VisitRules
-from dwellmap.sources.store import Store, partitions_of
-from dwellmap.sources.tables import Table, by_date, by_id
+from dwellmap.sources.layout import KeyRanges
+from dwellmap.sources.store import Store
+from dwellmap.sources.tables import Table, by_date
 from dwellmap.streaming.runner import earliest_day, into_store
 
 REPORT_TRAIL = Table(
     "report_trail",
     "id bigint, user_id bigint, zone_id bigint, ts timestamp_ntz, day date",
     by_date("day", "day"),
+    sorted_by="user_id",
 )
 _RUN_DDL = """first_id bigint, user_id bigint, zone_id bigint, start_ts timestamp_ntz,
     end_ts timestamp_ntz, reports bigint"""
 _USER_DAY = ("user_id", "day")
-DAILY_RUNS = Table("daily_runs", f"{_RUN_DDL}, day date", by_date("day", "day"), _USER_DAY)
-ACTIVE_DAYS = Table("active_days", "user_id bigint, day date", by_id("user_id"), _USER_DAY)
+DAILY_RUNS = Table(
+    "daily_runs", f"{_RUN_DDL}, day date", by_date("day", "day"), _USER_DAY, sorted_by="user_id"
+)
+ACTIVE_DAYS = Table("active_days", "user_id bigint, day date", key=_USER_DAY, sorted_by="user_id")
 TIMED_STAYS = Table("timed_stays", _RUN_DDL, by_date("day", "end_ts"), key=("first_id", "end_ts"))
 DAY_SCORES = Table(
     "day_scores",
     "zone_id bigint, score_date date, users bigint, score double",
     by_date("score_date", "score_date"),
 )
+_DAILY_RULES = "day-scores/rules"
 
 
 def keep_zone_scores(
@@ -52,11 +59,12 @@ def keep_zone_scores(
 
     def update(batch: DataFrame) -> None:
         around = materialize(_days_around(store, batch, rules.min_reports))
-        days, users = partitions_of(DAILY_RUNS, around), around.select("user_id").distinct()
+        days, users = store.partitions_of(DAILY_RUNS, around), around.select("user_id").distinct()
+        own = KeyRanges.of(users, "user_id")
         new_days = around.where("is_new").select(*_USER_DAY)
 
         def saved_runs(sign: int) -> DataFrame:
-            runs = among(store.read(DAILY_RUNS, days), around.select(*_USER_DAY))
+            runs = among(store.read(DAILY_RUNS, days, own), around.select(*_USER_DAY))
             return runs.drop("day").withColumn("sign", F.lit(sign))
 
         before = saved_runs(-1)
@@ -80,14 +88,20 @@ def keep_daily_scores(
     """Keep ``DAY_SCORES`` current. A report rewrites only the date on which it was sent."""
 
     def update(batch: DataFrame) -> None:
-        days = _update_runs(store, batch)
-        runs = store.read(DAILY_RUNS, days).withColumnRenamed("day", "score_date")
-        tally = scores.weight_tally(_stay_counts(runs, rules, "score_date"), rules, ["score_date"])
-        store.replace(DAY_SCORES, scores.scores_from_tally(tally, zones, rules), days)
+        store.set_mark(_DAILY_RULES, asdict(rules))
+        rescore_days(store, _update_runs(store, batch), zones)
 
     return into_store(_essentials(reports).where("ts IS NOT NULL"), store, update)
 
 
+def rescore_days(store: Store, days: set[str], zones: DataFrame) -> None:
+    """Work out ``DAY_SCORES`` again for some ISO dates, by the rules that the stream keeps."""
+    rules = ScoreRules(**store.mark(_DAILY_RULES))
+    runs = store.read(DAILY_RUNS, days).withColumnRenamed("day", "score_date")
+    tally = scores.weight_tally(_stay_counts(runs, rules, "score_date"), rules, ["score_date"])
+    store.replace(DAY_SCORES, scores.scores_from_tally(tally, zones, rules), days)
+
+
 def keep_timed_stays(
     store: Store, reports: DataFrame, rules: VisitRules = VisitRules()
 ) -> DataStreamWriter:
@@ -137,12 +151,13 @@ def _days_around(store: Store, batch: DataFrame, reach: int) -> DataFrame:
 
 def _update_runs(store: Store, batch: DataFrame, max_gap_minutes: int | None = None) -> set[str]:
     """Save a batch, redo the runs of its users on its days, and return those days."""
-    days, touched = concurrently(
+    days, users, touched = concurrently(
         store.spark,
-        lambda: partitions_of(REPORT_TRAIL, batch),
+        lambda: store.partitions_of(REPORT_TRAIL, batch),
+        lambda: KeyRanges.of(batch, "user_id"),
         lambda: materialize(batch.select("user_id", "day").distinct()),
     )
-    history = among(store.read(REPORT_TRAIL, days), touched).unionByName(batch)
+    history = among(store.read(REPORT_TRAIL, days, users), touched).unionByName(batch)
 
     def redo_runs() -> None:
         store.merge(DAILY_RUNS, stays.zone_runs(history, max_gap_minutes, ["day"]), touched)

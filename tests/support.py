@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from dwellmap.primitives.timeline import MIN_SLICE_ROWS_SETTING
 from dwellmap.session import build_session
 from dwellmap.sources import tables
+from dwellmap.sources.layout import FOLDER_BYTES_SETTING, ROW_GROUP_ROWS_SETTING
 from dwellmap.sources.tables import Table
 
 ALL_TABLES = [value for value in vars(tables).values() if isinstance(value, Table)]
@@ -41,13 +42,25 @@ def local_session() -> SparkSession:
 
 
 @contextmanager
-def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Make timelines cut even small keys into slices, as they do with huge ones."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give some of the library's own settings other values for a block."""
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+        for name in values:
+            spark.conf.unset(name)
+
+
+def tiny_slices(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make timelines cut even small keys into slices, as they do with huge ones."""
+    return settings(spark, {MIN_SLICE_ROWS_SETTING: 1})
+
+
+def tiny_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give even small saved tables many folders and row groups, as huge ones have."""
+    return settings(spark, {FOLDER_BYTES_SETTING: 20_000, ROW_GROUP_ROWS_SETTING: 100})
 
 
 def data_folder(name: str) -> str:

@@ -1,16 +1,17 @@
-"""After a long history, one more row must read a small part of it and write next to nothing."""
+"""After a long history, a batch of a hundred rows must read a small part of it and write little."""
 
+from datetime import date
 from functools import partial
 from itertools import product
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from dwellmap.operators import landuse
 from dwellmap.operators import stays as stay_rules
-from dwellmap.plans import map_updates, rescoring
+from dwellmap.plans import map_updates, nightly, report_history, rescoring
+from dwellmap.plans.analysis import Run
 from dwellmap.primitives.concurrency import concurrently
+from dwellmap.sources.parquet import ParquetFolder
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import (
     MAP_CHANGES,
@@ -23,34 +24,48 @@ from dwellmap.sources.tables import (
 )
 from dwellmap.streaming import feeds, presence, stays
 from dwellmap.streaming.runner import read_inbox
-from tests.support import at, block, frame, rows_of
+from tests.metering import MeteredStore
+from tests.support import at, block, frame, rows_of, tiny_files, write_folder
 
-USERS, DAYS = 160, 30
+USERS, DAYS, ZONES_DRAWN, HOUSES, BATCH = 4000, 12, 400, 10_000, 100
 BODY = '{"ts":"2022-04-05T08:50:00Z"}'
-SHOP = '{"type":"Point","coordinates":[2,2]}', '{"shop":"kiosk"}'
 
-# The history of each table, in which user n lives in zone n, and the row that follows it.
+
+def shop(x: float) -> tuple[str, str]:
+    return f'{{"type":"Point","coordinates":[{x},2]}}', '{"shop":"kiosk"}'
+
+
+def scattered(n: int) -> int:
+    """A map id that says nothing about where its feature lies."""
+    return n * 7919 % HOUSES
+
+
+# The history of each table, in which user n lives in zone n, and the batch that follows it.
 HISTORY = {
     REPORTS: [
-        {"id": n, "user_id": user, "zone_id": user, "ts": at(1440 * day + 15 * step - 2 * user)}
+        {"id": n, "user_id": user, "zone_id": user, "ts": at(1440 * day + 15 * step - user / 4)}
         for n, (day, user, step) in enumerate(product(range(DAYS), range(USERS), range(3)))
     ],
-    REPORT_UPLOADS: [(n, 1, 1, at(0), BODY) for n in range(4000)],
+    REPORT_UPLOADS: [(n, 1, 1, at(0), BODY) for n in range(10_000)],
     ZONE_FACTORS: [
         (zone, at(1440 * day - 400), at(1440 * day + 90), "rain", 2.0)
-        for zone, day in product(range(USERS), range(DAYS))
+        for zone, day in product(range(2 * BATCH), range(DAYS))
     ],
     MAP_CHANGES: [],
     ZONES: [{"zone_id": n, "osm_id": -n - 1, "is_big": False, "ratio": 0.3} for n in range(USERS)],
-    POLYGONS: [block(-n - 1, (5000 * n, 0, 5000 * n + 900, 900)) for n in range(USERS)]
-    + [block(n, (200 * n, 0, 200 * n + 9, 9), building="yes") for n in range(4000)],
-    POINTS: [{"osm_id": n, "x": 200.0 * n + 1, "y": 1.0, "shop": "kiosk"} for n in range(4000)],
+    POLYGONS: [block(-n - 1, (5000 * n, 0, 5000 * n + 900, 900)) for n in range(ZONES_DRAWN)]
+    + [block(scattered(n), (200 * n, 0, 200 * n + 9, 9), building="yes") for n in range(HOUSES)],
+    POINTS: [{"osm_id": n, "x": 200.0 * n + 1, "y": 1.0, "shop": "kiosk"} for n in range(HOUSES)],
 }
-NEXT_ROW = {
-    REPORTS: [{"id": 10**6, "user_id": 0, "zone_id": 0, "ts": at(1440 * (DAYS - 1) + 45)}],
-    REPORT_UPLOADS: [(10**6, 7, 7, at(1), BODY)],
+NEXT_BATCH = {
+    REPORTS: [
+        {"id": 10**6 + n, "user_id": n, "zone_id": n, "ts": at(1440 * (DAYS - 1) + 31)}
+        for n in range(BATCH)
+    ],
+    # Half of them correct an earlier report.
+    REPORT_UPLOADS: [(3 * n + n % 2 * 10**6, n, n, at(1), BODY) for n in range(BATCH)],
     ZONE_FACTORS: [],
-    MAP_CHANGES: [(1, 1, "point", "upsert", at(0), *SHOP)],
+    MAP_CHANGES: [(n, n, "point", "upsert", at(0), *shop(200 * n + 202)) for n in range(BATCH)],
 }
 # Each job with its streamed and its fixed tables.
 JOBS = {
@@ -63,26 +78,10 @@ JOBS = {
 }
 
 
-class MeteredStore(Store):
-    """Knows the share of its rows that it has opened, and how many it has written."""
-
-    def __init__(self, store: Store) -> None:
-        super().__init__(store.spark, store.root)
-        self._opened, self._rows_at_start = set(), rows_in(self.root)
-
-    def _scan(self, table, folders):
-        self._opened.update(folders)
-        return super()._scan(table, folders)
-
-    def share_read(self) -> float:
-        return sum(map(rows_in, self._opened)) / self._rows_at_start
-
-    def rows_written(self) -> int:
-        return rows_in(self.root) - self._rows_at_start
-
-
-def rows_in(folder: str) -> int:
-    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+@pytest.fixture(scope="module", autouse=True)
+def small_files(spark):
+    with tiny_files(spark):
+        yield
 
 
 def history(spark, table):
@@ -102,7 +101,7 @@ def last_batches(spark, tmp_path_factory):
             writer.trigger(availableNow=True).start().awaitTermination()
             return store
 
-        return deliver(MeteredStore(deliver(Store(spark, folder / "store"), HISTORY)), NEXT_ROW)
+        return deliver(MeteredStore(deliver(Store(spark, folder / "store"), HISTORY)), NEXT_BATCH)
 
     runs = (partial(run, job, tmp_path_factory.mktemp("stream")) for job in JOBS)
     return dict(zip(JOBS, concurrently(spark, *runs)))
@@ -110,26 +109,26 @@ def last_batches(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_a_stream_batch_costs_what_it_holds(last_batches, job):
-    assert 0 < last_batches[job].rows_written() < 80
-    # Finding what lies near an edit scans the map, and a later clock ages several zones.
-    most_read = {feeds.keep_building_counts: 0.75, presence.keep_live_counts: 0.25}
-    assert last_batches[job].share_read() < most_read.get(job, 0.1)
+    assert 0 < last_batches[job].rows_written() < 12 * BATCH
+    assert last_batches[job].share_read() < 0.1
 
 
-def test_rescoring_looks_for_stays_only_among_the_users_of_the_uploads(spark, store, monkeypatch):
-    store.overwrite(REPORTS, history(spark, REPORTS))
+def test_rescoring_reads_only_the_users_of_the_uploads(spark, store, monkeypatch):
+    report_history.archive_reports(store, history(spark, REPORTS))
     rescoring.score_history(store, history(spark, ZONES))
     searched, count_stays = [], stay_rules.stay_counts
     monkeypatch.setattr(
         stay_rules, "stay_counts", lambda rows, n: searched.append(rows) or count_stays(rows, n)
     )
-    metered, upload = MeteredStore(store), frame(spark, REPORT_UPLOADS, NEXT_ROW[REPORT_UPLOADS])
-    rescoring.rescore_with_uploads(metered, upload, history(spark, ZONES))
-    assert [rows_of(rows.select("user_id").distinct()) for rows in searched] == [[(7,)]]
-    assert metered.rows_written() < 10
+    metered, uploads = MeteredStore(store), frame(spark, REPORT_UPLOADS, NEXT_BATCH[REPORT_UPLOADS])
+    rescoring.rescore_with_uploads(metered, uploads, history(spark, ZONES))
+    assert [sorted(rows_of(rows.select("user_id").distinct())) for rows in searched] == [
+        list(zip(range(BATCH)))
+    ]
+    assert metered.rows_written() < 12 * BATCH and metered.share_read() < 0.1
 
 
-def test_rerating_joins_only_the_map_around_the_edit(spark, store, monkeypatch):
+def test_rerating_reads_and_joins_only_the_map_around_the_edits(spark, store, monkeypatch):
     map_updates.save_map(store, history(spark, POLYGONS), history(spark, POINTS))
     store.overwrite(map_updates.ZONE_RATIOS, history(spark, ZONES))
     sizes, rate = [], landuse.zone_ratios
@@ -139,6 +138,17 @@ def test_rerating_joins_only_the_map_around_the_edit(spark, store, monkeypatch):
         return rate(*arguments)
 
     monkeypatch.setattr(landuse, "zone_ratios", counting)
-    metered, change = MeteredStore(store), frame(spark, MAP_CHANGES, NEXT_ROW[MAP_CHANGES])
-    map_updates.rerate_changed_zones(metered, history(spark, ZONES), change)
-    assert sizes == [1, 12, 11] and metered.rows_written() < 10
+    metered, changes = MeteredStore(store), frame(spark, MAP_CHANGES, NEXT_BATCH[MAP_CHANGES])
+    map_updates.rerate_changed_zones(metered, history(spark, ZONES), changes)
+    assert sizes == [5, 30, 25]
+    assert metered.rows_written() < 12 * BATCH and metered.share_read() < 0.1
+
+
+def test_a_night_reads_little_of_the_history_and_the_map(spark, store, tmp_path):
+    tables = {table.name: HISTORY[table] for table in (REPORTS, POLYGONS, POINTS)}
+    folder = write_folder(tmp_path / "input", zones=HISTORY[ZONES][:ZONES_DRAWN], **tables)
+    nightly.set_up(ParquetFolder(spark, folder), store, Run(date(2022, 4, 4)))
+    metered = MeteredStore(store)
+    waiting = (frame(spark, table, NEXT_BATCH[table]) for table in (REPORT_UPLOADS, MAP_CHANGES))
+    assert nightly.nightly_update(metered, *waiting, date(2022, 4, 5)).count() == ZONES_DRAWN
+    assert metered.share_read() < 0.05

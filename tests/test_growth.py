@@ -1,5 +1,6 @@
 """Large outlines, long histories and dense crowds must not make the work grow with their square."""
 
+import cmath
 import math
 import random
 from decimal import Decimal
@@ -7,11 +8,11 @@ from itertools import pairwise
 
 import pytest
 
-from dwellmap.operators import contacts, factors, overlay, places
+from dwellmap.operators import contacts, cover, factors, hierarchy, overlay, places
 from dwellmap.primitives import spatial
-from dwellmap.rules import ContactRules
-from dwellmap.sources.tables import POLYGONS, REPORTS, RINGS_TYPE, ZONE_FACTORS
-from tests.support import assert_same_rows, at, circle, frame, rectangle
+from dwellmap.rules import ContactRules, TagLists
+from dwellmap.sources.tables import POLYGONS, REPORTS, RINGS_TYPE, ZONE_FACTORS, ZONES
+from tests.support import assert_same_rows, at, block, circle, frame, rectangle, rows_of
 
 
 def test_an_arc_of_a_large_outline_meets_few_edges(spark, monkeypatch):
@@ -42,8 +43,53 @@ def test_an_arc_of_a_large_outline_meets_few_edges(spark, monkeypatch):
     sizes = patches[0].selectExpr("size(_patch.edges) AS edges")
     edges_met, most_in_one_row = sizes.selectExpr("sum(edges)", "max(edges)").first()
     assert edges_met < 1.5 * 8000 * len(inner) * len(outer)
-    # Only the long chord that closes the sharing outline has a large window.
-    assert most_in_one_row < 4000 and sizes.where("edges > 100").count() == len(outer)
+    # That includes the chord of ten kilometres which closes the sharing outline.
+    assert most_in_one_row < 100
+
+
+@pytest.mark.parametrize("slant", [0, 0.6])
+def test_twice_the_fields_cost_about_twice_the_pairs_of_edges(spark, monkeypatch, slant):
+    def turned(corners: list[dict]) -> list[dict]:
+        spots = (complex(c["x"], c["y"]) * cmath.rect(1, slant) for c in corners)
+        return [{"x": spot.real, "y": spot.imag} for spot in spots]
+
+    rng, shapes, expected = random.Random(3), [], []
+    for zone, fields in enumerate([500, 1000, 2000]):
+        west, width = 50_000 * zone, 8000 / fields
+        ends = [(rng.uniform(1, 900), rng.uniform(7000, 7999)) for _ in range(fields)]
+        starts = (west + n * width for n in range(fields))
+        strips = [(x, south, x + width / 2, north) for x, (south, north) in zip(starts, ends)]
+        shapes += [{"osm_id": zone, "rings": [turned(rectangle(west - 1, 0, west + 8000, 8000))]}]
+        shapes += [{"osm_id": 9, "area": "yes", "rings": [turned(rectangle(*s))]} for s in strips]
+        expected.append((zone, sum(north - south for south, north in ends) * width / 2))
+
+    pairs, find_slabs = [], cover._slabs
+
+    def counting(edges):
+        others = edges.select(*cover._TILE).union(find_slabs(edges).select(*cover._TILE))
+        pairs.extend(rows_of(edges.join(others, cover._TILE).groupBy("zone_osm_id").count()))
+        return find_slabs(edges)
+
+    monkeypatch.setattr(cover, "_slabs", counting)
+    zones = frame(spark, ZONES, [{"zone_id": n, "osm_id": n, "is_big": False} for n in range(3)])
+    assert_same_rows(cover.outdoor_cover(zones, frame(spark, POLYGONS, shapes)), expected)
+    (_, few), _, (_, many) = pairs
+    assert many < 2.2**2 * few and many < 500 * 2000
+
+
+def test_only_the_divisions_in_reach_of_the_zones_are_tested_and_rated(spark):
+    def town(n: int, west: float, side: float, part_no: int = 0) -> dict:
+        return block(n, (west, 0, west + side, side), place="county", part_no=part_no)
+
+    # A chain of exclaves leads from the only zone far across the map.
+    chain = [town(1, 0, 900), town(2, 0, 800), town(2, 10**6, 700, 1), town(3, 10**6, 600)]
+    chain += [town(3, 2 * 10**6, 500, 1), town(4, 2 * 10**6, 400)]
+    polygons = frame(spark, POLYGONS, chain + [town(n, 9000 * n, 900) for n in range(5, 100)])
+    zones = frame(spark, ZONES, [{"zone_id": 1, "osm_id": 1}])
+    shapes = hierarchy.shapes_in_reach(zones, polygons, TagLists())
+    assert_same_rows(hierarchy.possible_small_zones(zones, shapes).distinct(), zip(range(1, 5)))
+    found = hierarchy.zone_hierarchy(zones, polygons).select("parent_osm_id", "child_osm_id")
+    assert_same_rows(found, [(1, 2), (2, 3), (3, 4)])
 
 
 @pytest.mark.parametrize("slant, bridges", [(45, 0), (33.75, 0), (45, 1)])

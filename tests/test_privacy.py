@@ -1,16 +1,22 @@
 """Erased and expired rows must be gone from every file, and the scores must stay right."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dwellmap.operators import scores
 from dwellmap.plans import erasure, report_history, rescoring, retention
+from dwellmap.primitives.concurrency import concurrently
+from dwellmap.primitives.scratch import materialize
 from dwellmap.sources.parquet import load_all
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import ERASURE_REQUESTS, REPORT_UPLOADS, REPORTS, ZONES
+from dwellmap.streaming import presence, stays
+from dwellmap.streaming.replay import Feed, replay
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,11 +47,34 @@ def test_an_erasure_names_the_files_of_earlier_runs_and_fails_if_a_user_stays(
     store.overwrite(REPORT_UPLOADS, uploads)
     later = Store(spark, store.root)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="erased users remain"):
-        patch.setattr(erasure, "_delete_users", lambda *_: None)
+        patch.setattr(erasure, "delete_rows", lambda *_: None)
         erasure.erase_users(later, requests, zones)
     assert erasure.erase_users(later, requests, zones) == store.folders(REPORT_UPLOADS)
 
 
+def test_the_totals_of_streams_become_those_without_the_erased_users(spark, town):
+    reports, zones, requests = load_all(spark, town, REPORTS, ZONES, ERASURE_REQUESTS)
+    latest = reports.dropna(subset=["user_id", "zone_id"]).orderBy(F.desc("ts")).limit(1)
+    users = materialize(requests.select("user_id").union(latest.select("user_id")))
+    totals = {
+        presence.keep_live_counts: [presence.LIVE_COUNTS, presence.RECENT_ZONES],
+        presence.keep_zone_occupancy: [presence.OCCUPANCY],
+        partial(stays.keep_daily_scores, zones=zones): [stays.DAY_SCORES],
+    }
+
+    def check(job, tables):
+        erased, spared = (
+            replay(spark, job, Feed(REPORTS, REPORTS.conform(rows), "id"), deliveries=1)
+            for rows in (reports, reports.join(users, "user_id", "left_anti"))
+        )
+        assert rows_of(erased.read(tables[0])) != rows_of(spared.read(tables[0]))
+        erasure.erase_users(erased, users, zones)
+        for table in tables:
+            assert_same_rows(erased.read(table), spared.read(table))
+
+    concurrently(spark, *(partial(check, *case) for case in totals.items()))
+
+
 def test_expiry_in_the_middle_of_runs_leaves_no_old_report_and_exact_scores(spark, town, store):
     reports, zones = load_all(spark, town, REPORTS, ZONES)
     report_history.archive_reports(store, reports)
@@ -54,6 +83,7 @@ def test_expiry_in_the_middle_of_runs_leaves_no_old_report_and_exact_scores(spar
         cutoff = datetime(2022, 3, 13, 3, minute)
         assert retention.expire_reports(store, cutoff) == []
         assert (values_on_disk(store, "ts") >= cutoff).all()
+        assert set(values_on_disk(store, "id")) == {n for n, *_ in rows_of(store.read(REPORTS))}
         summaries.append(rows_of(store.read(retention.EXPIRED_STAYS)))
     assert summaries[0] != summaries[1] == summaries[2]
     rescoring.score_history(store, zones)

@@ -9,7 +9,7 @@ from dwellmap.primitives.concurrency import concurrently
 from dwellmap.primitives.scratch import materialize, scratch_scope, shared_folder
 from dwellmap.sources.files import Files
 from dwellmap.sources.store import Store
-from dwellmap.sources.tables import SCORE_LOG, ZONE_EDGES, SchemaError, Table, by_id
+from dwellmap.sources.tables import SCORE_LOG, ZONE_EDGES, SchemaError, Table
 from tests.support import assert_same_rows, frame
 
 MONDAY, TUESDAY = date(2022, 3, 7), date(2022, 3, 8)
@@ -50,7 +50,7 @@ def test_compacting_gathers_only_the_scattered_partitions(store, log):
 
 
 def test_changes_by_key_read_the_same_before_and_after_their_journal_is_folded(spark, store):
-    table = Table("notes", "key bigint, note string", by_id("key"), key=("key",))
+    table = Table("notes", "key bigint, note string", key=("key",), sorted_by="key")
 
     def change(rows, *outdated):
         store.merge(table, frame(spark, table, rows), frame(spark, "key bigint", zip(outdated)))
@@ -71,7 +71,7 @@ def test_changes_by_key_read_the_same_before_and_after_their_journal_is_folded(s
 def test_journals_and_outboxes_never_pile_up(spark, store, log, monkeypatch):
     monkeypatch.setattr("dwellmap.sources.store._MOST_FOLDERS", 2)
     monkeypatch.setattr(store, "compact", partial(store.compact, max_folders=2))
-    table = Table("counter", "key bigint, n bigint", by_id("key"), key=("key",))
+    table = Table("counter", "key bigint, n bigint", key=("key",), sorted_by="key")
     for n in range(4):
         row = frame(spark, table, [(1, n)])
         store.merge(table, row, row.select("key"))
