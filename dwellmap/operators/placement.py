@@ -18,18 +18,22 @@ from dwellmap.rules import RatioRules, TagLists
 SURROUNDINGS = ["commercial", "house", "outdoor", "elsewhere"]
 
 
+def with_zones_around(points: DataFrame, zones: DataFrame, polygons: DataFrame) -> DataFrame:
+    """List the zones ``around`` each point, smallest first, and of a zone's copies the first."""
+    first_copies = zones.groupBy(F.expr("osm_id AS zone_osm_id")).agg(
+        F.expr("min(zone_id) AS zone_id")
+    )
+    smallest_first = ["zone_area IS NULL AS is_unmeasured", "zone_area", "zone_id", "zone_osm_id"]
+    shapes = zone_shapes(zones, polygons).join(first_copies, "zone_osm_id")
+    return spatial.with_containers(points, shapes.selectExpr(*smallest_first, "rings"), "around")
+
+
 def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) -> DataFrame:
     """Add the smallest zone around each report, and a ``verdict`` on the zone that the app set.
 
     The verdict is ``no_position``, ``outside`` of all zones, ``filled`` where the app set none,
     ``confirmed`` if the app's zone is one of those around the report, and ``moved`` otherwise.
     """
-    first_copies = zones.groupBy(F.expr("osm_id AS zone_osm_id")).agg(
-        F.expr("min(zone_id) AS zone_id")
-    )
-    smallest_first = ["zone_area IS NULL AS is_unmeasured", "zone_area", "zone_id", "zone_osm_id"]
-    shapes = zone_shapes(zones, polygons).join(first_copies, "zone_osm_id")
-    shapes = shapes.selectExpr(*smallest_first, "rings")
     verdict = """CASE
         WHEN size(around) = 0 THEN 'outside'
         WHEN zone_id IS NULL THEN 'filled'
@@ -37,7 +41,7 @@ def locate_reports(reports: DataFrame, zones: DataFrame, polygons: DataFrame) ->
         ELSE 'moved' END"""
     kept = ["id", "user_id", "zone_id", "ts"]
     located = (
-        spatial.with_containers(on_map(reports), shapes, "around")
+        with_zones_around(on_map(reports), zones, polygons)
         .join(zones.select("zone_id", "osm_id"), "zone_id", "left")
         .selectExpr(*kept, "get(around, 0).zone_id AS located_zone_id", f"{verdict} AS verdict")
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions import times
@@ -68,6 +68,39 @@ def zone_scores(
     return scores_from_tally(tally_reports(reports, rules), zones, rules)
 
 
+def scores_as_of(
+    reports: DataFrame, zones: DataFrame, first: date, last: date, rules: ScoreRules = ScoreRules()
+) -> DataFrame:
+    """The ``zone_scores`` over the reports sent up to each ``score_date`` of a period.
+
+    Reports without a time always count. They are all sorted once, however many dates there are:
+    each weight of a user enters the tally on one date, and leaves it when the next one does.
+    """
+    if rules.daily or last < first:
+        raise ValueError("these scores can't be daily, and the period must not be empty")
+    sent = reports.where(f"(CAST(ts AS DATE) > DATE '{last}') IS NOT TRUE")
+    day = F.greatest(times.date_of("ts"), F.lit(first)).alias("day")
+    gains = stays.stay_gains(sent, rules.min_reports).groupBy("user_id", "zone_id", day).sum("gain")
+    visits = Window.partitionBy("user_id", "zone_id").orderBy("day")
+    moves = (
+        gains.withColumn("stay_reports", F.sum("sum(gain)").over(visits))
+        .withColumn("hundredths", weight_hundredths(rules.min_reports, rules.exponent))
+        .withColumn("until", F.lead("day").over(visits))
+        .selectExpr("zone_id", "hundredths", "stack(2, day, 1, until, -1) AS (day, step)")
+        .where("day IS NOT NULL")
+        .groupBy("zone_id", "hundredths", "day")
+        .agg(F.expr("sum(step) AS step"))
+    )
+    weights = Window.partitionBy("zone_id", "hundredths").orderBy("day")
+    tally = (
+        moves.withColumn("users", F.sum("step").over(weights))
+        .withColumn("end", F.coalesce(F.lead("day").over(weights) - 1, F.lit(last)))
+        .where("users > 0")
+        .selectExpr("zone_id", "explode(sequence(day, end)) AS score_date", "hundredths", "users")
+    )
+    return scores_from_tally(tally, zones, rules)
+
+
 def today() -> date:
     """The current date in UTC."""
     return datetime.now(UTC).date()

@@ -75,6 +75,26 @@ def stay_counts(reports: DataFrame, min_reports: int = 3, within: Sequence[str]
     )
 
 
+def stay_gains(reports: DataFrame, min_reports: int = 3) -> DataFrame:
+    """The ``gain`` in stay reports that each report brings when it is sent, if it brings any.
+
+    The report that makes a run a stay brings all of the run so far, and each later one itself.
+    """
+
+    def streaks(window: WindowSpec) -> dict[str, Column]:
+        before = F.lit(0)
+        for distance in range(min_reports, 0, -1):
+            is_same = F.lag("zone_id", distance).over(window) == F.col("zone_id")
+            before = F.when(is_same, before + 1).otherwise(0)
+        return {"so_far": before + 1}
+
+    timeline = user_timeline(reports.select("id", "user_id", "zone_id", "ts"))
+    measured = timeline.with_neighbours(min_reports, streaks).rows
+    return measured.where(f"zone_id IS NOT NULL AND so_far >= {min_reports}").selectExpr(
+        "user_id", "zone_id", "ts", f"IF(so_far = {min_reports}, so_far, 1) AS gain"
+    )
+
+
 def zone_runs(
     reports: DataFrame, max_gap_minutes: int | None = None, within: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,12 +5,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellmap.functions import times
+from dwellmap.functions import geometry, times
 from dwellmap.operators import map_edits, scores, upkeep
 from dwellmap.plans import (
     analysis,
@@ -19,10 +20,12 @@ from dwellmap.plans import (
     nightly,
     report_history,
     rescoring,
+    restoring,
     score_map,
+    score_tiles,
 )
 from dwellmap.plans.analysis import Run, analyze, map_step
-from dwellmap.plans.score_log import LogMode, write_scores
+from dwellmap.plans.score_log import LogMode, fill_gaps, write_scores
 from dwellmap.primitives.relational import highest, stack
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import DAILY_SCORES, RatioRules
@@ -44,6 +47,7 @@ from dwellmap.sources.tables import (
 
 # Fixed dates keep these queries repeatable. The jobs themselves default to today in UTC.
 RUN_DATE, UPDATE_DATE = date(2022, 4, 3), date(2022, 4, 5)
+FOUR_WEEKS = date(2022, 3, 7), RUN_DATE
 
 
 def analyze_run(
@@ -115,6 +119,30 @@ def nightly_update(
     )
 
 
+def restore_store_version(
+    spark: SparkSession, folder: str, store_path: str | None = None
+) -> DataFrame:
+    """Each report, map feature and zone whose rows change when a night's update is undone."""
+    store = Store.fresh(spark, "restored", store_path)
+    nightly.set_up(ParquetFolder(spark, folder), store, Run(RUN_DATE))
+    good_version, waiting = store.version, load_all(spark, folder, REPORT_UPLOADS, MAP_CHANGES)
+    nightly.nightly_update(store, *waiting, UPDATE_DATE)
+    before = restoring.snapshot(store)
+    restoring.restore_version(store, good_version)
+    zones = _with_stored_ids(before[ZONES], store.mark(nightly.LAST_APP_ZONE))
+    is_report, is_feature = "saved_table = 'reports'", "saved_table IN ('polygons', 'points')"
+    return (
+        restoring.changed_items(before, restoring.snapshot(store))
+        .join(zones, F.expr(f"item = zone_id AND NOT ({is_report} OR {is_feature})"), "left")
+        .selectExpr(
+            "saved_table",
+            f"IF({is_report}, item, stored_id) AS id",
+            f"IF({is_feature}, item, osm_id) AS osm_id",
+            *("rows_before", "rows_after", "value_before", "value_after"),
+        )
+    )
+
+
 def refresh_zones(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """The zone table after the map step; ``stored_id`` is null for the zones that it found."""
     zones, polygons, points = load_all(spark, folder, ZONES, POLYGONS, POINTS)
@@ -159,6 +187,20 @@ def replace_score_log_day(
     return _log_after(spark, folder, run_date, [LogMode.REPLACE_DATES] * 2, store_path)
 
 
+def backfill_score_log(
+    spark: SparkSession,
+    folder: str,
+    period: tuple[date, date] = FOUR_WEEKS,
+    store_path: str | None = None,
+) -> DataFrame:
+    """The rows that fill the log's gaps in a period, each scored from the reports sent by then."""
+    reports, zones, score_log = load_all(spark, folder, REPORTS, ZONES, SCORE_LOG)
+    store = Store.fresh(spark, "backfill", store_path)
+    store.append(SCORE_LOG, score_log)
+    added = fill_gaps(store, scores.scores_as_of(reports, zones, *period))
+    return added.select("zone_id", "score_date", "log_id", "score")
+
+
 def archive_reports(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """What each day's folder holds after archiving the report history."""
     archived = _archived(spark, folder, store_path).read(REPORTS)
@@ -217,7 +259,7 @@ def import_map_changes(
 def merge_map_changes(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Every row of both map layers after applying the changes."""
     store = _saved_map(spark, folder, store_path)
-    edits = map_updates.apply_changes(store, load(spark, folder, MAP_CHANGES))
+    edits = map_updates.apply_changes(store, load(spark, folder, MAP_CHANGES)).edits
 
     def listed(tags: list[str]) -> str:
         return f"""concat_ws(';', {", ".join(f"'{tag}=' || {tag}" for tag in tags)}) AS tags"""
@@ -309,6 +351,20 @@ def export_score_map(spark: SparkSession, folder: str, store_path: str | None =
     )
 
 
+def publish_score_tiles(
+    spark: SparkSession,
+    folder: str,
+    zooms: Collection[int] = score_tiles.CITY_ZOOMS,
+    store_path: str | None = None,
+) -> DataFrame:
+    """The score and area of each piece of a zone in the published web map tiles."""
+    store = Store.fresh(spark, "score-tiles", store_path)
+    tables = load_all(spark, folder, ZONES, POLYGONS, SCORE_LOG)
+    score_tiles.publish_score_tiles(store, *tables, zooms)
+    pieces = store.read(score_tiles.SCORE_TILES)
+    return pieces.selectExpr("* EXCEPT (tile_no, name, rings)", f"{geometry.area('rings')} AS area")
+
+
 def _with_stored_ids(zones: DataFrame, last_stored_id: int) -> DataFrame:
     return zones.selectExpr("*", f"IF(zone_id <= {last_stored_id}, zone_id, NULL) AS stored_id")
 

@@ -16,12 +16,13 @@ from dwellmap.operators import (
     overlay,
     placement,
     stays,
+    venues,
 )
 from dwellmap.operators import zones as zoning
 from dwellmap.operators.zones import per_zone, small_zones
-from dwellmap.rules import REPAIRED_TAGS, RatioRules, TagLists
+from dwellmap.rules import HIGH_SCORE, REPAIRED_TAGS, RatioRules, TagLists
 from dwellmap.sources.parquet import load, load_all
-from dwellmap.sources.tables import POINTS, POLYGONS, REPORTS, ZONE_EDGES, ZONES
+from dwellmap.sources.tables import POINTS, POLYGONS, REPORTS, SCORE_LOG, ZONE_EDGES, ZONES
 
 
 def polygon_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +160,12 @@ def stay_surroundings(spark: SparkSession, folder: str) -> DataFrame:
     return placement.surroundings(stays.stay_reports(reports), polygons, points)
 
 
+def nearest_safer_venues(spark: SparkSession, folder: str, high: float = HIGH_SCORE) -> DataFrame:
+    """For each venue in a zone that scores high, the three nearest like it in zones that don't."""
+    scored = venues.scored_venues(*load_all(spark, folder, POINTS, ZONES, POLYGONS, SCORE_LOG))
+    return venues.nearest_safer(scored, high)
+
+
 def busiest_buildings(spark: SparkSession, folder: str) -> DataFrame:
     """The five most visited commercial buildings of each small zone."""
     return placement.busiest_buildings(*load_all(spark, folder, REPORTS, ZONES, POLYGONS, POINTS))

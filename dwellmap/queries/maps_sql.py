@@ -419,3 +419,25 @@ FROM (
     GROUP BY ALL)
 QUALIFY rank_no <= 5
 """
+
+_VENUES = """
+    SELECT DISTINCT ON (osm_id) osm_id AS id, x, y, coalesce(shop, amenity) AS kind FROM points
+    WHERE x IS NOT NULL AND y IS NOT NULL AND kind IS NOT NULL ORDER BY osm_id, x, y, kind"""
+NEAREST_SAFER_VENUES_SQL = f"""
+WITH located AS (
+    SELECT id, first(zone_id ORDER BY way_area NULLS LAST, zone_id) AS zone_id
+    FROM ({_inside(_VENUES, _ZONE_SHAPES)})
+    JOIN polygons USING (osm_id, part_no) JOIN zones USING (osm_id) GROUP BY id),
+latest AS (
+    SELECT zone_id, least(last(score ORDER BY score_date, log_id), 10) AS score
+    FROM score_log WHERE score IS NOT NULL AND score_date IS NOT NULL GROUP BY zone_id),
+scored AS MATERIALIZED (FROM ({_VENUES}) JOIN located USING (id) JOIN latest USING (zone_id)),
+pairs AS (
+    SELECT a.id AS osm_id, a.kind, a.zone_id, b.id AS safer_osm_id, b.score AS safer_score,
+        sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+    FROM scored a JOIN scored b ON a.kind = b.kind WHERE a.score >= 5 AND b.score < 5)
+SELECT osm_id,
+    row_number() OVER (PARTITION BY osm_id ORDER BY distance, safer_osm_id)::INT AS rank_no,
+    * EXCLUDE (osm_id)
+FROM pairs QUALIFY rank_no <= 3
+"""

@@ -1,19 +1,20 @@
-"""The jobs that delete personal data, each run on a new store and summed up from what is left."""
+"""The jobs that delete or hide personal data, each run on a new store and summed up from it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.operators import scores, stays, upkeep
-from dwellmap.plans import erasure, rescoring, retention
+from dwellmap.plans import erasure, private_release, rescoring, retention
 from dwellmap.plans.report_history import archive_reports
 from dwellmap.primitives.relational import join_null_safe, stack
 from dwellmap.primitives.scratch import materialize
+from dwellmap.queries.jobs import FOUR_WEEKS
 from dwellmap.rules import ScoreRules
 from dwellmap.sources.parquet import load, load_all
 from dwellmap.sources.store import Store
@@ -94,6 +95,25 @@ def expire_old_reports(
     )
 
 
+def publish_private_presence(
+    spark: SparkSession,
+    folder: str,
+    period: tuple[date, date] = FOUR_WEEKS,
+    epsilon: float = 1.0,
+    seed: str = "public example",
+    store_path: str | None = None,
+) -> DataFrame:
+    """The people per zone and day with noise that hides each user, given a secret ``seed``.
+
+    The default seed only keeps this query repeatable. It hides nothing from anyone who reads it
+    here.
+    """
+    store = Store.fresh(spark, "release", store_path)
+    reports, zones = load_all(spark, folder, REPORTS, ZONES)
+    private_release.publish_presence(store, reports, zones, period, seed, epsilon)
+    return store.read(private_release.PRIVATE_PRESENCE)
+
+
 def _holdings(store: Store, count: str, score: str) -> DataFrame:
     rows = stack(
         store.read(table).selectExpr(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellmap.operators import contacts, crowding, estimates, habits, movement, places, stays
+from dwellmap.operators.gatherings import gatherings
 from dwellmap.operators.tracks import resampled_tracks
 from dwellmap.sources.parquet import load
 from dwellmap.sources.store import Store
@@ -74,6 +75,13 @@ def peak_crowding(spark: SparkSession, folder: str) -> DataFrame:
     return crowding.peak_crowding(timed_stays(spark, folder))
 
 
+def detect_gatherings(
+    spark: SparkSession, folder: str, min_factor: float = 2, min_excess: float = 3
+) -> DataFrame:
+    """The stretches of hours in which a zone holds far more people than usual at that time."""
+    return gatherings(load(spark, folder, REPORTS), min_factor, min_excess)
+
+
 def stay_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """How much company each stay had in its zone."""
     return crowding.stay_overlaps(timed_stays(spark, folder))

@@ -184,3 +184,26 @@ SELECT user_id, slot + to_minutes(15 * step) AS slot_ts,
     IF(step = 0, reports, 0) AS reports
 FROM (SELECT *, unnest(range(IF(steps <= 4, steps, 1))) AS step FROM paired)
 """
+
+GATHERINGS_SQL = """
+WITH present AS (
+    SELECT DISTINCT zone_id, date_trunc('hour', ts) AS start_ts, user_id FROM reports
+    WHERE user_id IS NOT NULL AND zone_id IS NOT NULL AND ts IS NOT NULL),
+slots AS (
+    SELECT zone_id, day + to_hours(hour) AS start_ts
+    FROM (SELECT DISTINCT zone_id, hour(start_ts) AS hour FROM present),
+        (SELECT DISTINCT start_ts::DATE AS day FROM present)),
+crowds AS (
+    SELECT zone_id, start_ts, count(user_id) AS crowd
+    FROM slots LEFT JOIN present USING (zone_id, start_ts) GROUP BY ALL),
+crowded AS (
+    SELECT *, median(crowd) OVER (PARTITION BY zone_id, hour(start_ts)) AS usual FROM crowds
+    QUALIFY crowd >= 2 * usual AND crowd >= usual + 3),
+runs AS (
+    SELECT *, start_ts - to_hours(row_number() OVER (PARTITION BY zone_id ORDER BY start_ts)) AS run
+    FROM crowded)
+SELECT zone_id, min(start_ts) AS start_ts, count(DISTINCT start_ts)::INT AS hours,
+    count(DISTINCT user_id) AS users, max(crowd) AS peak_users,
+    first(usual ORDER BY crowd DESC, start_ts) AS usual_users
+FROM runs JOIN present USING (zone_id, start_ts) GROUP BY zone_id, run
+"""

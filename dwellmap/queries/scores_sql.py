@@ -172,3 +172,18 @@ SELECT zone_id, a.users, a.users - coalesce(b.users, 0) AS flagged_users, a.scor
 FROM ({ZONE_SCORES_WITH_USERS_SQL}) a
 LEFT JOIN ({over(ZONE_SCORES_WITH_USERS_SQL, reports=_UNFLAGGED_REPORTS)}) b USING (zone_id)
 """
+
+# Scoring as of a date is scoring a copy of each user who stops reporting then.
+_USERS_AS_OF = """
+    SELECT id, {'id': user_id, 'day': day::DATE} AS user_id, zone_id, ts
+    FROM reports, generate_series(DATE '2022-03-07', DATE '2022-04-03', INTERVAL 1 DAY) dates(day)
+    WHERE ts IS NULL OR ts::DATE <= day"""
+BACKFILLED_SCORES_SQL = over(
+    f"""
+    FROM (
+        SELECT zone_id, user_id.day AS score_date,
+            round(sum(DISTINCT hundredths)::DOUBLE * ratio) / 100 AS score
+        FROM ({_weights()}) JOIN zones USING (zone_id) GROUP BY zone_id, user_id.day, ratio)
+    ANTI JOIN score_log USING (zone_id, score_date)""",
+    reports=_USERS_AS_OF,
+)

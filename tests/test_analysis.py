@@ -6,19 +6,22 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dwellmap.__main__ import main
 from dwellmap.operators.estimates import scores_from_sample
-from dwellmap.plans import analysis, maintenance, nightly, score_map
-from dwellmap.plans.analysis import Run, analyze
-from dwellmap.plans.databases import LAST_LOG_ID, analyze_databases, extract_inputs
+from dwellmap.operators.scores import scores_as_of, tally_reports
+from dwellmap.plans import analysis, maintenance, nightly, restoring, retention, score_map
+from dwellmap.plans.analysis import ReportPass, Run, analyze
+from dwellmap.plans.databases import LAST_LOG_ID, REPORTED_ZONES, analyze_databases, extract_inputs
 from dwellmap.plans.map_updates import REJECTED_CHANGES
-from dwellmap.plans.report_history import SAMPLED_USERS
-from dwellmap.plans.score_log import LogMode
+from dwellmap.plans.report_history import SAMPLED_USERS, archive_reports
+from dwellmap.plans.score_log import LogMode, fill_gaps
 from dwellmap.primitives.relational import among
 from dwellmap.primitives.scratch import materialize
 from dwellmap.queries.scores import sampled_scores
-from dwellmap.sources.jdbc import MAP_LAYOUT, AppDatabase, MapDatabase
+from dwellmap.rules import ScoreRules
+from dwellmap.sources.jdbc import MAP_LAYOUT, AppDatabase, Conflict, MapDatabase
 from dwellmap.sources.parquet import ParquetFolder, load_all
 from dwellmap.sources.store import Store
 from dwellmap.sources.tables import (
@@ -161,7 +164,7 @@ def test_the_sample_saves_the_users_whose_scores_it_shows(spark, town, store):
     assert_same_rows(preview, scores_from_sample(among(reports, chosen), zones, 0.5))
 
 
-def test_a_nightly_update_is_all_or_nothing_and_happens_once(spark, source, store, monkeypatch):
+def test_a_nightly_update_is_all_or_nothing_and_loses_no_upload(spark, source, store, monkeypatch):
     def update():
         return nightly.nightly_update(store, uploads, changes, date(2022, 3, 8))
 
@@ -180,6 +183,58 @@ def test_a_nightly_update_is_all_or_nothing_and_happens_once(spark, source, stor
         score_map.read_score_map(store).select("properties.zone_id", "properties.score")
     )
 
+    uploads = frame(spark, REPORT_UPLOADS, [(10, 0, 2, at(9), '{"ts":"2022-03-07T08:05:00Z"}')])
+    assert_same_rows(update(), [(43, 2, 0.9, date(2022, 3, 8))])
+    assert store.read(SCORE_LOG).count() == 3 and store.read(REPORTS).count() == 10
+    with pytest.raises(ValueError, match="already been updated"):
+        nightly.nightly_update(store, uploads, changes, RUN_DATE)
+
+
+def test_a_bad_night_can_be_undone_and_run_again(spark, source, store):
+    def night(*changes):
+        uploads = frame(spark, REPORT_UPLOADS, [(9, 0, 2, at(9), '{"ts":"2022-03-07T08:04:00Z"}')])
+        edits = frame(spark, MAP_CHANGES, changes)
+        return nightly.nightly_update(store, uploads, edits, date(2022, 3, 8))
+
+    nightly.set_up(source, store, Run(RUN_DATE))
+    good_version, good = store.version, restoring.snapshot(store)
+    night((1, 4, "polygon", "delete"))
+    bad_version, bad = store.version, restoring.snapshot(store)
+    for _ in range(2):
+        restoring.restore_version(store, good_version)
+        assert all(rows_of(store.read(table)) == rows_of(rows) for table, rows in good.items())
+    (county,) = bad[ZONES].where("osm_id = -3").select("zone_id").first()
+    assert_same_rows(
+        restoring.changed_items(bad, good),
+        [
+            (9, 1, 0, None, None, "reports"),
+            (4, 0, 1, None, None, "polygons"),
+            (county, 1, 1, 0.3875, 0.3875, "zones"),
+            (county, 0, 1, None, None, "zone_edges"),
+            (2, 2, 1, 0.85, 0.78, "score_log"),
+        ],
+    )
+    assert (0.78,) in rows_of(score_map.read_score_map(store).select("properties.score"))
+    assert_same_rows(night((1, 6, "polygon", "delete")), [(42, 2, 0.85, date(2022, 3, 8))])
+    assert rows_of(store.read(POLYGONS).where("osm_id IN (4, 6)").select("osm_id")) == [(4,)]
+
+    store.purge()
+    current = store.version
+    for version, error in ((current + 1, ValueError), (bad_version, FileNotFoundError)):
+        with pytest.raises(error):
+            restoring.restore_version(store, version)
+    assert store.version == current and store.read(REPORTS).count() == 9
+    retention.expire_reports(store, at(2))
+    with pytest.raises(ValueError, match="expired"):
+        restoring.restore_version(store, current)
+
+
+def test_filling_the_gaps_in_the_log_again_appends_nothing(source, store):
+    store.append(SCORE_LOG, source.read(SCORE_LOG))
+    dated = scores_as_of(source.read(REPORTS), source.read(ZONES), date(2022, 3, 6), RUN_DATE)
+    assert_same_rows(fill_gaps(store, dated), [(41, 2, 0.2, RUN_DATE)])
+    assert fill_gaps(store, dated).isEmpty() and store.read(SCORE_LOG).count() == 2
+
 
 def test_the_databases_do_the_filtering_for_an_extract(spark, source, store, database_url):
     app, street_map = AppDatabase(spark, database_url), MapDatabase(spark, database_url)
@@ -205,6 +260,86 @@ def test_the_databases_do_the_filtering_for_an_extract(spark, source, store, dat
             assert_same_rows(rows.select("osm_id"), zip(ids))
 
 
+def test_clustered_ids_fill_the_tasks_of_a_database_scan_evenly(spark, database_url):
+    clusters = (range(-(2**63), 300 - 2**63), range(3000), range(2**62, 2**62 + 7000, 10))
+    ids = [None, *(n for cluster in clusters for n in cluster)]
+    database = MapDatabase(spark, database_url, connections=8)
+    database.create("features", frame(spark, "osm_id bigint", zip(ids)))
+    for where, expected in {"1 = 1": ids, '"osm_id" BETWEEN 0 AND 799': range(800)}.items():
+        rows = database.scan("features", ['"osm_id"'], "osm_id", where)
+        assert_same_rows(rows, zip(expected))
+        per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+        shares = [count / len(expected) for _, count in per_task]
+        assert shares == pytest.approx([1 / 8] * 8, rel=0.1)
+
+
+def test_a_second_extract_fetches_only_new_reports_unless_old_ones_changed(
+    spark, source, store, database_url
+):
+    app, fetched = AppDatabase(spark, database_url, connections=2), {}
+    for table in (REPORTS, ZONES, SCORE_LOG):
+        app.create_table(table, source.read(table))
+
+    def scan(name, *others):
+        fetched[name] = materialize(AppDatabase.scan(app, name, *others))
+        return fetched[name]
+
+    def reports_fetched_after(*statements):
+        app.execute(statements)
+        extract_inputs(app, source, store)
+        count = fetched["Reports"].count()
+        assert_same_rows(store.read(REPORTED_ZONES), app.read(REPORTS, REPORTED_ZONES.columns))
+        return count
+
+    app.scan, insert = scan, 'INSERT INTO Reports ("Id", "UserId") VALUES ({}, 1)'.format
+    assert reports_fetched_after() == 8
+    assert reports_fetched_after(insert(20), insert(21)) == 2
+    assert reports_fetched_after(insert(15)) == 11
+    assert reports_fetched_after('UPDATE Reports SET "UserId" = NULL WHERE "Id" = 20') == 11
+
+
+def test_the_app_may_write_during_a_run_and_a_repeated_run_logs_nothing(
+    spark, source, database_url, monkeypatch
+):
+    app, run = AppDatabase(spark, database_url, connections=2), Run(RUN_DATE)
+    for table in (REPORTS, ZONES, ZONE_EDGES, SCORE_LOG):
+        app.create_table(table, source.read(table))
+    # Just before the first commit the app takes the next zone id, and before the second a log id.
+    meddling = [
+        """INSERT INTO Neighbourhoods ("Id", "OSMId", "IsBig") VALUES (4, '-2', TRUE)""",
+        'INSERT INTO ScoreLogs ("Id", "NeighbourhoodId") VALUES (41, 1)',
+    ]
+
+    def transaction():
+        app.execute([meddling.pop(0)])
+        return AppDatabase.transaction(app)
+
+    monkeypatch.setattr(app, "transaction", transaction)
+    for _ in range(2):
+        assert_same_rows(analyze_databases(app, source, run), [(42, 2, 0.78, RUN_DATE)])
+    assert_refreshed(app)
+    with pytest.raises(Conflict), AppDatabase.transaction(app) as twin:
+        twin.append_once(SCORE_LOG, source.read(SCORE_LOG), run.run_id)
+    assert_same_rows(app.read(SCORE_LOG).select("log_id"), [(40,), (41,), (42,)])
+
+
+def test_maxima_and_counts_cost_no_scan_of_their_own(spark, store):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = [{"id": n, "user_id": n // 9, "zone_id": n // 9, "ts": at(0)} for n in range(9000)]
+    reports = frame(spark, REPORTS, rows).coalesce(1).mapInArrow(counting, REPORTS.schema)
+    archive_reports(store, reports)
+    assert passes.value == 1
+    tally_reports(reports).collect()
+    for_the_tally = passes.value - 1
+    assert ReportPass(reports, ScoreRules()).highest_zone() == 999
+    assert passes.value == 1 + 2 * for_the_tally
+
+
 def test_a_mistyped_database_column_stops_the_read(spark, database_url):
     app = AppDatabase(spark, database_url)
     app.create("ChildParents", frame(spark, "Id bigint, ParentsId string, ChildsId bigint", []))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dwellmap.models import calibration, false_reporters, forecast, next_zone, regions
 from dwellmap.operators import movement, scores
 from dwellmap.primitives.concurrency import concurrently
-from dwellmap.queries import maps, models, reports, reports_sql
+from dwellmap.queries import jobs, maps, models, privacy, reports, reports_sql
 from dwellmap.queries.scores import sampled_scores
 from dwellmap.rules import ScoreRules
 from dwellmap.sources.parquet import load
@@ -36,6 +36,9 @@ OPEN_QUERIES = {
     reports.approx_stay_quantiles: "p99",
     reports.approx_busy_spots: "reports",
     sampled_scores: "estimate",
+    jobs.publish_score_tiles: "area",
+    jobs.restore_store_version: "rows_before",
+    privacy.publish_private_presence: "person_days",
 }
 
 

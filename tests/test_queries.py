@@ -47,6 +47,7 @@ EXPECTED = {
     reports.reporting_quality: reports_sql.REPORTING_QUALITY_SQL,
     reports.zone_flows: reports_sql.ZONE_FLOWS_SQL,
     reports.peak_crowding: reports_sql.PEAK_CROWDING_SQL,
+    reports.detect_gatherings: reports_sql.GATHERINGS_SQL,
     reports.stay_overlaps: reports_sql.STAY_OVERLAPS_SQL,
     reports.exposure_chains: reports_sql.EXPOSURE_CHAINS_SQL,
     reports.close_contacts: reports_sql.CLOSE_CONTACTS_SQL,
@@ -74,6 +75,7 @@ EXPECTED = {
     maps.locate_reports: maps_sql.LOCATE_REPORTS_SQL,
     maps.stay_surroundings: maps_sql.STAY_SURROUNDINGS_SQL,
     maps.busiest_buildings: maps_sql.BUSIEST_BUILDINGS_SQL,
+    maps.nearest_safer_venues: maps_sql.NEAREST_SAFER_VENUES_SQL,
     jobs.analyze_run: jobs_sql.RUN_SCORES_SQL,
     jobs.analyze_run_documented: jobs_sql.DAILY_RUN_SCORES_SQL,
     jobs.analyze_run_resumed: jobs_sql.ZONES_AFTER_RUN_SQL,
@@ -82,6 +84,7 @@ EXPECTED = {
     jobs.refresh_zone_links: jobs_sql.REFRESHED_LINKS_SQL,
     jobs.append_score_log: jobs_sql.APPENDED_LOG_SQL,
     jobs.replace_score_log_day: jobs_sql.LOG_WITH_REPLACED_DAY_SQL,
+    jobs.backfill_score_log: scores_sql.BACKFILLED_SCORES_SQL,
     jobs.archive_reports: jobs_sql.REPORTS_PER_DAY_SQL,
     jobs.ingest_report_uploads: jobs_sql.INGESTED_REPORTS_SQL,
     jobs.rescore_with_uploads: jobs_sql.SCORES_AROUND_UPLOADS_SQL,
@@ -109,6 +112,7 @@ CHOSEN_IDS = {
     jobs.refresh_zones: ["zone_id"],
     jobs.append_score_log: ["log_id"],
     jobs.replace_score_log_day: ["log_id"],
+    jobs.backfill_score_log: ["log_id"],
 }
 
 

@@ -3,9 +3,9 @@ from itertools import combinations, product
 
 import pytest
 
-from dwellmap.operators import overlay
-from dwellmap.primitives import spatial
-from dwellmap.sources.tables import POLYGONS, RINGS_TYPE
+from dwellmap.operators import cover, overlay
+from dwellmap.primitives import nearest, spatial
+from dwellmap.sources.tables import POLYGONS, RINGS_TYPE, ZONES
 from tests import mosaics
 from tests.support import assert_same_rows, frame, rectangle, ring
 
@@ -143,3 +143,45 @@ def test_boxes_of_all_sizes_meet_exactly_once(spark):
     assert_same_rows(
         pairs.select("i", "j"), [(i, j) for i, a in left for j, b in right if meet(a, b)]
     )
+
+
+def test_the_nearest_are_those_of_all_pairs_although_few_are_compared(spark, monkeypatch):
+    rng, compared, prune = random.Random(7), [], nearest._promising
+
+    def crowd(size: int, kind: str, west: float, side: int) -> list[tuple]:
+        return [(kind, west + rng.randrange(side), float(rng.randrange(side))) for _ in range(size)]
+
+    def counting(pairs, count):
+        compared.append(pairs.count())
+        return prune(pairs, count)
+
+    # Two remote cities, ties in distance, one spot with many venues, a rare kind and a missing one.
+    targets = crowd(3000, "pub", 9e6, 500) + crowd(300, "gym", 0.0, 20) + crowd(500, "gym", 5.0, 1)
+    seekers = crowd(300, "pub", 0.0, 500) + crowd(200, "gym", -9.0, 40) + crowd(3, "spa", 0.0, 9)
+    sides = seekers, targets = [
+        [(n, *row) for n, row in enumerate(rows + crowd(2, "zoo", -1e7, 10**7))]
+        for rows in (seekers, targets)
+    ]
+    expected = []
+    for n, kind, x, y in seekers:
+        ranked = sorted(((x - u) ** 2 + (y - v) ** 2, m) for m, k, u, v in targets if k == kind)
+        expected += [(n, rank, m, square**0.5) for rank, (square, m) in enumerate(ranked[:3], 1)]
+    monkeypatch.setattr(nearest, "_promising", counting)
+    frames = (frame(spark, "id bigint, kind string, x double, y double", rows) for rows in sides)
+    assert_same_rows(nearest.nearest(*frames, 3), expected)
+    assert sum(compared) < 300 * len(seekers)
+
+
+def test_the_cover_of_many_overlapping_shapes_equals_their_triangles(spark):
+    rng, place = random.Random(8), PLACEMENTS["sheared_towns"]
+    family = sorted(mosaics.family(rng, side=6, count=40), key=len, reverse=True)
+    rows = [
+        {"osm_id": n, "area": "yes" if n > 20 else None, "rings": mosaics.outline(rng, own, place)}
+        for n, own in enumerate(family)
+    ]
+    zones = frame(spark, ZONES, [{"zone_id": n, "osm_id": n, "is_big": False} for n in range(9)])
+    outdoors, triangle = set().union(*family[21:]), 700 * 901 + 333 * 150
+    assert_same_rows(
+        cover.outdoor_cover(zones, frame(spark, POLYGONS, rows)),
+        [(n, float(len(outdoors & family[n]) * triangle)) for n in range(9)],
+    )
