@@ -43,10 +43,11 @@ def join_rows(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFr
 
 
 def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the rows, unshuffled, into those whose hash ``key`` may be among ``wanted`` and the rest.
+    """The rows whose hash ``key`` may be among ``wanted``, and the others; none is shuffled.
 
-    ``key`` is SQL, and ``wanted`` has one column. What is broadcast is a Bloom filter of two million
-    words at most. Beyond some twenty million keys it lets ever more rows pass, but never too few.
+    ``key`` is SQL, and ``wanted`` has one column. What is broadcast is a Bloom filter of two
+    million words at most. Beyond some twenty million keys it lets ever more rows pass, but never
+    too few.
     """
 
     def slot(value: str) -> list[str]:

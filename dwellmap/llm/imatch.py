@@ -3,9 +3,9 @@
 Terms that are very common or very rare say little about what a text is. I-Match (Chowdhury et al.,
 "Collection Statistics for Fast Duplicate Document Detection", 2002) keeps those in between, the
 *lexicon*, and hashes a text's sorted distinct ones. One changed term changes that hash, so Kołcz et
-al. ("Improved Robustness of Signature-Based Near-Replica Detection via Lexicon Randomization", 2004)
-add hashes over random subsets of the lexicon. Ours have several sizes, so that whatever the length
-of a text, some subsets hold few enough of its terms to survive a large edit.
+al. ("Improved Robustness of Signature-Based Near-Replica Detection via Lexicon Randomization",
+2004) add hashes over random subsets of the lexicon. Ours have several sizes, so that whatever the
+length of a text, some subsets hold few enough of its terms to survive a large edit.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ class LexiconRules:
     """Which terms make the lexicon, and which random subsets are drawn from it.
 
     A term is kept if ln(documents / documents with the term) lies from ``min_idf`` to ``max_idf``.
-    The lexicon is dealt at random into ``parts`` subsets. That is repeated on ``levels`` levels, each
-    with one in ``thinning`` of the terms of the level before.
+    The lexicon is dealt at random into ``parts`` subsets. That is repeated on ``levels`` levels,
+    each with one in ``thinning`` of the terms of the level before.
     """
 
     min_idf: float = 3.5
@@ -66,7 +66,8 @@ class Lexicon:
         """Each row's number of lexicon terms as ``n_terms``, and its ``fingerprint``.
 
         That is a list of hexadecimal hashes: first over the whole lexicon, and then one per subset,
-        left empty if the text has no term of it. Terms are runs of letters and digits in lower case.
+        left empty if the text has no term of it. Terms are runs of letters and digits in lower
+        case.
 
         A text without any lexicon term, such as a null or empty one, is hashed whole instead, so it
         matches only its copies. Long texts are read whole. Nothing but the text counts, so ids may

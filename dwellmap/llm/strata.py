@@ -1,9 +1,9 @@
 """One shard of a length-stratified index: building its postings, and searching them.
 
 BM25 depends on a document only through a term's frequency and the normaliser of its length. The
-documents with equal normaliser form a *stratum*. A term's postings are ordered by stratum, and within
-it by falling frequency. Each run of equal frequency thus shares one impact, and the first run bounds
-all that the term can add to any score in the stratum.
+documents with equal normaliser form a *stratum*. A term's postings are ordered by stratum, and
+within it by falling frequency. Each run of equal frequency thus shares one impact, and the first
+run bounds all that the term can add to any score in the stratum.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def term_bytes(texts: Texts) -> np.ndarray:
 
 
 def term_frequencies(texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms with A to Z lowered; then per term and row: both indexes, and the count."""
+    """The distinct terms with A to Z lowered; then per term and row: both indexes, the count."""
     mask = term_bytes(texts)
     starts, ends = texts.runs(mask)
     letters = texts.data[mask]
@@ -126,7 +126,8 @@ class ShardSearch:
         hit. All queries make their n-th visit together.
         """
         asked, lists = _members_of(asks.terms, self._term_bounds)
-        queries, weights, strata = asks.queries[asked], asks.weights[asked], self._list_strata[lists]
+        queries, weights = asks.queries[asked], asks.weights[asked]
+        strata = self._list_strata[lists]
         bounds = np.zeros((queries.max(initial=0) + 1, len(self._stratum_bounds) - 1), np.int64)
         np.add.at(bounds, (queries, strata), weights * self._impacts[self._list_bounds[lists]])
         visits = np.argsort(np.argsort(-bounds))[queries, strata]

@@ -28,10 +28,12 @@ def test_each_hash_stands_for_the_terms_in_its_subset_of_the_band(spark, docs, r
 
     def subsets(text: str | None) -> list[list[int]]:
         own = sorted({codes[term] for term in terms_of(text) & codes.keys()})
-        return [own] + [[c for c in own if c % 3 == n and c < top] for n in range(3) for top in tops]
+        parts = ([code for code in own if code % 3 == n] for n in range(3))
+        return [own] + [[code for code in part if code < top] for part in parts for top in tops]
 
     listed = [(doc_id, text or "", subsets(text)) for doc_id, text in rows]
-    expected = frame(spark, "doc_id bigint, text string, sets array<array<int>>", listed).selectExpr(
+    with_sets = frame(spark, "doc_id bigint, text string, sets array<array<int>>", listed)
+    expected = with_sets.selectExpr(
         "doc_id",
         "size(sets[0])",
         """array_join(transform(sets, (own, n) -> CASE

@@ -61,7 +61,8 @@ def test_a_saved_index_of_small_shards_answers_many_blocks(
     monkeypatch.setattr(search, "_QUERIES_PER_BLOCK", 8)
     model = Bm25(k1_tenths=9, b_percent=100)
     SearchIndex.build(docs, model, shard_bytes=3000).save(str(tmp_path / "index"))
-    found = SearchIndex.load(spark, str(tmp_path / "index")).search(frame(spark, BENCHMARK, items), 3)
+    index = SearchIndex.load(spark, str(tmp_path / "index"))
+    found = index.search(frame(spark, BENCHMARK, items), 3)
     assert tally(found, "*") == brute_force(rows, items, 3, model)
 
 
