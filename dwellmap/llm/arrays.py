@@ -14,6 +14,11 @@ import pyarrow.compute as pc
 
 _CHUNK_BYTES = 1 << 19
 
+# Ranges of code points, as start and end: Thai and Lao, Myanmar, Khmer, and the Japanese
+# and Chinese characters; and the full-width forms of ASCII punctuation.
+_UNSPACED = (0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000)
+_WIDE_PUNCTUATION = (0xFF01, 0xFF10, 0xFF1A, 0xFF21)
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _BASE, _MIX_FIRST, _MIX_SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -75,6 +80,19 @@ class Texts:
             mask[self._find(prefix)[:, None] + np.arange(width)] = False
         return mask
 
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the words. In scripts without spaces, each character is one."""
+        mask = self.is_word()
+        firsts = np.flatnonzero(self.data >> 4 == 0xE)
+        first, second, third = (self.data[firsts + n].astype(np.int64) for n in range(3))
+        codes = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+        alone, marks = (
+            firsts[np.searchsorted(edges, codes, "right") % 2 == 1]
+            for edges in (_UNSPACED, _WIDE_PUNCTUATION)
+        )
+        mask[marks[:, None] + np.arange(3)] = False
+        return Texts(self.data, np.concatenate([self.bounds, alone, alone + 3])).runs(mask)
+
     def sentences(self) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the sentences, each with the white space that follows it.
 

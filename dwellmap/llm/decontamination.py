@@ -1,7 +1,8 @@
 """Finding documents that hold benchmark items, even in pieces or in another order.
 
 Documents and items are joined on *seeds*, runs of as many tokens as the shortest tile. The pairs
-with enough seeds to reach the threshold are tiled, and no other pair could reach it.
+with enough seeds to reach the threshold are tiled, and no other pair could reach it. Only the texts
+of those pairs are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.llm.arrays import Fingerprints, Texts, changes, keyed_batch, list_column, text_chunks
-from dwellmap.llm.frames import ROW_KEY, ROW_KEY_DDL, join_groups, join_rows, settle, unicode_texts
+from dwellmap.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_DDL,
+    join_groups,
+    join_rows,
+    screen_documents,
+    settle,
+    unicode_texts,
+)
 from dwellmap.llm.tiling import greedy_tiles
 
 _ITEMS_DDL = f"{ROW_KEY_DDL}, tokens array<bigint>, seeds array<bigint>"
@@ -23,12 +32,16 @@ _MATCHES_DDL = f"{ROW_KEY_DDL}, item_id bigint, n_tiles int, covered int, item_t
 
 # The screen for seeds has a bit per slot, and takes 16 MB at most however large the benchmark is.
 _SLOTS_PER_SEED, _MOST_SLOTS = 2048, 1 << 27
+_ITEMS_PER_LANE = 1000
 
 
 @dataclass(frozen=True)
 class TilingRules:
     """A document holds an item if tiles of ``min_match`` tokens or more cover ``min_coverage``.
 
+    A few common words can be half of a short item, so at least ``min_tokens`` must be covered, or
+    else the whole item. One of under ``min_match`` tokens is a single tile.
+
     A seed that over ``stock_items`` items share is a stock phrase. It isn't joined on unless such
     phrases alone could cover an item, which saves work and changes no result.
     """
@@ -36,6 +49,12 @@ class TilingRules:
     min_match: int = 4
     min_coverage: float = 0.5
     stock_items: int = 8
+    min_tokens: int = 10
+
+    def needed(self, tokens: str) -> str:
+        """SQL for how many of an item's tokens must be covered."""
+        share = f"int(ceil({self.min_coverage}BD * {tokens}))"
+        return f"least(greatest({share}, {self.min_tokens}), {tokens})"
 
 
 def find_contamination(
@@ -45,12 +64,12 @@ def find_contamination(
 
     ``n_items`` counts the items that it holds. ``item_id`` and ``coverage`` are those of the best
     covered one, the lowest id of a tie, and null and 0 for a clean row. Tokens are runs of letters
-    and digits in lower case.
+    and digits in lower case, and single characters of the scripts that have no spaces.
 
-    Null and empty texts are clean, and long ones are searched whole. Items of under ``min_match``
-    tokens, null ones included, match nothing. Ids may be null or tie; repeated rows get the same
-    result and repeated items count once. Other columns are ignored. No documents give no rows, and
-    with no items all are clean.
+    Null and empty texts are clean, and long ones are searched whole. Items without a token, null
+    ones included, match nothing. Ids may be null or tie; repeated rows get the same result and
+    repeated items count once. Other columns are ignored. No documents give no rows, and with no
+    items all are clean.
     """
     matches = benchmark_matches(docs, benchmark, rules)
     best = matches.groupBy(*ROW_KEY).agg(
@@ -75,7 +94,8 @@ def benchmark_matches(
     def tokenise_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, chunk_texts in text_chunks(batches):
             tokens, bounds = _tokens(chunk_texts)
-            seeds, starts = _seeds(tokens, bounds, rules.min_match)
+            lengths = np.repeat(np.minimum(np.diff(bounds), rules.min_match), np.diff(bounds))
+            seeds, starts = _seeds(tokens, bounds, lengths)
             yield keyed_batch(
                 chunk,
                 tokens=list_column(bounds, tokens.view(np.int64)),
@@ -93,16 +113,25 @@ def benchmark_matches(
             "row_key AS item_key",
             "tokens",
             "seeds",
-            f"int(ceil({rules.min_coverage}BD * size(tokens))) AS needed",
+            f"{rules.needed('size(tokens)')} AS needed",
         )
     )
-    texts = unicode_texts(docs)
-    candidates = settle(_candidates(texts, settle(_item_seeds(items, rules)), rules.min_match))
+    sizes = items.where("needed > 0").selectExpr(f"least(size(tokens), {rules.min_match}) AS n")
+    per_length = dict(sizes.groupBy("n").count().collect())
+    item_seeds = settle(_item_seeds(items, rules))
+    candidates = settle(_candidates(unicode_texts(docs), item_seeds, sorted(per_length)))
     demand = candidates.groupBy("item_key").agg(F.expr("count(*) AS size"))
     wanted = settle(items.select("item_key", "item_id", "tokens").join(demand, "item_key"))
-    pairs = join_rows(texts, settle(join_groups(candidates, wanted, ["item_key"])), "inner")
-    tiled = pairs.mapInArrow(tile, _MATCHES_DDL)
-    found = tiled.where(f"covered > 0 AND covered >= {rules.min_coverage}BD * item_tokens")
+    # A text is tokenised once for all its items, unless the benchmark is too large for one row.
+    lane = F.expr(f"pmod(item_key, {sum(per_length.values()) // _ITEMS_PER_LANE + 1}) AS lane")
+    sought = (
+        join_groups(candidates, wanted, ["item_key"])
+        .groupBy(*ROW_KEY, lane)
+        .agg(F.expr("collect_list(struct(item_id, tokens)) AS items"))
+    )
+    suspects, _ = screen_documents(docs, candidates)
+    tiled = join_rows(unicode_texts(suspects), sought, "inner").mapInArrow(tile, _MATCHES_DDL)
+    found = tiled.where(f"covered > 0 AND covered >= {rules.needed('item_tokens')}")
     coverage = "covered / item_tokens AS coverage"
     return settle(found.selectExpr(*ROW_KEY, "item_id", "n_tiles", coverage).distinct())
 
@@ -128,7 +157,7 @@ def _item_seeds(items: DataFrame, rules: TilingRules) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
+def _candidates(texts: DataFrame, item_seeds: DataFrame, lengths: list[int]) -> DataFrame:
     """The pairs of a row and an item whose shared seeds could cover enough of the item."""
     slots = min(1 << (max(item_seeds.count(), 1) * _SLOTS_PER_SEED).bit_length(), _MOST_SLOTS)
     screen = _screen(item_seeds, slots)
@@ -136,12 +165,13 @@ def _candidates(texts: DataFrame, item_seeds: DataFrame, min_match: int) -> Data
     def screened_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, chunk_texts in text_chunks(batches):
             tokens, bounds = _tokens(chunk_texts)
-            seeds, starts = _seeds(tokens, bounds, min_match)
-            passed = np.flatnonzero(screen[(seeds & slots - 1) >> 6] >> (seeds & 63) & 1)
-            passed = passed[np.argsort(seeds[passed], kind="stable")]
-            seeds, rows = seeds[passed], np.searchsorted(bounds, starts[passed], "right") - 1
-            is_first = changes(seeds, rows)
-            yield keyed_batch(chunk, rows[is_first], seed=seeds[is_first])
+            for length in lengths:
+                seeds, starts = _seeds(tokens, bounds, np.full(len(tokens), length))
+                passed = np.flatnonzero(screen[(seeds & slots - 1) >> 6] >> (seeds & 63) & 1)
+                passed = passed[np.argsort(seeds[passed], kind="stable")]
+                seeds, rows = seeds[passed], np.searchsorted(bounds, starts[passed], "right") - 1
+                is_first = changes(seeds, rows)
+                yield keyed_batch(chunk, rows[is_first], seed=seeds[is_first])
 
     doc_seeds = settle(texts.mapInArrow(screened_seeds, f"{ROW_KEY_DDL}, seed bigint"))
     sizes = doc_seeds.groupBy("seed").agg(F.expr("count(*) AS size"))
@@ -164,28 +194,33 @@ def _screen(item_seeds: DataFrame, slots: int) -> np.ndarray:
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and each row's bounds in them."""
     lower = texts.lower()
-    starts, ends = lower.runs(lower.is_word())
+    starts, ends = lower.words()
     return Fingerprints(lower.data).of(starts, ends), np.searchsorted(starts, lower.bounds)
 
 
-def _seeds(tokens: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all runs of tokens within a row, and where each starts."""
+def _seeds(
+    tokens: np.ndarray, bounds: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs within a row, given the length from each token, and their starts."""
     row_ends = np.repeat(bounds[1:], np.diff(bounds))
-    starts = np.flatnonzero(np.arange(len(tokens)) + length <= row_ends)
-    return Fingerprints(tokens).of(starts, starts + length).view(np.int64), starts
+    starts = np.flatnonzero(np.arange(len(tokens)) + lengths <= row_ends)
+    return Fingerprints(tokens).of(starts, starts + lengths[starts]).view(np.int64), starts
 
 
 def _tiled_pairs(chunk: pa.RecordBatch, texts: Texts, min_match: int) -> pa.RecordBatch:
     tokens, bounds = _tokens(texts)
-    patterns = (item.values.to_numpy().view(np.uint64) for item in chunk["tokens"])
+    rows = np.repeat(np.arange(len(chunk)), chunk["items"].value_lengths())
+    item_ids, item_tokens = chunk["items"].flatten().flatten()
+    patterns = (item.values.to_numpy().view(np.uint64) for item in item_tokens)
     tilings = [
-        greedy_tiles(pattern, text, min_match)
-        for pattern, text in zip(patterns, np.split(tokens, bounds[1:-1]))
+        greedy_tiles(pattern, tokens[bounds[row] : bounds[row + 1]], min(min_match, len(pattern)))
+        for pattern, row in zip(patterns, rows)
     ]
     return keyed_batch(
         chunk,
-        item_id=chunk["item_id"],
+        rows,
+        item_id=item_ids,
         n_tiles=pa.array(map(len, tilings), pa.int32()),
         covered=pa.array([sum(tile.length for tile in tiles) for tiles in tilings], pa.int32()),
-        item_tokens=chunk["tokens"].value_lengths(),
+        item_tokens=item_tokens.value_lengths(),
     )

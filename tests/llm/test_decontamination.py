@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from dwellmap.llm.decontamination import TilingRules, benchmark_matches, find_contamination
 from dwellmap.llm.tables import BENCHMARK
 from dwellmap.llm.tiling import greedy_tiles
-from tests.llm.support import documents, prose, tally, words
+from tests.llm.support import documents, prose, tally, unspaced, words
 from tests.support import frame
 
 TOKENS = st.lists(st.integers(0, 2), max_size=25)
@@ -50,7 +50,7 @@ def test_reordered_and_partial_items_are_found_among_odd_rows(spark, rows):
         (None, " ".join(item[10:])),
     ]
     clean = [*rows, (903, " ".join(item[:19] * 3)), (904, " ".join(reversed(item)))]
-    items = [(2, " ".join(item))] * 2 + [(3, ", ".join(item)), (4, None), (None, "One")]
+    items = [(2, " ".join(item))] * 2 + [(3, ", ".join(item)), (4, None), (None, "?!")]
     found = find_contamination(documents(spark, clean + planted), frame(spark, BENCHMARK, items))
 
     expected = Counter((doc_id, False, 0, None, 0.0) for doc_id, _ in clean)
@@ -69,13 +69,29 @@ def test_seeds_and_stock_phrases_lose_no_pair(spark):
     for (doc_id, text), (item_id, item) in product(rows, items):
         pattern = re.findall(r"\w+", item)
         covered = sum(tile[2] for tile in brute_force_tiles(pattern, text.split(), 4))
-        if 2 * covered >= len(pattern):
+        if 2 * covered >= len(pattern) and covered >= 10:
             expected[doc_id, item_id, covered / len(pattern)] += 1
     rules = TilingRules(stock_items=4)
     found = benchmark_matches(documents(spark, rows), frame(spark, BENCHMARK, items), rules)
     assert tally(found, "doc_id", "item_id", "coverage") == expected and len(expected) > 30
 
 
+def test_short_and_unspaced_items_are_found_but_half_of_a_short_one_is_not(spark):
+    rng = random.Random(8)
+    clause = unspaced(rng, 6).replace("。", "，")
+    items = [clause, "Red dwarf star", "What is the name of the largest moon of Saturn?"]
+    texts = [
+        unspaced(rng, 9) + clause[26:] + clause[:26].replace("，", " ") + unspaced(rng, 2),
+        "It is a red dwarf star, they said.",
+        "Quiz: what is the name of the largest moon of Saturn",
+        "He asked what is the name of the dog next door.",
+        f"A red star, a dwarf star and a red dwarf. {unspaced(rng, 50)}",
+    ]
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, BENCHMARK, enumerate(items))
+    found = tally(find_contamination(docs, benchmark).where("contaminated"), "doc_id", "item_id")
+    assert found == Counter([(0, 0), (1, 1), (2, 2)])
+
+
 def test_without_items_all_are_clean(spark, docs, rows):
     found = find_contamination(docs, frame(spark, BENCHMARK, []))
     assert tally(found, "contaminated") == {(False,): len(rows)}
