@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import math
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from dwellmap.llm.arrays import keyed_batch, segment_sums, text_chunks
 from dwellmap.llm.frames import ROW_KEY_DDL, unicode_texts
 
 # SentencePiece's sign for a space, and how far it scores an unknown character below any piece.
 _SPACE_SIGN, _UNKNOWN_PENALTY = "▁", 10.0
+# Longer prefixes are hardly ever shared, so they are scored without an edge in the trie.
+_SHARED_DEPTH = 256
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class UnigramVocabulary:
         A unigram model brings its log probabilities. A BPE model only ranks its pieces, so they are
         given those of Zipf's law; counts are then close to the model's own, but not the same.
         """
+        from sentencepiece import SentencePieceProcessor
+
         model = SentencePieceProcessor(model_file=path)
         kinds = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         ids = [at for at in range(len(model)) if not any(is_kind(at) for is_kind in kinds)]
@@ -79,16 +82,20 @@ class CountingTrie:
         if len(self._scores) > self._max_nodes:
             self._clear()
         children, node, path = self._children, 0, [0]
-        for code in map(ord, pre_token):
+        for code in map(ord, pre_token[:_SHARED_DEPTH]):
             edge = code << 32 | node
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._new_node(pre_token, path)
             path.append(node)
+        if len(pre_token) > _SHARED_DEPTH:
+            packed_path = array("q", path)
+            while len(packed_path) <= len(pre_token):
+                packed_path.append(node := self._new_node(pre_token, packed_path))
         count = self._terminals[pre_token] = self._counts[node]
         return count
 
-    def _new_node(self, pre_token: str, path: list[int]) -> int:
+    def _new_node(self, pre_token: str, path: Sequence[int]) -> int:
         """Score the prefix one character longer than ``path``, from the pieces that end it."""
         scores, ending_score, end = self._scores, self._endings.get, len(path)
         before, tokens = path[-1], 1

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -46,6 +47,16 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie) == len({"", "a", "ab", "aba", "abab", "abc", "abé"})
 
 
+def test_a_very_long_word_takes_a_few_dozen_bytes_a_character():
+    trie = CountingTrie(UnigramVocabulary({"a": -1.0, "b": -1.0, "ab": -1.5}), max_nodes=100)
+    tracemalloc.start()
+    try:
+        assert trie.count("ab" * 100_000) == 100_000
+        assert tracemalloc.get_traced_memory()[1] < 40 * 200_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_counts_by_ranked_pieces_are_close_to_those_of_their_own_model(spark, vocabulary):
     text = prose(random.Random(9), 300)
     own = SentencePieceProcessor(model_file=tokenizer_path(PIECES_FILE)).encode(text)
