@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dwellmap.llm.frames import ROW_KEY, join_groups, settle, unicode_texts
 
 # A run of letters and digits, or one character of a script that has no spaces.
-_TERM = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]++|[぀-鿿]"
+_TERM = r"[\p{L}\p{M}\p{N}&&[^\u3040-\u9fff]]++|[\u3040-\u9fff]"
 _SEPARATOR = "-"
 _MOST_BROADCAST_TERMS = 4_000_000
 

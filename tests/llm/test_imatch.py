@@ -16,7 +16,7 @@ RULES = LexiconRules(min_idf=1.0, max_idf=3.5, parts=3, levels=3)
 
 
 def terms_of(text: str | None) -> set[str]:
-    return set(re.findall(r"(?:[^\W_぀-鿿]|̇)+|[぀-鿿]", (text or "").lower()))
+    return set(re.findall(r"(?:[^\W_\u3040-\u9fff]|\u0307)+|[\u3040-\u9fff]", (text or "").lower()))
 
 
 def test_each_hash_stands_for_the_terms_in_its_subset_of_the_band(spark, docs, rows):

@@ -1,5 +1,7 @@
 import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -39,6 +41,23 @@ def test_rows_are_drawn_in_proportion_to_their_weight(spark):
     assert high / low == pytest.approx(9, rel=0.01) and often == pytest.approx(900, abs=30)
 
 
+def test_the_weights_are_plain_likelihood_ratios_of_words_and_pairs(spark):
+    rng, vocabulary = random.Random(13), ["ka", "lo", "mi", "ne"]
+    raw = [rng.choices(vocabulary, k=rng.randint(1, 90)) for _ in range(300)]
+    target = [rng.choices(vocabulary, [6, 3, 2, 1], k=9) for _ in range(900)]
+
+    def features(split: list[str]) -> list:
+        return split + [pair if pair[0] != pair[1] else () for pair in pairwise([None, *split])]
+
+    rules = ResamplingRules(min_evidence=0, prior_per_bucket=1e-12)
+    seen, wanted = (Counter(f for split in side for f in features(split)) for side in (raw, target))
+    ratio = (seen.total() + rules.buckets) / wanted.total()
+    expected = [sum(math.log(ratio * wanted[f] / (seen[f] + 1)) for f in features(s)) for s in raw]
+    docs, like = (documents(spark, enumerate(map(" ".join, side))) for side in (raw, target))
+    drawn = resample(docs, like, 0.5, rules).orderBy("doc_id").collect()
+    assert [row.log_weight for row in drawn] == pytest.approx(expected)
+
+
 def test_a_few_labels_part_unlabelled_prose_from_junk(spark):
     rng = random.Random(14)
     # Deliberately spoilt texts, made up for the test.
