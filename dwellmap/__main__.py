@@ -1,4 +1,4 @@
-"""The command line: ``python -m dwellmap {analyze,query,list}``."""
+"""The command line: ``python -m dwellmap {analyze,set-up,nightly,restore,query,list}``."""
 
 from __future__ import annotations
 
@@ -11,13 +11,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from dwellmap.operators.scores import today
+from dwellmap.plans import nightly, restoring
 from dwellmap.plans.analysis import Run, analyze
 from dwellmap.plans.score_log import LogMode
 from dwellmap.queries import jobs, maps, models, privacy, reports, scores, streams
 from dwellmap.rules import REPAIRED_TAGS, RatioRules, ScoreRules, TagLists
 from dwellmap.session import build_session
-from dwellmap.sources.parquet import ParquetFolder
+from dwellmap.sources.parquet import ParquetFolder, load_all
 from dwellmap.sources.store import Store
+from dwellmap.sources.tables import MAP_CHANGES, REPORT_UPLOADS
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -59,6 +62,21 @@ def _parser() -> argparse.ArgumentParser:
             f"--{kind}-weight", type=float, default=getattr(RatioRules, f"{kind}_weight")
         )
 
+    for name, command, purpose in (
+        ("set-up", _set_up, "do a whole run, and save all that nightly updates build on"),
+        ("nightly", _nightly, "take the waiting uploads and map edits into a store"),
+    ):
+        job = commands.add_parser(name, help=purpose)
+        job.set_defaults(command=command)
+        job.add_argument("tables", help="folder of input tables")
+        job.add_argument("store", help="folder of the saved tables")
+        job.add_argument("--run-date", type=date.fromisoformat, default=today(), help="in UTC")
+
+    restore = commands.add_parser("restore", help="undo the nights since an earlier version")
+    restore.set_defaults(command=_restore)
+    restore.add_argument("store", help="folder of the saved tables")
+    restore.add_argument("version", type=int, help="as printed by set-up or nightly")
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
@@ -97,6 +115,25 @@ def _analyze(arguments: argparse.Namespace) -> None:
     print(f"logged {logged.count()} scores")
 
 
+def _set_up(arguments: argparse.Namespace) -> None:
+    store = Store.fresh(build_session(), "nightly", arguments.store)
+    nightly.set_up(ParquetFolder(store.spark, arguments.tables), store, Run(arguments.run_date))
+    print(f"published version {store.version}")
+
+
+def _nightly(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store)
+    waiting = load_all(store.spark, arguments.tables, REPORT_UPLOADS, MAP_CHANGES)
+    nightly.nightly_update(store, *waiting, arguments.run_date)
+    print(f"published version {store.version}")
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    store = Store(build_session(), arguments.store)
+    restoring.restore_version(store, arguments.version)
+    print(f"published version {store.version}")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = ready_made_queries()[arguments.name]
     if arguments.store:

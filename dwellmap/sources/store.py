@@ -205,7 +205,7 @@ class Store:
             raise ValueError(f"{self.root} has no version {version}")
         earlier = _read_manifest(self._files, version)
         for folder in sorted(_used_folders(earlier)):
-            if self._files.size(folder) < earlier["bytes"].get(folder, 1):
+            if self._files.size(folder) < earlier["bytes"][folder]:
                 raise FileNotFoundError(f"version {version} lacks files in {self.root}/{folder}")
         with self.transaction():
             self._manifest = earlier
@@ -347,8 +347,12 @@ def _manifest_name(version: int) -> str:
 
 
 def _read_manifest(files: Files, version: int) -> dict[str, dict]:
-    saved = json.loads(files.read_text(_manifest_name(version))) if version else {}
-    return {"tables": {}, "marks": {}, "bytes": {}} | saved
+    if not version:
+        return {"tables": {}, "marks": {}, "bytes": {}}
+    manifest = json.loads(files.read_text(_manifest_name(version)))
+    if "bytes" not in manifest:
+        raise ValueError("this store has the hash buckets of dwellmap 0.1; set up a new one")
+    return manifest
 
 
 def _used_folders(manifest: dict[str, dict]) -> set[str]:

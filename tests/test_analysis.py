@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -190,18 +191,26 @@ def test_a_nightly_update_is_all_or_nothing_and_loses_no_upload(spark, source, s
         nightly.nightly_update(store, uploads, changes, RUN_DATE)
 
 
-def test_a_bad_night_can_be_undone_and_run_again(spark, source, store):
-    def night(*changes):
-        uploads = frame(spark, REPORT_UPLOADS, [(9, 0, 2, at(9), '{"ts":"2022-03-07T08:04:00Z"}')])
-        edits = frame(spark, MAP_CHANGES, changes)
-        return nightly.nightly_update(store, uploads, edits, date(2022, 3, 8))
+def test_a_bad_night_can_be_undone_and_run_again_from_the_command_line(spark, source, tmp_path):
+    root = str(tmp_path / "store")
 
-    nightly.set_up(source, store, Run(RUN_DATE))
-    good_version, good = store.version, restoring.snapshot(store)
-    night((1, 4, "polygon", "delete"))
-    bad_version, bad = store.version, restoring.snapshot(store)
+    def run(*command):
+        main(list(map(str, command)))
+        return Store(spark, root)
+
+    def night(deleted_id: int) -> Store:
+        upload = 9, 0, 2, at(9), '{"ts":"2022-03-07T08:04:00Z"}'
+        folder = write_folder(
+            tmp_path / f"night-{deleted_id}",
+            report_uploads=[dict(zip(REPORT_UPLOADS.columns, upload))],
+            map_changes=[dict(zip(MAP_CHANGES.columns, (1, deleted_id, "polygon", "delete")))],
+        )
+        return run("nightly", folder, root, "--run-date=2022-03-08")
+
+    first, second = run("set-up", source.folder, root, f"--run-date={RUN_DATE}"), night(4)
+    good, bad = restoring.snapshot(first), restoring.snapshot(second)
     for _ in range(2):
-        restoring.restore_version(store, good_version)
+        store = run("restore", root, first.version)
         assert all(rows_of(store.read(table)) == rows_of(rows) for table, rows in good.items())
     (county,) = bad[ZONES].where("osm_id = -3").select("zone_id").first()
     assert_same_rows(
@@ -215,12 +224,13 @@ def test_a_bad_night_can_be_undone_and_run_again(spark, source, store):
         ],
     )
     assert (0.78,) in rows_of(score_map.read_score_map(store).select("properties.score"))
-    assert_same_rows(night((1, 6, "polygon", "delete")), [(42, 2, 0.85, date(2022, 3, 8))])
+    store = night(6)
+    assert_same_rows(store.read(SCORE_LOG, ["2022-03-08"]), [(42, 2, 0.85, date(2022, 3, 8))])
     assert rows_of(store.read(POLYGONS).where("osm_id IN (4, 6)").select("osm_id")) == [(4,)]
 
-    store.purge()
+    next(Path(second.folders(ZONES)[0]).glob("*.parquet")).unlink()
     current = store.version
-    for version, error in ((current + 1, ValueError), (bad_version, FileNotFoundError)):
+    for version, error in ((current + 1, ValueError), (second.version, FileNotFoundError)):
         with pytest.raises(error):
             restoring.restore_version(store, version)
     assert store.version == current and store.read(REPORTS).count() == 9
