@@ -65,16 +65,25 @@ class MinHashRules:
 
 
 def sketches(texts: DataFrame, rules: MinHashRules) -> DataFrame:
-    """Each text's ``n_shingles``, their digest as ``content``, its ``bands`` and ``signature``."""
+    """Each text's ``n_shingles``, its words' digest as ``content``, ``bands`` and ``signature``."""
+
+    def identity(text: bytes, hashes: np.ndarray) -> tuple[int, bytes]:
+        words = text.lower().split()
+        # Different hashes prove different shingles, but equal ones prove nothing.
+        may_repeat = len(hashes) <= len(words) - rules.shingle_words
+        distinct = shingle_set(text, rules.shingle_words) if may_repeat else hashes
+        return len(distinct), hashlib.sha256(b" ".join(words)).digest()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, chunk_texts in text_chunks(batches):
             sets = shingle_hashes(chunk_texts, rules.shingle_words)
             minima = _minima(sets, rules.hashes)
+            encoded = chunk["text"].cast(pa.large_binary()).to_pylist()
+            sizes, digests = zip(*map(identity, encoded, sets))
             yield keyed_batch(
                 chunk,
-                n_shingles=pa.array(map(len, sets), pa.int64()),
-                content=[hashlib.sha256(hashes).digest()[:16] for hashes in sets],
+                n_shingles=pa.array(sizes),
+                content=pa.array(digests),
                 bands=_rows_as_lists(_bands(minima, rules)),
                 signature=_rows_as_lists(_packed_low_bits(minima, rules.bits)),
             )

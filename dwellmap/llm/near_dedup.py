@@ -1,17 +1,19 @@
 """Grouping near copies by b-bit MinHash.
 
-Texts with equal shingle sets become one node. Nodes that share a band are candidates; these are
+Texts with the same words become one node. Nodes that share a band are candidates; these are
 screened by their signatures and confirmed on their full sets. A bucket never yields all its pairs.
 Each member is compared with the bucket's *hub*, which joins a group of near copies of any size in
-linear work. Where a bucket's members still lie in several components after that, the remaining
-links between them are found exactly, by prefix filtering (Xiao et al., "Efficient Similarity Joins
-for Near Duplicate Detection", 2008).
+linear work. While many strangers still share buckets, further rounds with other hubs merge more of
+them. The remaining links between components are then found exactly, by prefix filtering (Xiao et
+al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.llm.arrays import text_chunks
-from dwellmap.llm.frames import ROW_KEY, join_groups, keyed_texts, settle
+from dwellmap.llm.frames import ROW_KEY, join_groups, keyed_texts, screen_documents, settle
 from dwellmap.llm.minhash import (
     MinHashRules,
     estimated_similarity,
@@ -31,6 +33,8 @@ from dwellmap.primitives.graph import component_stars
 
 _SHINGLES_DDL = "node bigint, component bigint, n bigint, shingle bigint"
 _POSTINGS_PER_LANE = 1_000
+# A round pays at so many strangers per member, and another if it left under this share of them.
+_STRANGERS_PER_MEMBER, _STRANGERS_LEFT = 2, 0.75
 
 
 def near_duplicates(docs: DataFrame, rules: MinHashRules = MinHashRules()) -> DataFrame:
@@ -44,8 +48,7 @@ def near_duplicates(docs: DataFrame, rules: MinHashRules = MinHashRules()) -> Da
     its links, and repeated rows get the same result. Other columns are ignored, and no rows give no
     rows.
     """
-    texts = keyed_texts(docs)
-    sketched = settle(sketches(texts, rules))
+    sketched = settle(sketches(keyed_texts(docs), rules))
     is_linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = settle(
         sketched.where(is_linkable)
@@ -53,7 +56,7 @@ def near_duplicates(docs: DataFrame, rules: MinHashRules = MinHashRules()) -> Da
         .agg(F.expr("min(struct(doc_id AS node, row_key, bands, signature)) AS lowest"), _size())
         .select("content", "size", "lowest.*")
     )
-    components = _components(texts, nodes, rules)
+    components = _components(docs, nodes, rules)
 
     named = nodes.join(components, "node", "left").selectExpr(
         "content", "size", "coalesce(component, node) AS component"
@@ -66,7 +69,7 @@ def near_duplicates(docs: DataFrame, rules: MinHashRules = MinHashRules()) -> Da
     )
 
 
-def _components(texts: DataFrame, nodes: DataFrame, rules: MinHashRules) -> DataFrame:
+def _components(docs: DataFrame, nodes: DataFrame, rules: MinHashRules) -> DataFrame:
     """The ``component`` of each ``node`` that isn't the lowest of its own."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
     buckets = settle(bands.groupBy("band").agg(_size()).where("size > 1"))
@@ -74,21 +77,41 @@ def _components(texts: DataFrame, nodes: DataFrame, rules: MinHashRules) -> Data
     # The node that shares the most buckets with the most others is the likeliest original.
     popular = members.groupBy("node").agg(F.expr("sum(size) AS company"))
     wanted = nodes.select("node", "row_key", "signature").join(popular, "node")
+    texts = keyed_texts(screen_documents(docs, wanted)[0])
     distinct_texts = texts.withColumnRenamed("doc_id", "node").dropDuplicates(["node", "row_key"])
     profiles = settle(distinct_texts.join(wanted, ["node", "row_key"]))
 
-    ranked = members.join(profiles.select("node", "company"), "node")
-    hubs = ranked.groupBy("band").agg(
-        F.expr("max(struct(company, node)).node AS target"), F.expr("max(size) AS size")
-    )
-    spokes = join_groups(members.selectExpr("node AS source", "band"), settle(hubs), ["band"])
-    first = component_stars(_confirmed(spokes, profiles, rules)).toDF("node", "component")
+    ranked = members.join(profiles.selectExpr("node", "company AS merit"), "node")
+    components = _merged(_confirmed(_spokes(members, ranked), profiles, rules))
+    strangers_before = math.inf
+    for seed in count():
+        mixed = _in_mixed_buckets(members, components)
+        placed, strangers = mixed.selectExpr("count(*)", "coalesce(sum(outsiders), 0)").first()
+        if not _STRANGERS_PER_MEMBER * placed < strangers < _STRANGERS_LEFT * strangers_before:
+            break
+        drawn = mixed.withColumn("merit", F.xxhash64("band", "node", F.lit(seed)))
+        spokes = _spokes(mixed, drawn, "component").where("component != hub.component")
+        components = _merged(_confirmed(spokes, profiles, rules), components)
+        strangers_before = strangers
+
+    unsettled = profiles.join(mixed.select("node", "component").distinct(), "node")
+    return _merged(_confirmed(_prefix_candidates(unsettled, rules), profiles, rules), components)
+
+
+def _spokes(members: DataFrame, ranked: DataFrame, *carried: str) -> DataFrame:
+    """Each member as ``source``, with the one of highest ``merit`` in its bucket as ``target``."""
+    hub = F.max(F.struct("merit", "node", *carried)).alias("hub")
+    hubs = settle(ranked.groupBy("band").agg(hub, F.expr("max(size) AS size")))
+    spokes = join_groups(members.selectExpr("node AS source", "band", *carried), hubs, ["band"])
+    return spokes.withColumn("target", F.col("hub.node"))
 
-    unsettled = profiles.join(_in_mixed_buckets(members, first), "node")
-    bridges = _confirmed(_prefix_candidates(unsettled, rules), profiles, rules)
-    if bridges.isEmpty():
-        return first
-    return component_stars(bridges.union(first)).toDF("node", "component")
+
+def _merged(links: DataFrame, components: DataFrame | None = None) -> DataFrame:
+    if components is not None:
+        if links.isEmpty():
+            return components
+        links = links.union(components)
+    return component_stars(links).toDF("node", "component")
 
 
 def _confirmed(candidates: DataFrame, profiles: DataFrame, rules: MinHashRules) -> DataFrame:
@@ -124,14 +147,20 @@ def _confirmed(candidates: DataFrame, profiles: DataFrame, rules: MinHashRules)
 
 
 def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes, with their ``component``, that share a bucket with an uncompared stranger."""
+    """The members, with their ``component``, that share a bucket with an uncompared stranger.
+
+    ``outsiders`` counts the members of the bucket that aren't in its largest component.
+    """
     placed = settle(
         members.where("size > 2")
         .join(components, "node", "left")
         .selectExpr("band", "node", "coalesce(component, node) AS component")
     )
-    mixed = settle(placed.groupBy("band").agg(_is_mixed(), _size()).where("is_mixed"))
-    return join_groups(placed, mixed, ["band"]).select("node", "component").distinct()
+    shares = placed.groupBy("band", "component").count()
+    buckets = shares.groupBy("band").agg(
+        F.expr("sum(count) AS size"), F.expr("double(sum(count) - max(count)) AS outsiders")
+    )
+    return settle(join_groups(placed, settle(buckets.where("outsiders > 0")), ["band"]))
 
 
 def _prefixes(nodes: DataFrame, rules: MinHashRules) -> DataFrame:

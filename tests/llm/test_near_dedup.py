@@ -10,7 +10,7 @@ from dwellmap.llm import near_dedup
 from dwellmap.llm.frames import keyed_texts
 from dwellmap.llm.minhash import MinHashRules, estimated_similarity, sketches
 from dwellmap.llm.near_dedup import near_duplicates
-from tests.llm.support import documents, edited, tally, words
+from tests.llm.support import HASH_TWINS, documents, edited, tally, words
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "kept"
 
@@ -73,6 +73,30 @@ def test_the_links_that_a_hub_misses_are_all_found(spark, crowds):
     assert tally(near_duplicates(documents(spark, rows), one_bucket_for_all), *COLUMNS) == expected
 
 
+def test_words_that_fool_polynomial_hashes_stay_apart(spark):
+    texts = [*HASH_TWINS, " ".join(f"x y z {twin}" for twin in HASH_TWINS)]
+    found = near_duplicates(documents(spark, enumerate(texts)), MinHashRules(shingle_words=4))
+    assert tally(found, *COLUMNS) == Counter([(0, 1, 0, True), (1, 1, 1, True), (2, 5, 2, True)])
+
+
+def test_twice_the_variants_of_a_template_yield_about_twice_the_pairs(spark, monkeypatch):
+    rng, compared, confirm = random.Random(6), Counter(), near_dedup._confirmed
+
+    def counting(candidates, *others):
+        compared[size] += candidates.count()
+        return confirm(candidates, *others)
+
+    def variant() -> str:
+        return " ".join(f"w{n}" + (rng.choice("ab") if n % 10 == 5 else "") for n in range(200))
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    for size in (400, 800):
+        rows = [(n, variant()) for n in range(size)]
+        found = near_duplicates(documents(spark, rows), MinHashRules(shingle_words=4))
+        assert tally(found, *COLUMNS) == brute_force(rows, 4)
+    assert compared[800] < 2.5 * compared[400]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_the_estimate_is_corrected_for_chance(spark, bits):
     rules = MinHashRules(shingle_words=1, bits=bits)
