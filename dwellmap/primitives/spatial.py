@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from dwellmap.functions import containment, geometry
 from dwellmap.functions.geometry import Box
-from dwellmap.functions.sql_text import let, record
+from dwellmap.functions.sql_text import record
 from dwellmap.primitives import grid
 from dwellmap.primitives.scratch import materialize
 
 _WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
-_ARC_EDGES, _ARC_METRES = 32, 2048
+_ARC_EDGES, _LONG_EDGE_METRES = 32, 1024
 _STEP_METRES, _STEPS_ACROSS = 256, 32
 _REGION_METRES = 2048
 
@@ -135,19 +135,16 @@ def in_regions_of(rows: DataFrame, x: str, y: str, boxes: DataFrame, box: str) -
     return rows.join(materialize(_regions(boxes, box)), is_inside, "left_semi")
 
 
-def with_region_test(rows: DataFrame, frames: DataFrame, box: str) -> DataFrame:
-    """Add ``is_in_regions``, which holds at least if a row's ``box`` lies in that of some frame.
+def corners_in_regions(rows: DataFrame, frames: DataFrame, box: str) -> DataFrame:
+    """Each row for two opposite corners of its ``box``, numbered 1 and 2 in ``corner``.
 
-    It tells whether two opposite corners lie in squares of two kilometres that frames touch.
+    The number is null unless the corner lies in a square of two kilometres that a frame touches.
     """
-    own, regions = Box.of(box), _regions(frames, box).hint("merge")
-    tested = rows.withColumn("is_in_regions", F.lit(True))
-    for x, y in ((own.min_x, own.min_y), (own.max_x, own.max_y)):
-        is_inside = F.expr(f"{_region_index(x)} = _column AND {_region_index(y)} = _row")
-        tested = tested.join(regions, is_inside, "left").selectExpr(
-            *rows.columns, "is_in_regions AND _row IS NOT NULL AS is_in_regions"
-        )
-    return tested
+    west, south, east, north = map(_region_index, Box.of(box))
+    both = f"stack(2, 1, {west}, {south}, 2, {east}, {north}) AS (corner, _column, _row)"
+    regions = _regions(frames, box).withColumn("_is_touched", F.lit(True)).hint("merge")
+    corners = rows.selectExpr("*", both).join(regions, ["_column", "_row"], "left")
+    return corners.selectExpr(*rows.columns, "IF(_is_touched, corner, NULL) AS corner")
 
 
 def with_bounds(polygons: DataFrame, name: str) -> DataFrame:
@@ -210,7 +207,7 @@ def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
 def _arcs(polygons: DataFrame) -> DataFrame:
     """A row per ``_arc`` of the oriented outlines, with a hash of its ``_window`` as ``_key``.
 
-    An arc's window is its bounding box. If that is large, each of the arc's edges takes its place,
+    An arc's window is its bounding box. If it has a long edge, each of its edges takes its place,
     once for every step along it; a country takes longer steps than a town. The holes that a polygon
     might surround are sought by the one row that keeps the ``rings``: its only arc, or else a
     further row, not ``_is_arc``, whose window is the polygon's box.
@@ -219,10 +216,11 @@ def _arcs(polygons: DataFrame) -> DataFrame:
     step = record(path="slice(path, k, 2)", box="box")
     walked = f"""flatten(transform(sequence(1, size(path) - 1), k -> transform(
         {geometry.boxes_along("path[k - 1]", "path[k]", metres)}, box -> {step})))"""
-    is_short = f"{Box.of('span').longer_side()} <= {_ARC_METRES}"
-    in_windows = f"IF({is_short}, array({record(path='path', box='span')}), {walked})"
+    has_long_edge = f"""{Box.of("_inner_box").longer_side()} > {_LONG_EDGE_METRES} AND exists(
+        {geometry.segments("path")}, e -> {Box.around("e").longer_side()} > {_LONG_EDGE_METRES})"""
+    at_once = record(path="path", box=geometry.bounds("array(path)"))
     paths = geometry.arcs(geometry.oriented("rings"), _ARC_EDGES)
-    parts = f"transform({paths}, path -> {let('span', geometry.bounds('array(path)'), in_windows)})"
+    parts = f"transform({paths}, path -> IF({has_long_edge}, {walked}, array({at_once})))"
 
     arc = record(
         _is_arc="true", _arc="part.path", rings="IF(_arcs = 1, rings, NULL)", _window="part.box"
