@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.llm import bpe
 from dwellmap.llm.decontamination import find_contamination
 from dwellmap.llm.exact_dedup import drop_copies
-from dwellmap.llm.frames import keep_documents, settle
+from dwellmap.llm.frames import drop_documents
 from dwellmap.llm.near_dedup import near_duplicates
 from dwellmap.llm.quality import resample_by_labels
 from dwellmap.llm.queries import BPE_FILE, tokenizer_path
 from dwellmap.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from dwellmap.primitives.scratch import scratch_scope, shared_folder
+from dwellmap.sources.files import OwnFolder
 from dwellmap.sources.parquet import load
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many documents as the labels suggest are good, in favour of those like the good ones.
 
-    Null and empty texts are neither favoured nor held back, and repeated rows share their fate.
+    Null and empty texts are neither favoured nor held back, a row with a null id is drawn like any
+    unlabelled one, and repeated rows share their fate.
     """
     drawn = resample_by_labels(docs, load(spark, sf_dir, LABELS))
-    return keep_documents(docs, drawn.where("kept"))
+    return drop_documents(docs, drawn.where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,22 +46,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id stay, and repeated rows share their fate.
     """
-    return keep_documents(docs, near_duplicates(docs).where("kept"))
+    return drop_documents(docs, near_duplicates(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item.
+    """Drop the documents that hold at least half of a benchmark item, or all of a short one.
 
-    Null and empty texts stay, and repeated rows share their fate.
+    Null and empty texts stay, a null id makes no difference, and repeated rows share their fate.
     """
     found = find_contamination(docs, load(spark, sf_dir, BENCHMARK))
-    return keep_documents(docs, found.where("NOT contaminated"))
+    return drop_documents(docs, found.where("contaminated"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and token ``ids``, and a digest of their decoding.
 
-    Null and empty texts have no ids, and repeated rows are each encoded.
+    Null and empty texts have no ids, a null ``doc_id`` stays null, and repeated rows are each
+    encoded.
     """
     vocabulary = bpe.BpeVocabulary.from_file(tokenizer_path(BPE_FILE))
     # The other stages use the same workers, so no remembered words are left in them.
@@ -80,8 +84,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents; each result is written as Parquet and reread."""
-    docs = load(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's documents; each result is written as Parquet and reread.
+
+    Once a stage's result is written, its working tables and the result before it are removed.
+    """
+    docs, previous = load(spark, sf_dir, DOCUMENTS), None
+    for name, stage in STAGES:
+        folder = OwnFolder(spark, shared_folder(spark), f"dwellmap-{name}-")
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder.path)
+        folder.remove_at_exit()
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
