@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,33 +11,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellmap.llm.arrays import Fingerprints, Texts, changes, keyed_batch, text_chunks
+from dwellmap.llm.arrays import Texts, changes, keyed_batch, text_chunks
 from dwellmap.llm.frames import ROW_KEY_DDL, join_groups, keyed_texts, settle
 from dwellmap.llm.removal import remove_ranges
 
-_SPANS_DDL = f"{ROW_KEY_DDL}, start int, end int, digest bigint, is_echo boolean"
+_DIGEST = ["high", "low"]
+_SPANS_DDL = f"{ROW_KEY_DDL}, start int, end int, high bigint, low bigint, is_echo boolean"
 
 
 @dataclass(frozen=True)
 class SpanRules:
     """Which runs of consecutive sentences are spans.
 
-    Every run of ``sentences`` is one. A run of under ``min_words`` words could repeat by chance, so
-    it is extended to that many, once forwards and once backwards. A run of fewer sentences is a
-    span too if it has ``long_words`` words.
+    Every run of ``sentences`` is one. A run of under ``min_bytes`` could repeat by chance, so it is
+    extended to that many, once forwards and once backwards. A run of fewer sentences is a span too
+    if it has ``long_bytes``. Both count the UTF-8 bytes of all but white space, which suits any
+    script.
     """
 
     sentences: int = 3
-    min_words: int = 20
-    long_words: int = 40
+    min_bytes: int = 100
+    long_bytes: int = 200
 
 
 def remove_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> DataFrame:
     """Each row's ``text`` without the sentences of any span that isn't its first occurrence.
 
-    Spans are compared by a 64-bit hash that ignores white space, and ordered by id and position. A
-    sentence goes with the white space after it. The result also has ``n_bytes``, ``n_removed`` and
-    the ``removed`` byte ranges.
+    Spans are compared by 128 bits of the SHA-256 of all but their white space, and ordered by id
+    and position. A sentence goes with the white space after it. The result also has ``n_bytes``,
+    ``n_removed`` and the ``removed`` byte ranges.
 
     Null and empty texts come back empty, a text too short for a span stays, and long ones are read
     whole. A null id comes after all others. Rows that tie for the lowest id, such as repeated rows,
@@ -49,10 +52,10 @@ def remove_repeated_spans(docs: DataFrame, rules: SpanRules = SpanRules()) -> Da
 
     texts = keyed_texts(docs)
     spans = settle(texts.mapInArrow(hash_spans, _SPANS_DDL))
-    counted = spans.groupBy("digest").agg(
+    counted = spans.groupBy(*_DIGEST).agg(
         F.expr("count(*) AS size"), F.expr("min(doc_id) AS first_id")
     )
-    repeated = join_groups(spans, settle(counted.where("size > 1")), ["digest"])
+    repeated = join_groups(spans, settle(counted.where("size > 1")), _DIGEST)
     result = remove_ranges(texts, repeated.where("is_echo OR NOT doc_id <=> first_id"))
     return result.withColumn("text", F.col("kept").cast("string")).drop("kept")
 
@@ -63,36 +66,40 @@ def _hashed_spans(chunk: pa.RecordBatch, texts: Texts, rules: SpanRules) -> pa.R
     solid = ~texts.is_space()
     sentence_rows = texts.rows_at(starts)
     cuts = np.append(starts, len(solid))
-    first, last = _span_bounds(sentence_rows, np.searchsorted(texts.runs(solid)[0], cuts), rules)
-
     solid_before = cuts - np.searchsorted(np.flatnonzero(~solid), cuts)
-    digests = Fingerprints(texts.data[solid]).of(solid_before[first], solid_before[last])
+    first, last = _span_bounds(sentence_rows, solid_before, rules)
+
+    packed = texts.data[solid].tobytes()
+    spans = zip(solid_before[first].tolist(), solid_before[last].tolist())
+    digests = b"".join([hashlib.sha256(packed[start:end]).digest() for start, end in spans])
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 4).T[:2]
     rows = sentence_rows[first]
-    by_digest = np.argsort(digests, kind="stable")
+    by_digest = np.lexsort((low, high))
     is_echo = np.empty(len(rows), bool)
-    is_echo[by_digest] = ~changes(digests[by_digest], rows[by_digest])
+    is_echo[by_digest] = ~changes(high[by_digest], low[by_digest], rows[by_digest])
     return keyed_batch(
         chunk,
         rows,
         start=(starts[first] - texts.bounds[rows]).astype(np.int32),
         end=(ends[last - 1] - texts.bounds[rows]).astype(np.int32),
-        digest=digests.view(np.int64),
+        high=high,
+        low=low,
         is_echo=is_echo,
     )
 
 
 def _span_bounds(
-    rows: np.ndarray, words_before: np.ndarray, rules: SpanRules
+    rows: np.ndarray, bytes_before: np.ndarray, rules: SpanRules
 ) -> tuple[np.ndarray, np.ndarray]:
     """The first sentence of each distinct span and the one after its last, in order."""
-    limit = len(words_before)
+    limit = len(bytes_before)
     first = np.arange(max(limit - rules.sentences, 0))
     last = first + rules.sentences
-    far_enough = np.searchsorted(words_before, words_before[first] + rules.min_words)
-    early_enough = np.searchsorted(words_before, words_before[last] - rules.min_words, "right") - 1
+    far_enough = np.searchsorted(bytes_before, bytes_before[first] + rules.min_bytes)
+    early_enough = np.searchsorted(bytes_before, bytes_before[last] - rules.min_bytes, "right") - 1
     runs = [(first, np.maximum(last, far_enough)), (np.minimum(first, early_enough), last)]
     for length in range(1, rules.sentences):
-        long = np.flatnonzero(words_before[length:] - words_before[:-length] >= rules.long_words)
+        long = np.flatnonzero(bytes_before[length:] - bytes_before[:-length] >= rules.long_bytes)
         runs.append((long, long + length))
 
     first, last = map(np.concatenate, zip(*runs))

@@ -3,23 +3,23 @@ import re
 from collections import Counter
 
 from dwellmap.llm.span_dedup import SpanRules, remove_repeated_spans
-from tests.llm.support import documents, id_order, prose, tally, words
+from tests.llm.support import HASH_TWINS, documents, id_order, prose, tally, unspaced, words
 
 SENTENCE = re.compile(r"(?=\S).*?(?:[.!?](?=\s)|[。！？]|\n|\Z)\s*", re.ASCII)
 
 
 def spans_of(sentences: list[str], rules: SpanRules) -> list[tuple[int, int]]:
-    sizes = [len(sentence.encode().split()) for sentence in sentences]
+    sizes = [len(b"".join(sentence.encode().split())) for sentence in sentences]
     spans = set()
     for first in range(len(sizes)):
         for last in range(first + 1, min(first + rules.sentences, len(sizes) + 1)):
-            if sum(sizes[first:last]) >= rules.long_words:
+            if sum(sizes[first:last]) >= rules.long_bytes:
                 spans.add((first, last))
         if (last := first + rules.sentences) <= len(sizes):
             forwards = ((first, end) for end in range(last, len(sizes) + 1))
             backwards = ((start, last) for start in range(first, -1, -1))
             for runs in (forwards, backwards):
-                spans.add(next((r for r in runs if sum(sizes[slice(*r)]) >= rules.min_words), None))
+                spans.add(next((r for r in runs if sum(sizes[slice(*r)]) >= rules.min_bytes), None))
     return sorted(spans - {None})
 
 
@@ -57,5 +57,16 @@ def test_the_first_copy_of_a_passage_stays_and_short_coincidences_do_too(spark):
     assert found == Counter(enumerate([texts[0], f"{own[1]}\n", own[2], texts[3]]))
 
 
+def test_a_repeated_text_without_spaces_goes(spark):
+    text = unspaced(random.Random(3), 40)
+    found = remove_repeated_spans(documents(spark, [(1, text), (2, text)]))
+    assert tally(found, "doc_id", "text") == Counter([(1, text), (2, "")])
+
+
+def test_texts_that_fool_polynomial_hashes_both_stay(spark):
+    found = remove_repeated_spans(documents(spark, enumerate(map(" ".join, HASH_TWINS))))
+    assert tally(found, "n_removed") == {(0,): 2}
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert remove_repeated_spans(no_docs).isEmpty()
