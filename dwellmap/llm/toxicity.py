@@ -29,15 +29,15 @@ _SCORES_DDL = f"""{ROW_KEY_DDL}, score double,
 class TrainingRules:
     """The bounds of the training sample, and how strongly rare cues are held back.
 
-    The sample has at most ``max_documents`` labelled documents and ``max_bytes`` of text. The
-    ``max_cues`` cues that lean most towards toxic documents are fitted, in ``passes`` passes. Each
-    pass takes ``discount`` from the blame that a cue has gathered, and adds ``harmless_prior``
-    harmless uses to it.
+    The sample has at most ``max_documents`` labelled documents and ``max_bytes`` of text. Every
+    cue is fitted whose lean towards toxic documents has a log likelihood ratio of ``min_evidence``;
+    the default is a significance of one percent. Each of the ``passes`` takes ``discount`` from the
+    blame that a cue has gathered, and adds ``harmless_prior`` harmless uses to it.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 100_000_000
-    max_cues: int = 5_000
+    min_evidence: float = 3.32
     passes: int = 20
     discount: float = 0.25
     harmless_prior: float = 1.0
@@ -94,7 +94,7 @@ def fit_toxicity(
     sample = _training_sample(docs, labels, rules)
     sizes = dict(sample.groupBy("label").count().collect())
     toxic, total = sizes.get(True, 0), sum(sizes.values())
-    cues = _leaning_cues(sample, toxic, total, rules.max_cues)
+    cues = _leaning_cues(sample, toxic, total, rules.min_evidence)
     uses = _uses_in_sample(sample, cues)
     strengths, leak = _maximise_likelihood(uses, len(cues), toxic, total, rules)
     return ToxicityModel(cues[strengths > 0], strengths[strengths > 0], leak)
@@ -109,8 +109,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rules: TrainingRules) -
     return sample.where(F.col("row_key") <= int(fitting[-1])) if len(fitting) else sample.limit(0)
 
 
-def _leaning_cues(sample: DataFrame, toxic: int, total: int, limit: int) -> np.ndarray:
-    """The cues whose documents are toxic most significantly often, by a likelihood-ratio test."""
+def _leaning_cues(sample: DataFrame, toxic: int, total: int, min_evidence: float) -> np.ndarray:
+    """The cues whose documents are toxic significantly often, by a likelihood-ratio test."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, texts in text_chunks(batches, 1 << 21):
@@ -141,8 +141,8 @@ def _leaning_cues(sample: DataFrame, toxic: int, total: int, limit: int) -> np.n
         + clean * ln(greatest(clean, 1) / (toxic + clean) / {1 - rate}D)"""
     )
     leaning = counts.where(f"toxic >= 2 AND toxic / (toxic + clean) >= {(1 + 2 * rate) / 3}D")
-    best = leaning.orderBy(evidence.desc(), "cue").limit(limit).toArrow()
-    return np.sort(best["cue"].to_numpy().view(np.uint64))
+    significant = leaning.where(evidence >= min_evidence).select("cue").toArrow()
+    return np.sort(significant["cue"].to_numpy().view(np.uint64))
 
 
 def _uses_in_sample(sample: DataFrame, cues: np.ndarray) -> pa.Table:

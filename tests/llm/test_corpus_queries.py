@@ -1,10 +1,18 @@
+import hashlib
+import shutil
 import zlib
+from collections import Counter
 
 import duckdb
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from dwellmap.llm import queries, queries_sql
+from dwellmap.llm.span_dedup import SpanRules
+from dwellmap.llm.token_counts import UnigramVocabulary
+from tests.llm import test_line_dedup, test_span_dedup, test_token_counts
+from tests.llm.support import tally
 from tests.support import assert_same_rows, data_folder
 
 EXPECTED = {
@@ -32,8 +40,77 @@ def test_toxicity_is_predicted_for_held_out_documents(spark):
     assert hits / tested.toxic.sum() > 0.9 and hits / tested.predicted.sum() > 0.85
 
 
-def test_the_quality_sample_agrees_with_the_labels(spark):
+def with_labels(folder: str, path, change) -> str:
+    """A folder with the same documents, and with changed labels."""
+    shutil.copy(f"{folder}/documents.parquet", path)
+    change(pd.read_parquet(f"{folder}/labels.parquet")).to_parquet(path / "labels.parquet")
+    return str(path)
+
+
+def test_held_out_labels_change_no_toxicity_score(spark, tmp_path):
+    def flipped(labels: pd.DataFrame) -> pd.DataFrame:
+        is_held_out = labels.doc_id.map(lambda n: zlib.crc32(b"%d" % n) % 4 == 2)
+        return labels.assign(toxic=labels.toxic.mask(is_held_out, 1 - labels.toxic))
+
+    folders = data_folder("sf0.01"), with_labels(data_folder("sf0.01"), tmp_path, flipped)
+    assert_same_rows(*(queries.toxicity_scores(spark, folder) for folder in folders))
+
+
+def test_the_quality_sample_agrees_with_held_out_labels(spark, tmp_path):
     folder = data_folder("sf0.1")
-    drawn = queries.quality_sample(spark, folder).toPandas()
+    training = with_labels(folder, tmp_path, lambda labels: labels[labels.doc_id % 4 > 0])
+    drawn = queries.quality_sample(spark, training).where("doc_id % 4 = 0").toPandas()
     kept = drawn.merge(pd.read_parquet(f"{folder}/labels.parquet")).groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.15
+
+
+@pytest.fixture(scope="module")
+def small():
+    """The smallest data set, and its ids and texts."""
+    docs = pd.read_parquet(f"{data_folder('sf0.001')}/documents.parquet")
+    return data_folder("sf0.001"), list(zip(docs.doc_id, docs.text))
+
+
+def sha256(content: bytes) -> str:
+    return hashlib.sha256(content).hexdigest()
+
+
+def test_repeated_sentences_are_those_of_brute_force(spark, small):
+    found = queries.repeated_sentences(spark, small[0])
+    assert tally(found, "doc_id", "text") == test_span_dedup.brute_force(small[1], SpanRules())
+    assert found.where("n_bytes - n_removed != octet_length(text)").isEmpty()
+
+
+def test_boilerplate_lines_are_those_of_brute_force(spark, small):
+    found = queries.boilerplate_lines(spark, small[0])
+    assert tally(found, "*") == test_line_dedup.brute_force(small[1])
+
+
+def test_token_counts_are_those_of_a_plain_viterbi_search(spark, small):
+    model_file = queries.tokenizer_path(queries.PIECES_FILE)
+    scores = UnigramVocabulary.from_sentencepiece(model_file).scores
+    expected = Counter((n, test_token_counts.viterbi_count(f" {t}", scores)) for n, t in small[1])
+    assert tally(queries.unigram_token_counts(spark, small[0]), "doc_id", "n_tokens") == expected
+
+
+def test_the_digests_of_the_round_trip_are_those_of_the_tokenizers_library(spark, small):
+    library, expected = Tokenizer.from_file(queries.tokenizer_path(queries.BPE_FILE)), []
+    for doc_id, text in small[1]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        spelt = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
+        expected.append((doc_id, len(ids), *(sha256(part.encode()) for part in spelt)))
+    assert_same_rows(queries.bpe_round_trip(spark, small[0]), expected)
+
+
+def test_repeated_bytes_are_those_of_counting_every_window(spark, small):
+    encoded = [(doc_id, text.encode()) for doc_id, text in small[1]]
+    windows = Counter(text[n : n + 200] for _, text in encoded for n in range(len(text) - 199))
+    expected = []
+    for doc_id, text in encoded:
+        gone = bytearray(len(text))
+        for start in range(len(text) - 199):
+            if windows[text[start : start + 200]] > 1:
+                gone[start : start + 200] = b"\1" * 200
+        kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
+        expected.append((doc_id, len(text), sum(gone), (b"\0" + gone).count(b"\0\1"), sha256(kept)))
+    assert_same_rows(queries.repeated_bytes(spark, small[0]), expected)

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -44,6 +46,45 @@ def test_odd_rows_get_a_score_and_none_is_toxic(docs, rows, model):
     assert all(0 < score < 0.1 for _, score in found)
 
 
+def cues_by_sentence(text: str) -> list[set]:
+    sentences = re.split(r"(?<=[.!?])\s|\n", text.lower())
+    split = ([word.encode() for word in re.findall(r"\w+", sentence)] for sentence in sentences)
+    return [{*own, *((w[:n],) for w in own for n in range(4, 9) if n <= len(w))} for own in split]
+
+
+def test_the_scores_are_those_of_a_plain_noisy_or_fit(spark):
+    rng = random.Random(12)
+    labels = [int(n % 4 == 0) for n in range(120)]
+    texts = [f"{prose(rng, 3)} Ka {rng.choice([INSULT, STEM, 'lo']) * label}." for label in labels]
+    uses = [[cue for cues in cues_by_sentence(text) for cue in cues] for text in texts]
+    holders = Counter((cue, label) for own, label in zip(uses, labels) for cue in set(own))
+
+    def is_significant(clean: int, toxic: int) -> bool:
+        share = toxic / (toxic + clean)
+        evidence = toxic * math.log(4 * share) + (clean and clean * math.log((1 - share) / 0.75))
+        return toxic >= 2 and share >= 0.5 and evidence >= 3.32
+
+    cues = {cue for cue, n in holders if n and is_significant(holders[cue, 0], holders[cue, 1])}
+    uses = [[cue for cue in own if cue in cues] for own in uses]
+    chances = Counter(cue for own in uses for cue in own)
+    in_toxic = Counter(cue for own, label in zip(uses, labels) for cue in own * label)
+    strengths, leak = {cue: in_toxic[cue] / (n + 1) for cue, n in chances.items()}, 0.01
+
+    def score(own: list) -> float:
+        return 1 - (1 - leak) * math.prod(1 - strengths[cue] for cue in own)
+
+    for _ in range(20):
+        blames = [(own, 1 / score(own)) for own, label in zip(uses, labels) if label]
+        blamed = {c: strengths[c] * sum(own.count(c) * part for own, part in blames) for c in cues}
+        strengths = {cue: max(blamed[cue] - 0.25, 0) / (n + 1) for cue, n in chances.items()}
+        leak = (leak * sum(blame for _, blame in blames) + 0.01) / (len(texts) + 1)
+
+    docs = documents(spark, enumerate(texts))
+    fitted = fit_toxicity(docs, frame(spark, LABELS, [(n, 1, x) for n, x in enumerate(labels)]))
+    found = [row.score for row in fitted.score(docs).orderBy("doc_id").collect()]
+    assert found == pytest.approx(list(map(score, uses)))
+
+
 def test_a_model_without_examples_scores_all_low(examples, docs, no_docs):
     for untrained in (
         fit_toxicity(no_docs, examples[1].limit(0)),
