@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellmap.primitives.relational import join_null_safe
@@ -19,6 +19,7 @@ _TEXT = "coalesce(CAST(text AS STRING), '')"
 _HASH = f"xxhash64({_ID}, {_TEXT})"
 
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_LANE = 256
 _MOST_SALTED_GROUPS = 10_000
 _SCREEN_WORD_BITS, _SCREEN_PROBES = 21, 4
@@ -90,6 +91,16 @@ def settle(rows: DataFrame) -> DataFrame:
     return materialize(rows)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of 4 MB, unless it has a setting of its own.
+
+    The JVM and the worker each hold several copies of a batch outside the heap, and keep that
+    memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Iterable[str], how: str = "inner"
 ) -> DataFrame:
