@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellmap.llm import bpe
 from dwellmap.llm.decontamination import find_contamination
 from dwellmap.llm.exact_dedup import drop_copies
-from dwellmap.llm.frames import drop_documents
+from dwellmap.llm.frames import bound_batches, drop_documents
 from dwellmap.llm.near_dedup import near_duplicates
 from dwellmap.llm.quality import resample_by_labels
 from dwellmap.llm.queries import BPE_FILE, tokenizer_path
@@ -29,6 +29,7 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts are neither favoured nor held back, a row with a null id is drawn like any
     unlabelled one, and repeated rows share their fate.
     """
+    bound_batches(spark)
     drawn = resample_by_labels(docs, load(spark, sf_dir, LABELS))
     return drop_documents(docs, drawn.where("NOT kept"))
 
@@ -46,6 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without words or without an id stay, and repeated rows share their fate.
     """
+    bound_batches(spark)
     return drop_documents(docs, near_duplicates(docs).where("NOT kept"))
 
 
@@ -54,6 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, a null id makes no difference, and repeated rows share their fate.
     """
+    bound_batches(spark)
     found = find_contamination(docs, load(spark, sf_dir, BENCHMARK))
     return drop_documents(docs, found.where("contaminated"))
 
@@ -64,6 +67,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts have no ids, a null ``doc_id`` stays null, and repeated rows are each
     encoded.
     """
+    bound_batches(spark)
     vocabulary = bpe.BpeVocabulary.from_file(tokenizer_path(BPE_FILE))
     # The other stages use the same workers, so no remembered words are left in them.
     return bpe.encode(docs, vocabulary, with_decoded=True, keep_words=False).selectExpr(
