@@ -32,7 +32,8 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 
 _UNSUPPORTED_SETTINGS = """dropout continuing_subword_prefix ignore_merges add_prefix_space
     single_word lstrip rstrip normalized strip_left strip_right prepend""".split()
-_REMEMBERED_WORDS = 1_000_000
+# The words that a worker remembers and the bytes that it takes at once, with and without keeping.
+_ROOMY, _FRUGAL = (1_000_000, 1 << 21), (100_000, 1 << 19)
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def encode(
     """Each row's token ``ids``; ``with_decoded`` adds their ``decoded`` text in the same pass.
 
     Special tokens are recognised where the text spells them, and none is added. With
-    ``keep_words``, workers remember encoded words from task to task, which is faster but takes
+    ``keep_words``, workers remember more words, and from task to task, which is faster but takes
     more memory; the results are the same.
 
     Null and empty texts have no ids, and texts and words of any length are encoded whole. Each row
@@ -88,13 +89,14 @@ def encode(
     # Each Python worker keeps its own copy of a broadcast value from task to task. Here that holds
     # its encoder, so the words that it remembers outlast a partition. No result depends on them.
     per_worker = docs.sparkSession.sparkContext.broadcast([])
+    most_words, chunk_bytes = _ROOMY if keep_words else _FRUGAL
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = per_worker.value if keep_words else []
         if not coders:
-            coders.extend([_Encoder(vocabulary), _Decoder(vocabulary)])
+            coders.extend([_Encoder(vocabulary, most_words), _Decoder(vocabulary)])
         encoder, decoder = coders
-        for chunk, texts in text_chunks(batches, 1 << 21):
+        for chunk, texts in text_chunks(batches, chunk_bytes):
             ids = encoder.encode(texts)
             decoded = {"decoded": decoder.decode(ids)} if with_decoded else {}
             yield keyed_batch(chunk, ids=ids, **decoded)
@@ -128,7 +130,8 @@ def _reject_unsupported(settings: dict) -> dict:
 class _Encoder:
     """Encodes texts, and remembers a bounded number of words."""
 
-    def __init__(self, vocabulary: BpeVocabulary) -> None:
+    def __init__(self, vocabulary: BpeVocabulary, most_words: int) -> None:
+        self._most_words = most_words
         rules = Tokenizer.from_str(vocabulary.rules)
         self._normalise = rules.normalizer.normalize_str if rules.normalizer is not None else str
         self._pre_tokenise = rules.pre_tokenizer.pre_tokenize_str
@@ -146,7 +149,7 @@ class _Encoder:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         words, indexes, bounds = texts.split(_word_starts(texts))
-        if len(self._words) > _REMEMBERED_WORDS:
+        if len(self._words) > self._most_words:
             self._forget()
         self._learn([word for word in words if word not in self._words])
         packed = pa.array([self._words[word] for word in words], pa.large_binary())
