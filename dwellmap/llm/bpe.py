@@ -32,8 +32,10 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
 
 _UNSUPPORTED_SETTINGS = """dropout continuing_subword_prefix ignore_merges add_prefix_space
     single_word lstrip rstrip normalized strip_left strip_right prepend""".split()
-# The words that a worker remembers and the bytes that it takes at once, with and without keeping.
-_ROOMY, _FRUGAL = (1_000_000, 1 << 21), (100_000, 1 << 19)
+# The bytes that a worker remembers and the bytes that it takes at once, with and without keeping.
+_ROOMY, _FRUGAL = (200 << 20, 1 << 21), (24 << 20, 1 << 19)
+# What a dictionary entry costs besides the characters of its word and its ids.
+_ENTRY_BYTES = 120
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,12 @@ def encode(
     # Each Python worker keeps its own copy of a broadcast value from task to task. Here that holds
     # its encoder, so the words that it remembers outlast a partition. No result depends on them.
     per_worker = docs.sparkSession.sparkContext.broadcast([])
-    most_words, chunk_bytes = _ROOMY if keep_words else _FRUGAL
+    most_bytes, chunk_bytes = _ROOMY if keep_words else _FRUGAL
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coders = per_worker.value if keep_words else []
         if not coders:
-            coders.extend([_Encoder(vocabulary, most_words), _Decoder(vocabulary)])
+            coders.extend([_Encoder(vocabulary, most_bytes), _Decoder(vocabulary)])
         encoder, decoder = coders
         for chunk, texts in text_chunks(batches, chunk_bytes):
             ids = encoder.encode(texts)
@@ -128,10 +130,10 @@ def _reject_unsupported(settings: dict) -> dict:
 
 
 class _Encoder:
-    """Encodes texts, and remembers a bounded number of words."""
+    """Encodes texts, and remembers the ids of their words in about ``most_bytes`` of memory."""
 
-    def __init__(self, vocabulary: BpeVocabulary, most_words: int) -> None:
-        self._most_words = most_words
+    def __init__(self, vocabulary: BpeVocabulary, most_bytes: int) -> None:
+        self._most_bytes = most_bytes
         rules = Tokenizer.from_str(vocabulary.rules)
         self._normalise = rules.normalizer.normalize_str if rules.normalizer is not None else str
         self._pre_tokenise = rules.pre_tokenizer.pre_tokenize_str
@@ -149,14 +151,15 @@ class _Encoder:
 
     def encode(self, texts: Texts) -> pa.ListArray:
         words, indexes, bounds = texts.split(_word_starts(texts))
-        if len(self._words) > self._most_words:
-            self._forget()
         self._learn([word for word in words if word not in self._words])
         packed = pa.array([self._words[word] for word in words], pa.large_binary())
+        if self._held_bytes > self._most_bytes:
+            self._forget()
         gathered = Texts.of(packed.take(indexes))
         return list_column(gathered.bounds[bounds] // 4, gathered.data.view(np.int32))
 
     def _forget(self) -> None:
+        self._held_bytes = 0
         self._words: dict[str, bytes] = {}
         self._parts: dict[str | int, bytes] = {
             at: np.int32(at).tobytes() for at in self._special_ids.values()
@@ -169,9 +172,13 @@ class _Encoder:
         bounds = np.cumsum([0, *map(len, new)])
         symbols = self._inner_ids[signs]
         symbols[bounds[1:] - 1] = self._last_ids[signs[bounds[1:] - 1]]
-        self._parts.update(zip(new, self._merges.encode(symbols, bounds)))
+        self._remember(self._parts, new, self._merges.encode(symbols, bounds))
         ids_of = self._parts.__getitem__
-        self._words.update(zip(words, (b"".join(map(ids_of, parts)) for parts in split)))
+        self._remember(self._words, words, [b"".join(map(ids_of, parts)) for parts in split])
+
+    def _remember(self, known: dict, words: list[str], ids: list[bytes]) -> None:
+        known.update(zip(words, ids))
+        self._held_bytes += _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
 
     def _split(self, word: str) -> list[str | int]:
         """A word's pre-tokens, and the ids of the special tokens between them."""

@@ -3,7 +3,8 @@
 A sequence of tokens is a word's encoding exactly if each token encodes as itself and each adjacent
 pair is *compatible*, that is, encodes as that pair (Berglund and van der Merwe, "Formalizing BPE
 Tokenization", 2023). So greedy longest matches are proposed, all their pairs are checked as arrays,
-and only words with a failing pair are merged step by step.
+and only words with a failing pair are merged step by step. By the same rule a very long word is
+encoded block by block, since only the pair at each seam is left to check.
 """
 
 from __future__ import annotations
@@ -17,12 +18,17 @@ import numpy as np
 import pandas as pd
 
 _NEVER = np.iinfo(np.int32).max
+_TOKENS_TAKEN_BACK = 4
 
 
 class MergeTable:
-    """Merges as rows of left, right and merged token id, in the order in which they apply."""
+    """Merges as rows of left, right and merged token id, in the order in which they apply.
 
-    def __init__(self, merges: np.ndarray, n_ids: int) -> None:
+    Working memory follows ``block``, the symbols encoded at once, and not the length of a word.
+    """
+
+    def __init__(self, merges: np.ndarray, n_ids: int, block: int = 1 << 16) -> None:
+        self._block = block
         lefts, rights, merged = merges.T.astype(np.int64)
         ranks = np.arange(len(merged))
         # An odd multiplier spreads the keys of pairs evenly over hash tables.
@@ -36,17 +42,22 @@ class MergeTable:
         self._pairs = pd.Index(lefts * n_ids + rights)
         self._rank_of = dict(zip(self._pairs.tolist(), count()))
         self._merged = merged.tolist()
+        self._lengths = [1] * n_ids
+        for left, right, token in merges.tolist():
+            self._lengths[token] = self._lengths[left] + self._lengths[right]
         self._build_trie(merges.tolist(), self._compatible(lefts, rights, ranks).tolist())
 
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The tokens, as packed 32-bit ids, of the words ``symbols[bounds[i]:bounds[i + 1]]``."""
-        tokens, token_bounds, failing = self.speculate(symbols, bounds)
-        packed = tokens.astype(np.int32).tobytes()
-        words = [packed[start:end] for start, end in pairwise((4 * token_bounds).tolist())]
-        plain, limits = symbols.tolist(), bounds.tolist()
-        for word in failing.tolist():
-            exact = self.merge_exactly(plain[limits[word] : limits[word + 1]])
-            words[word] = array("i", exact).tobytes()
+        long = np.flatnonzero(np.diff(bounds) > self._block)
+        even = np.searchsorted(bounds, np.arange(0, bounds[-1], self._block))
+        words: list[bytes] = []
+        for first, last in pairwise(np.unique([*even, *long, *long + 1, len(bounds) - 1])):
+            own = symbols[bounds[first] : bounds[last]]
+            if first in long:
+                words.append(self._encode_long(own))
+            else:
+                words += self._encode_block(own, bounds[first : last + 1] - bounds[first])
         return words
 
     def speculate(
@@ -96,6 +107,32 @@ class MergeTable:
                     heappush(waiting, rank * size + left)
         return [token for token in tokens if token is not None]
 
+    def _encode_block(self, symbols: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        tokens, token_bounds, failing = self.speculate(symbols, bounds)
+        packed = tokens.astype(np.int32).tobytes()
+        words = [packed[start:end] for start, end in pairwise((4 * token_bounds).tolist())]
+        plain, limits = symbols.tolist(), bounds.tolist()
+        for word in failing.tolist():
+            exact = self.merge_exactly(plain[limits[word] : limits[word + 1]])
+            words[word] = array("i", exact).tobytes()
+        return words
+
+    def _encode_long(self, symbols: np.ndarray) -> bytes:
+        """One word. Each block takes back ever more earlier tokens, until its seam holds."""
+        tokens = array("i")
+        for start in range(0, len(symbols), self._block):
+            end, back = min(start + self._block, len(symbols)), _TOKENS_TAKEN_BACK
+            while True:
+                start -= sum(self._lengths[token] for token in tokens[-back:])
+                del tokens[-back:]
+                (packed,) = self._encode_block(symbols[start:end], np.array([0, end - start]))
+                more = array("i", packed)
+                if not tokens or self._compatible(*np.array([[tokens[-1]], [more[0]], [_NEVER]])):
+                    break
+                back *= 2
+            tokens += more
+        return tokens.tobytes()
+
     def _compatible(self, lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray) -> np.ndarray:
         """Whether no merge ranked before its limit would ever join across each pair's seam.
 

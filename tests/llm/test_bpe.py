@@ -1,6 +1,9 @@
 import json
 import random
+import tracemalloc
 from collections import Counter
+from collections.abc import Sequence
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -55,29 +58,77 @@ def test_null_and_unknown_ids_are_skipped(spark):
     assert found == Counter([(1, None), (2, ""), (3, "aa")])
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_exactly_the_words_whose_greedy_tokens_are_wrong_fail_the_check(seed):
-    rng, spellings, merges = random.Random(seed), ["0", "1"], []
+def random_merges(rng: random.Random) -> list[tuple[int, int, int]]:
+    """Fourteen merges over the symbols 0 and 1."""
+    spellings, merges = ["0", "1"], []
     while len(merges) < 14:
         left, right = rng.choices(range(len(spellings)), k=2)
         if (joined := spellings[left] + spellings[right]) not in spellings and len(joined) < 7:
             merges.append((left, right, len(spellings)))
             spellings.append(joined)
+    return merges
+
+
+def merged_in_order(merges: list[tuple[int, int, int]], word: Sequence[int]) -> list[int]:
+    tokens = bytes(word)
+    for left, right, token in merges:
+        tokens = tokens.replace(bytes([left, right]), bytes([token]))
+    return list(tokens)
+
+
+def encoded_by(table: MergeTable, words: list[Sequence[int]]) -> list[list[int]]:
+    packed = table.encode(np.concatenate(words), np.cumsum([0, *map(len, words)]))
+    return [np.frombuffer(word, np.int32).tolist() for word in packed]
 
-    def merged(word: tuple[int, ...]) -> list[int]:
-        tokens = bytes(word)
-        for left, right, token in merges:
-            tokens = tokens.replace(bytes([left, right]), bytes([token]))
-        return list(tokens)
 
-    table = MergeTable(np.array(merges), len(spellings))
+@pytest.mark.parametrize("seed", range(20))
+def test_exactly_the_words_whose_greedy_tokens_are_wrong_fail_the_check(seed):
+    merges = random_merges(random.Random(seed))
+    table, merged = MergeTable(np.array(merges), 16), partial(merged_in_order, merges)
     words = [word for size in range(1, 10) for word in product([0, 1], repeat=size)]
     symbols, bounds = np.concatenate(words), np.cumsum([0, *map(len, words)])
     tokens, token_bounds, failing = table.speculate(symbols, bounds)
     greedy = [part.tolist() for part in np.split(tokens, token_bounds[1:-1])]
     assert failing.tolist() == [n for n, word in enumerate(words) if greedy[n] != merged(word)]
-    encoded = [np.frombuffer(word, np.int32).tolist() for word in table.encode(symbols, bounds)]
-    assert encoded == list(map(merged, words))
+    assert encoded_by(table, words) == list(map(merged, words))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_words_longer_than_a_block_get_the_same_tokens(seed):
+    rng = random.Random(seed)
+    merges = random_merges(rng)
+    words = [rng.choices([0, 1], k=rng.choice([1, 3, 7, 8, 150])) for _ in range(12)] + [[0] * 99]
+    table = MergeTable(np.array(merges), 16, block=7)
+    assert encoded_by(table, words) == [merged_in_order(merges, word) for word in words]
+
+
+def test_a_last_symbol_may_change_the_tokens_of_all_blocks_before_it():
+    # Neighbours merge from the right, so the word's length decides which of them pair up.
+    merges = [(left, left + 1, 200 - left) for left in reversed(range(100))]
+    words = [list(range(size)) for size in (80, 81)]
+    table = MergeTable(np.array(merges), 201, block=10)
+    assert encoded_by(table, words) == [merged_in_order(merges, word) for word in words]
+
+
+def test_a_huge_word_takes_little_more_memory_than_its_tokens():
+    rng = random.Random(3)
+    merges, word = random_merges(rng), rng.choices([0, 1], k=200_000)
+    table, symbols = MergeTable(np.array(merges), 16, block=2_000), np.array(word)
+    table.encode(symbols[:9], np.array([0, 9]))
+    tracemalloc.start()
+    (packed,) = table.encode(symbols, np.array([0, len(word)]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.frombuffer(packed, np.int32).tolist() == merged_in_order(merges, word)
+    assert peak < 10 * len(word)
+
+
+def test_a_megabyte_without_spaces_is_encoded_like_the_library_does(spark):
+    word = "".join(random.Random(5).choices("etaoinshrdlu", k=1 << 20))
+    library = Tokenizer.from_file(tokenizer_path(BPE_FILE))
+    vocabulary = BpeVocabulary.from_file(tokenizer_path(BPE_FILE))
+    found = encode(documents(spark, [(1, word)]), vocabulary, keep_words=False).first().ids
+    assert found == library.encode(word, add_special_tokens=False).ids
 
 
 def test_a_setting_that_would_change_the_ids_is_refused(tmp_path):
