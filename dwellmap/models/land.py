@@ -6,9 +6,9 @@ Features whose map id is divisible by ``HOLD_OUT_EVERY`` are never trained on. T
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +57,7 @@ def predict_building_use(
         F.expr("avg(log1p(area)) AS block_size"),
         F.expr("avg(int(poi_count > 0)) AS block_shops"),
     )
-    features = _vector(
+    features = _doubles(
         "log1p(area)",
         "area / (1 + perimeter * perimeter)",
         "log(vertices)",
@@ -72,8 +72,8 @@ def predict_building_use(
     training = described.where("label IS NOT NULL AND NOT held_out")
     examples, businesses = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if 0 < businesses < examples:
-        described = LogisticRegression(regParam=0.001, tol=1e-4).fit(training).transform(described)
-        chance = vector_to_array(F.col("probability"))[1]
+        model = LogisticRegression(regParam=0.001, tol=1e-4).fit(_as_vectors(training))
+        chance = 1 / (1 + F.exp(-_linear_score(model)))
     else:
         chance = F.lit((businesses + 1) / (examples + 2))
     return described.select("osm_id", "part_no", "label", "held_out", chance.alias("p_commercial"))
@@ -91,7 +91,7 @@ def estimate_ratios(
     weights = (rules.outdoor_weight, rules.commercial_weight, rules.house_weight)
     lowest, highest = float(min(weights)), float(max(weights))
     guess = f"coalesce(paired_ratio, plain_ratio, {(lowest + highest) / 2}D)"
-    features = _vector(
+    features = _doubles(
         guess,
         f"coalesce(plain_ratio, {guess})",
         "int(paired_ratio IS NULL)",
@@ -107,7 +107,8 @@ def estimate_ratios(
         predicted = described.withColumn("prediction", F.expr(guess))
     else:
         ridge = LinearRegression(labelCol="stored_ratio", regParam=0.001, solver="normal")
-        predicted = ridge.fit(training).transform(described)
+        model = ridge.fit(_as_vectors(training))
+        predicted = described.withColumn("prediction", _linear_score(model))
     estimate = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return predicted.select("zone_id", "stored_ratio", "held_out", estimate.alias("estimate"))
 
@@ -135,5 +136,19 @@ def _land_measures(
     )
 
 
-def _vector(*expressions: str) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'double({e})' for e in expressions)})"))
+def _doubles(*expressions: str) -> Column:
+    return F.expr(f"array({', '.join(f'double({e})' for e in expressions)})")
+
+
+def _as_vectors(training: DataFrame) -> DataFrame:
+    return training.withColumn("features", array_to_vector(F.col("features")))
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's weighted sum of the ``features``.
+
+    ``model.transform`` would send the model to the tasks, with the session that its training
+    summary holds. Spark can't serialise a session in which any job has observed metrics.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    return sum((F.col("features")[n] * weight for n, weight in weights), F.lit(model.intercept))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dwellmap.models import calibration, false_reporters, forecast, next_zone, regions
 from dwellmap.operators import movement, scores
 from dwellmap.primitives.concurrency import concurrently
+from dwellmap.primitives.observed import Observed
 from dwellmap.queries import jobs, maps, models, privacy, reports, reports_sql
 from dwellmap.queries.scores import sampled_scores
 from dwellmap.rules import ScoreRules
@@ -79,12 +80,20 @@ def test_the_forecast_never_sees_the_week_it_forecasts(spark):
     )
 
 
+@pytest.fixture
+def after_observing(spark):
+    """Leaves the session as the analysis does, which observes metrics: no longer serialisable."""
+    Observed(spark.range(3), total="count(*)").rows.collect()
+
+
+@pytest.mark.usefixtures("after_observing")
 def test_building_use_ranks_held_out_businesses_above_homes(spark, shared):
     result = models.predict_building_use(spark, shared).where("held_out").toPandas()
     businesses, homes = (result.p_commercial[result.label == label].to_numpy() for label in (1, 0))
     assert (businesses[:, None] > homes).mean() > 0.88
 
 
+@pytest.mark.usefixtures("after_observing")
 def test_estimated_ratios_beat_the_mean_on_held_out_zones(spark, shared):
     result = models.estimate_missing_ratios(spark, shared).toPandas()
     assert result.estimate.between(0.25, 0.5).all()
@@ -112,6 +121,7 @@ def test_the_next_zone_does_not_depend_on_later_reports(spark):
     assert early.exceptAll(next_zone.backtest(everything, movement.moves(everything))).isEmpty()
 
 
+@pytest.mark.usefixtures("after_observing")
 def test_rhythm_clusters_are_as_tight_as_restarted_k_means(spark, shared):
     by_hour = "SELECT zone_id, hour(ts) AS hour, count(*) AS reports FROM reports GROUP BY ALL"
     counts = run_sql(shared, by_hour).to_pandas().dropna()
