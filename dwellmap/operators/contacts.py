@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ContactRules
 
-# A cell and half of its neighbours: of two touching cells, exactly one looks into the other.
-_LOOKED_INTO = [step for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
+_AXES = ("x", "y", "second")
+# Cells along each axis of a block. Larger blocks share fewer cells, but have more to compare.
+_BLOCK_CELLS = 8
 # Cells are a hair wider than the limits, so that rounding can't put close reports two cells apart.
 _CELL_TO_LIMIT = 1.001
 
@@ -73,29 +72,62 @@ def contact_groups(contacts: DataFrame) -> DataFrame:
 def _candidates(reports: DataFrame, rules: ContactRules) -> DataFrame:
     """Each two sightings of different users in the same or touching cells of space and time, once.
 
-    Cells have the size of the limits, so a crowd yields about four candidates per encounter. A
-    report first looks up which other users are in a cell and only then fetches their reports, so a
-    phone that floods one spot is never compared with itself.
+    Cells have the size of the limits, so a crowd yields about four candidates per encounter. Only
+    the reports in ``_meeting_cells`` go on. Each first looks up which other users are in a cell and
+    only then fetches their reports, so a phone that floods one spot is never compared with itself.
     """
-    limits = {"x": rules.max_metres, "y": rules.max_metres, "second": rules.max_seconds}
-    own = [f"floor({axis} / {_CELL_TO_LIMIT * max(limit, 1)}D)" for axis, limit in limits.items()]
+    limits = zip(_AXES, (rules.max_metres, rules.max_metres, rules.max_seconds))
+    indexes = (f"floor({v} / {_CELL_TO_LIMIT * max(limit, 1)}D) AS cell_{v}" for v, limit in limits)
+    timed = on_map(placed(reports)).withColumn("second", times.clock_second("ts"))
+    celled = timed.selectExpr("*", *indexes)
+    meetings = materialize(_meeting_cells(celled))
     sightings = materialize(
-        on_map(placed(reports))
-        .groupBy("user_id", "zone_id", "ts", "x", "y")
+        celled.selectExpr(f"{_cell_hash('cell_{v}')} AS cell", "user_id", "zone_id", "ts", "x", "y")
+        .join(meetings.selectExpr("explode(array(cell, cell_b)) AS cell"), "cell", "left_semi")
+        .groupBy("cell", "user_id", "zone_id", "ts", "x", "y")
         .agg(F.expr("count(*) AS copies"))
     )
-    timed = sightings.withColumn("second", times.clock_second("ts"))
-    # Cells are known by a hash, which is quick to sort; the exact test would weed out a collision.
-    residents = timed.selectExpr(
-        f"xxhash64(zone_id, {', '.join(own)}) AS cell",
-        *(f"{name} AS {name}_b" for name in sightings.columns),
+    residents = sightings.toDF(*(f"{name}_b" for name in sightings.columns))
+    return (
+        meetings.join(residents.select("cell_b", "user_id_b").distinct().hint("merge"), "cell_b")
+        .join(sightings.hint("merge"), "cell")
+        .where("IF(cell = cell_b, user_id < user_id_b, user_id != user_id_b)")
+        .join(residents.hint("merge"), ["cell_b", "user_id_b"])
     )
-    steps = ", ".join(f"array{step}" for step in _LOOKED_INTO)
-    shifted = ", ".join(f"{index} + step[{axis}]" for axis, index in enumerate(own))
+
+
+def _meeting_cells(celled: DataFrame) -> DataFrame:
+    """Each ``cell`` and equal or touching ``cell_b`` that hold two users between them, once.
+
+    Cells are paired inside blocks, each of which also gets the last layer of the blocks before it.
+    So few reports are copied, and no list outgrows the cells of a block, however dense the crowd.
+    """
+    block, places = ["zone_id", *(f"block_{v}" for v in _AXES)], [f"at_{v}" for v in _AXES]
+    span = f"floor(cell_{{v}} / {_BLOCK_CELLS}), floor((cell_{{v}} + 1) / {_BLOCK_CELLS})"
+    copies = (f"explode(sequence({span.format(v=v)})) AS block_{v}" for v in _AXES)
+    offsets = (f"cell_{v} - {_BLOCK_CELLS} * block_{v} AS at_{v}" for v in _AXES)
+    # Of the blocks that hold two cells, the one that owns the later on every axis reports them.
+    touch = " AND ".join(f"abs(a.{p} - b.{p}) <= 1 AND greatest(a.{p}, b.{p}) >= 0" for p in places)
+    one, other = (_cell_hash(f"{_BLOCK_CELLS} * block_{{v}} + {side}.at_{{v}}") for side in "ab")
     return (
-        timed.selectExpr("*", f"posexplode(array({steps})) AS (neighbour, step)")
-        .selectExpr(*sightings.columns, "neighbour", f"xxhash64(zone_id, {shifted}) AS cell")
-        .join(residents.select("cell", "user_id_b").distinct().hint("merge"), "cell")
-        .where("IF(neighbour = 0, user_id < user_id_b, user_id != user_id_b)")
-        .join(residents.hint("merge"), ["cell", "user_id_b"])
+        celled.selectExpr("*", *copies)
+        .selectExpr(*block, *offsets, "user_id")
+        .repartition(*block)
+        .groupBy(*block, *places)
+        .agg(F.expr("min(user_id) AS low"), F.expr("max(user_id) AS high"))
+        .groupBy(*block)
+        .agg(
+            F.collect_list(F.struct(*places, "low", "high")).alias("cells"),
+            F.expr("min(low) < max(high) AS is_shared"),
+        )
+        .where("is_shared")
+        .selectExpr(*block, "cells", "posexplode(cells) AS (a_no, a)")
+        .selectExpr(*block, "a_no", "a", "posexplode(cells) AS (b_no, b)")
+        .where(f"a_no <= b_no AND {touch} AND least(a.low, b.low) < greatest(a.high, b.high)")
+        .selectExpr(f"{one} AS cell", f"{other} AS cell_b")
     )
+
+
+def _cell_hash(index: str) -> str:
+    """Cells are known by a hash, which is quick to sort; the exact test weeds out a collision."""
+    return f"xxhash64(zone_id, {', '.join(index.format(v=axis) for axis in _AXES)})"

@@ -1,11 +1,14 @@
-"""Measuring how much of a store a job reads and writes."""
+"""Measuring how much of a store a job reads and writes, and how much it shuffles."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any, NamedTuple
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dwellmap.sources.store import Store
 
@@ -40,3 +43,32 @@ def rows_decoded(scan: DataFrame) -> int:
 def rows_in(folder: str) -> int:
     """The rows of all Parquet files below a folder."""
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
+class Work(NamedTuple):
+    """The result of a step, and what its Spark jobs cost."""
+
+    result: Any
+    rows_read: int
+    rows_shuffled: int
+
+
+def work_of(spark: SparkSession, step: Callable[[], Any]) -> Work:
+    """Run a step, and add up Spark's own metrics of all its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = step()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets the stages that it skipped first of all.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [inner.statusStore().lastStageAttempt(stage) for stage in known]
+    return Work(
+        result,
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+    )
