@@ -20,3 +20,25 @@ def test_reports_without_company_are_hardly_copied(spark):
     work = work_of(spark, lambda: rows_of(contacts.encounters(sent)))
     assert work.result == [(1, 2, 1, 3, at(0), at(30))]
     assert work.rows_shuffled < 3 * len(LONERS)
+
+
+def test_contacts_equal_those_of_all_pairs_at_little_cost(spark):
+    rng = random.Random(5)
+
+    def degrees() -> float:
+        return rng.uniform(-2e-4, 2e-4)
+
+    # The crowd stands around a corner where four blocks meet, and resends some reports.
+    crowd = [(n % 9, n % 2, at(rng.randrange(150)), degrees(), degrees()) for n in range(300)]
+    crowd += crowd[:40]
+    expected = Counter(
+        (min(a[0], b[0]), max(a[0], b[0]))
+        for a, b in combinations(rows_of(on_map(frame(spark, SENT, crowd))), 2)
+        if a[0] != b[0] and a[1] == b[1]
+        if abs((a[2] - b[2]).total_seconds()) <= 450 and math.dist(a[3:], b[3:]) <= 10
+    )
+    sent = frame(spark, SENT, crowd + LONERS)
+    work = work_of(spark, lambda: contacts.close_contacts(sent).toArrow())
+    found = work.result.select(["user_a", "user_b", "encounters"])
+    assert_same_rows(found, [(*pair, n) for pair, n in expected.items() if n >= 3])
+    assert work.rows_shuffled < 5 * len(crowd + LONERS)
