@@ -42,3 +42,10 @@ def test_contacts_equal_those_of_all_pairs_at_little_cost(spark):
     found = work.result.select(["user_a", "user_b", "encounters"])
     assert_same_rows(found, [(*pair, n) for pair, n in expected.items() if n >= 3])
     assert work.rows_shuffled < 5 * len(crowd + LONERS)
+
+
+def test_groups_cost_little_more_than_their_contacts(spark):
+    sent = frame(spark, SENT, LONERS + COUPLE)
+    work = work_of(spark, lambda: rows_of(contacts.contact_groups(contacts.close_contacts(sent))))
+    assert work.result == [(1, 1, 2, 1), (2, 1, 2, 1)]
+    assert work.rows_shuffled < 3 * len(LONERS)
