@@ -126,13 +126,13 @@ def moved_spots(points: DataFrame, edits: DataFrame, tags: TagLists = TagLists()
 
 
 def map_around(
-    zones: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
+    outlines: DataFrame, polygons: DataFrame, points: DataFrame, tags: TagLists = TagLists()
 ) -> list[DataFrame]:
-    """The polygons and points of interest that could lie inside some zones, materialized."""
-    frames = materialize(_frames(zones, polygons))
+    """The polygons and points of interest that could lie inside some outlines, materialized."""
+    frames = spatial.with_bounds(outlines, "frame")
     spots = points.where(is_point_of_interest(tags))
     return materialize_all(
-        zones.sparkSession,
+        outlines.sparkSession,
         lambda: _starting_near(polygons, frames),
         lambda: spatial.in_regions_of(spots, "x", "y", frames, "frame"),
     )

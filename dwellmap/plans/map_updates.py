@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from dwellmap.operators import landuse, map_edits
+from dwellmap.operators.zones import shape_rows, small_zones
 from dwellmap.primitives import spatial
+from dwellmap.primitives.concurrency import materialize_all
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import RatioRules
 from dwellmap.sources.saved_map import SavedMap
@@ -111,18 +113,22 @@ def affected_zones(
     store: Store, zones: DataFrame, applied: Applied, rules: RatioRules = RatioRules()
 ) -> DataFrame:
     """The small zones whose ratio some edits can have changed, from the map around those edits."""
-    edits, old_polygons, old_points = applied
-    boxes = map_edits.footprints(old_polygons, old_points, edits, rules.tags)
-    polygons = old_polygons.union(SavedMap(store).near(POLYGONS, boxes, "box"))
-    return map_edits.affected_zones(zones, materialize(polygons), old_points, edits, rules.tags)
+    old_polygons, old_points = materialize_all(
+        store.spark, lambda: applied.old_polygons, lambda: applied.old_points
+    )
+    boxes = map_edits.footprints(old_polygons, old_points, applied.edits, rules.tags)
+    outlines = shape_rows(small_zones(zones), SavedMap(store).near(POLYGONS, boxes, "box"))
+    polygons = old_polygons.unionByName(materialize(outlines))
+    return map_edits.affected_zones(zones, polygons, old_points, applied.edits, rules.tags)
 
 
 def rate_few_zones(store: Store, zones: DataFrame, rules: RatioRules = RatioRules()) -> DataFrame:
     """The ``zone_ratios`` of some zones, for which only the saved map around them is read."""
     saved = SavedMap(store)
-    frames = materialize(spatial.with_bounds(saved.features(POLYGONS, zones), "box").select("box"))
+    outlines = materialize(saved.features(POLYGONS, zones))
+    frames = spatial.with_bounds(outlines, "box")
     layers = (saved.near(layer, frames, "box") for layer in (POLYGONS, POINTS))
-    return landuse.zone_ratios(zones, *map_edits.map_around(zones, *layers, rules.tags), rules)
+    return landuse.zone_ratios(zones, *map_edits.map_around(outlines, *layers, rules.tags), rules)
 
 
 def _sorted_out(changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -46,8 +46,10 @@ class SavedMap:
 
     def near(self, layer: Table, boxes: DataFrame, box: str) -> DataFrame:
         """All rows whose bounds meet one of the boxes in a struct column, and maybe others."""
-        sides = boxes.selectExpr(f"{box}.*", f"{curve.place_of(Box.of(box))} AS curve").dropna()
-        groups = key_groups(sides, "curve", *_STORED_BOX.over_rows())
+        # Grouping takes several passes, which must not each work the boxes out again.
+        sides = materialize(boxes.select(f"{box}.*")).dropna()
+        placed = sides.selectExpr("*", f"{curve.place_of(_STORED_BOX)} AS curve")
+        groups = key_groups(placed, "curve", *_STORED_BOX.over_rows())
         ranges = (span for group in groups for span in curve.ranges_around(*group[2:]))
         tests = []
         for cluster in clusters(groups, _MOST_BOXES):
