@@ -25,7 +25,7 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellmap.primitives.concurrency import concurrently
@@ -116,9 +116,12 @@ class Store:
         rows = self._scan(table, self.folders(table, scanned), f"{on_keys} AND ({where})")
         if not self.has(_journal(table)):
             return rows
-        entries = self._scan(_journal(table), self.folders(_journal(table)), on_keys)
-        latest = entries.groupBy(*table.key).agg(F.expr("max(entry) AS entry"))
-        current = among(entries.where(f"is_row AND ({where})"), latest).select(*table.columns)
+        changes = self.folders(_journal(table))
+        latest = entries = self._scan(_journal(table), changes, on_keys)
+        if len(changes) > 1:
+            last = F.max("entry").over(Window.partitionBy(*table.key))
+            latest = entries.withColumn("_last", last).where("entry = _last")
+        current = latest.where(f"is_row AND ({where})").select(*table.columns)
         if partitions is not None:
             current = current.where(F.expr(self._partition_name(table)).isin(partitions))
         return without(rows, entries.select(*table.key)).union(current)
