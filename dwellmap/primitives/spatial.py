@@ -10,16 +10,19 @@ In all joins both sides keep their other columns, whose names must differ.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellmap.functions import containment, geometry
 from dwellmap.functions.geometry import Box
-from dwellmap.functions.sql_text import record
+from dwellmap.functions.sql_text import let, record
 from dwellmap.primitives import grid
 from dwellmap.primitives.scratch import materialize
 
 _WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
+_ARC = ["_key", "_inner_shape"]
 _ARC_EDGES, _LONG_EDGE_METRES = 32, 1024
 _STEP_METRES, _STEPS_ACROSS = 256, 32
 _REGION_METRES = 2048
@@ -61,22 +64,29 @@ def polygons_within(inner: DataFrame, outer: DataFrame, condition: str = "true")
     edges, and a large pair spreads over many tasks. The outline as a whole meets just one edge of
     each hole, to see whether it surrounds any.
     """
-    window = ["_key", "_window", "_inner_box", "_is_arc"]
-    windows = _arcs(inner.select("rings")).select(*window).distinct()
-    relevant = f"{_OUTER.holds(Box.of('_inner_box'))} AND (_is_arc OR edge.opens_hole)"
-    patches = _patches(windows, outer, relevant, oriented=True)
+    arcs, inner_box = _arcs(inner), Box.of("_inner_box")
+    patches = _patches(
+        arcs.select(*_ARC, "_window", "_inner_box", "_is_arc").distinct(),
+        outer,
+        f"{_OUTER.holds(inner_box)} AND (_is_arc OR edge.opens_hole)",
+        key=_ARC,
+        lowest_level=grid.level_of(inner_box),
+        is_covered="_inner_shape = _shape",
+        oriented=True,
+    )
+    path = f"coalesce(_arc, {geometry.oriented('rings')}[0])"
+    covers_arc = let("course", path, containment.covers_arc("_patch", "course", _WINDOW))
     has_hole = containment.surrounds_hole("_patch", "rings")
     # The rows that tell: arcs that are covered, and whole outlines that surround a hole.
     is_telling = f"""CASE WHEN ({condition}) IS NOT TRUE THEN false
         WHEN size(_patch.edges) = 0 THEN _patch.odd AND _is_arc
-        WHEN _inner_shape = _shape THEN _is_arc
-        WHEN _is_arc AND NOT {containment.covers_arc("_patch", "_arc", _WINDOW)} THEN false
+        WHEN _is_arc AND NOT {covers_arc} THEN false
         WHEN rings IS NULL THEN true
         ELSE _is_arc != ({has_hole}) END"""
     kept = [name for name in inner.columns + outer.columns if name != "rings"]
     return (
-        _arcs(_distinct(inner, "_inner_shape"))
-        .join(patches.hint("merge"), window)
+        arcs.dropDuplicates(_ARC)
+        .join(patches.hint("merge"), _ARC)
         .where(is_telling)
         .groupBy(*kept, "_inner_shape", "_shape", "_arcs")
         .agg(F.expr("count(*) = _arcs AND bool_and(_is_arc) AS _is_covered"))
@@ -205,12 +215,14 @@ def _distinct(polygons: DataFrame, fingerprint: str) -> DataFrame:
 
 
 def _arcs(polygons: DataFrame) -> DataFrame:
-    """A row per ``_arc`` of the oriented outlines, with a hash of its ``_window`` as ``_key``.
+    """A row per ``_arc`` of the oriented outlines, known by two hashes that repeated rows share.
 
-    An arc's window is its bounding box. If it has a long edge, each of its edges takes its place,
+    An arc's ``_window`` is its bounding box. If it has a long edge, each edge takes its place,
     once for every step along it; a country takes longer steps than a town. The holes that a polygon
     might surround are sought by the one row that keeps the ``rings``: its only arc, or else a
     further row, not ``_is_arc``, whose window is the polygon's box.
+
+    Most polygons are one short ring. Their ``_arc`` is null, as the ``rings`` already tell it.
     """
     metres = f"greatest({Box.of('_inner_box').longer_side()} / {_STEPS_ACROSS}, {_STEP_METRES})"
     step = record(path="slice(path, k, 2)", box="box")
@@ -222,18 +234,23 @@ def _arcs(polygons: DataFrame) -> DataFrame:
     paths = geometry.arcs(geometry.oriented("rings"), _ARC_EDGES)
     parts = f"transform({paths}, path -> IF({has_long_edge}, {walked}, array({at_once})))"
 
-    arc = record(
-        _is_arc="true", _arc="part.path", rings="IF(_arcs = 1, rings, NULL)", _window="part.box"
-    )
-    whole = record(_is_arc="false", _arc="NULL", rings="rings", _window="_inner_box")
-    rows = f"concat(transform(_parts, part -> {arc}), IF(_arcs > 1, array({whole}), array()))"
+    is_short = f"""size(rings) = 1 AND size(get(rings, 0)) BETWEEN 4 AND {_ARC_EDGES + 1}
+        AND {Box.of("_inner_box").longer_side()} <= {_LONG_EDGE_METRES}"""
+    whole = f"array({record(path='NULL', box='_inner_box')})"
+    listed = f"IF(_arcs > 1, concat(_parts, {whole}), _parts)"
+    others = [name for name in polygons.columns if name != "rings"]
+    # A hash skips nulls, so it has to be told where they are.
+    identity = ", ".join(["_inner_shape", "_n", *(f"{name}, {name} IS NULL" for name in others)])
     return (
         with_bounds(polygons, "_inner_box")
-        .selectExpr("*", f"flatten({parts}) AS _parts")
-        .selectExpr("*", "size(_parts) AS _arcs")
-        .selectExpr("* EXCEPT (rings, _parts)", f"{rows} AS _all")
-        .selectExpr("* EXCEPT (_all)", "inline_outer(_all)")
-        .selectExpr("*", "xxhash64(_window) AS _key")
+        .selectExpr("*", f"IF({is_short}, {whole}, flatten({parts})) AS _parts")
+        .selectExpr("*", "size(_parts) AS _arcs", "xxhash64(rings) AS _inner_shape")
+        .selectExpr("* EXCEPT (_parts)", f"posexplode_outer({listed}) AS (_n, _part)")
+        .selectExpr(
+            *(*others, "_inner_shape", "_inner_box", "_arcs", f"xxhash64({identity}) AS _key"),
+            *("_n < _arcs AS _is_arc", "_part.path AS _arc", "_part.box AS _window"),
+            "IF(_arcs = 1 OR _n = _arcs, rings, NULL) AS rings",
+        )
     )
 
 
@@ -244,7 +261,8 @@ def _point_patches(points: DataFrame, polygons: DataFrame) -> tuple[DataFrame, D
     placed = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr("*", f"{square} AS _key")
     extent = Box.at("x", "y").over_rows().as_struct()
     windows = placed.groupBy("_key").agg(F.expr(f"{extent} AS _window"))
-    return placed, _patches(windows, polygons, _OUTER.meets(_WINDOW)).drop("_window", "_shape")
+    patches = _patches(windows, polygons, _OUTER.meets(_WINDOW), key=["_key", "_outer_box"])
+    return placed, patches.drop("_shape")
 
 
 def _has_point(box: str, patch: str) -> str:
@@ -254,12 +272,21 @@ def _has_point(box: str, patch: str) -> str:
 
 
 def _patches(
-    windows: DataFrame, polygons: DataFrame, relevant: str, oriented: bool = False
+    windows: DataFrame,
+    polygons: DataFrame,
+    relevant: str,
+    key: Sequence[str],
+    lowest_level: str = "0",
+    is_covered: str = "false",
+    oriented: bool = False,
 ) -> DataFrame:
     """The ``_patch`` of each polygon for each ``relevant`` window that isn't wholly outside it.
 
     An edge matters to the windows that it touches and to those south of it. So it is listed in its
     columns from the polygon's bottom row up, and a window looks only at the row that it starts in.
+
+    Beside the polygon's columns, only those of the ``key`` are kept. A window that ``is_covered``
+    whenever an edge touches it gets no edges, and counts as inside.
     """
     owner = [name for name in polygons.columns if name != "rings"] + ["_shape"]
     span = Box.around("edge")
@@ -268,22 +295,25 @@ def _patches(
         span._replace(min_y=_OUTER.min_y),
         grid.level_of(_OUTER),
     )
-    probes = grid.in_cells(windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from("0"))
+    levels = with_bounds(polygons, "_outer_box").selectExpr(f"{grid.level_of(_OUTER)} AS _level")
+    probes = grid.in_cells(
+        windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from(lowest_level)
+    ).join(F.broadcast(levels.distinct()), "_level", "left_semi")
     # An edge and a window can share several columns; the last of them counts.
     last_cell = grid.cell_at(f"least({span.max_x}, {_WINDOW.max_x})", _WINDOW.min_y)
     # Exploding this drops the edges without a role, and tests each of the others only once.
     role = f"""CASE WHEN NOT ({relevant} AND _cell = {last_cell}) THEN NULL
         WHEN {geometry.touches("edge", _WINDOW)} THEN array(true)
         WHEN {geometry.passes_over("edge", _WINDOW.max_x, _WINDOW.max_y)} THEN array(false) END"""
-    patch = record(edges="_edges", east=_WINDOW.max_x, odd="_odd")
+    patch = record(edges="_edges", east="_east", odd="_odd")
     return (
         grid.join_cells(probes, edges)
         .selectExpr("*", f"explode({role}) AS _touches")
-        .groupBy(*windows.columns, *owner, "_outer_box")
+        .groupBy(*key, *owner, F.expr(f"{_WINDOW.max_x} AS _east"))
         .agg(
-            F.expr("collect_list(IF(_touches, edge, NULL)) AS _edges"),
-            F.expr("count_if(NOT _touches) % 2 = 1 AS _odd"),
+            F.expr(f"collect_list(IF(_touches AND NOT ({is_covered}), edge, NULL)) AS _edges"),
+            F.expr(f"count_if(NOT _touches) % 2 = 1 OR any(_touches AND ({is_covered})) AS _odd"),
         )
         .where("_odd OR size(_edges) > 0")
-        .selectExpr("* EXCEPT (_edges, _odd)", f"{patch} AS _patch")
+        .selectExpr("* EXCEPT (_edges, _east, _odd)", f"{patch} AS _patch")
     )
