@@ -49,6 +49,7 @@ ALERT_OUTBOX = Table(
 )
 _LATEST_REPORT, _RECENT_MINUTES = "live-counts/latest-report", "live-counts/recent-minutes"
 _SLOT_OFFSETS = "occupancy/slot-offsets"
+_BLOCK_WINDOWS = 16
 
 
 def keep_live_counts(
@@ -100,7 +101,9 @@ def keep_zone_occupancy(
         store.set_mark(_SLOT_OFFSETS, [n * slot_minutes for n in range(slots_per_window)])
         store.append(PRESENCES, batch.groupBy(*batch.columns).agg(F.expr("count(*) AS reports")))
         store.compact(PRESENCES)
-        recount_windows(store, batch)
+        # Reports only add to a window, so each one that they touch is among the new counts.
+        windows, counts = _count_windows(store, batch)
+        store.merge(OCCUPANCY, counts, outdated=windows.limit(0))
 
     located = reports.where("zone_id IS NOT NULL AND ts IS NOT NULL")
     return into_store(located.select("zone_id", slot.alias("slot"), "user_id"), store, update)
@@ -108,18 +111,7 @@ def keep_zone_occupancy(
 
 def recount_windows(store: Store, changed: DataFrame) -> None:
     """Count ``OCCUPANCY`` again in every window over a changed ``zone_id`` and ``slot``."""
-    shifts = [times.minutes(offset) for offset in store.mark(_SLOT_OFFSETS)]
-    starts = F.explode(F.array(*(F.col("slot") - shift for shift in shifts)))
-    touched = changed.select("zone_id", "slot").distinct()
-    windows = materialize(touched.select("zone_id", starts.alias("window_start")).distinct())
-    slots = F.explode(F.array(*(F.col("window_start") + shift for shift in shifts)))
-    needed = windows.withColumn("slot", slots)
-    counts = (
-        store.read(PRESENCES, store.partitions_of(PRESENCES, needed))
-        .join(needed.hint("merge"), ["zone_id", "slot"])
-        .groupBy("zone_id", "window_start")
-        .agg(F.expr("sum(reports) AS reports"), F.expr("count(DISTINCT user_id) AS users"))
-    )
+    windows, counts = _count_windows(store, changed)
     store.merge(OCCUPANCY, counts, outdated=windows)
 
 
@@ -149,6 +141,49 @@ def entry_alerts(reports: DataFrame, score_log: DataFrame, high: float = HIGH_SC
     return entries.join(risky, ["zone_id", "alert_date"])
 
 
+def _count_windows(store: Store, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The windows over the changed slots, and the counts of those that have reports.
+
+    Windows are numbered like their first slot, and a zone's are taken in blocks with a bit for each
+    that changed. Presences are shuffled to their block, and only there copied into their windows.
+    """
+    offsets = store.mark(_SLOT_OFFSETS)
+    reach = len(offsets) - 1
+    slot_seconds = 60 * (offsets[1] if reach else 1)
+    slot_no = times.period_number("slot", slot_seconds)
+    first, last = f"block * {_BLOCK_WINDOWS}", f"(block + 1) * {_BLOCK_WINDOWS} - 1"
+
+    def changed_windows(rows: DataFrame, low: str, high: str) -> DataFrame:
+        numbered = rows.selectExpr("*", f"explode(sequence({low}, {high})) AS number")
+        marked = numbered.where(f"getbit(marks, int(number % {_BLOCK_WINDOWS})) = 1")
+        return marked.withColumn("window_start", times.period_start(F.col("number"), slot_seconds))
+
+    blocks = materialize(
+        changed.select("zone_id", F.explode(F.sequence(slot_no - reach, slot_no)).alias("number"))
+        .groupBy("zone_id", F.expr(f"number DIV {_BLOCK_WINDOWS} AS block"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(number % {_BLOCK_WINDOWS}))) AS marks"))
+    )
+    slots = (
+        blocks.select("block")
+        .distinct()
+        .selectExpr(f"explode(sequence({first}, {last} + {reach})) AS number")
+        .select(times.period_start(F.col("number"), slot_seconds).alias("slot"))
+    )
+    reached = f"sequence((slot_no - {reach}) DIV {_BLOCK_WINDOWS}, slot_no DIV {_BLOCK_WINDOWS})"
+    present = (
+        store.read(PRESENCES, store.partitions_of(PRESENCES, slots))
+        .withColumn("slot_no", slot_no)
+        .selectExpr("*", f"explode({reached}) AS block")
+        .join(blocks.hint("merge"), ["zone_id", "block"])
+    )
+    counts = (
+        changed_windows(present, f"greatest(slot_no - {reach}, {first})", f"least(slot_no, {last})")
+        .groupBy("zone_id", "block", "window_start")
+        .agg(F.expr("sum(reports) AS reports"), F.expr("count(DISTINCT user_id) AS users"))
+    )
+    return changed_windows(blocks, first, last).select(*OCCUPANCY.key), counts.drop("block")
+
+
 def _recent_from(store: Store) -> Column:
     latest = F.lit(store.mark(_LATEST_REPORT)).cast("timestamp_ntz")
     return latest - times.minutes(store.mark(_RECENT_MINUTES))
