@@ -26,8 +26,9 @@ _SIDE_TO_RADIUS = 0.7
 # The hash adds nothing to the key, but as its first column it makes sorting quick.
 _CELL = ["cell_hash", "user_id", "cell_x", "cell_y"]
 _CELL_HASH = "xxhash64(user_id, cell_x, cell_y) AS cell_hash"
-# Half of the cells within reach of a cell, so that each two cells are paired once.
-_OFFSETS = [offset for offset in product(range(-2, 3), repeat=2) if offset > (0, 0)]
+# Near spots are at most two cells apart. Such cells find each other in square blocks of cells.
+_REACH_CELLS, _BLOCK_CELLS = 2, 8
+_COUNTS = ["reports", "night_reports"]
 _LINK = ["user_id", "source", "target"]
 # A cell is the coarsest part of a user's spots. A finer part adds two digits to its parent's name.
 _WHOLE_CELL = "concat_ws('/', user_id, cell_x, cell_y)"
@@ -43,16 +44,12 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
     A core report has at least ``min_reports`` reports of the same user within ``radius`` metres,
     itself included. A place is named after its lowest report id.
     """
-    core = materialize(_core_spots(_spots(reports, radius), radius, min_reports))
-    cells = materialize(
-        core.groupBy(*_CELL).agg(
-            F.expr("min(first_id) AS node"),
-            *(F.expr(f"sum({name}) AS {name}") for name in ("reports", "night_reports")),
-            *(F.expr(f"sum({axis} * reports) AS sum_{axis}") for axis in "xy"),
-            _extremes(),
-        )
-    )
-    components = graph.connected_components(_cell_links(cells, core, radius), ["user_id"])
+    spots = _spots(reports, radius)
+    fringe = _in_cells(materialize(_fringe(spots, radius, min_reports)), radius)
+    full = _cells(spots).where(F.col("reports") >= min_reports)
+    cells = materialize(full.union(_cells(fringe.where("is_core"))))
+    links = _cell_links(cells, spots, fringe.where("NOT is_core"), radius)
+    components = graph.connected_components(links, ["user_id"])
     places = (
         cells.join(components, ["user_id", "node"], "left")
         .groupBy(F.expr("coalesce(component, node) AS place_id"), "user_id")
@@ -69,23 +66,36 @@ def frequent_places(reports: DataFrame, radius: float = 25.0, min_reports: int =
 
 
 def _spots(reports: DataFrame, radius: float) -> DataFrame:
-    """Each user's distinct positions, with their cell and the reports sent from there."""
-    side = radius * _SIDE_TO_RADIUS
-    spots = materialize(
-        on_map(traceable(reports))
-        .groupBy("user_id", "x", "y")
-        .agg(
-            F.expr("min(id) AS first_id"),
-            F.expr("count(*) AS reports"),
-            F.count_if(times.is_night("ts")).alias("night_reports"),
-        )
+    """Each report as a spot with its cell.
+
+    A cell's spots are stored side by side, so that they are summed up before any further shuffle.
+    """
+    spots = on_map(traceable(reports)).select(
+        "user_id", "x", "y", F.col("id").alias("first_id"), times.is_night("ts").alias("is_night")
     )
+    ordered = _in_cells(spots.hint("rebalance", "user_id"), radius).sortWithinPartitions(*_CELL)
+    stored = materialize(ordered.select(spots.columns))
+    counted = stored.selectExpr("*", "1L AS reports", "bigint(is_night) AS night_reports")
+    return _in_cells(counted, radius)
+
+
+def _in_cells(spots: DataFrame, radius: float) -> DataFrame:
+    side = radius * _SIDE_TO_RADIUS
     in_cells = spots.selectExpr("*", *(f"floor({axis} / {side}D) AS cell_{axis}" for axis in "xy"))
     return in_cells.selectExpr("*", _CELL_HASH)
 
 
-def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
-    """The spots of full cells, and those of thin cells that have enough company next door."""
+def _cells(spots: DataFrame) -> DataFrame:
+    return spots.groupBy(*_CELL).agg(
+        F.expr("min(first_id) AS node"),
+        *(F.expr(f"sum({name}) AS {name}") for name in _COUNTS),
+        *(F.expr(f"sum({axis} * reports) AS sum_{axis}") for axis in "xy"),
+        _extremes(),
+    )
+
+
+def _fringe(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
+    """The distinct spots of thin cells. One ``is_core`` if it has enough company next door."""
     # A cell's first few spots show whether it is thin, and Spark picks those before the shuffle.
     cell = Window.partitionBy(*_CELL)
     fringe = (
@@ -93,6 +103,9 @@ def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
         .where(F.col("place") <= min_reports)
         .withColumn("in_cell", F.sum("reports").over(cell))
         .where(F.col("in_cell") < min_reports)
+        .groupBy(*_CELL, "x", "y")
+        .agg(F.expr("min(first_id) AS first_id"), *(F.sum(name).alias(name) for name in _COUNTS))
+        .select("user_id", "x", "y", "first_id", *_COUNTS)
     )
 
     def block(axis: str, shift: float = 0) -> str:
@@ -102,33 +115,34 @@ def _core_spots(spots: DataFrame, radius: float, min_reports: int) -> DataFrame:
         f"explode(sequence({block(v, -radius)}, {block(v, radius)})) AS block_{v}" for v in "xy"
     )
     probes = fringe.selectExpr("*", *in_reach).selectExpr(
-        "xxhash64(user_id, block_x, block_y) AS block", "user_id", "first_id", "struct(x, y) AS own"
+        "xxhash64(user_id, block_x, block_y) AS block", *fringe.columns
     )
     others = spots.selectExpr(
         f"xxhash64(user_id, {block('x')}, {block('y')}) AS block",
         "user_id",
-        "struct(x, y) AS other",
-        "reports",
+        "x AS other_x",
+        "y AS other_y",
     )
-    lonely = (
+    return (
         others.join(probes.hint("merge"), ["block", "user_id"])
-        .where(_near("own", "other", radius))
-        .groupBy("first_id")
-        .agg(F.expr("sum(reports) AS company"))
-        .where(f"company < {min_reports}")
+        .where(_is_short("(x - other_x)", "(y - other_y)", radius))
+        .groupBy(*fringe.columns)
+        .agg(F.expr(f"count(*) >= {min_reports} AS is_core"))
     )
-    return spots.join(lonely, "first_id", "left_anti")
 
 
-def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
+def _cell_links(cells: DataFrame, spots: DataFrame, lonely: DataFrame, radius: float) -> DataFrame:
     """The pairs of cells that hold two core spots near each other.
 
     The extreme spots of two cells nearly always settle it. Where they don't, both are split into
     ever smaller parts, until the extremes of two parts are near or no bounding boxes are.
     """
     pairs = _judged(_neighbouring_cells(cells), radius)
-    spots = core.selectExpr(f"{_WHOLE_CELL} AS part", "x", "y")
     links, undecided = pairs.where("is_linked").select(*_LINK), pairs.where("NOT is_linked")
+    spots, lonely = (s.selectExpr(f"{_WHOLE_CELL} AS part", "x", "y") for s in (spots, lonely))
+    doubtful = undecided.selectExpr("explode(array(one, other)) AS part")
+    spots = materialize(spots.join(doubtful, "part", "left_semi"))
+    spots = spots.join(lonely, spots.columns, "left_anti")
     while not undecided.isEmpty():
         spots = materialize(_split_parts(spots, undecided))
         pairs = _judged(_finer_pairs(spots, undecided), radius)
@@ -140,18 +154,26 @@ def _cell_links(cells: DataFrame, core: DataFrame, radius: float) -> DataFrame:
 
 def _neighbouring_cells(cells: DataFrame) -> DataFrame:
     """Each two cells within reach, as the parts ``one`` and ``other`` with their extremes."""
-    steps = ", ".join(
-        record(cell_x=f"cell_x + {dx}", cell_y=f"cell_y + {dy}") for dx, dy in _OFFSETS
-    )
+
+    def block(axis: str, shift: int = 0) -> str:
+        return f"floor((cell_{axis} + {shift}) / {_BLOCK_CELLS})"
+
     sources = cells.selectExpr(
-        "user_id",
-        "node AS source",
-        f"{_WHOLE_CELL} AS one",
-        "extremes AS ours",
-        f"inline(array({steps}))",
+        "*",
+        f"explode(sequence({block('x')}, {block('x', _REACH_CELLS)})) AS block_x",
+        f"explode(sequence({block('y', -_REACH_CELLS)}, {block('y', _REACH_CELLS)})) AS block_y",
+    ).selectExpr(
+        *("user_id", "block_x", "block_y", "cell_x AS from_x", "cell_y AS from_y"),
+        *("node AS source", f"{_WHOLE_CELL} AS one", "extremes AS ours"),
+    )
+    targets = cells.selectExpr(
+        *_CELL, *(f"{block(v)} AS block_{v}" for v in "xy"), "node AS target", "extremes AS theirs"
+    )
+    pairs = (
+        sources.join(targets.hint("merge"), ["user_id", "block_x", "block_y"])
+        .where(f"greatest(cell_x - from_x, abs(cell_y - from_y)) <= {_REACH_CELLS}")
+        .where("cell_x > from_x OR cell_x = from_x AND cell_y > from_y")
     )
-    targets = cells.selectExpr(*_CELL, "node AS target", "extremes AS theirs")
-    pairs = sources.selectExpr("*", _CELL_HASH).join(targets.hint("merge"), _CELL)
     return pairs.selectExpr(*_LINK, "one", "ours", f"{_WHOLE_CELL} AS other", "theirs")
 
 
