@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions.geometry import Box
+from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 
 _GRID = 4
@@ -27,12 +28,12 @@ def nearest(seekers: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     on_the_spot = F.row_number().over(Window.partitionBy("kind", "x", "y").orderBy("id"))
     members = targets.withColumn("place", on_the_spot).where(f"place <= {count}")
     members = materialize(members.selectExpr("id", "kind", "x", "y", "0L AS parent", "0L AS cell"))
-    cells, frontier = _cells(members), seekers.selectExpr("id", "kind", "x", "y", "0L AS cell")
+    cells = _cells(members)
+    frontier = seekers.selectExpr("id", "kind", "x", "y", "0L AS cell", "double(NULL) AS reach")
     while True:
         members = materialize(_split(members, cells.join(frontier, ["kind", "cell"], "left_semi")))
         cells = _cells(members)
-        above = frontier.selectExpr("id", "kind", "x", "y", "cell AS parent")
-        frontier = materialize(_promising(above.join(cells, ["kind", "parent"]), count))
+        frontier = materialize(_promising(_children_in_reach(frontier, cells, count), count))
         if frontier.where("targets > 1").isEmpty():
             break
     rank_no = F.row_number().over(Window.partitionBy("id").orderBy("distance", "target_id"))
@@ -47,29 +48,54 @@ def _cells(members: DataFrame) -> DataFrame:
 
 
 def _split(members: DataFrame, cells: DataFrame) -> DataFrame:
-    """The members of some cells, each in its square of that cell, or alone if they are few."""
-    shares = (f"try_divide({v} - box.min_{v}, box.max_{v} - box.min_{v})" for v in "xy")
-    squares = (f"floor({_GRID} * {share})" for share in shares)
-    column, row = (f"least({square}, {_GRID - 1})" for square in squares)
+    """The members of some cells, each in its square of that cell, or alone if they are few.
+
+    The parts are square whatever the cell's shape. A seeker would have many thin ones in reach.
+    """
+    area = "(box.max_x - box.min_x) * (box.max_y - box.min_y)"
+    side = f"greatest(sqrt({area}) / {_GRID}, {Box.of('box').longer_side()} / {_GRID**2})"
+    column, row = (f"floor(try_divide({v} - box.min_{v}, {side}))" for v in "xy")
     child = f"IF(targets <= {_GRID**2}, xxhash64(id), xxhash64(cell, {column}, {row}))"
     placed = members.join(cells.select("kind", "cell", "box", "targets"), ["kind", "cell"])
     return placed.selectExpr("id", "kind", "x", "y", "cell AS parent", f"{child} AS cell")
 
 
-def _promising(pairs: DataFrame, count: int) -> DataFrame:
-    """The pairs of a seeker and a cell that can hold one of its nearest, with their distance."""
+def _children_in_reach(frontier: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    """Each seeker with the children of its cells, but for those that their siblings rule out.
+
+    Siblings are few and come in one row, so most are dropped before they are ever shuffled.
+    """
+
+    def length(offset: str, box: str) -> str:
+        dx, dy = (offset.format(v=axis, box=box) for axis in "xy")
+        return f"sqrt({dx} * {dx} + {dy} * {dy})"
+
+    to_near_side = "greatest({box}.min_{v} - {v}, {v} - {box}.max_{v}, 0)"
+    to_far_side = "greatest({v} - {box}.min_{v}, {box}.max_{v} - {v})"
+    families = cells.groupBy("kind", "parent").agg(
+        F.expr("collect_list(struct(cell, box, targets, target_id)) AS children")
+    )
+    farthest = length(to_far_side, "child.box")
+    per_target = f"array_repeat({farthest}, int(least(child.targets, {count})))"
+    enough = f"get(sort_array(flatten(transform(children, child -> {per_target}))), {count - 1})"
+    above = frontier.selectExpr("id", "kind", "x", "y", "cell AS parent", "reach")
+    return (
+        join_totals(above, families, ["kind", "parent"])
+        .selectExpr("id", "kind", "x", "y", "children", f"least(reach, {enough}) AS reach")
+        .selectExpr("* EXCEPT (children)", "inline(children)")
+        .withColumn("distance", F.expr(length(to_near_side, "box")))
+        .withColumn("farthest", F.expr(length(to_far_side, "box")))
+        .where("(distance <= reach) IS NOT FALSE")
+    )
 
-    def length(offset: str) -> Column:
-        dx, dy = (offset.format(v=axis) for axis in "xy")
-        return F.expr(f"sqrt({dx} * {dx} + {dy} * {dy})")
 
+def _promising(pairs: DataFrame, count: int) -> DataFrame:
+    """The pairs of a seeker and a cell that can hold one of its nearest, with its new ``reach``."""
     seeker = Window.partitionBy("id")
     is_enough = F.sum("targets").over(seeker.orderBy("farthest")) >= count
     return (
-        pairs.withColumn("distance", length("greatest(box.min_{v} - {v}, {v} - box.max_{v}, 0)"))
-        .withColumn("farthest", length("greatest({v} - box.min_{v}, box.max_{v} - {v})"))
-        .withColumn("reach", F.when(is_enough, F.col("farthest")))
+        pairs.withColumn("reach", F.when(is_enough, F.col("farthest")))
         .withColumn("reach", F.min("reach").over(seeker))
         .where("(distance <= reach) IS NOT FALSE")
-        .select("id", "kind", "x", "y", "cell", "targets", "target_id", "distance")
+        .select("id", "kind", "x", "y", "cell", "targets", "target_id", "distance", "reach")
     )
