@@ -89,10 +89,14 @@ def keep_report_factors(store: Store, reports: DataFrame, bulletins: DataFrame)
         store.compact(SEEN_BULLETINS)
 
     def keep_strongest(matches: DataFrame) -> None:
-        keys = matches.drop("factor")
-        rivals = store.lookup(REPORT_FACTORS, keys)
-        best = stack([matches, rivals]).groupBy(*keys.columns).agg(F.expr("max(factor) AS factor"))
-        store.merge(REPORT_FACTORS, best, keys)
+        saved = store.read(REPORT_FACTORS, store.partitions_of(REPORT_FACTORS, matches))
+        stronger = (
+            stack([matches, saved.withColumnRenamed("factor", "saved_factor")])
+            .groupBy(*REPORT_FACTORS.key, "zone_id")
+            .agg(F.expr("max(factor) AS factor"), F.expr("max(saved_factor) AS saved_factor"))
+            .where("factor IS NOT NULL AND (factor <= saved_factor) IS NOT TRUE")
+        )
+        store.merge(REPORT_FACTORS, stronger, outdated=matches.limit(0))
 
     matchable = SEEN_REPORTS.conform(reports).where("zone_id IS NOT NULL AND ts IS NOT NULL")
     return into_store(stack([matchable, factors.effective(bulletins)]), store, update)
