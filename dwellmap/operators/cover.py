@@ -21,6 +21,7 @@ from dwellmap.primitives.tiling import small_tiles
 from dwellmap.rules import TagLists
 
 _TILE = ["zone_osm_id", "tile"]
+_LINE = ["low", "high", "x0", "lean"]
 
 
 def outdoor_cover(zones: DataFrame, polygons: DataFrame, tags: TagLists = TagLists()) -> DataFrame:
@@ -77,9 +78,10 @@ def _edges(ground: DataFrame, cover: DataFrame) -> DataFrame:
 def _rising(tiles: DataFrame) -> DataFrame:
     """The edges that aren't level, each from ``x0`` at ``low`` up to ``high`` with its ``lean``.
 
-    Passing one eastwards enters or leaves as many outlines as its steps say.
+    Passing one eastwards enters or leaves as many outlines as its steps say. Edges that coincide
+    are added up.
     """
-    return tiles.where("y1 != y2").selectExpr(
+    lines = tiles.where("y1 != y2").selectExpr(
         *_TILE,
         "least(y1, y2) AS low",
         "greatest(y1, y2) AS high",
@@ -88,20 +90,25 @@ def _rising(tiles: DataFrame) -> DataFrame:
         "IF(y2 < y1, grounds, -grounds) AS ground_step",
         "IF(y2 < y1, covers, -covers) AS cover_step",
     )
+    # Spark would infer this for some readers only, which then couldn't share one shuffle.
+    lines = lines.where("low IS NOT NULL AND high IS NOT NULL")
+    steps = (F.sum(name).alias(name) for name in ("ground_step", "cover_step"))
+    return lines.groupBy(*_TILE, *_LINE).agg(*steps).where("ground_step != 0 OR cover_step != 0")
 
 
 def _slabs(edges: DataFrame) -> DataFrame:
     """Each tile's slabs, from ``slab`` up to ``top``."""
     low, high = "greatest(a.low, b.low)", "least(a.high, b.high)"
     gap_low, gap_high = (f"({_x_at(y, 'a.')} - {_x_at(y, 'b.')})" for y in (low, high))
-    lines = edges.select(*_TILE, "low", "high", "x0", "lean").distinct()
-    one, other = (lines.selectExpr(*_TILE, f"struct(*) AS {name}") for name in "ab")
-    meetings = (
+    one, other = (edges.select(*_TILE, F.struct(*_LINE).alias(name)) for name in "ab")
+    cross = f"{low} < {high} AND {gap_low} < 0 AND {gap_high} > 0"
+    meeting = f"{low} + ({high} - {low}) * {gap_low} / ({gap_low} - {gap_high})"
+    # A line brings its ends where it is paired with itself, so the cuts need no further shuffle.
+    cuts = (
         one.join(other.hint("merge"), _TILE)
-        .where(f"{low} < {high} AND {gap_low} < 0 AND {gap_high} > 0")
-        .selectExpr(*_TILE, f"{low} + ({high} - {low}) * {gap_low} / ({gap_low} - {gap_high})")
+        .where(f"{cross} OR {' AND '.join(f'a.{name} <=> b.{name}' for name in _LINE)}")
+        .selectExpr(*_TILE, f"explode(IF({cross}, array({meeting}), array(a.low, a.high))) AS slab")
     )
-    cuts = edges.selectExpr(*_TILE, "explode(array(low, high)) AS slab").union(meetings)
     upwards = Window.partitionBy(*_TILE).orderBy("slab")
     return cuts.withColumn("top", F.lead("slab").over(upwards)).where("slab < top")
 

@@ -31,13 +31,16 @@ def small_tiles(edges: DataFrame, owner: str, weights: Sequence[str]) -> DataFra
     """
     tile = [owner, "tile"]
     edges = materialize(edges.selectExpr("*", "0L AS tile", "bigint(NULL) AS edges_before"))
-    done = []
+    every, small = [], []
     while True:
         plans = materialize(_plans(edges, tile, weights[0]))
         crowded = plans.where("is_crowded")
-        done.append(edges.join(plans.where("NOT is_crowded"), tile, "left_semi"))
+        every.append(edges.drop("edges_before"))
+        small.append(plans.where("NOT is_crowded").select(tile))
         if crowded.isEmpty():
-            return stack(done).drop("edges_before")
+            # A single join for all rounds leaves the edges partitioned by tile for the caller.
+            # Spark would split a semi-join up again, into one for each round.
+            return stack(every).join(stack(small).hint("merge"), tile)
         parts = _sliced(edges.drop("edges_before").join(crowded, tile), owner, weights)
         edges = materialize(_closed(parts, [*tile, "edges_before"], weights))
 
