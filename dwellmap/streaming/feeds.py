@@ -119,7 +119,8 @@ def keep_building_counts(
         )
 
     def update(batch: DataFrame) -> None:
-        edits, _, old_points = map_updates.apply_changes(store, batch)
+        applied = map_updates.apply_changes(store, batch)
+        edits, old_points = applied.edits, materialize(applied.old_points)
         drawn = map_edits.new_polygons(edits).where(is_building())
         saved, moved = SavedMap(store), map_edits.moved_spots(old_points, edits, tags)
         around, inside = materialize_all(
