@@ -16,13 +16,18 @@ def has_usable_position() -> Column:
     )
 
 
-def on_map(reports: DataFrame) -> DataFrame:
-    """The reports with a usable position, given as ``x`` and ``y`` in map metres."""
-    position = {
+def map_position() -> dict[str, Column]:
+    """The ``x`` and ``y`` of a report's usable position, in map metres."""
+    return {
         "x": F.expr(f"{EARTH_RADIUS}D * radians(longitude)"),
         "y": F.expr(f"{EARTH_RADIUS}D * ln(tan(pi() / 4 + radians(latitude) / 2))"),
     }
-    return reports.where(has_usable_position()).withColumns(position).drop("longitude", "latitude")
+
+
+def on_map(reports: DataFrame) -> DataFrame:
+    """The reports with a usable position, given as ``x`` and ``y`` in map metres."""
+    usable = reports.where(has_usable_position())
+    return usable.withColumns(map_position()).drop("longitude", "latitude")
 
 
 def longitude_sql(x: str) -> str:

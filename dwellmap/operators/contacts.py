@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellmap.functions import times
-from dwellmap.functions.projection import on_map
+from dwellmap.functions.projection import has_usable_position, map_position
 from dwellmap.operators.habits import placed
 from dwellmap.primitives import graph
-from dwellmap.primitives.relational import join_totals
+from dwellmap.primitives.relational import join_null_safe, join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ContactRules
 
 _AXES = ("x", "y", "second")
+_CELL = [f"cell_{axis}" for axis in _AXES]
+# A block's hash comes first because it is quick to sort by.
+_BLOCK = ["block_hash", "zone_id", *(f"block_{axis}" for axis in _AXES)]
 # Cells along each axis of a block. Larger blocks share fewer cells, but have more to compare.
 _BLOCK_CELLS = 8
 # Cells are a hair wider than the limits, so that rounding can't put close reports two cells apart.
 _CELL_TO_LIMIT = 1.001
+# Sightings in one list, and lists of a crowded block that one task compares with its other lists.
+_LIST_SIGHTINGS, _LANE_LISTS = 512, 8
 
 
 def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> DataFrame:
     """Per pair of users and zone, their ``encounters``: report pairs close in time and space."""
     return (
         _candidates(reports, rules)
-        .where("zone_id = zone_id_b")
         .where(F.abs(F.col("ts") - F.col("ts_b")) <= times.seconds(rules.max_seconds))
         .where(F.expr("(x - x_b) * (x - x_b) + (y - y_b) * (y - y_b)") <= rules.max_metres**2)
         .groupBy(
@@ -72,62 +76,86 @@ def contact_groups(contacts: DataFrame) -> DataFrame:
 def _candidates(reports: DataFrame, rules: ContactRules) -> DataFrame:
     """Each two sightings of different users in the same or touching cells of space and time, once.
 
-    Cells have the size of the limits, so a crowd yields about four candidates per encounter. Only
-    the reports in ``_meeting_cells`` go on. Each first looks up which other users are in a cell and
-    only then fetches their reports, so a phone that floods one spot is never compared with itself.
+    Cells have the size of the limits, so a crowd yields about four candidates per encounter. They
+    arise from two lists in one row, so they can be tested and counted without being shuffled.
     """
-    limits = zip(_AXES, (rules.max_metres, rules.max_metres, rules.max_seconds))
-    indexes = (f"floor({v} / {_CELL_TO_LIMIT * max(limit, 1)}D) AS cell_{v}" for v, limit in limits)
-    timed = on_map(placed(reports)).withColumn("second", times.clock_second("ts"))
-    celled = timed.selectExpr("*", *indexes)
-    meetings = materialize(_meeting_cells(celled))
-    sightings = materialize(
-        celled.selectExpr(f"{_cell_hash('cell_{v}')} AS cell", "user_id", "zone_id", "ts", "x", "y")
-        .join(meetings.selectExpr("explode(array(cell, cell_b)) AS cell"), "cell", "left_semi")
-        .groupBy("cell", "user_id", "zone_id", "ts", "x", "y")
-        .agg(F.expr("count(*) AS copies"))
-    )
-    residents = sightings.toDF(*(f"{name}_b" for name in sightings.columns))
+    touch = " AND ".join(f"abs(a.{cell} - b.{cell}) <= 1" for cell in _CELL)
+    fields = ("user_id", "ts", "x", "y", "copies")
     return (
-        meetings.join(residents.select("cell_b", "user_id_b").distinct().hint("merge"), "cell_b")
-        .join(sightings.hint("merge"), "cell")
-        .where("IF(cell = cell_b, user_id < user_id_b, user_id != user_id_b)")
-        .join(residents.hint("merge"), ["cell_b", "user_id_b"])
+        _list_pairs(_sighting_lists(_in_blocks(reports, rules)))
+        .selectExpr("zone_id", "is_same", "others", "posexplode(sightings) AS (a_no, a)")
+        .selectExpr("zone_id", "is_same", "a_no", "a", "posexplode(others) AS (b_no, b)")
+        .where(f"(a_no < b_no OR NOT is_same) AND {touch} AND a.user_id != b.user_id")
+        # Of the blocks that hold two cells, the one that owns the later on every axis reports them.
+        .where("(a.lent & b.lent) = 0")
+        .selectExpr("zone_id", *(f"a.{f}" for f in fields), *(f"b.{f} AS {f}_b" for f in fields))
     )
 
 
-def _meeting_cells(celled: DataFrame) -> DataFrame:
-    """Each ``cell`` and equal or touching ``cell_b`` that hold two users between them, once.
+def _in_blocks(reports: DataFrame, rules: ContactRules) -> DataFrame:
+    """The reports partitioned by block. Each block also gets the last cells of those before it.
 
-    Cells are paired inside blocks, each of which also gets the last layer of the blocks before it.
-    So few reports are copied, and no list outgrows the cells of a block, however dense the crowd.
+    ``lent`` has a bit for each axis along which a copy was passed on. This is the only shuffle of
+    all reports, so it carries just what was sent; positions, cells and blocks follow from that.
     """
-    block, places = ["zone_id", *(f"block_{v}" for v in _AXES)], [f"at_{v}" for v in _AXES]
-    span = f"floor(cell_{{v}} / {_BLOCK_CELLS}), floor((cell_{{v}} + 1) / {_BLOCK_CELLS})"
-    copies = (f"explode(sequence({span.format(v=v)})) AS block_{v}" for v in _AXES)
-    offsets = (f"cell_{v} - {_BLOCK_CELLS} * block_{v} AS at_{v}" for v in _AXES)
-    # Of the blocks that hold two cells, the one that owns the later on every axis reports them.
-    touch = " AND ".join(f"abs(a.{p} - b.{p}) <= 1 AND greatest(a.{p}, b.{p}) >= 0" for p in places)
-    one, other = (_cell_hash(f"{_BLOCK_CELLS} * block_{{v}} + {side}.at_{{v}}") for side in "ab")
+    place = {**map_position(), "second": times.clock_second("ts")}
+    limits = (rules.max_metres, rules.max_metres, rules.max_seconds)
+    cells = [F.floor(place[v] / (_CELL_TO_LIMIT * max(n, 1))) for v, n in zip(_AXES, limits)]
+    sent = ["user_id", "zone_id", "ts", "longitude", "latitude"]
+    copies = placed(reports).where(has_usable_position()).select(*sent, F.lit(0).alias("lent"))
+    lent, blocks = F.col("lent"), []
+    for bit, cell in enumerate(cells):
+        is_last = F.pmod(cell, F.lit(_BLOCK_CELLS)) == _BLOCK_CELLS - 1
+        ways = F.when(is_last, F.array(lent, lent + 2**bit)).otherwise(F.array(lent))
+        copies = copies.select(*sent, F.explode(ways).alias("lent"))
+        blocks.append(F.floor(cell / _BLOCK_CELLS) + F.getbit(lent, F.lit(bit)))
+    block = [F.xxhash64("zone_id", *blocks), F.col("zone_id"), *blocks]
+    derived = {**place, **dict(zip(_CELL + _BLOCK, cells + block, strict=True))}
+    return copies.repartition(block[0]).withColumns(derived)
+
+
+def _sighting_lists(blocked: DataFrame) -> DataFrame:
+    """The ``sightings`` of each block with several users, cut into ``lists`` of bounded length.
+
+    Each list tells the ranges of its cells and users, which sorting keeps narrow in a crowd.
+    """
+    sighting = [*_CELL, "user_id", "ts", "x", "y", "lent"]
+    in_order = Window.partitionBy(*_BLOCK).orderBy(*sighting)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = (f"{end}({v}) AS {end}_{v}" for v in (*_CELL, "user_id") for end in ("min", "max"))
     return (
-        celled.selectExpr("*", *copies)
-        .selectExpr(*block, *offsets, "user_id")
-        .repartition(*block)
-        .groupBy(*block, *places)
-        .agg(F.expr("min(user_id) AS low"), F.expr("max(user_id) AS high"))
-        .groupBy(*block)
-        .agg(
-            F.collect_list(F.struct(*places, "low", "high")).alias("cells"),
-            F.expr("min(low) < max(high) AS is_shared"),
+        blocked.groupBy(*_BLOCK, *sighting)
+        .agg(F.expr("count(*) AS copies"))
+        .select(
+            "*",
+            F.ceil(F.row_number().over(in_order) / _LIST_SIGHTINGS).alias("list_no"),
+            F.ceil(F.count("*").over(whole) / _LIST_SIGHTINGS).alias("lists"),
+            (F.min("user_id").over(whole) < F.max("user_id").over(whole)).alias("is_shared"),
         )
         .where("is_shared")
-        .selectExpr(*block, "cells", "posexplode(cells) AS (a_no, a)")
-        .selectExpr(*block, "a_no", "a", "posexplode(cells) AS (b_no, b)")
-        .where(f"a_no <= b_no AND {touch} AND least(a.low, b.low) < greatest(a.high, b.high)")
-        .selectExpr(f"{one} AS cell", f"{other} AS cell_b")
+        .groupBy(*_BLOCK, "lists", "list_no")
+        .agg(F.collect_list(F.struct(*sighting, "copies")).alias("sightings"), *map(F.expr, ranges))
     )
 
 
-def _cell_hash(index: str) -> str:
-    """Cells are known by a hash, which is quick to sort; the exact test weeds out a collision."""
-    return f"xxhash64(zone_id, {', '.join(index.format(v=axis) for axis in _AXES)})"
+def _list_pairs(lists: DataFrame) -> DataFrame:
+    """Each list's ``sightings`` beside the ``others`` that they can meet, their own if ``is_same``.
+
+    Only the lists of crowded blocks are shuffled again, in lanes that spread a block over several
+    tasks. Lists that lie apart aren't paired, nor those of a single phone that floods one spot.
+    """
+    crowded = lists.where("lists > 1").repartition(*_BLOCK, "list_no")
+    listed = f"struct({', '.join(name for name in lists.columns if name not in _BLOCK)})"
+    lane = f"ceil(list_no / {_LANE_LISTS})"
+    earlier = crowded.selectExpr(*_BLOCK, f"{listed} AS a", f"explode(array({lane})) AS lane")
+    later = crowded.selectExpr(*_BLOCK, f"{listed} AS b", f"explode(sequence(1, {lane})) AS lane")
+    touch = (f"greatest(a.min_{v}, b.min_{v}) <= least(a.max_{v}, b.max_{v}) + 1" for v in _CELL)
+    # Null checks pushed down from this join would keep its sides from sharing their shuffles.
+    across = (
+        join_null_safe(earlier, later.hint("merge"), [*_BLOCK, "lane"], "inner")
+        .where(f"a.list_no < b.list_no AND {' AND '.join(touch)}")
+        .where("least(a.min_user_id, b.min_user_id) < greatest(a.max_user_id, b.max_user_id)")
+        .selectExpr("zone_id", "a.sightings", "b.sightings AS others", "false AS is_same")
+    )
+    within = lists.selectExpr("zone_id", "sightings", "sightings AS others", "true AS is_same")
+    return within.unionByName(across)

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from dwellmap.functions.projection import on_map
 from dwellmap.operators import contacts
+from dwellmap.rules import ContactRules
 from tests.metering import work_of
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -49,3 +50,31 @@ def test_groups_cost_little_more_than_their_contacts(spark):
     work = work_of(spark, lambda: rows_of(contacts.contact_groups(contacts.close_contacts(sent))))
     assert work.result == [(1, 1, 2, 1), (2, 1, 2, 1)]
     assert work.rows_shuffled < 3 * len(LONERS)
+
+
+def test_a_crowd_is_counted_without_shuffling_its_pairs(spark):
+    # Three users report 600 times each within five minutes, far more than one list holds.
+    crowd = [(n % 3, 1, at(n / 360), 50.0, 50.0) for n in range(1800)]
+    sent = frame(spark, SENT, crowd + LONERS)
+    work = work_of(spark, lambda: rows_of(contacts.close_contacts(sent)))
+    expected = [(*pair, 600**2) for pair in combinations(range(3), 2)]
+    assert [row[:3] for row in work.result] == expected
+    assert work.rows_shuffled < 2 * len(crowd + LONERS)
+
+
+def test_crowded_blocks_give_the_same_encounters_in_any_number_of_lists(spark, monkeypatch):
+    rng = random.Random(7)
+    spots = [(rng.uniform(-2e-4, 2e-4), rng.uniform(-2e-4, 2e-4)) for _ in range(600)]
+    crowd = [(n % 9, 1, at(rng.randrange(90)), *spot) for n, spot in enumerate(spots)]
+    sent = frame(spark, SENT, crowd + crowd[:40])
+    expected = rows_of(contacts.encounters(sent))
+    monkeypatch.setattr(contacts, "_LIST_SIGHTINGS", 3)
+    assert len(expected) == 36
+    assert_same_rows(contacts.encounters(sent), expected)
+
+
+def test_the_lists_of_a_flooding_phone_are_not_paired_with_each_other(spark):
+    flood = [(1, 1, at(n / 600_000), 50.0, 50.0) for n in range(10_000)]
+    blocked = contacts._in_blocks(frame(spark, SENT, flood + COUPLE), ContactRules())
+    lists = contacts._sighting_lists(blocked)
+    assert contacts._list_pairs(lists).count() < 3 * lists.count()
