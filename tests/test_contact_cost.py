@@ -78,3 +78,11 @@ def test_the_lists_of_a_flooding_phone_are_not_paired_with_each_other(spark):
     blocked = contacts._in_blocks(frame(spark, SENT, flood + COUPLE), ContactRules())
     lists = contacts._sighting_lists(blocked)
     assert contacts._list_pairs(lists).count() < 3 * lists.count()
+
+
+def test_a_crowd_is_grouped_without_shuffling_its_pairs(spark):
+    crowd = [(n % 30, 1, at(n / 120), 50.0, 50.0) for n in range(600)]
+    sent = frame(spark, SENT, crowd + LONERS)
+    work = work_of(spark, lambda: rows_of(contacts.contact_groups(contacts.close_contacts(sent))))
+    assert sorted(work.result) == [(user, 0, 30, 29) for user in range(30)]
+    assert work.rows_shuffled < 2 * len(crowd + LONERS)
