@@ -1,12 +1,22 @@
 """Regions within which most movement stays, in the manner of travel-to-work areas.
 
 Every zone starts as a region of its own. In each pass, all regions that leak too much movement join
-the neighbour that they are most strongly tied to. That at least halves their number, so the passes
-are few, and each works on the smaller graph that the one before left.
+the neighbour that they are most strongly tied to. At first that halves their number or better, and
+each pass works on the smaller graph that the one before left. In the end a few hubs remain, which
+take in one neighbour per pass, for as many passes as they need. Those passes are too small to be a
+job each, so one task makes them on the graph of the merged regions, provided that it is bounded.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +24,12 @@ from dwellmap.primitives import graph
 from dwellmap.primitives.relational import join_totals
 from dwellmap.primitives.scratch import materialize
 
+# The task function below travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A graph with more ties than this goes on with a distributed pass instead.
+_TIES_IN_TASK = 2_000_000
+
 
 def mobility_regions(flow_links: DataFrame, min_containment: float = 0.7) -> DataFrame:
     """Each zone with a move, its ``region_id`` (the lowest zone in it), and figures on that region.
@@ -24,8 +40,13 @@ def mobility_regions(flow_links: DataFrame, min_containment: float = 0.7) -> Dat
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     ties = materialize(_summed(flow_links.selectExpr(both_ways, "weight")))
     members = ties.selectExpr("source AS zone_id", "source AS region_id").distinct()
-    while not (mergers := materialize(_mergers(ties, min_containment))).isEmpty():
-        merged = graph.connected_components(mergers)
+    leaky_before = math.inf
+    while leaky := (mergers := materialize(_mergers(ties, min_containment))).count():
+        if 2 * leaky > leaky_before and ties.count() <= _TIES_IN_TASK:
+            merged = materialize(_last_passes(ties, min_containment))
+        else:
+            merged = graph.connected_components(mergers)
+        leaky_before = leaky
         members = _renamed(members, "region_id", merged)
         ties = materialize(_summed(_renamed(_renamed(ties, "source", merged), "target", merged)))
     members = materialize(members)
@@ -59,6 +80,38 @@ def _mergers(ties: DataFrame, min_containment: float) -> DataFrame:
     )
 
 
+def _last_passes(ties: DataFrame, min_containment: float) -> DataFrame:
+    """The ``component`` that each region, as ``node``, is part of after all further passes."""
+    sized = ties.where("target IS NOT NULL").join(_regions(ties).drop("containment"), "source")
+    merge = partial(_merge_until_contained, min_containment=min_containment)
+    named = ties.selectExpr("source AS node", "source AS component").schema
+    return sized.repartition(1).mapInArrow(merge, named)
+
+
+def _merge_until_contained(
+    batches: Iterator[pa.RecordBatch], min_containment: float
+) -> Iterator[pa.RecordBatch]:
+    """Apply the rule of ``_mergers`` again and again, to regions numbered in the order of ids."""
+    ties = pa.Table.from_batches(batches)
+    ids, first, source = np.unique(ties["source"], return_index=True, return_inverse=True)
+    target, weight = np.searchsorted(ids, ties["target"]), ties["weight"].to_numpy()
+    count, own_ends = len(ids), ties["ends"].to_numpy()[first]
+    region = np.arange(count)
+    while True:
+        ends = np.bincount(region, own_ends, count)
+        inside = np.bincount(source, weight * (source == target), count)
+        leaks = (source != target) & (inside[source] / ends[source] < min_containment)
+        if not leaks.any():
+            break
+        pairs, pair_no = np.unique(source[leaks] * count + target[leaks], return_inverse=True)
+        (leaky, partner), tie = np.divmod(pairs, count), np.bincount(pair_no, weight[leaks])
+        ranked = np.lexsort((partner, -tie / ends[partner] * tie, leaky))
+        best = ranked[np.unique(leaky[ranked], return_index=True)[1]]
+        merged = graph.lowest_connected(leaky[best], partner[best], count)
+        region, source, target = merged[region], merged[source], merged[target]
+    yield pa.record_batch({"node": ids, "component": ids[region]})
+
+
 def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     matched = rows.join(merged.withColumnRenamed("node", column), column, "left")
     return matched.withColumn(column, F.coalesce("component", column)).drop("component")

@@ -98,13 +98,14 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         ends = pd.concat([links[scope].assign(source=links[end]) for end in ("source", "target")])
         nodes = ends.drop_duplicates().sort_values([*scope, "source"])
         numbers = ends.groupby([*scope, "source"]).ngroup().to_numpy()
-        roots = _lowest_connected(*np.split(numbers, 2), len(nodes))
+        roots = lowest_connected(*np.split(numbers, 2), len(nodes))
         nodes["target"] = nodes["source"].to_numpy()[roots]
         leaves = nodes[nodes["source"] != nodes["target"]]
         yield pa.RecordBatch.from_pandas(leaves, table.schema, preserve_index=False)
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """The lowest node that each of so many numbered nodes reaches, for use inside a task."""
     roots = np.arange(nodes)
     while (roots[left] != roots[right]).any():
         ends = np.sort([roots[left], roots[right]], axis=0)
