@@ -43,3 +43,22 @@ def test_zone_outlines_are_fetched_without_shuffling_the_shapes_of_the_map(spark
         shapes = hierarchy.shapes_in_reach(zones, polygons, TagLists())
     assert sorted(rows_of(shapes.select("osm_id"))) == [(1,), (2,), (3,), (3,)]
     assert len(plans) == 1 and "Exchange hashpartitioning" not in plans[0]
+
+
+def test_a_run_that_goes_on_after_its_map_step_finds_the_stays_once(
+    spark, store, tmp_path, monkeypatch
+):
+    tallies, tally_reports = [], scores.tally_reports
+
+    def counting(*arguments):
+        tallies.append(tally_reports(*arguments))
+        return tallies[-1]
+
+    monkeypatch.setattr(scores, "tally_reports", counting)
+    sent = [{"id": n, "user_id": 1, "zone_id": 1 if n else 77, "ts": at(n)} for n in range(4)]
+    folder = write_folder(tmp_path, reports=sent, zones=STORED, polygons=OUTLINES, points=[])
+    source, run = ParquetFolder(spark, folder), analysis.Run()
+    analysis.map_step(source, store, run)
+    assert store.mark(analysis.LAST_NAMED_ZONE) == 77
+    assert rows_of(analysis.analyze(source, store, run).select("zone_id")) == [(1,)]
+    assert len(tallies) == 1
