@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from dwellmap.primitives import graph
 from dwellmap.primitives.relational import join_null_safe, join_totals
 from dwellmap.primitives.scratch import materialize
 from dwellmap.rules import ContactRules
+from dwellmap.session import shuffle_partitions
 
 _AXES = ("x", "y", "second")
 _CELL = [f"cell_{axis}" for axis in _AXES]
@@ -23,6 +26,8 @@ _BLOCK_CELLS = 8
 _CELL_TO_LIMIT = 1.001
 # Sightings in one list, and lists of a crowded block that one task compares with its other lists.
 _LIST_SIGHTINGS, _LANE_LISTS = 512, 8
+# Reports that a task can sort into lists within a few hundred megabytes of memory.
+_TASK_REPORTS = 400_000
 
 
 def encounters(reports: DataFrame, rules: ContactRules = ContactRules()) -> DataFrame:
@@ -97,6 +102,7 @@ def _in_blocks(reports: DataFrame, rules: ContactRules) -> DataFrame:
 
     ``lent`` has a bit for each axis along which a copy was passed on. This is the only shuffle of
     all reports, so it carries just what was sent; positions, cells and blocks follow from that.
+    Where the session's partitions would be too large to sort in memory, it has more of them.
     """
     place = {**map_position(), "second": times.clock_second("ts")}
     limits = (rules.max_metres, rules.max_metres, rules.max_seconds)
@@ -111,29 +117,35 @@ def _in_blocks(reports: DataFrame, rules: ContactRules) -> DataFrame:
         blocks.append(F.floor(cell / _BLOCK_CELLS) + F.getbit(lent, F.lit(bit)))
     block = [F.xxhash64("zone_id", *blocks), F.col("zone_id"), *blocks]
     derived = {**place, **dict(zip(_CELL + _BLOCK, cells + block, strict=True))}
+    # Naming a column after itself would keep the readers of the lists from sharing a shuffle.
+    del derived["zone_id"]
+    tasks = math.ceil(reports.count() / _TASK_REPORTS)
+    if tasks > shuffle_partitions(reports.sparkSession):
+        return copies.repartition(tasks, block[0]).withColumns(derived)
     return copies.repartition(block[0]).withColumns(derived)
 
 
 def _sighting_lists(blocked: DataFrame) -> DataFrame:
-    """The ``sightings`` of each block with several users, cut into ``lists`` of bounded length.
+    """The ``sightings`` of each block with several users, cut into lists of bounded length.
 
+    Most blocks have a single user, so they are dropped before any report is grouped. A block
+    ``is_crowded`` if its reports could fill more than one list, which is known just as early.
     Each list tells the ranges of its cells and users, which sorting keeps narrow in a crowd.
     """
-    sighting = [*_CELL, "user_id", "ts", "x", "y", "lent"]
-    in_order = Window.partitionBy(*_BLOCK).orderBy(*sighting)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    block, sighting = [*_BLOCK, "is_crowded"], [*_CELL, "user_id", "ts", "x", "y", "lent"]
+    whole, in_order = Window.partitionBy(_BLOCK[0]), Window.partitionBy(*block).orderBy(*sighting)
     ranges = (f"{end}({v}) AS {end}_{v}" for v in (*_CELL, "user_id") for end in ("min", "max"))
     return (
-        blocked.groupBy(*_BLOCK, *sighting)
-        .agg(F.expr("count(*) AS copies"))
-        .select(
-            "*",
-            F.ceil(F.row_number().over(in_order) / _LIST_SIGHTINGS).alias("list_no"),
-            F.ceil(F.count("*").over(whole) / _LIST_SIGHTINGS).alias("lists"),
+        blocked.select(
+            *(*_BLOCK, *sighting),
+            (F.count("*").over(whole) > _LIST_SIGHTINGS).alias("is_crowded"),
             (F.min("user_id").over(whole) < F.max("user_id").over(whole)).alias("is_shared"),
         )
         .where("is_shared")
-        .groupBy(*_BLOCK, "lists", "list_no")
+        .groupBy(*block, *sighting)
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("list_no", F.ceil(F.row_number().over(in_order) / _LIST_SIGHTINGS))
+        .groupBy(*block, "list_no")
         .agg(F.collect_list(F.struct(*sighting, "copies")).alias("sightings"), *map(F.expr, ranges))
     )
 
@@ -144,7 +156,7 @@ def _list_pairs(lists: DataFrame) -> DataFrame:
     Only the lists of crowded blocks are shuffled again, in lanes that spread a block over several
     tasks. Lists that lie apart aren't paired, nor those of a single phone that floods one spot.
     """
-    crowded = lists.where("lists > 1").repartition(*_BLOCK, "list_no")
+    crowded = lists.where("is_crowded").repartition(*_BLOCK, "list_no")
     listed = f"struct({', '.join(name for name in lists.columns if name not in _BLOCK)})"
     lane = f"ceil(list_no / {_LANE_LISTS})"
     earlier = crowded.selectExpr(*_BLOCK, f"{listed} AS a", f"explode(array({lane})) AS lane")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -86,3 +87,20 @@ def test_a_crowd_is_grouped_without_shuffling_its_pairs(spark):
     work = work_of(spark, lambda: rows_of(contacts.contact_groups(contacts.close_contacts(sent))))
     assert sorted(work.result) == [(user, 0, 30, 29) for user in range(30)]
     assert work.rows_shuffled < 2 * len(crowd + LONERS)
+
+
+def test_a_task_sorts_a_bounded_share_however_few_partitions_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(contacts, "_TASK_REPORTS", 250, raising=False)
+    sent = frame(spark, SENT, LONERS + COUPLE)
+    tasks = contacts._in_blocks(sent, ContactRules()).selectExpr("spark_partition_id()")
+    assert max(Counter(rows_of(tasks)).values()) < 2 * 250
+    groups = contacts.contact_groups(contacts.close_contacts(sent))
+    assert_same_rows(groups, [(1, 1, 2, 1), (2, 1, 2, 1)])
+
+
+def test_the_lists_of_a_crowd_are_built_once_for_both_sides_of_their_join(spark):
+    crowd = [(n % 2, 1, at(n / 360), 50.0, 50.0) for n in range(600)]
+    found = contacts.encounters(frame(spark, SENT, crowd))
+    assert [row.encounters for row in found.collect()] == [300**2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange .*sightings", plan)
