@@ -24,6 +24,8 @@ from dwellmap.rules import TagLists
 
 _FEATURE = ["zone_osm_id", "osm_id"]
 _SHAPE = ["zone_osm_id", "shape"]
+# The grid level that suits a large park. A finer one beside it would cost another copy of each arc.
+_PARK_LEVEL = 1
 
 
 def nested_shapes(polygons: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def nested_shapes(polygons: DataFrame) -> DataFrame:
     """
     inner = with_shape_key(polygons).select("shape", "way_area", "rings")
     outer = inner.toDF("outer_shape", "outer_area", "rings")
-    pairs = spatial.polygons_within(inner, outer, "way_area != outer_area")
+    pairs = spatial.polygons_within(inner, outer, "way_area != outer_area", min_level=_PARK_LEVEL)
     return pairs.select("shape", "outer_shape")
 
 

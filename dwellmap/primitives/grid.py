@@ -14,6 +14,8 @@ from dwellmap.functions.geometry import Box
 # Metres per level. Powers of two, so that cell borders are exact and the levels line up.
 WIDTHS = (128, 128, 512, 2048)
 HEIGHTS = (256, 4096, 65536, 1048576)
+# Chains of edges are fewer and longer than single edges, so wider cells suit them.
+CHAIN_WIDTHS = (512, 1024, 2048, 2048)
 
 _TOP_LEVEL = len(HEIGHTS) - 1
 
@@ -35,14 +37,14 @@ def cell_number(column: str, row: str, level: str = "_level") -> str:
     return f"(shiftleft({column}, 32) + shiftleft({row}, 2) + {level})"
 
 
-def cell_at(x: str, y: str) -> str:
+def cell_at(x: str, y: str, widths: tuple[int, ...] = WIDTHS) -> str:
     """SQL for the number of the cell on ``_level`` that a position falls into."""
-    return cell_number(_column_of(x), _row_of(y))
+    return cell_number(_column_of(x, widths), _row_of(y))
 
 
-def in_cells(rows: DataFrame, box: Box, level: str) -> DataFrame:
+def in_cells(rows: DataFrame, box: Box, level: str, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
     """A copy of each row for every ``_cell`` of its ``_level`` that its box touches."""
-    columns = f"sequence({_column_of(box.min_x)}, {_column_of(box.max_x)})"
+    columns = f"sequence({_column_of(box.min_x, widths)}, {_column_of(box.max_x, widths)})"
     lines = f"sequence({_row_of(box.min_y)}, {_row_of(box.max_y)})"
     return (
         rows.selectExpr("*", f"{level} AS _level")
@@ -60,8 +62,8 @@ def join_cells(probes: DataFrame, entries: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "int(_cell & 3) AS _level")
 
 
-def _column_of(x: str) -> str:
-    return f"floor({x} / {_on_level(WIDTHS)})"
+def _column_of(x: str, widths: tuple[int, ...]) -> str:
+    return f"floor({x} / {_on_level(widths)})"
 
 
 def _row_of(y: str) -> str:

@@ -1,6 +1,6 @@
 """Exact spatial joins, built from equi-joins on grid cells.
 
-Containers are taken apart into one row per edge. Joining those rows with the *windows* around the
+Containers are taken apart into short *chains* of edges. Joining those with the *windows* around the
 candidates and aggregating gives, per window and container, a *patch*: the few edges that touch the
 window, and one bit for all the others. Most patches have no edges and decide a pair outright, so a
 test against a province costs no more than one against a garden.
@@ -24,6 +24,7 @@ from dwellmap.primitives.scratch import materialize
 _WINDOW, _OUTER = Box.of("_window"), Box.of("_outer_box")
 _ARC = ["_key", "_inner_shape"]
 _ARC_EDGES, _LONG_EDGE_METRES = 32, 1024
+_CHAIN_EDGES = 16
 _STEP_METRES, _STEPS_ACROSS = 256, 32
 _REGION_METRES = 2048
 
@@ -80,8 +81,9 @@ def polygons_within(
     patches = _patches(
         arcs.select(*_ARC, "_window", "_inner_box", "_is_arc"),
         outer,
-        f"{_OUTER.holds(inner_box)} AND (_is_arc OR edge.opens_hole) AND {is_needed}",
+        _OUTER.holds(inner_box),
         key=_ARC,
+        relevant_edge=f"(_is_arc OR edge.opens_hole) AND {is_needed}",
         lowest_level=grid.level_of(inner_box),
         is_covered="_inner_shape = _shape",
         oriented=True,
@@ -189,14 +191,39 @@ def shape_key(*others: str) -> Column:
 
 def edge_rows(polygons: DataFrame, oriented: bool = False) -> DataFrame:
     """A row per ``edge`` instead of the ``rings``; if ``oriented``, the interior is on its left."""
+    return _with_edges(_ring_rows(polygons, oriented))
+
+
+def _ring_rows(polygons: DataFrame, oriented: bool) -> DataFrame:
+    """A row per ring, as its ``_xs`` and ``_ys``. A hole's first vertex is its ``_hole_start``."""
     kept = [name for name in polygons.columns if name != "rings"]
     rings = geometry.oriented("rings") if oriented else "rings"
-    edge = geometry.edge("_ring[_k - 1]", "_ring[_k]", "_n > 0 AND _ring[_k - 1] = _ring[0]")
+    return polygons.selectExpr(*kept, f"posexplode({rings}) AS (_n, _ring)").selectExpr(
+        *kept, "_ring.x AS _xs", "_ring.y AS _ys", "IF(_n > 0, _ring[0], NULL) AS _hole_start"
+    )
+
+
+def _chains(boxed: DataFrame, oriented: bool) -> DataFrame:
+    """The ``_ring_rows`` cut into chains, whose ``_span`` reaches down to the polygon's foot."""
+    cut = {name: F.expr(f"slice({name}, _k, {_CHAIN_EDGES + 1})") for name in ("_xs", "_ys")}
+    span = Box("array_min(_xs)", _OUTER.min_y, "array_max(_xs)", "array_max(_ys)")
     return (
-        polygons.selectExpr(*kept, f"posexplode({rings}) AS (_n, _ring)")
-        .selectExpr("*", "explode(sequence(1, size(_ring) - 1)) AS _k")
-        .where("_ring[_k - 1] != _ring[_k]")
-        .selectExpr(*kept, f"{edge} AS edge")
+        _ring_rows(boxed, oriented)
+        .selectExpr("*", f"explode(sequence(1, size(_xs) - 1, {_CHAIN_EDGES})) AS _k")
+        .withColumns(cut)
+        .selectExpr("* EXCEPT (_k)", f"{span.as_struct()} AS _span")
+    )
+
+
+def _with_edges(paths: DataFrame) -> DataFrame:
+    """Take ``_ring_rows`` or ``_chains`` apart into a row per ``edge`` of some length."""
+    start, end = (record(x=f"_xs[{k}]", y=f"_ys[{k}]") for k in ("_k - 1", "_k"))
+    opens_hole = f"({start}.x <=> _hole_start.x AND {start}.y <=> _hole_start.y)"
+    return (
+        paths.selectExpr("*", "explode(sequence(1, size(_xs) - 1)) AS _k")
+        .where(f"{start}.x != {end}.x OR {start}.y != {end}.y")
+        .selectExpr("*", f"{geometry.edge(start, end, opens_hole)} AS edge")
+        .drop("_xs", "_ys", "_hole_start", "_k")
     )
 
 
@@ -302,6 +329,7 @@ def _patches(
     polygons: DataFrame,
     relevant: str,
     key: Sequence[str],
+    relevant_edge: str = "true",
     lowest_level: str = "0",
     is_covered: str = "false",
     oriented: bool = False,
@@ -310,32 +338,37 @@ def _patches(
 ) -> DataFrame:
     """The ``_patch`` of each polygon for each ``relevant`` window that isn't wholly outside it.
 
-    An edge matters to the windows that it touches and to those south of it. So it is listed in its
-    columns from the polygon's bottom row up, and a window looks only at the row that it starts in.
+    A ``relevant_edge`` matters to the windows that it touches and to those south of it. So its
+    chain is listed in its columns from the polygon's bottom row up, and a window looks only at the
+    row that it starts in. Chains are taken apart only once they have met a window, so no edge is
+    shuffled or sorted with a copy of its polygon's columns unless it bears on a patch.
 
     Beside the polygon's columns, only those of the ``key`` are kept. A window that ``is_covered``
     whenever an edge touches it gets no edges, and counts as inside. With ``by_key`` the patches
     come partitioned by the key alone, so that a join on it doesn't shuffle them again.
     """
     owner = [name for name in polygons.columns if name != "rings"] + ["_shape"]
-    span = Box.around("edge")
+    span, widths = Box.of("_span"), grid.CHAIN_WIDTHS
     boxed = with_bounds(_distinct(polygons, "_shape"), "_outer_box")
     level = f"greatest({grid.level_of(_OUTER)}, {min_level})"
-    edges = grid.in_cells(edge_rows(boxed, oriented), span._replace(min_y=_OUTER.min_y), level)
+    chains = grid.in_cells(_chains(boxed, oriented), span, level, widths)
     levels = boxed.selectExpr(f"{level} AS _level")
     probes = grid.in_cells(
-        windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from(lowest_level)
+        windows, _WINDOW._replace(max_y=_WINDOW.min_y), grid.levels_from(lowest_level), widths
     ).join(F.broadcast(levels.distinct()), "_level", "left_semi")
-    # An edge and a window can share several columns; the last of them counts.
-    last_cell = grid.cell_at(f"least({span.max_x}, {_WINDOW.max_x})", _WINDOW.min_y)
+    # A chain and a window can share several columns; the last of them counts.
+    last_cell = grid.cell_at(f"least({span.max_x}, {_WINDOW.max_x})", _WINDOW.min_y, widths)
+    met = grid.join_cells(probes, chains).where(
+        f"IF({span.meets(_WINDOW)} AND {relevant}, _cell = {last_cell}, false)"
+    )
     # Exploding this drops the edges without a role, and tests each of the others only once.
-    role = f"""CASE WHEN NOT ({relevant} AND _cell = {last_cell}) THEN NULL
+    role = f"""CASE WHEN NOT ({relevant_edge}) THEN NULL
         WHEN {geometry.touches("edge", _WINDOW)} THEN array(true)
         WHEN {geometry.passes_over("edge", _WINDOW.max_x, _WINDOW.max_y)} THEN array(false) END"""
     patch = record(edges="_edges", east="_east", odd="_odd")
     is_listed = f"_touches AND NOT ({is_covered})"
     roles = (
-        grid.join_cells(probes, edges)
+        _with_edges(met)
         .selectExpr("*", f"explode({role}) AS _touches")
         .selectExpr(
             *(*key, *owner, "_touches"),

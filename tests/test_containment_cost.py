@@ -2,7 +2,8 @@
 
 from dwellmap.primitives import spatial
 from dwellmap.sources.tables import RINGS_TYPE
-from tests.support import assert_same_rows, circle, frame
+from tests.metering import work_of
+from tests.support import assert_same_rows, circle, frame, rows_of
 
 
 def test_a_shape_covers_itself_without_a_look_at_its_edges(spark, monkeypatch):
@@ -17,3 +18,21 @@ def test_a_shape_covers_itself_without_a_look_at_its_edges(spark, monkeypatch):
     inner, outer = (frame(spark, f"{name} int, rings {RINGS_TYPE}", parks * 2) for name in "ab")
     assert_same_rows(spatial.polygons_within(inner, outer), [(1, 1), (2, 2), (3, 3)])
     assert patches[0].where("size(_patch.edges) > 0").isEmpty()
+
+
+def test_containers_are_not_shuffled_edge_by_edge(spark):
+    # Each park has 400 edges and a pond. One lawn lies in the park, and one surrounds its pond.
+    middles = {n: 3000 * n for n in range(5)}
+    parks = [(n, [circle(400, 900, x=x), circle(40, 50, x=x)]) for n, x in middles.items()]
+    lawns = [(n, [circle(8, 100, x=x + 500)]) for n, x in middles.items()]
+    lawns += [(-1, [circle(8, 100, x=x)]) for x in middles.values()]
+    benches = [(n, float(x + step), 1.0) for n, x in middles.items() for step in (0, 500, 901)]
+    outer = frame(spark, f"park int, rings {RINGS_TYPE}", parks)
+    within = spatial.polygons_within(frame(spark, f"lawn int, rings {RINGS_TYPE}", lawns), outer)
+    placed = spatial.points_within(frame(spark, "bench int, x double, y double", benches), outer)
+    for work in (
+        work_of(spark, lambda: rows_of(within)),
+        work_of(spark, lambda: rows_of(placed.select("bench", "park"))),
+    ):
+        assert sorted(work.result) == [(n, n) for n in middles]
+        assert work.rows_shuffled < 400 * len(parks) / 2
